@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.algorithms.contraction import final_groups, follow_merges
-from readloom.sources.scratch import pin
+from readloom.sources.scratch import pin, pin_counted, pin_measured
 
 
 def modular_communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> DataFrame:
@@ -24,36 +24,32 @@ def modular_communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be above 0, not {min_gain}")
-    links = pin(links.select("a", "b", F.lit(1).cast("long").alias("weight")))
-    ends = 2 * links.count()
+    links, total = pin_counted(links.select("a", "b", F.lit(1).cast("long").alias("weight")))
+    if not total:
+        return final_groups(nodes, [])
+    ends = 2 * total
+    volumes, best = _measure(links, ends)
     levels = []
-    if ends:
-        volumes = _volumes(links)
-        reached = _modularity(volumes, ends)
-        gain = min_gain
-        while gain >= min_gain:
-            merges = _choose_merges(links, volumes, ends)
-            links = _contract(links, merges)
-            volumes = _volumes(links)
-            gain = _modularity(volumes, ends) - reached
-            if gain > 0:
-                levels.append(merges)
-                reached += gain
-    return final_groups(nodes, levels)
+    while True:
+        merges = _choose_merges(links, volumes, ends)
+        links = _contract(links, merges)
+        volumes, modularity = _measure(links, ends)
+        if modularity > best:
+            levels.append(merges)
+        if modularity < best + min_gain:
+            return final_groups(nodes, levels)
+        best = modularity
 
 
-def _volumes(links: DataFrame) -> DataFrame:
-    """Per community, its link ends in all (``volume``) and those of the links ``inside`` it."""
+def _measure(links: DataFrame, ends: int) -> tuple[DataFrame, float]:
+    """Each community's link ends, as ``volume``, and the modularity of the whole split."""
     inside = F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)
-    return pin(
+    volumes = (
         links.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
         .agg(F.sum("weight").alias("volume"), F.sum(inside).alias("inside"))
     )
-
-
-def _modularity(volumes: DataFrame, ends: int) -> float:
-    return volumes.agg(F.sum(F.col("inside") / ends - (F.col("volume") / ends) ** 2)).first()[0]
+    return pin_measured(volumes, F.sum(F.col("inside") / ends - (F.col("volume") / ends) ** 2))
 
 
 def _choose_merges(links: DataFrame, volumes: DataFrame, ends: int) -> DataFrame:
@@ -62,8 +58,8 @@ def _choose_merges(links: DataFrame, volumes: DataFrame, ends: int) -> DataFrame
     for end in ("a", "b"):
         between = between.join(volumes.select("node", "volume").toDF(end, f"volume_{end}"), end)
     gain = F.col("weight") - F.col("volume_a") / ends * F.col("volume_b")
-    # Both ends of a link break ties alike, so the best link of all is always picked by both.
-    merit = F.struct(gain, F.xxhash64("a", "b"))
+    # A trace of noise breaks ties alike at both ends, so the best link of all is picked by both.
+    merit = gain * (1 + F.hash("a", "b") * 1e-19)
     partner = F.when(F.col("node") == F.col("a"), F.col("b")).otherwise(F.col("a"))
     picks = pin(
         between.filter(gain > 0)

@@ -2,43 +2,51 @@
 
 Each pass draws a new order of the nodes and merges each node into the first one near it. This
 removes a steady share of the nodes whatever the graph's shape, so even a long chain takes a
-logarithmic number of ever smaller passes (Bögeholz, Brand and Todor, ICDE 2020).
+logarithmic number of ever smaller passes (Bögeholz, Brand and Todor, ICDE 2020). The last of
+those would be all overhead, so once few links are left, one task makes the remaining merges.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.algorithms.contraction import final_groups, follow_merges
-from readloom.sources.scratch import pin
+from readloom.sources.scratch import pin, pin_counted
 
-_LEADERS_FOLLOWED = 3
+# The most links that one task is given: 1.6 MB.
+MAX_REMAINDER = 100_000
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(
+    nodes: DataFrame, links: DataFrame, max_remainder: int = MAX_REMAINDER
+) -> DataFrame:
     """Every ``node`` with the ``smallest`` node of its component and the component's ``size``.
 
-    ``links`` joins the nodes ``a`` and ``b``, in either direction.
+    ``links`` joins the BIGINT nodes ``a`` and ``b``, in either direction.
     """
     levels = []
-    links = _simplify(links)
-    while not links.isEmpty():
-        merges = _choose_leaders(links, seed=len(levels))
-        levels.append(merges)
-        links = _simplify(follow_merges(links, merges, "a", "b"))
+    links, remaining = _simplify(links)
+    while remaining:
+        levels.append(_choose_leaders(links, seed=len(levels)))
+        links, remaining = _simplify(follow_merges(links, levels[-1], "a", "b"))
+        if 0 < remaining <= max_remainder:
+            levels.append(_merge_remainder(links))
+            break
     return final_groups(nodes, levels)
 
 
-def _simplify(links: DataFrame) -> DataFrame:
+def _simplify(links: DataFrame) -> tuple[DataFrame, int]:
     ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
-    return pin(links.filter(F.col("a") != F.col("b")).select(*ends).distinct())
+    return pin_counted(links.filter(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
 def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    """Point each linked node at the first of itself and its neighbours, then follow the chain."""
+    """A merge table that points each linked node at the first of itself and its neighbours."""
     draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
-    nearest = pin(
+    return pin(
         links.select(
             F.explode(F.array("a", "b")).alias("node"),
             F.when(draw_a < draw_b, F.col("a")).otherwise(F.col("b")).alias("first"),
@@ -47,4 +55,20 @@ def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
         .groupBy("node")
         .agg(F.min_by("first", "draw").alias("leader"))
     )
-    return pin(follow_merges(nearest, nearest, *["leader"] * _LEADERS_FOLLOWED))
+
+
+def _merge_remainder(links: DataFrame) -> DataFrame:
+    """A merge table that leaves no link, for a graph that was counted and found small."""
+
+    # As an inner function it travels with the task, so executors need not have this package.
+    def merge(table: pa.Table) -> pa.Table:
+        nodes, ends = np.unique(np.concatenate([table["a"], table["b"]]), return_inverse=True)
+        a, b = np.split(ends, 2)
+        root = np.arange(len(nodes))
+        while (root[a] != root[b]).any():
+            np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+            while (root != root[root]).any():
+                root = root[root]
+        return pa.table({"node": nodes, "leader": nodes[root]})
+
+    return links.groupBy().applyInArrow(merge, "node BIGINT, leader BIGINT")

@@ -30,7 +30,8 @@ def follow_merges(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFram
 def final_groups(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
     """Every ``node`` with its group after all ``levels``: its smallest node, and its size.
 
-    The levels are combined from the last, which is the smallest, back to the first.
+    Each level's nodes must be leaders in the level before. The levels are combined from the
+    last, which is the smallest, back to the first.
     """
     led = nodes.select("node", F.col("node").alias("leader"))
     if levels:

@@ -2,14 +2,19 @@
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions.frames import union_all
-from readloom.sources.scratch import pin
+from readloom.sources.scratch import pin, pin_counted
 
 _LEVELS_PER_PRUNING = 3
 
+# The levels found are gathered into one table this often, which keeps the final plan small.
+_MAX_TABLES = 32
+
 
 def nearest_targets(targets: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a target, with the ``hops`` to its nearest ``target``.
@@ -20,18 +25,18 @@ def nearest_targets(targets: DataFrame, edges: DataFrame) -> DataFrame:
     """
     frontier = targets.select("node", F.lit(0).alias("hops"), F.col("node").alias("target"))
     found = [frontier]
-    hops = 0
-    while not frontier.isEmpty():
+    for hops in count(1):
         edges = edges.join(frontier.select(F.col("node").alias("src")), "src", "left_anti")
-        if hops % _LEVELS_PER_PRUNING == 0:
+        if hops % _LEVELS_PER_PRUNING == 1:
             edges = pin(edges)
-        if len(found) > 8 * _LEVELS_PER_PRUNING:
-            found = [pin(union_all(found))]
-        hops += 1
-        frontier = pin(
+        frontier, reached = pin_counted(
             edges.join(frontier.select(F.col("node").alias("dst"), "target"), "dst")
             .groupBy(F.col("src").alias("node"))
             .agg(F.lit(hops).alias("hops"), F.min("target").alias("target"))
         )
+        if not reached:
+            break
         found.append(frontier)
+        if len(found) > _MAX_TABLES:
+            found = [pin(union_all(found))]
     return union_all(found)

@@ -12,8 +12,8 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.functions.frames import attach
-from readloom.sources.scratch import pin
+from readloom.functions.frames import attach, union_all
+from readloom.sources.scratch import pin_measured
 
 DAMPING = 0.85
 
@@ -36,15 +36,14 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.01) -> Dat
     shares = edges.groupBy("src").agg((DAMPING / F.count("*")).alias("share"))
     # A loop without a share gives every node a row, and brings its own earlier values along.
     loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    links = pin(attach(edges, shares, "src").unionByName(loops, allowMissingColumns=True))
-
+    links, total = pin_measured(
+        union_all([attach(edges, shares, "src"), loops]), F.count_if(F.col("share").isNull())
+    )
     ranks = nodes.select("node", F.lit(1.0).alias("rank"))
-    total = ranks.count()
-    if total == 0:
+    if not total:
         return ranks
     while True:
-        ranks = pin(_run_pass(links, ranks))
-        mean, error = _mean_and_error(ranks, total)
+        ranks, mean, error = _pin_with_error(_run_pass(links, ranks), total)
         if error <= tolerance:
             return ranks.select("node", (F.col("rank") / mean).alias("rank"))
         decay = DAMPING**_LOOK_BACK
@@ -69,8 +68,8 @@ def _run_pass(links: DataFrame, ranks: DataFrame) -> DataFrame:
     return ranks
 
 
-def _mean_and_error(ranks: DataFrame, total: int) -> tuple[float, float]:
-    """The mean rank, and a bound on any node's relative error after dividing by that mean.
+def _pin_with_error(ranks: DataFrame, total: int) -> tuple[DataFrame, float, float]:
+    """The ranks, their mean, and a bound on any node's relative error once divided by it.
 
     What is still to come is the last step's change, passed on along paths of every length. A
     change of ``e * _JUMP`` at every node adds up to ``e`` times each true rank. A change of
@@ -79,11 +78,11 @@ def _mean_and_error(ranks: DataFrame, total: int) -> tuple[float, float]:
     """
     reach = math.log(total / _JUMP) / -math.log(DAMPING) + 1 / _JUMP + 1
     change = F.abs(F.col("rank") - F.col("previous"))
-    mean, worst, mean_change = ranks.agg(
-        F.avg("rank"), F.max(change / (_JUMP + F.abs("rank") / reach)), F.avg(change)
-    ).first()
+    ranks, mean, worst, mean_change = pin_measured(
+        ranks, F.avg("rank"), F.max(change / (_JUMP + F.abs("rank") / reach)), F.avg(change)
+    )
     mean_error = mean_change / _JUMP
     if worst >= 1 or mean <= mean_error:
-        return mean, math.inf
+        return ranks, mean, math.inf
     rank_error = 2 * worst / (1 - worst)
-    return mean, (1 + rank_error) * (1 + mean_error / mean) - 1
+    return ranks, mean, (1 + rank_error) * (1 + mean_error / mean) - 1

@@ -15,7 +15,7 @@ from readloom.algorithms.numbering import count_up, number_rows
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import or_zero
 from readloom.functions.frames import spread, top_k, union_all
-from readloom.sources.scratch import pin
+from readloom.sources.scratch import pin, pin_counted
 
 HUB_SIZE = 256
 
@@ -34,12 +34,12 @@ def best_suggestions(
     def busy(rows: DataFrame) -> DataFrame:
         return rows.groupBy("source").count().filter(F.col("count") > hub_size).select("source")
 
-    hubs = pin(busy(links).join(busy(offers), "source"))
-    if hubs.isEmpty():
-        tally = _count_paths(links, offers, "seeker")
-    else:
+    hubs, hub_count = pin_counted(busy(links).join(busy(offers), "source"))
+    if hub_count:
         direct = _count_paths(links.join(hubs, "source", "left_anti"), offers, "seeker")
         tally = _add_hubs(direct, pin(links.join(hubs, "source")), offers, known, places)
+    else:
+        tally = _count_paths(links, offers, "seeker")
     unknown = tally.join(known, ["seeker", "item"], "left_anti")
     best = top_k(unknown, "seeker", [F.desc("sources"), "item"], places)
     return best.select("seeker", "place", "item", "sources")

@@ -15,9 +15,12 @@ from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import or_zero, quotient
-from readloom.functions.frames import top_k
+from readloom.functions.frames import attach, top_k, union_all
 from readloom.sources.schemas import ENROLLMENT_KEY
 
+# No reading is compared with more windows than this.
+MAX_DIRECT_WINDOWS = 64
+
 
 def stored_completions(enrollments: DataFrame) -> DataFrame:
     """The completions on record, which can differ from what the shelves show now."""
@@ -58,35 +61,53 @@ def first_read_between(start: Column, end: Column) -> Column:
     return F.col("added_on").between(start, end) & not_counted_yet
 
 
-def _counting_days(
-    windows: DataFrame, readings: DataFrame, reader: Sequence[str], how: str
-) -> DataFrame:
-    days = reading_days(readings, reader).withColumnsRenamed({key: f"_{key}" for key in reader})
-    same_reader = [F.col(key) == F.col(f"_{key}") for key in reader]
-    in_window = first_read_between(F.col("start_date"), F.col("end_date"))
-    return windows.join(days, [*same_reader, in_window], how)
+def _first_reads(windows: DataFrame, readings: DataFrame, reader: Sequence[str]) -> DataFrame:
+    """Each window once for every lot of ``books`` that it first counts on a day ``added_on``.
+
+    Most readers have few windows, which are matched with their readings directly. For a reader
+    with many, that would cost windows times readings, so theirs are matched with ``reading_days``.
+    """
+    keys = list(reader)
+    busy = windows.groupBy(*keys).count().filter(F.col("count") > MAX_DIRECT_WINDOWS)
+    start, end = F.col("start_date"), F.col("end_date")
+    by_book = (
+        attach(windows, busy, keys, "left_anti")
+        .join(readings, keys)
+        .filter(F.col("added_on").between(start, end))
+        .groupBy(*windows.columns, "isbn")
+        .agg(F.min("added_on").alias("added_on"), F.lit(1).cast("long").alias("books"))
+    )
+    days = reading_days(attach(readings, busy, keys, "left_semi"), keys)
+    by_day = windows.join(days, keys).filter(first_read_between(start, end))
+    columns = [*windows.columns, "added_on", "books"]
+    return by_book.select(*columns).union(by_day.select(*columns))
 
 
 def count_books(
-    windows: DataFrame, readings: DataFrame, reader: Sequence[str] = ("user_id",)
+    windows: DataFrame,
+    readings: DataFrame,
+    reader: Sequence[str] = ("user_id",),
+    keep_zeros: bool = False,
 ) -> DataFrame:
-    """Add ``books_read`` to every window, 0 if none. ``reader`` names the columns to match on."""
-    return (
-        _counting_days(windows, readings, reader, "left")
-        .groupBy(*windows.columns)
-        .agg(F.coalesce(F.sum("books"), F.lit(0)).alias("books_read"))
-    )
+    """Add ``books_read`` to the windows that have any, or with ``keep_zeros`` to all of them.
+
+    ``reader`` names the columns on which windows and readings are matched.
+    """
+    counted = _first_reads(windows, readings, reader)
+    if keep_zeros:
+        counted = union_all([counted, windows.withColumn("books", F.lit(0))])
+    return counted.groupBy(*windows.columns).agg(F.sum("books").alias("books_read"))
 
 
 def challenge_progress(windows: DataFrame, readings: DataFrame) -> DataFrame:
     """The books read for each enrollment that has any."""
-    counted = count_books(windows, readings).filter(F.col("books_read") > 0)
-    return counted.select(*ENROLLMENT_KEY, "books_read")
+    bounds = windows.select(*ENROLLMENT_KEY, "start_date", "end_date")
+    return count_books(bounds, readings).select(*ENROLLMENT_KEY, "books_read")
 
 
 def completed_challenges(windows: DataFrame, readings: DataFrame) -> DataFrame:
     """The enrollments that reach their goal, with their counts."""
-    completed = count_books(windows, readings).filter(reaches_goal())
+    completed = count_books(windows.drop("recorded_books"), readings).filter(reaches_goal())
     return completed.select(*ENROLLMENT_KEY, "books_read")
 
 
@@ -117,7 +138,7 @@ def completion_drift(windows: DataFrame, readings: DataFrame) -> DataFrame:
         .when(~reaches_goal() & recorded.isNotNull(), "unearned")
     )
     return (
-        count_books(windows, readings)
+        count_books(windows, readings, keep_zeros=True)
         .select(*ENROLLMENT_KEY, "recorded_books", "books_read", finding.alias("finding"))
         .filter(F.col("finding").isNotNull())
     )
@@ -127,7 +148,7 @@ def challenge_finish_dates(windows: DataFrame, readings: DataFrame) -> DataFrame
     """The day on which each enrollment reached its goal, and the days that this took."""
     to_date = Window.partitionBy(*ENROLLMENT_KEY).orderBy("added_on")
     return (
-        _counting_days(windows, readings, ["user_id"], "inner")
+        _first_reads(windows.drop("recorded_books"), readings, ["user_id"])
         .groupBy(*ENROLLMENT_KEY, "start_date", "goal", "added_on")
         .agg(F.sum("books").alias("books"))
         .withColumn("books_read", F.sum("books").over(to_date))
@@ -151,7 +172,7 @@ def challenge_leaderboards(progress: DataFrame, users: DataFrame, places: int =
 def challenge_funnel(challenges: DataFrame, windows: DataFrame, readings: DataFrame) -> DataFrame:
     """Per challenge, who enrolled, started and finished, and the mean share of the goal read."""
     stages = (
-        count_books(windows, readings)
+        count_books(windows.drop("recorded_books"), readings, keep_zeros=True)
         .groupBy("challenge_id")
         .agg(
             F.count("*").alias("enrolled"),
@@ -187,6 +208,6 @@ def challenge_pace(windows: DataFrame, readings: DataFrame, day: date) -> DataFr
         .when(F.col("books_read") >= F.col("books_due"), "on_track")
         .otherwise("behind")
     )
-    return count_books(running, readings).select(
+    return count_books(running.drop("recorded_books"), readings, keep_zeros=True).select(
         *ENROLLMENT_KEY, "books_read", "books_due", status.alias("status")
     )

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from readloom.functions.frames import attach, union_all
 from readloom.operators import facts
 from readloom.sources.schemas import ENTRY_KEY, OLD_ENTRY_KEY
-from readloom.sources.scratch import pin
+from readloom.sources.scratch import pin, pin_measured
 from readloom.sources.store import REMOVED
 
 ADDED = "added"
@@ -122,7 +122,7 @@ def replay(
     checked = pin(_check(changes, bookcases, books))
     refused = checked.filter(F.col("outcome").isNotNull())
     usable = checked.filter(F.col("outcome").isNull()).drop("outcome")
-    counting, stranded = _follow_updates(pin(_claim_terms(shelf_entries, usable)))
+    counting, stranded = _follow_updates(_claim_terms(shelf_entries, usable))
     stranded = stranded.withColumn("outcome", F.lit("not_stored"))
     return Replay(shelf_entries, pin(union_all([_award_terms(counting), stranded, refused])))
 
@@ -171,22 +171,22 @@ def _follow_updates(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
     Stored entries and inserts always count. Each pass admits the updates of the rows admitted
     by the pass before, so there are only as many passes as one row has updates in succession.
     """
-    admitted = claims.filter(is_insert())
-    waiting = claims.filter(~is_insert())
-    counting = [admitted]
+    admitted, ends_later = F.col("admitted"), F.col("term_end") != _OPEN
+    tried = claims.withColumn("admitted", is_insert())
+    counting = []
     while True:
-        held = admitted.filter(F.col("term_end") != _OPEN)
-        if held.isEmpty():
+        tried, successors = pin_measured(tried, F.count_if(admitted & ends_later))
+        counting.append(tried.filter(admitted).drop("admitted"))
+        waiting = tried.filter(~admitted).drop("admitted")
+        if not successors:
             return union_all(counting), waiting
-        held = held.select(
+        held = tried.filter(admitted & ends_later).select(
             *(F.col(new).alias(old) for new, old in zip(ENTRY_KEY, OLD_ENTRY_KEY)),
             F.col("term_end").cast("int").alias("batch_no"),
-            F.lit(True).alias("found"),
+            "admitted",
         )
-        tried = pin(attach(waiting, held.distinct(), [*OLD_ENTRY_KEY, "batch_no"], "left"))
-        admitted = tried.filter("found").drop("found")
-        waiting = tried.filter(F.col("found").isNull()).drop("found")
-        counting.append(admitted)
+        tried = attach(waiting, held.distinct(), [*OLD_ENTRY_KEY, "batch_no"], "left")
+        tried = tried.fillna({"admitted": False})
 
 
 def _award_terms(claims: DataFrame) -> DataFrame:

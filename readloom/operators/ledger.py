@@ -25,7 +25,7 @@ from readloom.operators.changes import Replay, replay
 from readloom.sources.platform import Platform
 from readloom.sources.schemas import ENROLLMENT_KEY, ENTRY_KEY
 from readloom.sources.scratch import pin
-from readloom.sources.store import Append, Replace, TableStore, Upsert, Write
+from readloom.sources.store import Append, TableStore, Upsert, Write
 
 SHELF_ENTRIES = "shelf_entries"
 COMPLETIONS = "completions"
@@ -33,15 +33,14 @@ NOTICES = "completion_notices"
 CHANGE_LOG = "change_log"
 
 
-def open_ledger(platform: Platform, store: TableStore) -> None:
-    """Copy the platform's shelves and completions into the store, unless it has them already."""
-    copies = {
-        SHELF_ENTRIES: platform.shelf_entries,
-        COMPLETIONS: stored_completions(platform.enrollments),
-    }
-    missing = {name: Replace(rows) for name, rows in copies.items() if name not in store}
-    if missing:
-        store.commit(missing)
+def current_shelves(platform: Platform, store: TableStore) -> DataFrame:
+    """The store's shelves, or the platform's as long as it has none."""
+    return store.read(SHELF_ENTRIES, platform.shelf_entries)
+
+
+def current_completions(platform: Platform, store: TableStore) -> DataFrame:
+    """The store's completions, or the platform's as long as it has none."""
+    return store.read(COMPLETIONS, stored_completions(platform.enrollments))
 
 
 def replay_unseen(platform: Platform, store: TableStore, changes: DataFrame) -> Replay:
@@ -51,13 +50,13 @@ def replay_unseen(platform: Platform, store: TableStore, changes: DataFrame) ->
         lowest, highest = changes.agg(F.min("change_id"), F.max("change_id")).first()
         logged = store.read(CHANGE_LOG).filter(F.col("change_id").between(lowest, highest))
         changes = changes.join(logged, "change_id", "left_anti")
-    return replay(store.read(SHELF_ENTRIES), changes, platform.bookcases, platform.books)
+    return replay(current_shelves(platform, store), changes, platform.bookcases, platform.books)
 
 
 def shelf_writes(applied: Replay) -> dict[str, Write]:
     """The writes that bring the stored shelves and the change log up to a replay."""
     return {
-        SHELF_ENTRIES: Upsert(applied.net_effect(), ENTRY_KEY),
+        SHELF_ENTRIES: Upsert(applied.net_effect(), ENTRY_KEY, applied.shelf_entries),
         CHANGE_LOG: Append(applied.outcomes()),
     }
 
@@ -78,12 +77,13 @@ def completion_writes(
         )
     )
     latest = recounts.select(*ENROLLMENT_KEY, F.col("last_count").alias("books_read"))
-    notices = recounts.join(store.read(COMPLETIONS), ENROLLMENT_KEY, "left_anti").select(
+    completions = current_completions(platform, store)
+    notices = recounts.join(completions, ENROLLMENT_KEY, "left_anti").select(
         *ENROLLMENT_KEY, "batch_no", F.col("first_count").alias("books_read")
     )
     return {
         **shelf_writes(applied),
-        COMPLETIONS: Upsert(latest, ENROLLMENT_KEY),
+        COMPLETIONS: Upsert(latest, ENROLLMENT_KEY, completions),
         NOTICES: Append(notices),
     }
 
@@ -93,23 +93,23 @@ def qualifying_recounts(applied: Replay, bookcases: DataFrame, windows: DataFram
 
     Each sees the owner's shelves as they stood right after its batch.
     """
-    due = (
+    # A user is due in each batch at most once, which bounds the list.
+    due = pin(
         facts.with_owner(facts.on_shelf(applied.added_versions()), bookcases)
         .groupBy("user_id")
         .agg(F.collect_set("from_batch").alias("batches"))
     )
     batch = F.col("batch_no")
-    stored_after_batch = (F.col("from_batch").isNull() | (F.col("from_batch") <= batch)) & (
-        F.col("to_batch").isNull() | (F.col("to_batch") > batch)
-    )
+    added_by_then = F.col("from_batch").isNull() | (F.col("from_batch") <= batch)
+    not_yet_removed = F.col("to_batch").isNull() | (F.col("to_batch") > batch)
     readings = (
-        facts.readings(applied.history(), attach(bookcases, due, "user_id"))
+        facts.readings(applied.history(), bookcases.join(due, "user_id"))
         .withColumn("batch_no", F.explode("batches"))
-        .filter(stored_after_batch)
+        .filter(added_by_then & not_yet_removed)
     )
-    windows = attach(windows, due, "user_id").withColumn("batch_no", F.explode("batches"))
+    windows = windows.join(due, "user_id").withColumn("batch_no", F.explode("batches"))
     return (
-        count_books(windows.drop("batches"), readings, ["user_id", "batch_no"])
+        count_books(windows.drop("batches", "recorded_books"), readings, ["user_id", "batch_no"])
         .filter(reaches_goal())
         .select(*ENROLLMENT_KEY, "batch_no", "books_read")
     )

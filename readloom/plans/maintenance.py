@@ -18,7 +18,6 @@ ENTRY_HISTORY = "shelf_entry_history"
 
 def _apply_to_ledger(platform: Platform, feed: DataFrame, out: str | None) -> TableStore:
     store = TableStore(platform.spark, out)
-    ledger.open_ledger(platform, store)
     with scratch_scope(platform.spark):
         store.commit(ledger.completion_writes(platform, store, feed))
     return store
@@ -72,8 +71,6 @@ def shelves_after_changes(spark: SparkSession, data_dir: str, out: str | None =
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     if COMPLETIONS in store:
         raise ValueError(f"{store.root} holds completions, which this job would leave behind")
-    if SHELF_ENTRIES not in store:
-        store.commit({SHELF_ENTRIES: Replace(platform.shelf_entries)})
     with scratch_scope(spark):
         applied = ledger.replay_unseen(platform, store, platform.shelf_changes)
         store.commit(ledger.shelf_writes(applied))
@@ -102,13 +99,11 @@ def upsert_completions(spark: SparkSession, data_dir: str, out: str | None = Non
     Shelves and completions that the store already holds take the place of the platform's.
     """
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
-    entries = store.read(SHELF_ENTRIES) if SHELF_ENTRIES in store else platform.shelf_entries
-    recorded = challenges.stored_completions(platform.enrollments)
-    stored = store.read(COMPLETIONS) if COMPLETIONS in store else recorded
     backfill = challenges.completed_challenges(
         challenges.enrollment_windows(platform.enrollments, platform.challenges),
-        facts.readings(entries, platform.bookcases),
+        facts.readings(ledger.current_shelves(platform, store), platform.bookcases),
     )
+    stored = ledger.current_completions(platform, store)
     merged = pin(challenges.merge_completions(stored, backfill))
     store.commit({COMPLETIONS: Replace(merged.drop("action"))})
     return merged

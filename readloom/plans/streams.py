@@ -19,7 +19,7 @@ def _caught_up_ledger(
 ) -> TableStore:
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("shelf_changes", files_per_batch)
-    shelves.start_completions(feed, platform, store).awaitTermination()
+    shelves.maintain_completions(feed, platform, store)
     return store
 
 
@@ -43,7 +43,7 @@ def shelf_activity_stream(
     """Keep hourly counts of inserts and updates per shelf."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("shelf_changes", files_per_batch)
-    shelves.start_shelf_activity(feed, store).awaitTermination()
+    shelves.maintain_shelf_activity(feed, store)
     return store.read(shelves.SHELF_ACTIVITY)
 
 
@@ -53,7 +53,7 @@ def trending_books_stream(
     """Keep charts of the most shelved books over a sliding day."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("shelf_changes", files_per_batch)
-    shelves.start_trending_books(feed, platform, store).awaitTermination()
+    shelves.maintain_trending_books(feed, platform, store)
     return store.read(shelves.TRENDING_BOOKS)
 
 
@@ -63,7 +63,7 @@ def shelving_sessions_stream(
     """Group each user's shelf changes into visits as they arrive."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("shelf_changes", files_per_batch)
-    shelves.start_shelving_sessions(feed, platform, store).awaitTermination()
+    shelves.maintain_shelving_sessions(feed, platform, store)
     return store.read(shelves.SESSIONS)
 
 
@@ -73,7 +73,7 @@ def poll_turnout_stream(
     """Keep each poll's turnout and leading option current as votes arrive."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("poll_votes", files_per_batch)
-    posts.start_poll_turnout(feed, platform, store).awaitTermination()
+    posts.maintain_poll_turnout(feed, platform, store)
     return store.read(posts.POLL_TURNOUT)
 
 
@@ -83,7 +83,7 @@ def user_stats_stream(
     """Keep each user's posting totals current as posts arrive."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("posts", files_per_batch)
-    posts.start_posting_totals(feed, platform, store).awaitTermination()
+    posts.maintain_posting_totals(feed, platform, store)
     return store.read(posts.POSTING_TOTALS)
 
 
@@ -93,5 +93,5 @@ def book_ratings_stream(
     """Keep each book's review count and mean rating current as reviews arrive."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("posts", files_per_batch)
-    posts.start_book_ratings(feed, platform, store).awaitTermination()
+    posts.maintain_book_ratings(feed, platform, store)
     return store.read(posts.BOOK_RATINGS)

@@ -12,7 +12,8 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from readloom.sources.files import Folder
 
@@ -27,10 +28,24 @@ def pin(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """
     spark = reader or frame.sparkSession
     path = scratch_path(spark)
-    frame.write.parquet(path)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 
+def pin_measured(frame: DataFrame, *measures: Column) -> tuple:
+    """The pinned frame, followed by the values of aggregates that were taken while writing it."""
+    observation = Observation()
+    named = {f"measure_{index}": measure for index, measure in enumerate(measures)}
+    pinned = pin(frame.observe(observation, *(value.alias(name) for name, value in named.items())))
+    values = observation.get
+    return pinned, *(values[name] for name in named)
+
+
+def pin_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """The pinned frame and its number of rows."""
+    return pin_measured(frame, F.count("*"))
+
+
 def scratch_path(spark: SparkSession) -> str:
     """An unused shared path. It lasts until the enclosing scope, or else the process, ends."""
     return f"{_open_scope.get() or _own_folder(spark)}/{uuid4().hex}"

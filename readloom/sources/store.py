@@ -43,11 +43,13 @@ class Append(NamedTuple):
 class Upsert(NamedTuple):
     """Each row takes the place of the stored one with its non-null ``key``, if there is one.
 
-    A row with a true ``REMOVED`` column deletes its key instead.
+    A row with a true ``REMOVED`` column deletes its key instead. A table that is not stored yet
+    starts from the ``initial`` rows.
     """
 
     rows: DataFrame
     key: list[str]
+    initial: DataFrame | None = None
 
 
 Write = Replace | Append | Upsert
@@ -86,11 +88,13 @@ class TableStore:
     def __contains__(self, name: str) -> bool:
         return name in self._layouts
 
-    def read(self, name: str) -> DataFrame:
-        """A table's current rows."""
-        if name not in self:
+    def read(self, name: str, default: DataFrame | None = None) -> DataFrame:
+        """A table's current rows, or ``default`` if there is no such table."""
+        if name in self:
+            return self._scan(self._layouts[name])
+        if default is None:
             raise KeyError(f"{self.root} holds no table {name!r}")
-        return self._scan(self._layouts[name])
+        return default
 
     def commit(self, writes: Mapping[str, Write], micro_batch: int | None = None) -> None:
         """Apply the writes, by table name, as one step.
@@ -122,23 +126,21 @@ class TableStore:
 
     def _write(self, name: str, write: Write) -> _Layout:
         stored = self._layouts.get(name)
-        rows = write.rows
         if isinstance(write, Upsert):
-            return self._upsert(name, stored, rows, write.key)
-        if isinstance(write, Append) and stored:
-            if stored.key:
-                raise ValueError(f"{name} is kept by key, so rows must be upserted, not appended")
-            return replace(stored, parts=[*stored.parts, self._save(name, rows)])
-        return self._create(name, rows, key=[])
-
-    def _upsert(
-        self, name: str, stored: _Layout | None, rows: DataFrame, key: list[str]
-    ) -> _Layout:
-        if REMOVED not in rows.columns:
-            rows = rows.withColumn(REMOVED, F.lit(False))
-        if not stored:
-            return self._create(name, rows.filter(~F.col(REMOVED)).drop(REMOVED), key)
-        patched = replace(stored, patches=[*stored.patches, self._save(name, rows)], key=key)
+            return self._upsert(name, stored, write)
+        if isinstance(write, Replace) or stored is None:
+            return self._create(name, write.rows, key=[])
+        if stored.key:
+            raise ValueError(f"{name} is kept by key, so rows must be upserted, not appended")
+        return replace(stored, parts=[*stored.parts, self._save(name, write.rows)])
+
+    def _upsert(self, name: str, stored: _Layout | None, write: Upsert) -> _Layout:
+        patch, key, initial = write
+        if REMOVED not in patch.columns:
+            patch = patch.withColumn(REMOVED, F.lit(False))
+        if stored is None:
+            return self._create(name, _apply_patches(initial, [patch], key), key)
+        patched = replace(stored, patches=[*stored.patches, self._save(name, patch)], key=key)
         if len(patched.patches) > MAX_PATCHES:
             return self._create(name, self._scan(patched), key)
         return patched
@@ -154,19 +156,23 @@ class TableStore:
     def _scan(self, layout: _Layout) -> DataFrame:
         schema = StructType.fromJson(layout.schema)
         rows = self._open(schema, *layout.parts)
-        if not layout.patches:
-            return rows
         patch_schema = StructType(list(schema)).add(REMOVED, "boolean")
-        patches = union_all(
-            self._open(patch_schema, folder).withColumn("_order", F.lit(order))
-            for order, folder in enumerate(layout.patches)
-        )
-        newest_first = Window.partitionBy(*layout.key).orderBy(F.desc("_order"))
-        latest = patches.withColumn("_age", F.row_number().over(newest_first))
-        latest = latest.filter((F.col("_age") == 1) & ~F.col(REMOVED))
-        untouched = rows.join(patches, layout.key, "left_anti")
-        return untouched.select(*schema.names).union(latest.select(*schema.names))
+        patches = [self._open(patch_schema, folder) for folder in layout.patches]
+        return _apply_patches(rows, patches, layout.key) if patches else rows
 
     def _open(self, schema: StructType, *folders: str) -> DataFrame:
         paths = [f"{self.root}/{folder}" for folder in folders]
         return self.spark.read.schema(schema).parquet(*paths)
+
+
+def _apply_patches(rows: DataFrame | None, patches: list[DataFrame], key: list[str]) -> DataFrame:
+    """The rows after the patches, oldest first, each of which has a key at most once."""
+    changed = latest = patches[0]
+    if len(patches) > 1:
+        changed = union_all(patch.withColumn("_order", F.lit(n)) for n, patch in enumerate(patches))
+        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_order")))
+        latest = changed.withColumn("_age", age).filter(F.col("_age") == 1).drop("_order", "_age")
+    current = latest.filter(~F.col(REMOVED)).drop(REMOVED)
+    if rows is None:
+        return current
+    return rows.join(changed, key, "left_anti").select(*rows.columns).unionByName(current)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep stored tables current.
 
-Rows count however late they arrive, so no job sets a watermark. Each function starts a query and
-returns it. With ``every=None`` the query takes what has arrived and stops; with an interval such
-as ``"1 minute"`` it keeps running. Started again on the same store, it resumes.
+Rows count however late they arrive, so no job sets a watermark. With ``every=None`` a job takes
+what has arrived and returns when that is done. With an interval such as ``"1 minute"`` it returns
+at once, and its query keeps running. Started again on the same store, it resumes.
 """

@@ -24,7 +24,7 @@ POLL_TALLIES = "poll_tallies"
 POLL_TURNOUT = "poll_turnout"
 
 
-def start_book_ratings(
+def maintain_book_ratings(
     posts: DataFrame, platform: Platform, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep each book's reviews and mean rating. The stream's state is one row per book."""
@@ -45,7 +45,7 @@ def start_book_ratings(
     return maintain(figures, store, step, every)
 
 
-def start_posting_totals(
+def maintain_posting_totals(
     posts: DataFrame, platform: Platform, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep each user's posts by kind, and the exact number of groups that they have posted in.
@@ -79,7 +79,7 @@ def start_posting_totals(
     return maintain(first_arrivals(events), store, step, every)
 
 
-def start_poll_turnout(
+def maintain_poll_turnout(
     poll_votes: DataFrame,
     platform: Platform,
     store: TableStore,

@@ -33,7 +33,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 def maintain(
     stream: DataFrame, store: TableStore, step: Step, every: str | None = None
 ) -> StreamingQuery:
-    """Start a query that commits the writes which ``step`` derives from each micro-batch.
+    """Run a query that commits the writes which ``step`` derives from each micro-batch.
 
     The checkpoint lies in the store, and each commit records its micro-batch. After a stop
     between the two, Spark repeats that micro-batch, and it is passed over.
@@ -52,8 +52,15 @@ def maintain(
         .foreachBatch(commit_batch)
         .option("checkpointLocation", f"{store.root}/_stream")
     )
-    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    return writer.start()
+    if every:
+        return writer.trigger(processingTime=every).start()
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    if store.micro_batch is None:
+        # Nothing has arrived yet. The tables are created all the same, for their readers' sake.
+        with scratch_scope(store.spark):
+            store.commit(step(store.spark.createDataFrame([], stream.schema).limit(0)))
+    return query
 
 
 def stored_matches(store: TableStore, name: str, rows: DataFrame, on: list[str]) -> DataFrame:

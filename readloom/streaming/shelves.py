@@ -12,7 +12,7 @@ from readloom.functions.frames import top_k, union_all
 from readloom.labels import READ_SHELF
 from readloom.operators import facts
 from readloom.operators.changes import is_insert
-from readloom.operators.ledger import completion_writes, open_ledger
+from readloom.operators.ledger import completion_writes
 from readloom.sources.platform import Platform
 from readloom.sources.scratch import pin
 from readloom.sources.store import REMOVED, TableStore, Upsert, Write
@@ -24,7 +24,7 @@ TRENDING_BOOKS = "trending_books"
 SESSIONS = "shelving_sessions"
 
 
-def start_completions(
+def maintain_completions(
     changes: DataFrame, platform: Platform, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the shelves, completions and completion notices of a ledger current.
@@ -32,11 +32,10 @@ def start_completions(
     A micro-batch may hold any number of daily batches, which are applied in order. Changes that
     turn up after the rest of their daily batch was applied take effect when they arrive.
     """
-    open_ledger(platform, store)
     return maintain(changes, store, lambda rows: completion_writes(platform, store, rows), every)
 
 
-def start_shelf_activity(
+def maintain_shelf_activity(
     changes: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
     """Keep the inserts, updates and backdated changes per UTC hour and shelf."""
@@ -60,7 +59,7 @@ def start_shelf_activity(
     return maintain(first_arrivals(events), store, step, every)
 
 
-def start_trending_books(
+def maintain_trending_books(
     changes: DataFrame,
     platform: Platform,
     store: TableStore,
@@ -126,7 +125,7 @@ def merge_sessions(spans: DataFrame, gap_minutes: int) -> DataFrame:
     )
 
 
-def start_shelving_sessions(
+def maintain_shelving_sessions(
     changes: DataFrame,
     platform: Platform,
     store: TableStore,
