@@ -59,6 +59,14 @@ _OPTION_READERS = {
 }
 _JSON_OPTION = {"type": _json, "metavar": "JSON|@FILE"}
 
+# By default Spark trims padding, and escapes quotes in a way that other programs misread.
+_CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def all_jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every job by name: the public functions of the modules in ``readloom.plans``."""
@@ -104,8 +112,6 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     except ValueError as refusal:
         parser.exit(2, f"{name}: {refusal}\n")
     if path:
-        # Text is significant down to its padding, which Spark's CSV writer trims by default.
-        options = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
-        result.write.save(path, file_format, **(options if file_format == "csv" else {}))
+        result.write.save(path, file_format, **(_CSV_OPTIONS if file_format == "csv" else {}))
     else:
         result.show(rows, truncate=60)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import distinct_elements
 from readloom.operators import facts
-from readloom.sources.scratch import pin_counted
+from readloom.sources.scratch import pin_measured
 
 # The most dimensions that a profile has. Any further genres share them, by hash.
 MAX_DIMENSIONS = 256
@@ -57,8 +57,12 @@ def taste_segments(
     ``read`` has distinct ``user_id`` and ``isbn`` values.
     """
     require_positive(segments=segments, min_books=min_books)
-    profiles, readers = pin_counted(taste_profiles(read, books, min_books))
-    if segments == 1 or not readers:
+    fingerprint = F.xxhash64("features")
+    profiles, varied = pin_measured(
+        taste_profiles(read, books, min_books), F.min(fingerprint) != F.max(fingerprint)
+    )
+    # Spark's k-means needs at least two segments and two different points.
+    if segments == 1 or not varied:
         return profiles.select("user_id", "books_read", F.lit(0).alias("segment"))
     k_means = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment")
     return k_means.fit(profiles).transform(profiles).select("user_id", "books_read", "segment")

@@ -38,7 +38,9 @@ def write_tables(folder: Path, part: str = "part-0", **tables: Iterable) -> str:
     for name, rows in tables.items():
         table = folder / f"{name}.parquet"
         table.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(TABLES[name], rows), table / f"{part}.parquet")
+        # A running stream must not see the file half written, and Spark skips this name.
+        pq.write_table(arrow_table(TABLES[name], rows), table / "_draft")
+        (table / "_draft").rename(table / f"{part}.parquet")
     return str(folder)
 
 
