@@ -24,19 +24,23 @@ def nearest_targets(targets: DataFrame, edges: DataFrame) -> DataFrame:
     edges that leave found nodes are dropped as the search goes on.
     """
     frontier = targets.select("node", F.lit(0).alias("hops"), F.col("node").alias("target"))
-    found = [frontier]
+    edges = edges.select(F.col("src").alias("node"), "dst")
+    pruned, recent = [], [frontier]
     for hops in count(1):
-        edges = edges.join(frontier.select(F.col("node").alias("src")), "src", "left_anti")
         if hops % _LEVELS_PER_PRUNING == 1:
-            edges = pin(edges)
-        frontier, reached = pin_counted(
+            edges = pin(edges.join(union_all(recent), "node", "left_anti"))
+            pruned, recent = pruned + recent, []
+        if len(pruned) > _MAX_TABLES:
+            pruned = [pin(union_all(pruned))]
+        reached = (
             edges.join(frontier.select(F.col("node").alias("dst"), "target"), "dst")
-            .groupBy(F.col("src").alias("node"))
+            .groupBy("node")
             .agg(F.lit(hops).alias("hops"), F.min("target").alias("target"))
         )
-        if not reached:
+        if recent:
+            reached = reached.join(union_all(recent), "node", "left_anti")
+        frontier, found = pin_counted(reached)
+        if not found:
             break
-        found.append(frontier)
-        if len(found) > _MAX_TABLES:
-            found = [pin(union_all(found))]
-    return union_all(found)
+        recent.append(frontier)
+    return union_all(pruned + recent)

@@ -8,6 +8,7 @@ so the iteration needs no global sum and the result is rescaled once at the end.
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,12 +19,12 @@ from readloom.sources.scratch import pin_measured
 DAMPING = 0.85
 
 _JUMP = 1 - DAMPING
-_STEPS_PER_PASS = 12
+_STEPS_PER_PASS = 4
 
-# The slowest errors shrink by DAMPING per step, so comparing with the value of a few steps before
-# cancels them (Haveliwala and others, "Computing PageRank using power extrapolation", 2003). It
-# magnifies any other error at most by 2 / (1 - DAMPING**4), which twelve steps more than undo.
-_LOOK_BACK = 4
+# The slowest errors shrink by DAMPING per step, so comparing the two ends of a pass cancels them
+# (Haveliwala and others, "Computing PageRank using power extrapolation", 2003). That magnifies
+# other errors at most 4.2 times, and three passes shrink them 7 times.
+_PASSES_PER_EXTRAPOLATION = 3
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -42,27 +43,29 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.01) -> Dat
     ranks = nodes.select("node", F.lit(1.0).alias("rank"))
     if not total:
         return ranks
-    while True:
+    for passes in count(1):
         ranks, mean, error = _pin_with_error(_run_pass(links, ranks), total)
         if error <= tolerance:
-            return ranks.select("node", (F.col("rank") / mean).alias("rank"))
-        decay = DAMPING**_LOOK_BACK
-        ahead = (F.col("rank") - decay * F.col("earlier")) / (1 - decay)
-        ranks = ranks.select("node", ahead.alias("rank"))
+            break
+        if passes % _PASSES_PER_EXTRAPOLATION == 0:
+            decay = DAMPING**_STEPS_PER_PASS
+            ahead = (F.col("rank") - decay * F.col("initial")) / (1 - decay)
+            ranks = ranks.withColumn("rank", ahead)
+    return ranks.select("node", (F.col("rank") / mean).alias("rank"))
 
 
 def _run_pass(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Advance the ranks, keeping those of the ``previous`` step and of the ``earlier`` one."""
+    """Advance the ranks, keeping the ``initial`` ones and those of the ``previous`` step."""
     own = F.col("share").isNull()
-    for steps_left in range(_STEPS_PER_PASS, 0, -1):
-        carried = "earlier" if steps_left < _LOOK_BACK else "rank"
+    ranks = ranks.withColumn("initial", F.col("rank"))
+    for _ in range(_STEPS_PER_PASS):
         ranks = (
             attach(links, ranks.withColumnRenamed("node", "src"), "src")
             .groupBy(F.col("dst").alias("node"))
             .agg(
                 (_JUMP + F.sum(F.col("rank") * F.coalesce("share", F.lit(0.0)))).alias("rank"),
                 F.max(F.when(own, F.col("rank"))).alias("previous"),
-                F.max(F.when(own, F.col(carried))).alias("earlier"),
+                F.max(F.when(own, F.col("initial"))).alias("initial"),
             )
         )
     return ranks

@@ -16,7 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
-from readloom.operators.challenges import first_read_between, reading_days
+from readloom.functions.frames import attach, union_all
+from readloom.operators.challenges import first_reads
 from readloom.sources.schemas import ENROLLMENT_KEY
 from readloom.sources.scratch import pin
 
@@ -61,27 +62,31 @@ def _total_where(amount: str, condition: Column) -> Column:
 def challenge_success_forecast(windows: DataFrame, readings: DataFrame, cutoff: date) -> DataFrame:
     """For each enrollment that is running and short of its goal, its chance of reaching it."""
     as_of, start, end = F.col("as_of"), F.col("start_date"), F.col("end_date")
-
-    def books_between(first: Column, last: Column) -> Column:
-        return _total_where("books", first_read_between(first, last))
-
-    running = (
-        windows.filter(F.col("goal") > 0)
+    readings = readings.filter(F.col("added_on") <= cutoff)
+    running = pin(
+        windows.drop("recorded_books")
         .withColumn("as_of", _as_of_days(cutoff, _CHALLENGE_LOOK_BACKS))
         .filter((start <= as_of) & (end > as_of) & ((as_of == cutoff) | (end <= cutoff)))
     )
-    cases = pin(
-        running.join(reading_days(readings.filter(F.col("added_on") <= cutoff)), "user_id", "left")
-        .groupBy(*ENROLLMENT_KEY, "as_of", "start_date", "end_date", "goal")
+    progress = (
+        union_all([first_reads(running, readings), running])
+        .groupBy(*running.columns)
         .agg(
-            books_between(start, as_of).alias("books_so_far"),
-            books_between(start, end).alias("books_in_all"),
-            *(
-                books_between(F.date_sub(as_of, days - 1), as_of).alias(f"last_{days}")
-                for days in _RECENT_DAYS
-            ),
+            _total_where("books", F.col("added_on") <= as_of).alias("books_so_far"),
+            _total_where("books", F.col("added_on") <= end).alias("books_in_all"),
         )
         .filter(F.col("books_so_far") < F.col("goal"))
+    )
+    age = F.datediff(as_of, "added_on")
+    recent = {f"last_{days}": F.count_if(age.between(0, days - 1)) for days in _RECENT_DAYS}
+    pace = (
+        readings.join(running.select("user_id", "as_of").distinct(), "user_id")
+        .groupBy("user_id", "as_of")
+        .agg(*(count.alias(name) for name, count in recent.items()))
+    )
+    cases = pin(
+        attach(progress, pace, ["user_id", "as_of"], "left")
+        .fillna(0, list(recent))
         .withColumn("label", F.when(as_of < cutoff, F.col("books_in_all") >= F.col("goal")))
     )
     days_left, days_gone = F.datediff(end, as_of), F.datediff(as_of, start) + 1

@@ -74,27 +74,34 @@ def top_rated_books_by_genre(
     return chart.select("genre", "place", "isbn", "title", "ratings", "avg_rating")
 
 
-def author_reach(
-    users: DataFrame, shelf_entries: DataFrame, bookcases: DataFrame, follows: DataFrame
-) -> DataFrame:
-    """Each author's books, distinct readers and followers, and the people who are both.
+def split_author_books(users: DataFrame, activity: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each author's leading book, with its ``count`` of rows in ``activity``, and their others.
 
-    The readers of an author's most read book are counted once for the book and never listed per
-    author, so a bestseller with many authors costs no more than with one. Only the readers of
-    their other books, and their followers, are listed and checked against it.
+    Joining only the others to the activity, and looking the leading book up where needed, lets a
+    bestseller with many authors cost no more than it would with one.
     """
     written = facts.author_books(users)
-    read = pin(facts.user_books(facts.on_shelf(shelf_entries), bookcases))
     leading = pin(
-        attach(written, read.groupBy("isbn").count(), "isbn")
+        attach(written, activity.groupBy("isbn").count(), "isbn")
         .groupBy("author_id")
         .agg(F.max(F.struct("count", "isbn")).alias("top"))
-        .select("author_id", "top.isbn", F.col("top.count").alias("top_readers"))
+        .select("author_id", "top.isbn", "top.count")
     )
-    other_readers = (
-        written.join(leading, ["author_id", "isbn"], "left_anti")
-        .join(read, "isbn")
-        .select("author_id", "user_id", F.lit(True).alias("read_other"))
+    return leading, written.join(leading, ["author_id", "isbn"], "left_anti")
+
+
+def author_reach(
+    users: DataFrame, shelf_entries: DataFrame, bookcases: DataFrame, follows: DataFrame
+) -> DataFrame:
+    """Each author's books, distinct readers and followers, and the people who are both.
+
+    The readers of an author's most read book are counted once, for the book. Only the readers of
+    their other books, and their followers, are listed per author and checked against it.
+    """
+    read = pin(facts.user_books(facts.on_shelf(shelf_entries), bookcases))
+    leading, others = split_author_books(users, read)
+    other_readers = others.join(read, "isbn").select(
+        "author_id", "user_id", F.lit(True).alias("read_other")
     )
     authors = users.filter("is_author").select(
         F.col("user_id").alias("author_id"),
@@ -125,7 +132,7 @@ def author_reach(
         .select(
             F.col("author_id").alias("user_id"),
             "total_books",
-            (or_zero("top_readers") + or_zero("more_readers")).alias("readers"),
+            (or_zero("count") + or_zero("more_readers")).alias("readers"),
             or_zero("followers"),
             or_zero("following_readers"),
         )

@@ -14,13 +14,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
-from readloom.functions.columns import or_zero, quotient
-from readloom.functions.frames import attach, top_k, union_all
+from readloom.functions.columns import or_zero, quotient, quotient_up
+from readloom.functions.frames import attach, spread, top_k, union_all
 from readloom.sources.schemas import ENROLLMENT_KEY
 
 # No reading is compared with more windows than this.
 MAX_DIRECT_WINDOWS = 64
 
+_WINDOWS_PER_TASK = 512
+
 
 def stored_completions(enrollments: DataFrame) -> DataFrame:
     """The completions on record, which can differ from what the shelves show now."""
@@ -38,7 +40,43 @@ def reaches_goal(count: str = "books_read") -> Column:
     return F.col("goal").isNotNull() & (F.col(count) >= F.greatest("goal", F.lit(1)))
 
 
-def reading_days(readings: DataFrame, reader: Sequence[str] = ("user_id",)) -> DataFrame:
+def first_reads(
+    windows: DataFrame, readings: DataFrame, reader: Sequence[str] = ("user_id",)
+) -> DataFrame:
+    """Each window once for every lot of ``books`` that it first counts on a day ``added_on``.
+
+    ``reader`` names the columns on which windows and readings are matched. Most readers have few
+    windows, which are compared with their readings directly. For a reader with many, that would
+    cost windows times readings, so their readings are summed up by day first.
+    """
+    keys = list(reader)
+    busy = windows.groupBy(*keys).count().filter(F.col("count") > MAX_DIRECT_WINDOWS)
+    in_window = F.col("added_on").between(F.col("start_date"), F.col("end_date"))
+    by_book = (
+        attach(windows, busy, keys, "left_anti")
+        .join(readings, keys)
+        .filter(in_window)
+        .groupBy(*windows.columns, "isbn")
+        .agg(F.min("added_on").alias("added_on"), F.lit(1).cast("long").alias("books"))
+    )
+
+    salts, salted = quotient_up(F.col("count"), _WINDOWS_PER_TASK), [*keys, "salt"]
+    busy_windows = attach(windows, busy, keys).withColumn(
+        "salt", F.pmod(F.xxhash64(*windows.columns), salts)
+    )
+    busy_days = _reading_days(attach(readings, busy, keys, "left_semi"), keys).join(busy, keys)
+    busy_days = busy_days.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    not_counted_yet = F.col("previous_on").isNull() | (F.col("previous_on") < F.col("start_date"))
+    by_day = (
+        spread(busy_windows, *salted)
+        .join(spread(busy_days, *salted), salted)
+        .filter(in_window & not_counted_yet)
+    )
+    columns = [*windows.columns, "added_on", "books"]
+    return by_book.select(*columns).union(by_day.select(*columns))
+
+
+def _reading_days(readings: DataFrame, reader: Sequence[str]) -> DataFrame:
     """Per reader, the number of ``books`` read on ``added_on`` and last before on ``previous_on``.
 
     A reading is a book's first in a window exactly if the previous one lies before the window.
@@ -55,45 +93,14 @@ def reading_days(readings: DataFrame, reader: Sequence[str] = ("user_id",)) -> D
     )
 
 
-def first_read_between(start: Column, end: Column) -> Column:
-    """Whether a row of ``reading_days`` counts in the window from ``start`` to ``end``."""
-    not_counted_yet = F.col("previous_on").isNull() | (F.col("previous_on") < start)
-    return F.col("added_on").between(start, end) & not_counted_yet
-
-
-def _first_reads(windows: DataFrame, readings: DataFrame, reader: Sequence[str]) -> DataFrame:
-    """Each window once for every lot of ``books`` that it first counts on a day ``added_on``.
-
-    Most readers have few windows, which are matched with their readings directly. For a reader
-    with many, that would cost windows times readings, so theirs are matched with ``reading_days``.
-    """
-    keys = list(reader)
-    busy = windows.groupBy(*keys).count().filter(F.col("count") > MAX_DIRECT_WINDOWS)
-    start, end = F.col("start_date"), F.col("end_date")
-    by_book = (
-        attach(windows, busy, keys, "left_anti")
-        .join(readings, keys)
-        .filter(F.col("added_on").between(start, end))
-        .groupBy(*windows.columns, "isbn")
-        .agg(F.min("added_on").alias("added_on"), F.lit(1).cast("long").alias("books"))
-    )
-    days = reading_days(attach(readings, busy, keys, "left_semi"), keys)
-    by_day = windows.join(days, keys).filter(first_read_between(start, end))
-    columns = [*windows.columns, "added_on", "books"]
-    return by_book.select(*columns).union(by_day.select(*columns))
-
-
 def count_books(
     windows: DataFrame,
     readings: DataFrame,
     reader: Sequence[str] = ("user_id",),
     keep_zeros: bool = False,
 ) -> DataFrame:
-    """Add ``books_read`` to the windows that have any, or with ``keep_zeros`` to all of them.
-
-    ``reader`` names the columns on which windows and readings are matched.
-    """
-    counted = _first_reads(windows, readings, reader)
+    """Add ``books_read`` to the windows that have any, or with ``keep_zeros`` to all of them."""
+    counted = first_reads(windows, readings, reader)
     if keep_zeros:
         counted = union_all([counted, windows.withColumn("books", F.lit(0))])
     return counted.groupBy(*windows.columns).agg(F.sum("books").alias("books_read"))
@@ -148,7 +155,7 @@ def challenge_finish_dates(windows: DataFrame, readings: DataFrame) -> DataFrame
     """The day on which each enrollment reached its goal, and the days that this took."""
     to_date = Window.partitionBy(*ENROLLMENT_KEY).orderBy("added_on")
     return (
-        _first_reads(windows.drop("recorded_books"), readings, ["user_id"])
+        first_reads(windows.drop("recorded_books"), readings, ["user_id"])
         .groupBy(*ENROLLMENT_KEY, "start_date", "goal", "added_on")
         .agg(F.sum("books").alias("books"))
         .withColumn("books_read", F.sum("books").over(to_date))

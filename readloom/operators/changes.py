@@ -83,10 +83,13 @@ class Replay:
 
         ``from_batch`` is null for an original entry, and ``to_batch`` for one that remains.
         """
+        return self.original_versions(self.shelf_entries).unionByName(self.added_versions())
+
+    def original_versions(self, entries: DataFrame) -> DataFrame:
+        """Add ``from_batch`` and ``to_batch`` to any selection of the original entries."""
         versions = self.touched_versions()
         ended = versions.filter(F.col("from_batch").isNull() & F.col("to_batch").isNotNull())
-        originals = self.shelf_entries.join(ended.drop("added_on"), ENTRY_KEY, "left")
-        return originals.unionByName(self.added_versions())
+        return entries.join(ended.drop("added_on"), ENTRY_KEY, "left")
 
     def touched_versions(self) -> DataFrame:
         """The part of ``history`` whose keys the feed names."""

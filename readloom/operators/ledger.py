@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.functions.frames import attach
 from readloom.operators import facts
 from readloom.operators.challenges import (
     count_books,
@@ -102,8 +101,10 @@ def qualifying_recounts(applied: Replay, bookcases: DataFrame, windows: DataFram
     batch = F.col("batch_no")
     added_by_then = F.col("from_batch").isNull() | (F.col("from_batch") <= batch)
     not_yet_removed = F.col("to_batch").isNull() | (F.col("to_batch") > batch)
+    due_bookcases = pin(bookcases.join(due, "user_id"))
     readings = (
-        facts.readings(applied.history(), bookcases.join(due, "user_id"))
+        applied.original_versions(facts.readings(applied.shelf_entries, due_bookcases))
+        .unionByName(facts.readings(applied.added_versions(), due_bookcases))
         .withColumn("batch_no", F.explode("batches"))
         .filter(added_by_then & not_yet_removed)
     )

@@ -9,6 +9,8 @@ from readloom.functions.arguments import require_positive
 from readloom.operators.challenges import stored_completions
 from readloom.operators.facts import on_shelf
 
+MAX_LISTED_BOOKCASES = 200
+
 
 def list_challenges(challenges: DataFrame) -> DataFrame:
     """Every challenge with its goal and end date, by id."""
@@ -16,14 +18,19 @@ def list_challenges(challenges: DataFrame) -> DataFrame:
 
 
 def user_read_books(shelf_entries: DataFrame, bookcases: DataFrame, user_id: int) -> DataFrame:
-    """The read entries in all of a user's bookcases, oldest first and undated ones last."""
+    """The read entries in all of a user's bookcases, oldest first and undated ones last.
+
+    A join would shuffle every user's entries. The user's bookcase ids are fetched instead and
+    pushed into the scan, unless there are more than ``MAX_LISTED_BOOKCASES``.
+    """
     require_positive(user_id=user_id)
-    own_bookcases = bookcases.filter(F.col("user_id") == user_id)
-    return (
-        on_shelf(shelf_entries)
-        .join(own_bookcases, "bookcase_id", "left_semi")
-        .orderBy(F.asc_nulls_last("added_on"), "isbn", "bookcase_id")
-    )
+    own = bookcases.filter(F.col("user_id") == user_id).select("bookcase_id")
+    listed = [row.bookcase_id for row in own.take(MAX_LISTED_BOOKCASES + 1)]
+    if len(listed) <= MAX_LISTED_BOOKCASES:
+        entries = shelf_entries.filter(F.col("bookcase_id").isin(listed))
+    else:
+        entries = shelf_entries.join(own, "bookcase_id", "left_semi")
+    return on_shelf(entries).orderBy(F.asc_nulls_last("added_on"), "isbn", "bookcase_id")
 
 
 def user_completions(enrollments: DataFrame, user_id: int) -> DataFrame:

@@ -1,24 +1,33 @@
-"""Finding connected users who together inflate one author's ratings."""
+"""Finding connected users who together inflate one author's ratings.
+
+A *booster* has given an author's books nothing but top ratings. They are *persistent* if they did
+so repeatedly, and not only for the author's most rated book. Two boosters of one author are linked
+if one follows the other and at least one is persistent, so that a bestseller's many admirers stay
+apart. A ring is a connected group of boosters whose ratings stand out from everyone else's.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.algorithms.components import connected_components
 from readloom.functions.arguments import require_positive
+from readloom.functions.columns import or_zero
 from readloom.functions.frames import attach
 from readloom.labels import HIGHEST_RATING
 from readloom.operators import facts
+from readloom.operators.catalog import split_author_books
 from readloom.sources.scratch import pin
 
-# Giving one author this many top ratings, and no other rating, makes a user persistent.
 PERSISTENT_RATINGS = 2
 
 # The outsiders' mean starts from this many ratings at the platform's mean, so that it says
 # something even for an author whom hardly anyone else has rated.
 PRIOR_RATINGS = 5
 
+_PAIR = ["author_id", "user_id"]
+
 
 def review_rings(
     posts: DataFrame,
@@ -29,75 +38,84 @@ def review_rings(
 ) -> DataFrame:
     """One row per member of each suspected ring, with the evidence against the ring.
 
-    A *booster* has given an author's books nothing but top ratings. Two boosters of one author
-    are linked if one follows the other and at least one is persistent; a bestseller's many
-    one-time admirers thus stay apart. A connected group is a ring if it has ``min_members``,
-    includes two persistent members, is persistent on average, and rates the author at least
-    ``min_inflation`` above everyone else. ``ring_id`` is its smallest user id, per author.
+    A group is reported if it has ``min_members``, of whom two are persistent, averages
+    ``PERSISTENT_RATINGS`` per member, and rates the author at least ``min_inflation`` above
+    the ``outside_rating``. ``ring_id`` is its smallest user id, and unique per author.
     """
     require_positive(min_members=min_members)
-    ratings = facts.usable_ratings(posts)
-    tallies = [F.sum("ratings").alias("ratings"), F.sum("stars").alias("stars")]
-    opinions = pin(
-        ratings.groupBy("user_id", "isbn")
+    rated = pin(
+        facts.usable_ratings(posts)
+        .groupBy("user_id", "isbn")
         .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
-        .join(facts.author_books(users), "isbn")
-        .groupBy("author_id", "user_id")
-        .agg(*tallies)
-        .withColumn("node", F.monotonically_increasing_id())
     )
-    boosters = opinions.filter(F.col("stars") == F.col("ratings") * HIGHEST_RATING)
-    groups = connected_components(boosters, _booster_links(boosters, follows))
-    members = pin(boosters.join(groups.filter(F.col("size") >= min_members), "node"))
+    boosters, links = _linked_boosters(rated, follows, users)
+    groups = connected_components(boosters, links).filter(F.col("size") >= min_members)
+    members = pin(boosters.join(groups, "node"))
 
-    outside_stars = F.col("stars") - F.col("ring_ratings") * HIGHEST_RATING
-    outside_ratings = F.col("ratings") - F.col("ring_ratings")
-    prior_stars = PRIOR_RATINGS * ratings.agg(F.avg("rating")).scalar()
+    per_book = rated.groupBy("isbn").agg(*_sums())
+    per_author = attach(facts.author_books(users), per_book, "isbn").groupBy("author_id")
+    prior_stars = PRIOR_RATINGS * rated.agg(F.sum("stars") / F.sum("ratings")).scalar()
+    outside_stars = F.col("stars") - F.col("ring_ratings") * HIGHEST_RATING + prior_stars
+    outside_ratings = F.col("ratings") - F.col("ring_ratings") + PRIOR_RATINGS
+    evidence = ["ring_size", "ring_ratings", "outside_rating", "inflation"]
     rings = (
         members.groupBy("author_id", "smallest")
         .agg(
             F.min("user_id").alias("ring_id"),
             F.count("*").alias("ring_size"),
             F.sum("ratings").alias("ring_ratings"),
-            F.count_if(F.col("ratings") >= PERSISTENT_RATINGS).alias("persistent"),
+            F.count_if("is_persistent").alias("persistent_members"),
         )
-        .filter(F.col("persistent") >= 2)
+        .filter(F.col("persistent_members") >= 2)
         .filter(F.col("ring_ratings") >= PERSISTENT_RATINGS * F.col("ring_size"))
-        .transform(attach, opinions.groupBy("author_id").agg(*tallies), "author_id")
-        .withColumn(
-            "outside_rating", (outside_stars + prior_stars) / (outside_ratings + PRIOR_RATINGS)
-        )
+        .transform(attach, per_author.agg(*_sums()), "author_id")
+        .withColumn("outside_rating", outside_stars / outside_ratings)
         .withColumn("inflation", HIGHEST_RATING - F.col("outside_rating"))
         .filter(F.col("inflation") >= min_inflation)
-        .select("smallest", "ring_id", "ring_size", "ring_ratings", "outside_rating", "inflation")
+        .select("smallest", "ring_id", *evidence)
     )
     return attach(members, rings, "smallest").select(
-        "author_id",
-        "ring_id",
-        "user_id",
-        F.col("ratings").alias("member_ratings"),
-        "ring_size",
-        "ring_ratings",
-        "outside_rating",
-        "inflation",
+        "author_id", "ring_id", "user_id", F.col("ratings").alias("member_ratings"), *evidence
     )
 
 
-def _booster_links(boosters: DataFrame, follows: DataFrame) -> DataFrame:
-    """The links between nodes ``a`` and ``b``, sought from the few persistent boosters outwards."""
-    follower, followed = F.col("follower_id"), F.col("followed_id")
-    acquainted = follows.select(
-        F.inline(
-            F.array(
-                F.struct(follower.alias("user_id"), followed.alias("other_id")),
-                F.struct(followed.alias("user_id"), follower.alias("other_id")),
-            )
+def _sums() -> list[Column]:
+    return [F.sum("ratings").alias("ratings"), F.sum("stars").alias("stars")]
+
+
+def _linked_boosters(
+    rated: DataFrame, follows: DataFrame, users: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """Boosters, each a ``node``, and their links, sought from the few persistent ones outwards."""
+    leading, others = split_author_books(users, rated)
+    on_others = pin(others.join(rated, "isbn").groupBy(*_PAIR).agg(*_sums()))
+    on_book = rated.withColumnsRenamed({"ratings": "lead_ratings", "stars": "lead_stars"})
+
+    def boosters_among(tallies: DataFrame) -> DataFrame:
+        ratings = or_zero("ratings") + or_zero("lead_ratings")
+        is_persistent = (or_zero("ratings") > 0) & (ratings >= PERSISTENT_RATINGS)
+        return (
+            tallies.join(leading, "author_id")
+            .join(on_book, ["user_id", "isbn"], "left")
+            .filter(or_zero("stars") + or_zero("lead_stars") == ratings * HIGHEST_RATING)
+            .filter(ratings > 0)
+            .select(*_PAIR, ratings.alias("ratings"), is_persistent.alias("is_persistent"))
         )
-    )
-    others = boosters.select("author_id", "user_id", "node").toDF("author_id", "other_id", "b")
-    return (
-        boosters.filter(F.col("ratings") >= PERSISTENT_RATINGS)
+
+    follows = follows.select("follower_id", "followed_id")
+    acquainted = follows.toDF("user_id", "other").unionByName(follows.toDF("other", "user_id"))
+    admirers = rated.filter(F.col("stars") == F.col("ratings") * HIGHEST_RATING)
+    acquainted = acquainted.join(admirers.select(F.col("user_id").alias("other")).distinct(), "other")
+    contacts = pin(
+        boosters_among(on_others)
+        .filter("is_persistent")
         .join(acquainted, "user_id")
-        .join(others, ["author_id", "other_id"])
-        .select(F.col("node").alias("a"), "b")
+        .select("author_id", F.col("user_id").alias("user_a"), F.col("other").alias("user_b"))
     )
+    people = contacts.select("author_id", F.explode(F.array("user_a", "user_b")).alias("user_id"))
+    boosters = boosters_among(people.distinct().join(on_others, _PAIR, "left"))
+    boosters = pin(boosters.withColumn("node", F.monotonically_increasing_id()))
+    for end in ("a", "b"):
+        nodes = boosters.select(*_PAIR, "node").toDF("author_id", f"user_{end}", end)
+        contacts = contacts.join(nodes, ["author_id", f"user_{end}"])
+    return boosters, contacts.select("a", "b")

@@ -64,8 +64,9 @@ def test_no_cross_join_python_or_forced_broadcast(spark, small_data, plan_of, na
 
 
 def test_lookups_push_their_filters_into_the_scan(spark, small_data, plan_of):
-    plan = plan_of(JOBS["user_read_books"](spark, small_data, user_id=3))
-    assert "EqualTo(user_id,3)" in plan and "EqualTo(shelf,Lidos)" in plan
+    assert "EqualTo(user_id,3)" in plan_of(JOBS["user_completions"](spark, small_data, user_id=3))
+    (pushed,) = re.findall("PushedFilters: .*", plan_of(JOBS["user_read_books"](spark, small_data)))
+    assert re.search(r"(In|EqualTo)\(bookcase_id", pushed) and "EqualTo(shelf,Lidos)" in pushed
 
 
 def test_reports_read_only_the_columns_that_they_use(spark, small_data, plan_of):

@@ -19,7 +19,9 @@ def member(user_id, name, *group_ids):
     return {"user_id": user_id, "user_name": name, "is_author": False, "group_ids": list(group_ids)}
 
 
-def test_read_books_span_bookcases_and_put_undated_ones_last(spark):
+@pytest.mark.parametrize("most_listed", [1, 2])
+def test_read_books_span_bookcases_and_put_undated_ones_last(spark, monkeypatch, most_listed):
+    monkeypatch.setattr(lookups, "MAX_LISTED_BOOKCASES", most_listed)
     day = date(2024, 1, 1)
     entries = [
         (1, "X", "Lidos", None),
