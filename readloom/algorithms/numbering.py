@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from readloom.sources.scratch import pin
+from readloom.sources.scratch import pin_measured
 
 _NUMBERS_PER_BLOCK = 4096
 
@@ -19,10 +19,10 @@ def number_rows(
 
     A window would sort a whole group in one task. Here the rows are cut into even slices of the
     overall order and numbered within those, and a group that spans slices carries its count
-    over. Each task's output is sorted, and holds whole slices.
+    over. Each task's output is sorted, and is one slice.
     """
-    ranges = frame.repartitionByRange(group, *order)
-    sliced = pin(ranges.withColumn("_slice", F.spark_partition_id()))
+    ranges = frame.repartitionByRange(group, *order).withColumn("_slice", F.spark_partition_id())
+    sliced, last = pin_measured(ranges, F.max("_slice"))
     earlier = Window.partitionBy(group).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only a slice's first group can have begun earlier, so there is at most one row per slice.
     carried = (
@@ -33,7 +33,7 @@ def number_rows(
     )
     within_slice = Window.partitionBy("_slice", group).orderBy(*order)
     return (
-        sliced.repartition("_slice")
+        sliced.repartitionById((last or 0) + 1, "_slice")
         .withColumn(name, F.row_number().over(within_slice))
         .join(F.broadcast(carried), [group, "_slice"], "left")
         .select(*frame.columns, (F.col(name) + F.coalesce("_carried", F.lit(0))).alias(name))

@@ -57,6 +57,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.01) -> Dat
 def _run_pass(links: DataFrame, ranks: DataFrame) -> DataFrame:
     """Advance the ranks, keeping the ``initial`` ones and those of the ``previous`` step."""
     own = F.col("share").isNull()
+    # Spark infers this filter for only some steps. With it, all share one shuffle of the links.
+    links = links.filter(F.col("dst").isNotNull())
     ranks = ranks.withColumn("initial", F.col("rank"))
     for _ in range(_STEPS_PER_PASS):
         ranks = (

@@ -13,6 +13,7 @@ from typing import get_type_hints
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readloom.operators.ledger import current_platform
 from readloom.plans import (
     catalog,
     challenges,
@@ -26,6 +27,8 @@ from readloom.plans import (
     streams,
 )
 from readloom.session import build_session
+from readloom.sources.platform import Platform
+from readloom.sources.store import TableStore
 
 _JOB_MODULES = (
     lookups,
@@ -42,7 +45,7 @@ _JOB_MODULES = (
 
 
 def _json(text: str) -> object:
-    """A JSON value, or with a leading ``@`` the one in a file, which keeps passwords out of sight."""
+    """A JSON value, or after ``@`` the one in a file, which keeps passwords out of sight."""
     return json.loads(Path(text[1:]).read_text(encoding="utf-8") if text[:1] == "@" else text)
 
 
@@ -85,6 +88,7 @@ def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="the folder of the platform's tables")
+        command.add_argument("--ledger", metavar="PATH", help="use its shelves and completions")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
         command.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
         command.add_argument("--show", type=int, default=20, metavar="ROWS")
@@ -101,14 +105,26 @@ def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
     return parser
 
 
+def _open_platform(spark: SparkSession, data_dir: str, ledger: str | None) -> Platform:
+    platform = Platform(spark, data_dir)
+    if ledger is None:
+        return platform
+    store = TableStore(spark, ledger)
+    if not store.version:
+        raise ValueError(f"nothing is stored at {ledger}")
+    return current_platform(platform, store)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run the job that ``argv`` names, in ``spark`` or else a new session."""
     jobs = all_jobs()
     parser = _parser(jobs)
     arguments = vars(parser.parse_args(argv))
     name, path, file_format, rows = map(arguments.pop, ("job", "save", "format", "show"))
+    spark = spark or build_session()
     try:
-        result = jobs[name](spark or build_session(), **arguments)
+        platform = _open_platform(spark, arguments.pop("data_dir"), arguments.pop("ledger"))
+        result = jobs[name](spark, platform, **arguments)
     except ValueError as refusal:
         parser.exit(2, f"{name}: {refusal}\n")
     if path:

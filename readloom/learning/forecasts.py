@@ -10,8 +10,8 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ _CHALLENGE_LOOK_BACKS = (3, 6, 9, 12, 18, 24)
 
 
 def learned_probability(cases: DataFrame, features: Sequence[Column]) -> Column:
-    """Fit a logistic regression to the cases with a boolean ``label``; return it as an expression."""
+    """A logistic regression, fitted to the cases that have a ``label``, as an expression."""
     examples = cases.filter(F.col("label").isNotNull()).select(
         F.col("label").cast("double"),
         array_to_vector(F.array(*(value.cast("double") for value in features))).alias("features"),
@@ -40,7 +40,9 @@ def learned_probability(cases: DataFrame, features: Sequence[Column]) -> Column:
     total, positive = examples.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if min(positive, total - positive) < _MIN_EXAMPLES:
         return F.lit((positive + 1) / (total + 2))
-    model = LogisticRegression(regParam=max(1e-3, 1 / total), maxIter=50, tol=1e-5).fit(examples)
+    # With so few features, reweighted least squares needs far fewer passes than gradient descent.
+    regression = GeneralizedLinearRegression(family="binomial", regParam=1 / total, tol=1e-3)
+    model = regression.fit(examples)
     log_odds = sum(
         (float(weight) * value for weight, value in zip(model.coefficients.toArray(), features)),
         start=F.lit(model.intercept),
@@ -136,7 +138,7 @@ def reader_lapse_forecast(entries: DataFrame, cutoff: date, months: int = 6) ->
     )
     features = [
         F.log1p("days_idle"),
-        F.col("days_idle"),
+        F.col("days_idle") / 365,
         F.log1p("days_known"),
         F.log("active_spans"),
         # The entries that the user's usual pace would have brought during their silence.

@@ -40,7 +40,8 @@ def book_scorecard(
             F.median("rating").alias("median_rating"),
         )
     )
-    sold = facts.purchase_lines(purchases).groupBy("isbn").agg(F.sum("quantity").alias("units_sold"))
+    lines = facts.purchase_lines(purchases)
+    sold = lines.groupBy("isbn").agg(F.sum("quantity").alias("units_sold"))
     return (
         books.join(shelved, "isbn", "left")
         .join(reviewed, "isbn", "left")

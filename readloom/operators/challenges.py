@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import or_zero, quotient, quotient_up
-from readloom.functions.frames import attach, spread, top_k, union_all
+from readloom.functions.frames import spread, top_k, union_all
 from readloom.sources.schemas import ENROLLMENT_KEY
+from readloom.sources.scratch import pin_counted
 
 # No reading is compared with more windows than this.
 MAX_DIRECT_WINDOWS = 64
@@ -50,46 +51,57 @@ def first_reads(
     cost windows times readings, so their readings are summed up by day first.
     """
     keys = list(reader)
-    busy = windows.groupBy(*keys).count().filter(F.col("count") > MAX_DIRECT_WINDOWS)
-    in_window = F.col("added_on").between(F.col("start_date"), F.col("end_date"))
-    by_book = (
-        attach(windows, busy, keys, "left_anti")
-        .join(readings, keys)
-        .filter(in_window)
+    per_reader = windows.groupBy(*keys).agg(F.count("*").alias("windows"))
+    busy, any_busy = pin_counted(per_reader.filter(F.col("windows") > MAX_DIRECT_WINDOWS))
+    if not any_busy:
+        return _first_reads_by_book(windows, readings, keys)
+    by_book = _first_reads_by_book(windows.join(busy, keys, "left_anti"), readings, keys)
+    return by_book.unionByName(_first_reads_by_day(windows, readings, busy, keys))
+
+
+def _in_window() -> Column:
+    return F.col("added_on").between(F.col("start_date"), F.col("end_date"))
+
+
+def _first_reads_by_book(windows: DataFrame, readings: DataFrame, keys: list[str]) -> DataFrame:
+    return (
+        windows.join(readings, keys)
+        .filter(_in_window())
         .groupBy(*windows.columns, "isbn")
         .agg(F.min("added_on").alias("added_on"), F.lit(1).cast("long").alias("books"))
+        .drop("isbn")
     )
 
-    salts, salted = quotient_up(F.col("count"), _WINDOWS_PER_TASK), [*keys, "salt"]
-    busy_windows = attach(windows, busy, keys).withColumn(
-        "salt", F.pmod(F.xxhash64(*windows.columns), salts)
-    )
-    busy_days = _reading_days(attach(readings, busy, keys, "left_semi"), keys).join(busy, keys)
-    busy_days = busy_days.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    not_counted_yet = F.col("previous_on").isNull() | (F.col("previous_on") < F.col("start_date"))
-    by_day = (
-        spread(busy_windows, *salted)
-        .join(spread(busy_days, *salted), salted)
-        .filter(in_window & not_counted_yet)
-    )
-    columns = [*windows.columns, "added_on", "books"]
-    return by_book.select(*columns).union(by_day.select(*columns))
-
 
-def _reading_days(readings: DataFrame, reader: Sequence[str]) -> DataFrame:
-    """Per reader, the number of ``books`` read on ``added_on`` and last before on ``previous_on``.
+def _first_reads_by_day(
+    windows: DataFrame, readings: DataFrame, busy: DataFrame, keys: list[str]
+) -> DataFrame:
+    """The same for the ``busy`` readers, without telling their books apart.
 
-    A reading is a book's first in a window exactly if the previous one lies before the window.
-    Distinct books in any window are therefore a plain sum over these rows, of which even the
-    heaviest reader has only as many as the calendar allows.
+    A reading is a book's first in a window exactly if the previous one lies before the window. It
+    is therefore enough to count readings by their day and their previous day, and even the
+    heaviest reader has only as many such counts as the calendar allows.
     """
-    dates = readings.groupBy(*reader, "isbn").agg(
-        F.sort_array(F.collect_set("added_on")).alias("dates")
+    dates = (
+        readings.join(busy, keys)
+        .groupBy(*keys, "windows", "isbn")
+        .agg(F.sort_array(F.collect_set("added_on")).alias("dates"))
+    )
+    previous = F.get("dates", F.col("position") - 1).alias("previous_on")
+    salts, salted = quotient_up(F.col("windows"), _WINDOWS_PER_TASK), [*keys, "salt"]
+    days = (
+        dates.select("*", F.posexplode("dates").alias("position", "added_on"))
+        .groupBy(*keys, "windows", "added_on", previous)
+        .agg(F.count("*").alias("books"))
+        .withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     )
+    shares = windows.join(busy, keys).withColumn("salt", F.pmod(F.hash(*windows.columns), salts))
+    not_counted_yet = F.col("previous_on").isNull() | (F.col("previous_on") < F.col("start_date"))
     return (
-        dates.select(*reader, "dates", F.posexplode("dates").alias("position", "added_on"))
-        .groupBy(*reader, "added_on", F.get("dates", F.col("position") - 1).alias("previous_on"))
-        .agg(F.count("*").alias("books"))
+        spread(shares, *salted)
+        .join(spread(days, *salted), salted)
+        .filter(_in_window() & not_counted_yet)
+        .select(*windows.columns, "added_on", "books")
     )
 
 

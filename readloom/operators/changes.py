@@ -142,8 +142,8 @@ def _check(changes: DataFrame, bookcases: DataFrame, books: DataFrame) -> DataFr
     return (
         changes.select(*columns)
         .distinct()
-        .join(bookcases.select("bookcase_id", F.lit(1).alias("has_bookcase")), "bookcase_id", "left")
-        .join(books.select("isbn", F.lit(1).alias("has_book")), "isbn", "left")
+        .join(bookcases.withColumn("has_bookcase", F.lit(True)), "bookcase_id", "left")
+        .join(books.withColumn("has_book", F.lit(True)), "isbn", "left")
         .select(*columns, refusal.alias("outcome"))
     )
 

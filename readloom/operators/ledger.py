@@ -10,7 +10,7 @@ and cannot be derived from the shelves alone.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from readloom.operators import facts
@@ -42,6 +42,14 @@ def current_completions(platform: Platform, store: TableStore) -> DataFrame:
     return store.read(COMPLETIONS, stored_completions(platform.enrollments))
 
 
+def current_platform(platform: Platform, store: TableStore) -> Platform:
+    """The platform with the ledger's shelves and completions, for lookups and reports to read."""
+    recorded = current_completions(platform, store).toDF(*ENROLLMENT_KEY, "recorded_books")
+    enrollments = platform.enrollments.drop("recorded_books").join(recorded, ENROLLMENT_KEY, "left")
+    shelves = current_shelves(platform, store)
+    return Platform(platform.spark, platform, shelf_entries=shelves, enrollments=enrollments)
+
+
 def replay_unseen(platform: Platform, store: TableStore, changes: DataFrame) -> Replay:
     """Replay onto the stored shelves those changes whose ids are not in the change log."""
     if CHANGE_LOG in store:
@@ -114,3 +122,11 @@ def qualifying_recounts(applied: Replay, bookcases: DataFrame, windows: DataFram
         .filter(reaches_goal())
         .select(*ENROLLMENT_KEY, "batch_no", "books_read")
     )
+
+
+def with_replaced_counts(recounts: DataFrame, enrollments: DataFrame) -> DataFrame:
+    """Add to each of the ``qualifying_recounts`` the ``replaced_books``, null for a first one."""
+    batch_before = F.lag("books_read").over(Window.partitionBy(*ENROLLMENT_KEY).orderBy("batch_no"))
+    return recounts.join(enrollments, ENROLLMENT_KEY).select(
+        *recounts.columns, F.coalesce(batch_before, "recorded_books").alias("replaced_books")
+    )

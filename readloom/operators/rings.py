@@ -105,7 +105,7 @@ def _linked_boosters(
     follows = follows.select("follower_id", "followed_id")
     acquainted = follows.toDF("user_id", "other").unionByName(follows.toDF("other", "user_id"))
     admirers = rated.filter(F.col("stars") == F.col("ratings") * HIGHEST_RATING)
-    acquainted = acquainted.join(admirers.select(F.col("user_id").alias("other")).distinct(), "other")
+    acquainted = attach(acquainted, admirers.select("user_id").distinct().toDF("other"), "other")
     contacts = pin(
         boosters_among(on_others)
         .filter("is_persistent")

@@ -42,7 +42,7 @@ def follow_suggestions(follows: DataFrame, users: DataFrame, places: int = 5) ->
 def favorites_of_followed(
     follows: DataFrame, shelf_entries: DataFrame, bookcases: DataFrame, places: int = 5
 ) -> DataFrame:
-    """For each user, the books on none of their shelves that most of the people they follow love."""
+    """For each user, the unshelved books that are favourites of most people they follow."""
     links = pin(follows.select("follower_id", "followed_id").distinct())
     favorites = pin(facts.user_books(facts.on_shelf(shelf_entries, FAVORITES_SHELF), bookcases))
     shelved = facts.user_books(shelf_entries, bookcases)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import catalog
-from readloom.sources.platform import Platform
+from readloom.sources.platform import DataDir, Platform
 
 
-def book_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_scorecard(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Put each book's readers, fans, reviews and sales in one row."""
     platform = Platform(spark, data_dir)
     return catalog.book_scorecard(
@@ -21,14 +21,14 @@ def book_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_rated_books_by_genre(
-    spark: SparkSession, data_dir: str, min_ratings: int = 5, places: int = 10
+    spark: SparkSession, data_dir: DataDir, min_ratings: int = 5, places: int = 10
 ) -> DataFrame:
     """Chart the best rated books of each genre."""
     platform = Platform(spark, data_dir)
     return catalog.top_rated_books_by_genre(platform.books, platform.posts, min_ratings, places)
 
 
-def author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_reach(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Measure each author's readers and followers, and the overlap of the two."""
     platform = Platform(spark, data_dir)
     return catalog.author_reach(
@@ -36,19 +36,21 @@ def author_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def bought_not_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def bought_not_read(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the books that users have bought but not marked as read."""
     platform = Platform(spark, data_dir)
     return catalog.bought_not_read(platform.purchases, platform.shelf_entries, platform.bookcases)
 
 
-def books_bought_together(spark: SparkSession, data_dir: str, min_together: int = 3) -> DataFrame:
+def books_bought_together(
+    spark: SparkSession, data_dir: DataDir, min_together: int = 3
+) -> DataFrame:
     """Find the pairs of books that are often in one purchase."""
     return catalog.books_bought_together(Platform(spark, data_dir).purchases, min_together)
 
 
 def readers_also_read(
-    spark: SparkSession, data_dir: str, min_shared: int = 3, places: int = 10
+    spark: SparkSession, data_dir: DataDir, min_shared: int = 3, places: int = 10
 ) -> DataFrame:
     """For every book, find those with the most similar readership."""
     platform = Platform(spark, data_dir)

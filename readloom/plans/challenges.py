@@ -7,10 +7,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import challenges, facts
-from readloom.sources.platform import Platform
+from readloom.sources.platform import DataDir, Platform
 
 
-def _windows_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+def _windows_and_readings(spark: SparkSession, data_dir: DataDir) -> tuple[DataFrame, DataFrame]:
     platform = Platform(spark, data_dir)
     return (
         challenges.enrollment_windows(platform.enrollments, platform.challenges),
@@ -18,38 +18,40 @@ def _windows_and_readings(spark: SparkSession, data_dir: str) -> tuple[DataFrame
     )
 
 
-def challenge_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+def challenge_progress(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count the books that each enrolled user has read within their window."""
     return challenges.challenge_progress(*_windows_and_readings(spark, data_dir))
 
 
-def completed_challenges(spark: SparkSession, data_dir: str) -> DataFrame:
+def completed_challenges(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find every enrollment that reaches its goal on the shelves as they stand."""
     return challenges.completed_challenges(*_windows_and_readings(spark, data_dir))
 
 
-def completion_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def completion_drift(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List the recorded completions that are missing, stale or no longer earned."""
     return challenges.completion_drift(*_windows_and_readings(spark, data_dir))
 
 
-def challenge_finish_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+def challenge_finish_dates(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the day on which each user reached a challenge's goal."""
     return challenges.challenge_finish_dates(*_windows_and_readings(spark, data_dir))
 
 
-def challenge_leaderboards(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:
+def challenge_leaderboards(spark: SparkSession, data_dir: DataDir, places: int = 10) -> DataFrame:
     """Show the leading readers of every challenge."""
     users = Platform(spark, data_dir).users
     return challenges.challenge_leaderboards(challenge_progress(spark, data_dir), users, places)
 
 
-def challenge_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def challenge_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count, for every challenge, who enrolled, started and finished."""
     listed = Platform(spark, data_dir).challenges
     return challenges.challenge_funnel(listed, *_windows_and_readings(spark, data_dir))
 
 
-def challenge_pace(spark: SparkSession, data_dir: str, day: date = date(2025, 6, 30)) -> DataFrame:
+def challenge_pace(
+    spark: SparkSession, data_dir: DataDir, day: date = date(2025, 6, 30)
+) -> DataFrame:
     """Say whether each user in a running challenge is done, on track or behind."""
     return challenges.challenge_pace(*_windows_and_readings(spark, data_dir), day)

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import groups, rings, social
-from readloom.sources.platform import Platform
+from readloom.sources.platform import DataDir, Platform
 
 
-def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+def group_activity(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Count each group's members, posts, posters, silent members and challenges."""
     platform = Platform(spark, data_dir)
     return groups.group_activity(
@@ -17,26 +17,26 @@ def group_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def related_groups(
-    spark: SparkSession, data_dir: str, min_shared: int = 3, places: int = 5
+    spark: SparkSession, data_dir: DataDir, min_shared: int = 3, places: int = 5
 ) -> DataFrame:
     """For every group, find those whose membership overlaps most."""
     platform = Platform(spark, data_dir)
     return groups.related_groups(platform.reader_groups, platform.users, min_shared, places)
 
 
-def poll_results(spark: SparkSession, data_dir: str) -> DataFrame:
+def poll_results(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Tally every poll's options, with shares and winners."""
     platform = Platform(spark, data_dir)
     return groups.poll_results(platform.posts, platform.poll_votes)
 
 
-def follow_suggestions(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+def follow_suggestions(spark: SparkSession, data_dir: DataDir, places: int = 5) -> DataFrame:
     """Suggest accounts to each user from those that the people they follow follow."""
     platform = Platform(spark, data_dir)
     return social.follow_suggestions(platform.follows, platform.users, places)
 
 
-def favorites_of_followed(spark: SparkSession, data_dir: str, places: int = 5) -> DataFrame:
+def favorites_of_followed(spark: SparkSession, data_dir: DataDir, places: int = 5) -> DataFrame:
     """Suggest books to each user from the favourites of the people they follow."""
     platform = Platform(spark, data_dir)
     return social.favorites_of_followed(
@@ -44,32 +44,34 @@ def favorites_of_followed(spark: SparkSession, data_dir: str, places: int = 5) -
     )
 
 
-def follower_influence(spark: SparkSession, data_dir: str, tolerance: float = 0.01) -> DataFrame:
+def follower_influence(
+    spark: SparkSession, data_dir: DataDir, tolerance: float = 0.01
+) -> DataFrame:
     """Score each user's influence by PageRank over the follower graph."""
     platform = Platform(spark, data_dir)
     return social.follower_influence(platform.follows, platform.users, tolerance)
 
 
-def mutual_follow_circles(spark: SparkSession, data_dir: str) -> DataFrame:
+def mutual_follow_circles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the circles of users who are connected through mutual follows."""
     platform = Platform(spark, data_dir)
     return social.mutual_follow_circles(platform.follows, platform.users)
 
 
-def author_follow_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+def author_follow_distance(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find each user's nearest author along the accounts that they follow."""
     platform = Platform(spark, data_dir)
     return social.author_follow_distance(platform.follows, platform.users)
 
 
-def reader_communities(spark: SparkSession, data_dir: str) -> DataFrame:
+def reader_communities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Split the follower graph into close-knit communities that could become reading groups."""
     platform = Platform(spark, data_dir)
     return social.reader_communities(platform.follows, platform.users)
 
 
 def review_ring_detection(
-    spark: SparkSession, data_dir: str, min_members: int = 3, min_inflation: float = 0.75
+    spark: SparkSession, data_dir: DataDir, min_members: int = 3, min_inflation: float = 0.75
 ) -> DataFrame:
     """Find connected users who together inflate the ratings of one author's books."""
     platform = Platform(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from readloom.labels import FAVORITES_SHELF
 from readloom.operators import lookups
 from readloom.operators.statements import run_statement
-from readloom.sources.platform import Platform
+from readloom.sources.platform import DataDir, Platform
 
 RECENT_ENTRIES_PER_BOOK = """
     SELECT isbn, count(*) AS entries
@@ -23,7 +23,7 @@ RECENT_ENTRIES_PER_BOOK = """
 EXAMPLE_VALUES = (FAVORITES_SHELF, "x' OR '1'='1", date(2025, 1, 1))
 
 
-def scan_table(spark: SparkSession, data_dir: str, table: str = "shelf_entries") -> DataFrame:
+def scan_table(spark: SparkSession, data_dir: DataDir, table: str = "shelf_entries") -> DataFrame:
     """Read one table, after checking its files against the declared schema."""
     platform = Platform(spark, data_dir)
     platform.verify([table])
@@ -32,7 +32,7 @@ def scan_table(spark: SparkSession, data_dir: str, table: str = "shelf_entries")
 
 def parameterized_query(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     statement: str = RECENT_ENTRIES_PER_BOOK,
     values: Sequence[object] = EXAMPLE_VALUES,
     naming: str = "tables",
@@ -41,17 +41,17 @@ def parameterized_query(
     return run_statement(Platform(spark, data_dir), statement, values, naming)
 
 
-def list_challenges(spark: SparkSession, data_dir: str) -> DataFrame:
+def list_challenges(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """List all reading challenges."""
     return lookups.list_challenges(Platform(spark, data_dir).challenges)
 
 
-def user_read_books(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
+def user_read_books(spark: SparkSession, data_dir: DataDir, user_id: int = 1) -> DataFrame:
     """Look up the books that one user has marked as read."""
     platform = Platform(spark, data_dir)
     return lookups.user_read_books(platform.shelf_entries, platform.bookcases, user_id)
 
 
-def user_completions(spark: SparkSession, data_dir: str, user_id: int = 1) -> DataFrame:
+def user_completions(spark: SparkSession, data_dir: DataDir, user_id: int = 1) -> DataFrame:
     """Look up the challenges on record as completed by one user."""
     return lookups.user_completions(Platform(spark, data_dir).enrollments, user_id)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from readloom.operators import challenges, changes, facts, ledger
 from readloom.operators.ledger import CHANGE_LOG, COMPLETIONS, SHELF_ENTRIES
-from readloom.sources.platform import Platform
+from readloom.sources.platform import DataDir, Platform
 from readloom.sources.scratch import pin, scratch_scope
 from readloom.sources.store import Replace, TableStore
 
@@ -29,14 +29,14 @@ def _replay_feed(platform: Platform) -> changes.Replay:
     )
 
 
-def affected_users(spark: SparkSession, data_dir: str) -> DataFrame:
+def affected_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the users whose challenges the feed of changes may require recounting."""
     platform = Platform(spark, data_dir)
     return changes.affected_users(platform.shelf_changes, platform.bookcases)
 
 
 def add_read_books(
-    spark: SparkSession, data_dir: str, out: str | None = None, today: date = date(2025, 7, 7)
+    spark: SparkSession, data_dir: DataDir, out: str | None = None, today: date = date(2025, 7, 7)
 ) -> DataFrame:
     """Shelve the requested books as read today, refresh completions, and answer each request."""
     platform = Platform(spark, data_dir)
@@ -49,7 +49,7 @@ def add_read_books(
 
 
 def completions_after_insert(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: DataDir, out: str | None = None
 ) -> DataFrame:
     """Apply all of the feed's inserts as one step, and return the completions after it."""
     platform = Platform(spark, data_dir)
@@ -58,7 +58,7 @@ def completions_after_insert(
 
 
 def completions_after_update(
-    spark: SparkSession, data_dir: str, out: str | None = None
+    spark: SparkSession, data_dir: DataDir, out: str | None = None
 ) -> DataFrame:
     """Apply all of the feed's updates as one step, and return the completions after it."""
     platform = Platform(spark, data_dir)
@@ -66,7 +66,9 @@ def completions_after_update(
     return _apply_to_ledger(platform, updates, out).read(COMPLETIONS)
 
 
-def shelves_after_changes(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def shelves_after_changes(
+    spark: SparkSession, data_dir: DataDir, out: str | None = None
+) -> DataFrame:
     """Merge the feed into a stored shelf table, batch by batch, and log each change's outcome."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     if COMPLETIONS in store:
@@ -77,7 +79,7 @@ def shelves_after_changes(spark: SparkSession, data_dir: str, out: str | None =
     return store.read(SHELF_ENTRIES)
 
 
-def ignored_shelf_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def ignored_shelf_changes(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Without storing anything, list the changes whose new row a merge would not add, and why."""
     outcomes = _replay_feed(Platform(spark, data_dir)).outcomes()
     return outcomes.filter(F.col("outcome") != changes.ADDED).select(
@@ -85,7 +87,9 @@ def ignored_shelf_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shelf_entry_history(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def shelf_entry_history(
+    spark: SparkSession, data_dir: DataDir, out: str | None = None
+) -> DataFrame:
     """Store every version of every shelf entry, with the batches that added and removed it."""
     store = TableStore(spark, out)
     with scratch_scope(spark):
@@ -93,7 +97,15 @@ def shelf_entry_history(spark: SparkSession, data_dir: str, out: str | None = No
     return store.read(ENTRY_HISTORY)
 
 
-def upsert_completions(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def completion_history(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Without storing anything, list each count that the feed writes and the one it replaces."""
+    platform = Platform(spark, data_dir)
+    windows = challenges.enrollment_windows(platform.enrollments, platform.challenges)
+    recounts = ledger.qualifying_recounts(_replay_feed(platform), platform.bookcases, windows)
+    return ledger.with_replaced_counts(recounts, platform.enrollments)
+
+
+def upsert_completions(spark: SparkSession, data_dir: DataDir, out: str | None = None) -> DataFrame:
     """Recount every enrollment, and merge those that qualify into the stored completions.
 
     Shelves and completions that the store already holds take the place of the platform's.

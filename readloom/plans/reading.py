@@ -7,7 +7,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators import estimates, facts, reading
-from readloom.sources.platform import Platform
+from readloom.sources.platform import DataDir, Platform
+from readloom.sources.scratch import scratch_scope
 from readloom.sources.store import Replace, TableStore
 
 HISTORIES = "reading_histories"
@@ -17,33 +18,34 @@ def _readings(platform: Platform) -> DataFrame:
     return facts.readings(platform.shelf_entries, platform.bookcases)
 
 
-def reading_histories(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+def reading_histories(spark: SparkSession, data_dir: DataDir, out: str | None = None) -> DataFrame:
     """Store every user's read books in reading order, in files sorted for lookup by user."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
-    histories = reading.reading_histories(
-        platform.shelf_entries, platform.bookcases, platform.books
-    )
-    store.commit({HISTORIES: Replace(histories)})
+    with scratch_scope(spark):
+        histories = reading.reading_histories(
+            platform.shelf_entries, platform.bookcases, platform.books
+        )
+        store.commit({HISTORIES: Replace(histories)})
     return store.read(HISTORIES)
 
 
-def reading_year_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_year_summary(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Sum up each user's reading year: books, active months and leading genre."""
     platform = Platform(spark, data_dir)
     return reading.reading_year_summary(_readings(platform), platform.books)
 
 
-def reading_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_streaks(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find each user's longest run of months with a book read."""
     return reading.reading_streaks(_readings(Platform(spark, data_dir)))
 
 
-def reader_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+def reader_retention(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Follow monthly cohorts of new readers, and measure how many keep reading."""
     return reading.reader_retention(_readings(Platform(spark, data_dir)))
 
 
-def genre_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+def genre_monthly_trends(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Track each genre's reading volume and share from month to month."""
     platform = Platform(spark, data_dir)
     return reading.genre_monthly_trends(platform.shelf_entries, platform.books)
@@ -51,7 +53,7 @@ def genre_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_readers(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     min_books: int = 10,
     min_similarity: Decimal = Decimal("0.6"),
 ) -> DataFrame:
@@ -62,19 +64,19 @@ def similar_readers(
     )
 
 
-def approx_genre_readers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_genre_readers(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate each genre's distinct readers per year and to date."""
     platform = Platform(spark, data_dir)
     return estimates.approx_genre_readers(_readings(platform), platform.books)
 
 
-def approx_reading_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_reading_quantiles(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Estimate the books that typical and heavy readers finish in a year, as a guide to goals."""
     return estimates.approx_reading_quantiles(_readings(Platform(spark, data_dir)))
 
 
 def approx_most_shelved_books(
-    spark: SparkSession, data_dir: str, min_share: float = 0.001
+    spark: SparkSession, data_dir: DataDir, min_share: float = 0.001
 ) -> DataFrame:
     """Find the books with a notable share of all shelf entries, and estimate their counts."""
     return estimates.approx_most_shelved_books(Platform(spark, data_dir).shelf_entries, min_share)

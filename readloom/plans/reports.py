@@ -9,44 +9,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readloom.labels import FANTASY_CATEGORY
 from readloom.operators import reports
-from readloom.sources.platform import Platform
+from readloom.sources.platform import DataDir, Platform
 from readloom.sources.store import Replace, TableStore
 
 
-def user_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def user_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Total each user's reviews, discussions, posts and groups."""
     platform = Platform(spark, data_dir)
     return reports.user_stats(platform.users, platform.posts)
 
 
 def users_in_all_groups(
-    spark: SparkSession, data_dir: str, category: str = FANTASY_CATEGORY
+    spark: SparkSession, data_dir: DataDir, category: str = FANTASY_CATEGORY
 ) -> DataFrame:
     """Find the users who belong to every group of a category."""
     platform = Platform(spark, data_dir)
     return reports.users_in_all_groups(platform.users, platform.reader_groups, category)
 
 
-def multi_genre_authors(spark: SparkSession, data_dir: str, more_than: int = 1) -> DataFrame:
+def multi_genre_authors(spark: SparkSession, data_dir: DataDir, more_than: int = 1) -> DataFrame:
     """Find the authors who write in several genres."""
     platform = Platform(spark, data_dir)
     return reports.multi_genre_authors(platform.users, platform.books, more_than)
 
 
-def prolific_posters(spark: SparkSession, data_dir: str, more_than: int = 2) -> DataFrame:
+def prolific_posters(spark: SparkSession, data_dir: DataDir, more_than: int = 2) -> DataFrame:
     """Find the users who post most, and count the groups that they post in."""
     platform = Platform(spark, data_dir)
     return reports.prolific_posters(platform.users, platform.posts, more_than)
 
 
-def book_popularity_by_genre(spark: SparkSession, data_dir: str) -> DataFrame:
+def book_popularity_by_genre(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Rank each genre's books by their number of reviews, with their mean rating."""
     platform = Platform(spark, data_dir)
     return reports.book_popularity_by_genre(platform.books, platform.posts)
 
 
 def high_attainment_challenges(
-    spark: SparkSession, data_dir: str, ratio: Decimal = Decimal("0.7")
+    spark: SparkSession, data_dir: DataDir, ratio: Decimal = Decimal("0.7")
 ) -> DataFrame:
     """Find the challenges whose recorded finishers average more than a share of the goal."""
     platform = Platform(spark, data_dir)
@@ -55,13 +55,15 @@ def high_attainment_challenges(
     )
 
 
-def active_users_by_followers(spark: SparkSession, data_dir: str, more_than: int = 1) -> DataFrame:
+def active_users_by_followers(
+    spark: SparkSession, data_dir: DataDir, more_than: int = 1
+) -> DataFrame:
     """Rank the users who post by their number of followers."""
     follows = Platform(spark, data_dir).follows
     return reports.active_users_by_followers(user_stats(spark, data_dir), follows, more_than)
 
 
-def popular_polls(spark: SparkSession, data_dir: str, more_than: int = 5) -> DataFrame:
+def popular_polls(spark: SparkSession, data_dir: DataDir, more_than: int = 5) -> DataFrame:
     """List the polls with many voters, and the groups in which they ran."""
     platform = Platform(spark, data_dir)
     return reports.popular_polls(
@@ -69,13 +71,13 @@ def popular_polls(spark: SparkSession, data_dir: str, more_than: int = 5) -> Dat
     )
 
 
-def top_buyers(spark: SparkSession, data_dir: str, more_than: int = 2) -> DataFrame:
+def top_buyers(spark: SparkSession, data_dir: DataDir, more_than: int = 2) -> DataFrame:
     """Rank the users by the books that they have bought."""
     platform = Platform(spark, data_dir)
     return reports.top_buyers(platform.users, platform.purchases, more_than)
 
 
-def most_favorited_books(spark: SparkSession, data_dir: str, more_than: int = 1) -> DataFrame:
+def most_favorited_books(spark: SparkSession, data_dir: DataDir, more_than: int = 1) -> DataFrame:
     """Rank the books by the bookcases that hold them as favourites, and name the owners."""
     platform = Platform(spark, data_dir)
     return reports.most_favorited_books(
@@ -83,7 +85,7 @@ def most_favorited_books(spark: SparkSession, data_dir: str, more_than: int = 1)
     )
 
 
-def silent_group_members(spark: SparkSession, data_dir: str) -> DataFrame:
+def silent_group_members(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     """Find the group members who have never posted."""
     platform = Platform(spark, data_dir)
     return reports.silent_group_members(platform.users, platform.posts)
@@ -108,7 +110,7 @@ REPORTS = {
 
 def publish_reports(
     spark: SparkSession,
-    data_dir: str,
+    data_dir: DataDir,
     out: str | None = None,
     names: Sequence[str] = tuple(REPORTS),
     parameters: Mapping[str, Mapping[str, object]] | None = None,

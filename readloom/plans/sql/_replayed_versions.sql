@@ -1,4 +1,4 @@
--- Applies the enclosing statement's "feed" to the shelves, carrying all versions from batch to batch.
+-- Applies the "feed" of the enclosing statement to the shelves, one batch after another.
 WITH RECURSIVE usable AS (
     SELECT *, dense_rank() OVER (ORDER BY batch_no) AS step
     FROM feed
@@ -36,7 +36,8 @@ WITH RECURSIVE usable AS (
             FROM batch b
             ANTI JOIN (SELECT * FROM after_removal WHERE to_batch IS NULL) s
               USING (bookcase_id, isbn, shelf)
-            QUALIFY b.change_id = min(b.change_id) OVER (PARTITION BY b.bookcase_id, b.isbn, b.shelf)
+            QUALIFY b.change_id
+                = min(b.change_id) OVER (PARTITION BY b.bookcase_id, b.isbn, b.shelf)
         )
     )
 )

@@ -8,7 +8,8 @@ WITH sized AS (
     GROUP BY a.isbn, b.isbn, a.readers, b.readers
     HAVING shared_readers >= 3
 )
-SELECT isbn, row_number() OVER (PARTITION BY isbn ORDER BY similarity DESC, other_isbn)::INT AS place,
+SELECT isbn,
+       row_number() OVER (PARTITION BY isbn ORDER BY similarity DESC, other_isbn)::INT AS place,
        other_isbn, shared_readers, similarity
 FROM pairs
 QUALIFY place <= 10

@@ -1,5 +1,7 @@
 WITH sized AS (
-    SELECT *, count(*) OVER (PARTITION BY user_id) AS books FROM (${_read_books}) QUALIFY books >= 10
+    SELECT *, count(*) OVER (PARTITION BY user_id) AS books
+    FROM (${_read_books})
+    QUALIFY books >= 10
 )
 SELECT a.user_id AS user_a, b.user_id AS user_b, count(*) AS shared_books,
        shared_books / (a.books + b.books - shared_books) AS similarity

@@ -9,13 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators.ledger import COMPLETIONS, NOTICES
-from readloom.sources.platform import Platform
+from readloom.sources.platform import DataDir, Platform
 from readloom.sources.store import TableStore
 from readloom.streaming import posts, shelves
 
 
 def _caught_up_ledger(
-    spark: SparkSession, data_dir: str, out: str | None, files_per_batch: int | None
+    spark: SparkSession, data_dir: DataDir, out: str | None, files_per_batch: int | None
 ) -> TableStore:
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("shelf_changes", files_per_batch)
@@ -24,21 +24,30 @@ def _caught_up_ledger(
 
 
 def completions_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep shelves and challenge completions current as shelf changes arrive."""
     return _caught_up_ledger(spark, data_dir, out, files_per_batch).read(COMPLETIONS)
 
 
 def completion_notices_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Issue one notice when a user first completes a challenge."""
     return _caught_up_ledger(spark, data_dir, out, files_per_batch).read(NOTICES)
 
 
 def shelf_activity_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep hourly counts of inserts and updates per shelf."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
@@ -48,7 +57,10 @@ def shelf_activity_stream(
 
 
 def trending_books_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep charts of the most shelved books over a sliding day."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
@@ -58,7 +70,10 @@ def trending_books_stream(
 
 
 def shelving_sessions_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Group each user's shelf changes into visits as they arrive."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
@@ -68,7 +83,10 @@ def shelving_sessions_stream(
 
 
 def poll_turnout_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each poll's turnout and leading option current as votes arrive."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
@@ -78,7 +96,10 @@ def poll_turnout_stream(
 
 
 def user_stats_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each user's posting totals current as posts arrive."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
@@ -88,7 +109,10 @@ def user_stats_stream(
 
 
 def book_ratings_stream(
-    spark: SparkSession, data_dir: str, out: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
 ) -> DataFrame:
     """Keep each book's review count and mean rating current as reviews arrive."""
     platform, store = Platform(spark, data_dir), TableStore(spark, out)

@@ -20,6 +20,8 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Iterative jobs and micro-batches repeat more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows the building of long plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
 from functools import partial
 
@@ -22,12 +21,16 @@ class Platform:
     """The tables under one folder, each a Parquet file or folder called ``NAME.parquet``.
 
     Every table is an attribute, such as ``platform.books``. Only the tables that a job names
-    have to exist.
+    have to exist. DataFrames given as ``replaced`` stand in for the tables of those names. Another
+    platform can be given as the ``data_dir``, here and to any job, and brings its own along.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: DataDir, **replaced: DataFrame):
+        if isinstance(data_dir, Platform):
+            data_dir, replaced = data_dir.data_dir, {**data_dir.replaced, **replaced}
         self.spark = apply_defaults(spark)
         self.data_dir = str(data_dir).rstrip("/")
+        self.replaced = replaced
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in TABLES:
@@ -41,12 +44,14 @@ class Platform:
         return f"{self.data_dir}/{name}.parquet"
 
     def names(self) -> list[str]:
-        """The tables that exist in the folder."""
+        """The tables that exist."""
         present = Folder(self.spark, self.data_dir).names()
-        return [name for name in TABLES if f"{name}.parquet" in present]
+        return [name for name in TABLES if name in self.replaced or f"{name}.parquet" in present]
 
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema. Nothing is inferred, so no job runs."""
+        if name in self.replaced:
+            return self.replaced[name]
         path = self.path(name)
         return self.spark.read.schema(TABLES[name]).parquet(path)
 
@@ -54,13 +59,13 @@ class Platform:
         """A table as a stream of its files, oldest first, with its declared schema."""
         # A file stream takes a plain path to be a folder. A pattern that matches only this path
         # works for a single file as well.
-        pattern = re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", self.path(name))
+        pattern = self.path(name).removesuffix("parquet") + "{parquet}"
         reader = self.spark.readStream.schema(TABLES[name])
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         # By default Spark would skip a file dated a week before the newest one it has seen.
         reader = reader.option("maxFileAge", "36500d")
-        return reader.parquet(f"{pattern[:-1]}[{pattern[-1]}]")
+        return reader.parquet(pattern)
 
     def verify(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` unless the tables' files hold every column as declared.
@@ -79,3 +84,6 @@ class Platform:
             for column, declared in self.read(name).dtypes
             if stored.get(column) != declared
         ]
+
+
+DataDir = str | Platform

@@ -36,6 +36,19 @@ ENTRY_KEY = ["bookcase_id", "isbn", "shelf"]
 OLD_ENTRY_KEY = ["old_bookcase_id", "old_isbn", "old_shelf"]
 ENROLLMENT_KEY = ["challenge_id", "user_id"]
 
+# The unique, non-null keys on which the jobs rely. The other tables may repeat rows.
+PRIMARY_KEYS = {
+    "users": ["user_id"],
+    "books": ["isbn"],
+    "bookcases": ["bookcase_id"],
+    "shelf_entries": ENTRY_KEY,
+    "challenges": ["challenge_id"],
+    "enrollments": ENROLLMENT_KEY,
+    "reader_groups": ["group_id"],
+    "posts": ["post_id"],
+    "purchases": ["purchase_id"],
+}
+
 # A column name has the same type in every relation.
 COLUMN_TYPES = {
     "added_on": "DATE",

@@ -55,6 +55,13 @@ class Upsert(NamedTuple):
 Write = Replace | Append | Upsert
 
 
+class MicroBatch(NamedTuple):
+    """A stream's position: the id that its checkpoint gave it, and a micro-batch's number."""
+
+    query_id: str
+    batch_id: int
+
+
 @dataclass(frozen=True)
 class _Layout:
     """The folders of one table: ``parts`` hold its rows, and ``patches`` later upserts."""
@@ -77,12 +84,13 @@ class TableStore:
         self.root = str(root or scratch_path(spark)).rstrip("/")
         self._commits = Folder(spark, f"{self.root}/_commits")
         self.version = 0
-        self.micro_batch: int | None = None
+        self.micro_batch: MicroBatch | None = None
         self._layouts: dict[str, _Layout] = {}
         latest = max((name for name in self._commits.names() if name.endswith(".json")), default="")
         if latest:
             commit = json.loads(self._commits.read_text(latest))
-            self.version, self.micro_batch = commit["version"], commit["micro_batch"]
+            self.version = commit["version"]
+            self.micro_batch = commit["micro_batch"] and MicroBatch(*commit["micro_batch"])
             self._layouts = {name: _Layout(**table) for name, table in commit["tables"].items()}
 
     def __contains__(self, name: str) -> bool:
@@ -96,17 +104,16 @@ class TableStore:
             raise KeyError(f"{self.root} holds no table {name!r}")
         return default
 
-    def commit(self, writes: Mapping[str, Write], micro_batch: int | None = None) -> None:
+    def commit(self, writes: Mapping[str, Write], micro_batch: MicroBatch | None = None) -> None:
         """Apply the writes, by table name, as one step.
 
-        A stream passes its ``micro_batch`` id, by which it can tell a replay after a restart.
+        A stream passes its ``micro_batch``, by which it can tell a replay after a restart.
         If another writer has committed meanwhile, ``FileExistsError`` is raised.
         """
         actions = {name: partial(self._write, name, write) for name, write in writes.items()}
         layouts = {**self._layouts, **run_together(self.spark, actions)}
         version = self.version + 1
-        if micro_batch is None:
-            micro_batch = self.micro_batch
+        micro_batch = micro_batch or self.micro_batch
         tables = {name: asdict(layout) for name, layout in layouts.items()}
         commit = {"version": version, "micro_batch": micro_batch, "tables": tables}
         self._commits.publish_text(f"{version:012d}.json", json.dumps(commit))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from readloom.sources.scratch import pin, scratch_scope
-from readloom.sources.store import TableStore, Write
+from readloom.sources.store import MicroBatch, TableStore, Write
 
 Step = Callable[[DataFrame], Mapping[str, Write]]
 
@@ -40,12 +40,16 @@ def maintain(
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = store.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        position, committed = MicroBatch(query_id, batch_id), store.micro_batch
+        if committed and committed.query_id != query_id:
+            raise RuntimeError(f"{store.root} lost its checkpoint; rows would be counted again")
         with scratch_scope(store.spark):
             # Even a repeated micro-batch must be computed, once, for its state to be saved. The
             # store's session has adaptive execution, which a stateful query's own lacks.
             rows = pin(batch, store.spark)
-            if store.micro_batch is None or batch_id > store.micro_batch:
-                store.commit(step(rows), batch_id)
+            if position != committed:
+                store.commit(step(rows), position)
 
     writer = (
         stream.writeStream.outputMode("update")

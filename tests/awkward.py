@@ -41,6 +41,7 @@ ODD_ISBNS = [
 ]
 GENRES = ["Fantasia", "fantasia", "Terror", "Poesia", "", "Ficção", "～", "\U0001f4da"]
 SHELVES = ["Lidos"] * 6 + ["Favoritos"] * 3 + ["lidos", "Lidos ", "", "Férias/praia"]
+KINDS = ["review"] * 4 + ["discussion", "Review", None]
 CATEGORIES = ["Fantasia", "Fantasia", "fantasia", "Fantasia ", None, "Terror", "", "Terror"]
 
 USERS = [1, 0, -7, 2**40, *range(2, 38)]
@@ -110,7 +111,8 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
 
     def line() -> dict | None:
         quantity = dice.choice([None, 0, -2, 1, 1, 2, 2**31 - 1])
-        return dice.choice([None] + [{"isbn": dice.pointer(ISBNS, "gone"), "quantity": quantity}] * 9)
+        filled = {"isbn": dice.pointer(ISBNS, "gone"), "quantity": quantity}
+        return dice.choice([None] + [filled] * 9)
 
     entries = {dice.entry_key(): dice.day() for _ in range(2500)}
     enrollments = {(dice.pointer(CHALLENGES, 999, False), user(False)) for _ in range(400)}
@@ -146,12 +148,12 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
             (*key, dice.day(), dice.choice([None, None, None, 0, 1, 3, 7, 2**62]))
             for key in sorted(enrollments)
         ],
-        "reader_groups": [(*group, category) for *group, category in zip(GROUPS, TEXTS[:4] * 2, CATEGORIES)],
+        "reader_groups": list(zip(GROUPS, TEXTS[:4] * 2, CATEGORIES)),
         "posts": [
             (
                 post_id,
                 user(),
-                "poll" if post_id < 30 else dice.choice(["review"] * 4 + ["discussion", "Review", None]),
+                "poll" if post_id < 30 else dice.choice(KINDS),
                 dice.pointer(ISBNS, "gone"),
                 dice.choice([None, 0, 1, 2, 3, 4, 5, 5, 10]),
                 text(),

@@ -23,6 +23,9 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
+            # On tiny tables, compiling code and clearing memory pages cost more than the work.
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.buffer.pageSize": "1m",
             # A zone with a half-hour offset exposes any hour or date that is not taken in UTC.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         },

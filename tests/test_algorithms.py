@@ -167,7 +167,7 @@ def test_every_influence_is_within_one_percent(spark, request, data):
     users, edges = follower_graph(data_dir)
     found = rows_of(community.follower_influence(spark, data_dir))
     followers = Counter(followed for _, followed in edges)
-    assert [(row[0], row[2]) for row in found] == [(user, followers[user]) for user in sorted(users)]
+    assert [row[::2] for row in found] == [(user, followers[user]) for user in sorted(users)]
     assert dict(row[:2] for row in found) == pytest.approx(exact_pagerank(users, edges), rel=0.01)
 
 

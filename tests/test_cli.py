@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import csv
+from datetime import date
 
 import pytest
 
 from readloom.cli import all_jobs, main
-from tests.support import write_tables
+from tests.support import rows_of, write_tables
 
 
 def test_help_lists_every_job(capsys):
@@ -35,7 +36,26 @@ def test_saved_csv_keeps_text_exactly(spark, tmp_path):
     (tmp_path / "values.json").write_text('["007"]')
     statement = ["--statement", "SELECT isbn, title FROM books WHERE isbn = ?"]
     output = ["--save", str(tmp_path / "result"), "--format", "csv"]
-    main(["parameterized_query", data, *statement, f"--values=@{tmp_path}/values.json", *output], spark)
+    values = f"--values=@{tmp_path}/values.json"
+    main(["parameterized_query", data, *statement, values, *output], spark)
     (saved,) = (tmp_path / "result").glob("*.csv")
     with saved.open(newline="") as lines:
         assert list(csv.reader(lines)) == [["isbn", "title"], ["007", title]]
+
+
+def test_lookups_see_a_book_added_to_the_ledger_and_the_challenge_it_completes(spark, tmp_path):
+    today, ledger = date(2024, 5, 1), str(tmp_path / "ledger")
+    data = write_tables(
+        tmp_path,
+        books=[("A",)],
+        bookcases=[(4, 1)],
+        shelf_entries=[],
+        challenges=[(9, 1, today)],
+        enrollments=[(9, 1, today)],
+        shelf_changes=[(1, 1, None, 4, "A", "Lidos")],
+    )
+    main(["add_read_books", data, "--out", ledger, "--today", str(today)], spark)
+    expected = {"user_read_books": [(4, "A", "Lidos", today)], "user_completions": [(9, 1)]}
+    for lookup, rows in expected.items():
+        main([lookup, data, "--ledger", ledger, "--save", str(tmp_path / lookup)], spark)
+        assert rows_of(spark.read.parquet(str(tmp_path / lookup))) == rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import shutil
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
@@ -122,3 +123,11 @@ def test_a_feed_without_files_gives_an_empty_table(spark, tmp_path):
     assert rows_of(streams.shelf_activity_stream(spark, tmp_path, tmp_path / "out")) == []
     write_tables(tmp_path, shelf_changes=[change_at(1, 0)])
     assert len(rows_of(streams.shelf_activity_stream(spark, tmp_path, tmp_path / "out"))) == 1
+
+
+def test_a_store_without_its_checkpoint_is_not_fed_again(spark, tmp_path):
+    data = write_tables(tmp_path / "data", shelf_changes=[change_at(1, 0)])
+    streams.shelf_activity_stream(spark, data, tmp_path / "out")
+    shutil.copytree(tmp_path / "out", tmp_path / "copy", ignore=shutil.ignore_patterns("_stream"))
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        streams.shelf_activity_stream(spark, data, tmp_path / "copy")
