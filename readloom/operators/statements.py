@@ -8,20 +8,9 @@ from pyspark.sql import DataFrame
 
 from readloom.operators.relations import split_into_relations
 from readloom.operators.reports import user_stats
-from readloom.sources.database import DATABASE_NAMES
+from readloom.sources.database import DATABASE_NAMES, DATABASE_VIEW_NAMES
 from readloom.sources.platform import Platform
 
-# The database's names for the view of per-user totals and for its columns.
-_STATS_VIEW = (
-    "EstatisticasUsuario",
-    "UID",
-    "Nome",
-    "Total_Resenhas",
-    "Total_Discussoes",
-    "Total_Postagens",
-    "Total_Grupos",
-)
-
 
 def named_views(platform: Platform, naming: str) -> dict[str, DataFrame]:
     """The data by view name, under one of three namings.
@@ -38,7 +27,7 @@ def named_views(platform: Platform, naming: str) -> dict[str, DataFrame]:
     views["user_stats"] = user_stats(platform.users, platform.posts)
     if naming == "relations":
         return views
-    names = {**DATABASE_NAMES, "user_stats": _STATS_VIEW}
+    names = {**DATABASE_NAMES, **DATABASE_VIEW_NAMES}
     return {table: views[name].toDF(*columns) for name, (table, *columns) in names.items()}
 
 

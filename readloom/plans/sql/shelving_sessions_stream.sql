@@ -1,5 +1,5 @@
 WITH marked AS (
-    SELECT user_id, shelf, timezone('UTC', changed_at) AS instant,
+    SELECT user_id, shelf, changed_at AS instant,
            instant - lag(instant) OVER (PARTITION BY user_id ORDER BY instant)
                > INTERVAL 30 MINUTES AS starts_anew
     FROM (${_changes})

@@ -1,6 +1,6 @@
 WITH windowed AS (
     SELECT isbn, bookcase_id,
-           time_bucket(INTERVAL 6 HOURS, timezone('UTC', changed_at))
+           time_bucket(INTERVAL 6 HOURS, changed_at)
                - to_hours(unnest([0, 6, 12, 18])) AS window_start
     FROM (${_changes})
     JOIN books USING (isbn)

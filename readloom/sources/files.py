@@ -11,8 +11,7 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._new_path = self._jvm.org.apache.hadoop.fs.Path
+        self._new_path = spark._jvm.org.apache.hadoop.fs.Path
         self.path = self._new_path(path)
         self.file_system = self.path.getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -22,6 +21,15 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self.file_system.listStatus(self.path)]
 
+    def last_name(self, pattern: str) -> str | None:
+        """The alphabetically last name that matches a glob pattern, if any does."""
+        matches = self.file_system.globStatus(self._new_path(self.path, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
+    def size_of(self, name: str) -> int:
+        """The bytes in all files under an entry."""
+        return self.file_system.getContentSummary(self._new_path(self.path, name)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
         stream = self.file_system.open(self._new_path(self.path, name))

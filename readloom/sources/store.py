@@ -1,7 +1,8 @@
 """A folder of Parquet tables that change together or not at all.
 
 A write only ever adds folders. It takes effect when a small JSON file that lists them appears
-under ``_commits``, so a job that stops halfway leaves the earlier tables as they were.
+under ``_commits``, so a job that stops halfway leaves the earlier tables as they were. An append
+or upsert writes just its own rows, as a *patch* that reads apply to the table's base.
 """
 
 from __future__ import annotations
@@ -24,8 +25,9 @@ from readloom.sources.scratch import scratch_path
 
 REMOVED = "_removed"
 
-# An upsert writes only its own rows. After this many, the next one rewrites the table.
+# More patches than this are merged into one, or into the base once they reach a share of its size.
 MAX_PATCHES = 16
+REWRITE_SHARE = 0.25
 
 
 class Replace(NamedTuple):
@@ -35,7 +37,7 @@ class Replace(NamedTuple):
 
 
 class Append(NamedTuple):
-    """These rows are added to the table."""
+    """These rows are added to a table that has no key."""
 
     rows: DataFrame
 
@@ -64,12 +66,10 @@ class MicroBatch(NamedTuple):
 
 @dataclass(frozen=True)
 class _Layout:
-    """The folders of one table: ``parts`` hold its rows, and ``patches`` later upserts."""
-
     schema: dict
-    parts: list[str]
-    patches: list[str]
     key: list[str]
+    base: str
+    patches: list[str]
 
 
 class TableStore:
@@ -82,12 +82,11 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = str(root or scratch_path(spark)).rstrip("/")
-        self._commits = Folder(spark, f"{self.root}/_commits")
         self.version = 0
         self.micro_batch: MicroBatch | None = None
         self._layouts: dict[str, _Layout] = {}
-        latest = max((name for name in self._commits.names() if name.endswith(".json")), default="")
-        if latest:
+        self._commits = Folder(spark, f"{self.root}/_commits")
+        if latest := self._commits.last_name("*.json"):
             commit = json.loads(self._commits.read_text(latest))
             self.version = commit["version"]
             self.micro_batch = commit["micro_batch"] and MicroBatch(*commit["micro_batch"])
@@ -112,8 +111,7 @@ class TableStore:
         """
         actions = {name: partial(self._write, name, write) for name, write in writes.items()}
         layouts = {**self._layouts, **run_together(self.spark, actions)}
-        version = self.version + 1
-        micro_batch = micro_batch or self.micro_batch
+        version, micro_batch = self.version + 1, micro_batch or self.micro_batch
         tables = {name: asdict(layout) for name, layout in layouts.items()}
         commit = {"version": version, "micro_batch": micro_batch, "tables": tables}
         self._commits.publish_text(f"{version:012d}.json", json.dumps(commit))
@@ -127,59 +125,61 @@ class TableStore:
         )
 
     def folders(self, name: str) -> list[str]:
-        """The folders that a table uses now. Others beside them hold only earlier versions."""
+        """A table's base and patches. Other folders beside them hold only earlier versions."""
         layout = self._layouts[name]
-        return [f"{self.root}/{folder}" for folder in layout.parts + layout.patches]
+        return [f"{self.root}/{folder}" for folder in (layout.base, *layout.patches)]
 
     def _write(self, name: str, write: Write) -> _Layout:
-        stored = self._layouts.get(name)
-        if isinstance(write, Upsert):
-            return self._upsert(name, stored, write)
-        if isinstance(write, Replace) or stored is None:
+        if isinstance(write, Replace):
             return self._create(name, write.rows, key=[])
-        if stored.key:
-            raise ValueError(f"{name} is kept by key, so rows must be upserted, not appended")
-        return replace(stored, parts=[*stored.parts, self._save(name, write.rows)])
-
-    def _upsert(self, name: str, stored: _Layout | None, write: Upsert) -> _Layout:
-        patch, key, initial = write
+        patch, key, initial = write if isinstance(write, Upsert) else (write.rows, [], None)
         if REMOVED not in patch.columns:
             patch = patch.withColumn(REMOVED, F.lit(False))
-        if stored is None:
-            return self._create(name, _apply_patches(initial, [patch], key), key)
-        patched = replace(stored, patches=[*stored.patches, self._save(name, patch)], key=key)
-        if len(patched.patches) > MAX_PATCHES:
-            return self._create(name, self._scan(patched), key)
-        return patched
+        if name not in self:
+            return self._create(name, _patched(initial, patch, key), key)
+        stored = self._layouts[name]
+        if stored.key and stored.key != key:
+            raise ValueError(f"{name} is kept by key, so it takes only upserts on {stored.key}")
+        layout = replace(stored, key=key, patches=[*stored.patches, self._save(name, patch)])
+        return self._compact(name, layout) if len(layout.patches) > MAX_PATCHES else layout
+
+    def _compact(self, name: str, layout: _Layout) -> _Layout:
+        size_of = Folder(self.spark, self.root).size_of
+        if sum(map(size_of, layout.patches)) >= REWRITE_SHARE * size_of(layout.base):
+            return self._create(name, self._scan(layout), layout.key)
+        return replace(layout, patches=[self._save(name, self._merged_patches(layout))])
 
     def _create(self, name: str, rows: DataFrame, key: list[str]) -> _Layout:
-        return _Layout(rows.schema.jsonValue(), [self._save(name, rows)], patches=[], key=key)
+        return _Layout(rows.schema.jsonValue(), key, self._save(name, rows), patches=[])
 
     def _save(self, name: str, rows: DataFrame) -> str:
         folder = f"{name}/{self.version + 1:012d}-{uuid4().hex[:12]}"
         rows.write.parquet(f"{self.root}/{folder}")
         return folder
 
+    def _open(self, schema: StructType, folder: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+
     def _scan(self, layout: _Layout) -> DataFrame:
-        schema = StructType.fromJson(layout.schema)
-        rows = self._open(schema, *layout.parts)
-        patch_schema = StructType(list(schema)).add(REMOVED, "boolean")
-        patches = [self._open(patch_schema, folder) for folder in layout.patches]
-        return _apply_patches(rows, patches, layout.key) if patches else rows
-
-    def _open(self, schema: StructType, *folders: str) -> DataFrame:
-        paths = [f"{self.root}/{folder}" for folder in folders]
-        return self.spark.read.schema(schema).parquet(*paths)
-
-
-def _apply_patches(rows: DataFrame | None, patches: list[DataFrame], key: list[str]) -> DataFrame:
-    """The rows after the patches, oldest first, each of which has a key at most once."""
-    changed = latest = patches[0]
-    if len(patches) > 1:
-        changed = union_all(patch.withColumn("_order", F.lit(n)) for n, patch in enumerate(patches))
-        age = F.row_number().over(Window.partitionBy(*key).orderBy(F.desc("_order")))
-        latest = changed.withColumn("_age", age).filter(F.col("_age") == 1).drop("_order", "_age")
-    current = latest.filter(~F.col(REMOVED)).drop(REMOVED)
-    if rows is None:
-        return current
-    return rows.join(changed, key, "left_anti").select(*rows.columns).unionByName(current)
+        base = self._open(StructType.fromJson(layout.schema), layout.base)
+        return _patched(base, self._merged_patches(layout), layout.key) if layout.patches else base
+
+    def _merged_patches(self, layout: _Layout) -> DataFrame:
+        """All of a table's patches as one, in which each key has its newest row."""
+        schema = StructType.fromJson(layout.schema).add(REMOVED, "boolean")
+        rows = union_all(
+            self._open(schema, folder).withColumn("_order", F.lit(order))
+            for order, folder in enumerate(layout.patches)
+        )
+        if layout.key and len(layout.patches) > 1:
+            age = F.row_number().over(Window.partitionBy(*layout.key).orderBy(F.desc("_order")))
+            rows = rows.withColumn("_age", age).filter(F.col("_age") == 1)
+        return rows.select(*schema.names)
+
+
+def _patched(base: DataFrame | None, patch: DataFrame, key: list[str]) -> DataFrame:
+    written = patch.filter(~F.col(REMOVED)).drop(REMOVED)
+    if base is None:
+        return written
+    untouched = base.join(patch, key, "left_anti") if key else base
+    return untouched.select(*base.columns).unionByName(written)

@@ -22,8 +22,10 @@ def patch(spark, *rows):
     return Upsert(frame(spark, f"id BIGINT, value STRING, {REMOVED} BOOLEAN", rows), ["id"])
 
 
-def test_upserts_write_only_their_rows_until_the_table_is_rewritten(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("rewrites", [True, False])
+def test_patches_pile_up_until_they_are_merged(spark, tmp_path, monkeypatch, rewrites):
     monkeypatch.setattr(store_module, "MAX_PATCHES", 2)
+    monkeypatch.setattr(store_module, "REWRITE_SHARE", 0.25 if rewrites else 100)
     store = TableStore(spark, tmp_path)
     store.commit({"t": Replace(pairs(spark, (1, "a"), (2, "b"), (3, "c")))})
     base = store.folders("t")
@@ -33,12 +35,24 @@ def test_upserts_write_only_their_rows_until_the_table_is_rewritten(spark, tmp_p
     assert rows_of(TableStore(spark, tmp_path).read("t")) == [(1, "back"), (3, "c"), (4, None)]
 
     store.commit({"t": patch(spark, (3, None, True))})
-    assert len(store.folders("t")) == 1
+    assert len(store.folders("t")) == (1 if rewrites else 2)
+    assert (store.folders("t")[:1] != base) == rewrites
     assert rows_of(store.read("t")) == [(1, "back"), (4, None)]
     with pytest.raises(ValueError, match="kept by key"):
         store.commit({"t": Append(pairs(spark, (1, "twice")))})
 
 
+def test_small_appends_are_merged_without_rewriting_a_large_base(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PATCHES", 1)
+    store = TableStore(spark, tmp_path)
+    store.commit({"log": Append(spark.range(50_000))})
+    base = store.folders("log")[0]
+    for _ in range(3):
+        store.commit({"log": Append(spark.range(1))})
+    assert store.folders("log")[0] == base and len(store.folders("log")) == 2
+    assert store.read("log").filter("id = 0").count() == 4
+
+
 def test_one_failed_write_holds_back_the_whole_commit(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.commit({"log": Append(pairs(spark, (1, "a")))})
