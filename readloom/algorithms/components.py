@@ -16,8 +16,7 @@ from pyspark.sql import functions as F
 from readloom.algorithms.contraction import final_groups, follow_merges
 from readloom.sources.scratch import pin, pin_counted
 
-# The most links that one task is given: 1.6 MB.
-MAX_REMAINDER = 100_000
+MAX_REMAINDER = 4096
 
 
 def connected_components(

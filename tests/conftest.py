@@ -17,7 +17,8 @@ from tests.support import write_tables
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
     session = build_session(
-        "local[*]",
+        # Each task gets two attempts, as it would get several on a cluster.
+        "local[*,2]",
         {
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "6g",

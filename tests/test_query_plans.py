@@ -7,12 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from readloom import Platform
 from readloom.cli import all_jobs
 from readloom.functions.frames import attach
 from readloom.operators import challenges
+from readloom.plans import sql
 from readloom.plans.reports import REPORTS
 from readloom.session import RUNTIME_DEFAULTS, apply_defaults
-from tests.support import settings
+from readloom.sources.buckets import with_buckets, write_buckets
+from tests.support import assert_matches_sql, settings
 
 JOBS = all_jobs()
 
@@ -24,7 +27,7 @@ AS_IF_LARGE = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
 }
 
-# The jobs that are one lazy plan, so that the plan shows all of their work.
+# The jobs whose heavy work is all in the plan that they return.
 SINGLE_PLAN_JOBS = [
     *(name for name, job in JOBS.items() if job.__module__.endswith(("lookups", "challenges"))),
     *REPORTS,
@@ -82,6 +85,17 @@ def test_charts_are_cut_to_length_before_the_shuffle(spark, small_data, plan_of,
     assert re.search(r"WindowGroupLimit.*Partial", plan_of(JOBS[name](spark, small_data), "simple"))
 
 
+def test_bucketed_shelves_meet_their_owners_without_a_shuffle(spark, awkward_data, plan_of):
+    platform = Platform(spark, awkward_data)
+    spark.sql("CREATE NAMESPACE bucketed")
+    write_buckets(platform, "bucketed", buckets=4)
+    with settings(spark, AS_IF_LARGE):
+        assert "hashpartitioning(bookcase_id" in plan_of(JOBS["reading_streaks"](spark, platform))
+        streaks = JOBS["reading_streaks"](spark, with_buckets(platform, "bucketed"))
+        assert "hashpartitioning(bookcase_id" not in plan_of(streaks)
+        assert_matches_sql(streaks, sql.statement("reading_streaks"), awkward_data)
+
+
 def hot_keys(spark, name):
     number = F.col("id")
     key = F.when(number % 3 == 0, 0).otherwise(number % 2000)
