@@ -11,6 +11,7 @@ from decimal import Decimal
 from pathlib import Path
 from typing import get_type_hints
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators.ledger import current_platform
@@ -94,7 +95,8 @@ def _parser(jobs: Mapping[str, Callable[..., DataFrame]]) -> argparse.ArgumentPa
         command.add_argument("--show", type=int, default=20, metavar="ROWS")
         types = get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
-            required = parameter.default is parameter.empty
+            # Without ``out``, a job's tables would vanish as soon as the command ends.
+            required = parameter.default is parameter.empty or parameter.name == "out"
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 required=required,
@@ -125,7 +127,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     try:
         platform = _open_platform(spark, arguments.pop("data_dir"), arguments.pop("ledger"))
         result = jobs[name](spark, platform, **arguments)
-    except ValueError as refusal:
+    except (ValueError, FileExistsError, AnalysisException) as refusal:
         parser.exit(2, f"{name}: {refusal}\n")
     if path:
         result.write.save(path, file_format, **(_CSV_OPTIONS if file_format == "csv" else {}))

@@ -34,12 +34,14 @@ CHANGE_LOG = "change_log"
 
 def current_shelves(platform: Platform, store: TableStore) -> DataFrame:
     """The store's shelves, or the platform's as long as it has none."""
-    return store.read(SHELF_ENTRIES, platform.shelf_entries)
+    return store.read(SHELF_ENTRIES) if SHELF_ENTRIES in store else platform.shelf_entries
 
 
 def current_completions(platform: Platform, store: TableStore) -> DataFrame:
     """The store's completions, or the platform's as long as it has none."""
-    return store.read(COMPLETIONS, stored_completions(platform.enrollments))
+    if COMPLETIONS in store:
+        return store.read(COMPLETIONS)
+    return stored_completions(platform.enrollments)
 
 
 def current_platform(platform: Platform, store: TableStore) -> Platform:
@@ -71,7 +73,7 @@ def shelf_writes(applied: Replay) -> dict[str, Write]:
 def completion_writes(
     platform: Platform, store: TableStore, changes: DataFrame
 ) -> dict[str, Write]:
-    """The writes that apply whole batches of changes to a ledger. They hold only changed rows."""
+    """The writes that apply whole batches of changes to a ledger, to be committed together."""
     applied = replay_unseen(platform, store, changes)
     windows = enrollment_windows(platform.enrollments, platform.challenges)
     recounts = pin(

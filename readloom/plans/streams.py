@@ -19,7 +19,7 @@ def _caught_up_ledger(
 ) -> TableStore:
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("shelf_changes", files_per_batch)
-    shelves.maintain_completions(feed, platform, store)
+    shelves.maintain_completions(feed, platform, store, complete_batches=bool(files_per_batch))
     return store
 
 

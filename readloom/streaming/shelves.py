@@ -12,7 +12,7 @@ from readloom.functions.frames import top_k, union_all
 from readloom.labels import READ_SHELF
 from readloom.operators import facts
 from readloom.operators.changes import is_insert
-from readloom.operators.ledger import completion_writes
+from readloom.operators.ledger import CHANGE_LOG, completion_writes
 from readloom.sources.platform import Platform
 from readloom.sources.scratch import pin
 from readloom.sources.store import REMOVED, TableStore, Upsert, Write
@@ -25,14 +25,35 @@ SESSIONS = "shelving_sessions"
 
 
 def maintain_completions(
-    changes: DataFrame, platform: Platform, store: TableStore, every: str | None = None
+    changes: DataFrame,
+    platform: Platform,
+    store: TableStore,
+    complete_batches: bool = False,
+    every: str | None = None,
 ) -> StreamingQuery:
     """Keep the shelves, completions and completion notices of a ledger current.
 
-    A micro-batch may hold any number of daily batches, which are applied in order. Changes that
-    turn up after the rest of their daily batch was applied take effect when they arrive.
+    A micro-batch may hold any number of daily batches, which are applied in order. A stream that
+    limits its micro-batches can cut through one; with ``complete_batches``, the rest is then
+    fetched from the platform's feed. Changes that turn up only after their daily batch was
+    applied take effect when they arrive.
     """
-    return maintain(changes, store, lambda rows: completion_writes(platform, store, rows), every)
+
+    def step(rows: DataFrame) -> dict[str, Write]:
+        if complete_batches:
+            rows = rows.unionByName(_unapplied_batches_up_to(rows, platform, store))
+        return completion_writes(platform, store, rows)
+
+    return maintain(changes, store, step, every)
+
+
+def _unapplied_batches_up_to(rows: DataFrame, platform: Platform, store: TableStore) -> DataFrame:
+    def last_batch(changes: DataFrame) -> int | None:
+        return changes.agg(F.max("batch_no")).first()[0]
+
+    feed = platform.shelf_changes.filter(F.col("batch_no") <= last_batch(rows))
+    applied = last_batch(store.read(CHANGE_LOG)) if CHANGE_LOG in store else None
+    return feed if applied is None else feed.filter(F.col("batch_no") > applied)
 
 
 def maintain_shelf_activity(

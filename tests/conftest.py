@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import inspect
 import os
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,6 +14,41 @@ from readloom.sources.schemas import TABLES
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+@pytest.fixture(autouse=True)
+def run_side_by_side(request, tmp_path_factory):
+    """At a module's first test marked ``side_by_side``, run all of them in threads.
+
+    A job on tiny tables keeps barely one core busy. Such a test may use ``tmp_path`` and fixtures
+    of wider scope, and must change nothing that other tests share.
+    """
+    if not request.node.get_closest_marker("side_by_side") or _OUTCOME in request.node.stash:
+        return
+
+    def argument(item: pytest.Item, name: str) -> object:
+        if hasattr(item, "callspec") and name in item.callspec.params:
+            return item.callspec.params[name]
+        if name == "tmp_path":
+            return tmp_path_factory.mktemp("test")
+        return request.getfixturevalue(name)
+
+    with ThreadPoolExecutor(6) as pool:
+        for item in request.session.items:
+            if item.path == request.path and item.get_closest_marker("side_by_side"):
+                values = [argument(item, name) for name in inspect.signature(item.obj).parameters]
+                item.stash[_OUTCOME] = pool.submit(item.obj, *values)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """Report the outcome of a test that has already run in a thread."""
+    if _OUTCOME not in pyfuncitem.stash:
+        return None
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory):
@@ -53,3 +90,8 @@ def awkward_data(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_data(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"), **{name: [] for name in TABLES})
+
+
+@pytest.fixture(scope="session")
+def data_dirs(small_data, medium_data, awkward_data, empty_data) -> dict[str, str]:
+    return dict(small=small_data, medium=medium_data, awkward=awkward_data, empty=empty_data)

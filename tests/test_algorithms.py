@@ -52,12 +52,14 @@ def test_a_group_that_spans_slices_is_numbered_through(spark):
     assert len({task for key, _, _, task in found if key == 0}) > 1
 
 
+@pytest.mark.side_by_side
 def test_counting_up_crosses_block_boundaries(spark):
     lasts = [1, 4096, 4097, 9000]
     counted = count_up(frame(spark, "last BIGINT", [(last,) for last in lasts]), "last", "number")
     assert rows_of(counted) == [(last, number + 1) for last in lasts for number in range(last)]
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(("min_shared", "tile_size"), [(1, 6), (2, 6), (3, 6), (3, 40), (4, 99)])
 def test_shared_baskets_are_exact_with_giant_baskets(spark, min_shared, tile_size):
     dice = random.Random(min_shared)
@@ -74,6 +76,7 @@ def test_shared_baskets_are_exact_with_giant_baskets(spark, min_shared, tile_siz
     )
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(("threshold", "min_size"), [("0.6", 10), ("0.25", 1), ("1", 1)])
 def test_no_similar_pair_is_missed(spark, threshold, min_size):
     dice, sets = random.Random(2), {}
@@ -92,6 +95,7 @@ def test_no_similar_pair_is_missed(spark, threshold, min_size):
     assert_same_rows(rows_of(similar_sets(members, Decimal(threshold), min_size)), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("hub_size", [1, 8, 99])
 def test_suggestions_through_hubs_are_exact(spark, hub_size):
     dice = random.Random(3)
@@ -116,6 +120,7 @@ def test_suggestions_through_hubs_are_exact(spark, hub_size):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize(("length", "max_remainder"), [(12, 0), (400, 50), (5000, 5000)])
 def test_components_of_a_chain_a_star_and_loners(spark, length, max_remainder):
     chain = random.Random(4).sample(range(length), length)
@@ -129,6 +134,7 @@ def test_components_of_a_chain_a_star_and_loners(spark, length, max_remainder):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.side_by_side
 def test_the_search_follows_direction_and_prefers_the_smaller_target(spark):
     edges = [(node + 1, node) for node in range(10, 18)] + [(10, 2), (10, 1), (1, 2), (1, 30)]
     found = nearest_targets(node_frame(spark, [1, 2]), two_columns(spark, "src", "dst", edges))
@@ -147,6 +153,7 @@ def exact_pagerank(nodes, edges):
     return dict(zip(nodes, ranks))
 
 
+@pytest.mark.side_by_side
 def test_pagerank_keeps_its_tolerance_where_cycles_trap_the_value(spark):
     edges = [(0, 1), (1, 2), (2, 0), (3, 4), (4, 3), (5, 6), *pairwise(range(100, 140)), (139, 3)]
     edges += [(fan, 0) for fan in range(10, 100)]
@@ -161,9 +168,10 @@ def follower_graph(data_dir):
     return users, connection.sql(sql.statement("_follow_edges")).fetchall()
 
 
-@pytest.mark.parametrize("data", ["medium_data", "awkward_data"])
-def test_every_influence_is_within_one_percent(spark, request, data):
-    data_dir = request.getfixturevalue(data)
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("data", ["medium", "awkward"])
+def test_every_influence_is_within_one_percent(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     users, edges = follower_graph(data_dir)
     found = rows_of(community.follower_influence(spark, data_dir))
     followers = Counter(followed for _, followed in edges)
@@ -171,6 +179,7 @@ def test_every_influence_is_within_one_percent(spark, request, data):
     assert dict(row[:2] for row in found) == pytest.approx(exact_pagerank(users, edges), rel=0.01)
 
 
+@pytest.mark.side_by_side
 def test_cliques_stay_apart_although_all_link_to_one_hub(spark):
     cliques = [range(start, start + 6) for start in (10, 20, 30, 40)]
     links = [pair for clique in cliques for pair in combinations([*clique, 99], 2)]
@@ -181,6 +190,7 @@ def test_cliques_stay_apart_although_all_link_to_one_hub(spark):
     assert smallest[100] == 100
 
 
+@pytest.mark.side_by_side
 def test_reader_communities_are_close_knit(spark, medium_data):
     users, edges = follower_graph(medium_data)
     links = {tuple(sorted(edge)) for edge in edges}

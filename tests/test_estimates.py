@@ -11,13 +11,13 @@ from tests.support import duck, rows_of
 
 READINGS = sql.statement("_readings")
 
+on_all = pytest.mark.parametrize("data", ["medium", "awkward", "empty"])
 
-@pytest.fixture(params=["medium_data", "awkward_data", "empty_data"])
-def data_dir(request):
-    return request.getfixturevalue(request.param)
 
-
-def test_genre_readers(spark, data_dir):
+@pytest.mark.side_by_side
+@on_all
+def test_genre_readers(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     exact = duck(data_dir).sql(f"""
         WITH r AS (
             SELECT genre, year(added_on) AS read_year, user_id
@@ -35,7 +35,10 @@ def test_genre_readers(spark, data_dir):
         assert estimate[2:] == pytest.approx(truth[2:], rel=0.03)
 
 
-def test_reading_quantiles(spark, data_dir):
+@pytest.mark.side_by_side
+@on_all
+def test_reading_quantiles(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     exact = duck(data_dir).sql(f"""
         SELECT read_year, list(books)
         FROM (
@@ -61,12 +64,16 @@ def assert_finds_notable_books(found, exact):
         assert abs(estimate - exact[isbn]) * 2000 <= total
 
 
-def test_most_shelved_books(spark, data_dir):
+@pytest.mark.side_by_side
+@on_all
+def test_most_shelved_books(spark, data_dirs, data):
+    data_dir = data_dirs[data]
     exact = duck(data_dir).sql("SELECT isbn, count(*) FROM shelf_entries GROUP BY ALL").fetchall()
     found = rows_of(reading.approx_most_shelved_books(spark, data_dir))
     assert_finds_notable_books(dict(found), dict(exact))
 
 
+@pytest.mark.side_by_side
 def test_books_right_on_the_share_survive_a_flood_of_rare_ones(spark):
     number = F.col("id")
     isbn = F.when(number % 1000 < 20, number % 1000).otherwise(number + 1000).cast("string")

@@ -2,42 +2,19 @@
 
 from __future__ import annotations
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from readloom.cli import all_jobs
 from readloom.plans import sql
 from tests.support import assert_matches_sql, duck
 
-JOBS = all_jobs()
-DATA_SETS = ["small_data", "awkward_data", "empty_data"]
-
-
-@pytest.fixture(scope="module")
-def comparisons(request, spark):
-    """The selected comparisons, run side by side because each uses little more than one core."""
-
-    def compare(name: str, data_dir: str) -> None:
-        assert_matches_sql(JOBS[name](spark, data_dir), sql.statement(name), data_dir)
-
-    selected = [
-        (item.callspec.params["name"], item.callspec.params["data"])
-        for item in request.session.items
-        if getattr(item, "function", None) is test_job_matches_its_statement
-    ]
-    pool = ThreadPoolExecutor(6)
-    yield {
-        (name, data): pool.submit(compare, name, request.getfixturevalue(data))
-        for name, data in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", sql.job_names())
-@pytest.mark.parametrize("data", DATA_SETS)
-def test_job_matches_its_statement(comparisons, name, data):
-    comparisons[name, data].result()
+@pytest.mark.parametrize("data", ["small", "awkward", "empty"])
+def test_job_matches_its_statement(spark, data_dirs, data, name):
+    data_dir = data_dirs[data]
+    assert_matches_sql(all_jobs()[name](spark, data_dir), sql.statement(name), data_dir)
 
 
 def test_the_awkward_data_gives_every_statement_rows(awkward_data):

@@ -53,6 +53,7 @@ STORY = [
 ]
 
 
+@pytest.mark.side_by_side
 def test_completions_follow_the_order_of_events(spark, tmp_path):
     data, out = small_platform(tmp_path, []), tmp_path / "out"
 
@@ -67,6 +68,7 @@ def test_completions_follow_the_order_of_events(spark, tmp_path):
     assert rows_of(challenges.completed_challenges(spark, data)) == [(9, 2, 2)]
 
 
+@pytest.mark.side_by_side
 def test_added_books_are_stored_dated_and_counted(spark, tmp_path):
     requests = [(1, "A"), (2, "B"), (2, "B"), (3, "A"), (1, ""), (1, " "), (8, "A")]
     feed = [change(n, (*request, READ), None) for n, request in enumerate(requests, start=1)]
@@ -111,6 +113,7 @@ def test_a_stop_before_the_commit_shows_neither_shelves_nor_completions(
         maintenance.shelves_after_changes(spark, data, out)
 
 
+@pytest.mark.side_by_side
 def test_the_merge_logs_why_changes_were_ignored(spark, tmp_path):
     feed = [
         change(1, (1, "A", None), None),
@@ -141,6 +144,7 @@ BOOK = st.sampled_from("ABCD")
 CHANGES = st.lists(st.tuples(st.integers(1, 8), BOOK, st.one_of(BOOK, BOOK, st.none())), min_size=8)
 
 
+@pytest.mark.side_by_side
 @settings(
     max_examples=4,
     deadline=None,

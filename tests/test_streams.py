@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 import random
 import shutil
-from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -51,32 +50,30 @@ def forget_last_micro_batch(out: Path) -> None:
     (commits / f".{last}.crc").unlink(missing_ok=True)
 
 
-def run_with_interruptions(spark, name: str, folder: Path) -> None:
-    job, tables, out = getattr(streams, name), awkward_tables(), folder / "out"
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("name", FEEDS)
+def test_splits_restarts_and_replays_change_nothing(spark, tmp_path, name):
+    job, tables, out = getattr(streams, name), awkward_tables(), tmp_path / "out"
     first, *later = three_deliveries(name, tables[FEEDS[name]])
-    data = write_tables(folder / "data", **{**tables, FEEDS[name]: first})
+    data = write_tables(tmp_path / "data", **{**tables, FEEDS[name]: first})
     job(spark, data, out)
     forget_last_micro_batch(out)
     for number, rows in enumerate(later, start=1):
-        write_tables(folder / "data", f"part-{number}", **{FEEDS[name]: rows})
+        write_tables(tmp_path / "data", f"part-{number}", **{FEEDS[name]: rows})
         # These files keep their order, but are dated decades before the first.
         os.utime(Path(data, f"{FEEDS[name]}.parquet", f"part-{number}.parquet"), (number, number))
     assert_matches_sql(job(spark, data, out, files_per_batch=1), sql.statement(name), data)
     assert TableStore(spark, out).version == 3
 
 
-@pytest.fixture(scope="module")
-def interrupted_runs(spark, tmp_path_factory):
-    with ThreadPoolExecutor(4) as pool:
-        return {
-            name: pool.submit(run_with_interruptions, spark, name, tmp_path_factory.mktemp(name))
-            for name in FEEDS
-        }
-
-
-@pytest.mark.parametrize("name", FEEDS)
-def test_splits_restarts_and_replays_change_nothing(interrupted_runs, name):
-    interrupted_runs[name].result()
+@pytest.mark.side_by_side
+def test_small_micro_batches_do_not_cut_through_daily_batches(spark, tmp_path):
+    tables = awkward_tables()
+    feed = tables.pop("shelf_changes")
+    data = write_tables(tmp_path, "first", shelf_changes=feed[::2], **tables)
+    write_tables(tmp_path, "second", shelf_changes=feed[1::2])
+    completions = streams.completions_stream(spark, data, files_per_batch=1)
+    assert_matches_sql(completions, sql.statement("completions_stream"), data)
 
 
 def change_at(change_id: int, minutes: float) -> tuple:
