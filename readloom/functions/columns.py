@@ -17,6 +17,11 @@ def or_zero(name: str) -> Column:
     return F.coalesce(name, F.lit(0)).alias(name)
 
 
+def reproducible(estimate: Column) -> Column:
+    """An estimate without its last digits, which depend on the order in which sums were taken."""
+    return F.round(estimate, 8)
+
+
 def quotient(dividend: Column, divisor: Column | int) -> Column:
     """Whole-number division without the remainder, exact over the range of a BIGINT."""
     return F.call_function("div", dividend.cast("long"), F.lit(divisor).cast("long"))

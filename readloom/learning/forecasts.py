@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
+from readloom.functions.columns import reproducible
 from readloom.functions.frames import attach, union_all
 from readloom.operators.challenges import first_reads
 from readloom.sources.schemas import ENROLLMENT_KEY
@@ -47,7 +48,7 @@ def learned_probability(cases: DataFrame, features: Sequence[Column]) -> Column:
         (float(weight) * value for weight, value in zip(model.coefficients.toArray(), features)),
         start=F.lit(model.intercept),
     )
-    return 1 / (1 + F.exp(-log_odds))
+    return reproducible(1 / (1 + F.exp(-log_odds)))
 
 
 def _as_of_days(cutoff: date, months_back: Sequence[int]) -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
-from readloom.functions.columns import or_zero
+from readloom.functions.columns import or_zero, reproducible
 from readloom.functions.frames import attach
 from readloom.labels import HIGHEST_RATING, LOWEST_RATING
 from readloom.sources.scratch import pin
@@ -29,7 +29,7 @@ class RatingModel:
         return (
             pairs.transform(attach, self.users, "user_id", "left")
             .transform(attach, self.books, "isbn", "left")
-            .select(*pairs.columns, on_scale.alias("predicted_rating"))
+            .select(*pairs.columns, reproducible(on_scale).alias("predicted_rating"))
         )
 
 

@@ -64,6 +64,7 @@ def spark(tmp_path_factory):
             # On tiny tables, compiling code and clearing memory pages cost more than the work.
             "spark.sql.artifact.isolation.enabled": "false",
             "spark.buffer.pageSize": "1m",
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
             # A zone with a half-hour offset exposes any hour or date that is not taken in UTC.
             "spark.sql.session.timeZone": "Asia/Kolkata",
         },
