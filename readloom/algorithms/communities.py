@@ -15,12 +15,13 @@ from readloom.algorithms.contraction import final_groups, follow_merges
 from readloom.sources.scratch import pin, pin_counted, pin_measured
 
 
-def modular_communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def modular_communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.04) -> DataFrame:
     """Every ``node`` with the ``smallest`` node of its community and the community's ``size``.
 
     ``links`` holds each undirected link once, between different nodes ``a`` and ``b``. Merging
-    ends with the first pass that raises modularity by less than ``min_gain``, and that pass is
-    undone if it lowered it.
+    ends with the first pass that raises modularity by no more than the share ``min_gain`` of its
+    value, and that pass is undone if it lowered it. The gain is relative because in a dense graph
+    the first passes gain very little.
     """
     if min_gain <= 0:
         raise ValueError(f"min_gain must be above 0, not {min_gain}")
@@ -36,7 +37,7 @@ def modular_communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.
         volumes, modularity = _measure(links, ends)
         if modularity > best:
             levels.append(merges)
-        if modularity < best + min_gain:
+        if modularity <= best + min_gain * abs(best):
             return final_groups(nodes, levels)
         best = modularity
 

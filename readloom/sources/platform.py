@@ -25,6 +25,19 @@ class Platform:
     platform can be given as the ``data_dir``, here and to any job, and brings its own along.
     """
 
+    users: DataFrame
+    books: DataFrame
+    bookcases: DataFrame
+    shelf_entries: DataFrame
+    shelf_changes: DataFrame
+    challenges: DataFrame
+    enrollments: DataFrame
+    reader_groups: DataFrame
+    posts: DataFrame
+    poll_votes: DataFrame
+    follows: DataFrame
+    purchases: DataFrame
+
     def __init__(self, spark: SparkSession, data_dir: DataDir, **replaced: DataFrame):
         if isinstance(data_dir, Platform):
             data_dir, replaced = data_dir.data_dir, {**data_dir.replaced, **replaced}

@@ -11,12 +11,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import distinct_elements
-from readloom.labels import DISCUSSION, REVIEW
 from readloom.operators import facts
+from readloom.operators.reports import post_totals
 from readloom.sources.platform import Platform
 from readloom.sources.scratch import pin
 from readloom.sources.store import TableStore, Upsert, Write
-from readloom.streaming.runner import add_to_stored, first_arrivals, maintain, stored_matches
+from readloom.streaming.runner import first_arrivals, maintain, running_totals, stored_matches
 
 BOOK_RATINGS = "book_ratings"
 POSTING_TOTALS = "posting_totals"
@@ -50,33 +50,30 @@ def maintain_posting_totals(
 ) -> StreamingQuery:
     """Keep each user's posts by kind, and the exact number of groups that they have posted in.
 
-    A post yields one row for itself and one for each of its groups. The latter name only the user
-    and the group, so just the user's first post in a group brings a new one.
+    The stream's state has one row per user, with no group, and one per user and group. The first
+    holds the user's totals. Each of the others adds a group when it is new.
     """
     key = ["user_id"]
-    itself = F.col("group_id").isNull()
-    events = (
-        posts.dropna(subset=key)
-        .withColumn("group_id", F.explode(F.array_append(distinct_elements("group_ids"), None)))
-        .select(
-            "user_id",
-            "group_id",
-            F.when(itself, F.col("post_id")).alias("post_id"),
-            F.when(itself, F.col("kind")).alias("kind"),
-        )
-    )
+    overall = F.col("group_id").isNull()
+    groups = F.explode(F.array_append(distinct_elements("group_ids"), None))
+    placed = posts.dropna(subset=key).withColumn("group_id", groups)
 
-    def step(fresh: DataFrame) -> dict[str, Write]:
-        increments = fresh.groupBy(*key).agg(
-            F.count_if(itself).alias("total_posts"),
-            F.count_if(F.col("kind") == REVIEW).alias("total_reviews"),
-            F.count_if(F.col("kind") == DISCUSSION).alias("total_discussions"),
-            F.count("group_id").alias("groups_posted_in"),
+    def step(changed: DataFrame) -> dict[str, Write]:
+        counts = ["total_posts", "total_reviews", "total_discussions"]
+        new_groups = (~overall & F.col("is_new")).cast("long").alias("groups_posted_in")
+        news = changed.select(*key, *counts, new_groups)
+        # No count within one group, and none stored earlier, exceeds the newest overall count.
+        totals = (
+            news.union(stored_matches(store, POSTING_TOTALS, news, key))
+            .groupBy(*key)
+            .agg(
+                *(F.max(count).alias(count) for count in counts),
+                F.sum("groups_posted_in").alias("groups_posted_in"),
+            )
         )
-        increments = increments.join(platform.users, key, "left_semi")
-        return {POSTING_TOTALS: Upsert(add_to_stored(store, POSTING_TOTALS, increments, key), key)}
+        return {POSTING_TOTALS: Upsert(totals.join(platform.users, key, "left_semi"), key)}
 
-    return maintain(first_arrivals(events), store, step, every)
+    return maintain(running_totals(placed, [*key, "group_id"], *post_totals()), store, step, every)
 
 
 def maintain_poll_turnout(

@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,20 +14,23 @@ from readloom.sources.store import MicroBatch, TableStore, Write
 Step = Callable[[DataFrame], Mapping[str, Write]]
 
 
+def running_totals(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """For the keys in each micro-batch, their ``totals`` so far and whether the key ``is_new``.
+
+    ``current_timestamp`` is fixed for a micro-batch, even in a replay, so a key is new exactly if
+    its first and last arrivals agree.
+    """
+    is_new = (F.min("_arrived") == F.max("_arrived")).alias("is_new")
+    return stream.withColumn("_arrived", F.current_timestamp()).groupBy(*keys).agg(is_new, *totals)
+
+
 def first_arrivals(stream: DataFrame) -> DataFrame:
     """Each distinct row of a stream once, in the micro-batch that first brings it.
 
-    ``dropDuplicates`` would send every copy of a row to one task. An aggregation merges copies
-    before the shuffle. ``current_timestamp`` is fixed for a micro-batch, even in a replay, so a
-    row is new exactly if its first and last arrivals agree.
+    ``dropDuplicates`` would send every copy of a row to one task, whereas an aggregation merges
+    copies before the shuffle.
     """
-    return (
-        stream.withColumn("_arrived", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min("_arrived") == F.max("_arrived")).alias("_is_new"))
-        .filter("_is_new")
-        .drop("_is_new")
-    )
+    return running_totals(stream, stream.columns).filter("is_new").drop("is_new")
 
 
 def maintain(

@@ -190,6 +190,12 @@ def test_cliques_stay_apart_although_all_link_to_one_hub(spark):
     assert smallest[100] == 100
 
 
+def modularity(home, links):
+    ends = Counter(home[node] for link in links for node in link)
+    inside = sum(home[a] == home[b] for a, b in links) / len(links)
+    return inside - sum((count / (2 * len(links))) ** 2 for count in ends.values())
+
+
 @pytest.mark.side_by_side
 def test_reader_communities_are_close_knit(spark, medium_data):
     users, edges = follower_graph(medium_data)
@@ -200,6 +206,26 @@ def test_reader_communities_are_close_knit(spark, medium_data):
         home[user] = community_id
         members[community_id].append(user)
     assert found == [(u, min(members[home[u]]), len(members[home[u]])) for u in sorted(users)]
-    ends = Counter(home[user] for link in links for user in link)
-    inside = sum(home[a] == home[b] for a, b in links) / len(links)
-    assert inside - sum((count / (2 * len(links))) ** 2 for count in ends.values()) > 0.5
+    assert modularity(home, links) > 0.5
+
+
+def dense_blocks():
+    dice = random.Random(5)
+    pairs = combinations(range(1500), 2)
+    return [(a, b) for a, b in pairs if dice.random() < (0.7 if a // 150 == b // 150 else 0.005)]
+
+
+def equal_cliques():
+    return [(a, b) for a, b in combinations(range(1500), 2) if a // 150 == b // 150]
+
+
+def one_chain():
+    return list(pairwise(range(1500)))
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("make_links", [dense_blocks, equal_cliques, one_chain])
+def test_communities_emerge_from_dense_and_from_thin_graphs(spark, make_links):
+    links = make_links()
+    found = modular_communities(node_frame(spark, range(1500)), two_columns(spark, "a", "b", links))
+    assert modularity(dict(row[:2] for row in rows_of(found)), links) > 0.5
