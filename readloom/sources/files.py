@@ -21,6 +21,10 @@ class Folder:
             return []
         return [entry.getPath().getName() for entry in self.file_system.listStatus(self.path)]
 
+    def has_file(self, name: str) -> bool:
+        """Whether an entry exists and is a file rather than a folder."""
+        return self.file_system.isFile(self._new_path(self.path, name))
+
     def last_name(self, pattern: str) -> str | None:
         """The alphabetically last name that matches a glob pattern, if any does."""
         matches = self.file_system.globStatus(self._new_path(self.path, pattern))

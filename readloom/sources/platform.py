@@ -6,6 +6,7 @@ from collections.abc import Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from readloom.session import apply_defaults
 from readloom.sources.concurrency import run_together
@@ -66,19 +67,21 @@ class Platform:
         if name in self.replaced:
             return self.replaced[name]
         path = self.path(name)
-        return self.spark.read.schema(TABLES[name]).parquet(path)
+        schema = StructType.fromDDL(TABLES[name])
+        # Spark moves the columns by which a folder is partitioned to the end.
+        return self.spark.read.schema(schema).parquet(path).selectExpr(*schema.names)
 
     def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
         """A table as a stream of its files, oldest first, with its declared schema."""
-        # A file stream takes a plain path to be a folder. A pattern that matches only this path
-        # works for a single file as well.
-        pattern = self.path(name).removesuffix("parquet") + "{parquet}"
-        reader = self.spark.readStream.schema(TABLES[name])
+        path = self.path(name)
+        if Folder(self.spark, self.data_dir).has_file(f"{name}.parquet"):
+            # A file stream takes a plain path to be a folder, so a single file needs a pattern.
+            path = path.removesuffix("parquet") + "{parquet}"
+        # By default Spark would skip a file dated a week before the newest one it has seen.
+        reader = self.spark.readStream.schema(TABLES[name]).option("maxFileAge", "36500d")
         if files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        # By default Spark would skip a file dated a week before the newest one it has seen.
-        reader = reader.option("maxFileAge", "36500d")
-        return reader.parquet(pattern)
+        return reader.parquet(path)
 
     def verify(self, names: Iterable[str]) -> None:
         """Raise ``SchemaMismatch`` unless the tables' files hold every column as declared.

@@ -76,6 +76,17 @@ def test_small_micro_batches_do_not_cut_through_daily_batches(spark, tmp_path):
     assert_matches_sql(completions, sql.statement("completions_stream"), data)
 
 
+@pytest.mark.side_by_side
+def test_a_feed_may_be_partitioned_by_batch(spark, awkward_data, tmp_path):
+    tables = {name: rows for name, rows in awkward_tables().items() if name != "shelf_changes"}
+    platform = Platform(spark, write_tables(tmp_path, **tables))
+    feed = Platform(spark, awkward_data).shelf_changes
+    feed.write.partitionBy("batch_no").parquet(platform.path("shelf_changes"))
+    notices = streams.completion_notices_stream(spark, platform)
+    assert_matches_sql(notices, sql.statement("completion_notices_stream"), awkward_data)
+    assert platform.shelf_changes.dtypes == feed.dtypes
+
+
 def change_at(change_id: int, minutes: float) -> tuple:
     instant = (NOON + timedelta(minutes=minutes)).replace(tzinfo=timezone.utc)
     return change_id, 1, instant, 1, "A", "Lidos"
