@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from readloom.algorithms.numbering import count_up, number_rows
 from readloom.functions.arguments import require_positive
-from readloom.functions.columns import or_zero
+from readloom.functions.columns import or_zero, set_fingerprint
 from readloom.functions.frames import spread, top_k, union_all
 from readloom.sources.scratch import pin, pin_counted
 
@@ -54,9 +54,7 @@ def _add_hubs(
     direct: DataFrame, hub_links: DataFrame, offers: DataFrame, known: DataFrame, places: int
 ) -> DataFrame:
     """Full counts for the ``direct`` items, and for those of the hubs' items that could place."""
-    # A 128-bit fingerprint stands for a seeker's set of hubs, however many those are.
-    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), "source"))) for seed in (1, 2)]
-    mixes = pin(hub_links.groupBy("seeker").agg(F.concat_ws("-", *halves).alias("mix")))
+    mixes = pin(hub_links.groupBy("seeker").agg(set_fingerprint("source").alias("mix")))
     mix_links = mixes.groupBy("mix").agg(F.min("seeker").alias("seeker")).join(hub_links, "seeker")
     tally = pin(_count_paths(mix_links, offers, "mix").withColumnRenamed("sources", "hubs"))
     ranking = number_rows(tally, "mix", [F.desc("hubs"), "item"], "rank")

@@ -12,6 +12,12 @@ def distinct_elements(values: str) -> Column:
     return F.coalesce(present, F.array())
 
 
+def set_fingerprint(value: str) -> Column:
+    """An aggregate of 128 bits that stands for a group's distinct values, however many they are."""
+    halves = [F.hex(F.bit_xor(F.xxhash64(F.lit(seed), value))) for seed in (1, 2)]
+    return F.concat_ws("-", *halves)
+
+
 def or_zero(name: str) -> Column:
     """A count from the optional side of a join, under its own name, with 0 for no match."""
     return F.coalesce(name, F.lit(0)).alias(name)

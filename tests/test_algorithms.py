@@ -61,10 +61,11 @@ def test_counting_up_crosses_block_boundaries(spark):
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(("min_shared", "tile_size"), [(1, 6), (2, 6), (3, 6), (3, 40), (4, 99)])
-def test_shared_baskets_are_exact_with_giant_baskets(spark, min_shared, tile_size):
+def test_shared_baskets_are_exact_with_giants_and_copies(spark, min_shared, tile_size):
     dice = random.Random(min_shared)
     sizes = [70, 50, 30, 30, 20, 12, 9, 7] + [dice.randint(1, 6) for _ in range(60)]
     baskets = {basket: dice.sample(range(80), size) for basket, size in enumerate(sizes)}
+    baskets |= {100: baskets[4], 101: baskets[4], 102: baskets[5], 103: baskets[20]}
     own = Counter(item for _, item in flatten(baskets))
     shared = Counter(pair for items in baskets.values() for pair in combinations(sorted(items), 2))
     members = two_columns(spark, "basket", "item", flatten(baskets))
