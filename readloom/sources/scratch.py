@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from readloom.sources.files import Folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _own_folders: dict[str, str] = {}
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 
@@ -65,6 +67,22 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.file_system.delete(folder.path, True)
 
 
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Let Spark drop each action's shuffle files as it ends, unless the session says otherwise.
+
+    By default they stay until the garbage collector happens to run, so a long job piles them up.
+    """
+    undecided = spark.conf.get(_SHUFFLE_CLEANUP, None) is None
+    if undecided:
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        if undecided:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
+
+
 def _own_folder(spark: SparkSession) -> str:
     shared = _shared_folder(spark)
     if shared not in _own_folders:
