@@ -122,14 +122,14 @@ def test_suggestions_through_hubs_are_exact(spark, hub_size):
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize(("length", "max_remainder"), [(12, 0), (400, 50), (5000, 5000)])
-def test_components_of_a_chain_a_star_and_loners(spark, length, max_remainder):
+@pytest.mark.parametrize("length", [12, 400, 5000])
+def test_components_of_a_chain_a_star_and_loners(spark, length):
     chain = random.Random(4).sample(range(length), length)
     star = [-1, *range(10_000, 10_030)]
     links = [*pairwise(chain), *((leaf, star[1]) for leaf in star), (20_000, 20_000)]
     groups = [chain, star, [20_000], [20_001]]
     found = connected_components(
-        node_frame(spark, sum(groups, [])), two_columns(spark, "a", "b", links), max_remainder
+        node_frame(spark, sum(groups, [])), two_columns(spark, "a", "b", links)
     )
     expected = [(node, min(group), len(group)) for group in groups for node in group]
     assert_same_rows(rows_of(found), expected)
