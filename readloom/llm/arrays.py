@@ -79,6 +79,12 @@ def code_points(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return codes, np.fromiter(map(len, strings), np.int64, len(strings)) + 1
 
 
+def texts_of(codes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """The texts for which ``code_points`` gives these codes and lengths."""
+    joined, bounds = codes.tobytes().decode("utf-32-le"), bounds_of(lengths).tolist()
+    return pa.array([joined[a : b - 1] for a, b in zip(bounds, bounds[1:])], pa.string())
+
+
 def classify_codes(codes: np.ndarray, classify: Callable[[str], int], dtype: type) -> np.ndarray:
     """``classify`` applied to every code point, though called only once for each distinct one."""
     present = np.zeros(int(codes.max(initial=0)) + 1, bool)
@@ -132,10 +138,5 @@ def sums_of(values: np.ndarray, sizes: np.ndarray, dtype: type = np.int64) -> np
     return sums
 
 
-def tally(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct keys in ascending order, and how often each occurs."""
-    return np.unique(keys, return_counts=True)
-
-
 def _filled(texts: pa.Array) -> pa.Array:
     return texts.cast(pa.string()).fill_null("")
