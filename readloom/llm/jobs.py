@@ -9,13 +9,68 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readloom.llm.chat_template import format_conversations, masked_texts, parse_turns
 from readloom.llm.decontamination import contamination
-from readloom.llm.frames import read_table
+from readloom.llm.deobfuscation import fit_character_model
+from readloom.llm.frames import in_fold, read_table
+from readloom.llm.katz import fit_katz_model
+from readloom.llm.language_id import fit_language_model
 from readloom.llm.line_dedup import cut_lines, repeated_lines
+from readloom.llm.packing import cut_pieces, pack_pieces
+from readloom.llm.quality import judge_quality
+from readloom.llm.reply_trees import best_paths, linear_threads
+from readloom.llm.simhash import simhash_groups
 from readloom.llm.token_files import read_token_files, write_token_files
 from readloom.llm.tokenizing import ids_crc32
+from readloom.llm.toxicity import fit_toxicity_model
 from readloom.sources.scratch import scratch_path
 
+# The documents that a model does not learn from: a number of folds, and the one held out.
+TOXICITY_FOLD = (3, 1)
+LANGUAGE_FOLD = (4, 2)
+NGRAM_FOLD = (7, 2)
+
+TOXIC_SCORE = 0.7
+SEQUENCE_TOKENS = 1024
+PACKING_END_ID = 2
+
+
+def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic once its disguises are undone, and the verdict."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*TOXICITY_FOLD)
+    labels = read_table(spark, data_dir, "labels").filter(~held_out)
+    score = fit_toxicity_model(docs, labels, fit_character_model(docs)).score("text")
+    scored = docs.select("doc_id", held_out.alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format the conversations in ``turns``, and describe the turns and loss mask read back."""
+    formatted = F.col("formatted")
+    read_back = format_conversations(best_paths(linear_threads(turns))).select(
+        F.col("tree_id").alias("conv_id"),
+        parse_turns(formatted).alias("turns"),
+        F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("trained"),
+        F.char_length(formatted).cast("long").alias("formatted_chars"),
+    )
+    lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.char_length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's nearest language, its cosine to it, and whether that is too far to trust."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_FOLD)
+    found = fit_language_model(docs.filter(~held_out)).identify("text")
+    rows = docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+    return rows.select("doc_id", "held_out", "found.*")
+
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's words that lie in 13-word passages of the benchmark, and whose they are."""
@@ -31,6 +86,12 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's counts and verdict, with at most 5% of good ones rejected per language."""
+    docs, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return judge_quality(docs, labels).drop("n_lines", "n_capitals")
+
+
 def token_files(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Write the documents' ids, each ended by id 0, and list what the files then hold."""
     path = out or scratch_path(spark)
@@ -40,6 +101,34 @@ def token_files(spark: SparkSession, data_dir: str, out: str | None = None) -> D
     )
 
 
+def simhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint, and the first document that steps of two bits lead to."""
+    groups = simhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, radius=2)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of each piece of each document in sequences of at most 1,024 tokens."""
+    docs = read_table(spark, data_dir, "documents")
+    pieces = cut_pieces(docs, SEQUENCE_TOKENS, PACKING_END_ID, with_ids=False)
+    return pack_pieces(pieces, SEQUENCE_TOKENS)
+
+
+def katz_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+    """Each document's log10 probability under a backoff model, beside an add-one baseline."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*NGRAM_FOLD)
+    model = fit_katz_model(docs.filter(~held_out), order)
+    return model.score(docs).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimates.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the long lines that three or more of them share."""
     docs = read_table(spark, data_dir, "documents")
