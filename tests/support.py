@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -47,11 +49,9 @@ def write_tables(folder: Path, part: str = "part-0", **tables: Iterable) -> str:
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for each table in a data folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        path = Path(data_dir, f"{name}.parquet")
-        if path.exists():
-            files = path / "*.parquet" if path.is_dir() else path
-            connection.read_parquet(str(files)).create_view(name)
+    for path in Path(data_dir).glob("*.parquet"):
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
@@ -104,6 +104,43 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
     assert_same_rows(in_order(result), expected.fetchall())
 
 
+def rows_scanned(collected: DataFrame) -> int:
+    """The rows that the file scans produced when a result was collected."""
+
+    def scanned(node) -> int:
+        kind = node.getClass().getSimpleName()
+        if kind == "FileSourceScanExec":
+            return node.metrics().apply("numOutputRows").value()
+        if kind == "AdaptiveSparkPlanExec":
+            return scanned(node.executedPlan())
+        if kind.endswith("QueryStageExec"):
+            return scanned(node.plan())
+        return sum(scanned(node.children().apply(n)) for n in range(node.children().size()))
+
+    return scanned(collected._jdf.queryExecution().executedPlan())
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Counter]:
+    """Count the ``jobs`` of a block, and the rows that they ``read``, ``shuffled`` and ``wrote``."""
+    context, tag, work = spark.sparkContext, uuid4().hex, Counter()
+    context.addJobTag(tag)
+    try:
+        yield work
+    finally:
+        context.removeJobTag(tag)
+    core = context._jsc.sc()
+    core.listenerBus().waitUntilEmpty()
+    jobs = list(core.statusTracker().getJobIdsForTag(tag))
+    work["jobs"] = len(jobs)
+    for stage in {s for job in jobs for s in context.statusTracker().getJobInfo(job).stageIds}:
+        if context.statusTracker().getStageInfo(stage):
+            totals = core.statusStore().lastStageAttempt(stage)
+            work["read"] += totals.inputRecords()
+            work["shuffled"] += totals.shuffleWriteRecords()
+            work["wrote"] += totals.outputRecords()
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""
