@@ -46,7 +46,7 @@ class Encoder:
         data, bounds = raw_bytes(texts)
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_word:
-            cuts[: len(data)] = _word_starts(data)
+            cuts[: len(data)] = _word_starts(data, bounds)
             # An added token is matched before words are split, so its text stays whole.
             for token in self._tokenizer.get_added_tokens_decoder().values():
                 holders = pc.match_substring_regex(texts, rf"\Q{token.content}\E")
@@ -133,10 +133,12 @@ def _splits_at_words(definition: dict) -> bool:
     )
 
 
-def _word_starts(data: np.ndarray) -> np.ndarray:
+def _word_starts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """Bytes at which the byte-level pattern begins a new word, whatever surrounds them."""
     starts = np.zeros(len(data), bool)
     kinds = _BYTE_KINDS[data]
+    # The end of a text must not be judged by the beginning of the next.
+    kinds[bounds[bounds < len(data)]] = _MAYBE_SPACE
     starts[:-1] = ((data[:-1] == 0x20) | (data[:-1] == 0x0A)) & (kinds[1:] != _MAYBE_SPACE)
     starts[1:] |= (kinds[:-1] == _LETTER) & (kinds[1:] == _PUNCTUATION)
     starts[1:] |= (data[:-1] == 0x0A) & (kinds[1:] != _MAYBE_SPACE)
