@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.algorithms.contraction import final_groups, follow_merges
-from readloom.sources.scratch import pin, pin_counted
+from readloom.sources.scratch import pin, pin_counted, release
 
 
 def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
@@ -23,7 +23,9 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     links, remaining = _simplify(links)
     while remaining:
         levels.append(_choose_leaders(links, seed=len(levels)))
-        links, remaining = _simplify(follow_merges(links, levels[-1], "a", "b"))
+        before = links
+        links, remaining = _simplify(follow_merges(before, levels[-1], "a", "b"))
+        release(before)
     return final_groups(nodes, levels)
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions.frames import attach, union_all
-from readloom.sources.scratch import pin_measured
+from readloom.sources.scratch import pin_measured, release
 
 DAMPING = 0.85
 
@@ -43,14 +43,18 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.01) -> Dat
     ranks = nodes.select("node", F.lit(1.0).alias("rank"))
     if not total:
         return ranks
+    stored = ranks
     for passes in count(1):
         ranks, mean, error = _pin_with_error(_run_pass(links, ranks), total)
+        release(stored)
+        stored = ranks
         if error <= tolerance:
             break
         if passes % _PASSES_PER_EXTRAPOLATION == 0:
             decay = DAMPING**_STEPS_PER_PASS
             ahead = (F.col("rank") - decay * F.col("initial")) / (1 - decay)
             ranks = ranks.withColumn("rank", ahead)
+    release(links)
     return ranks.select("node", (F.col("rank") / mean).alias("rank"))
 
 

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from readloom.sources.files import Folder
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _own_folders: dict[str, str] = {}
+_pinned_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 
 
@@ -31,7 +33,17 @@ def pin(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     spark = reader or frame.sparkSession
     path = scratch_path(spark)
     frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    pinned = spark.read.schema(frame.schema).parquet(path)
+    _pinned_paths[pinned] = path
+    return pinned
+
+
+def release(*frames: DataFrame) -> None:
+    """Remove the files of frames that ``pin`` returned. Any other frame is left alone."""
+    for frame in frames:
+        if path := _pinned_paths.pop(frame, None):
+            folder = Folder(frame.sparkSession, path)
+            folder.file_system.delete(folder.path, True)
 
 
 def pin_measured(frame: DataFrame, *measures: Column) -> tuple:

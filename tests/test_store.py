@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from readloom.sources import store as store_module
 from readloom.sources.files import Folder
-from readloom.sources.scratch import pin, pin_counted, scratch_path, scratch_scope
+from readloom.sources.scratch import pin, pin_counted, release, scratch_path, scratch_scope
 from readloom.sources.store import REMOVED, Append, Replace, TableStore, Upsert
 from tests.support import frame, rows_of
 
@@ -88,6 +88,14 @@ def test_pinned_tables_lie_in_the_shared_folder_until_their_scope_ends(spark):
     assert kept.count() == 3
 
 
+def test_only_pinned_tables_can_be_released(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "own"))
+    own, pinned = spark.read.parquet(str(tmp_path / "own")), pin(spark.range(3))
+    folder = Folder(spark, pinned.inputFiles()[0].rpartition("/")[0])
+    release(own, pinned, pinned)
+    assert own.count() == 3 and folder.names() == []
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
