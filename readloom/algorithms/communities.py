@@ -8,23 +8,22 @@ much-followed accounts from drawing everyone into one community.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.algorithms.contraction import final_groups, follow_merges
-from readloom.sources.scratch import pin, pin_counted, pin_measured
+from readloom.sources.scratch import pin, pin_counted, pin_measured, release
 
 
-def modular_communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.04) -> DataFrame:
+def modular_communities(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Every ``node`` with the ``smallest`` node of its community and the community's ``size``.
 
     ``links`` holds each undirected link once, between different nodes ``a`` and ``b``. Merging
-    ends with the first pass that raises modularity by no more than the share ``min_gain`` of its
-    value, and that pass is undone if it lowered it. The gain is relative because in a dense graph
-    the first passes gain very little.
+    goes on as long as a pass raises modularity at all, since in a dense cluster the first passes
+    gain very little. The pass that does not is undone.
     """
-    if min_gain <= 0:
-        raise ValueError(f"min_gain must be above 0, not {min_gain}")
     links, total = pin_counted(links.select("a", "b", F.lit(1).cast("long").alias("weight")))
     if not total:
         return final_groups(nodes, [])
@@ -33,24 +32,30 @@ def modular_communities(nodes: DataFrame, links: DataFrame, min_gain: float = 0.
     levels = []
     while True:
         merges = _choose_merges(links, volumes, ends)
+        spent = links, volumes
         links = _contract(links, merges)
         volumes, modularity = _measure(links, ends)
-        if modularity > best:
-            levels.append(merges)
-        if modularity <= best + min_gain * abs(best):
+        release(*spent)
+        if modularity <= best:
+            release(links, volumes, merges)
             return final_groups(nodes, levels)
+        levels.append(merges)
         best = modularity
 
 
-def _measure(links: DataFrame, ends: int) -> tuple[DataFrame, float]:
-    """Each community's link ends, as ``volume``, and the modularity of the whole split."""
+def _measure(links: DataFrame, ends: int) -> tuple[DataFrame, Decimal]:
+    """Each community's link ends, as ``volume``, and the modularity times ``ends`` squared.
+
+    That is a whole number, so rounding can neither hide a gain nor feign one.
+    """
     inside = F.when(F.col("a") == F.col("b"), F.col("weight")).otherwise(0)
     volumes = (
         links.withColumn("node", F.explode(F.array("a", "b")))
         .groupBy("node")
         .agg(F.sum("weight").alias("volume"), F.sum(inside).alias("inside"))
     )
-    return pin_measured(volumes, F.sum(F.col("inside") / ends - (F.col("volume") / ends) ** 2))
+    within, volume = (F.col(name).cast("decimal(18)") for name in ("inside", "volume"))
+    return pin_measured(volumes, F.sum(within * ends - volume * volume))
 
 
 def _choose_merges(links: DataFrame, volumes: DataFrame, ends: int) -> DataFrame:
