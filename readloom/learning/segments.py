@@ -3,49 +3,44 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from readloom.algorithms.numbering import number_rows
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import distinct_elements
 from readloom.operators import facts
-from readloom.sources.scratch import pin_measured
-
-# The most dimensions that a profile has. Any further genres share them, by hash.
-MAX_DIMENSIONS = 256
-
-
-def _genre_dimensions(books: DataFrame) -> tuple[Column, int]:
-    """An expression for the dimension of a ``genre``, and the number of dimensions."""
-    genres = facts.by_genre(books).groupBy("genre").count().orderBy(F.desc("count"), "genre")
-    common = [row.genre for row in genres.take(MAX_DIMENSIONS)] or [""]
-    position = F.array_position(F.lit(common), F.col("genre"))
-    shared = F.pmod(F.xxhash64("genre"), F.lit(len(common)))
-    return F.when(position > 0, position - 1).otherwise(shared).cast("int"), len(common)
+from readloom.sources.scratch import pin_counted, pin_measured
 
 
 def taste_profiles(read: DataFrame, books: DataFrame, min_books: int) -> DataFrame:
-    """For each user with ``min_books`` tagged books, their genres' shares as ``features``."""
-    dimension, dimensions = _genre_dimensions(books)
+    """For each user with ``min_books`` tagged books, their genres' shares as sparse ``features``."""
+    known = facts.by_genre(books).select("genre", F.lit(0).alias("catalogue")).distinct()
+    numbered, dimensions = pin_counted(number_rows(known, "catalogue", ["genre"], "number"))
     genres = F.posexplode(distinct_elements("genres")).alias("position", "genre")
-    tags = books.select("isbn", genres).select("isbn", "position", dimension.alias("dimension"))
-    shares = F.transform(
-        F.sequence(F.lit(0), F.lit(dimensions - 1)),
-        lambda index: F.coalesce(F.try_element_at("counts", index), F.lit(0)) / F.col("all_tags"),
+    tags = books.select("isbn", genres).join(numbered, "genre")
+    # No function makes a sparse vector, but one can be read from the fields in which it is stored.
+    stored = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(dimensions).alias("size"),
+        F.col("counts.dimension").alias("indices"),
+        F.transform("counts.tags", lambda count: count / F.col("all_tags")).alias("values"),
     )
+    vector = F.from_json(F.to_json(F.struct(stored.alias("it"))), StructType().add("it", VectorUDT()))
     return (
         read.join(tags, "isbn")
-        .groupBy("user_id", "dimension")
+        .groupBy("user_id", (F.col("number") - 1).alias("dimension"))
         .agg(F.count("*").alias("tags"), F.count_if(F.col("position") == 0).alias("books"))
         .groupBy("user_id")
         .agg(
             F.sum("books").alias("books_read"),
             F.sum("tags").alias("all_tags"),
-            F.map_from_entries(F.collect_list(F.struct("dimension", "tags"))).alias("counts"),
+            F.sort_array(F.collect_list(F.struct("dimension", "tags"))).alias("counts"),
         )
         .filter(F.col("books_read") >= min_books)
-        .select("user_id", "books_read", array_to_vector(shares).alias("features"))
+        .select("user_id", "books_read", vector["it"].alias("features"))
     )
 
 
