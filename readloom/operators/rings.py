@@ -1,13 +1,16 @@
 """Finding connected users who together inflate one author's ratings.
 
-A *booster* has given an author's books nothing but top ratings. They are *persistent* if they did
-so repeatedly, and not only for the author's most rated book. Two boosters of one author are linked
-if one follows the other and at least one is persistent, so that a bestseller's many admirers stay
-apart. A ring is a connected group of boosters whose ratings stand out from everyone else's.
+A *booster* rates an author's books, all of them taken together, well above the mean of everyone
+else. They are *persistent* if they did so repeatedly, be it on one book or on several. Two boosters
+of one author are linked if one follows the other and at least one is persistent, so that a
+bestseller's many one-time admirers stay apart. A ring is a connected group of boosters whose
+ratings stand out from the outsiders' by more than chance would give.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +21,7 @@ from readloom.functions.frames import attach
 from readloom.labels import HIGHEST_RATING
 from readloom.operators import facts
 from readloom.operators.catalog import split_author_books
-from readloom.sources.scratch import pin
+from readloom.sources.scratch import pin, pin_measured
 
 PERSISTENT_RATINGS = 2
 
@@ -35,43 +38,54 @@ def review_rings(
     users: DataFrame,
     min_members: int = 3,
     min_inflation: float = 0.75,
+    min_deviations: float = 3.5,
 ) -> DataFrame:
     """One row per member of each suspected ring, with the evidence against the ring.
 
-    A group is reported if it has ``min_members``, of whom two are persistent, averages
-    ``PERSISTENT_RATINGS`` per member, and rates the author at least ``min_inflation`` above
-    the ``outside_rating``. ``ring_id`` is its smallest user id, and unique per author.
+    A group is reported if it has ``min_members``, of whom two are persistent, and averages
+    ``PERSISTENT_RATINGS`` per member. Its mean must exceed the ``outside_rating`` by
+    ``min_inflation``, and by ``min_deviations`` standard errors. ``ring_id`` is its smallest user
+    id, and unique per author.
     """
     require_positive(min_members=min_members)
-    rated = pin(
+    rating = F.col("rating")
+    rated, count, stars, squares = pin_measured(
         facts.usable_ratings(posts)
         .groupBy("user_id", "isbn")
-        .agg(F.count("*").alias("ratings"), F.sum("rating").alias("stars"))
+        .agg(
+            F.count("*").alias("ratings"),
+            F.sum(rating).alias("stars"),
+            F.sum(rating * rating).alias("squares"),
+        ),
+        *map(F.sum, ("ratings", "stars", "squares")),
+    )
+    mean, deviation = (stars / count, math.sqrt(squares * count - stars**2) / count) if count else (0, 0)
+    per_book = rated.groupBy("isbn").agg(*_sums())
+    per_author = attach(facts.author_books(users), per_book, "isbn").groupBy("author_id").agg(
+        (F.sum("ratings") + PRIOR_RATINGS).alias("all_ratings"),
+        (F.sum("stars") + PRIOR_RATINGS * mean).alias("all_stars"),
     )
-    boosters, links = _linked_boosters(rated, follows, users)
+    per_author = pin(per_author)
+    boosters, links = _linked_boosters(rated, per_author, follows, users, min_inflation)
     groups = connected_components(boosters, links).filter(F.col("size") >= min_members)
     members = pin(boosters.join(groups, "node"))
 
-    per_book = rated.groupBy("isbn").agg(*_sums())
-    per_author = attach(facts.author_books(users), per_book, "isbn").groupBy("author_id")
-    prior_stars = PRIOR_RATINGS * rated.agg(F.sum("stars") / F.sum("ratings")).scalar()
-    outside_stars = F.col("stars") - F.col("ring_ratings") * HIGHEST_RATING + prior_stars
-    outside_ratings = F.col("ratings") - F.col("ring_ratings") + PRIOR_RATINGS
     evidence = ["ring_size", "ring_ratings", "outside_rating", "inflation"]
+    least = F.greatest(F.lit(min_inflation), min_deviations * deviation / F.sqrt("ratings"))
     rings = (
         members.groupBy("author_id", "smallest")
         .agg(
             F.min("user_id").alias("ring_id"),
             F.count("*").alias("ring_size"),
-            F.sum("ratings").alias("ring_ratings"),
-            F.count_if("is_persistent").alias("persistent_members"),
+            F.count_if(_is_persistent()).alias("persistent_members"),
+            *_sums(),
         )
         .filter(F.col("persistent_members") >= 2)
-        .filter(F.col("ring_ratings") >= PERSISTENT_RATINGS * F.col("ring_size"))
-        .transform(attach, per_author.agg(*_sums()), "author_id")
-        .withColumn("outside_rating", outside_stars / outside_ratings)
-        .withColumn("inflation", HIGHEST_RATING - F.col("outside_rating"))
-        .filter(F.col("inflation") >= min_inflation)
+        .filter(F.col("ratings") >= PERSISTENT_RATINGS * F.col("ring_size"))
+        .transform(attach, per_author, "author_id")
+        .withColumns({"ring_ratings": F.col("ratings"), "outside_rating": _outside_rating()})
+        .withColumn("inflation", _excess())
+        .filter(F.col("inflation") >= least)
         .select("smallest", "ring_id", *evidence)
     )
     return attach(members, rings, "smallest").select(
@@ -83,38 +97,59 @@ def _sums() -> list[Column]:
     return [F.sum("ratings").alias("ratings"), F.sum("stars").alias("stars")]
 
 
+def _is_persistent() -> Column:
+    return F.col("ratings") >= PERSISTENT_RATINGS
+
+
+def _outside_rating() -> Column:
+    """An author's mean without the ``ratings`` and ``stars`` of the user or group at hand."""
+    return (F.col("all_stars") - F.col("stars")) / (F.col("all_ratings") - F.col("ratings"))
+
+
+def _excess() -> Column:
+    return F.try_divide("stars", "ratings") - _outside_rating()
+
+
 def _linked_boosters(
-    rated: DataFrame, follows: DataFrame, users: DataFrame
+    rated: DataFrame, per_author: DataFrame, follows: DataFrame, users: DataFrame, min_excess: float
 ) -> tuple[DataFrame, DataFrame]:
-    """Boosters, each a ``node``, and their links, sought from the few persistent ones outwards."""
+    """Boosters, each a ``node``, and their links, sought from the few persistent ones outwards.
+
+    Whoever is persistent has rated a book other than the author's most rated one, or that one
+    repeatedly. So its one-time raters are only looked up, however many authors it has.
+    """
     leading, others = split_author_books(users, rated)
     on_others = pin(others.join(rated, "isbn").groupBy(*_PAIR).agg(*_sums()))
-    on_book = rated.withColumnsRenamed({"ratings": "lead_ratings", "stars": "lead_stars"})
+    on_book = rated.select("user_id", "isbn", "ratings", "stars")
+    on_book = on_book.withColumnsRenamed({"ratings": "lead_ratings", "stars": "lead_stars"})
+    # Where accomplices have lifted the mean near the top, half of what is left has to do.
+    enough = F.least(F.lit(min_excess), (HIGHEST_RATING - _outside_rating()) / 2)
 
-    def boosters_among(tallies: DataFrame) -> DataFrame:
-        ratings = or_zero("ratings") + or_zero("lead_ratings")
-        is_persistent = (or_zero("ratings") > 0) & (ratings >= PERSISTENT_RATINGS)
+    def boosters_among(pairs: DataFrame) -> DataFrame:
+        totals = [(or_zero(name) + or_zero(f"lead_{name}")).alias(name) for name in ("ratings", "stars")]
         return (
-            tallies.join(leading, "author_id")
+            pairs.distinct()
+            .join(on_others, _PAIR, "left")
+            .join(leading, "author_id")
             .join(on_book, ["user_id", "isbn"], "left")
-            .filter(or_zero("stars") + or_zero("lead_stars") == ratings * HIGHEST_RATING)
-            .filter(ratings > 0)
-            .select(*_PAIR, ratings.alias("ratings"), is_persistent.alias("is_persistent"))
+            .select(*_PAIR, *totals)
+            .join(per_author, "author_id")
+            .filter(_excess() >= enough)
+            .select(*_PAIR, "ratings", "stars")
         )
 
     follows = follows.select("follower_id", "followed_id")
     acquainted = follows.toDF("user_id", "other").unionByName(follows.toDF("other", "user_id"))
-    admirers = rated.filter(F.col("stars") == F.col("ratings") * HIGHEST_RATING)
-    acquainted = attach(acquainted, admirers.select("user_id").distinct().toDF("other"), "other")
+    acquainted = attach(acquainted, rated.select("user_id").distinct().toDF("other"), "other")
+    repeaters = leading.join(rated.filter(_is_persistent()), "isbn")
     contacts = pin(
-        boosters_among(on_others)
-        .filter("is_persistent")
+        boosters_among(on_others.select(*_PAIR).union(repeaters.select(*_PAIR)))
+        .filter(_is_persistent())
         .join(acquainted, "user_id")
         .select("author_id", F.col("user_id").alias("user_a"), F.col("other").alias("user_b"))
     )
     people = contacts.select("author_id", F.explode(F.array("user_a", "user_b")).alias("user_id"))
-    boosters = boosters_among(people.distinct().join(on_others, _PAIR, "left"))
-    boosters = pin(boosters.withColumn("node", F.monotonically_increasing_id()))
+    boosters = pin(boosters_among(people).withColumn("node", F.monotonically_increasing_id()))
     for end in ("a", "b"):
         nodes = boosters.select(*_PAIR, "node").toDF("author_id", f"user_{end}", end)
         contacts = contacts.join(nodes, ["author_id", f"user_{end}"])
