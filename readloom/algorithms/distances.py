@@ -1,46 +1,91 @@
-"""Breadth-first search towards many targets at once."""
+"""Shortest paths towards many targets at once.
 
-from __future__ import annotations
+A node with one successor has no choice of route, so chains of such nodes are first contracted by
+pointer doubling, in a logarithmic number of passes. The search then runs over the other nodes, on
+edges that have a length, and takes several steps for each table that it writes.
+"""
 
-from itertools import count
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.functions.frames import union_all
-from readloom.sources.scratch import pin, pin_counted
+from readloom.functions.columns import or_zero
+from readloom.functions.frames import attach, union_all
+from readloom.sources.scratch import pin, pin_measured, release
 
-_LEVELS_PER_PRUNING = 3
-
-# The levels found are gathered into one table this often, which keeps the final plan small.
-_MAX_TABLES = 32
+_STEPS_PER_PASS = 4
 
 
 def nearest_targets(targets: DataFrame, edges: DataFrame) -> DataFrame:
     """Each ``node`` that can reach a target, with the ``hops`` to its nearest ``target``.
 
     ``targets`` holds distinct ``node`` values, and ``edges`` lead from ``src`` to ``dst``. The
-    smallest target wins a tie. Each level joins only the nodes found by the level before, and the
-    edges that leave found nodes are dropped as the search goes on.
+    smallest target wins a tie.
+    """
+    edges = pin(edges.select(F.col("src").alias("node"), "dst").join(targets, "node", "left_anti"))
+    chains = _contract_chains(edges)
+    forks = edges.join(chains, "node", "left_anti").withColumn("length", F.lit(1))
+    forks = pin(_skip_chains(forks, chains))
+    routes = targets.select(
+        "node",
+        F.struct(F.lit(0).alias("hops"), F.col("node").alias("target")).alias("route"),
+        F.lit(True).alias("is_new"),
+    )
+    improved = True
+    while improved:
+        before = routes
+        routes, improved = pin_measured(_search_on(before, forks), F.count_if("is_new"))
+        release(before)
+    release(edges, forks)
+    return union_all([routes, _step_back(routes, chains)]).select("node", "route.*")
+
+
+def _contract_chains(edges: DataFrame) -> DataFrame:
+    """For each node with one successor, the ``dst`` at the end of its chain and the ``length``.
+
+    A chain that runs into a cycle has no end, and keeps pointing at some node of that cycle.
     """
-    frontier = targets.select("node", F.lit(0).alias("hops"), F.col("node").alias("target"))
-    edges = edges.select(F.col("src").alias("node"), "dst")
-    pruned, recent = [], [frontier]
-    for hops in count(1):
-        if hops % _LEVELS_PER_PRUNING == 1:
-            edges = pin(edges.join(union_all(recent), "node", "left_anti"))
-            pruned, recent = pruned + recent, []
-        if len(pruned) > _MAX_TABLES:
-            pruned = [pin(union_all(pruned))]
-        reached = (
-            edges.join(frontier.select(F.col("node").alias("dst"), "target"), "dst")
-            .groupBy("node")
-            .agg(F.lit(hops).alias("hops"), F.min("target").alias("target"))
-        )
-        if recent:
-            reached = reached.join(union_all(recent), "node", "left_anti")
-        frontier, found = pin_counted(reached)
-        if not found:
-            break
-        recent.append(frontier)
-    return union_all(pruned + recent)
+    chains = (
+        edges.groupBy("node")
+        .agg(F.min("dst").alias("dst"), F.max("dst").alias("last"), F.lit(1).alias("length"))
+        .filter(F.col("dst") == F.col("last"))
+    )
+    moved = None
+    while True:
+        before, moved_before = chains, moved
+        chains, moved = pin_measured(_skip_chains(before, before), F.count_if("moved"))
+        release(before)
+        if moved in (0, moved_before):
+            return chains
+
+
+def _skip_chains(edges: DataFrame, chains: DataFrame) -> DataFrame:
+    """Lead each edge that enters a chain as far along it as is known."""
+    onward = chains.select("node", "dst", "length").toDF("dst", "end", "further")
+    return attach(edges, onward, "dst", "left").select(
+        "node",
+        F.coalesce("end", "dst").alias("dst"),
+        (F.col("length") + or_zero("further")).alias("length"),
+        F.col("end").isNotNull().alias("moved"),
+    )
+
+
+def _step_back(routes: DataFrame, edges: DataFrame) -> DataFrame:
+    """For each node with an edge to any of the ``routes``, its best route through them."""
+    longer = F.col("route").withField("hops", F.col("route.hops") + F.col("length"))
+    reached = attach(edges, routes.select(F.col("node").alias("dst"), "route"), "dst")
+    return reached.groupBy("node").agg(F.min(longer).alias("route"))
+
+
+def _search_on(routes: DataFrame, edges: DataFrame) -> DataFrame:
+    """The routes after a few more steps from the new ones. Those of the last step are new then."""
+    steps = [routes.filter("is_new")]
+    for _ in range(_STEPS_PER_PASS):
+        steps.append(_step_back(steps[-1], edges))
+    found = union_all(
+        rows.select("node", "route", F.lit(rows is steps[-1]).alias("is_new"))
+        for rows in (routes, *steps[1:])
+    )
+    best = F.min(F.struct("route", "is_new")).alias("best")
+    return found.groupBy("node").agg(best).select("node", "best.*")
