@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -40,6 +40,20 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
+def salted_join(rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+    """An inner join in which each key's ``rows`` are dealt into lots of about ``rows_per_salt``.
+
+    Adaptive execution splits a key by its input, and so misses one whose output is large. Here
+    ``others`` are repeated for each lot, and the lot is part of the join key.
+    """
+    lots = rows.groupBy(*on).agg(F.ceil(F.count("*") / rows_per_salt).alias("_lots"))
+    dealt = attach(rows, lots, on).withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), "_lots"))
+    every_salt = F.explode(F.sequence(F.lit(0), F.col("_lots") - 1))
+    repeated = attach(others, lots, on).withColumn("_salt", every_salt)
+    key = [*on, "_salt"]
+    return spread(dealt, *key).join(spread(repeated, *key), key).drop("_lots", "_salt")
+
+
 def top_k(frame: DataFrame, group: str, order: Sequence[Column | str], k: int) -> DataFrame:
     """The first ``k`` rows of each group, numbered from 1 in the column ``place``.
 
@@ -53,3 +67,11 @@ def top_k(frame: DataFrame, group: str, order: Sequence[Column | str], k: int) -
 def row_count(frame: DataFrame) -> Column:
     """The number of rows in ``frame``, as a lazy value for another frame's expressions."""
     return frame.agg(F.count("*")).scalar()
+
+
+def row_counts(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
+    """One row per frame: its name in the column ``label``, and its ``row_count``."""
+    return union_all(
+        rows.agg(F.lit(name).alias(label), F.count("*").alias("row_count"))
+        for name, rows in frames.items()
+    )
