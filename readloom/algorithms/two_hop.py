@@ -1,9 +1,10 @@
 """Exact top suggestions from paths of two steps: seeker to source, source to item.
 
 Expanding a source costs its seekers times its items. That is at most a fixed multiple of its
-rows unless both numbers are large, which makes the source a *hub*. Hubs are never expanded per
-seeker. Seekers with the same mix of hubs share one ranking of those hubs' items, and each reads
-only as far down it as can matter.
+rows unless both numbers are large, which makes the source a *hub*. Hubs are not expanded. An item
+that a seeker reaches through just one hub can place only if it is near the top of that hub's sorted
+list. Any other is offered by an ordinary source, or is shared by two of the seeker's hubs. What two
+hubs share is worked out once for all seekers, and those with the same mix of hubs share one ranking.
 """
 
 from __future__ import annotations
@@ -14,11 +15,14 @@ from pyspark.sql import functions as F
 from readloom.algorithms.numbering import count_up, number_rows
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import or_zero, set_fingerprint
-from readloom.functions.frames import spread, top_k, union_all
+from readloom.functions.frames import attach, salted_join, top_k, union_all
 from readloom.sources.scratch import pin, pin_counted
 
 HUB_SIZE = 256
 
+# A mix of more hubs than this has so many pairs that counting all their items is cheaper.
+MAX_PAIRED_HUBS = 8
+
 
 def best_suggestions(
     links: DataFrame, offers: DataFrame, known: DataFrame, places: int, hub_size: int = HUB_SIZE
@@ -37,7 +41,8 @@ def best_suggestions(
     hubs, hub_count = pin_counted(busy(links).join(busy(offers), "source"))
     if hub_count:
         direct = _count_paths(links.join(hubs, "source", "left_anti"), offers, "seeker")
-        tally = _add_hubs(direct, pin(links.join(hubs, "source")), offers, known, places)
+        hub_links, hub_offers = (pin(rows.join(hubs, "source")) for rows in (links, offers))
+        tally = _add_hubs(direct, hub_links, hub_offers, known, places)
     else:
         tally = _count_paths(links, offers, "seeker")
     unknown = tally.join(known, ["seeker", "item"], "left_anti")
@@ -46,28 +51,56 @@ def best_suggestions(
 
 
 def _count_paths(links: DataFrame, offers: DataFrame, start: str) -> DataFrame:
-    paths = spread(links, start, "source").join(offers, "source")
+    paths = salted_join(links.select(start, "source"), offers, ["source"], HUB_SIZE)
     return paths.groupBy(start, "item").agg(F.count("*").alias("sources"))
 
 
 def _add_hubs(
-    direct: DataFrame, hub_links: DataFrame, offers: DataFrame, known: DataFrame, places: int
+    direct: DataFrame, links: DataFrame, offers: DataFrame, known: DataFrame, places: int
 ) -> DataFrame:
     """Full counts for the ``direct`` items, and for those of the hubs' items that could place."""
-    mixes = pin(hub_links.groupBy("seeker").agg(set_fingerprint("source").alias("mix")))
-    mix_links = mixes.groupBy("mix").agg(F.min("seeker").alias("seeker")).join(hub_links, "seeker")
-    tally = pin(_count_paths(mix_links, offers, "mix").withColumnRenamed("sources", "hubs"))
-    ranking = number_rows(tally, "mix", [F.desc("hubs"), "item"], "rank")
-
-    # An item further down is beaten by at least ``places`` items that the seeker does not know.
-    depths = mixes.join(known.groupBy("seeker").count(), "seeker", "left").select(
-        "seeker", "mix", (or_zero("count") + places).alias("depth")
+    # An item further down a list is beaten by ``places`` items that the seeker does not know.
+    seekers = pin(
+        links.groupBy("seeker")
+        .agg(set_fingerprint("source").alias("mix"), F.count("*").alias("width"))
+        .join(known.groupBy("seeker").count(), "seeker", "left")
+        .select("seeker", "mix", "width", (or_zero("count") + places).alias("depth"))
+    )
+    mixes = seekers.groupBy("mix", "width").agg(F.min("seeker").alias("seeker")).join(links, "seeker")
+    shared = _shared_items(pin(mixes), offers)
+    lists = offers.withColumn("hubs", F.lit(1))
+    boosts = (
+        direct.join(links, "seeker")
+        .join(offers, ["source", "item"], "left_semi")
+        .groupBy("seeker", "item")
+        .agg(F.count("*").alias("hubs"))
     )
-    leading = count_up(depths, "depth", "rank").join(ranking, ["mix", "rank"])
-    boosted = direct.join(mixes, "seeker", "left").join(tally, ["mix", "item"], "left")
+    leading = [_read_down(seekers, shared, "mix"), _read_down(seekers.join(links, "seeker"), lists, "source")]
     return (
-        union_all([boosted, leading])
+        union_all([direct, boosts, *leading])
         .groupBy("seeker", "item")
         .agg(F.max("sources").alias("direct"), F.max("hubs").alias("hubs"))
         .select("seeker", "item", (or_zero("direct") + or_zero("hubs")).alias("sources"))
     )
+
+
+def _shared_items(mixes: DataFrame, offers: DataFrame) -> DataFrame:
+    """Per ``mix``, each ``item`` that two or more of its ``hubs`` offer."""
+    is_paired = F.col("width") <= MAX_PAIRED_HUBS
+    narrow = mixes.filter(is_paired).select("mix", "source")
+    pairs = narrow.join(narrow.toDF("mix", "partner"), "mix").filter("source < partner")
+    common = salted_join(pairs.select("source", "partner").distinct(), offers, ["source"], HUB_SIZE)
+    common = common.join(offers.withColumnRenamed("source", "partner"), ["partner", "item"], "left_semi")
+    # An item of h hubs is found in h (h - 1) / 2 pairs.
+    hubs = F.ceil(F.sqrt(2 * F.count("*"))).alias("hubs")
+    paired = salted_join(pairs, common, ["source", "partner"], HUB_SIZE).groupBy("mix", "item").agg(hubs)
+    return paired.union(_count_paths(mixes.filter(~is_paired), offers, "mix").filter("sources > 1"))
+
+
+def _read_down(seekers: DataFrame, lists: DataFrame, on: str) -> DataFrame:
+    """For each seeker, the first ``depth`` items of the list that the column ``on`` names."""
+    ranked = pin(number_rows(lists, on, [F.desc("hubs"), "item"], "rank"))
+    wanted = attach(seekers, ranked.groupBy(on).count(), on)
+    wanted = wanted.select("seeker", on, F.least("depth", "count").alias("depth"))
+    found = salted_join(count_up(wanted, "depth", "rank"), ranked, [on, "rank"], HUB_SIZE**2)
+    return found.select("seeker", "item", "hubs")

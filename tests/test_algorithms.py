@@ -16,12 +16,12 @@ from readloom.algorithms.communities import modular_communities
 from readloom.algorithms.components import connected_components
 from readloom.algorithms.distances import nearest_targets
 from readloom.algorithms.numbering import count_up, number_rows
-from readloom.algorithms.overlap import shared_baskets
+from readloom.algorithms.overlap import nearest_items, shared_baskets
 from readloom.algorithms.pagerank import DAMPING, pagerank
 from readloom.algorithms.similar_sets import similar_sets
 from readloom.algorithms.two_hop import best_suggestions
 from readloom.plans import community, sql
-from tests.support import assert_same_rows, duck, frame, rows_of, settings
+from tests.support import assert_same_rows, duck, frame, rows_of, settings, work_done
 
 
 def two_columns(spark, first, second, rows):
@@ -77,6 +77,31 @@ def test_shared_baskets_are_exact_with_giants_and_copies(spark, min_shared, tile
     )
 
 
+@pytest.mark.side_by_side
+def test_nearest_items_are_exact_among_twins(spark):
+    dice = random.Random(8)
+    kinds = [frozenset(dice.sample(range(9), dice.randint(1, 6))) for _ in range(40)]
+    holders = {item: dice.choice(kinds[: dice.choice([4, 40])]) for item in range(150)}
+    expected = []
+    for item, own in holders.items():
+        others = [(o, len(own & b), len(own & b) / len(own | b)) for o, b in holders.items() if o != item]
+        best = sorted((row for row in others if row[1] >= 2), key=lambda row: -row[2])[:5]
+        expected += [(item, place, *row) for place, row in enumerate(best, start=1)]
+    members = two_columns(spark, "item", "basket", flatten(holders))
+    assert_same_rows(rows_of(nearest_items(members, min_shared=2, places=5)), expected)
+
+
+@pytest.mark.side_by_side
+def test_twice_the_books_of_three_readers_take_about_twice_the_shuffle(spark):
+    shuffled = []
+    for books in (2000, 4000):
+        members = two_columns(spark, "basket", "item", flatten(dict.fromkeys(range(3), range(books))))
+        with work_done(spark) as work:
+            assert nearest_items(members, min_shared=3, places=10).count() == 10 * books
+        shuffled.append(work["shuffled"])
+    assert 0 < shuffled[1] < min(2.2 * shuffled[0], 100_000)
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(("threshold", "min_size"), [("0.6", 10), ("0.25", 1), ("1", 1)])
 def test_no_similar_pair_is_missed(spark, threshold, min_size):
@@ -104,7 +129,7 @@ def test_suggestions_through_hubs_are_exact(spark, hub_size):
     links = {
         seeker: dice.sample(range(4), seeker % 4) + dice.sample(range(4, 32), seeker % 5)
         for seeker in range(60)
-    }
+    } | {60: list(range(25))}
     known = {seeker: dice.sample(range(50), dice.choice([0, 3, 30, 48])) for seeker in links}
     expected = []
     for seeker, sources in links.items():
@@ -121,6 +146,23 @@ def test_suggestions_through_hubs_are_exact(spark, hub_size):
     assert_same_rows(rows_of(found), expected)
 
 
+@pytest.mark.side_by_side
+def test_many_mixes_of_hubs_are_not_expanded(spark):
+    dice = random.Random(9)
+    links = flatten({seeker: dice.sample(range(40), 5) for seeker in range(3000)})
+    offers = flatten({hub: dice.sample(range(12_000), 300) for hub in range(40)})
+    with work_done(spark) as work:
+        found = best_suggestions(
+            two_columns(spark, "seeker", "source", links),
+            two_columns(spark, "source", "item", offers),
+            two_columns(spark, "seeker", "item", []),
+            places=5,
+        )
+        assert found.count() == 3000 * 5
+    paths = 3000 * 5 * 300
+    assert 0 < work["wrote"] < paths / 5 and work["shuffled"] < paths / 2
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("length", [12, 400, 5000])
 def test_components_of_a_chain_a_star_and_loners(spark, length):
@@ -143,6 +185,32 @@ def test_the_search_follows_direction_and_prefers_the_smaller_target(spark):
     assert rows_of(found) == [(1, 0, 1), (2, 0, 2), *chain]
 
 
+@pytest.mark.side_by_side
+def test_distances_match_a_plain_search_where_chains_fork_and_loop(spark):
+    dice = random.Random(7)
+    edges = [
+        (node, (node + dice.randint(-3, 6)) % 500)
+        for node in range(500)
+        for _ in range(dice.choice([0, 1, 1, 1, 1, 2, 2, 3]))
+    ]
+    level = {node: node for node in range(0, 500, 40)}
+    targets, expected = node_frame(spark, level), {}
+    for hops in range(500):
+        expected |= {node: (node, hops, target) for node, target in level.items()}
+        reached = [(level[b], a) for a, b in edges if b in level and a not in expected]
+        level = {node: target for target, node in sorted(reached, reverse=True)}
+    found = nearest_targets(targets, two_columns(spark, "src", "dst", edges))
+    assert_same_rows(rows_of(found), expected.values())
+
+
+@pytest.mark.side_by_side
+def test_a_long_chain_takes_far_fewer_jobs_than_hops(spark):
+    chain = two_columns(spark, "src", "dst", pairwise(range(1000, -1, -1)))
+    with work_done(spark) as work:
+        found = rows_of(nearest_targets(node_frame(spark, [0]), chain))
+    assert found == [(node, node, 0) for node in range(1001)] and work["jobs"] < 80
+
+
 def exact_pagerank(nodes, edges):
     index = {node: position for position, node in enumerate(nodes)}
     src, dst = (np.array([index[edge[end]] for edge in edges], int) for end in (0, 1))
@@ -230,3 +298,15 @@ def test_communities_emerge_from_dense_and_from_thin_graphs(spark, make_links):
     links = make_links()
     found = modular_communities(node_frame(spark, range(1500)), two_columns(spark, "a", "b", links))
     assert modularity(dict(row[:2] for row in rows_of(found)), links) > 0.5
+
+
+@pytest.mark.side_by_side
+def test_dense_clusters_are_merged_although_many_pairs_dwarf_their_first_gains(spark):
+    dice = random.Random(6)
+    offsets = dice.sample(range(1, 500), 50)
+    links = [(c + n, c + (n + d) % 1000) for c in (0, 1000, 2000) for n in range(1000) for d in offsets]
+    links += [(node, node + 1) for node in range(3000, 303_000, 2)]
+    nodes = node_frame(spark, range(303_000))
+    found = modular_communities(nodes, two_columns(spark, "a", "b", links)).toArrow()
+    # The pairs alone give 0.5.
+    assert modularity(dict(zip(found[0].to_pylist(), found[1].to_pylist())), links) > 0.8
