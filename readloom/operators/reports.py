@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import distinct_elements, or_zero
-from readloom.functions.frames import row_count
+from readloom.functions.frames import attach, row_count
 from readloom.labels import DISCUSSION, FANTASY_CATEGORY, FAVORITES_SHELF, REVIEW
 from readloom.operators import facts
 
@@ -233,25 +233,32 @@ def most_favorited_books(
 ) -> DataFrame:
     """The books that are favourites in more than a number of bookcases, with all owners' names.
 
-    A bestseller's names are sorted and joined in separate stretches of the alphabet, and the
-    last step only strings the stretches together. The list is one value all the same, which
-    Spark limits to 2 GB; ``favorite_owners`` has the same facts as rows, at any size.
+    Titles, the threshold and the order are settled on the counts alone. A bestseller's names are
+    then joined in separate stretches of the alphabet, and strung together only in the partition
+    where the row ends up. The list is one value all the same, which Spark limits to 2 GB;
+    ``favorite_owners`` has the same facts as rows, at any size.
     """
     require_positive(more_than=more_than)
-    bookcase_total = F.sum("favorite_bookcases").alias("favorite_bookcases")
+    owners = favorite_owners(shelf_entries, bookcases, users)
+    book = ["favorite_bookcases", "isbn", "title"]
+    listed = (
+        owners.groupBy("isbn")
+        .agg(F.sum("favorite_bookcases").alias("favorite_bookcases"))
+        .filter(F.col("favorite_bookcases") > more_than)
+        .join(books, "isbn")
+    )
     names = F.array_join(F.sort_array(F.collect_list("user_name")), NAME_SEPARATOR)
     stretch = F.when(F.col("initials").isNotNull(), F.struct("initials", "names"))
-    all_names = F.array_join("stretches.names", NAME_SEPARATOR)
+    all_names = F.array_join(F.sort_array(F.collect_list(stretch))["names"], NAME_SEPARATOR)
+    order = [F.desc("favorite_bookcases"), "isbn"]
     return (
-        favorite_owners(shelf_entries, bookcases, users)
-        .groupBy("isbn", F.substring("user_name", 1, 2).alias("initials"))
-        .agg(bookcase_total, names.alias("names"))
-        .groupBy("isbn")
-        .agg(bookcase_total, F.sort_array(F.collect_list(stretch)).alias("stretches"))
-        .filter(F.col("favorite_bookcases") > more_than)
-        .withColumn("favorited_by", F.when(F.size("stretches") > 0, all_names))
-        .join(books, "isbn")
-        .orderBy(F.desc("favorite_bookcases"), "isbn")
+        attach(owners.select("isbn", "user_name"), listed.select(*book), "isbn")
+        .groupBy(*book, F.substring("user_name", 1, 2).alias("initials"))
+        .agg(names.alias("names"))
+        .repartitionByRange(*order)
+        .groupBy(*book)
+        .agg(F.when(F.count("initials") > 0, all_names).alias("favorited_by"))
+        .sortWithinPartitions(*order)
         .select("title", "favorite_bookcases", "favorited_by")
     )
 

@@ -121,6 +121,19 @@ def test_a_hot_readers_books_are_counted_by_several_tasks(spark, plan_of):
     assert "skew=true" in plan_of(total, "simple")
 
 
+def test_two_hop_paths_are_joined_on_a_salt(spark, small_data, plan_of):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(JOBS["follow_suggestions"](spark, small_data), "simple")
+    assert re.search(r"Join \[source#\w+, _salt#", plan)
+
+
+def test_the_list_of_fans_is_built_after_the_last_shuffle(spark, small_data, plan_of):
+    with settings(spark, AS_IF_LARGE):
+        plan = plan_of(JOBS["most_favorited_books"](spark, small_data), "simple")
+    last_stage = plan.partition("Exchange")[0]
+    assert "partial_collect_list" in last_stage and "Join" not in last_stage
+
+
 def test_defaults_give_way_to_the_callers_settings(spark):
     name = "spark.sql.adaptive.forceOptimizeSkewedJoin"
     with settings(spark, {name: "false"}):
