@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame
 
 from readloom.operators.relations import split_into_relations
@@ -34,11 +35,17 @@ def named_views(platform: Platform, naming: str) -> dict[str, DataFrame]:
 def run_statement(
     platform: Platform, statement: str, values: Sequence[object] = (), naming: str = "tables"
 ) -> DataFrame:
-    """Run a statement with ``values`` bound to its ``?`` markers. A value is never read as SQL.
+    """Run a query with ``values`` bound to its ``?`` markers. A value is never read as SQL.
 
-    The ``named_views`` are registered in the session first, replacing any of the same names.
+    Anything but a query raises ``ValueError``. The ``named_views`` are registered in the session
+    first, replacing any of the same names.
     """
+    parser = platform.spark._jsparkSession.sessionState().sqlParser()
+    try:
+        # In brackets, the whole text has to be one query for the parser to reach the end.
+        parser.parseQuery(f"({statement.rstrip().rstrip(';')}\n)")
+    except ParseException as fault:
+        raise ValueError(f"only queries are accepted: {fault.getMessage()}") from None
     for name, rows in named_views(platform, naming).items():
-        # Spark would let a statement insert into a view that is a bare scan of files.
-        rows.select("*").createOrReplaceTempView(name)
+        rows.createOrReplaceTempView(name)
     return platform.spark.sql(statement, args=list(values))
