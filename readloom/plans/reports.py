@@ -7,10 +7,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
+from readloom.functions.frames import row_counts
 from readloom.labels import FANTASY_CATEGORY
 from readloom.operators import reports
 from readloom.sources.platform import DataDir, Platform
-from readloom.sources.store import Replace, TableStore
+from readloom.sources.publishing import publish
+from readloom.sources.scratch import scratch_path
 
 
 def user_stats(spark: SparkSession, data_dir: DataDir) -> DataFrame:
@@ -118,13 +120,11 @@ def publish_reports(
     """Write reports, chosen by name, each to its own folder, and count the rows written.
 
     ``parameters`` holds arguments by report name. All names and arguments are checked before
-    anything is written. The new results replace the earlier ones together.
+    anything is written. Each report is a plain Parquet folder ``out/NAME``, which a rerun replaces.
     """
     parameters = parameters or {}
     unknown = sorted({*names, *parameters} - set(REPORTS))
     if unknown or not names:
         raise ValueError(f"choose reports from {', '.join(REPORTS)}; got {unknown or 'none'}")
     results = {name: REPORTS[name](spark, data_dir, **parameters.get(name, {})) for name in names}
-    store = TableStore(spark, out)
-    store.commit({name: Replace(rows) for name, rows in results.items()})
-    return store.row_counts(results, "report")
+    return row_counts(publish(spark, str(out or scratch_path(spark)), results), "report")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,5 +52,16 @@ class Folder:
             stream.write(bytearray(text.encode()))
         finally:
             stream.close()
-        if self.file_system.exists(target) or not self.file_system.rename(draft, target):
+        if self.file_system.getScheme() == "file":
+            # A local rename would overwrite a rival's file, whereas making a link fails.
+            os.link(*(self.file_system.makeQualified(path).toUri().getPath() for path in (draft, target)))
+            self.file_system.delete(draft, False)
+        else:
+            self.move(draft.getName(), name)
+
+    def move(self, name: str, new_name: str) -> None:
+        """Rename an entry, or raise ``FileExistsError`` if the new name is taken."""
+        source, target = (self._new_path(self.path, entry) for entry in (name, new_name))
+        self.file_system.mkdirs(target.getParent())
+        if self.file_system.exists(target) or not self.file_system.rename(source, target):
             raise FileExistsError(target.toString())

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
-from pyspark.errors import AnalysisException
 
-from readloom import TableStore
 from readloom.operators import lookups, reports
 from readloom.plans import lookups as lookup_jobs
 from readloom.plans import reports as report_jobs
@@ -134,18 +133,26 @@ def test_ids_and_thresholds_must_be_at_least_one(spark, empty_data, job, value):
         job(spark, empty_data, value)
 
 
-def test_publishing_again_replaces_the_chosen_reports(spark, awkward_data, tmp_path):
+def test_publishing_again_replaces_the_chosen_reports_for_any_reader(spark, awkward_data, tmp_path):
+    def published(name):
+        return spark.read.parquet(str(tmp_path / name), recursiveFileLookup=True)
+
     names = ["top_buyers", "silent_group_members"]
     report_jobs.publish_reports(spark, awkward_data, tmp_path, names)
-    assert_matches_sql(
-        TableStore(spark, tmp_path).read("top_buyers"), sql.statement("top_buyers"), awkward_data
-    )
+    report_jobs.publish_reports(spark, awkward_data, tmp_path, names[:1])
+    assert_matches_sql(published("top_buyers"), sql.statement("top_buyers"), awkward_data)
     unreachable = {"top_buyers": {"more_than": 2**60}}
     counts = report_jobs.publish_reports(spark, awkward_data, tmp_path, names[:1], unreachable)
-    store = TableStore(spark, tmp_path)
     assert rows_of(counts) == [("top_buyers", 0)]
-    assert store.read("top_buyers").isEmpty()
-    assert_matches_sql(store.read(names[1]), sql.statement(names[1]), awkward_data)
+    assert pq.read_table(tmp_path / "top_buyers").shape == (0, 4)
+    assert_matches_sql(published(names[1]), sql.statement(names[1]), awkward_data)
+
+
+def test_a_folder_that_something_else_wrote_is_not_replaced(spark, awkward_data, tmp_path):
+    (tmp_path / "top_buyers").mkdir()
+    with pytest.raises(FileExistsError, match="top_buyers"):
+        report_jobs.publish_reports(spark, awkward_data, tmp_path)
+    assert [path.name for path in tmp_path.iterdir()] == ["top_buyers"]
 
 
 @pytest.mark.parametrize(
@@ -172,10 +179,22 @@ def test_bound_values_are_only_ever_data(spark, tmp_path):
     assert (found.columns, rows_of(found)) == (["Book no."], [("A",)])
 
 
-def test_a_statement_cannot_write_to_the_tables(spark, tmp_path):
+@pytest.mark.parametrize(
+    "statement",
+    [
+        "INSERT INTO follows VALUES (3, 4)",
+        "INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT 1",
+        "WITH one AS (SELECT 1) INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT * FROM one",
+        "FROM follows INSERT OVERWRITE DIRECTORY '{}' USING parquet SELECT 1",
+        "CREATE TABLE copied USING parquet LOCATION '{}' AS SELECT 1",
+        "EXECUTE IMMEDIATE 'DROP VIEW follows'",
+    ],
+)
+def test_anything_but_a_query_is_refused(spark, tmp_path, statement):
     data = write_tables(tmp_path, follows=[(1, 2)])
-    with pytest.raises(AnalysisException):
-        lookup_jobs.parameterized_query(spark, data, "INSERT INTO follows VALUES (3, 4)", [])
+    with pytest.raises(ValueError, match="only queries"):
+        lookup_jobs.parameterized_query(spark, data, statement.format(tmp_path / "out"), [])
+    assert not (tmp_path / "out").exists()
 
 
 @pytest.mark.parametrize(
