@@ -56,9 +56,11 @@ _OPTION_READERS = {
     str | None: {"type": str},
     int: {"type": int},
     int | None: {"type": int},
+    bool: {"action": "store_true"},
     float: {"type": float},
     Decimal: {"type": Decimal},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
+    date | None: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD"},
     Sequence[str]: {"nargs": "+"},
 }
 _JSON_OPTION = {"type": _json, "metavar": "JSON|@FILE"}

@@ -26,6 +26,7 @@ from readloom.sources.scratch import pin, pin_measured
 from readloom.sources.store import REMOVED
 
 ADDED = "added"
+CHANGE_COLUMNS = ["change_id", "batch_no", *ENTRY_KEY, "added_on", *OLD_ENTRY_KEY]
 
 # A term is named by its key and by the batch that ends it, or by _OPEN if none does.
 _TERM = [*ENTRY_KEY, "term_end"]
@@ -74,9 +75,7 @@ class Replay:
         its new key was taken, before or within its batch; an update has then still removed its
         old row. Otherwise the outcome is ``added``.
         """
-        return self.claims.filter(F.col("change_id").isNotNull()).select(
-            "change_id", "batch_no", *ENTRY_KEY, "added_on", *OLD_ENTRY_KEY, "outcome"
-        )
+        return self.claims.filter(F.col("change_id").isNotNull()).select(*CHANGE_COLUMNS, "outcome")
 
     def history(self) -> DataFrame:
         """Every version of every entry, with the batches that added and removed it.
@@ -138,13 +137,12 @@ def _check(changes: DataFrame, bookcases: DataFrame, books: DataFrame) -> DataFr
         .when(F.col("has_bookcase").isNull(), "unknown_bookcase")
         .when(F.col("has_book").isNull(), "unknown_book")
     )
-    columns = ["change_id", "batch_no", *ENTRY_KEY, "added_on", *OLD_ENTRY_KEY]
     return (
-        changes.select(*columns)
+        changes.select(*CHANGE_COLUMNS)
         .distinct()
         .join(bookcases.withColumn("has_bookcase", F.lit(True)), "bookcase_id", "left")
         .join(books.withColumn("has_book", F.lit(True)), "isbn", "left")
-        .select(*columns, refusal.alias("outcome"))
+        .select(*CHANGE_COLUMNS, refusal.alias("outcome"))
     )
 
 

@@ -10,9 +10,13 @@ and cannot be derived from the shelves alone.
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from readloom.labels import READ_SHELF
 from readloom.operators import facts
 from readloom.operators.challenges import (
     count_books,
@@ -20,10 +24,10 @@ from readloom.operators.challenges import (
     reaches_goal,
     stored_completions,
 )
-from readloom.operators.changes import Replay, replay
+from readloom.operators.changes import Replay, read_requests, replay
 from readloom.sources.platform import Platform
-from readloom.sources.schemas import ENROLLMENT_KEY, ENTRY_KEY
-from readloom.sources.scratch import pin
+from readloom.sources.schemas import ENROLLMENT_KEY, ENTRY_KEY, TABLES
+from readloom.sources.scratch import pin, scratch_scope
 from readloom.sources.store import Append, TableStore, Upsert, Write
 
 SHELF_ENTRIES = "shelf_entries"
@@ -31,6 +35,9 @@ COMPLETIONS = "completions"
 NOTICES = "completion_notices"
 CHANGE_LOG = "change_log"
 
+# Completions are looked up by user, and one challenge can hold a third of them.
+COMPLETION_KEY = ["user_id", "challenge_id"]
+
 
 def current_shelves(platform: Platform, store: TableStore) -> DataFrame:
     """The store's shelves, or the platform's as long as it has none."""
@@ -52,29 +59,58 @@ def current_platform(platform: Platform, store: TableStore) -> Platform:
     return Platform(platform.spark, platform, shelf_entries=shelves, enrollments=enrollments)
 
 
-def replay_unseen(platform: Platform, store: TableStore, changes: DataFrame) -> Replay:
-    """Replay onto the stored shelves those changes whose ids are not in the change log."""
-    if CHANGE_LOG in store:
-        # With literal bounds, Parquet statistics skip the log's files from other days.
-        lowest, highest = changes.agg(F.min("change_id"), F.max("change_id")).first()
-        logged = store.read(CHANGE_LOG).filter(F.col("change_id").between(lowest, highest))
-        changes = changes.join(logged, "change_id", "left_anti")
-    return replay(current_shelves(platform, store), changes, platform.bookcases, platform.books)
+def unseen(store: TableStore, changes: DataFrame) -> DataFrame:
+    """The changes whose ids are not in the change log."""
+    if CHANGE_LOG not in store:
+        return changes
+    # With literal bounds, Parquet statistics skip the log's files from other days.
+    lowest, highest = changes.agg(F.min("change_id"), F.max("change_id")).first()
+    logged = store.read(CHANGE_LOG).filter(F.col("change_id").between(lowest, highest))
+    return changes.join(logged, "change_id", "left_anti")
+
 
+def replay_onto(platform: Platform, store: TableStore, changes: DataFrame) -> Replay:
+    """Replay changes onto the current shelves.
+
+    Of stored shelves, only the bookcases that the changes name and the others of the same owners
+    are fetched, once, for both the replay and the recount.
+    """
+    entries, bookcases = platform.shelf_entries, platform.bookcases
+    if SHELF_ENTRIES in store:
+        named = changes.select(F.explode(F.array("bookcase_id", "old_bookcase_id"))).toDF("bookcase_id")
+        owners = bookcases.join(changes, "bookcase_id", "left_semi")
+        theirs = bookcases.join(owners, "user_id", "left_semi").select("bookcase_id")
+        entries = pin(store.read_matching(SHELF_ENTRIES, pin(named.dropna().union(theirs))))
+    return replay(entries, changes, bookcases, platform.books)
 
-def shelf_writes(applied: Replay) -> dict[str, Write]:
+
+def shelf_writes(platform: Platform, applied: Replay) -> dict[str, Write]:
     """The writes that bring the stored shelves and the change log up to a replay."""
     return {
-        SHELF_ENTRIES: Upsert(applied.net_effect(), ENTRY_KEY, applied.shelf_entries),
+        SHELF_ENTRIES: Upsert(applied.net_effect(), ENTRY_KEY, platform.shelf_entries),
         CHANGE_LOG: Append(applied.outcomes()),
     }
 
 
-def completion_writes(
-    platform: Platform, store: TableStore, changes: DataFrame
-) -> dict[str, Write]:
-    """The writes that apply whole batches of changes to a ledger, to be committed together."""
-    applied = replay_unseen(platform, store, changes)
+def shelve_as_read(platform: Platform, store: TableStore, books: DataFrame, day: date) -> DataFrame:
+    """Put rows of ``bookcase_id`` and ``isbn`` on the read shelf, and recount their owners.
+
+    Each row comes back with its ``outcome``, as ``Replay.outcomes`` names it. The rows belong to no
+    feed, so they are not logged, and if all are refused nothing is committed.
+    """
+    numbered = books.select(F.monotonically_increasing_id().alias("change_id"), "bookcase_id", "isbn")
+    inserts = numbered.withColumn("shelf", F.lit(READ_SHELF))
+    requests = pin(read_requests(inserts.to(StructType.fromDDL(TABLES["shelf_changes"])), day))
+    applied = replay_onto(platform, store, requests)
+    if not applied.added_versions().isEmpty():
+        with scratch_scope(platform.spark):
+            writes = completion_writes(platform, store, applied)
+            store.commit({name: write for name, write in writes.items() if name != CHANGE_LOG})
+    return applied.outcomes()
+
+
+def completion_writes(platform: Platform, store: TableStore, applied: Replay) -> dict[str, Write]:
+    """The writes that bring a whole ledger up to a replay, to be committed together."""
     windows = enrollment_windows(platform.enrollments, platform.challenges)
     recounts = pin(
         qualifying_recounts(applied, platform.bookcases, windows)
@@ -86,13 +122,15 @@ def completion_writes(
         )
     )
     latest = recounts.select(*ENROLLMENT_KEY, F.col("last_count").alias("books_read"))
-    completions = current_completions(platform, store)
+    completions = stored_completions(platform.enrollments)
+    if COMPLETIONS in store:
+        completions = store.read_matching(COMPLETIONS, recounts.select("user_id"))
     notices = recounts.join(completions, ENROLLMENT_KEY, "left_anti").select(
         *ENROLLMENT_KEY, "batch_no", F.col("first_count").alias("books_read")
     )
     return {
-        **shelf_writes(applied),
-        COMPLETIONS: Upsert(latest, ENROLLMENT_KEY, completions),
+        **shelf_writes(platform, applied),
+        COMPLETIONS: Upsert(latest, COMPLETION_KEY, completions),
         NOTICES: Append(notices),
     }
 

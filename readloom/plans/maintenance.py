@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from readloom.functions.arguments import require_positive
 from readloom.operators import challenges, changes, facts, ledger
 from readloom.operators.ledger import CHANGE_LOG, COMPLETIONS, SHELF_ENTRIES
 from readloom.sources.platform import DataDir, Platform
@@ -19,7 +21,8 @@ ENTRY_HISTORY = "shelf_entry_history"
 def _apply_to_ledger(platform: Platform, feed: DataFrame, out: str | None) -> TableStore:
     store = TableStore(platform.spark, out)
     with scratch_scope(platform.spark):
-        store.commit(ledger.completion_writes(platform, store, feed))
+        applied = ledger.replay_onto(platform, store, ledger.unseen(store, feed))
+        store.commit(ledger.completion_writes(platform, store, applied))
     return store
 
 
@@ -36,15 +39,61 @@ def affected_users(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def add_read_books(
-    spark: SparkSession, data_dir: DataDir, out: str | None = None, today: date = date(2025, 7, 7)
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    today: date | None = None,
+    books: DataFrame | Sequence[tuple[int, str]] | None = None,
 ) -> DataFrame:
-    """Shelve the requested books as read today, refresh completions, and answer each request."""
-    platform = Platform(spark, data_dir)
-    requests = changes.read_requests(platform.shelf_changes, today)
-    log = _apply_to_ledger(platform, requests, out).read(CHANGE_LOG)
+    """Shelve the requested books as read today, refresh completions, and answer each request.
+
+    ``books`` holds rows of ``bookcase_id`` and ``isbn``. Without it, the requests are the feed's
+    inserts on the read shelf. ``today`` defaults to the current date.
+    """
+    platform, today = Platform(spark, data_dir), today or date.today()
+    if books is None:
+        requests = changes.read_requests(platform.shelf_changes, today)
+        log = _apply_to_ledger(platform, requests, out).read(CHANGE_LOG)
+        answers = log.join(requests, "change_id", "left_semi")
+    else:
+        if not isinstance(books, DataFrame):
+            books = spark.createDataFrame(books, "bookcase_id BIGINT, isbn STRING").coalesce(1)
+        answers = ledger.shelve_as_read(platform, TableStore(spark, out), books, today)
     added_on = F.when(F.col("outcome") == changes.ADDED, F.col("added_on"))
-    return log.join(requests, "change_id", "left_semi").select(
-        "change_id", "bookcase_id", "isbn", "outcome", added_on.alias("added_on")
+    return answers.select("change_id", "bookcase_id", "isbn", "outcome", added_on.alias("added_on"))
+
+
+def mark_book_read(
+    spark: SparkSession,
+    data_dir: DataDir,
+    bookcase_id: int,
+    isbn: str,
+    out: str | None = None,
+    added_on: date | None = None,
+) -> DataFrame:
+    """Shelve one book as read, and show the owner's completions before and after.
+
+    ``added_on`` defaults to the current date. A refused request raises ``ValueError`` with its
+    reason, and changes nothing.
+    """
+    require_positive(bookcase_id=bookcase_id)
+    platform, before = Platform(spark, data_dir), TableStore(spark, out)
+    answer = add_read_books(spark, platform, before.root, added_on, [(bookcase_id, isbn)]).first()
+    if answer.outcome != changes.ADDED:
+        raise ValueError(f"cannot shelve {isbn!r} in bookcase {bookcase_id}: {answer.outcome}")
+    owner = platform.bookcases.filter(F.col("bookcase_id") == bookcase_id).first().user_id
+    earlier, later = (
+        ledger.current_platform(platform, store).enrollments.filter(F.col("user_id") == owner)
+        for store in (before, TableStore(spark, before.root))
+    )
+    later = later.select("challenge_id", F.col("recorded_books").alias("books_read"))
+    return earlier.join(later, "challenge_id").select(
+        F.lit(bookcase_id).cast("long").alias("bookcase_id"),
+        F.lit(isbn).alias("isbn"),
+        F.lit(answer.added_on).alias("added_on"),
+        "challenge_id",
+        "recorded_books",
+        "books_read",
     )
 
 
@@ -74,8 +123,8 @@ def shelves_after_changes(
     if COMPLETIONS in store:
         raise ValueError(f"{store.root} holds completions, which this job would leave behind")
     with scratch_scope(spark):
-        applied = ledger.replay_unseen(platform, store, platform.shelf_changes)
-        store.commit(ledger.shelf_writes(applied))
+        applied = ledger.replay_onto(platform, store, ledger.unseen(store, platform.shelf_changes))
+        store.commit(ledger.shelf_writes(platform, applied))
     return store.read(SHELF_ENTRIES)
 
 
@@ -117,5 +166,5 @@ def upsert_completions(spark: SparkSession, data_dir: DataDir, out: str | None =
     )
     stored = ledger.current_completions(platform, store)
     merged = pin(challenges.merge_completions(stored, backfill))
-    store.commit({COMPLETIONS: Replace(merged.drop("action"))})
+    store.commit({COMPLETIONS: Replace(merged.drop("action"), ledger.COMPLETION_KEY)})
     return merged

@@ -3,22 +3,25 @@
 A write only ever adds folders. It takes effect when a small JSON file that lists them appears
 under ``_commits``, so a job that stops halfway leaves the earlier tables as they were. An append
 or upsert writes just its own rows, as a *patch* that reads apply to the table's base.
+
+The base of a table with a key is partitioned by a hash of the key's first column and sorted by the
+key, so that looking up some keys reads only their buckets, and in those only their pages.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from readloom.functions.frames import union_all
+from readloom.functions.frames import row_counts, union_all
 from readloom.sources.concurrency import run_together
 from readloom.sources.files import Folder
 from readloom.sources.scratch import scratch_path
@@ -29,11 +32,18 @@ REMOVED = "_removed"
 MAX_PATCHES = 16
 REWRITE_SHARE = 0.25
 
+# Up to this many keys are handed to the Parquet reader as a list. More are joined.
+MAX_LISTED_KEYS = 1000
+
+_BUCKET = "key_bucket"
+_ROWS_PER_PAGE = 1000
+
 
 class Replace(NamedTuple):
-    """The table becomes these rows."""
+    """The table becomes these rows, which are laid out by their ``key`` if they have one."""
 
     rows: DataFrame
+    key: Sequence[str] = ()
 
 
 class Append(NamedTuple):
@@ -70,6 +80,7 @@ class _Layout:
     key: list[str]
     base: str
     patches: list[str]
+    buckets: int = 0
 
 
 class TableStore:
@@ -101,6 +112,20 @@ class TableStore:
             raise KeyError(f"{self.root} holds no table {name!r}")
         return self._scan(self._layouts[name])
 
+    def read_matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table's rows that equal a row of ``keys``, which has the first columns of its key.
+
+        ``keys`` is read up to three times, so it should be pinned.
+        """
+        layout, first = self._layouts[name], F.col(keys.columns[0])
+        wanted = keys.select(first, _bucket_of(first, layout.buckets or 1)).distinct()
+        values, buckets = wanted.limit(MAX_LISTED_KEYS + 1).toArrow().to_pydict().values()
+        if len(values) > MAX_LISTED_KEYS:
+            buckets = [row[0] for row in wanted.select(_BUCKET).distinct().collect()]
+            return self._scan(layout, buckets).join(keys, keys.columns, "left_semi")
+        rows = self._scan(layout, buckets).filter(first.isin(values))
+        return rows if len(keys.columns) == 1 else rows.join(keys, keys.columns, "left_semi")
+
     def commit(self, writes: Mapping[str, Write], micro_batch: MicroBatch | None = None) -> None:
         """Apply the writes, by table name, as one step.
 
@@ -117,10 +142,7 @@ class TableStore:
 
     def row_counts(self, names: Iterable[str], label: str) -> DataFrame:
         """One row per named table: its name in the column ``label``, and its ``row_count``."""
-        return union_all(
-            self.read(name).agg(F.lit(name).alias(label), F.count("*").alias("row_count"))
-            for name in names
-        )
+        return row_counts({name: self.read(name) for name in names}, label)
 
     def folders(self, name: str) -> list[str]:
         """A table's base and patches. Other folders beside them hold only earlier versions."""
@@ -129,7 +151,7 @@ class TableStore:
 
     def _write(self, name: str, write: Write) -> _Layout:
         if isinstance(write, Replace):
-            return self._create(name, write.rows, key=[])
+            return self._create(name, write.rows, list(write.key))
         patch, key, initial = write if isinstance(write, Upsert) else (write.rows, [], None)
         if REMOVED not in patch.columns:
             patch = patch.withColumn(REMOVED, F.lit(False))
@@ -148,18 +170,29 @@ class TableStore:
         return replace(layout, patches=[self._save(name, self._merged_patches(layout))])
 
     def _create(self, name: str, rows: DataFrame, key: list[str]) -> _Layout:
-        return _Layout(rows.schema.jsonValue(), key, self._save(name, rows), patches=[])
-
-    def _save(self, name: str, rows: DataFrame) -> str:
+        schema = rows.schema.jsonValue()
+        if not key:
+            return _Layout(schema, key, self._save(name, rows), patches=[])
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        # Rebalancing lets adaptive execution split a bucket that a hot key has swollen.
+        placed = rows.select("*", _bucket_of(F.col(key[0]), buckets)).hint("rebalance", _BUCKET)
+        folder = self._save(name, placed.sortWithinPartitions(_BUCKET, *key), _BUCKET)
+        return _Layout(schema, key, folder, patches=[], buckets=buckets)
+
+    def _save(self, name: str, rows: DataFrame, *partitions: str) -> str:
         folder = f"{name}/{self.version + 1:012d}-{uuid4().hex[:12]}"
-        rows.write.parquet(f"{self.root}/{folder}")
+        writer = rows.write.option("parquet.page.row.count.limit", _ROWS_PER_PAGE)
+        writer.partitionBy(*partitions).parquet(f"{self.root}/{folder}")
         return folder
 
     def _open(self, schema: StructType, folder: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
 
-    def _scan(self, layout: _Layout) -> DataFrame:
-        base = self._open(StructType.fromJson(layout.schema), layout.base)
+    def _scan(self, layout: _Layout, buckets: list[int] | None = None) -> DataFrame:
+        base = self._open(StructType.fromJson(layout.schema).add(_BUCKET, "integer"), layout.base)
+        if layout.buckets and buckets is not None:
+            base = base.filter(F.col(_BUCKET).isin(sorted(set(buckets))))
+        base = base.drop(_BUCKET)
         return _patched(base, self._merged_patches(layout), layout.key) if layout.patches else base
 
     def _merged_patches(self, layout: _Layout) -> DataFrame:
@@ -175,6 +208,10 @@ class TableStore:
         return rows.select(*schema.names)
 
 
+def _bucket_of(value: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(buckets)).cast("int").alias(_BUCKET)
+
+
 def _patched(base: DataFrame | None, patch: DataFrame, key: list[str]) -> DataFrame:
     written = patch.filter(~F.col(REMOVED)).drop(REMOVED)
     if base is None:
