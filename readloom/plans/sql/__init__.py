@@ -1,4 +1,4 @@
-"""What the jobs return for their default parameters, stated in plain DuckDB SQL.
+"""What the jobs return, stated in plain DuckDB SQL.
 
 The statements favour the obvious form over the fast one, so that the tests can check the Spark
 plans against them. ``${name}`` stands for the statement in another file of this folder. A name
@@ -8,8 +8,17 @@ with a leading underscore is such a building block, and no job.
 from __future__ import annotations
 
 import re
+from datetime import date
 from importlib import resources
 
+# The arguments that a job's statement assumes, where they are not the job's defaults.
+ARGUMENTS = {
+    "add_read_books": {"today": date(2025, 7, 7)},
+    "challenge_pace": {"day": date(2025, 6, 30)},
+    "completion_notices_stream": {"end_of_feed": True},
+    "completions_stream": {"end_of_feed": True},
+}
+
 
 def job_names() -> list[str]:
     """The jobs that have a statement."""

@@ -14,23 +14,22 @@ from readloom.sources.store import TableStore
 from readloom.streaming import posts, shelves
 
 
-def _caught_up_ledger(
-    spark: SparkSession, data_dir: DataDir, out: str | None, files_per_batch: int | None
-) -> TableStore:
-    platform, store = Platform(spark, data_dir), TableStore(spark, out)
-    feed = platform.stream("shelf_changes", files_per_batch)
-    shelves.maintain_completions(feed, platform, store, complete_batches=bool(files_per_batch))
-    return store
-
-
 def completions_stream(
     spark: SparkSession,
     data_dir: DataDir,
     out: str | None = None,
     files_per_batch: int | None = None,
+    end_of_feed: bool = False,
 ) -> DataFrame:
-    """Keep shelves and challenge completions current as shelf changes arrive."""
-    return _caught_up_ledger(spark, data_dir, out, files_per_batch).read(COMPLETIONS)
+    """Keep shelves and challenge completions current as shelf changes arrive.
+
+    The newest daily batch waits for the rest of its files, unless ``end_of_feed`` says that all
+    are there.
+    """
+    platform, store = Platform(spark, data_dir), TableStore(spark, out)
+    feed = platform.stream("shelf_changes", files_per_batch)
+    shelves.maintain_completions(feed, platform, store, end_of_feed)
+    return store.read(COMPLETIONS)
 
 
 def completion_notices_stream(
@@ -38,9 +37,12 @@ def completion_notices_stream(
     data_dir: DataDir,
     out: str | None = None,
     files_per_batch: int | None = None,
+    end_of_feed: bool = False,
 ) -> DataFrame:
-    """Issue one notice when a user first completes a challenge."""
-    return _caught_up_ledger(spark, data_dir, out, files_per_batch).read(NOTICES)
+    """Issue one notice when a user first completes a challenge, as ``completions_stream`` runs."""
+    root = TableStore(spark, out).root
+    completions_stream(spark, data_dir, root, files_per_batch, end_of_feed)
+    return TableStore(spark, root).read(NOTICES)
 
 
 def shelf_activity_stream(

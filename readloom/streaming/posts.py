@@ -1,6 +1,6 @@
 """Jobs on the live feeds of posts and votes.
 
-A post or vote counts if its user, book or poll is known when it arrives.
+A post or vote that arrives before its user, book or poll waits, and counts once that is known.
 """
 
 from __future__ import annotations
@@ -11,12 +11,20 @@ from pyspark.sql.streaming import StreamingQuery
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import distinct_elements
+from readloom.functions.frames import top_k
 from readloom.operators import facts
 from readloom.operators.reports import post_totals
 from readloom.sources.platform import Platform
 from readloom.sources.scratch import pin
 from readloom.sources.store import TableStore, Upsert, Write
-from readloom.streaming.runner import first_arrivals, maintain, running_totals, stored_matches
+from readloom.streaming.runner import (
+    first_arrivals,
+    hold_back,
+    maintain,
+    running_totals,
+    stored_matches,
+    with_waiting,
+)
 
 BOOK_RATINGS = "book_ratings"
 POSTING_TOTALS = "posting_totals"
@@ -39,8 +47,10 @@ def maintain_book_ratings(
     )
 
     def step(changed: DataFrame) -> dict[str, Write]:
-        titled = platform.books.select("isbn", "title").join(changed, "isbn")
-        return {BOOK_RATINGS: Upsert(titled, ["isbn"])}
+        newest = top_k(with_waiting(store, changed), "isbn", [F.desc("total_reviews")], 1)
+        titled, held = hold_back(newest.drop("place"), platform.books.select("isbn", "title"), "isbn")
+        titled = titled.select("isbn", "title", *figures.columns[1:])
+        return {BOOK_RATINGS: Upsert(titled, ["isbn"]), **held}
 
     return maintain(figures, store, step, every)
 
@@ -58,20 +68,21 @@ def maintain_posting_totals(
     groups = F.explode(F.array_append(distinct_elements("group_ids"), None))
     placed = posts.dropna(subset=key).withColumn("group_id", groups)
 
-    def step(changed: DataFrame) -> dict[str, Write]:
-        counts = ["total_posts", "total_reviews", "total_discussions"]
-        new_groups = (~overall & F.col("is_new")).cast("long").alias("groups_posted_in")
-        news = changed.select(*key, *counts, new_groups)
+    counts = ["total_posts", "total_reviews", "total_discussions"]
+
+    def combined(rows: DataFrame) -> DataFrame:
         # No count within one group, and none stored earlier, exceeds the newest overall count.
-        totals = (
-            news.union(stored_matches(store, POSTING_TOTALS, news, key))
-            .groupBy(*key)
-            .agg(
-                *(F.max(count).alias(count) for count in counts),
-                F.sum("groups_posted_in").alias("groups_posted_in"),
-            )
+        return rows.groupBy(*key).agg(
+            *(F.max(count).alias(count) for count in counts),
+            F.sum("groups_posted_in").alias("groups_posted_in"),
         )
-        return {POSTING_TOTALS: Upsert(totals.join(platform.users, key, "left_semi"), key)}
+
+    def step(changed: DataFrame) -> dict[str, Write]:
+        new_groups = (~overall & F.col("is_new")).cast("long").alias("groups_posted_in")
+        news = combined(with_waiting(store, changed.select(*key, *counts, new_groups)))
+        news, held = hold_back(news, platform.users.select(*key), "user_id")
+        totals = combined(news.union(stored_matches(store, POSTING_TOTALS, news, key)))
+        return {POSTING_TOTALS: Upsert(totals, key), **held}
 
     return maintain(running_totals(placed, [*key, "group_id"], *post_totals()), store, step, every)
 
@@ -100,7 +111,8 @@ def maintain_poll_turnout(
 
     def step(fresh: DataFrame) -> dict[str, Write]:
         increments = fresh.groupBy(*key).agg(F.count("*").alias("voters"))
-        increments = increments.join(facts.polls(platform.posts), "post_id", "left_semi")
+        polls = facts.polls(platform.posts).select("post_id")
+        increments, held = hold_back(with_waiting(store, increments), polls, "post_id")
         tallies = pin(
             increments.union(stored_matches(store, POLL_TALLIES, increments, ["post_id"]))
             .groupBy(*key)
@@ -112,6 +124,10 @@ def maintain_poll_turnout(
             F.min(lead)["option_id"].alias("leading_option_id"),
         )
         turnout = turnout.withColumn("is_popular", F.col("total_voters") > popular_above)
-        return {POLL_TALLIES: Upsert(tallies, key), POLL_TURNOUT: Upsert(turnout, ["post_id"])}
+        return {
+            POLL_TALLIES: Upsert(tallies, key),
+            POLL_TURNOUT: Upsert(turnout, ["post_id"]),
+            **held,
+        }
 
     return maintain(first_arrivals(ballots), store, step, every)

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from readloom.sources.scratch import pin, scratch_scope
-from readloom.sources.store import MicroBatch, TableStore, Write
+from readloom.sources.store import MicroBatch, Replace, TableStore, Write
 
 Step = Callable[[DataFrame], Mapping[str, Write]]
 
+# The table of the rows that have arrived but cannot take effect yet.
+WAITING = "waiting"
+
 
 def running_totals(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """For the keys in each micro-batch, their ``totals`` so far and whether the key ``is_new``.
@@ -39,7 +42,8 @@ def maintain(
     """Run a query that commits the writes which ``step`` derives from each micro-batch.
 
     The checkpoint lies in the store, and each commit records its micro-batch. After a stop
-    between the two, Spark repeats that micro-batch, and it is passed over.
+    between the two, Spark repeats that micro-batch, and it is passed over. If a run finds nothing
+    new while rows are ``WAITING``, ``step`` is given an empty micro-batch to look at them again.
     """
 
     def commit_batch(batch: DataFrame, batch_id: int) -> None:
@@ -61,20 +65,37 @@ def maintain(
     )
     if every:
         return writer.trigger(processingTime=every).start()
+    version = store.version
     query = writer.trigger(availableNow=True).start()
     query.awaitTermination()
-    if store.micro_batch is None:
-        # Nothing has arrived yet. The tables are created all the same, for their readers' sake.
+    overdue = store.version == version and WAITING in store and not store.read(WAITING).isEmpty()
+    # Even if nothing has ever arrived, the tables are created for their readers' sake.
+    if overdue or store.micro_batch is None:
         with scratch_scope(store.spark):
             store.commit(step(store.spark.createDataFrame([], stream.schema).limit(0)))
     return query
 
 
+def with_waiting(store: TableStore, rows: DataFrame) -> DataFrame:
+    """A micro-batch's rows and those still waiting from earlier ones."""
+    return rows.unionByName(store.read(WAITING)) if WAITING in store else rows
+
+
+def hold_back(rows: DataFrame, lookup: DataFrame, on: str) -> tuple[DataFrame, dict[str, Write]]:
+    """The ``rows`` joined to a ``lookup`` with the key ``on``, and the write that keeps the rest.
+
+    Both come from one reading of the lookup table, which may be growing.
+    """
+    joined = pin(rows.join(lookup.withColumn("_known", F.lit(True)), on, "left"))
+    unknown = joined.filter(F.col("_known").isNull()).select(*rows.columns)
+    return joined.filter("_known").drop("_known"), {WAITING: Replace(unknown)}
+
+
 def stored_matches(store: TableStore, name: str, rows: DataFrame, on: list[str]) -> DataFrame:
     """The stored rows that share ``on`` with any of ``rows``, in the columns of ``rows``."""
     if name not in store:
         return rows.limit(0)
-    return store.read(name).join(pin(rows.select(*on).distinct()), on).select(*rows.columns)
+    return store.read_matching(name, pin(rows.select(*on).distinct())).select(*rows.columns)
 
 
 def add_to_stored(store: TableStore, name: str, increments: DataFrame, key: list[str]) -> DataFrame:

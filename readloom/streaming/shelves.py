@@ -10,52 +10,68 @@ from readloom.functions.arguments import require_positive
 from readloom.functions.dates import HOUR, MINUTE, period_start, utc_date
 from readloom.functions.frames import top_k, union_all
 from readloom.labels import READ_SHELF
-from readloom.operators import facts
-from readloom.operators.changes import is_insert
-from readloom.operators.ledger import CHANGE_LOG, completion_writes
+from readloom.operators.changes import CHANGE_COLUMNS, is_insert
+from readloom.operators.ledger import CHANGE_LOG, completion_writes, replay_onto, unseen
 from readloom.sources.platform import Platform
 from readloom.sources.scratch import pin
-from readloom.sources.store import REMOVED, TableStore, Upsert, Write
-from readloom.streaming.runner import add_to_stored, first_arrivals, maintain, stored_matches
-
+from readloom.sources.store import REMOVED, Append, Replace, TableStore, Upsert, Write
+from readloom.streaming.runner import (
+    WAITING,
+    add_to_stored,
+    first_arrivals,
+    hold_back,
+    maintain,
+    stored_matches,
+    with_waiting,
+)
+
+CLOSED_BATCH = "last_closed_batch"
 SHELF_ACTIVITY = "shelf_activity"
 TRENDING_COUNTS = "trending_counts"
 TRENDING_BOOKS = "trending_books"
 SESSIONS = "shelving_sessions"
 
+_NO_BATCH = -(2**32)
+
 
 def maintain_completions(
     changes: DataFrame,
     platform: Platform,
     store: TableStore,
-    complete_batches: bool = False,
+    end_of_feed: bool = False,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep the shelves, completions and completion notices of a ledger current.
 
-    A micro-batch may hold any number of daily batches, which are applied in order. A stream that
-    limits its micro-batches can cut through one; with ``complete_batches``, the rest is then
-    fetched from the platform's feed. Changes that turn up only after their daily batch was
-    applied take effect when they arrive.
+    ``changes`` streams the platform's feed. A completion is never withdrawn, so a daily batch is
+    applied only as a whole: it waits until a later batch has begun, or the caller declares the
+    ``end_of_feed``. What of it lies in files that the stream has not reached is then fetched too.
+    A new change for a batch that was applied is logged as ``batch_closed`` and does nothing.
     """
+    if end_of_feed and every:
+        raise ValueError("a feed that is still being watched has no end")
+    batch = F.col("batch_no")
 
     def step(rows: DataFrame) -> dict[str, Write]:
-        if complete_batches:
-            rows = rows.unionByName(_unapplied_batches_up_to(rows, platform, store))
-        return completion_writes(platform, store, rows)
+        closed = store.read(CLOSED_BATCH).first()[0] if CLOSED_BATCH in store else _NO_BATCH
+        rows = with_waiting(store, rows.select(*CHANGE_COLUMNS))
+        newest = rows.agg(F.max(batch)).first()[0]
+        due = closed if newest is None else max(closed, newest if end_of_feed else newest - 1)
+        is_due = (batch > closed) & (batch <= due)
+        whole = rows.union(platform.shelf_changes.select(*CHANGE_COLUMNS)).filter(is_due)
+        fresh = unseen(store, whole.union(rows.filter(batch <= closed)))
+        applied = replay_onto(platform, store, fresh.filter(is_due))
+        late = fresh.filter(~is_due).distinct().withColumn("outcome", F.lit("batch_closed"))
+        return {
+            **completion_writes(platform, store, applied),
+            CHANGE_LOG: Append(applied.outcomes().union(late)),
+            WAITING: Replace(rows.filter(batch > due)),
+            CLOSED_BATCH: Replace(platform.spark.range(due, due + 1, 1, 1).toDF("batch_no")),
+        }
 
     return maintain(changes, store, step, every)
 
 
-def _unapplied_batches_up_to(rows: DataFrame, platform: Platform, store: TableStore) -> DataFrame:
-    def last_batch(changes: DataFrame) -> int | None:
-        return changes.agg(F.max("batch_no")).first()[0]
-
-    feed = platform.shelf_changes.filter(F.col("batch_no") <= last_batch(rows))
-    applied = last_batch(store.read(CHANGE_LOG)) if CHANGE_LOG in store else None
-    return feed if applied is None else feed.filter(F.col("batch_no") > applied)
-
-
 def maintain_shelf_activity(
     changes: DataFrame, store: TableStore, every: str | None = None
 ) -> StreamingQuery:
@@ -103,7 +119,8 @@ def maintain_trending_books(
 
     def step(fresh: DataFrame) -> dict[str, Write]:
         increments = fresh.groupBy(*key).agg(F.count("*").alias("total_bookcases"))
-        increments = increments.join(platform.books, "isbn", "left_semi")
+        known, held = hold_back(with_waiting(store, increments), platform.books.select("isbn"), "isbn")
+        increments = known.groupBy(*key).agg(F.sum("total_bookcases").alias("total_bookcases"))
         counts = pin(add_to_stored(store, TRENDING_COUNTS, increments, key))
         contenders = (
             counts.union(stored_matches(store, TRENDING_BOOKS, counts, ["window_start"]))
@@ -115,6 +132,7 @@ def maintain_trending_books(
         return {
             TRENDING_COUNTS: Upsert(counts, key),
             TRENDING_BOOKS: Upsert(charts, ["window_start", "place"]),
+            **held,
         }
 
     return maintain(first_arrivals(shelvings), store, step, every)
@@ -167,7 +185,8 @@ def maintain_shelving_sessions(
     )
 
     def step(fresh: DataFrame) -> dict[str, Write]:
-        spans = facts.with_owner(fresh, platform.bookcases).select(
+        owned, held = hold_back(with_waiting(store, fresh), platform.bookcases.dropna(), "bookcase_id")
+        spans = owned.select(
             "user_id",
             F.col("changed_at").alias("started_at"),
             F.col("changed_at").alias("ended_at"),
@@ -179,6 +198,6 @@ def maintain_shelving_sessions(
         absorbed = earlier.join(sessions, key, "left_anti").withColumn(REMOVED, F.lit(True))
         changed = sessions.join(earlier, sessions.columns, "left_anti")
         changed = changed.withColumn(REMOVED, F.lit(False))
-        return {SESSIONS: Upsert(union_all([changed, absorbed]), key)}
+        return {SESSIONS: Upsert(union_all([changed, absorbed]), key), **held}
 
     return maintain(first_arrivals(events), store, step, every)

@@ -14,7 +14,8 @@ from tests.support import assert_matches_sql, duck
 @pytest.mark.parametrize("data", ["small", "awkward", "empty"])
 def test_job_matches_its_statement(spark, data_dirs, data, name):
     data_dir = data_dirs[data]
-    assert_matches_sql(all_jobs()[name](spark, data_dir), sql.statement(name), data_dir)
+    result = all_jobs()[name](spark, data_dir, **sql.ARGUMENTS.get(name, {}))
+    assert_matches_sql(result, sql.statement(name), data_dir)
 
 
 def test_the_awkward_data_gives_every_statement_rows(awkward_data):

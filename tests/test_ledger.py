@@ -9,12 +9,12 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from readloom import TableStore
+from readloom import Platform, TableStore
 from readloom.operators.changes import replay
 from readloom.operators.ledger import CHANGE_LOG, COMPLETIONS, NOTICES, SHELF_ENTRIES
 from readloom.plans import challenges, maintenance, streams
 from readloom.sources.files import Folder
-from tests.support import assert_same_rows, frame, rows_of, write_tables
+from tests.support import assert_same_rows, frame, rows_of, rows_scanned, work_done, write_tables
 
 READ, FAVORITES = "Lidos", "Favoritos"
 
@@ -59,7 +59,7 @@ def test_completions_follow_the_order_of_events(spark, tmp_path):
 
     def after(first, last):
         write_tables(tmp_path / "data", f"part-{first}", shelf_changes=STORY[first - 1 : last])
-        return rows_of(streams.completions_stream(spark, data, out))
+        return rows_of(streams.completions_stream(spark, data, out, end_of_feed=True))
 
     assert after(1, 4) == [], "one book in the window, however many bookcases hold it"
     assert after(5, 7) == [(9, 1, 3)], "leaving the read shelf causes no recount"
@@ -89,6 +89,75 @@ def test_added_books_are_stored_dated_and_counted(spark, tmp_path):
     assert rows_of(store.read(COMPLETIONS)) == [(9, 1, 2)]
 
 
+def split_batch(tmp_path):
+    """One batch in two files. The lower id wins the key, and is dated outside the window."""
+    first = [change(3, (1, "B", READ), january(20), batch=1), change(2, (1, "A", READ), january(20), batch=1)]
+    return small_platform(tmp_path, first), [change(1, (1, "A", READ), january(1), batch=1)]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_stop_inside_a_batch_makes_no_false_completion(spark, tmp_path, files_per_batch):
+    (data, rest), out = split_batch(tmp_path), tmp_path / "out"
+    assert rows_of(streams.completions_stream(spark, data, out, files_per_batch)) == []
+    write_tables(tmp_path / "data", "rest", shelf_changes=rest)
+    assert rows_of(streams.completions_stream(spark, data, out, files_per_batch)) == []
+    assert rows_of(streams.completion_notices_stream(spark, data, out, end_of_feed=True)) == []
+    shelves = rows_of(TableStore(spark, out).read(SHELF_ENTRIES))
+    assert shelves[:2] == [(1, "A", READ, january(1)), (1, "B", READ, january(20))]
+
+
+@pytest.mark.side_by_side
+def test_a_new_change_for_a_closed_batch_is_reported(spark, tmp_path):
+    (data, rest), out = split_batch(tmp_path), tmp_path / "out"
+    streams.completions_stream(spark, data, out, end_of_feed=True)
+    write_tables(tmp_path / "data", "rest", shelf_changes=rest + rest)
+    assert rows_of(streams.completions_stream(spark, data, out)) == [(9, 1, 2)]
+    log = TableStore(spark, out).read(CHANGE_LOG).select("change_id", "outcome")
+    assert rows_of(log) == [(1, "batch_closed"), (2, "added"), (3, "added")]
+
+
+@pytest.mark.side_by_side
+def test_books_named_by_the_caller_are_dated_by_the_clock(spark, tmp_path):
+    data, before = small_platform(tmp_path, []), date.today()
+    books = [(1, "A"), (1, "A"), (3, "A"), (None, "A")]
+    answers = rows_of(maintenance.add_read_books(spark, data, tmp_path / "out", books=books))
+    assert [row[3] for row in answers] == ["added", "repeated", "already_shelved", "unknown_bookcase"]
+    assert before <= answers[0][4] <= date.today()
+
+
+@pytest.mark.side_by_side
+def test_marking_one_book_recounts_its_owner_and_a_refusal_changes_nothing(spark, tmp_path):
+    data, out, day = small_platform(tmp_path, [], recorded=7), tmp_path / "out", january(20)
+
+    def mark(bookcase_id, isbn):
+        return rows_of(maintenance.mark_book_read(spark, data, bookcase_id, isbn, out, day))
+
+    assert mark(1, "A") == [(1, "A", day, 9, 7, 7)]
+    assert mark(2, "B") == [(2, "B", day, 9, 7, 2)]
+    for *request, reason in [(0, "C", "at least 1"), (1, "", "empty_isbn"), (1, "A", "already_shelved")]:
+        with pytest.raises(ValueError, match=reason):
+            mark(*request)
+    store = TableStore(spark, out)
+    assert (store.version, rows_of(store.read(COMPLETIONS))) == (2, [(9, 1, 2)])
+
+
+@pytest.mark.side_by_side
+def test_one_change_reads_a_small_share_of_the_stored_shelves(spark, tmp_path):
+    entries = spark.range(500_000).selectExpr(
+        "id % 5000 AS bookcase_id", "string(id) AS isbn", f"'{READ}' AS shelf", "date(NULL) AS added_on"
+    )
+    platform = Platform(spark, small_platform(tmp_path, []), shelf_entries=entries)
+    maintenance.add_read_books(spark, platform, tmp_path / "out", january(20), [(1, "A")])
+    with work_done(spark) as work:
+        maintenance.add_read_books(spark, platform, tmp_path / "out", january(20), [(2, "B")])
+    store = TableStore(spark, tmp_path / "out")
+    assert rows_of(store.read(COMPLETIONS)) == [(9, 1, 2)] and 0 < work["read"] < 10_000
+    some = store.read_matching(SHELF_ENTRIES, frame(spark, "bookcase_id BIGINT", [(7,), (4000,)]))
+    assert len(some.collect()) == 200 and rows_scanned(some) < 10_000
+    assert store.read_matching(SHELF_ENTRIES, spark.range(3, 2003).toDF("bookcase_id")).count() == 200_000
+
+
 def test_a_stop_before_the_commit_shows_neither_shelves_nor_completions(
     spark, tmp_path, monkeypatch
 ):

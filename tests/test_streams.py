@@ -35,9 +35,11 @@ NOON = datetime(2025, 7, 1, 12)
 
 def three_deliveries(name: str, rows: list[tuple]) -> list[list[tuple]]:
     if name.startswith("completion"):
-        # Daily batches arrive whole and in order. The first two are delivered a second time.
-        deliveries = [BATCHES[:2], BATCHES[2:4], BATCHES[4:] + BATCHES[:2]]
-        return [[row for row in rows if row[1] in batches] for batches in deliveries]
+        # Changes arrive by daily batch, highest id first, and each cut falls inside a batch. The
+        # first delivery is made a second time.
+        rows = sorted(rows, key=lambda row: (row[1], -row[0]))
+        cuts = [[row[1] for row in rows].index(batch) + 9 for batch in BATCHES[1:4:2]]
+        return [rows[: cuts[0]], rows[cuts[0] : cuts[1]], rows[cuts[1] :] + rows[: cuts[0]]]
     shuffled = random.Random(1).sample(rows, len(rows))
     return [shuffled[start::3] for start in range(3)]
 
@@ -62,17 +64,40 @@ def test_splits_restarts_and_replays_change_nothing(spark, tmp_path, name):
         write_tables(tmp_path / "data", f"part-{number}", **{FEEDS[name]: rows})
         # These files keep their order, but are dated decades before the first.
         os.utime(Path(data, f"{FEEDS[name]}.parquet", f"part-{number}.parquet"), (number, number))
-    assert_matches_sql(job(spark, data, out, files_per_batch=1), sql.statement(name), data)
+    resumed = job(spark, data, out, files_per_batch=1, **sql.ARGUMENTS.get(name, {}))
+    assert_matches_sql(resumed, sql.statement(name), data)
     assert TableStore(spark, out).version == 3
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("name", "lookup"),
+    [
+        ("trending_books_stream", "books"),
+        ("shelving_sessions_stream", "bookcases"),
+        ("poll_turnout_stream", "posts"),
+        ("user_stats_stream", "users"),
+        ("book_ratings_stream", "books"),
+    ],
+)
+def test_rows_that_come_before_their_key_count_once_it_is_known(spark, tmp_path, name, lookup):
+    job, tables, out = getattr(streams, name), awkward_tables(), tmp_path / "out"
+    feed, keys = tables[FEEDS[name]], tables[lookup]
+    data = write_tables(tmp_path, **{FEEDS[name]: feed[::2], lookup: keys[::3]})
+    job(spark, data, out)
+    write_tables(tmp_path, "second", **{FEEDS[name]: feed[1::2], lookup: keys[1::3]})
+    job(spark, data, out)
+    write_tables(tmp_path, "keys-only", **{lookup: keys[2::3]})
+    assert_matches_sql(job(spark, data, out), sql.statement(name), data)
+
+
 @pytest.mark.side_by_side
 def test_small_micro_batches_do_not_cut_through_daily_batches(spark, tmp_path):
     tables = awkward_tables()
     feed = tables.pop("shelf_changes")
     data = write_tables(tmp_path, "first", shelf_changes=feed[::2], **tables)
     write_tables(tmp_path, "second", shelf_changes=feed[1::2])
-    completions = streams.completions_stream(spark, data, files_per_batch=1)
+    completions = streams.completions_stream(spark, data, files_per_batch=1, end_of_feed=True)
     assert_matches_sql(completions, sql.statement("completions_stream"), data)
 
 
@@ -82,7 +107,7 @@ def test_a_feed_may_be_partitioned_by_batch(spark, awkward_data, tmp_path):
     platform = Platform(spark, write_tables(tmp_path, **tables))
     feed = Platform(spark, awkward_data).shelf_changes
     feed.write.partitionBy("batch_no").parquet(platform.path("shelf_changes"))
-    notices = streams.completion_notices_stream(spark, platform)
+    notices = streams.completion_notices_stream(spark, platform, end_of_feed=True)
     assert_matches_sql(notices, sql.statement("completion_notices_stream"), awkward_data)
     assert platform.shelf_changes.dtypes == feed.dtypes
 
