@@ -50,8 +50,6 @@ def challenge_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return challenges.challenge_funnel(listed, *_windows_and_readings(spark, data_dir))
 
 
-def challenge_pace(
-    spark: SparkSession, data_dir: DataDir, day: date = date(2025, 6, 30)
-) -> DataFrame:
-    """Say whether each user in a running challenge is done, on track or behind."""
-    return challenges.challenge_pace(*_windows_and_readings(spark, data_dir), day)
+def challenge_pace(spark: SparkSession, data_dir: DataDir, day: date | None = None) -> DataFrame:
+    """Say whether each user in a running challenge is done, on track or behind, today or on a day."""
+    return challenges.challenge_pace(*_windows_and_readings(spark, data_dir), day or date.today())
