@@ -16,10 +16,12 @@ Result = TypeVar("Result")
 
 
 def run_together(
-    spark: SparkSession, actions: Mapping[str, Callable[[], Result]]
+    spark: SparkSession,
+    actions: Mapping[str, Callable[[], Result]],
+    at_once: int = CONCURRENT_ACTIONS,
 ) -> dict[str, Result]:
     """Run the actions in the caller's job group and scratch scope, and wait for all to end."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = {
             name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()

@@ -117,3 +117,38 @@ RELATIONS = {
     "enrollments": Relation(ENROLLMENT_KEY, ["start_date"]),
     "completions": Relation(ENROLLMENT_KEY, ["books_read"]),
 }
+
+
+class Reference(NamedTuple):
+    """Columns whose values, unless null, name a row of the relation ``target`` by its columns."""
+
+    columns: list[str]
+    target: str
+    target_columns: list[str]
+
+
+def _to(target: str, *columns: str) -> Reference:
+    return Reference(list(columns or RELATIONS[target].key), target, RELATIONS[target].key)
+
+
+REFERENCES = {
+    "authors": [_to("users")],
+    "book_genres": [_to("books"), _to("genres")],
+    "author_books": [_to("authors"), _to("books")],
+    "bookcases": [_to("users")],
+    "shelf_entries": [_to("bookcases"), _to("books")],
+    "memberships": [_to("users"), _to("reader_groups")],
+    "posts": [_to("users")],
+    "post_groups": [_to("posts"), _to("reader_groups")],
+    "reviews": [_to("posts"), _to("books")],
+    "discussions": [_to("posts")],
+    "polls": [_to("posts")],
+    "poll_options": [_to("polls")],
+    "votes": [_to("users"), Reference(["option_id"], "poll_options", ["option_id"])],
+    "follows": [_to("users", "follower_id"), _to("users", "followed_id")],
+    "purchases": [_to("users")],
+    "purchase_items": [_to("purchases"), _to("books")],
+    "challenges": [_to("reader_groups")],
+    "enrollments": [_to("challenges"), _to("users")],
+    "completions": [_to("enrollments")],
+}
