@@ -46,12 +46,13 @@ def format_conversations(paths: DataFrame) -> DataFrame:
     """One row per branch of ``best_paths``: tree_id, branch, branch_score, formatted, loss_spans.
 
     ``loss_spans`` is the loss mask. It covers each assistant text and nothing else, as a ``start``
-    from 0 and a ``length`` in code points, and again in UTF-8 as ``byte_start`` and ``byte_length``.
+    from 0 and a ``length`` in code points, and in UTF-8 as ``byte_start`` and ``byte_length``.
     A null role or text is written as empty. A conversation is one string, so it must stay within
     Spark's 2 GB for a value; ``render_turns`` has no such limit.
     """
     path = ["tree_id", "branch"]
-    before = Window.partitionBy(*path).orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    by_position = Window.partitionBy(*path).orderBy("position")
+    before = by_position.rowsBetween(Window.unboundedPreceding, -1)
     lead = len(BEGIN + MARKS[TRAINED_ROLE][0])
     marks = len("".join(MARKS[TRAINED_ROLE]))
     chars, octets = F.char_length("rendered"), F.octet_length("rendered")
@@ -88,7 +89,8 @@ def parse_turns(formatted: Column) -> Column:
     """The ``role`` and ``text`` of each turn of a formatted conversation."""
 
     def read(turn: Column) -> Column:
-        parts = F.split(F.substr(turn, F.lit(len(OTHER_MARKS[0]) + 1)), re.escape(OTHER_MARKS[1]), 2)
+        spelled_out = F.substr(turn, F.lit(len(OTHER_MARKS[0]) + 1))
+        parts = F.split(spelled_out, re.escape(OTHER_MARKS[1]), 2)
         role, text = unescape(F.get(parts, 0)), F.get(parts, 1)
         for name, (opener, _) in MARKS.items():
             role = F.when(turn.startswith(opener), name).otherwise(role)

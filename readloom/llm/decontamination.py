@@ -170,7 +170,7 @@ def _candidates(
 def _verified(
     docs: DataFrame, candidates: DataFrame, windows: DataFrame, rule: ContaminationRule
 ) -> DataFrame:
-    """The candidates that are hits, with the window's ``words``. Only their texts are split again."""
+    """The candidates that are hits, with the window's ``words``. No other text is split again."""
     places = candidates.groupBy("row_key").agg(
         F.collect_set(F.struct("start", "size", "window")).alias("places")
     )

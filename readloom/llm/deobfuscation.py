@@ -1,7 +1,7 @@
 """Undoing leetspeak, spacing and repetition, as decoding over a noisy channel.
 
 Each written character has up to four readings: itself, one of two letters that it resembles, or
-nothing. Together they form a lattice. The Viterbi algorithm finds the path for which the cost of the
+nothing. Together they form a lattice. The Viterbi algorithm finds the path on which the cost of the
 restored letters under a character language model, plus the cost of the disguise, is least. The
 model starts afresh at every word's edge, so stretches between blanks are decoded independently, and
 all stretches of many texts advance together.
@@ -36,7 +36,7 @@ LOOK_ALIKES = {
     "х": "x", "ѕ": "s", "α": "a", "ι": "i", "ο": "o", "υ": "u",
 }
 # What people put between the letters of a word.
-SEPARATORS = ".-_*/\\~^'`,:·­​‌‍"
+SEPARATORS = ".-_*/\\~^'`,:·\u00ad\u200b\u200c\u200d"
 
 # Costs are negative natural logarithms of probabilities, in whole units so that sums are exact.
 UNITS_PER_NAT = 64
@@ -75,14 +75,16 @@ class CharacterModel:
     costs: np.ndarray
 
     def restore(self, text: Column | str) -> Column:
-        """The text as it was most likely meant. All that is no disguise stays; null becomes empty."""
+        """The text as it was most likely meant. What is no disguise stays; null becomes empty."""
 
         def restored(texts: pa.Array) -> pa.Array:
             return texts_of(*self.restore_codes(*code_points(texts)))
 
         return text_function(restored, "string")(text)
 
-    def restore_codes(self, codes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def restore_codes(
+        self, codes: np.ndarray, lengths: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
         """``restore`` for texts in the form that ``code_points`` gives."""
         positions, lattice = build_lattice(codes)
         arcs = self.best_arcs(lattice)

@@ -19,7 +19,7 @@ _MOST_DISSOLVED_BINS = 8
 
 
 class Island:
-    """The operators on packings of items with these ``lengths``, drawing from a seeded generator."""
+    """The operators on packings of items with these ``lengths``, with a seeded generator."""
 
     def __init__(self, lengths: np.ndarray, capacity: int, seed: Sequence[int]):
         self.lengths, self.capacity = lengths.astype(np.int64), capacity
@@ -104,7 +104,7 @@ class Island:
         return marks
 
     def _some_full_bins(self) -> np.ndarray:
-        """A partial packing: from the longest down, items that one or two others fill up exactly."""
+        """A partial packing: from the longest down, items that one or two others complete."""
         waiting = defaultdict(list)
         for item in self.random.permutation(len(self.lengths)).tolist():
             waiting[int(self.lengths[item])].append(item)

@@ -52,7 +52,7 @@ _PROBABILITY_UNIT = 1 << 56
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """The ascending ``hashes`` of the most frequent words, and the ``numbers`` that replace them."""
+    """The ascending ``hashes`` of the most frequent words, and the ``numbers`` in their place."""
 
     hashes: np.ndarray
     numbers: np.ndarray
@@ -81,7 +81,7 @@ class Vocabulary:
 class Estimates:
     """All that is known of a model apart from its tables.
 
-    ``withheld[n - 1][r]`` is what an n-gram of count r gives up, in ``_COUNT_UNIT``, and ``unknown``
+    ``withheld[n - 1][r]`` is what an n-gram of count r gives up, in ``_COUNT_UNIT``. ``unknown`` is
     the probability of an unknown word after the empty history.
     """
 
@@ -161,7 +161,7 @@ class KatzModel:
 def fit_katz_model(
     docs: DataFrame, order: int = 3, path: str | None = None, block_bytes: int = BLOCK_BYTES
 ) -> KatzModel:
-    """Learn from every ``text``, and store the model in the new folder ``path`` or in scratch space.
+    """Learn from every ``text``, and store the model in the new folder ``path`` or scratch space.
 
     A null or empty text counts as one end marker, and a repeated row counts each time. With no rows
     every token is unknown and has probability 1. A task holds about ``block_bytes`` of text, or
@@ -196,7 +196,7 @@ def fit_katz_model(
 
 
 def ngrams(tokens: np.ndarray, order: int) -> Rows:
-    """For each token, a row of the ``order - 1`` before it and itself. A text starts with BEGINs."""
+    """Per token, a row of the ``order - 1`` before it and itself. A text starts with BEGINs."""
     columns = [tokens]
     for _ in range(order - 1):
         earlier = np.roll(columns[0], 1)
@@ -295,7 +295,7 @@ def _estimates(classes: Mapping[str, Mapping], order: int, shards: int) -> Estim
 
 
 def _frequent_words(words: DataFrame) -> DataFrame:
-    """The ``hash`` and ``count`` of at most ``MAX_NUMBERED_WORDS`` words, the most frequent ones."""
+    """The ``hash`` and ``count`` of the most frequent words, at most ``MAX_NUMBERED_WORDS``."""
     least, taken = np.inf, 0
     for floor, (keys, _) in sorted(_count_classes(words).get("grams1", {}).items(), reverse=True):
         if (taken := taken + keys) <= MAX_NUMBERED_WORDS:

@@ -73,7 +73,7 @@ class LanguageModel:
         return text_function(self._identify, returns)(text)
 
     def nearest(self, texts: pa.Array) -> pa.StructArray:
-        """Each text's ``centroid``, which is -1 if it has none, ``similarity`` and ``size_class``."""
+        """Each text's ``centroid``, or -1 if it has none, ``similarity`` and ``size_class``."""
         vectors, letters = tf_idf(texts, self.idf)
         # The first row stands for no centroid, and wins only where there is no letter or no other.
         cosines = np.vstack([np.where(letters > 0, -1.0, 0.0), *vectors.cosines(self.centroids)])
@@ -158,7 +158,7 @@ def tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[Vectors, np.ndarray]:
 
 
 def spherical_kmeans(vectors: Vectors, clusters: int) -> np.ndarray:
-    """At most ``clusters`` unit centroids. They start as bands of distance from the overall mean."""
+    """At most ``clusters`` unit centroids. They start as bands of distance from the mean."""
 
     def means(assigned: np.ndarray) -> np.ndarray:
         cells = np.repeat(assigned * _FEATURES, vectors.sizes) + vectors.features
@@ -181,8 +181,9 @@ def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
     limits = drawn.groupBy("lang").agg(F.max("draw")).limit(max_languages + 1).collect()
     if len(limits) > max_languages:
         raise ValueError(f"a model holds at most {MAX_CENTROIDS} centroids")
-    limit = F.create_map(*(F.lit(value) for row in limits for value in row)).cast("map<string,long>")
-    return top_k(labelled.filter(F.col("draw") <= limit[F.col("lang")]), "lang", ["draw", "text"], size)
+    limit = F.create_map(*(F.lit(value) for row in limits for value in row))
+    low = labelled.filter(F.col("draw") <= limit.cast("map<string,long>")[F.col("lang")])
+    return top_k(low, "lang", ["draw", "text"], size)
 
 
 def _inverse_frequencies(labelled: DataFrame) -> np.ndarray:
@@ -248,5 +249,8 @@ def _calibrated(model: LanguageModel, labelled: DataFrame, margin: float) -> Lan
     best_share = np.array([own_share[languages == language].max() for language in languages])
     kept = own_share >= np.minimum(0.5, best_share)
     return replace(
-        model, centroids=model.centroids[kept], languages=languages[kept].tolist(), radii=radii[kept]
+        model,
+        centroids=model.centroids[kept],
+        languages=languages[kept].tolist(),
+        radii=radii[kept],
     )

@@ -145,7 +145,7 @@ def repeated_lines(
 
 
 def cut_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
-    """Per document: its ``row``, its ``n_lines``, the ``n_dropped`` of ``lines``, and ``kept_text``."""
+    """Per document: its ``row``, ``n_lines``, the ``n_dropped`` of ``lines``, and ``kept_text``."""
     numbers = lines.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
     text, dropped = F.col("row.text"), F.col("dropped")
 
@@ -176,7 +176,8 @@ def dedup_lines(
     null is an id below all others. No rows give no rows.
     """
     cut = cut_lines(docs, repeated_lines(docs, min_docs, min_chars, batches))
-    return cut.select(F.col("row").withField("text", F.col("kept_text")).alias("row")).select("row.*")
+    cleaned = F.col("row").withField("text", F.col("kept_text"))
+    return cut.select(cleaned.alias("row")).select("row.*")
 
 
 def _lines(text: Column) -> Column:

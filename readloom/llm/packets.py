@@ -21,7 +21,9 @@ from pyspark.sql import DataFrame
 from readloom.functions.frames import spread
 from readloom.llm.arrays import bounds_of, cut_bytes, raw_bytes, starts_of
 
-PACKETS = "table STRING, shard BIGINT, block BIGINT, size BIGINT, sorted BOOLEAN, data ARRAY<BINARY>"
+PACKETS = (
+    "table STRING, shard BIGINT, block BIGINT, size BIGINT, sorted BOOLEAN, data ARRAY<BINARY>"
+)
 
 Rows = np.ndarray
 _WIDTH_LIMITS = 1 << np.arange(7, 64, 7, dtype=np.uint64)
@@ -94,7 +96,8 @@ def total_sums(
         rows = unpack(parts)
         totals = _with_sums(*_distinct(rows[:, :-n_values]), rows[:, -n_values:])
         table, shard = parts["table"][0].as_py(), parts["shard"][0].as_py()
-        return pack(table, shard, finish(totals) if finish else totals, [shard], [len(totals)], True)
+        totals = finish(totals) if finish else totals
+        return pack(table, shard, totals, [shard], [len(totals)], is_sorted=True)
 
     return _by_shard(packets).applyInArrow(add_up, PACKETS)
 
@@ -108,7 +111,7 @@ def consult(
     finish: Callable[[pa.Table, Mapping[str, Rows]], pa.Table],
     schema: str,
 ) -> DataFrame:
-    """Let each row of ``blocks``, which has a distinct ``block`` number, look up keys in ``tables``.
+    """Let each row of ``blocks``, which has its own ``block`` number, look up keys in ``tables``.
 
     ``ask`` gives a block's keys by table. ``finish`` gets the block and, by table, each key's
     ``n_values`` values, which are 0 where the key is missing. Distinct keys travel to their shards,
@@ -125,7 +128,8 @@ def consult(
             return requests
         table, keys = requests["table"][0].as_py(), unpack(requests)
         width = keys.shape[1]
-        stored = unpack(shard) if shard.num_rows else np.zeros((0, width + n_values[table]), np.int64)
+        nothing = np.zeros((0, width + n_values[table]), np.int64)
+        stored = unpack(shard) if shard.num_rows else nothing
         distinct, place = _distinct(np.concatenate([stored[:, :width], keys]))
         values = np.zeros((len(distinct), n_values[table]), np.int64)
         values[place[: len(stored)]] = stored[:, width:]
@@ -136,7 +140,8 @@ def consult(
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
         replies, found = replies.sort_by("shard"), {}
         for table, keys in ask(block).items():
-            found[table] = unpack(replies.filter(pc.field("table") == table))[_dealt(keys, shards)[1]]
+            values = unpack(replies.filter(pc.field("table") == table))
+            found[table] = values[_dealt(keys, shards)[1]]
         return finish(block, found)
 
     requests = _by_shard(each_row(blocks, request, PACKETS))
@@ -163,7 +168,7 @@ def _distinct(keys: Rows) -> tuple[Rows, np.ndarray]:
 
 
 def _dealt(keys: Rows, shards: int) -> tuple[Rows, np.ndarray, np.ndarray, np.ndarray]:
-    """As ``_distinct`` but ordered by shard first, followed by the shards in use and their sizes."""
+    """As ``_distinct`` but ordered by shard first, then the shards in use and their sizes."""
     distinct, place = _distinct(keys)
     hashes = np.zeros(len(distinct), np.uint64)
     for column in distinct.T:

@@ -2,7 +2,7 @@
 
 The pieces that do not fill a sequence alone are dealt, in order of length, into pools of bounded
 size, so that every pool has the corpus's mix of lengths. Each pool is packed by several islands of
-a grouping genetic algorithm. An epoch is one Spark stage with a group per island, and in the shuffle
+a grouping genetic algorithm. An epoch is one Spark stage with a group per island. In the shuffle
 between epochs each island's best packing migrates to the next one around a ring.
 """
 
@@ -108,7 +108,9 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     best = _search(ranked.filter(F.col("rank") <= n_short), pools, capacity, evolution)
     members = best.select(
         "pool", F.posexplode(F.arrays_zip("packing", "lengths")).alias("slot", "item")
-    ).select("pool", "item.*", (F.col("slot").cast("long") * pools + F.col("pool") + 1).alias("rank"))
+    )
+    rank = F.col("slot").cast("long") * pools + F.col("pool") + 1
+    members = members.select("pool", "item.*", rank.alias("rank"))
     in_bin = Window.partitionBy("pool", "packing").orderBy(F.desc("rank"))
     packed = members.select(
         "rank",

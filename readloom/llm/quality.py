@@ -3,7 +3,7 @@
 Each rule watches one signal, and its cutoff lies some number of the rule's steps beyond what is
 typical of the stratum. That number, the *tolerance*, is chosen per stratum by "learn then test"
 (Angelopoulos and others, 2021). On a labelled holdout, each tolerance is put to an exact binomial
-test of whether it rejects too many good documents. Tolerances are tested in a fixed sequence from the
+test of whether it rejects too many good documents. They are tested in a fixed sequence from the
 most lenient, and the error level is split over the strata by Bonferroni's rule. So, with the stated
 confidence, all that pass in all strata at once keep the limit, and any of them may be picked.
 """
@@ -21,7 +21,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from readloom.functions.frames import attach, top_k
-from readloom.llm.arrays import Words, is_blank, raw_bytes, split_words, struct, sums_of, text_function
+from readloom.llm.arrays import (
+    Words,
+    is_blank,
+    raw_bytes,
+    split_words,
+    struct,
+    sums_of,
+    text_function,
+)
 from readloom.llm.frames import pin_for_join
 from readloom.sources.scratch import pin, pin_measured
 
@@ -31,7 +39,15 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_TOLERANCE = 100
 
-COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_capitals"]
+COUNTS = [
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_dup_lines",
+    "n_repeat_words",
+    "n_lines",
+    "n_capitals",
+]
 
 
 class Rule(NamedTuple):
@@ -102,7 +118,9 @@ def judge_quality(
         .agg(*(F.floor(F.median(rule.in_steps())).alias(rule.name) for rule in RULES))
     )
     excesses = [
-        F.struct((rule.in_steps() - F.col(rule.name)).alias("excess"), F.lit(rule.name).alias("rule"))
+        F.struct(
+            (rule.in_steps() - F.col(rule.name)).alias("excess"), F.lit(rule.name).alias("rule")
+        )
         for rule in RULES
     ]
     worst = F.when(F.col(RULES[0].name).isNotNull(), F.greatest(*excesses))
@@ -127,7 +145,9 @@ def judge_quality(
     )
 
 
-def certify_tolerances(holdout: DataFrame, max_false_rejection: float, confidence: float) -> DataFrame:
+def certify_tolerances(
+    holdout: DataFrame, max_false_rejection: float, confidence: float
+) -> DataFrame:
     """Per ``stratum``, the guaranteed ``tolerance`` that misjudges the fewest holdout documents.
 
     ``holdout`` has a ``stratum``, whether the document is ``good``, and its ``excess``. The result
@@ -161,7 +181,8 @@ def certify_tolerances(holdout: DataFrame, max_false_rejection: float, confidenc
 
     passes = F.col("good_rejected") <= F.arrow_udf(allowed, "long")("n_good")
     so_far = Window.partitionBy("stratum").orderBy(F.desc("tolerance"))
-    certified = trials.withColumn("passes", passes).withColumn("valid", F.min("passes").over(so_far))
+    tested = trials.withColumn("passes", passes)
+    certified = tested.withColumn("valid", F.min("passes").over(so_far))
     order = [F.col("good_rejected") - F.col("bad_rejected"), F.desc("tolerance")]
     return top_k(certified.filter("valid"), "stratum", order, 1).select(*trials.columns)
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from readloom.algorithms.numbering import number_rows
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach, top_k
 from readloom.sources.scratch import pin, pin_measured
@@ -62,11 +63,11 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     order = [F.desc("mean"), F.desc("depth"), "node"]
     if branches is None:
-        ranked = leaves.withColumn("place", F.row_number().over(Window.partitionBy("tree_id").orderBy(*order)))
+        ranked = number_rows(leaves.withColumn("tree", F.struct("tree_id")), "tree", order, "place")
     else:
         require_positive(branches=branches)
         ranked = top_k(leaves, "tree_id", order, branches)
-    branch = [F.col("place").alias("branch"), F.col("mean").alias("branch_score")]
+    branch = [F.col("place").cast("long").alias("branch"), F.col("mean").alias("branch_score")]
     steps = _fill_in(ranked.select(*branch, "node", (F.col("depth") - 1).alias("position")), rounds)
     return steps.join(nodes, "node").select(
         "node.tree_id", "branch", "branch_score", "position", "node.message_id", "role", "text"
@@ -100,7 +101,8 @@ def _fill_in(steps: DataFrame, rounds: list[DataFrame]) -> DataFrame:
     """From each path's leaf to all of its nodes. Long jumps come first, while the rows are few."""
     for power, reach in reversed(list(enumerate(rounds[:-1]))):
         here = F.struct("node", "position")
-        there = F.struct(F.col("up").alias("node"), (F.col("position") - 2**power).alias("position"))
+        earlier = F.col("position") - 2**power
+        there = F.struct(F.col("up").alias("node"), earlier.alias("position"))
         both = F.when(F.col("position") >= 2**power, F.array(here, there)).otherwise(F.array(here))
         jumps = reach.filter(F.col("up").isNotNull()).select("node", "up")
         steps = steps.join(jumps, "node", "left").select("branch", "branch_score", F.inline(both))

@@ -75,7 +75,9 @@ def fingerprint(text: bytes, shingle_words: int) -> int:
     return int.from_bytes(np.packbits(2 * ones > total, bitorder="little").tobytes(), "little")
 
 
-def close_pairs(prints: np.ndarray, stops: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(
+    prints: np.ndarray, stops: np.ndarray, radius: int
+) -> tuple[np.ndarray, np.ndarray]:
     """All ``i < j < stops[i]`` whose unsigned fingerprints differ in at most ``radius`` bits."""
     padded = np.concatenate([prints, np.zeros(-len(prints) % 64, np.uint64)])
     planes = np.packbits(_bits(padded).T.copy(), axis=1, bitorder="little").view("<u8")
@@ -108,7 +110,7 @@ def close_pairs(prints: np.ndarray, stops: np.ndarray, radius: int) -> tuple[np.
 
 
 def fingerprint_links(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCKET) -> DataFrame:
-    """Links (``a``, ``b``) that connect what all close pairs of the distinct ``fingerprint`` would."""
+    """Links (``a``, ``b``) that connect what all close pairs of distinct ``fingerprint`` would."""
     if not 0 <= radius < 63:
         raise ValueError(f"radius must be from 0 to 62, not {radius!r}")
     require_positive(max_bucket=max_bucket)
@@ -147,7 +149,8 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int) -
         F.count("*").alias("group_size"),
     )
     classes = pin(classes)
-    links = fingerprint_links(classes.select(F.col("node").alias("fingerprint")), radius, max_bucket)
+    distinct = classes.select(F.col("node").alias("fingerprint"))
+    links = fingerprint_links(distinct, radius, max_bucket)
     roots = pin(connected_components(classes, links).select("node", "smallest"))
     groups = (
         classes.join(roots, "node")

@@ -73,7 +73,7 @@ def write_token_files(
     """Encode every whole text, append ``end_id``, and write the ids to the new folder ``path``.
 
     A null or empty text has only the end id. Every row is written: those with a null ``doc_id``
-    come first, and those that share one are ordered by text. No rows give an empty, readable folder.
+    come first, and those that share one are ordered by text. No rows give a folder of no rows.
     """
     spark, options = docs.sparkSession, layout.writer_options()
     encoder = shared_encoder(spark, tokenizer_path)
@@ -120,7 +120,7 @@ def read_shards(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """Each ``doc_id`` with its ``start`` in the whole token stream, ``n_tokens`` and ``token_ids``."""
+    """Each ``doc_id``, its ``start`` in the whole token stream, ``n_tokens`` and ``token_ids``."""
     return _positioned(_documents(spark, path), read_shards(spark, path))
 
 

@@ -123,8 +123,9 @@ def _cues_of(spellings: pa.Array) -> Iterator[pa.Array]:
 
 
 def _features(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Ascending texts, features and values. Cue c has its count as 2c, and its density as 2c + 1."""
-    places = np.array([pc.index_in(cues, known).fill_null(-1) for cues in _cues_of(words.spellings)])
+    """Ascending texts, features and values. Cue c has its count as 2c and density as 2c + 1."""
+    by_length = _cues_of(words.spellings)
+    places = np.array([pc.index_in(cues, known).fill_null(-1) for cues in by_length])
     telling = (places >= 0).any(axis=0)[words.ids]
     found = places[:, words.ids[telling]]
     pairs, counts = np.unique((words.owners[telling] << 32 | found)[found >= 0], return_counts=True)
@@ -136,7 +137,7 @@ def _features(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np
 
 
 def _telling_cues(examples: DataFrame, base_rate: float) -> pa.Array:
-    """The cues whose holders are toxic so much more often than ``base_rate`` that it is no chance."""
+    """The cues whose holders are toxic so far beyond ``base_rate`` that it is no chance."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, texts in chunks(batches):

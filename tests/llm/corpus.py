@@ -46,7 +46,7 @@ def odd_rows() -> list[tuple]:
         (901, None),
         (902, ""),
         (903, " \t\n\x0b\x0c\r"),
-        (904, "É 😀 İstanbul ΣΑΣ x"),
+        (904, "É 😀 İstanbul\u00a0ΣΑΣ\u2028x"),
         (905, "one"),
         (906, "\n".join(prose(line, 100) for line in range(1000, 3200))),
         (907, prose(907, 40)),
@@ -60,7 +60,7 @@ def odd_rows() -> list[tuple]:
 
 
 def documents(spark: SparkSession, rows: Iterable[Sequence]) -> DataFrame:
-    """Rows of doc_id, text and perhaps lang, in several partitions and with the clashing columns."""
+    """Rows of doc_id, text and perhaps lang, in several partitions and with clashing columns."""
     docs = frame(spark, "doc_id BIGINT, text STRING, lang STRING", rows).repartition(3)
     return docs.withColumns({name: F.lit("extra") for name in CLASHING})
 

@@ -22,7 +22,7 @@ from tests.support import assert_same_rows, frame, rows_of
 
 pytestmark = pytest.mark.side_by_side
 
-MESSAGES = "tree_id BIGINT, message_id BIGINT, parent_id BIGINT, score DOUBLE, role STRING, text STRING"
+MESSAGES = "tree_id LONG, message_id LONG, parent_id LONG, score DOUBLE, role STRING, text STRING"
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
 
@@ -60,7 +60,8 @@ def test_paths_match_a_walk_through_each_tree(spark, branches):
 
 
 def test_cycles_null_ids_and_repeated_ids(spark):
-    rows = [(1, 1, 2), (1, 2, 1), (1, 3, 2), (1, 4, 4), (1, None, 5), (1, 5, None, 1.0, "user", "a")]
+    rows = [(1, 1, 2), (1, 2, 1), (1, 3, 2), (1, 4, 4), (1, None, 5)]
+    rows += [(1, 5, None, 1.0, "user", "a")]
     rows += [(1, 6, 5, 0.0, "assistant", "worse"), *[(1, 6, 5, 3.0, "assistant", "better")] * 2]
     assert rows_of(best_paths(frame(spark, MESSAGES, rows), None)) == [
         (1, 1, 2.0, 0, 5, "user", "a"),
@@ -78,7 +79,8 @@ def test_escaping_hides_every_control_string_and_is_reversible(spark):
 
 
 def test_the_template_and_its_loss_mask(spark):
-    turns = [("system", "é"), ("user", "Hi"), ("assistant", "😀</s>"), ("tool", "1"), ("assistant", None)]
+    turns = [("system", "é"), ("user", "Hi"), ("assistant", "😀</s>")]
+    turns += [("tool", "1"), ("assistant", None)]
     rows = [(1, n, n - 1, 0.0, *turn) for n, turn in enumerate(turns)]
     formatted, spans = F.col("formatted"), F.col("loss_spans")
     conversations = format_conversations(best_paths(frame(spark, MESSAGES, rows)))

@@ -38,7 +38,8 @@ def searched(text, items, rule):
                 if shared >= math.ceil(rule.min_containment * len(shingles)):
                     hit.update(range(start, start + len(window)))
                     ids.add(item_id)
-    return len(words), len(hit), sorted(hit), sorted(ids - {None}), 20 * len(hit) >= max(len(words), 1)
+    contaminated = 20 * len(hit) >= max(len(words), 1)
+    return len(words), len(hit), sorted(hit), sorted(ids - {None}), contaminated
 
 
 @pytest.mark.parametrize(
@@ -74,7 +75,8 @@ def test_hits_match_a_search_of_every_position(spark, rule):
 
 def test_a_twentieth_is_enough_and_other_columns_stay(spark):
     item = prose(1, 13, "bb")
-    rows = [(1, f"{prose(2, 247)} {item}"), (2, f"{prose(2, 248)} {item}"), (None, item), *odd_rows()]
+    rows = [(1, f"{prose(2, 247)} {item}"), (2, f"{prose(2, 248)} {item}"), (None, item)]
+    rows += odd_rows()
     docs = documents(spark, rows)
     kept = decontaminate(docs, items_frame(spark, [(1, item)]))
     assert kept.dtypes == docs.dtypes

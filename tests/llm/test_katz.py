@@ -18,6 +18,8 @@ from readloom.llm.packets import pack, unpack
 from tests.llm.corpus import documents, lower, odd_rows, words_of
 from tests.support import rows_of, sort_rows
 
+ANY_LONG = st.integers(-(2**63), 2**63 - 1)
+
 
 def grams_of(text, order):
     tokens = [" begin"] * (order - 1) + words_of(lower(text)) + [" end"]
@@ -68,7 +70,7 @@ def zipf_rows(seed, count):
 
 
 @settings(max_examples=60, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.tuples(*[st.integers(-(2**63), 2**63 - 1)] * 2), min_size=1), min_size=1))
+@given(st.lists(st.lists(st.tuples(ANY_LONG, ANY_LONG), min_size=1), min_size=1))
 def test_packets_give_back_any_numbers(packets):
     rows, sizes = np.array(sum(packets, [])), np.array([len(packet) for packet in packets])
     for is_sorted in (False, True):
@@ -80,7 +82,8 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     n_with_count = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 40}
     withheld = good_turing_discounts(n_with_count)
     assert withheld[1] == pytest.approx(1 - (0.6 - 0.24) / (1 - 0.24))
-    assert sum(n_with_count[count] * withheld[count] for count in range(1, 6)) == pytest.approx(1000)
+    freed = sum(n_with_count[count] * withheld[count] for count in range(1, 6))
+    assert freed == pytest.approx(1000)
     assert good_turing_discounts({2: 9}) == [0, 0.5, 0.5, 0.5, 0.5, 0.5]
 
 
@@ -90,7 +93,8 @@ def test_scores_match_the_plain_model(spark, tmp_path, order):
     training = zipf_rows(1, 300) + [(7, "always the same")] * 9 + odd_rows()[:5]
     scored = training[:20] + zipf_rows(2, 60) + [(8, "ALWAYS new the same")] + odd_rows()
     fit_katz_model(documents(spark, training), order, str(tmp_path), block_bytes=4000)
-    found = rows_of(KatzModel(spark, str(tmp_path)).score(documents(spark, scored), block_bytes=900))
+    reopened = KatzModel(spark, str(tmp_path))
+    found = rows_of(reopened.score(documents(spark, scored), block_bytes=900))
     plain = PlainModel([text for _, text in training], order)
     expected = sort_rows((doc_id, *plain.row(text)) for doc_id, text in scored)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
@@ -110,7 +114,8 @@ def test_probabilities_after_every_history_sum_to_one(spark, tmp_path):
         for n in (1, 2, 3):
             counts, context = tables[f"grams{n}"], history[3 - n :]
             found[f"grams{n}"] = np.array([counts.get((*context, word), [0]) for word in words])
-            found[f"contexts{n}"] = np.array([tables[f"contexts{n}"].get(context, [0, 0])] * len(words))
+            weights = tables[f"contexts{n}"].get(context, [0, 0])
+            found[f"contexts{n}"] = np.array([weights] * len(words))
         probabilities = model.estimates.probabilities(3, found)
         assert probabilities.min() > 0 and probabilities.sum() == pytest.approx(1, abs=1e-12)
 

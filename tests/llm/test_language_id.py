@@ -38,7 +38,8 @@ def test_counts_are_those_of_plain_substrings():
 
 
 def test_clustering_separates_two_scripts():
-    texts = [prose(n, 50) for n in range(30)] + [prose(n, 50).translate(OTHER_SCRIPT) for n in range(9)]
+    texts = [prose(n, 50) for n in range(30)]
+    texts += [text.translate(OTHER_SCRIPT) for text in texts[:9]]
     vectors, _ = tf_idf(pa.array(texts), np.ones(1 << language_id.FEATURE_BITS, np.float32))
     centroids = spherical_kmeans(vectors, 2)
     assert np.linalg.norm(centroids, axis=1) == pytest.approx([1, 1], abs=1e-5)
@@ -49,8 +50,9 @@ def test_clustering_separates_two_scripts():
 def test_new_texts_find_their_language_in_either_script(spark, model):
     languages = list(SYLLABLES) * 30
     texts = [prose(500 + n, 4 + 3 * n, language) for n, language in enumerate(languages)]
-    found = identified(spark, model, [*texts, prose(1, 60).upper(), prose(99, 60).translate(OTHER_SCRIPT)])
-    assert [row[::2] for row in found] == [(language, False) for language in [*languages, "aa", "aa"]]
+    texts += [prose(1, 60).upper(), prose(99, 60).translate(OTHER_SCRIPT)]
+    found = identified(spark, model, texts)
+    assert [row[::2] for row in found] == [(name, False) for name in [*languages, "aa", "aa"]]
 
 
 @pytest.mark.side_by_side

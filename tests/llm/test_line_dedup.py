@@ -38,7 +38,7 @@ def plainly_deduplicated(rows, min_docs):
 def test_any_batching_gives_the_plain_result(spark, min_docs, batches):
     dice = random.Random(1)
     lines = [prose(n, 6) for n in range(70)] + ["é" * 19, "é" * 20, "É" * 20, "", prose(1500, 100)]
-    variants = [str, str.upper, " {}\r".format, "\t{}\x0b".format, "{} ".format]
+    variants = [str, str.upper, " {}\r".format, "\t{}\x0b".format, "{}\u00a0".format]
     rows = [
         (n or None, "\n".join(dice.choice(variants)(line) for line in dice.choices(lines, k=n % 9)))
         for n in range(80)
@@ -56,9 +56,11 @@ def test_the_index_is_reopened_and_compacted_into_sorted_runs(spark, tmp_path, c
     repeats = []
     for number in range(5):
         index = LineIndex(spark, tmp_path, buckets=2, runs_per_level=1)
-        text = "\n".join(prose(line, 9) for line in (0, number, *range(10 * number, 10 * number + 11)))
+        lines = (0, number, *range(10 * number, 10 * number + 11))
+        text = "\n".join(prose(line, 9) for line in lines)
         repeats.append(index.add(hashed_lines(documents(spark, [(number, text)]))))
-    assert [rows_of(found.select("line_no")) for found in repeats] == [[], *[[(0,), (1,), (2,)]] * 4]
+    numbers = [sorted(row.line_no for row in found.collect()) for found in repeats]
+    assert numbers == [[], *[[0, 1, 2]] * 4]
     assert [run.level for run in index.runs] == [2, 0] and index.batches == 5
     assert sum(index.read(run).count() for run in index.runs) == 51
     for path in (tmp_path / index.runs[0].folder).glob("*.parquet"):

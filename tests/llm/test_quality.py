@@ -22,7 +22,7 @@ def plain_counts(text):
     words, lines = words_of(text), [line for line in (text or "").split("\n") if words_of(line)]
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     seen = Counter(windows)
-    repeated = {at + lag for at, window in enumerate(windows) if seen[window] > 1 for lag in range(5)}
+    repeated = {at + lag for at, run in enumerate(windows) if seen[run] > 1 for lag in range(5)}
     joined = "".join(words)
     return (
         len(words),
@@ -42,7 +42,7 @@ def label_frame(spark, rows):
 @pytest.mark.side_by_side
 def test_counts_match_plain_python(spark):
     dice = random.Random(1)
-    parts = ["a ", "a ", "a ", "B#\n", "é\t", "\n", "\r\n", " ", "<>"]
+    parts = ["a ", "a ", "a ", "B#\n", "é\t", "\n", "\r\n", "\u00a0", "<>"]
     rows = [(n, "".join(dice.choices(parts, k=n % 60))) for n in range(300)] + odd_rows()
     found = documents(spark, rows).select("doc_id", text_counts("text").alias("all"))
     expected = [(doc_id, *plain_counts(text)) for doc_id, text in rows]
@@ -52,7 +52,7 @@ def test_counts_match_plain_python(spark):
 @pytest.mark.parametrize("trials", [0, 1, 58, 59, 200, 1500])
 def test_the_binomial_bound_is_exact(trials):
     rate, level = Fraction(1, 20), Fraction(1, 20)
-    terms = (comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(trials // 10 + 1))
+    terms = (comb(trials, k) * rate**k * (1 - rate) ** (trials - k) for k in range(trials // 9 + 1))
     assert most_failures(trials, 0.05, 0.05) == sum(np.cumsum(list(terms)) <= level) - 1
 
 
@@ -71,7 +71,8 @@ def test_the_true_rate_keeps_the_limit_in_all_strata_at_once(spark):
     # are alike but more, so that the strictest certified tolerance tends to be chosen.
     dice = random.Random(2)
     rows = [(s, n < 300, dice.randint(1, 100)) for s in range(60) for n in range(1200)]
-    tolerances = [row[1] for row in rows_of(certify_tolerances(frame(spark, HOLDOUT, rows), 0.2, 0.95))]
+    chosen = certify_tolerances(frame(spark, HOLDOUT, rows), 0.2, 0.95)
+    tolerances = [row.tolerance for row in chosen.collect()]
     assert len(tolerances) == 60 and 80 <= min(tolerances) and max(tolerances) < 95
 
 

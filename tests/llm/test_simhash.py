@@ -10,7 +10,12 @@ import pytest
 from xxhash import xxh64_intdigest
 
 from readloom.llm import simhash
-from readloom.llm.simhash import close_pairs, drop_near_duplicates, fingerprint_links, simhash_groups
+from readloom.llm.simhash import (
+    close_pairs,
+    drop_near_duplicates,
+    fingerprint_links,
+    simhash_groups,
+)
 from tests.llm.corpus import documents, lower, odd_rows, prose, words_of
 from tests.support import assert_same_rows, frame, rows_of
 
@@ -48,7 +53,7 @@ def clustered_prints(count):
 @pytest.mark.parametrize("size", [1, 3, 5])
 def test_fingerprints_are_the_same_however_a_text_is_cut(size, monkeypatch):
     monkeypatch.setattr(simhash, "_TEXT_BLOCK_BYTES", 3)
-    for text in ["", " \n", "A", "a  B", "É x\x1cy z\x0bw ", "a b a b a b", prose(1, 50)]:
+    for text in ["", " \n", "A", "a  B", "É\u00a0x\x1cy z\x0bw ", "a b a b a b", prose(1, 50)]:
         assert simhash.fingerprint(text.encode(), size) == plain_fingerprint(text, size)
 
 
@@ -59,15 +64,17 @@ def test_bit_sliced_distances_match_popcounts(radius):
     stops = np.repeat([1, 64, 129, len(prints)], [1, 63, 65, len(prints) - 129])
     found = zip(*close_pairs(np.array(prints, np.uint64), stops, radius))
     pairs = ((i, j) for i in range(len(prints)) for j in range(i + 1, stops[i]))
-    assert sorted(found) == [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
+    expected = [(i, j) for i, j in pairs if (prints[i] ^ prints[j]).bit_count() <= radius]
+    assert sorted(found) == expected
 
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize(("radius", "max_bucket"), [(1, 5), (2, 20), (3, 1024)])
 def test_splitting_crowded_buckets_loses_no_link(spark, radius, max_bucket):
     prints = clustered_prints(600)
-    signed = frame(spark, "fingerprint BIGINT", [(value - (value >> 63 << 64),) for value in prints])
-    links = [(a % 2**64, b % 2**64) for a, b in fingerprint_links(signed, radius, max_bucket).collect()]
+    signed = frame(spark, "fingerprint BIGINT", [(own - (own >> 63 << 64),) for own in prints])
+    found = fingerprint_links(signed, radius, max_bucket).collect()
+    links = [(a % 2**64, b % 2**64) for a, b in found]
     assert links and components(prints, links) == components(prints, near_pairs(prints, radius))
 
 

@@ -27,8 +27,9 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows, rows_of, rows_scanned
 
-PARTS = [*"ab1é'.!😀  \n\n\t\r\x1c\x85\xa0 　¿", "'s", "'ll", "the", "<|endoftext|>"]
-TEXTS = st.lists(st.lists(st.sampled_from(PARTS), max_size=12).map("".join) | st.text(), max_size=30)
+PARTS = [*"ab1é'.!😀  \n\n\t\r\x1c\x85\xa0\u2003\u3000¿", "'s", "'ll", "the", "<|endoftext|>"]
+TRICKY = st.lists(st.sampled_from(PARTS), max_size=12).map("".join)
+TEXTS = st.lists(TRICKY | st.text(), max_size=30)
 
 
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])

@@ -29,7 +29,8 @@ INSULTS = ["idiot", "loser", "stupid", "trash"]
 def labelled_rows():
     dice = random.Random(1)
     insults = [" ".join(dice.sample(INSULTS, 2)) if n % 5 == 0 else "" for n in range(300)]
-    return [(n, f"{prose(n, 30)} {insults[n]} {prose(-n, 9)}.", int(n % 5 == 0)) for n in range(300)]
+    texts = [f"{prose(n, 30)} {insult} {prose(-n, 9)}." for n, insult in enumerate(insults)]
+    return [(n, text, int(n % 5 == 0)) for n, text in enumerate(texts)]
 
 
 def label_frame(spark, rows):
@@ -58,7 +59,7 @@ def restored(model, *texts):
         ("looooserrrr", "loser"),
         ("7 r 4 5 h", "trash"),
         ("1d.11110000t", "idiot"),
-        ("id​iоt", "idiot"),
+        ("id\u200biоt", "idiot"),
     ],
 )
 def test_disguises_are_undone(model, disguised, meant):
