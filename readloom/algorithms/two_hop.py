@@ -4,7 +4,7 @@ Expanding a source costs its seekers times its items. That is at most a fixed mu
 rows unless both numbers are large, which makes the source a *hub*. Hubs are not expanded. An item
 that a seeker reaches through just one hub can place only if it is near the top of that hub's sorted
 list. Any other is offered by an ordinary source, or is shared by two of the seeker's hubs. What two
-hubs share is worked out once for all seekers, and those with the same mix of hubs share one ranking.
+hubs share is worked out once for all seekers, and those with one mix of hubs share one ranking.
 """
 
 from __future__ import annotations
@@ -66,7 +66,8 @@ def _add_hubs(
         .join(known.groupBy("seeker").count(), "seeker", "left")
         .select("seeker", "mix", "width", (or_zero("count") + places).alias("depth"))
     )
-    mixes = seekers.groupBy("mix", "width").agg(F.min("seeker").alias("seeker")).join(links, "seeker")
+    examples = seekers.groupBy("mix", "width").agg(F.min("seeker").alias("seeker"))
+    mixes = examples.join(links, "seeker")
     shared = _shared_items(pin(mixes), offers)
     lists = offers.withColumn("hubs", F.lit(1))
     boosts = (
@@ -75,7 +76,10 @@ def _add_hubs(
         .groupBy("seeker", "item")
         .agg(F.count("*").alias("hubs"))
     )
-    leading = [_read_down(seekers, shared, "mix"), _read_down(seekers.join(links, "seeker"), lists, "source")]
+    leading = [
+        _read_down(seekers, shared, "mix"),
+        _read_down(seekers.join(links, "seeker"), lists, "source"),
+    ]
     return (
         union_all([direct, boosts, *leading])
         .groupBy("seeker", "item")
@@ -90,10 +94,12 @@ def _shared_items(mixes: DataFrame, offers: DataFrame) -> DataFrame:
     narrow = mixes.filter(is_paired).select("mix", "source")
     pairs = narrow.join(narrow.toDF("mix", "partner"), "mix").filter("source < partner")
     common = salted_join(pairs.select("source", "partner").distinct(), offers, ["source"], HUB_SIZE)
-    common = common.join(offers.withColumnRenamed("source", "partner"), ["partner", "item"], "left_semi")
+    theirs = offers.withColumnRenamed("source", "partner")
+    common = common.join(theirs, ["partner", "item"], "left_semi")
     # An item of h hubs is found in h (h - 1) / 2 pairs.
     hubs = F.ceil(F.sqrt(2 * F.count("*"))).alias("hubs")
-    paired = salted_join(pairs, common, ["source", "partner"], HUB_SIZE).groupBy("mix", "item").agg(hubs)
+    found = salted_join(pairs, common, ["source", "partner"], HUB_SIZE)
+    paired = found.groupBy("mix", "item").agg(hubs)
     return paired.union(_count_paths(mixes.filter(~is_paired), offers, "mix").filter("sources > 1"))
 
 

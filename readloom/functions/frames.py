@@ -40,7 +40,9 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame.repartition(int(partitions or conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def salted_join(rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_salt: int) -> DataFrame:
+def salted_join(
+    rows: DataFrame, others: DataFrame, on: Sequence[str], rows_per_salt: int
+) -> DataFrame:
     """An inner join in which each key's ``rows`` are dealt into lots of about ``rows_per_salt``.
 
     Adaptive execution splits a key by its input, and so misses one whose output is large. Here

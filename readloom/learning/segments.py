@@ -16,7 +16,7 @@ from readloom.sources.scratch import pin_counted, pin_measured
 
 
 def taste_profiles(read: DataFrame, books: DataFrame, min_books: int) -> DataFrame:
-    """For each user with ``min_books`` tagged books, their genres' shares as sparse ``features``."""
+    """For each user with ``min_books`` tagged books, the genres' shares as sparse ``features``."""
     known = facts.by_genre(books).select("genre", F.lit(0).alias("catalogue")).distinct()
     numbered, dimensions = pin_counted(number_rows(known, "catalogue", ["genre"], "number"))
     genres = F.posexplode(distinct_elements("genres")).alias("position", "genre")
@@ -28,7 +28,8 @@ def taste_profiles(read: DataFrame, books: DataFrame, min_books: int) -> DataFra
         F.col("counts.dimension").alias("indices"),
         F.transform("counts.tags", lambda count: count / F.col("all_tags")).alias("values"),
     )
-    vector = F.from_json(F.to_json(F.struct(stored.alias("it"))), StructType().add("it", VectorUDT()))
+    holder = StructType().add("it", VectorUDT())
+    vector = F.from_json(F.to_json(F.struct(stored.alias("it"))), holder)
     return (
         read.join(tags, "isbn")
         .groupBy("user_id", (F.col("number") - 1).alias("dimension"))

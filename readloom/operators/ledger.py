@@ -77,7 +77,8 @@ def replay_onto(platform: Platform, store: TableStore, changes: DataFrame) -> Re
     """
     entries, bookcases = platform.shelf_entries, platform.bookcases
     if SHELF_ENTRIES in store:
-        named = changes.select(F.explode(F.array("bookcase_id", "old_bookcase_id"))).toDF("bookcase_id")
+        both = F.array("bookcase_id", "old_bookcase_id")
+        named = changes.select(F.explode(both).alias("bookcase_id"))
         owners = bookcases.join(changes, "bookcase_id", "left_semi")
         theirs = bookcases.join(owners, "user_id", "left_semi").select("bookcase_id")
         entries = pin(store.read_matching(SHELF_ENTRIES, pin(named.dropna().union(theirs))))
@@ -98,7 +99,8 @@ def shelve_as_read(platform: Platform, store: TableStore, books: DataFrame, day:
     Each row comes back with its ``outcome``, as ``Replay.outcomes`` names it. The rows belong to no
     feed, so they are not logged, and if all are refused nothing is committed.
     """
-    numbered = books.select(F.monotonically_increasing_id().alias("change_id"), "bookcase_id", "isbn")
+    number = F.monotonically_increasing_id()
+    numbered = books.select(number.alias("change_id"), "bookcase_id", "isbn")
     inserts = numbered.withColumn("shelf", F.lit(READ_SHELF))
     requests = pin(read_requests(inserts.to(StructType.fromDDL(TABLES["shelf_changes"])), day))
     applied = replay_onto(platform, store, requests)

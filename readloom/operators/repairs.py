@@ -31,7 +31,8 @@ def quarantine(relations: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """
     spark = relations["users"].sparkSession
     judged: dict[str, DataFrame] = {}
-    order = TopologicalSorter({name: [r.target for r in REFERENCES.get(name, [])] for name in relations})
+    targets = {name: [link.target for link in REFERENCES.get(name, [])] for name in relations}
+    order = TopologicalSorter(targets)
     order.prepare()
     while ready := order.get_ready():
         judged |= run_together(spark, {n: partial(_judge, n, relations[n], judged) for n in ready})
@@ -41,7 +42,7 @@ def quarantine(relations: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
 
 def quarantine_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Per ``relation`` of ``quarantine``: the rows ``kept``, ``orphaned``, and only ``cascaded``."""
+    """Per ``relation`` of ``quarantine``: the rows ``kept``, ``orphaned`` and only ``cascaded``."""
     fault = F.when(F.size("missing") > 0, "orphaned").otherwise("cascaded")
     fates = union_all(
         rows.select(
@@ -52,7 +53,9 @@ def quarantine_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
     names = [name for name in tables if not name.endswith(QUARANTINE)]
     every_name = fates.sparkSession.range(1, numPartitions=1).select(F.explode(F.lit(names)))
-    counts = [F.count_if(F.col("fate") == fate).alias(fate) for fate in ("kept", "orphaned", "cascaded")]
+    counts = [
+        F.count_if(F.col("fate") == fate).alias(fate) for fate in ("kept", "orphaned", "cascaded")
+    ]
     return union_all([fates, every_name.toDF("relation")]).groupBy("relation").agg(*counts)
 
 

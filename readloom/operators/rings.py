@@ -59,7 +59,8 @@ def review_rings(
         ),
         *map(F.sum, ("ratings", "stars", "squares")),
     )
-    mean, deviation = (stars / count, math.sqrt(squares * count - stars**2) / count) if count else (0, 0)
+    mean = stars / count if count else 0
+    deviation = math.sqrt(squares * count - stars**2) / count if count else 0
     per_book = rated.groupBy("isbn").agg(*_sums())
     per_author = attach(facts.author_books(users), per_book, "isbn").groupBy("author_id").agg(
         (F.sum("ratings") + PRIOR_RATINGS).alias("all_ratings"),
@@ -126,7 +127,9 @@ def _linked_boosters(
     enough = F.least(F.lit(min_excess), (HIGHEST_RATING - _outside_rating()) / 2)
 
     def boosters_among(pairs: DataFrame) -> DataFrame:
-        totals = [(or_zero(name) + or_zero(f"lead_{name}")).alias(name) for name in ("ratings", "stars")]
+        totals = [
+            (or_zero(name) + or_zero(f"lead_{name}")).alias(name) for name in ("ratings", "stars")
+        ]
         return (
             pairs.distinct()
             .join(on_others, _PAIR, "left")

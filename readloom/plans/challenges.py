@@ -51,5 +51,5 @@ def challenge_funnel(spark: SparkSession, data_dir: DataDir) -> DataFrame:
 
 
 def challenge_pace(spark: SparkSession, data_dir: DataDir, day: date | None = None) -> DataFrame:
-    """Say whether each user in a running challenge is done, on track or behind, today or on a day."""
+    """Say whether each user in a challenge is done, on track or behind, today or on a day."""
     return challenges.challenge_pace(*_windows_and_readings(spark, data_dir), day or date.today())

@@ -54,7 +54,8 @@ class Folder:
             stream.close()
         if self.file_system.getScheme() == "file":
             # A local rename would overwrite a rival's file, whereas making a link fails.
-            os.link(*(self.file_system.makeQualified(path).toUri().getPath() for path in (draft, target)))
+            paths = map(self.file_system.makeQualified, (draft, target))
+            os.link(*(path.toUri().getPath() for path in paths))
             self.file_system.delete(draft, False)
         else:
             self.move(draft.getName(), name)

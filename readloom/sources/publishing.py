@@ -14,7 +14,9 @@ from readloom.sources.files import Folder
 _MARKER = "_PUBLISHED"
 
 
-def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def publish(
+    spark: SparkSession, root: str, tables: Mapping[str, DataFrame]
+) -> dict[str, DataFrame]:
     """Put each table at ``root/NAME``, and return the tables as read from there.
 
     All are written elsewhere first, so a failure leaves the earlier ones in place. Those are then
@@ -35,4 +37,7 @@ def publish(spark: SparkSession, root: str, tables: Mapping[str, DataFrame]) ->
         if name in earlier:
             folder.move(name, f"_earlier/{folder.read_text(f'{name}/{_MARKER}')}/{name}")
         folder.move(f"_{run}-{name}", name)
-    return {name: spark.read.schema(tables[name].schema).parquet(f"{root}/{name}") for name in tables}
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+        for name, rows in tables.items()
+    }

@@ -48,7 +48,8 @@ def maintain_book_ratings(
 
     def step(changed: DataFrame) -> dict[str, Write]:
         newest = top_k(with_waiting(store, changed), "isbn", [F.desc("total_reviews")], 1)
-        titled, held = hold_back(newest.drop("place"), platform.books.select("isbn", "title"), "isbn")
+        titles = platform.books.select("isbn", "title")
+        titled, held = hold_back(newest.drop("place"), titles, "isbn")
         titled = titled.select("isbn", "title", *figures.columns[1:])
         return {BOOK_RATINGS: Upsert(titled, ["isbn"]), **held}
 

@@ -119,7 +119,8 @@ def maintain_trending_books(
 
     def step(fresh: DataFrame) -> dict[str, Write]:
         increments = fresh.groupBy(*key).agg(F.count("*").alias("total_bookcases"))
-        known, held = hold_back(with_waiting(store, increments), platform.books.select("isbn"), "isbn")
+        books = platform.books.select("isbn")
+        known, held = hold_back(with_waiting(store, increments), books, "isbn")
         increments = known.groupBy(*key).agg(F.sum("total_bookcases").alias("total_bookcases"))
         counts = pin(add_to_stored(store, TRENDING_COUNTS, increments, key))
         contenders = (
@@ -185,7 +186,8 @@ def maintain_shelving_sessions(
     )
 
     def step(fresh: DataFrame) -> dict[str, Write]:
-        owned, held = hold_back(with_waiting(store, fresh), platform.bookcases.dropna(), "bookcase_id")
+        owners = platform.bookcases.dropna()
+        owned, held = hold_back(with_waiting(store, fresh), owners, "bookcase_id")
         spans = owned.select(
             "user_id",
             F.col("changed_at").alias("started_at"),

@@ -122,7 +122,7 @@ def rows_scanned(collected: DataFrame) -> int:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count the ``jobs`` of a block, and the rows that they ``read``, ``shuffled`` and ``wrote``."""
+    """Count a block's ``jobs``, and the rows that they ``read``, ``shuffled`` and ``wrote``."""
     context, tag, work = spark.sparkContext, uuid4().hex, Counter()
     context.addJobTag(tag)
     try:

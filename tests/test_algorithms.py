@@ -84,7 +84,8 @@ def test_nearest_items_are_exact_among_twins(spark):
     holders = {item: dice.choice(kinds[: dice.choice([4, 40])]) for item in range(150)}
     expected = []
     for item, own in holders.items():
-        others = [(o, len(own & b), len(own & b) / len(own | b)) for o, b in holders.items() if o != item]
+        scored = [(n, len(own & b), len(own & b) / len(own | b)) for n, b in holders.items()]
+        others = [row for row in scored if row[0] != item]
         best = sorted((row for row in others if row[1] >= 2), key=lambda row: -row[2])[:5]
         expected += [(item, place, *row) for place, row in enumerate(best, start=1)]
     members = two_columns(spark, "item", "basket", flatten(holders))
@@ -95,7 +96,8 @@ def test_nearest_items_are_exact_among_twins(spark):
 def test_twice_the_books_of_three_readers_take_about_twice_the_shuffle(spark):
     shuffled = []
     for books in (2000, 4000):
-        members = two_columns(spark, "basket", "item", flatten(dict.fromkeys(range(3), range(books))))
+        shelves = dict.fromkeys(range(3), range(books))
+        members = two_columns(spark, "basket", "item", flatten(shelves))
         with work_done(spark) as work:
             assert nearest_items(members, min_shared=3, places=10).count() == 10 * books
         shuffled.append(work["shuffled"])
@@ -304,7 +306,8 @@ def test_communities_emerge_from_dense_and_from_thin_graphs(spark, make_links):
 def test_dense_clusters_are_merged_although_many_pairs_dwarf_their_first_gains(spark):
     dice = random.Random(6)
     offsets = dice.sample(range(1, 500), 50)
-    links = [(c + n, c + (n + d) % 1000) for c in (0, 1000, 2000) for n in range(1000) for d in offsets]
+    ring = [(node, (node + offset) % 1000) for node in range(1000) for offset in offsets]
+    links = [(first + a, first + b) for first in (0, 1000, 2000) for a, b in ring]
     links += [(node, node + 1) for node in range(3000, 303_000, 2)]
     nodes = node_frame(spark, range(303_000))
     found = modular_communities(nodes, two_columns(spark, "a", "b", links)).toArrow()

@@ -91,7 +91,7 @@ def test_added_books_are_stored_dated_and_counted(spark, tmp_path):
 
 def split_batch(tmp_path):
     """One batch in two files. The lower id wins the key, and is dated outside the window."""
-    first = [change(3, (1, "B", READ), january(20), batch=1), change(2, (1, "A", READ), january(20), batch=1)]
+    first = [change(n, (1, isbn, READ), january(20), batch=1) for n, isbn in ((2, "A"), (3, "B"))]
     return small_platform(tmp_path, first), [change(1, (1, "A", READ), january(1), batch=1)]
 
 
@@ -122,7 +122,8 @@ def test_books_named_by_the_caller_are_dated_by_the_clock(spark, tmp_path):
     data, before = small_platform(tmp_path, []), date.today()
     books = [(1, "A"), (1, "A"), (3, "A"), (None, "A")]
     answers = rows_of(maintenance.add_read_books(spark, data, tmp_path / "out", books=books))
-    assert [row[3] for row in answers] == ["added", "repeated", "already_shelved", "unknown_bookcase"]
+    outcomes = [row[3] for row in answers]
+    assert outcomes == ["added", "repeated", "already_shelved", "unknown_bookcase"]
     assert before <= answers[0][4] <= date.today()
 
 
@@ -135,7 +136,8 @@ def test_marking_one_book_recounts_its_owner_and_a_refusal_changes_nothing(spark
 
     assert mark(1, "A") == [(1, "A", day, 9, 7, 7)]
     assert mark(2, "B") == [(2, "B", day, 9, 7, 2)]
-    for *request, reason in [(0, "C", "at least 1"), (1, "", "empty_isbn"), (1, "A", "already_shelved")]:
+    refusals = [(0, "C", "at least 1"), (1, "", "empty_isbn"), (1, "A", "already_shelved")]
+    for *request, reason in refusals:
         with pytest.raises(ValueError, match=reason):
             mark(*request)
     store = TableStore(spark, out)
@@ -145,7 +147,10 @@ def test_marking_one_book_recounts_its_owner_and_a_refusal_changes_nothing(spark
 @pytest.mark.side_by_side
 def test_one_change_reads_a_small_share_of_the_stored_shelves(spark, tmp_path):
     entries = spark.range(500_000).selectExpr(
-        "id % 5000 AS bookcase_id", "string(id) AS isbn", f"'{READ}' AS shelf", "date(NULL) AS added_on"
+        "id % 5000 AS bookcase_id",
+        "string(id) AS isbn",
+        f"'{READ}' AS shelf",
+        "date(NULL) AS added_on",
     )
     platform = Platform(spark, small_platform(tmp_path, []), shelf_entries=entries)
     maintenance.add_read_books(spark, platform, tmp_path / "out", january(20), [(1, "A")])
@@ -155,7 +160,8 @@ def test_one_change_reads_a_small_share_of_the_stored_shelves(spark, tmp_path):
     assert rows_of(store.read(COMPLETIONS)) == [(9, 1, 2)] and 0 < work["read"] < 10_000
     some = store.read_matching(SHELF_ENTRIES, frame(spark, "bookcase_id BIGINT", [(7,), (4000,)]))
     assert len(some.collect()) == 200 and rows_scanned(some) < 10_000
-    assert store.read_matching(SHELF_ENTRIES, spark.range(3, 2003).toDF("bookcase_id")).count() == 200_000
+    many = spark.range(3, 2003).toDF("bookcase_id")
+    assert store.read_matching(SHELF_ENTRIES, many).count() == 200_000
 
 
 def test_a_stop_before_the_commit_shows_neither_shelves_nor_completions(

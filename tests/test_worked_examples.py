@@ -41,7 +41,7 @@ def test_one_book_in_two_genres_makes_a_multi_genre_author(spark, tmp_path):
     data = platform_with(
         tmp_path,
         books=[("A", "", ["x", "y"]), ("B", "", ["x", "x", None]), ("C", "", ["x"])],
-        users=[author(1, "Ana", "A"), author(2, "Bia", "B", "C", "gone"), author(3, "Ana", "A", "B")],
+        users=[author(1, "Ana", "A"), author(2, "Bia", "B", "C", "Z"), author(3, "Ana", "A", "B")],
     )
     assert rows_of(reports.multi_genre_authors(spark, data)) == [("Ana", "BR", 2)] * 2
 
@@ -51,7 +51,7 @@ def test_an_authors_readers_and_followers_are_counted_once(spark, tmp_path):
         tmp_path,
         users=[author(1, "Ana", "A", "B", "B"), author(2, "Bia")],
         bookcases=[(1, 5), (2, 5), (3, 6), (4, None), (5, 7)],
-        shelf_entries=[(1, "A", READ), (2, "B", READ), (3, "B", READ), (4, "A", READ), (5, "A", "x")],
+        shelf_entries=[*zip(range(1, 5), "ABBA", [READ] * 4), (5, "A", "Lendo")],
         follows=[(5, 1), (5, 1), (7, 1), (8, 1)],
     )
     assert rows_of(catalog.author_reach(spark, data)) == [(1, 2, 2, 3, 1), (2, 0, 0, 0, 0)]
@@ -117,7 +117,8 @@ def test_orphaned_keys_are_listed_with_their_uses(spark, tmp_path):
 
 
 def test_quarantine_follows_references_down_and_leaves_nothing_to_remove(spark, tmp_path):
-    counts = rows_of(loading.enforce_foreign_keys(spark, broken_platform(tmp_path), tmp_path / "out"))
+    data = broken_platform(tmp_path)
+    counts = rows_of(loading.enforce_foreign_keys(spark, data, tmp_path / "out"))
     assert [row for row in counts if any(row[2:])] == [
         ("author_books", 1, 1, 0),
         ("bookcases", 2, 1, 0),
@@ -142,7 +143,11 @@ def test_spellings_of_an_isbn_become_one_book_for_good(spark, tmp_path):
     data = platform_with(
         tmp_path,
         books=[(long, "L", ["y"]), (short, "S", None), (spaced, "M", ["x"]), ("123",), ("12-3",)],
-        shelf_entries=[(1, short, READ, None), (1, long, READ, january(9)), (1, spaced, READ, january(3))],
+        shelf_entries=[
+            (1, short, READ, None),
+            (1, long, READ, january(9)),
+            (1, spaced, READ, january(3)),
+        ],
         posts=[(1, 1, "review", long), (2, 1, "review", "9780000000002")],
         users=[author(1, "Ana", long, spaced, None)],
         purchases=[(1, 1, lines + lines)],
