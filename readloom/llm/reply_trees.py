@@ -21,10 +21,11 @@ def linear_threads(turns: DataFrame) -> DataFrame:
 
     Every row becomes a message, repeated ones included. Null turns come last, and rows of the
     same turn are ordered by role and text. A null ``conv_id`` is a conversation like any other.
+    A conversation is sorted by one task, as it will later be formatted into one value.
     """
     order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
     number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    return turns.select(
+    messages = turns.select(
         F.col("conv_id").alias("tree_id"),
         number.alias("message_id"),
         F.nullif(number - 1, F.lit(0)).alias("parent_id"),
@@ -32,6 +33,7 @@ def linear_threads(turns: DataFrame) -> DataFrame:
         "text",
         F.lit(0.0).alias("score"),
     )
+    return pin(messages)
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
@@ -52,7 +54,8 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         "role",
         "text",
     )
-    nodes = pin(top_k(keyed, "node", [F.desc("score"), "up", "role", "text"], 1))
+    preferred = [F.desc("score"), "up"]
+    nodes = pin(top_k(keyed.drop("role", "text"), "node", preferred, 1).drop("place"))
     rounds = _climb(nodes)
     answered = nodes.select(F.col("up").alias("node")).distinct()
     leaves = (
@@ -69,7 +72,9 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         ranked = top_k(leaves, "tree_id", order, branches)
     branch = [F.col("place").cast("long").alias("branch"), F.col("mean").alias("branch_score")]
     steps = _fill_in(ranked.select(*branch, "node", (F.col("depth") - 1).alias("position")), rounds)
-    return steps.join(nodes, "node").select(
+    # Only now are the texts read, and their shuffle by node serves the join too.
+    contents = top_k(keyed, "node", [*preferred, "role", "text"], 1)
+    return steps.join(contents, "node").select(
         "node.tree_id", "branch", "branch_score", "position", "node.message_id", "role", "text"
     )
 
