@@ -195,7 +195,12 @@ def maintain_shelving_sessions(
             F.lit(1).cast("long").alias("total_changes"),
             F.col("is_read").cast("long").alias("read_changes"),
         )
-        earlier = stored_matches(store, SESSIONS, spans, ["user_id"])
+        # Only visits within a gap of the new changes can be touched.
+        instant, gap = F.unix_micros("started_at"), gap_minutes * MINUTE
+        bounds = spans.agg(F.min(instant) - gap, F.max(instant) + gap).first()
+        first, last = (F.timestamp_micros(F.lit(bound).cast("long")) for bound in bounds)
+        nearby = (F.col("ended_at") >= first) & (F.col("started_at") <= last)
+        earlier = stored_matches(store, SESSIONS, spans, ["user_id"]).filter(nearby)
         sessions = pin(merge_sessions(spans.union(earlier), gap_minutes))
         absorbed = earlier.join(sessions, key, "left_anti").withColumn(REMOVED, F.lit(True))
         changed = sessions.join(earlier, sessions.columns, "left_anti")
