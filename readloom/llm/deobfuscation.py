@@ -53,6 +53,7 @@ CLOSED = -1
 
 # A longer stretch without a blank is decoded in parts of this length.
 _LONGEST_STRETCH = 128
+_WIDEST_GAP = 3
 _OTHER, _BLANK, _SEPARATOR, _SYMBOL, _LETTER, _FOREIGN_LETTER = range(6)
 
 
@@ -159,9 +160,7 @@ def build_lattice(codes: np.ndarray) -> tuple[np.ndarray, Lattice]:
     """The positions of all stretches that have a letter and a second reading, and their lattice."""
     kinds = classify_codes(codes, _kind, np.uint8)
     is_letter, is_blank = kinds >= _LETTER, kinds == _BLANK
-    alone = (kinds >= _SYMBOL) & ~np.roll(is_letter, 1) & ~np.roll(is_letter, -1)
-    spacing = (codes == ord(" ")) & np.roll(alone, 1) & np.roll(alone, -1)
-    spacing &= np.roll(spacing, 2) | np.roll(spacing, -2)
+    spacing = _spacing(codes, kinds)
     inserted = spacing | ((kinds == _SEPARATOR) & ~np.roll(is_blank, 1) & ~np.roll(is_blank, -1))
     # Setting this bit makes a capital letter of ASCII equal to its small one.
     caseless = codes | is_letter * np.uint32(0x20)
@@ -191,6 +190,21 @@ def build_lattice(codes: np.ndarray) -> tuple[np.ndarray, Lattice]:
     return at, Lattice(symbols, costs, np.diff(cuts, append=len(at)))
 
 
+def _spacing(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
+    """Marks on the spaces and separators within each run of three or more lone characters."""
+    is_letter = kinds >= _LETTER
+    alone = np.flatnonzero((kinds >= _SYMBOL) & ~np.roll(is_letter, 1) & ~np.roll(is_letter, -1))
+    starts, widths = alone[:-1] + 1, np.diff(alone) - 1
+    widths[widths > _WIDEST_GAP] = 0
+    between = ranges(starts, widths)
+    fillers = sums_of((codes[between] == ord(" ")) | (kinds[between] == _SEPARATOR), widths)
+    is_gap = np.pad((widths > 0) & (fillers == widths), 1)
+    in_run = is_gap[1:-1] & (is_gap[:-2] | is_gap[2:])
+    marks = np.zeros(len(codes), bool)
+    marks[ranges(starts[in_run], widths[in_run])] = True
+    return marks
+
+
 def _symbol(character: str) -> int:
     if not character.isalpha():
         return 0

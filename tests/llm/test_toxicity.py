@@ -55,6 +55,8 @@ def restored(model, *texts):
         ("$tup!d, l0s3r!", "stupid, loser!"),
         ("ther i d i o t on", "ther idiot on"),
         ("t.r.a.s.h.", "trash."),
+        ("l. o. s. e. r. on", "loser. on"),
+        ("t - r  a - s  h", "trash"),
         ("s-t-u_p*i/d", "stupid"),
         ("looooserrrr", "loser"),
         ("7 r 4 5 h", "trash"),
