@@ -33,7 +33,7 @@ _FEATURES = 1 << FEATURE_BITS
 # Odd numbers that hash the n-grams of one, two and three characters.
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _SIZE_CLASSES = 33
-_CLUSTERING_ROUNDS = 6
+_CLUSTERING_STEPS = 6
 _NEAREST = "centroid INT, similarity DOUBLE, size_class INT"
 
 
@@ -170,7 +170,7 @@ def spherical_kmeans(vectors: Vectors, clusters: int) -> np.ndarray:
     if len(centroids):
         ranks = np.argsort(np.argsort(-vectors.cosines(centroids)[0], kind="stable"))
         centroids = means(ranks * clusters // len(ranks))
-        for _ in range(_CLUSTERING_ROUNDS):
+        for _ in range(_CLUSTERING_STEPS):
             centroids = means(vectors.cosines(centroids).argmax(axis=0))
     return centroids
 

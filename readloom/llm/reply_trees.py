@@ -2,7 +2,7 @@
 
 *Messages* have a ``tree_id``, a ``message_id`` within it, the ``parent_id`` that they answer, a
 ``role``, a ``text`` and a ``score``. Self-joins double each message's reach towards its root, so a
-tree of depth d takes log2(d) rounds, and no row ever holds a whole path or tree.
+tree of depth d takes log2(d) passes, and no row ever holds a whole path or tree.
 """
 
 from __future__ import annotations
@@ -56,10 +56,10 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
     )
     preferred = [F.desc("score"), "up"]
     nodes = pin(top_k(keyed.drop("role", "text"), "node", preferred, 1).drop("place"))
-    rounds = _climb(nodes)
+    passes = _climb(nodes)
     answered = nodes.select(F.col("up").alias("node")).distinct()
     leaves = (
-        rounds[-1]
+        passes[-1]
         .filter(F.col("up").isNull())
         .join(answered, "node", "left_anti")
         .select("node.tree_id", "node", "depth", (F.col("score") / F.col("depth")).alias("mean"))
@@ -71,7 +71,7 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
         require_positive(branches=branches)
         ranked = top_k(leaves, "tree_id", order, branches)
     branch = [F.col("place").cast("long").alias("branch"), F.col("mean").alias("branch_score")]
-    steps = _fill_in(ranked.select(*branch, "node", (F.col("depth") - 1).alias("position")), rounds)
+    steps = _fill_in(ranked.select(*branch, "node", (F.col("depth") - 1).alias("position")), passes)
     # Only now are the texts read, and their shuffle by node serves the join too.
     contents = top_k(keyed, "node", [*preferred, "role", "text"], 1)
     return steps.join(contents, "node").select(
@@ -80,14 +80,14 @@ def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:
 
 
 def _climb(nodes: DataFrame) -> list[DataFrame]:
-    """Per round k, each ``node`` with its ancestor 2 ** k levels ``up``, or null beyond the root.
+    """Per pass k, each ``node`` with its ancestor 2 ** k levels ``up``, or null beyond the root.
 
     ``depth`` and ``score`` count and sum the messages from the node to just below that ancestor.
     """
     parent = F.when(F.col("up.message_id").isNotNull(), F.col("up")).alias("up")
     reach = nodes.select("node", parent, F.lit(1).cast("long").alias("depth"), "score")
-    rounds, before, climbing = [reach], None, reach.filter(F.col("up").isNotNull()).count()
-    # While any message with a root is still climbing, each round brings one more to the top.
+    passes, before, climbing = [reach], None, reach.filter(F.col("up").isNotNull()).count()
+    # While any message with a root is still climbing, each pass brings one more to the top.
     while climbing not in (0, before):
         above = reach.select(F.col("node").alias("up"), F.struct("*").alias("above"))
         further = attach(reach.filter(F.col("up").isNotNull()), above, "up", "left").select(
@@ -98,13 +98,13 @@ def _climb(nodes: DataFrame) -> list[DataFrame]:
         )
         before = climbing
         reach, climbing = pin_measured(further.union(reach.filter("up IS NULL")), F.count("up"))
-        rounds.append(reach)
-    return rounds
+        passes.append(reach)
+    return passes
 
 
-def _fill_in(steps: DataFrame, rounds: list[DataFrame]) -> DataFrame:
+def _fill_in(steps: DataFrame, passes: list[DataFrame]) -> DataFrame:
     """From each path's leaf to all of its nodes. Long jumps come first, while the rows are few."""
-    for power, reach in reversed(list(enumerate(rounds[:-1]))):
+    for power, reach in reversed(list(enumerate(passes[:-1]))):
         here = F.struct("node", "position")
         earlier = F.col("position") - 2**power
         there = F.struct(F.col("up").alias("node"), earlier.alias("position"))

@@ -35,7 +35,7 @@ MAX_BUCKET = 1024
 _BLANK = re.compile(rb"[\x20\x09-\x0D]")
 _TEXT_BLOCK_BYTES = 1 << 20
 _ROWS_PER_COMPARISON = 1 << 16
-_PLANES_PER_ROUND = 8
+_PLANES_PER_PRUNING = 8
 _ALL_LANES = np.uint64(2**64 - 1)
 
 
@@ -94,9 +94,9 @@ def close_pairs(
     width = max(radius.bit_length(), 1)
     counters = np.zeros((width, len(probe)), np.uint64)
     counters[[bool((2**width - 1 - radius) >> place & 1) for place in range(width)]] = _ALL_LANES
-    for first_plane in range(0, 64, _PLANES_PER_ROUND):
+    for first_plane in range(0, 64, _PLANES_PER_PRUNING):
         own = prints[probe]
-        for plane in range(first_plane, first_plane + _PLANES_PER_ROUND, 2):
+        for plane in range(first_plane, first_plane + _PLANES_PER_PRUNING, 2):
             a, b = (planes[bit, word] ^ (own >> bit & 1) * _ALL_LANES for bit in (plane, plane + 1))
             carry = (a & b) | (counters[0] & (a ^ b))
             counters[0] ^= a ^ b

@@ -33,7 +33,8 @@ class Encoder:
 
     A byte-level tokenizer never merges across the start of a word. For that kind, the library
     encodes each distinct word once and the texts are put together from those ids, which gives the
-    same result several times faster. Any other kind is given the whole texts.
+    same result several times faster. Any other kind is given the whole texts. As in the library, a
+    text that spells out a special token gets that token's id.
     """
 
     def __init__(self, definition: str):
