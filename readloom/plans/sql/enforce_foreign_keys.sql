@@ -33,20 +33,20 @@ WITH RECURSIVE records AS MATERIALIZED (
     SELECT id, unnest(targets) AS target FROM records
 ), orphans AS (
     SELECT DISTINCT id FROM links ANTI JOIN records ON target = name WHERE target IS NOT NULL
-), rounds(id, round) AS (
-    -- Each round keeps the rows all of whose targets the round before kept. No chain is longer.
+), sweeps(id, sweep) AS (
+    -- Each sweep keeps the rows all of whose targets the sweep before kept. No chain is longer.
     SELECT id, 0 FROM records
     UNION ALL
-    SELECT id, round + 1 FROM rounds
-    WHERE round < 5 AND id NOT IN (
+    SELECT id, sweep + 1 FROM sweeps
+    WHERE sweep < 5 AND id NOT IN (
         SELECT l.id FROM links l
-        ANTI JOIN (SELECT name FROM rounds JOIN records USING (id)) ON target = name
+        ANTI JOIN (SELECT name FROM sweeps JOIN records USING (id)) ON target = name
         WHERE target IS NOT NULL)
 )
 SELECT relation, count(k.id) AS kept, count(o.id) AS orphaned,
        count(r.id) - count(k.id) - count(o.id) AS cascaded
 FROM (${load_platform_tables})
 LEFT JOIN records r USING (relation)
-LEFT JOIN (SELECT id FROM rounds WHERE round = 5) k ON k.id = r.id
+LEFT JOIN (SELECT id FROM sweeps WHERE sweep = 5) k ON k.id = r.id
 LEFT JOIN orphans o ON o.id = r.id
 GROUP BY relation

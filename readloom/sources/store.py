@@ -118,7 +118,11 @@ class TableStore:
         ``keys`` is read up to three times, so it should be pinned.
         """
         layout, first = self._layouts[name], F.col(keys.columns[0])
-        wanted = keys.select(first, _bucket_of(first, layout.buckets or 1)).distinct()
+        if layout.buckets and keys.columns[0] != layout.key[0]:
+            raise ValueError(f"{name} is laid out by {layout.key[0]}, not {keys.columns[0]}")
+        # A hash depends on the type of its input.
+        as_stored = first.cast(StructType.fromJson(layout.schema)[keys.columns[0]].dataType)
+        wanted = keys.select(first, _bucket_of(as_stored, layout.buckets or 1)).distinct()
         values, buckets = wanted.limit(MAX_LISTED_KEYS + 1).toArrow().to_pydict().values()
         if len(values) > MAX_LISTED_KEYS:
             buckets = [row[0] for row in wanted.select(_BUCKET).distinct().collect()]

@@ -52,16 +52,19 @@ def maintain_completions(
         raise ValueError("a feed that is still being watched has no end")
     batch = F.col("batch_no")
 
-    def step(rows: DataFrame) -> dict[str, Write]:
+    def step(arrived: DataFrame) -> dict[str, Write]:
         closed = store.read(CLOSED_BATCH).first()[0] if CLOSED_BATCH in store else _NO_BATCH
-        rows = with_waiting(store, rows.select(*CHANGE_COLUMNS))
+        arrived = arrived.select(*CHANGE_COLUMNS)
+        rows = with_waiting(store, arrived)
         newest = rows.agg(F.max(batch)).first()[0]
         due = closed if newest is None else max(closed, newest if end_of_feed else newest - 1)
         is_due = (batch > closed) & (batch <= due)
         whole = rows.union(platform.shelf_changes.select(*CHANGE_COLUMNS)).filter(is_due)
-        fresh = unseen(store, whole.union(rows.filter(batch <= closed)))
-        applied = replay_onto(platform, store, fresh.filter(is_due))
+        fresh = unseen(store, whole.union(arrived.filter(batch <= closed)))
         late = fresh.filter(~is_due).distinct().withColumn("outcome", F.lit("batch_closed"))
+        if due == closed and CLOSED_BATCH in store:
+            return {CHANGE_LOG: Append(late), WAITING: Append(arrived.filter(batch > due))}
+        applied = replay_onto(platform, store, fresh.filter(is_due))
         return {
             **completion_writes(platform, store, applied),
             CHANGE_LOG: Append(applied.outcomes().union(late)),
