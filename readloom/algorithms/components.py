@@ -19,6 +19,11 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
     ``links`` joins the BIGINT nodes ``a`` and ``b``, in either direction.
     """
+    return final_groups(nodes, merge_components(links))
+
+
+def merge_components(links: DataFrame) -> list[DataFrame]:
+    """The levels of merges after which each component is a single node."""
     levels = []
     links, remaining = _simplify(links)
     while remaining:
@@ -26,7 +31,7 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         before = links
         links, remaining = _simplify(follow_merges(before, levels[-1], "a", "b"))
         release(before)
-    return final_groups(nodes, levels)
+    return levels
 
 
 def _simplify(links: DataFrame) -> tuple[DataFrame, int]:

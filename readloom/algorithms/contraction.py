@@ -27,17 +27,23 @@ def follow_merges(rows: DataFrame, merges: DataFrame, *columns: str) -> DataFram
     return rows
 
 
-def final_groups(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
-    """Every ``node`` with its group after all ``levels``: its smallest node, and its size.
+def final_leaders(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """The rows of ``nodes``, each with the ``leader`` of its ``node`` after all ``levels``.
 
     Each level's nodes must be leaders in the level before. The levels are combined from the
     last, which is the smallest, back to the first.
     """
-    led = nodes.select("node", F.col("node").alias("leader"))
-    if levels:
-        combined = levels[-1]
-        for merges in reversed(levels[:-1]):
-            combined = follow_merges(merges, combined, "leader")
-        led = pin(follow_merges(led, combined, "leader"))
+    led = nodes.withColumn("leader", F.col("node"))
+    if not levels:
+        return led
+    combined = levels[-1]
+    for merges in reversed(levels[:-1]):
+        combined = follow_merges(merges, combined, "leader")
+    return pin(follow_merges(led, combined, "leader"))
+
+
+def final_groups(nodes: DataFrame, levels: Sequence[DataFrame]) -> DataFrame:
+    """Every ``node`` with its group after all ``levels``: its smallest node, and its size."""
+    led = final_leaders(nodes.select("node"), levels)
     groups = led.groupBy("leader").agg(F.min("node").alias("smallest"), F.count("*").alias("size"))
     return attach(led, groups, "leader").select("node", "smallest", "size")
