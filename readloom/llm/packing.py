@@ -23,7 +23,7 @@ from readloom.functions.frames import spread, top_k
 from readloom.llm.arrays import bounds_of, chunks, owners, ranges
 from readloom.llm.frames import pin_for_join
 from readloom.llm.genetic_packing import Island
-from readloom.llm.tokenizing import ENCODER_CHUNK_BYTES, ID_LIST, checksums, shared_encoder
+from readloom.llm.tokenizing import ID_LIST, checksums, shared_encoder
 from readloom.sources.scratch import pin, pin_measured
 
 _PIECES = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids_crc32 BIGINT"
@@ -60,7 +60,7 @@ def cut_pieces(
     encoder = shared_encoder(docs.sparkSession, tokenizer_path)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, texts in chunks(batches, ENCODER_CHUNK_BYTES):
+        for rows, texts in chunks(batches):
             ids = encoder().encode(texts, end_id)
             sizes = pc.list_value_length(ids).to_numpy().astype(np.int64)
             counts = -(-sizes // capacity)

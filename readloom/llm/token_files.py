@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.llm.arrays import chunks, starts_of
-from readloom.llm.tokenizing import ENCODER_CHUNK_BYTES, shared_encoder
+from readloom.llm.tokenizing import shared_encoder
 
 _ENCODED = "doc_id BIGINT, shard_start BIGINT, shard_end BIGINT, token_ids ARRAY<INT>"
 _SHARDS = "shard INT, first_doc_id BIGINT, last_doc_id BIGINT, n_tokens BIGINT, start BIGINT"
@@ -80,7 +80,7 @@ def write_token_files(
 
     def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         written = 0
-        for rows, texts in chunks(batches, ENCODER_CHUNK_BYTES):
+        for rows, texts in chunks(batches):
             ids = encoder().encode(texts, end_id)
             sizes = pc.list_value_length(ids).to_numpy()
             starts = written + starts_of(sizes)

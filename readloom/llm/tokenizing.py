@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import json
 import os
 import zlib
 from collections.abc import Callable
-from functools import cached_property
 from pathlib import Path
 from string import ascii_letters, punctuation
 
@@ -16,16 +14,63 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
+from tokenizers.pre_tokenizers import ByteLevel
 
-from readloom.llm.arrays import bounds_of, cut_bytes, raw_bytes
+from readloom.llm.arrays import bounds_of, cut_bytes, ranges, raw_bytes, sums_of
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 ID_LIST = pa.list_(pa.int32())
 
-# Larger chunks repeat more of their words, so that fewer are looked up.
-ENCODER_CHUNK_BYTES = 6 << 20
-MAX_REMEMBERED_WORDS = 1_000_000
-_WORDS_PER_CALL = 4096
+MAX_REMEMBERED_WORDS = 1_200_000
+
+_WORDS_PER_STRING = 64
+_TEXTS_PER_CALL = 256
+
+# How a byte-level vocabulary spells the space.
+_SPACE = "Ġ"
+
+
+class WordMemory:
+    """The ids of words met before, in buffers of fixed size that start afresh once full.
+
+    A table leads from a word's hash to the last word stored with it, which is then compared.
+    """
+
+    def __init__(self, capacity: int):
+        self._codes = np.random.default_rng(0).integers(2**32, size=32 * 256, dtype=np.uint32)
+        self._entries = np.zeros(3 * capacity, np.int32)
+        # The words' bytes and their ids, each end to end. Entry 0 is the empty word.
+        self._values = np.empty(11 * capacity, np.uint8), np.empty(5 * capacity, np.int32)
+        self._bounds = np.zeros((2, capacity + 1), np.int32)
+        self._size = 1
+
+    def ids_of(self, words: pa.Array, encode: Callable[[pa.Array], pa.ListArray]) -> pa.ListArray:
+        """The ids of distinct words, of which only the new ones are given to ``encode``."""
+        data, bounds = raw_bytes(words)
+        sizes = np.diff(bounds)
+        codes = self._codes[ranges(np.zeros_like(sizes), sizes) % 32 * 256 + data]
+        slots = sums_of(codes, sizes) % len(self._entries)
+        entries, (word_bounds, id_bounds) = self._entries[slots], self._bounds[:, : self._size + 1]
+        stored_words = cut_bytes(self._values[0], word_bounds, pa.string()).take(entries)
+        stored_ids = pa.ListArray.from_arrays(id_bounds, self._values[1]).take(entries)
+        new = pc.indices_nonzero(pc.not_equal(stored_words, words)).to_numpy()
+        new_ids, source = encode(words.take(new)), np.arange(len(words))
+        source[new] = len(words) + np.arange(len(new))
+        self._store(words.take(new), new_ids, slots[new])
+        return pa.concat_arrays([stored_ids, new_ids]).take(source)
+
+    def _store(self, words: pa.Array, ids: pa.ListArray, slots: np.ndarray) -> None:
+        runs = raw_bytes(words), (ids.values.to_numpy(), ids.offsets.to_numpy())
+        first, last = self._size, self._size + len(words)
+        for values, bounds, (new_values, new_bounds) in zip(self._values, self._bounds, runs):
+            end = int(bounds[first]) + len(new_values)
+            if last >= len(bounds) or end > len(values):
+                self._entries[:], self._size = 0, 1
+                return
+            values[bounds[first] : end] = new_values
+            bounds[first : last + 1] = bounds[first] + new_bounds
+        self._entries[slots], self._size = np.arange(first, last), last
 
 
 class Encoder:
@@ -38,9 +83,16 @@ class Encoder:
     """
 
     def __init__(self, definition: str):
-        self._definition = definition
-        self._by_word = _splits_at_words(json.loads(definition))
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LIST)
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        self._tokenizer = Tokenizer.from_str(definition)
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._by_word = _splits_at_words(self._tokenizer)
+        self._memory = WordMemory(MAX_REMEMBERED_WORDS)
+        vocabulary = self._tokenizer.get_vocab()
+        self._has_space = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._has_space[[number for token, number in vocabulary.items() if _SPACE in token]] = True
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.ListArray:
         """For each non-null text, its ids followed by ``end_id``."""
@@ -62,33 +114,24 @@ class Encoder:
         values = np.insert(ids.values.to_numpy(), ends[1:], end_id)
         return pa.ListArray.from_arrays((ends + np.arange(len(ends))).astype(np.int32), values)
 
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        # Spark already runs a task on every core.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
     def _remembered(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The longest unused words are forgotten first."""
-        place = pc.index_in(self._words, words).fill_null(-1).to_numpy()
-        source = np.full(len(words), -1)
-        source[place[place >= 0]] = np.flatnonzero(place >= 0)
-        new = np.flatnonzero(source < 0)
-        source[new] = len(place) + np.arange(len(new))
-        ids = pa.concat_arrays([self._word_ids, self._from_library(words.take(new))]).take(source)
-        short = pc.less_equal(pc.binary_length(words), 32)
-        older = np.flatnonzero(place < 0)[: max(0, MAX_REMEMBERED_WORDS - len(words))]
-        self._words = pa.concat_arrays([words.filter(short), self._words.take(older)])
-        self._word_ids = pa.concat_arrays([ids.filter(short), self._word_ids.take(older)])
-        return ids
+        return self._memory.ids_of(words, self._encode_words)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Words of a space and letters are strung together, which halves the library's work."""
+        is_plain = pc.match_substring_regex(words, r"^ \p{L}+$").to_numpy(zero_copy_only=False)
+        data, bounds = raw_bytes(words.filter(is_plain))
+        strings = cut_bytes(data, np.append(bounds[:-1:_WORDS_PER_STRING], len(data)), pa.string())
+        strung = self._from_library(strings).values
+        firsts = np.append(np.flatnonzero(self._has_space[strung.to_numpy()]), len(strung))
+        plain = pa.ListArray.from_arrays(firsts.astype(np.int32), strung)
+        ids = pa.concat_arrays([self._from_library(words.filter(~is_plain)), plain])
+        return ids.take(np.argsort(np.argsort(is_plain, kind="stable")))
 
     def _from_library(self, texts: pa.Array) -> pa.ListArray:
         lists = [pa.array([], ID_LIST)]
-        for first in range(0, len(texts), _WORDS_PER_CALL):
-            some = texts[first : first + _WORDS_PER_CALL].to_pylist()
+        for first in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[first : first + _TEXTS_PER_CALL].to_pylist()
             encoded = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
             lists.append(pa.array([encoding.ids for encoding in encoded], ID_LIST))
         return pa.concat_arrays(lists)
@@ -123,14 +166,17 @@ def ids_crc32(id_lists: Column | str) -> Column:
     return F.arrow_udf(checksums, "long")(id_lists)
 
 
-def _splits_at_words(definition: dict) -> bool:
-    splitter = definition.get("pre_tokenizer") or {}
+def _splits_at_words(tokenizer: Tokenizer) -> bool:
+    splitter = tokenizer.pre_tokenizer
     return (
-        splitter.get("type") == "ByteLevel"
-        and splitter.get("use_regex", True)
-        and not splitter.get("add_prefix_space", True)
-        and not definition.get("normalizer")
-        and not definition["model"].get("dropout")
+        isinstance(splitter, ByteLevel)
+        and splitter.use_regex
+        and not splitter.add_prefix_space
+        and tokenizer.normalizer is None
+        and isinstance(tokenizer.model, BPE)
+        and not tokenizer.model.dropout
+        and tokenizer.token_to_id(_SPACE) is not None
+        and not any(" " in token.content for token in tokenizer.get_added_tokens_decoder().values())
     )
 
 

@@ -27,7 +27,8 @@ from tests.llm.corpus import (
 )
 from tests.support import assert_same_rows, rows_of, rows_scanned
 
-PARTS = [*"ab1é'.!😀  \n\n\t\r\x1c\x85\xa0\u2003\u3000¿", "'s", "'ll", "the", "<|endoftext|>"]
+PARTS = [*"ab1é'.!😀  \n\n\t\r\x1c\x85\xa0\u2003\u3000¿", "'s", "'ll", "<|endoftext|>"]
+PARTS += ["the", " the", " thé", " 这", " xq"]
 TRICKY = st.lists(st.sampled_from(PARTS), max_size=12).map("".join)
 TEXTS = st.lists(TRICKY | st.text(), max_size=30)
 
