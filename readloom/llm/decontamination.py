@@ -20,14 +20,16 @@ from readloom.functions.frames import attach
 from readloom.llm.frames import let, lower_ascii, pin_for_join, row_key, without_rows
 from readloom.sources.scratch import pin, pin_measured
 
-# Digits, a to z, and everything beyond ASCII.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# All of ASCII but letters and digits. Java matches a list of characters much faster than ranges.
+_SEPARATORS = "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum())
 
 
 @dataclass(frozen=True)
 class ContaminationRule:
     """What counts as contamination.
 
+    Words consist of digits, letters and anything beyond ASCII, with A to Z in lower case.
+
     A window has ``window_words`` words; a shorter item, or any item if that is None, is one
     window. A passage of the same size is a hit if it has the share ``min_containment`` of the
     window's shingles in place, so that 1 asks for the very same words. A document is contaminated
@@ -60,7 +62,7 @@ def contamination(
     their own text. With no items every document is clean, and no documents give no rows.
     """
     hits = _hits(docs, benchmark, rule).drop("n_words")
-    n_words = F.size(_words(F.col("text"))).cast("long")
+    n_words = F.size(_split(F.col("text"))).cast("long")
     return (
         docs.select("doc_id", row_key(), n_words.alias("n_words"))
         .join(hits, "row_key", "left")
@@ -99,8 +101,12 @@ def _hits(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule) -> Dat
     return _spans(matches).join(items, "row_key", "left").withColumn("contaminated", enough)
 
 
+def _split(text: Column) -> Column:
+    return F.array_remove(F.split(F.coalesce(text, F.lit("")), f"[{_SEPARATORS}]+"), "")
+
+
 def _words(text: Column) -> Column:
-    return F.regexp_extract_all(lower_ascii(F.coalesce(text, F.lit(""))), F.lit(WORD), 0)
+    return _split(lower_ascii(text))
 
 
 def _runs(words: Column, length: int) -> Column:
