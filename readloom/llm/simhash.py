@@ -22,7 +22,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from readloom.algorithms.components import connected_components
+from readloom.algorithms.components import merge_components
+from readloom.algorithms.contraction import final_leaders
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach, top_k, union_all
 from readloom.llm.arrays import owners, ranges, text_function
@@ -116,16 +117,15 @@ def fingerprint_links(prints: DataFrame, radius: int, max_bucket: int = MAX_BUCK
     require_positive(max_bucket=max_bucket)
     bucket = ["mask", "key"]
     # A bucket with f free bits holds at most 2 ** f fingerprints, so splitting ends.
-    crowded = (F.col("count") > max_bucket) & (64 - F.bit_count("mask") > radius)
+    is_crowded = (F.col("count") > max_bucket) & (64 - F.bit_count("mask") > radius)
     rows, settled, n_crowded = prints.withColumn("mask", F.lit(0).cast("long")), [], 1
     while n_crowded:
         rows = rows.select("fingerprint", "mask")
         rows = rows.mapInArrow(partial(_split_buckets, radius), rows.schema)
         rows = pin(rows).withColumn("key", F.col("fingerprint").bitwiseAND(F.col("mask")))
-        sizes = rows.groupBy(*bucket).count().filter(F.col("count") > 1)
-        shared = pin(attach(rows, sizes, bucket))
-        settled.append(shared.filter(~crowded))
-        rows, n_crowded = pin_counted(shared.filter(crowded))
+        crowded, n_crowded = pin_counted(rows.groupBy(*bucket).count().filter(is_crowded))
+        settled.append(rows.join(crowded, bucket, "left_anti"))
+        rows = rows.join(crowded, bucket, "left_semi")
     return (
         union_all(settled)
         .repartition(*bucket)
@@ -151,17 +151,13 @@ def _groups(docs: DataFrame, shingle_words: int, radius: int, max_bucket: int) -
     classes = pin(classes)
     distinct = classes.select(F.col("node").alias("fingerprint"))
     links = fingerprint_links(distinct, radius, max_bucket)
-    roots = pin(connected_components(classes, links).select("node", "smallest"))
-    groups = (
-        classes.join(roots, "node")
-        .groupBy("smallest")
-        .agg(
-            F.min("first_key").alias("first_key"),
-            F.min("component_id").alias("component_id"),
-            F.sum("group_size").alias("group_size"),
-        )
+    led = final_leaders(classes, merge_components(links))
+    groups = led.groupBy("leader").agg(
+        F.min("first_key").alias("first_key"),
+        F.min("component_id").alias("component_id"),
+        F.sum("group_size").alias("group_size"),
     )
-    grouped = attach(rows, attach(roots, groups, "smallest"), "node")
+    grouped = attach(rows, attach(led.select("node", "leader"), groups, "leader"), "node")
     return grouped.withColumnRenamed("node", "fingerprint")
 
 
