@@ -31,8 +31,6 @@ from readloom.llm.arrays import (
 from readloom.llm.deobfuscation import CharacterModel
 from readloom.sources.scratch import pin_measured
 
-MAX_CUES = 2048
-
 _CUE_LENGTHS = range(3, 9)
 _MIN_TOXIC_EXAMPLES = 3
 _MIN_EVIDENCE = 7.0
@@ -63,10 +61,16 @@ class ToxicityModel:
 
 
 def fit_toxicity_model(
-    docs: DataFrame, labels: DataFrame, characters: CharacterModel, max_examples: int = 20_000
+    docs: DataFrame,
+    labels: DataFrame,
+    characters: CharacterModel,
+    max_examples: int = 20_000,
+    max_cues: int = 2048,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents, drawn by a hash of their id.
 
+    The model keeps the ``max_cues`` cues with the strongest evidence.
+
     ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are skipped. An id is one
     example: toxic if any of its labels says so, and with the first of its texts. Without both kinds
     of example no cue is learned, and every text scores the smoothed share of toxic examples.
@@ -89,14 +93,14 @@ def fit_toxicity_model(
         F.count("*"),
     )
     base_rate = (n_toxic + 1) / (n_examples + 2)
-    cues = _telling_cues(examples, base_rate)
+    cues = _telling_cues(examples, base_rate, max_cues)
 
     def describe(texts: pa.Array) -> pa.Array:
         rows, found, values = _features(split_words(texts), cues)
         bounds = rows.searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
-        return pa.ListArray.from_arrays(bounds, struct(id=found.astype(np.int16), value=values))
+        return pa.ListArray.from_arrays(bounds, struct(id=found.astype(np.int32), value=values))
 
-    described = text_function(describe, "ARRAY<STRUCT<id: SMALLINT, value: FLOAT>>")
+    described = text_function(describe, "ARRAY<STRUCT<id: INT, value: FLOAT>>")
     table = examples.select("doc_id", "toxic", described("text").alias("features")).toArrow()
     table = table.sort_by("doc_id")
     entries = table["features"].combine_chunks()
@@ -136,7 +140,7 @@ def _features(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     return np.repeat(rows, 2), features.ravel(), values.ravel().astype(np.float32)
 
 
-def _telling_cues(examples: DataFrame, base_rate: float) -> pa.Array:
+def _telling_cues(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Array:
     """The cues whose holders are toxic so far beyond ``base_rate`` that it is no chance."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +169,7 @@ def _telling_cues(examples: DataFrame, base_rate: float) -> pa.Array:
         .agg(F.sum(holders).alias("holders"), F.sum(toxic).alias("toxic"))
         .filter((toxic >= _MIN_TOXIC_EXAMPLES) & (share > base_rate) & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "cue")
-        .limit(MAX_CUES)
+        .limit(max_cues)
     )
     return pa.array([row.cue for row in chosen.collect()], pa.string())
 
