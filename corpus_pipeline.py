@@ -7,6 +7,8 @@ repeated ids, and empty tables are treated as each operator's docstring says.
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from readloom.llm.language_id import fit_language_model
 from readloom.llm.line_dedup import dedup_lines
 from readloom.llm.packing import cut_pieces, pack_pieces
 from readloom.llm.simhash import drop_near_duplicates
-from readloom.session import apply_defaults
+from readloom.session import apply_defaults, build_session
 from readloom.sources.scratch import scratch_path, scratch_scope
 
 
@@ -82,3 +84,11 @@ def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
             stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
         docs = spark.read.parquet(f"{root}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("out", help="where each stage's result gets a new folder")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.data_dir, arguments.out)
