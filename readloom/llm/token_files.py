@@ -32,6 +32,9 @@ class Layout:
     ``encoding`` is that of the ids: "dictionary" is smallest where a row group uses a part of the
     vocabulary, and "delta" needs no dictionary page to decode a single page. The other columns
     ascend, and are always delta-encoded. ``shards`` defaults to Spark's shuffle partitions.
+
+    Parquet's writers in one JVM share their choice of encodings, so a row group can get that of
+    another job which writes on the same executor at that moment. It reads back the same.
     """
 
     encoding: str = "dictionary"

@@ -47,7 +47,7 @@ def test_the_encoder_agrees_with_the_library_on_whole_texts(name, monkeypatch):
     compare()
 
 
-@pytest.mark.side_by_side
+# Not side by side: Parquet's writers in one JVM share their choice of encodings.
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
 )
