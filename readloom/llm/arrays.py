@@ -42,12 +42,14 @@ def chunks(
     for batch in batches:
         for bounds in chunk_bounds(batch["text"], chunk_bytes):
             yield batch[bounds], _filled(batch["text"][bounds])
+        _return_free_memory()
 
 
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that gives ``compute`` chunks of texts, in which null has become empty."""
 
     def apply(texts: pa.Array) -> pa.Array:
+        _return_free_memory()
         return pa.concat_arrays([compute(_filled(texts[bounds])) for bounds in chunk_bounds(texts)])
 
     return F.arrow_udf(apply, returns)
@@ -138,5 +140,11 @@ def sums_of(values: np.ndarray, sizes: np.ndarray, dtype: type = np.int64) -> np
     return sums
 
 
+def _return_free_memory() -> None:
+    """A Python worker outlives its task, and would otherwise keep the most that it ever needed."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def _filled(texts: pa.Array) -> pa.Array:
     return texts.cast(pa.string()).fill_null("")
