@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach, union_all
-from readloom.llm.frames import BLANKS, keyed_rows, let, lower_ascii, pin_for_join, row_key
+from readloom.llm.frames import BLANKS, keyed_rows, let, lower_ascii, row_key
 from readloom.sources.files import Folder
 from readloom.sources.scratch import pin, scratch_path
 
@@ -154,9 +154,10 @@ def cut_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
 
     untouched = dropped.isNull()
+    # The line numbers are a small part of each partition, and hashing them spares a sort of texts.
     return (
         keyed_rows(docs)
-        .join(pin_for_join(numbers, F.size(dropped)), "row_key", "left")
+        .join(numbers.hint("shuffle_hash"), "row_key", "left")
         .select(
             "row",
             F.size(_lines(text)).cast("long").alias("n_lines"),
