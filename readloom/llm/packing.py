@@ -19,9 +19,8 @@ from pyspark.sql import functions as F
 
 from readloom.algorithms.numbering import number_rows
 from readloom.functions.arguments import require_positive
-from readloom.functions.frames import spread, top_k
+from readloom.functions.frames import spread, top_k, union_all
 from readloom.llm.arrays import bounds_of, chunks, owners, ranges
-from readloom.llm.frames import pin_for_join
 from readloom.llm.genetic_packing import Island
 from readloom.llm.tokenizing import ID_LIST, checksums, shared_encoder
 from readloom.sources.scratch import pin, pin_measured
@@ -86,7 +85,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
 
     Each needs a ``length`` from 1 to ``capacity``, or ``ValueError`` is raised. Only the lengths
     enter the search. Other columns are kept, but for any with the two new names. Repeated rows are
-    each placed, and no rows give no rows. The same rows always give the same sequences.
+    each placed, and no rows give no rows. The same pieces always share a sequence.
     """
     require_positive(capacity=capacity, **asdict(evolution))
     length = F.col("row.length")
@@ -99,33 +98,18 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
         raise ValueError(f"{n_unfit} pieces have no length from 1 to {capacity}")
     known = [F.col("row")[name] for name in ("doc_id", "piece") if name in pieces.columns]
     tie = F.xxhash64(*known) if known else F.col("id")
-    narrow = rows.select(
+    short = rows.filter(length < capacity)
+    narrow = short.select(
         "id", length.cast("int").alias("length"), tie.alias("tie"), F.lit(0).alias("corpus")
     )
     ranked = pin(number_rows(narrow, "corpus", ["length", "tie", "id"], "rank"))
-
-    pools = max(1, -(-n_short // evolution.pool_size))
-    best = _search(ranked.filter(F.col("rank") <= n_short), pools, capacity, evolution)
-    members = best.select(
-        "pool", F.posexplode(F.arrays_zip("packing", "lengths")).alias("slot", "item")
-    )
-    rank = F.col("slot").cast("long") * pools + F.col("pool") + 1
-    members = members.select("pool", "item.*", rank.alias("rank"))
-    in_bin = Window.partitionBy("pool", "packing").orderBy(F.desc("rank"))
-    packed = members.select(
-        "rank",
-        F.first("rank").over(in_bin).alias("sequence_id"),
-        (F.sum("lengths").over(in_bin) - F.col("lengths")).alias("offset"),
-    )
-    # A sequence is named after the rank of its first piece, and a full piece is one by itself.
-    places = ranked.join(packed, "rank", "left").select(
-        "id",
-        F.coalesce("sequence_id", "rank").alias("sequence_id"),
-        F.coalesce("offset", F.lit(0)).alias("offset"),
-    )
-    row = F.col("row").dropFields("sequence_id", "offset").alias("row")
-    placed = rows.join(pin_for_join(places), "id").select(row, "sequence_id", "offset")
-    return placed.select("row.*", "sequence_id", "offset")
+    places = ranked.select("id", "rank").join(_places(ranked, n_short, capacity, evolution), "rank")
+    # A full piece is a sequence by itself, and is never shuffled.
+    alone = {"sequence_id": n_short + 1 + F.col("id"), "offset": F.lit(0)}
+    full = rows.filter(length == capacity).withColumns(alone)
+    placed = union_all([short.join(places.hint("shuffle_hash"), "id"), full])
+    kept = F.col("row").dropFields(*alone).alias("row")
+    return placed.select(kept, *alone).select("row.*", *alone)
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
@@ -143,6 +127,24 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
+def _places(ranked: DataFrame, n_pieces: int, capacity: int, evolution: Evolution) -> DataFrame:
+    """For each ``rank``, its ``offset`` and, as ``sequence_id``, the rank that opens its bin."""
+    pools = max(1, -(-n_pieces // evolution.pool_size))
+    slots = F.posexplode(F.arrays_zip("packing", "lengths")).alias("slot", "piece")
+    rank = F.col("slot").cast("long") * pools + F.col("pool") + 1
+    in_bin = Window.partitionBy("pool", "packing").orderBy(F.desc("rank"))
+    return (
+        _search(ranked, pools, capacity, evolution)
+        .select("pool", slots)
+        .select("pool", "piece.*", rank.alias("rank"))
+        .select(
+            "rank",
+            F.first("rank").over(in_bin).alias("sequence_id"),
+            (F.sum("lengths").over(in_bin) - F.col("lengths")).alias("offset"),
+        )
+    )
+
+
 def _search(ranked: DataFrame, pools: int, capacity: int, evolution: Evolution) -> DataFrame:
     """Each pool's ascending ``lengths``, and the best ``packing`` of them that any island found."""
     population = (
