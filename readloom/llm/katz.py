@@ -7,8 +7,8 @@ two parts sum to exactly 1. After the empty history, the freed mass is that of a
 
 No n-gram is pruned. The table ``gramsN`` holds the counts of order N, and ``contextsN`` the
 denominator and backoff weight of their histories, both in hash-partitioned shards of bounded size.
-A word is known by a 62-bit hash. The most frequent ones get short numbers instead, which makes the
-tables small and changes no result.
+A word is known by a 62-bit hash. A bounded number of the most frequent get short numbers instead,
+and every task holds their own counts and weights. That keeps shuffles small and changes no result.
 """
 
 from __future__ import annotations
@@ -30,10 +30,12 @@ from readloom.llm.arrays import chunks, split_words, sums_of
 from readloom.llm.packets import (
     PACKETS,
     Rows,
+    Tables,
     consult,
     each_row,
     pack,
     partial_sums,
+    resident_rows,
     total_sums,
     unpack,
 )
@@ -117,6 +119,18 @@ class KatzModel:
         self.estimates = Estimates(**json.loads(Folder(spark, path).read_text("estimates.json")))
         self.vocabulary = _read_vocabulary(spark, path)
 
+    def counts(self, order: int) -> DataFrame:
+        """The n-grams of one order as plain rows: the words' numbers as ``gram``, and ``count``."""
+
+        def listed(shard: pa.Table) -> Iterator[pa.Table]:
+            rows = unpack(shard)
+            bounds = np.arange(len(rows) + 1, dtype=np.int32) * order
+            grams = pa.ListArray.from_arrays(bounds, rows[:, :-1].ravel())
+            yield pa.table({"gram": grams, "count": rows[:, -1]})
+
+        packets = _read_tables(self.spark, self.path, f"grams{order}")
+        return each_row(packets, listed, "gram ARRAY<BIGINT>, count BIGINT")
+
     def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
         """Per row: doc_id, n_tokens, n_known, base_score and the log10 probability as ``score``.
 
@@ -154,8 +168,8 @@ class KatzModel:
         blocks = texts.mapInArrow(encode, f"{PACKETS}, doc_ids ARRAY<BIGINT>")
         blocks = pin(blocks.withColumn("block", F.monotonically_increasing_id()))
         schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
-        tables = _read_tables(self.spark, self.path, *_widths(order))
-        return consult(blocks, tables, estimates.shards, _widths(order), ask, add_up, schema)
+        tables = _tables_up_to(self.spark, self.path, estimates, order)
+        return consult(blocks, tables, ask, add_up, schema)
 
 
 def fit_katz_model(
@@ -229,10 +243,15 @@ def _keys(grams: Rows) -> dict[str, Rows]:
     }
 
 
-def _widths(order: int) -> dict[str, int]:
-    """The tables up to an order, and how many values their keys have."""
+def _tables_up_to(spark: SparkSession, path: str, estimates: Estimates, order: int) -> Tables:
     orders = range(1, order + 1)
-    return {f"grams{n}": 1 for n in orders} | {f"contexts{n}": 2 for n in orders[1:]}
+    n_values = {f"grams{n}": 1 for n in orders} | {f"contexts{n}": 2 for n in orders[1:]}
+    numbers = min(estimates.n_distinct, MAX_NUMBERED_WORDS) + END + 1
+    resident = {
+        name: resident_rows(_read_tables(spark, path, name), n_values[name], numbers)
+        for name in n_values.keys() & {"grams1", "contexts2"}
+    }
+    return Tables(_read_tables(spark, path, *n_values), estimates.shards, n_values, resident)
 
 
 def _contexts(spark: SparkSession, path: str, estimates: Estimates, order: int) -> DataFrame:
@@ -254,9 +273,8 @@ def _contexts(spark: SparkSession, path: str, estimates: Estimates, order: int)
         weight = left_over * _PROBABILITY_UNIT / np.maximum(_PROBABILITY_UNIT - lower, 1)
         return np.column_stack([sums[:, :-3], denominator, weight.view(np.int64)])
 
-    grams, widths = _read_tables(spark, path, f"grams{order}"), _widths(order - 1)
-    lower_orders = _read_tables(spark, path, *widths)
-    parts = consult(grams, lower_orders, estimates.shards, widths, ask, masses, PACKETS)
+    grams = _read_tables(spark, path, f"grams{order}")
+    parts = consult(grams, _tables_up_to(spark, path, estimates, order - 1), ask, masses, PACKETS)
     return total_sums(parts, n_values=3, finish=normalise)
 
 

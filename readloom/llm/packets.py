@@ -12,11 +12,12 @@ frequent key reaches its shard only once per block.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 
 from readloom.functions.frames import spread
 from readloom.llm.arrays import bounds_of, cut_bytes, raw_bytes, starts_of
@@ -26,6 +27,8 @@ PACKETS = (
 )
 
 Rows = np.ndarray
+
+_SMALL = 1 << 30
 _WIDTH_LIMITS = 1 << np.arange(7, 64, 7, dtype=np.uint64)
 
 
@@ -102,11 +105,38 @@ def total_sums(
     return _by_shard(packets).applyInArrow(add_up, PACKETS)
 
 
+@dataclass(frozen=True)
+class Tables:
+    """The ``packets`` of ``total_sums`` for several tables, whose keys have ``n_values`` values.
+
+    For a table with a one-column key, ``resident`` may hold the values of the keys from 0 up to
+    some bound. Every task has those at hand.
+    """
+
+    packets: DataFrame
+    shards: int
+    n_values: Mapping[str, int]
+    resident: Mapping[str, Rows]
+
+
+def resident_rows(packets: DataFrame, n_values: int, bound: int) -> Rows:
+    """The values of a table's one-column keys from 0 up to ``bound``, which are 0 if missing."""
+
+    def low_keys(shard: pa.Table) -> Iterator[pa.Table]:
+        rows = unpack(shard)
+        if size := rows[:, 0].searchsorted(bound):
+            yield pack("low", 0, rows[:size], [0], [size], is_sorted=True)
+
+    values, found = np.zeros((bound, n_values), np.int64), each_row(packets, low_keys, PACKETS)
+    if (found := found.toArrow()).num_rows:
+        rows = unpack(found)
+        values[rows[:, 0]] = rows[:, 1:]
+    return values
+
+
 def consult(
     blocks: DataFrame,
-    tables: DataFrame,
-    shards: int,
-    n_values: Mapping[str, int],
+    tables: Tables,
     ask: Callable[[pa.Table], Mapping[str, Rows]],
     finish: Callable[[pa.Table, Mapping[str, Rows]], pa.Table],
     schema: str,
@@ -114,13 +144,16 @@ def consult(
     """Let each row of ``blocks``, which has its own ``block`` number, look up keys in ``tables``.
 
     ``ask`` gives a block's keys by table. ``finish`` gets the block and, by table, each key's
-    ``n_values`` values, which are 0 where the key is missing. Distinct keys travel to their shards,
-    and only the values travel back.
+    values, which are 0 where the key is missing. Distinct keys travel to their shards, and only
+    the values travel back.
     """
+    shards, n_values = tables.shards, tables.n_values
+    resident = blocks.sparkSession.sparkContext.broadcast(tables.resident)
+    bounds = {table: len(tables.resident.get(table, ())) for table in n_values}
 
     def request(block: pa.Table) -> Iterator[pa.Table]:
         for table, keys in ask(block).items():
-            distinct, _, targets, sizes = _dealt(keys, shards)
+            distinct, _, targets, sizes = _dealt(keys[keys[:, 0] >= bounds[table]], shards)
             yield pack(table, block["block"][0].as_py(), distinct, targets, sizes, is_sorted=True)
 
     def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
@@ -130,41 +163,55 @@ def consult(
         width = keys.shape[1]
         nothing = np.zeros((0, width + n_values[table]), np.int64)
         stored = unpack(shard) if shard.num_rows else nothing
-        distinct, place = _distinct(np.concatenate([stored[:, :width], keys]))
-        values = np.zeros((len(distinct), n_values[table]), np.int64)
+        place = _ranks(np.concatenate([stored[:, :width], keys]))
+        values = np.zeros((place.max() + 1, n_values[table]), np.int64)
         values[place[: len(stored)]] = stored[:, width:]
         targets, sizes = requests["shard"].to_numpy(), requests["size"].to_numpy()
-        replies = pack(table, 0, values[place[len(stored) :]], targets, sizes, is_sorted=False)
+        wanted = values.take(place[len(stored) :], axis=0)
+        replies = pack(table, 0, wanted, targets, sizes, is_sorted=False)
         return replies.set_column(2, "block", requests["block"])
 
     def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
         replies, found = replies.sort_by("shard"), {}
         for table, keys in ask(block).items():
-            values = unpack(replies.filter(pc.field("table") == table))
-            found[table] = values[_dealt(keys, shards)[1]]
+            at_hand = resident.value.get(table, np.zeros((1, n_values[table]), np.int64))
+            found[table] = at_hand.take(keys[:, 0], axis=0, mode="clip")
+            if (asked := keys[:, 0] >= bounds[table]).any():
+                values = unpack(replies.filter(pc.field("table") == table))
+                found[table][asked] = values.take(_dealt(keys[asked], shards)[1], axis=0)
         return finish(block, found)
 
     requests = _by_shard(each_row(blocks, request, PACKETS))
-    replies = requests.cogroup(_by_shard(tables)).applyInArrow(reply, PACKETS)
+    replies = requests.cogroup(_by_shard(tables.packets)).applyInArrow(reply, PACKETS)
     by_block = [spread(side, "block").groupBy("block") for side in (blocks, replies)]
     return by_block[0].cogroup(by_block[1]).applyInArrow(conclude, schema)
 
 
-def _by_shard(packets: DataFrame):
+def _by_shard(packets: DataFrame) -> GroupedData:
     return spread(packets, "table", "shard").groupBy("table", "shard")
 
 
+def _ranks(keys: Rows) -> np.ndarray:
+    """Each row's place among the distinct rows in ascending order. No key may be negative."""
+    codes = np.zeros(len(keys), np.int64)
+    for column in keys.T:
+        codes = _narrowed(codes) << 32 | _narrowed(column)
+    return np.unique(codes, return_inverse=True)[1]
+
+
+def _narrowed(values: np.ndarray) -> np.ndarray:
+    """Numbers of 31 bits in the same order. Only the large ones have to be sorted for that."""
+    narrow, large = values.copy(), np.flatnonzero(values >= _SMALL)
+    narrow[large] = _SMALL + np.unique(values[large], return_inverse=True)[1]
+    return narrow
+
+
 def _distinct(keys: Rows) -> tuple[Rows, np.ndarray]:
     """The distinct rows in ascending order, and each row's place among them."""
-    place = None
-    for column in keys.T:
-        values, ranks = np.unique(column, return_inverse=True)
-        if place is not None:
-            values, ranks = np.unique(place * len(values) + ranks, return_inverse=True)
-        place = ranks
-    example = np.empty(len(values), np.intp)
+    place = _ranks(keys)
+    example = np.empty(place.max(initial=-1) + 1, np.intp)
     example[place] = np.arange(len(place))
-    return keys[example], place
+    return keys.take(example, axis=0), place
 
 
 def _dealt(keys: Rows, shards: int) -> tuple[Rows, np.ndarray, np.ndarray, np.ndarray]:
@@ -177,7 +224,7 @@ def _dealt(keys: Rows, shards: int) -> tuple[Rows, np.ndarray, np.ndarray, np.nd
     order = np.argsort(shard, kind="stable")
     moved = np.empty(len(order), np.intp)
     moved[order] = np.arange(len(order))
-    return distinct[order], moved[place], *np.unique(shard, return_counts=True)
+    return distinct.take(order, axis=0), moved[place], *np.unique(shard, return_counts=True)
 
 
 def _with_sums(distinct: Rows, place: np.ndarray, values: Rows) -> Rows:

@@ -125,6 +125,8 @@ def test_numbering_frequent_words_changes_no_score(spark, monkeypatch):
     rows = zipf_rows(4, 50)
     model, plain = fit_katz_model(documents(spark, rows), 2), PlainModel(dict(rows).values(), 2)
     assert 2 < len(model.vocabulary.hashes) <= 8
+    pairs = Counter(gram for _, text in rows for gram in grams_of(text, 2))
+    assert sorted(count for _, count in model.counts(2).collect()) == sorted(pairs.values())
     expected = [pytest.approx((doc_id, *plain.row(text)), rel=1e-5) for doc_id, text in rows]
     assert rows_of(model.score(documents(spark, rows))) == expected
 
