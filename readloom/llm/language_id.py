@@ -102,15 +102,16 @@ def fit_language_model(
     """Learn from the ``text`` and ``lang`` of documents.
 
     Rows with a null ``lang`` or no letter teach nothing, and repeated rows count each time. The
-    centroids come from at most ``sample_per_language`` rows, drawn by a hash of ``doc_id``. A
+    centroids come from at most ``sample_per_language`` rows, drawn by a hash of the row. A
     radius is the median cosine distance of a language's texts of one size class, plus the share
     ``margin`` of the way from there to 1, the distance of a text with no n-gram in common.
     """
     require_positive(
         centroids_per_language=centroids_per_language, sample_per_language=sample_per_language
     )
+    draw = F.xxhash64("doc_id", "text") / 2.0**64 + 0.5
     labelled = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
-        F.col("lang").cast("string"), "text", F.xxhash64("doc_id").alias("draw")
+        F.col("lang").cast("string"), "text", draw.alias("draw")
     )
     sample = _sample(labelled, sample_per_language, MAX_CENTROIDS // centroids_per_language)
     idf = _inverse_frequencies(labelled)
@@ -176,13 +177,17 @@ def spherical_kmeans(vectors: Vectors, clusters: int) -> np.ndarray:
 
 
 def _sample(labelled: DataFrame, size: int, max_languages: int) -> DataFrame:
-    """The rows with each language's lowest draws. No other text is shuffled."""
-    drawn = top_k(labelled.select("lang", "draw"), "lang", ["draw"], size)
-    limits = drawn.groupBy("lang").agg(F.max("draw")).limit(max_languages + 1).collect()
-    if len(limits) > max_languages:
+    """The rows with each language's lowest draws.
+
+    Draws are even, so a language's count tells about how low those are. Hardly any other row is
+    shuffled, however much of the corpus the language has.
+    """
+    tallies = labelled.groupBy("lang").agg(F.count("*"), F.min("draw")).take(max_languages + 1)
+    if len(tallies) > max_languages:
         raise ValueError(f"a model holds at most {MAX_CENTROIDS} centroids")
-    limit = F.create_map(*(F.lit(value) for row in limits for value in row))
-    low = labelled.filter(F.col("draw") <= limit.cast("map<string,long>")[F.col("lang")])
+    limits = [(lang, max((1.2 * size + 20) / rows, lowest)) for lang, rows, lowest in tallies]
+    limit = F.create_map(*(F.lit(value) for pair in limits for value in pair))
+    low = labelled.filter(F.col("draw") <= limit.cast("map<string,double>")[F.col("lang")])
     return top_k(low, "lang", ["draw", "text"], size)
 
 
