@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.algorithms.overlap import both_directions, nearest_items, shared_baskets
+from readloom.algorithms.nearest import nearest_items
+from readloom.algorithms.overlap import both_directions, shared_baskets
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import distinct_elements, or_zero
 from readloom.functions.frames import attach, row_count, top_k, union_all

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.algorithms.overlap import nearest_items
+from readloom.algorithms.nearest import nearest_items
 from readloom.functions.columns import or_zero
 from readloom.functions.frames import attach, union_all
 from readloom.operators import facts

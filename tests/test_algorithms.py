@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from readloom.algorithms.communities import modular_communities
 from readloom.algorithms.components import connected_components
 from readloom.algorithms.distances import nearest_targets
+from readloom.algorithms.nearest import nearest_items
 from readloom.algorithms.numbering import count_up, number_rows
-from readloom.algorithms.overlap import nearest_items, shared_baskets
+from readloom.algorithms.overlap import shared_baskets
 from readloom.algorithms.pagerank import DAMPING, pagerank
 from readloom.algorithms.similar_sets import similar_sets
 from readloom.algorithms.two_hop import best_suggestions
@@ -77,19 +78,50 @@ def test_shared_baskets_are_exact_with_giants_and_copies(spark, min_shared, tile
     )
 
 
+def nearest_of_all_pairs(holders, min_shared, places):
+    expected = []
+    for item, own in holders.items():
+        scored = [(n, len(own & b), len(own & b) / len(own | b)) for n, b in holders.items()]
+        others = [row for row in scored if row[0] != item and row[1] >= min_shared]
+        best = sorted(others, key=lambda row: -row[2])[:places]
+        expected += [(item, place, *row) for place, row in enumerate(best, start=1)]
+    return expected
+
+
 @pytest.mark.side_by_side
 def test_nearest_items_are_exact_among_twins(spark):
     dice = random.Random(8)
     kinds = [frozenset(dice.sample(range(9), dice.randint(1, 6))) for _ in range(40)]
     holders = {item: dice.choice(kinds[: dice.choice([4, 40])]) for item in range(150)}
-    expected = []
-    for item, own in holders.items():
-        scored = [(n, len(own & b), len(own & b) / len(own | b)) for n, b in holders.items()]
-        others = [row for row in scored if row[0] != item]
-        best = sorted((row for row in others if row[1] >= 2), key=lambda row: -row[2])[:5]
-        expected += [(item, place, *row) for place, row in enumerate(best, start=1)]
     members = two_columns(spark, "item", "basket", flatten(holders))
-    assert_same_rows(rows_of(nearest_items(members, min_shared=2, places=5)), expected)
+    found = rows_of(nearest_items(members, min_shared=2, places=5))
+    assert_same_rows(found, nearest_of_all_pairs(holders, min_shared=2, places=5))
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(("min_shared", "places"), [(1, 1), (3, 4)])
+def test_nearest_items_are_exact_among_crowds(spark, min_shared, places):
+    dice, holders = random.Random(places), {}
+    crowds = [dice.sample(range(6), dice.randint(0, 6)) for _ in range(30)]
+    for item in range(500):
+        crowd = dice.choice(crowds[: dice.choice([5, 30])])
+        holders[item] = {*crowd, *dice.sample(range(10, 200), dice.randint(not crowd, 5))}
+    members = two_columns(spark, "item", "basket", flatten(holders))
+    found = rows_of(nearest_items(members, min_shared, places, tile_size=20))
+    assert_same_rows(found, nearest_of_all_pairs(holders, min_shared, places))
+
+
+@pytest.mark.side_by_side
+def test_books_of_three_readers_are_not_all_paired_though_no_two_are_twins(spark):
+    books = 4000
+    shelves = dict.fromkeys(range(3), range(books))
+    shelves |= {10 + book: (book, (book + 1) % books) for book in range(books)}
+    members = two_columns(spark, "basket", "item", flatten(shelves))
+    with work_done(spark) as work:
+        found = rows_of(nearest_items(members, min_shared=3, places=10))
+    assert len(found) == 10 * books
+    assert [row[2] for row in found if row[0] == 2000] == [1999, 2001, *range(8)]
+    assert 0 < work["shuffled"] < 100 * books
 
 
 @pytest.mark.side_by_side
