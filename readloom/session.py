@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 RUNTIME_DEFAULTS = {
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let a merge join stream a bucket that is one sorted file, instead of sorting it again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
     # A batch for Python is held several times over outside the heap, so it should be small.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # The streams accept rows however late, so their state belongs on disk, not on the heap.
