@@ -1,8 +1,8 @@
 """Removing lines that recur across documents, batch by batch, with DataFrame operations only.
 
 The hashes of all lines seen so far lie in sorted runs. A new batch is merge-anti-joined with them,
-and the hashes that are left become a run of its own at level 0. Whenever a level fills, its runs
-are merged into one at the next level, so a batch meets only a logarithmic number of runs.
+and the hashes that are left become a run of its own at level 0. Whenever a level overflows, its two
+oldest runs are merged into one at the next level, so a batch meets a logarithmic number of runs.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach, union_all
 from readloom.llm.frames import BLANKS, keyed_rows, let, lower_ascii, row_key
+from readloom.session import apply_defaults
 from readloom.sources.files import Folder
 from readloom.sources.scratch import pin, scratch_path
 
@@ -33,9 +34,10 @@ class Run(NamedTuple):
 class LineIndex:
     """The runs under ``root``, or else in scratch space. It takes one writer at a time.
 
-    All runs are cut into the same hash ``buckets``, each a sorted file, so that a join shuffles
-    only the batch. The number is fixed with the first batch, and defaults to Spark's shuffle
-    partitions. A batch counts once the list of runs is published. No folder is ever removed.
+    All runs are cut into the same hash ``buckets``, each a sorted file, so that a join shuffles and
+    sorts only the batch, and compaction shuffles nothing. The number is fixed with the first batch,
+    and defaults to Spark's shuffle partitions. A batch counts once the list of runs is published.
+    No folder is ever removed.
     """
 
     def __init__(
@@ -45,7 +47,7 @@ class LineIndex:
         buckets: int | None = None,
         runs_per_level: int = 2,
     ):
-        self.spark = spark
+        self.spark = apply_defaults(spark)
         self.root = str(root or scratch_path(spark)).rstrip("/")
         self.buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
         self.runs_per_level = runs_per_level
@@ -63,11 +65,8 @@ class LineIndex:
 
         A hash is owned by the largest ``doc_id`` of the first batch that holds it.
         """
-        self._compact()
-        novel = lines.groupBy("hash").agg(F.max("row_key.doc_id").alias("owner"))
-        for run in self.runs:
-            novel = novel.join(self.read(run).hint("merge"), "hash", "left_anti")
-        own = self._write(novel, level=0)
+        self.compact()
+        own = self._write(self.unseen(lines), level=0)
         state = {"buckets": self.buckets, "batches": self.batches + 1, "runs": [*self.runs, own]}
         self._lists.publish_text(f"{state['batches']:012d}.json", json.dumps(state))
         self.batches, self.runs = state["batches"], state["runs"]
@@ -75,6 +74,15 @@ class LineIndex:
         is_owner = F.col("row_key.doc_id").eqNullSafe(F.col("owner"))
         return lines.join(owned, (F.col("hash") == F.col("owned_hash")) & is_owner, "left_anti")
 
+    def unseen(self, lines: DataFrame) -> DataFrame:
+        """Each ``hash`` of some ``hashed_lines`` that no run holds, with its would-be ``owner``."""
+        novel = lines.groupBy("hash").agg(F.max("row_key.doc_id").alias("owner"))
+        # With any other number of partitions, Spark would shuffle the runs to fit the batch.
+        novel = novel.repartition(self.buckets, "hash")
+        for run in self.runs:
+            novel = novel.join(self.read(run).hint("merge"), "hash", "left_anti")
+        return novel
+
     def read(self, run: Run) -> DataFrame:
         """A run's rows, which Spark knows to be bucketed."""
         # Only a catalog entry can declare buckets. It is external, so dropping it keeps the files.
@@ -89,18 +97,23 @@ class LineIndex:
         finally:
             self.spark.sql(f"DROP TABLE {table}")
 
-    def _compact(self) -> None:
+    def compact(self) -> None:
+        """Merge the two oldest runs of each overfull level. The next batch publishes this."""
         level = 0
         while len(full := [run for run in self.runs if run.level == level]) > self.runs_per_level:
-            merged = self._write(union_all(map(self.read, full)), level + 1)
-            self.runs = [*(run for run in self.runs if run.level != level), merged]
+            older, newer = map(self.read, full[:2])
+            both = older.hint("merge").join(newer.toDF("hash", "newer_owner"), "hash", "full")
+            rows = both.select("hash", F.coalesce("owner", "newer_owner").alias("owner"))
+            merged = self._write(rows, level + 1)
+            self.runs = [*(run for run in self.runs if run not in full[:2]), merged]
             level += 1
 
     def _write(self, rows: DataFrame, level: int) -> Run:
+        """Store rows whose buckets each lie in one task, and so become one file."""
         table = f"line_run_{uuid4().hex}"
         run = Run(level, f"level-{level}/{table}")
-        writer = rows.repartition(self.buckets, "hash").write.bucketBy(self.buckets, "hash")
-        writer.sortBy("hash").saveAsTable(table, "parquet", path=f"{self.root}/{run.folder}")
+        writer = rows.write.bucketBy(self.buckets, "hash").sortBy("hash")
+        writer.saveAsTable(table, "parquet", path=f"{self.root}/{run.folder}")
         self.spark.sql(f"DROP TABLE {table}")
         return run
 

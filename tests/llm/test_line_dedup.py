@@ -11,7 +11,7 @@ import pytest
 
 from readloom.llm.line_dedup import LineIndex, dedup_lines, hashed_lines
 from tests.llm.corpus import documents, lower, odd_rows, prose
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, rows_of, work_done
 
 
 def plainly_deduplicated(rows, min_docs):
@@ -73,6 +73,27 @@ def test_the_index_is_reopened_and_compacted_into_sorted_runs(spark, tmp_path, c
     assert not spark.sql("SHOW TABLES LIKE 'line_run*'").count()
 
 
+@pytest.mark.parametrize("buckets", [3, 8])
+def test_runs_are_neither_shuffled_nor_sorted_for_a_batch(spark, tmp_path, capsys, buckets):
+    def batch(first):
+        return hashed_lines(documents(spark, [(n, prose(n, 9)) for n in range(first, first + 90)]))
+
+    index = LineIndex(spark, tmp_path, buckets, runs_per_level=1)
+    index.add(batch(0))
+    index.add(batch(60))
+    with work_done(spark) as work:
+        index.compact()
+    (run,) = index.runs
+    assert (work["wrote"], work["shuffled"]) == (150, 0)
+    assert len(list((tmp_path / run.folder).glob("*.parquet"))) == buckets
+
+    novel = index.unseen(batch(100))
+    novel.explain()
+    plan = capsys.readouterr().out
+    assert len(re.findall(r"Sort \[hash", plan)) == 1 and "Bucketed: true" in plan
+    assert rows_of(novel.select("owner")) == [(n,) for n in range(150, 190)]
+
+
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("rows", [[], [(None, "short")]])
 def test_tables_without_long_lines_stay_as_they_are(spark, rows):
