@@ -13,10 +13,13 @@ import re
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from readloom.functions.arguments import require_positive
+from readloom.functions.columns import quotient
 from readloom.llm.frames import let
 
 BEGIN = "<s>"
 TRAINED_ROLE = "assistant"
+TURNS_PER_PART = 256
 
 # The strings that open and close a turn of each role.
 MARKS = {
@@ -42,18 +45,22 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, _control_pattern(r"\\"), "$1")
 
 
-def format_conversations(paths: DataFrame) -> DataFrame:
-    """One row per branch of ``best_paths``: tree_id, branch, branch_score, formatted, loss_spans.
+def format_conversations(paths: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Each branch of ``best_paths``: tree_id, branch, part, branch_score, formatted, loss_spans.
 
-    ``loss_spans`` is the loss mask. It covers each assistant text and nothing else, as a ``start``
-    from 0 and a ``length`` in code points, and in UTF-8 as ``byte_start`` and ``byte_length``.
-    A null role or text is written as empty. A conversation is one string, so it must stay within
-    Spark's 2 GB for a value; ``render_turns`` has no such limit.
+    A conversation is one row, with ``part`` 0, unless it has more than ``turns_per_part`` turns. It
+    then goes on in further parts, which different tasks write and which join up to its whole text.
+
+    ``loss_spans`` is the part's loss mask. It covers each assistant text and nothing else, as a
+    ``start`` from 0 and a ``length`` in code points, and in UTF-8 as ``byte_start`` and
+    ``byte_length``. A null role or text is written as empty, and no rows give no rows.
     """
-    path = ["tree_id", "branch"]
+    require_positive(turns_per_part=turns_per_part)
+    path = ["tree_id", "branch", "part"]
+    begin = F.when(F.col("part") == 0, BEGIN).otherwise("")
     by_position = Window.partitionBy(*path).orderBy("position")
     before = by_position.rowsBetween(Window.unboundedPreceding, -1)
-    lead = len(BEGIN + MARKS[TRAINED_ROLE][0])
+    lead = F.char_length(begin) + len(MARKS[TRAINED_ROLE][0])
     marks = len("".join(MARKS[TRAINED_ROLE]))
     chars, octets = F.char_length("rendered"), F.octet_length("rendered")
     span = F.struct(
@@ -65,10 +72,11 @@ def format_conversations(paths: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("position", "rendered")))
     return (
         render_turns(paths)
+        .withColumn("part", quotient(F.col("position"), turns_per_part))
         .withColumn("span", F.when(F.col("role") == TRAINED_ROLE, span))
         .groupBy(*path, "branch_score")
         .agg(
-            F.concat(F.lit(BEGIN), F.array_join(in_order["rendered"], "")).alias("formatted"),
+            F.concat(begin, F.array_join(in_order["rendered"], "")).alias("formatted"),
             F.sort_array(F.collect_list("span")).alias("loss_spans"),
         )
     )
@@ -86,7 +94,7 @@ def render_turns(turns: DataFrame) -> DataFrame:
 
 
 def parse_turns(formatted: Column) -> Column:
-    """The ``role`` and ``text`` of each turn of a formatted conversation."""
+    """The ``role`` and ``text`` of each turn of a formatted conversation, or of a part."""
 
     def read(turn: Column) -> Column:
         spelled_out = F.substr(turn, F.lit(len(OTHER_MARKS[0]) + 1))
@@ -98,8 +106,8 @@ def parse_turns(formatted: Column) -> Column:
             text = F.when(turn.startswith(opener), rest).otherwise(text)
         return F.struct(role.alias("role"), unescape(text).alias("text"))
 
-    body = F.substr(formatted, F.lit(len(BEGIN) + 1))
-    return F.transform(F.array_remove(F.split(body, "|".join(map(re.escape, _CLOSERS))), ""), read)
+    between_turns = "|".join(map(re.escape, [BEGIN, *_CLOSERS]))
+    return F.transform(F.array_remove(F.split(formatted, between_turns), ""), read)
 
 
 def masked_texts(formatted: Column, loss_spans: Column) -> Column:

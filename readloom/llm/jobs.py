@@ -6,10 +6,15 @@ of ids, the row has its length and checksum, by which two runs can be compared.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from readloom.llm.chat_template import format_conversations, masked_texts, parse_turns
+from readloom.llm.chat_template import (
+    TURNS_PER_PART,
+    format_conversations,
+    masked_texts,
+    parse_turns,
+)
 from readloom.llm.decontamination import contamination
 from readloom.llm.deobfuscation import fit_character_model
 from readloom.llm.frames import in_fold, read_table
@@ -44,23 +49,34 @@ def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= TOXIC_SCORE).cast("int"))
 
 
-def conversation_digests(turns: DataFrame) -> DataFrame:
-    """Format the conversations in ``turns``, and describe the turns and loss mask read back."""
+def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """Format the conversations in ``turns``, and describe the turns and loss mask read back.
+
+    Parts are written and read back apart. SHA-256 cannot be taken in pieces, so for that last step
+    alone the texts of a conversation of several parts meet in one task.
+    """
     formatted = F.col("formatted")
-    read_back = format_conversations(best_paths(linear_threads(turns))).select(
+    read_back = format_conversations(best_paths(linear_threads(turns)), turns_per_part).select(
         F.col("tree_id").alias("conv_id"),
+        "part",
         parse_turns(formatted).alias("turns"),
         F.array_join(masked_texts(formatted, F.col("loss_spans")), "").alias("trained"),
-        F.char_length(formatted).cast("long").alias("formatted_chars"),
+        F.char_length(formatted).alias("formatted_chars"),
     )
+    is_whole = (F.col("part") == 0) & (F.size("turns") < turns_per_part)
+
+    def digest(text: Column) -> Column:
+        parts = F.collect_list(F.when(~is_whole, F.struct("part", text.alias("text"))))
+        joined = F.array_join(F.sort_array(parts)["text"], "")
+        return F.coalesce(F.max(F.when(is_whole, F.sha2(text, 256))), F.sha2(joined, 256))
+
     lines = F.transform("turns", lambda t: F.concat(t.role, F.lit("\n"), t.text, F.lit("\n")))
-    return read_back.select(
-        "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.char_length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
-        "formatted_chars",
+    return read_back.groupBy("conv_id").agg(
+        F.sum(F.size("turns")).alias("n_turns"),
+        digest(F.array_join(lines, "")).alias("turns_sha256"),
+        F.sum(F.char_length("trained")).alias("loss_chars"),
+        digest(F.col("trained")).alias("loss_sha256"),
+        F.sum("formatted_chars").alias("formatted_chars"),
     )
 
 

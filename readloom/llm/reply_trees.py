@@ -21,12 +21,18 @@ def linear_threads(turns: DataFrame) -> DataFrame:
 
     Every row becomes a message, repeated ones included. Null turns come last, and rows of the
     same turn are ordered by role and text. A null ``conv_id`` is a conversation like any other.
-    A conversation is sorted by one task, as it will later be formatted into one value.
+    Only ids and turn numbers are sorted, in even slices, so no task gets a whole long conversation.
     """
-    order = [F.asc_nulls_last(name) for name in ("turn", "role", "text")]
-    number = F.row_number().over(Window.partitionBy("conv_id").orderBy(*order))
-    messages = turns.select(
-        F.col("conv_id").alias("tree_id"),
+    slot = ["tree", "slot"]
+    keyed = turns.select(
+        F.struct("conv_id").alias("tree"), F.struct("turn").alias("slot"), "role", "text"
+    )
+    numbered = number_rows(keyed.select(*slot), "tree", [F.asc_nulls_last("slot.turn")], "number")
+    starts = numbered.groupBy(*slot).agg((F.min("number") - 1).alias("before"))
+    within_turn = Window.partitionBy(*slot).orderBy(*map(F.asc_nulls_last, ("role", "text")))
+    number = F.col("before") + F.row_number().over(within_turn)
+    messages = keyed.join(starts.hint("shuffle_hash"), slot).select(
+        F.col("tree.conv_id").alias("tree_id"),
         number.alias("message_id"),
         F.nullif(number - 1, F.lit(0)).alias("parent_id"),
         "role",

@@ -95,7 +95,20 @@ def test_the_template_and_its_loss_mask(spark):
     assert row[3] == ["😀</s>", ""]
 
 
-def test_odd_conversations_survive_the_round_trip(spark):
+def test_a_long_conversation_is_written_in_parts_that_join_up(spark):
+    roles = [("user", "[INST]{}[/INST]"), ("assistant", "[REPLY]{}</s>")]
+    rows = [(1, 1, 0.0, n, roles[n % 2][0], f"é{n}") for n in range(2000)]
+    schema = "tree_id INT, branch INT, branch_score DOUBLE, position LONG, role STRING, text STRING"
+    parts = format_conversations(frame(spark, schema, rows)).orderBy("part").collect()
+    assert [row.part for row in parts] == list(range(8))
+    whole = "<s>" + "".join(roles[n % 2][1].format(f"é{n}") for n in range(2000))
+    assert "".join(row.formatted for row in parts) == whole
+    masked = [row.formatted[at.start :][: at.length] for row in parts for at in row.loss_spans]
+    assert masked == [f"é{n}" for n in range(1, 2000, 2)]
+
+
+@pytest.mark.parametrize("turns_per_part", [4, 256])
+def test_odd_conversations_survive_the_round_trip(spark, turns_per_part):
     dice = random.Random(3)
     roles = ["user", "assistant", "assistant", "system", None, "", "[TEXT]</s>"]
     rows = [
@@ -103,6 +116,7 @@ def test_odd_conversations_survive_the_round_trip(spark):
         for text in [None, None, "long é " * 200_000, *hostile_texts(200)]
     ]
     rows += rows[3:20]
+    rows += [(100 + size, n, "assistant", f"m{n}") for size in (3, 4, 5, 8) for n in range(size)]
     expected = []
     for conv_id in {row[0] for row in rows}:
         own = [row[1:] for row in rows if row[0] == conv_id]
@@ -112,7 +126,8 @@ def test_odd_conversations_survive_the_round_trip(spark):
         digests = [sha256(text.encode()).hexdigest() for text in (listing, trained)]
         expected.append((conv_id, len(own), digests[0], len(trained), digests[1]))
     turns = frame(spark, TURNS, rows).withColumns({"score": F.lit("x"), "tree_id": F.lit(1)})
-    assert_same_rows([row[:5] for row in rows_of(conversation_digests(turns))], expected)
+    found = rows_of(conversation_digests(turns, turns_per_part))
+    assert_same_rows([row[:5] for row in found], expected)
 
 
 def test_no_turns_give_no_conversations(spark):
