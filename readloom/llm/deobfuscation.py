@@ -1,14 +1,17 @@
 """Undoing leetspeak, spacing and repetition, as decoding over a noisy channel.
 
-Each written character has up to four readings: itself, one of two letters that it resembles, or
-nothing. Together they form a lattice. The Viterbi algorithm finds the path on which the cost of the
-restored letters under a character language model, plus the cost of the disguise, is least. The
-model starts afresh at every word's edge, so stretches between blanks are decoded independently, and
-all stretches of many texts advance together.
+Each written character has up to five readings: itself, one of two letters that it resembles,
+nothing, or a letter that it begins to draw. Together they form a lattice. The Viterbi algorithm
+finds the path on which the cost of the restored letters under a character language model, plus the
+cost of the disguise, is least. The model starts afresh at every word's edge, so stretches between
+blanks are decoded independently, and all stretches of many texts advance together.
+
+Wide, bold, script and circled forms of letters and digits leave no doubt, and are made plain first.
 """
 
 from __future__ import annotations
 
+import unicodedata
 from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -34,6 +37,12 @@ LOOK_ALIKES = {
     "€": "e", "£": "l", "а": "a", "е": "e", "і": "i", "о": "o", "р": "p", "с": "c", "у": "y",
     "х": "x", "ѕ": "s", "α": "a", "ι": "i", "ο": "o", "υ": "u",
 }
+# The letters that people draw with several characters, none of them a letter.
+DRAWINGS = {
+    "/\\": "a", "/-\\": "a", "|3": "b", "|)": "d", "|=": "f", "|-|": "h", "|<": "k", "|\\/|": "m",
+    "|\\|": "n", "()": "o", "[]": "o", "|>": "p", "|2": "r", "|_|": "u", "\\/": "v", "\\/\\/": "w",
+    "><": "x",
+}
 # What people put between the letters of a word.
 SEPARATORS = ".-_*/\\~^'`,:·\u00ad\u200b\u200c\u200d"
 
@@ -51,20 +60,29 @@ STATES = SYMBOLS**3
 NOTHING = -1
 CLOSED = -1
 
+# The arcs that read a character as nothing, and as the start of a drawing.
+SKIPPING_ARC, DRAWING_ARC = 3, 4
+_ONLY_SKIPPING = [CLOSED, CLOSED, CLOSED, 0, CLOSED]
+_LONGEST_DRAWING = max(map(len, DRAWINGS))
+
 # A longer stretch without a blank is decoded in parts of this length.
 _LONGEST_STRETCH = 128
 _WIDEST_GAP = 3
+# How Unicode tags the styled forms of a character.
+_STYLES = ("<wide>", "<font>", "<circle>", "<square>")
 _OTHER, _BLANK, _SEPARATOR, _SYMBOL, _LETTER, _FOREIGN_LETTER = range(6)
 
 
 class Lattice(NamedTuple):
-    """Per position, the ``symbols`` of four arcs and their ``costs``, or ``CLOSED`` for none.
+    """Per position, the ``symbols`` of five arcs and their ``costs``, or ``CLOSED`` for none.
 
-    The positions form consecutive stretches of the given ``sizes``.
+    A path that reads a drawing must skip its further ``strokes``, at no cost. The positions form
+    consecutive stretches of the given ``sizes``.
     """
 
     symbols: np.ndarray
     costs: np.ndarray
+    strokes: np.ndarray
     sizes: np.ndarray
 
 
@@ -86,11 +104,12 @@ class CharacterModel:
         self, codes: np.ndarray, lengths: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray]:
         """``restore`` for texts in the form that ``code_points`` gives."""
-        positions, lattice = build_lattice(codes)
+        restored = classify_codes(codes, _unstyled, np.uint32)
+        positions, lattice = build_lattice(restored)
         arcs = self.best_arcs(lattice)
         changed = np.flatnonzero(arcs)
         positions, symbols = positions[changed], lattice.symbols[changed, arcs[changed]]
-        restored, kept = codes.copy(), np.ones(len(codes), bool)
+        kept = np.ones(len(codes), bool)
         restored[positions] = symbols + (ord("a") - 1)
         kept[positions] = symbols != NOTHING
         return restored[kept], sums_of(kept, lengths)
@@ -100,22 +119,27 @@ class CharacterModel:
         is_last = np.zeros(len(lattice.costs), bool)
         is_last[np.cumsum(lattice.sizes) - 1] = True
         at = np.cumsum(lattice.sizes) - lattice.sizes
-        state = total = origin = np.zeros(len(at), np.int64)
+        state = total = origin = to_skip = np.zeros(len(at), np.int64)
         steps = []
         while len(at):
-            path, arc = np.nonzero(lattice.costs[at] != CLOSED)
+            costs = lattice.costs[at]
+            costs[to_skip > 0] = _ONLY_SKIPPING
+            path, arc = np.nonzero(costs != CLOSED)
             at, state, origin = at[path], state[path], origin[path]
             symbol = lattice.symbols[at, arc]
             gram = state * SYMBOLS + symbol
-            total = total[path] + lattice.costs[at, arc] + self.costs[gram] * (symbol != NOTHING)
+            total = total[path] + costs[path, arc] + self.costs[gram] * (symbol != NOTHING)
             state = np.where(symbol == NOTHING, state, gram % STATES * (symbol > 0)) * ~is_last[at]
+            to_skip = np.where(arc == DRAWING_ARC, lattice.strokes[at], to_skip[path] - 1)
+            to_skip = to_skip.clip(0) * ~is_last[at]
             # Of the paths that meet in one state, only the cheapest goes on.
-            node = at * STATES + state
-            order = np.argsort(node << 20 | total, kind="stable")
+            node = (at * STATES + state) * _LONGEST_DRAWING + to_skip
+            order = np.argsort(node << 18 | total, kind="stable")
             best = order[np.diff(node[order], prepend=-1) > 0]
             steps.append((at[best], arc[best], origin[best]))
             origin = np.flatnonzero(~is_last[at[best]])
-            at, state, total = at[best[origin]] + 1, state[best[origin]], total[best[origin]]
+            going = best[origin]
+            at, state, total, to_skip = at[going] + 1, state[going], total[going], to_skip[going]
         arcs, chosen = np.zeros(len(is_last), np.int8), np.zeros(0, np.int64)
         for at, arc, origin in reversed(steps):
             chosen = np.concatenate([chosen, np.flatnonzero(is_last[at])])
@@ -165,7 +189,8 @@ def build_lattice(codes: np.ndarray) -> tuple[np.ndarray, Lattice]:
     # Setting this bit makes a capital letter of ASCII equal to its small one.
     caseless = codes | is_letter * np.uint32(0x20)
     repeated = (kinds >= _SYMBOL) & (caseless == np.roll(caseless, 1))
-    doubtful = inserted | repeated | (kinds == _SYMBOL) | (kinds == _FOREIGN_LETTER)
+    drawn, strokes = _drawings(codes, np.flatnonzero(~(is_letter | is_blank)))
+    doubtful = inserted | repeated | (drawn > 0) | (kinds == _SYMBOL) | (kinds == _FOREIGN_LETTER)
 
     # A stretch includes the blank that ends it.
     ends = np.flatnonzero(is_blank & ~spacing)
@@ -178,16 +203,17 @@ def build_lattice(codes: np.ndarray) -> tuple[np.ndarray, Lattice]:
     cuts = np.flatnonzero((at - np.repeat(starts, sizes)) % _LONGEST_STRETCH == 0)
 
     readings = [_symbol, lambda c: _resembled(c, 0), lambda c: _resembled(c, 1), lambda _: NOTHING]
-    symbols = np.column_stack([classify_codes(codes[at], reading, np.int8) for reading in readings])
+    own = [classify_codes(codes[at], reading, np.int8) for reading in readings]
+    symbols = np.column_stack([*own, drawn[at]])
     costs = np.where(symbols > 0, np.int16(LOOK_ALIKE_COST), np.int16(CLOSED))
     costs[:, 0] = 0
     stretched = repeated & (np.roll(repeated, 1) | np.roll(repeated, -1))
-    costs[:, 3] = np.select(
+    costs[:, SKIPPING_ARC] = np.select(
         [stretched[at], repeated[at], inserted[at]],
         [STRETCHING_COST, DOUBLING_COST, SEPARATOR_COST],
         CLOSED,
     )
-    return at, Lattice(symbols, costs, np.diff(cuts, append=len(at)))
+    return at, Lattice(symbols, costs, strokes[at], np.diff(cuts, append=len(at)))
 
 
 def _spacing(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
@@ -205,6 +231,27 @@ def _spacing(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:
     return marks
 
 
+def _drawings(codes: np.ndarray, signs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The symbol of the longest drawing that begins at each position, and its further strokes.
+
+    ``signs`` are the positions that hold neither a letter nor a blank.
+    """
+    drawn, strokes = np.zeros((2, len(codes)), np.int8)
+    openings = signs[:-1][np.diff(signs) == 1]
+    for drawing in sorted(DRAWINGS, key=len):
+        starts = openings
+        for lag, sign in enumerate(drawing):
+            starts = starts[codes[starts + lag] == ord(sign)]
+        drawn[starts], strokes[starts] = _symbol(DRAWINGS[drawing]), len(drawing) - 1
+    return drawn, strokes
+
+
+def _unstyled(character: str) -> int:
+    plain = unicodedata.normalize("NFKC", character)
+    is_styled = unicodedata.decomposition(character).startswith(_STYLES) and len(plain) == 1
+    return ord(plain if is_styled and plain.isascii() and plain.isalnum() else character)
+
+
 def _symbol(character: str) -> int:
     if not character.isalpha():
         return 0

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import random
-from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,9 @@ from readloom.llm import jobs
 from readloom.llm.arrays import code_points, texts_of
 from readloom.llm.deobfuscation import (
     CLOSED,
+    DRAWING_ARC,
     NOTHING,
+    SKIPPING_ARC,
     STATES,
     SYMBOLS,
     build_lattice,
@@ -61,6 +62,10 @@ def restored(model, *texts):
         ("looooserrrr", "loser"),
         ("7 r 4 5 h", "trash"),
         ("1d.11110000t", "idiot"),
+        ("i|)i()t", "idiot"),
+        ("t|2/-\\s|-|", "trash"),
+        ("5t|_|pid", "stupid"),
+        ("ｌ０ｓｅｒ ⓘⓓⓘⓞⓣ 𝐭 𝐫 𝐚 𝐬 𝐡", "loser idiot trash"),
         ("id\u200biоt", "idiot"),
     ],
 )
@@ -70,28 +75,43 @@ def test_disguises_are_undone(model, disguised, meant):
 
 def test_plain_text_numbers_and_punctuation_stay(model):
     texts = [prose(5, 400), "Ther 2024, 3.5% (on)!", "😀  \n\tthe", "on-ther ther!!"]
+    texts += ["ther() [] |> on", "x² ½ ㉑，"]
     assert restored(model, *texts) == texts
 
 
 def test_viterbi_finds_the_cheapest_of_all_paths(model):
     dice, costs = random.Random(2), model.characters.costs.astype(int)
-    text = " ".join("".join(dice.choices("iidoot10!.-5", k=dice.randint(2, 6))) for _ in range(150))
+    signs = [*"iidoot10!.-5", "()", "|)", "|_|"]
+    text = " ".join("".join(dice.choices(signs, k=dice.randint(2, 6))) for _ in range(150))
     _, lattice = build_lattice(code_points(pa.array([text.replace(" ", "\n")]))[0])
     found = model.characters.best_arcs(lattice)
 
     def cost(positions, arcs):
         state = total = 0
+        drawn_up_to = -1
         for at, arc in zip(positions, arcs):
             symbol = int(lattice.symbols[at, arc])
-            total += int(lattice.costs[at, arc])
+            total += int(lattice.costs[at, arc]) * (at > drawn_up_to)
+            if arc == DRAWING_ARC:
+                drawn_up_to = at + lattice.strokes[at]
             if symbol != NOTHING:
                 total += costs[state * SYMBOLS + symbol]
                 state = (state * SYMBOLS + symbol) % STATES if symbol else 0
         return total
 
-    assert len(lattice.sizes) > 100
+    def all_paths(positions):
+        if not len(positions):
+            return [[]]
+        paths = []
+        for arc in np.flatnonzero(lattice.costs[positions[0]] != CLOSED):
+            start = [arc, *[SKIPPING_ARC] * (lattice.strokes[positions[0]] * (arc == DRAWING_ARC))]
+            paths += [start + rest for rest in all_paths(positions[len(start) :])]
+        return paths
+
+    assert len(lattice.sizes) > 100 and DRAWING_ARC in found
     for positions in np.split(np.arange(len(found)), np.cumsum(lattice.sizes)[:-1]):
-        paths = product(*(np.flatnonzero(lattice.costs[at] != CLOSED) for at in positions))
+        paths = all_paths(positions)
+        assert found[positions].tolist() in paths
         assert cost(positions, found[positions]) == min(cost(positions, path) for path in paths)
 
 
