@@ -18,12 +18,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import spread, top_k
 from readloom.llm.arrays import chunks, classify_codes, code_points, struct, sums_of, text_function
+from readloom.llm.model_files import load_arrays, save_arrays
 
 UNDETERMINED = "und"
 MAX_CENTROIDS = 2048
@@ -62,6 +63,16 @@ class LanguageModel:
     languages: list[str]
     radii: np.ndarray
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> LanguageModel:
+        """The model that ``save`` wrote."""
+        stored = load_arrays(spark, path)
+        return cls(**{**stored, "languages": stored["languages"].tolist()})
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to the new folder ``path``."""
+        save_arrays(spark, path, **vars(self))
+
     def identify(self, text: Column | str) -> Column:
         """A struct of ``lang_pred``, the cosine as ``score``, and whether the text is ``rejected``.
 

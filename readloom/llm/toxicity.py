@@ -13,7 +13,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
@@ -29,6 +29,7 @@ from readloom.llm.arrays import (
     texts_of,
 )
 from readloom.llm.deobfuscation import CharacterModel
+from readloom.llm.model_files import load_arrays, save_arrays
 from readloom.sources.scratch import pin_measured
 
 _CUE_LENGTHS = range(3, 9)
@@ -50,6 +51,18 @@ class ToxicityModel:
     weights: np.ndarray
     leak: float
 
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> ToxicityModel:
+        """The model that ``save`` wrote."""
+        stored = load_arrays(spark, path)
+        cues = pa.array(stored["cues"].tolist(), pa.string())
+        return cls(CharacterModel(stored["costs"]), cues, stored["weights"], float(stored["leak"]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model, with its character model, to the new folder ``path``."""
+        costs, cues = self.characters.costs, self.cues.to_pylist()
+        save_arrays(spark, path, costs=costs, cues=cues, weights=self.weights, leak=self.leak)
+
     def score(self, text: Column | str) -> Column:
         """How likely a text is toxic, from 0 to 1. Null and empty texts get the lowest score."""
         return text_function(self._scores, "double")(text)
