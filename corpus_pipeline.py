@@ -20,6 +20,7 @@ from readloom.llm.line_dedup import dedup_lines
 from readloom.llm.packing import cut_pieces, pack_pieces
 from readloom.llm.simhash import drop_near_duplicates
 from readloom.session import apply_defaults, build_session
+from readloom.sources.files import Folder
 from readloom.sources.scratch import scratch_path, scratch_scope
 
 
@@ -71,24 +72,48 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, out: str | None = None) -> DataFrame:
+def run(
+    spark: SparkSession, sf_dir: str, out: str | None = None, resume: bool = False
+) -> DataFrame:
     """Take the folder's ``documents`` through all stages, and return the last one's result.
 
     Each result is written as Parquet to a new folder under ``out``, or else in scratch space, and
     is read from there by the next stage. A stage's intermediate tables are freed when it ends.
+
+    With ``resume``, a stopped run on the same input goes on from its first unfinished stage. What
+    that had written stays, and the new attempt gets a numbered folder beside it.
     """
-    root = out or scratch_path(spark)
+    root = str(out or scratch_path(spark))
+    results = Folder(spark, root)
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        with scratch_scope(spark):
-            stage(spark, docs, sf_dir).write.parquet(f"{root}/{name}")
-        docs = spark.read.parquet(f"{root}/{name}")
+        folder = _finished_or_unused(results, name) if resume else name
+        # Once a stage has run again, the earlier results of those after it no longer hold.
+        resume = resume and _is_finished(results, folder)
+        if not resume:
+            with scratch_scope(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{root}/{folder}")
+        docs = spark.read.parquet(f"{root}/{folder}")
     return docs
 
 
+def _is_finished(results: Folder, folder: str) -> bool:
+    return results.has_file(f"{folder}/_SUCCESS")
+
+
+def _finished_or_unused(results: Folder, name: str) -> str:
+    """The folder of a stage's finished attempt, or else one for its next."""
+    taken, folder, attempt = results.names(), name, 1
+    while folder in taken and not _is_finished(results, folder):
+        attempt += 1
+        folder = f"{name}-{attempt}"
+    return folder
+
+
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("data_dir", help="the folder of documents.parquet and benchmark.parquet")
     parser.add_argument("out", help="where each stage's result gets a new folder")
+    parser.add_argument("--resume", action="store_true", help="skip the stages finished in OUT")
     arguments = parser.parse_args()
-    run(build_session(), arguments.data_dir, arguments.out)
+    run(build_session(), arguments.data_dir, arguments.out, arguments.resume)
