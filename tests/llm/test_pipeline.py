@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 from corpus_pipeline import STAGES, keep_known_languages, run
 from readloom.llm import jobs, sql
 from tests.llm.corpus import documents, odd_rows, plain_ids, prose
 from tests.support import arrow_table, assert_matches_sql, rows_of
 
-pytestmark = pytest.mark.side_by_side
-
 DOCUMENTS = "doc_id BIGINT, text STRING, lang STRING, n_chars BIGINT, row_key STRING, `a.b` INT"
 
 
@@ -21,11 +20,13 @@ def write_corpus(folder, docs, items):
     return str(folder)
 
 
+@pytest.mark.side_by_side
 @pytest.mark.parametrize("name", ["benchmark_contamination", "line_dedup"])
 def test_job_matches_its_statement(spark, small_data, name):
     assert_matches_sql(getattr(jobs, name)(spark, small_data), sql.statement(name), small_data)
 
 
+@pytest.mark.side_by_side
 def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     footer, item = prose(1000, 12), prose(1001, 30)
     clean = [(n, prose(n, 150), "aa") for n in range(40)]
@@ -52,10 +53,35 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     assert sorted(piece.token_ids for piece in pieces) == expected
 
 
+@pytest.mark.side_by_side
 def test_without_any_label_all_texts_with_a_letter_stay(spark):
     docs = documents(spark, [(1, "é"), (2, "42"), (3, None)])
     assert rows_of(keep_known_languages(spark, docs, "").select("doc_id")) == [(1,)]
 
 
+@pytest.mark.side_by_side
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     assert rows_of(run(spark, write_corpus(tmp_path, [], []))) == []
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    data, out, calls = write_corpus(tmp_path, [(n, "a") for n in range(4)], []), tmp_path / "o", []
+
+    def dropping(doc_id):
+        def stage(spark, docs, sf_dir):
+            calls.append(doc_id)
+            if calls == [0, 1]:
+                (out / "drop_1" / "_temporary").mkdir(parents=True)
+                raise OSError("stopped")
+            return docs.filter(docs.doc_id != doc_id)
+
+        return f"drop_{doc_id}", stage
+
+    monkeypatch.setattr("corpus_pipeline.STAGES", [dropping(doc_id) for doc_id in range(3)])
+    with pytest.raises(OSError, match="stopped"):
+        run(spark, data, out)
+    for _ in range(2):
+        assert rows_of(run(spark, data, out, resume=True).select("doc_id")) == [(3,)]
+    assert calls == [0, 1, 1, 2] and (out / "drop_1" / "_temporary").exists()
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        run(spark, data, out)
