@@ -61,10 +61,11 @@ class Replay:
     """What a feed does to the shelves. Made by ``replay``.
 
     ``claims`` has one row per change, and one with a null ``change_id`` for each entry of
-    ``shelf_entries`` whose key the feed names.
+    ``shelf_entries`` whose key the feed names. The changes were checked against ``bookcases``.
     """
 
     shelf_entries: DataFrame
+    bookcases: DataFrame
     claims: DataFrame
 
     def outcomes(self) -> DataFrame:
@@ -126,7 +127,8 @@ def replay(
     usable = checked.filter(F.col("outcome").isNull()).drop("outcome")
     counting, stranded = _follow_updates(_claim_terms(shelf_entries, usable))
     stranded = stranded.withColumn("outcome", F.lit("not_stored"))
-    return Replay(shelf_entries, pin(union_all([_award_terms(counting), stranded, refused])))
+    claims = pin(union_all([_award_terms(counting), stranded, refused]))
+    return Replay(shelf_entries, bookcases, claims)
 
 
 def _check(changes: DataFrame, bookcases: DataFrame, books: DataFrame) -> DataFrame:

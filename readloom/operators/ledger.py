@@ -24,7 +24,15 @@ from readloom.operators.challenges import (
     reaches_goal,
     stored_completions,
 )
-from readloom.operators.changes import Replay, read_requests, replay
+from readloom.operators.changes import CHANGE_COLUMNS, Replay, read_requests, replay
+from readloom.sources.excerpts import (
+    fetch,
+    fetch_after,
+    fetch_matching,
+    in_one_session,
+    in_session,
+    matching,
+)
 from readloom.sources.platform import Platform
 from readloom.sources.schemas import ENROLLMENT_KEY, ENTRY_KEY, TABLES
 from readloom.sources.scratch import pin, scratch_scope
@@ -72,17 +80,20 @@ def unseen(store: TableStore, changes: DataFrame) -> DataFrame:
 def replay_onto(platform: Platform, store: TableStore, changes: DataFrame) -> Replay:
     """Replay changes onto the current shelves.
 
-    Of stored shelves, only the bookcases that the changes name and the others of the same owners
-    are fetched, once, for both the replay and the recount.
+    The first commit copies all shelves anyway. After it, each table is first cut down to what the
+    changes concern: their books, the bookcases that they name, and the others of the same owners.
+    That happens once, for both the replay and the recount.
     """
-    entries, bookcases = platform.shelf_entries, platform.bookcases
+    entries, bookcases, books = platform.shelf_entries, platform.bookcases, platform.books
     if SHELF_ENTRIES in store:
-        both = F.array("bookcase_id", "old_bookcase_id")
-        named = changes.select(F.explode(both).alias("bookcase_id"))
-        owners = bookcases.join(changes, "bookcase_id", "left_semi")
-        theirs = bookcases.join(owners, "user_id", "left_semi").select("bookcase_id")
-        entries = pin(store.read_matching(SHELF_ENTRIES, pin(named.dropna().union(theirs))))
-    return replay(entries, changes, bookcases, platform.books)
+        changes = fetch(changes.select(*CHANGE_COLUMNS))
+        books = fetch_matching(books.select("isbn"), changes, "isbn")
+        targets = fetch_matching(bookcases, changes, "bookcase_id")
+        ownerless = targets.filter(F.col("user_id").isNull())
+        bookcases = fetch_after(targets, matching(bookcases, targets, "user_id").union(ownerless))
+        wanted = bookcases.select("bookcase_id").union(changes.select("old_bookcase_id").dropna())
+        entries = fetch_after(bookcases, store.read_matching(SHELF_ENTRIES, wanted))
+    return replay(*in_one_session(platform.spark, entries, changes, bookcases, books))
 
 
 def shelf_writes(platform: Platform, applied: Replay) -> dict[str, Write]:
@@ -102,20 +113,23 @@ def shelve_as_read(platform: Platform, store: TableStore, books: DataFrame, day:
     number = F.monotonically_increasing_id()
     numbered = books.select(number.alias("change_id"), "bookcase_id", "isbn")
     inserts = numbered.withColumn("shelf", F.lit(READ_SHELF))
-    requests = pin(read_requests(inserts.to(StructType.fromDDL(TABLES["shelf_changes"])), day))
+    requests = fetch(read_requests(inserts.to(StructType.fromDDL(TABLES["shelf_changes"])), day))
     applied = replay_onto(platform, store, requests)
     if not applied.added_versions().isEmpty():
         with scratch_scope(platform.spark):
             writes = completion_writes(platform, store, applied)
             store.commit({name: write for name, write in writes.items() if name != CHANGE_LOG})
-    return applied.outcomes()
+    return in_session(platform.spark, applied.outcomes())
 
 
 def completion_writes(platform: Platform, store: TableStore, applied: Replay) -> dict[str, Write]:
     """The writes that bring a whole ledger up to a replay, to be committed together."""
-    windows = enrollment_windows(platform.enrollments, platform.challenges)
+    enrollments, challenges = platform.enrollments, platform.challenges
+    if SHELF_ENTRIES in store:
+        enrollments = fetch_matching(enrollments, applied.bookcases, "user_id")
+        challenges = fetch_matching(challenges, enrollments, "challenge_id")
     recounts = pin(
-        qualifying_recounts(applied, platform.bookcases, windows)
+        qualifying_recounts(applied, applied.bookcases, enrollment_windows(enrollments, challenges))
         .groupBy(*ENROLLMENT_KEY)
         .agg(
             F.min("batch_no").alias("batch_no"),
@@ -124,7 +138,7 @@ def completion_writes(platform: Platform, store: TableStore, applied: Replay) ->
         )
     )
     latest = recounts.select(*ENROLLMENT_KEY, F.col("last_count").alias("books_read"))
-    completions = stored_completions(platform.enrollments)
+    completions = stored_completions(enrollments)
     if COMPLETIONS in store:
         completions = store.read_matching(COMPLETIONS, recounts.select("user_id"))
     notices = recounts.join(completions, ENROLLMENT_KEY, "left_anti").select(
@@ -132,7 +146,7 @@ def completion_writes(platform: Platform, store: TableStore, applied: Replay) ->
     )
     return {
         **shelf_writes(platform, applied),
-        COMPLETIONS: Upsert(latest, COMPLETION_KEY, completions),
+        COMPLETIONS: Upsert(latest, COMPLETION_KEY, stored_completions(platform.enrollments)),
         NOTICES: Append(notices),
     }
 

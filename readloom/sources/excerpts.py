@@ -1,0 +1,103 @@
+"""Working on the few rows of large tables that a small change concerns.
+
+Rows that prove to be few are *fetched*: they become part of the plan, so that their keys can be
+handed to the readers of other tables as lists. They then belong to a sibling of the caller's
+session, which is set up for small data. The operators and their results are the same there, but an
+action is one job, where adaptive execution would run another for every shuffle and broadcast.
+
+A DataFrame runs in the session of its leftmost input, so fetched rows must go through
+``in_one_session`` before they lead a join with a table of unknown size.
+"""
+
+from __future__ import annotations
+
+from threading import Lock
+from uuid import uuid4
+from weakref import WeakKeyDictionary
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from readloom.sources.scratch import pin
+
+MAX_FETCHED_ROWS = 10_000
+
+# Up to this many keys are handed to the Parquet reader as a list. More are joined.
+MAX_LISTED_KEYS = 1000
+
+_SMALL_DATA_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.codegen.wholeStage": "false",
+    "spark.sql.leafNodeDefaultParallelism": "1",
+    "spark.sql.shuffle.partitions": "1",
+}
+
+_siblings: WeakKeyDictionary[SparkSession, SparkSession] = WeakKeyDictionary()
+_siblings_lock = Lock()
+
+
+def fetch(frame: DataFrame) -> DataFrame:
+    """Settle a frame's rows: up to ``MAX_FETCHED_ROWS`` are fetched, and more are pinned."""
+    if is_fetched(frame):
+        return frame
+    spark, head = frame.sparkSession, frame.limit(MAX_FETCHED_ROWS + 1).toArrow()
+    if len(head) > MAX_FETCHED_ROWS:
+        return pin(frame)
+    return in_session(_sibling_of(spark), spark.createDataFrame(head))
+
+
+def fetch_after(keys: DataFrame, found: DataFrame) -> DataFrame:
+    """``fetch`` the rows that were ``found`` for some keys. For many keys, pin them at once."""
+    return fetch(found) if is_fetched(keys) else pin(found)
+
+
+def fetch_matching(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The ``matching`` rows, settled."""
+    return fetch_after(keys, matching(table, keys, column))
+
+
+def matching(table: DataFrame, keys: DataFrame, column: str) -> DataFrame:
+    """The rows of a table that have the same non-null value in a column as any row of ``keys``."""
+    if is_fetched(keys):
+        values = {value for (value,) in keys.select(column).collect()} - {None}
+        if len(values) <= MAX_LISTED_KEYS:
+            return table.filter(F.col(column).isin(sorted(values)))
+    return table.join(keys.select(column).distinct(), column, "left_semi").select(*table.columns)
+
+
+def is_fetched(frame: DataFrame) -> bool:
+    """Whether a frame runs in a session for small data."""
+    with _siblings_lock:
+        return frame.sparkSession in _siblings.values()
+
+
+def in_one_session(spark: SparkSession, *frames: DataFrame) -> list[DataFrame]:
+    """The frames as they are if all were fetched, and otherwise all in the session ``spark``."""
+    if all(map(is_fetched, frames)):
+        return list(frames)
+    return [in_session(spark, frame) for frame in frames]
+
+
+def in_session(spark: SparkSession, frame: DataFrame) -> DataFrame:
+    """The same rows as a DataFrame of another session of the application. No job runs."""
+    if frame.sparkSession is spark:
+        return frame
+    view = f"excerpt_{uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
+def _sibling_of(spark: SparkSession) -> SparkSession:
+    """The session for small data. It follows the caller's other settings, such as credentials."""
+    with _siblings_lock:
+        if spark not in _siblings:
+            _siblings[spark] = spark.newSession()
+        sibling = _siblings[spark]
+        wanted = {**spark.conf.getAll, **_SMALL_DATA_SETTINGS}
+        for name, value in wanted.items() - sibling.conf.getAll.items():
+            sibling.conf.set(name, value)
+        return sibling

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 
 from readloom.functions.frames import row_counts, union_all
 from readloom.sources.concurrency import run_together
+from readloom.sources.excerpts import MAX_LISTED_KEYS
 from readloom.sources.files import Folder
 from readloom.sources.scratch import scratch_path
 
@@ -32,9 +33,6 @@ REMOVED = "_removed"
 MAX_PATCHES = 16
 REWRITE_SHARE = 0.25
 
-# Up to this many keys are handed to the Parquet reader as a list. More are joined.
-MAX_LISTED_KEYS = 1000
-
 _BUCKET = "key_bucket"
 _ROWS_PER_PAGE = 1000
 

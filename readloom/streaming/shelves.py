@@ -67,7 +67,7 @@ def maintain_completions(
         applied = replay_onto(platform, store, fresh.filter(is_due))
         return {
             **completion_writes(platform, store, applied),
-            CHANGE_LOG: Append(applied.outcomes().union(late)),
+            CHANGE_LOG: Append(late.unionByName(applied.outcomes())),
             WAITING: Replace(rows.filter(batch > due)),
             CLOSED_BATCH: Replace(platform.spark.range(due, due + 1, 1, 1).toDF("batch_no")),
         }

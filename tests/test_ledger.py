@@ -13,7 +13,10 @@ from readloom import Platform, TableStore
 from readloom.operators.changes import replay
 from readloom.operators.ledger import CHANGE_LOG, COMPLETIONS, NOTICES, SHELF_ENTRIES
 from readloom.plans import challenges, maintenance, streams
+from readloom.sources.excerpts import MAX_FETCHED_ROWS
 from readloom.sources.files import Folder
+from readloom.sources.schemas import ENTRY_KEY
+from readloom.sources.store import Replace
 from tests.support import assert_same_rows, frame, rows_of, rows_scanned, work_done, write_tables
 
 READ, FAVORITES = "Lidos", "Favoritos"
@@ -164,6 +167,54 @@ def test_one_change_reads_a_small_share_of_the_stored_shelves(spark, tmp_path):
     assert store.read_matching(SHELF_ENTRIES, many).count() == 200_000
 
 
+@pytest.mark.side_by_side
+def test_one_change_takes_few_jobs_and_leaves_the_other_tables_unread(spark, tmp_path):
+    ids = range(1, 100_001)
+    tables = {
+        "books": ["format_string('%06d', id) AS isbn"],
+        "bookcases": ["id AS bookcase_id", "id AS user_id"],
+        "challenges": ["id AS challenge_id", "1 AS goal", "DATE '2024-01-31' AS end_date"],
+        "enrollments": ["id AS challenge_id", "id AS user_id", "DATE '2024-01-01' AS start_date"],
+    }
+    data, out = write_tables(tmp_path / "data", shelf_entries=[]), tmp_path / "out"
+    for name, columns in tables.items():
+        writer = spark.range(ids.start, ids.stop, 1, 2).selectExpr(*columns).write
+        writer.option("parquet.page.row.count.limit", 1000).parquet(f"{data}/{name}.parquet")
+    maintenance.add_read_books(spark, data, out, january(20), [(1, "000001")])
+    with work_done(spark) as work:
+        answers = maintenance.add_read_books(spark, data, out, january(20), [(70_000, "000002")])
+    assert 0 < work["jobs"] <= 20 and work["shuffled"] < 200 and work["read"] < len(ids) / 10
+    assert answers.sparkSession is spark
+    assert rows_of(TableStore(spark, out).read(COMPLETIONS)) == [(1, 1, 1), (70_000, 70_000, 1)]
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("large", ["shelf_entries", "enrollments", "requests"])
+def test_a_later_commit_may_concern_more_rows_than_are_fetched(spark, tmp_path, large):
+    def numbers(name):
+        return range(MAX_FETCHED_ROWS + 1 if name == large else 1)
+
+    out, day = tmp_path / "out", january(20)
+    data = write_tables(
+        tmp_path / "data",
+        books=[("A",), *((f"new {n}",) for n in numbers("requests"))],
+        bookcases=[(1, 1), (2, 1), (3, None)],
+        challenges=[(n, 2, january(31)) for n in numbers("enrollments")],
+        enrollments=[(n, 1, january(10)) for n in numbers("enrollments")] + [(0, 2, None, 7)],
+        shelf_entries=[(2, f"old {n}", READ, day) for n in numbers("shelf_entries")],
+    )
+    TableStore(spark, out).commit(
+        {SHELF_ENTRIES: Replace(Platform(spark, data).shelf_entries, ENTRY_KEY)}
+    )
+    requests = [(3, "A"), *((1, f"new {n}") for n in numbers("requests"))]
+    answers = maintenance.add_read_books(spark, data, out, day, requests)
+    assert rows_of(answers.groupBy("outcome").count()) == [("added", len(requests))]
+    count = len(numbers("shelf_entries")) + len(numbers("requests"))
+    expected = [(0, 2, 7), *((n, 1, count) for n in numbers("enrollments"))]
+    stored = TableStore(spark, out).read(COMPLETIONS)
+    assert_same_rows(rows_of(stored.select("challenge_id", "user_id", "books_read")), expected)
+
+
 def test_a_stop_before_the_commit_shows_neither_shelves_nor_completions(
     spark, tmp_path, monkeypatch
 ):
