@@ -1,0 +1,39 @@
+"""Fetching few rows, looking up their keys, and the session in which they are worked on."""
+
+from __future__ import annotations
+
+import pytest
+from pyspark.sql import SparkSession
+
+from readloom.sources.excerpts import (
+    MAX_FETCHED_ROWS,
+    MAX_LISTED_KEYS,
+    fetch,
+    fetch_matching,
+    in_one_session,
+    is_fetched,
+)
+from tests.support import frame, rows_of, settings
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("n_keys", [0, 2, MAX_LISTED_KEYS + 1, MAX_FETCHED_ROWS])
+def test_any_number_of_keys_finds_each_match_once(spark, n_keys):
+    rows = [(0, None), *((-key, key) for key in range(2 * n_keys + 3))]
+    keys = fetch(frame(spark, "key BIGINT", [(None,), *[(2 * n,) for n in range(n_keys)] * 2]))
+    found = fetch_matching(frame(spark, "value BIGINT, key BIGINT", rows), keys, "key")
+    assert rows_of(found) == sorted((-2 * n, 2 * n) for n in range(n_keys))
+    assert is_fetched(found) == (n_keys < MAX_FETCHED_ROWS)
+
+
+def test_fetched_rows_follow_the_callers_settings_and_leave_them_alone(spark):
+    with settings(spark, {"spark.sql.session.timeZone": "America/Recife"}):
+        few = fetch(spark.range(3))
+    assert few.sparkSession.conf.get("spark.sql.session.timeZone") == "America/Recife"
+    assert SparkSession.getActiveSession().conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_fetched_rows_meet_a_large_table_in_the_callers_session(spark):
+    few, many = in_one_session(spark, fetch(spark.range(3)), spark.range(2, 100_000))
+    joined = few.join(many, "id")
+    assert joined.sparkSession is spark and rows_of(joined) == [(2,)]
