@@ -4,7 +4,8 @@ A *booster* rates an author's books, all of them taken together, well above the
 else. They are *persistent* if they did so repeatedly, be it on one book or on several. Two boosters
 of one author are linked if one follows the other and at least one is persistent, so that a
 bestseller's many one-time admirers stay apart. A ring is a connected group of boosters whose
-ratings stand out from the outsiders' by more than chance would give.
+ratings stand out from the outsiders' by more than chance would give. Its persistent members are
+also judged by themselves, so that one-time raters linked to them cannot hide it.
 """
 
 from __future__ import annotations
@@ -44,8 +45,10 @@ def review_rings(
 
     A group is reported if it has ``min_members``, of whom two are persistent, and averages
     ``PERSISTENT_RATINGS`` per member. Its mean must exceed the ``outside_rating`` by
-    ``min_inflation``, and by ``min_deviations`` standard errors. ``ring_id`` is its smallest user
-    id, and unique per author.
+    ``min_inflation``, and by ``min_deviations`` standard errors. It is enough that its persistent
+    members pass these tests alone. Either way the rows and the evidence cover the whole group, in
+    which one-time raters have 1 as ``member_ratings``. ``ring_id`` is its smallest user id, and
+    unique per author.
     """
     require_positive(min_members=min_members)
     rating = F.col("rating")
@@ -71,22 +74,35 @@ def review_rings(
     groups = connected_components(boosters, links).filter(F.col("size") >= min_members)
     members = pin(boosters.join(groups, "node"))
 
+    def stand_out(size: str, ratings: str, stars: str) -> Column:
+        least = F.greatest(
+            F.lit(min_inflation), F.try_divide(F.lit(min_deviations * deviation), F.sqrt(ratings))
+        )
+        return (
+            (F.col(size) >= min_members)
+            & (F.col(ratings) >= PERSISTENT_RATINGS * F.col(size))
+            & (F.try_divide(stars, ratings) - F.col("outside_rating") >= least)
+        )
+
     evidence = ["ring_size", "ring_ratings", "outside_rating", "inflation"]
-    least = F.greatest(F.lit(min_inflation), min_deviations * deviation / F.sqrt("ratings"))
     rings = (
         members.groupBy("author_id", "smallest")
         .agg(
             F.min("user_id").alias("ring_id"),
             F.count("*").alias("ring_size"),
             F.count_if(_is_persistent()).alias("persistent_members"),
+            F.sum(F.when(_is_persistent(), F.col("ratings"))).alias("persistent_ratings"),
+            F.sum(F.when(_is_persistent(), F.col("stars"))).alias("persistent_stars"),
             *_sums(),
         )
         .filter(F.col("persistent_members") >= 2)
-        .filter(F.col("ratings") >= PERSISTENT_RATINGS * F.col("ring_size"))
         .transform(attach, per_author, "author_id")
         .withColumns({"ring_ratings": F.col("ratings"), "outside_rating": _outside_rating()})
         .withColumn("inflation", _excess())
-        .filter(F.col("inflation") >= least)
+        .filter(
+            stand_out("persistent_members", "persistent_ratings", "persistent_stars")
+            | stand_out("ring_size", "ratings", "stars")
+        )
         .select("smallest", "ring_id", *evidence)
     )
     return attach(members, rings, "smallest").select(
