@@ -130,7 +130,7 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(pieces, SEQUENCE_TOKENS)
 
 
-def katz_scores(spark: SparkSession, data_dir: str, order: int = 2) -> DataFrame:
+def katz_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Each document's log10 probability under a backoff model, beside an add-one baseline."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*NGRAM_FOLD)
     model = fit_katz_model(docs.filter(~held_out), order)

@@ -143,3 +143,13 @@ def test_held_out_documents_are_likelier_than_under_the_baseline(spark, medium_d
     rows = jobs.katz_scores(spark, medium_data).collect()
     assert {row.train_tokens for row in rows} == {sum(r.n_tokens for r in rows if not r.held_out)}
     assert sum(row.score - row.base_score for row in rows if row.held_out) > 0
+
+
+@pytest.mark.side_by_side
+def test_the_job_scores_a_word_by_the_two_before_it(spark, tmp_path):
+    # The last text has word pairs as common as the others', but a rare triple.
+    texts = ["a x b", "c x d"] * 35 + ["a x d"]
+    documents(spark, list(enumerate(texts))).write.parquet(str(tmp_path / "documents.parquet"))
+    rows = jobs.katz_scores(spark, str(tmp_path)).collect()
+    scores = {texts[row.doc_id]: row.score for row in rows}
+    assert scores["a x d"] < min(scores["a x b"], scores["c x d"]) - 1
