@@ -78,11 +78,10 @@ def fit_toxicity_model(
     labels: DataFrame,
     characters: CharacterModel,
     max_examples: int = 20_000,
-    max_cues: int = 2048,
 ) -> ToxicityModel:
     """Learn from at most ``max_examples`` labelled documents, drawn by a hash of their id.
 
-    The model keeps the ``max_cues`` cues with the strongest evidence.
+    The model keeps every cue that marks toxic examples beyond chance.
 
     ``labels`` has a ``doc_id`` and ``toxic``, 0 or 1. Null labels and ids are skipped. An id is one
     example: toxic if any of its labels says so, and with the first of its texts. Without both kinds
@@ -106,7 +105,7 @@ def fit_toxicity_model(
         F.count("*"),
     )
     base_rate = (n_toxic + 1) / (n_examples + 2)
-    cues = _telling_cues(examples, base_rate, max_cues)
+    cues = _telling_cues(examples, base_rate)
 
     def describe(texts: pa.Array) -> pa.Array:
         rows, found, values = _features(split_words(texts), cues)
@@ -153,7 +152,7 @@ def _features(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np
     return np.repeat(rows, 2), features.ravel(), values.ravel().astype(np.float32)
 
 
-def _telling_cues(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Array:
+def _telling_cues(examples: DataFrame, base_rate: float) -> pa.Array:
     """The cues whose holders are toxic so far beyond ``base_rate`` that it is no chance."""
 
     def count_holders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -182,7 +181,6 @@ def _telling_cues(examples: DataFrame, base_rate: float, max_cues: int) -> pa.Ar
         .agg(F.sum(holders).alias("holders"), F.sum(toxic).alias("toxic"))
         .filter((toxic >= _MIN_TOXIC_EXAMPLES) & (share > base_rate) & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "cue")
-        .limit(max_cues)
     )
     return pa.array([row.cue for row in chosen.collect()], pa.string())
 

@@ -139,6 +139,20 @@ def test_without_toxic_examples_all_texts_score_the_base_rate(spark, n_rows, exp
     assert score == pytest.approx(expected, rel=0.25)
 
 
+@pytest.mark.side_by_side
+def test_every_insult_of_a_rich_vocabulary_is_learned(spark):
+    # Random letters, made up for the test, stand in for 600 insults of seven cues each.
+    dice = random.Random(3)
+    insults = ["".join(dice.sample("abcdefghijklmnopqrstuvwxyz", 10)) for _ in range(600)]
+    examples = [(insult, 1) for insult in insults] * 6 + [("ther on", 0)] * 12_000
+    docs = documents(spark, [(n, text) for n, (text, _) in enumerate(examples)])
+    labels = label_frame(spark, [(n, toxic) for n, (_, toxic) in enumerate(examples)])
+    rich = fit_toxicity_model(docs, labels, fit_character_model(docs))
+    texts = documents(spark, list(enumerate([*insults, "ther on"])))
+    scores = rows_of(texts.select("text", rich.score("text")))
+    assert {text for text, score in scores if score >= 0.7} == set(insults)
+
+
 @pytest.mark.side_by_side
 def test_held_out_documents_are_told_apart(spark, medium_data):
     truth = dict(stored_rows(medium_data, "labels", "doc_id", "toxic"))
