@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -10,10 +10,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 # Working arrays take some tens of bytes per character, so texts are handled this many at a time.
 CHUNK_BYTES = 1 << 20
 
+# Words up to this long are hashed side by side, eight bytes at a time, and longer ones one by one.
+_SHORT_WORD_BYTES = 32
+
 
 class Words(NamedTuple):
     """The words of several texts, in order, as ``ids`` into their distinct ``spellings``."""
@@ -105,14 +109,50 @@ def split_words(texts: pa.Array) -> Words:
     """The runs of characters between blanks."""
     data, bounds = raw_bytes(texts)
     inside = ~is_blank(data)
-    # Entry i tells whether bytes i - 1 and i belong to the same word.
-    joined = np.concatenate([[False], inside[:-1] & inside[1:], [False]])[: len(data) + 1]
-    joined[bounds] = False
-    firsts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    words = cut_bytes(data[inside], bounds_of(lasts - firsts + 1), pa.string()).dictionary_encode()
+    firsts, sizes = _runs(inside, bounds)
+    words = cut_bytes(data[inside], bounds_of(sizes), pa.string()).dictionary_encode()
     return Words(words.dictionary, words.indices.to_numpy(), np.diff(firsts.searchsorted(bounds)))
 
 
+def hash_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each run between blanks with A to Z in lower case, and each text's count."""
+    data, bounds = raw_bytes(pc.ascii_lower(texts))
+    firsts, sizes = _runs(~is_blank(data), bounds)
+    eights = np.ndarray(len(data), "<u8", np.append(data, np.zeros(8, np.uint8)), strides=1)
+    hashes, longer = mix(sizes.astype(np.uint64)), np.arange(len(sizes))
+    for done in range(0, _SHORT_WORD_BYTES, 8):
+        left = sizes[longer] - done
+        beyond_the_word = (8 * (8 - left).clip(0)).astype(np.uint64)
+        hashes[longer] = mix(hashes[longer] ^ eights[firsts[longer] + done] << beyond_the_word)
+        longer = longer[left > 8]
+    for word in longer:
+        hashes[word] = xxh3_64_intdigest(data[firsts[word] : firsts[word] + sizes[word]])
+    return hashes, np.diff(firsts.searchsorted(bounds))
+
+
+def mix(values: np.ndarray) -> np.ndarray:
+    """Unsigned 64-bit numbers, scrambled one to one by the finaliser of SplitMix64."""
+    values = (values ^ values >> 30) * np.uint64(0xBF58476D1CE4E5B9)
+    values = (values ^ values >> 27) * np.uint64(0x94D049BB133111EB)
+    return values ^ values >> 31
+
+
+def lists_of(values: np.ndarray, sizes: Sequence[int]) -> pa.ListArray:
+    """Consecutive lists of these sizes."""
+    return pa.ListArray.from_arrays(bounds_of(sizes).astype(np.int32), values)
+
+
+def smallest_reachable(n_nodes: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each node from 0 on, the smallest one that the links between ``a`` and ``b`` lead to."""
+    root = np.arange(n_nodes)
+    while (apart := root[a] != root[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root != root[root]).any():
+            root = root[root]
+    return root
+
+
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """Where runs of these sizes begin if laid end to end, followed by the end of the last."""
     return np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
@@ -140,6 +180,15 @@ def sums_of(values: np.ndarray, sizes: np.ndarray, dtype: type = np.int64) -> np
     return sums
 
 
+def _runs(inside: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Where the runs of ``inside`` bytes begin, and their sizes. None crosses any of the bounds."""
+    # Entry i tells whether bytes i - 1 and i belong to the same run.
+    joined = np.concatenate([[False], inside[:-1] & inside[1:], [False]])[: len(inside) + 1]
+    joined[bounds] = False
+    firsts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
+    return firsts, lasts - firsts + 1
+
+
 def _return_free_memory() -> None:
     """A Python worker outlives its task, and would otherwise keep the most that it ever needed."""
     pa.default_memory_pool().release_unused()

@@ -26,7 +26,7 @@ from readloom.algorithms.components import merge_components
 from readloom.algorithms.contraction import final_leaders
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach, top_k, union_all
-from readloom.llm.arrays import owners, ranges, text_function
+from readloom.llm.arrays import owners, ranges, smallest_reachable, text_function
 from readloom.llm.frames import keyed_rows, pin_for_join, row_key, without_rows
 from readloom.sources.scratch import pin, pin_counted
 
@@ -214,11 +214,6 @@ def _spanning_links(rows: np.ndarray, radius: int) -> pa.RecordBatch:
     bucket = np.cumsum(np.diff(rows[:, 1:], axis=0, prepend=rows[:1, 1:]).any(axis=1))
     prints = rows[:, 0].copy()
     a, b = close_pairs(prints.view(np.uint64), bucket.searchsorted(bucket, "right"), radius)
-    root = np.arange(len(prints))
-    while (apart := root[a] != root[b]).any():
-        a, b = a[apart], b[apart]
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root != root[root]).any():
-            root = root[root]
+    root = smallest_reachable(len(prints), a, b)
     linked = root != np.arange(len(prints))
     return pa.record_batch({"a": prints[root[linked]], "b": prints[linked]})
