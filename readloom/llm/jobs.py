@@ -15,12 +15,16 @@ from readloom.llm.chat_template import (
     masked_texts,
     parse_turns,
 )
+from readloom.llm.conversation_repair import repair_conversations
 from readloom.llm.decontamination import contamination
 from readloom.llm.deobfuscation import fit_character_model
+from readloom.llm.digests import joined_sha256
 from readloom.llm.frames import in_fold, read_table
+from readloom.llm.hard_negatives import mine_hard_negatives, quantise
 from readloom.llm.katz import fit_katz_model
 from readloom.llm.language_id import fit_language_model
 from readloom.llm.line_dedup import cut_lines, repeated_lines
+from readloom.llm.minhash import minhash_groups
 from readloom.llm.packing import cut_pieces, pack_pieces
 from readloom.llm.quality import judge_quality
 from readloom.llm.reply_trees import best_paths, linear_threads
@@ -38,6 +42,7 @@ NGRAM_FOLD = (7, 2)
 TOXIC_SCORE = 0.7
 SEQUENCE_TOKENS = 1024
 PACKING_END_ID = 2
+ONE_ANCHOR_IN = 100
 
 
 def toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,3 +157,41 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     return cut_lines(docs, repeated_lines(docs)).select(
         "row.doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256")
     )
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """Repair ``turns``, and give each ``conv_id`` of ``conversations`` its report and a checksum.
+
+    The checksum covers the repaired lines ``role:text``. A conversation without turns has counts
+    of 0, an empty audit and the checksum of an empty text.
+    """
+    repair = repair_conversations(turns)
+    key = F.struct("conv_id").alias("key")
+    lines = repair.turns().select(key, "step", F.concat_ws(":", "role", "text").alias("text"))
+    report = repair.report().withColumn("key", key).drop("conv_id")
+    found = report.join(joined_sha256(lines, "\n").toDF("key", "repaired_sha256"), "key", "left")
+    blanks = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
+    filled = [F.coalesce(name, blanks.get(name, F.lit(0))).alias(name) for name in found.columns[1:]]
+    listed = conversations.select(key).distinct()
+    return listed.join(found, "key", "left").select("key.conv_id", *filled)
+
+
+def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation's faults, and the cheapest edits that make its speakers alternate."""
+    turns = read_table(spark, data_dir, "conversations")
+    return repair_digests(turns, turns)
+
+
+def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first document that each reaches by steps between texts that share 85% of their triples."""
+    return minhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
+
+
+def training_triples(embeddings: DataFrame) -> DataFrame:
+    """For every hundredth id as the anchor, five positives with ten hard negatives each."""
+    return mine_hard_negatives(quantise(embeddings), F.col("vec_id") % ONE_ANCHOR_IN == 0)
+
+
+def hard_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``training_triples`` of the folder's ``embeddings``."""
+    return training_triples(read_table(spark, data_dir, "embeddings"))
