@@ -2,8 +2,9 @@
 
 The operators take *documents*: a DataFrame with a BIGINT ``doc_id`` and a ``text``. They read no
 other column unless they say so, and those that return documents keep all other columns as they are,
-whatever their names. A text is always taken whole, however long it is. Nothing else in the library
-imports this package.
+whatever their names. A text is always taken whole. It is one value and so must fit into a task, but
+what takes many bytes per character is done in blocks. Nothing else in the library imports this
+package.
 """
 
 import sys

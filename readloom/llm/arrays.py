@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -49,6 +51,46 @@ def chunks(
         _return_free_memory()
 
 
+def in_blocks(texts: pa.Array, cut_after: re.Pattern) -> Iterator[tuple[int, pa.Array]]:
+    """A chunk in blocks of consecutive texts, each block with the row of its first.
+
+    A text far longer than a chunk comes alone, in pieces that end with a match of ``cut_after``.
+    """
+    first = 0
+    for row in np.flatnonzero(pc.binary_length(texts).to_numpy() > CHUNK_BYTES).tolist():
+        if first < row:
+            yield first, texts[first:row]
+        text, start, first = texts[row].as_py(), 0, row + 1
+        while start < len(text):
+            cut = cut_after.search(text, start + CHUNK_BYTES)
+            stop = cut.end() if cut else len(text)
+            yield row, pa.array([text[start:stop]], pa.string())
+            start = stop
+    if first < len(texts):
+        yield first, texts[first:]
+
+
+def rewritten(
+    texts: pa.Array, rewrite: Callable[[pa.Array], pa.Array], cut_after: re.Pattern
+) -> pa.Array:
+    """The texts after ``rewrite`` has been applied to them ``in_blocks``."""
+    blocks = [(first, rewrite(some)) for first, some in in_blocks(texts, cut_after)]
+    rows = np.concatenate([first + np.arange(len(some)) for first, some in blocks])
+    pieces = pa.concat_arrays([some for _, some in blocks])
+    return pc.binary_join(lists_of(pieces, np.bincount(rows)), "")
+
+
+def add_tallies(tallies: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """One tally of ascending, distinct keys and their counts, from several."""
+
+    def add(*both: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        keys, counts = map(np.concatenate, zip(*both))
+        keys, places = np.unique(keys, return_inverse=True)
+        return keys, np.bincount(places, counts).astype(np.int64)
+
+    return reduce(add, tallies)
+
+
 def text_function(compute: Callable[[pa.Array], pa.Array], returns: str) -> Callable[..., Column]:
     """A column function that gives ``compute`` chunks of texts, in which null has become empty."""
 

@@ -4,16 +4,19 @@ Each written character has up to five readings: itself, one of two letters that
 nothing, or a letter that it begins to draw. Together they form a lattice. The Viterbi algorithm
 finds the path on which the cost of the restored letters under a character language model, plus the
 cost of the disguise, is least. The model starts afresh at every word's edge, so stretches between
-blanks are decoded independently, and all stretches of many texts advance together.
+blanks are decoded independently. The short stretches of many texts advance together. A long one is
+followed by itself, uncut, with the same rules and so the same result.
 
 Wide, bold, script and circled forms of letters and digits leave no doubt, and are made plain first.
 """
 
 from __future__ import annotations
 
+import re
 import unicodedata
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
@@ -24,7 +27,9 @@ from readloom.llm.arrays import (
     chunks,
     classify_codes,
     code_points,
+    in_blocks,
     ranges,
+    rewritten,
     sums_of,
     text_function,
     texts_of,
@@ -53,6 +58,13 @@ SEPARATOR_COST = 1 * UNITS_PER_NAT
 DOUBLING_COST = 6 * UNITS_PER_NAT
 STRETCHING_COST = UNITS_PER_NAT // 4
 
+# Unlike punctuation, these signs rarely touch a letter, so there it costs to read them as written.
+SIGNS_RARE_IN_WORDS = "0123456789@$"
+SIGN_IN_WORD_COST = 5 * UNITS_PER_NAT
+
+# No disguise reaches across a blank other than the space, or a space or full stop after two letters.
+SAFE_CUT = re.compile(r"[^\S ]|(?<=[^\W\d_\u2460-\u24ff]{2})[ 。]")
+
 # The model predicts a symbol from the three before it. Symbol 0 is a word's edge, 1 to 26 are a to
 # z, and all other letters share the remaining five.
 SYMBOLS = 32
@@ -65,8 +77,12 @@ SKIPPING_ARC, DRAWING_ARC = 3, 4
 _ONLY_SKIPPING = [CLOSED, CLOSED, CLOSED, 0, CLOSED]
 _LONGEST_DRAWING = max(map(len, DRAWINGS))
 
-# A longer stretch without a blank is decoded in parts of this length.
-_LONGEST_STRETCH = 128
+# Stretches up to this long advance together. Their totals fit into so many bits.
+_LONGEST_ABREAST = 256
+_TOTAL_BITS = 20
+_REMEMBERED_STEPS = 1 << 14
+_POSITIONS_AT_ONCE = 1 << 16
+
 _WIDEST_GAP = 3
 # How Unicode tags the styled forms of a character.
 _STYLES = ("<wide>", "<font>", "<circle>", "<square>")
@@ -85,6 +101,10 @@ class Lattice(NamedTuple):
     strokes: np.ndarray
     sizes: np.ndarray
 
+    def only(self, positions: np.ndarray | slice, sizes: np.ndarray) -> Lattice:
+        """Some of the positions, as stretches of these sizes."""
+        return Lattice(*(column[positions] for column in self[:3]), sizes)
+
 
 @dataclass(frozen=True)
 class CharacterModel:
@@ -93,12 +113,16 @@ class CharacterModel:
     costs: np.ndarray
 
     def restore(self, text: Column | str) -> Column:
-        """The text as it was most likely meant. What is no disguise stays; null becomes empty."""
+        """The text as it was most likely meant. What is no disguise stays; null becomes empty.
+
+        Of equally cheap readings, the one wins whose last three letters before they meet come first
+        in the alphabet, a word's edge before all, and then the one that takes a sign as written.
+        """
 
         def restored(texts: pa.Array) -> pa.Array:
             return texts_of(*self.restore_codes(*code_points(texts)))
 
-        return text_function(restored, "string")(text)
+        return text_function(lambda texts: rewritten(texts, restored, SAFE_CUT), "string")(text)
 
     def restore_codes(
         self, codes: np.ndarray, lengths: np.ndarray
@@ -116,6 +140,41 @@ class CharacterModel:
 
     def best_arcs(self, lattice: Lattice) -> np.ndarray:
         """The arc at each position on the cheapest path through its stretch."""
+        is_short, stops = lattice.sizes <= _LONGEST_ABREAST, np.cumsum(lattice.sizes)
+        if is_short.all():
+            return self._abreast(lattice)
+        arcs, in_short = np.zeros(len(lattice.costs), np.int8), np.repeat(is_short, lattice.sizes)
+        arcs[in_short] = self._abreast(lattice.only(in_short, lattice.sizes[is_short]))
+        advance = lru_cache(_REMEMBERED_STEPS)(self._advance)
+        for stop, size in zip(stops[~is_short], lattice.sizes[~is_short]):
+            stretch = slice(stop - size, stop)
+            arcs[stretch] = _followed_alone(lattice.only(stretch, np.array([size])), advance)
+        return arcs
+
+    def _advance(self, paths: tuple, position: bytes, is_last: bool) -> tuple[tuple, tuple]:
+        """The paths after one more position, and for each the path and arc that it came by.
+
+        Totals are kept relative to the least, so that in a repetitive stretch the same steps recur.
+        """
+        *arcs, strokes = np.frombuffer(position, np.int16).tolist()
+        symbols, costs, best = arcs[: DRAWING_ARC + 1], arcs[DRAWING_ARC + 1 :], {}
+        for origin, (state, to_skip, total) in enumerate(paths):
+            for arc, cost in enumerate(_ONLY_SKIPPING if to_skip else costs):
+                if cost == CLOSED:
+                    continue
+                reached, spent = state, total + cost
+                if (symbol := symbols[arc]) != NOTHING:
+                    spent += self.costs.item(state * SYMBOLS + symbol)
+                    reached = (state * SYMBOLS + symbol) % STATES if symbol else 0
+                left = strokes if arc == DRAWING_ARC else max(to_skip - 1, 0)
+                node = (0, 0) if is_last else (reached, left)
+                if node not in best or spent < best[node][0]:
+                    best[node] = spent, origin, arc
+        least, nodes = min(best.values())[0], sorted(best)
+        following = tuple((*node, best[node][0] - least) for node in nodes)
+        return following, tuple(best[node][1:] for node in nodes)
+
+    def _abreast(self, lattice: Lattice) -> np.ndarray:
         is_last = np.zeros(len(lattice.costs), bool)
         is_last[np.cumsum(lattice.sizes) - 1] = True
         at = np.cumsum(lattice.sizes) - lattice.sizes
@@ -134,7 +193,7 @@ class CharacterModel:
             to_skip = to_skip.clip(0) * ~is_last[at]
             # Of the paths that meet in one state, only the cheapest goes on.
             node = (at * STATES + state) * _LONGEST_DRAWING + to_skip
-            order = np.argsort(node << 18 | total, kind="stable")
+            order = np.argsort(node << _TOTAL_BITS | total, kind="stable")
             best = order[np.diff(node[order], prepend=-1) > 0]
             steps.append((at[best], arc[best], origin[best]))
             origin = np.flatnonzero(~is_last[at[best]])
@@ -157,10 +216,11 @@ def fit_character_model(docs: DataFrame) -> CharacterModel:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(STATES * SYMBOLS, np.int64)
         for _, texts in chunks(batches):
-            grams = symbols = classify_codes(code_points(texts)[0], _symbol, np.int32)
-            for _ in range(3):
-                grams = np.roll(grams * (symbols > 0), 1) * SYMBOLS + symbols
-            counts += np.bincount(grams, minlength=len(counts))
+            for _, block in in_blocks(texts, SAFE_CUT):
+                grams = symbols = classify_codes(code_points(block)[0], _symbol, np.int32)
+                for _ in range(3):
+                    grams = np.roll(grams * (symbols > 0), 1) * SYMBOLS + symbols
+                counts += np.bincount(grams, minlength=len(counts))
         yield pa.record_batch({"gram": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     partial_counts = docs.select("text").mapInArrow(count, "gram BIGINT, count BIGINT")
@@ -200,20 +260,43 @@ def build_lattice(codes: np.ndarray) -> tuple[np.ndarray, Lattice]:
     worded = sums_of(is_letter[ranges(starts, sizes)], sizes) > 0
     starts, sizes = starts[worded], sizes[worded]
     at = ranges(starts, sizes)
-    cuts = np.flatnonzero((at - np.repeat(starts, sizes)) % _LONGEST_STRETCH == 0)
 
     readings = [_symbol, lambda c: _resembled(c, 0), lambda c: _resembled(c, 1), lambda _: NOTHING]
     own = [classify_codes(codes[at], reading, np.int8) for reading in readings]
     symbols = np.column_stack([*own, drawn[at]])
     costs = np.where(symbols > 0, np.int16(LOOK_ALIKE_COST), np.int16(CLOSED))
-    costs[:, 0] = 0
+    costs[:, 0] = np.int16(SIGN_IN_WORD_COST) * _signs_in_words(codes[at], kinds[at], spacing[at])
     stretched = repeated & (np.roll(repeated, 1) | np.roll(repeated, -1))
     costs[:, SKIPPING_ARC] = np.select(
         [stretched[at], repeated[at], inserted[at]],
         [STRETCHING_COST, DOUBLING_COST, SEPARATOR_COST],
         CLOSED,
     )
-    return at, Lattice(symbols, costs, strokes[at], np.diff(cuts, append=len(at)))
+    return at, Lattice(symbols, costs, strokes[at], sizes)
+
+
+def _followed_alone(stretch: Lattice, advance: Callable) -> np.ndarray:
+    """The arcs of the cheapest path through one stretch of any length."""
+    size, paths, trail, known = len(stretch.costs), ((0, 0, 0),), [], {}
+    for first in range(0, size, _POSITIONS_AT_ONCE):
+        some = slice(first, first + _POSITIONS_AT_ONCE)
+        rows = np.column_stack([column[some] for column in stretch[:3]]).astype(np.int16)
+        for at, position in enumerate(rows.view(f"V{rows[0].nbytes}").ravel().tolist(), first + 1):
+            paths, sources = advance(paths, position, at == size)
+            trail.append(known.setdefault(sources, sources))
+    arcs, path = bytearray(size), 0
+    for at in reversed(range(size)):
+        path, arcs[at] = trail[at][path]
+    return np.frombuffer(arcs, np.int8)
+
+
+def _signs_in_words(codes: np.ndarray, kinds: np.ndarray, spacing: np.ndarray) -> np.ndarray:
+    """Marks on the runs of ``SIGNS_RARE_IN_WORDS`` that touch a letter, or are spaced from one."""
+    is_sign = classify_codes(codes, SIGNS_RARE_IN_WORDS.__contains__, bool)
+    starts, stops = np.flatnonzero(np.diff(is_sign | spacing, prepend=False)).reshape(-1, 2).T
+    touching = (kinds[starts - 1] >= _LETTER) | (kinds[stops] >= _LETTER)
+    is_sign[ranges(starts[~touching], (stops - starts)[~touching])] = False
+    return is_sign
 
 
 def _spacing(codes: np.ndarray, kinds: np.ndarray) -> np.ndarray:

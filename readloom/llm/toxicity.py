@@ -19,16 +19,18 @@ from pyspark.sql import functions as F
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import spread, top_k
 from readloom.llm.arrays import (
-    Words,
+    add_tallies,
     chunks,
     classify_codes,
     code_points,
+    in_blocks,
+    rewritten,
     split_words,
     struct,
     text_function,
     texts_of,
 )
-from readloom.llm.deobfuscation import CharacterModel
+from readloom.llm.deobfuscation import SAFE_CUT, CharacterModel
 from readloom.llm.model_files import load_arrays, save_arrays
 from readloom.sources.scratch import pin_measured
 
@@ -68,7 +70,7 @@ class ToxicityModel:
         return text_function(self._scores, "double")(text)
 
     def _scores(self, texts: pa.Array) -> pa.Array:
-        rows, features, values = _features(split_words(_plain(self.characters, texts)), self.cues)
+        rows, features, values = _features(_plain(self.characters, texts), self.cues)
         hazard = self.leak + np.bincount(rows, self.weights[features] * values, len(texts))
         return pa.array(-np.expm1(-hazard))
 
@@ -108,7 +110,7 @@ def fit_toxicity_model(
     cues = _telling_cues(examples, base_rate)
 
     def describe(texts: pa.Array) -> pa.Array:
-        rows, found, values = _features(split_words(texts), cues)
+        rows, found, values = _features(texts, cues)
         bounds = rows.searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, struct(id=found.astype(np.int32), value=values))
 
@@ -123,9 +125,15 @@ def fit_toxicity_model(
 
 def _plain(characters: CharacterModel, texts: pa.Array) -> pa.Array:
     """The restored texts in lower case, with a space for everything but letters."""
-    codes, lengths = characters.restore_codes(*code_points(texts))
-    small = classify_codes(codes, lambda c: ord(c.lower()[0] if c.isalpha() else " "), np.uint32)
-    return texts_of(small, lengths)
+
+    def small(character: str) -> int:
+        return ord(character.lower()[0] if character.isalpha() else " ")
+
+    def plain(block: pa.Array) -> pa.Array:
+        codes, lengths = characters.restore_codes(*code_points(block))
+        return texts_of(classify_codes(codes, small, np.uint32), lengths)
+
+    return rewritten(texts, plain, SAFE_CUT)
 
 
 def _cues_of(spellings: pa.Array) -> Iterator[pa.Array]:
@@ -138,17 +146,24 @@ def _cues_of(spellings: pa.Array) -> Iterator[pa.Array]:
     yield pc.if_else(pc.greater(lengths, _CUE_LENGTHS[-1]), whole, None)
 
 
-def _features(words: Words, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _features(texts: pa.Array, known: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Ascending texts, features and values. Cue c has its count as 2c and density as 2c + 1."""
-    by_length = _cues_of(words.spellings)
-    places = np.array([pc.index_in(cues, known).fill_null(-1) for cues in by_length])
-    telling = (places >= 0).any(axis=0)[words.ids]
-    found = places[:, words.ids[telling]]
-    pairs, counts = np.unique((words.owners[telling] << 32 | found)[found >= 0], return_counts=True)
+    n_words = np.zeros(len(texts), np.int64)
+
+    def tally(first: int, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        words = split_words(block)
+        n_words[first : first + len(block)] += words.counts
+        by_length = _cues_of(words.spellings)
+        places = np.array([pc.index_in(cues, known).fill_null(-1) for cues in by_length])
+        telling = (places >= 0).any(axis=0)[words.ids]
+        found, holders = places[:, words.ids[telling]], first + words.owners[telling]
+        return np.unique((holders << 32 | found)[found >= 0], return_counts=True)
+
+    pairs, counts = add_tallies(tally(*block) for block in in_blocks(texts, SAFE_CUT))
     rows, cues = pairs >> 32, pairs & 0xFFFFFFFF
     features = np.column_stack([2 * cues, 2 * cues + 1])
     # A lone occurrence has no density, or any word would be dense in a very short text.
-    values = np.log1p(np.column_stack([counts, 100 * (counts - 1) / words.counts[rows]]))
+    values = np.log1p(np.column_stack([counts, 100 * (counts - 1) / n_words[rows]]))
     return np.repeat(rows, 2), features.ravel(), values.ravel().astype(np.float32)
 
 

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
 import random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from readloom.llm import jobs
-from readloom.llm.arrays import code_points, texts_of
+from readloom.llm import arrays, deobfuscation, jobs
+from readloom.llm.arrays import code_points, rewritten, texts_of
 from readloom.llm.deobfuscation import (
     CLOSED,
     DRAWING_ARC,
     NOTHING,
+    SAFE_CUT,
     SKIPPING_ARC,
     STATES,
     SYMBOLS,
+    CharacterModel,
     build_lattice,
     fit_character_model,
 )
@@ -53,6 +56,8 @@ def restored(model, *texts):
     ("disguised", "meant"),
     [
         ("an 1d10t", "an idiot"),
+        ("1d107 57up1d", "idiot stupid"),
+        ("idi07, 7r4$h", "idiot, trash"),
         ("$tup!d, l0s3r!", "stupid, loser!"),
         ("ther i d i o t on", "ther idiot on"),
         ("t.r.a.s.h.", "trash."),
@@ -75,6 +80,7 @@ def test_disguises_are_undone(model, disguised, meant):
 
 def test_plain_text_numbers_and_punctuation_stay(model):
     texts = [prose(5, 400), "Ther 2024, 3.5% (on)!", "😀  \n\tthe", "on-ther ther!!"]
+    texts += ["ther-12 on,2024 $5 10 55"]
     texts += ["ther() [] |> on", "x² ½ ㉑，"]
     assert restored(model, *texts) == texts
 
@@ -115,6 +121,73 @@ def test_viterbi_finds_the_cheapest_of_all_paths(model):
         assert cost(positions, found[positions]) == min(cost(positions, path) for path in paths)
 
 
+def test_a_word_is_restored_at_every_offset_of_a_long_stretch(model):
+    texts = ["=" * offset + "1d10t" for offset in range(600)]
+    assert restored(model, *texts) == [text.replace("1d10t", "idiot") for text in texts]
+    assert restored(model, "l" + "o" * 100_000 + "53r") == ["loser"]
+
+
+def test_long_stretches_get_the_cheapest_path_of_an_uncut_search(model, monkeypatch):
+    dice, costs = random.Random(4), model.characters.costs.tolist()
+    signs = [*"iidoot10!.-5", "()", "|)", "|_|"]
+    text = "\n".join("".join(dice.choices(signs, k=length)) for length in range(5, 900, 30))
+    _, lattice = build_lattice(code_points(pa.array([text]))[0])
+    found = model.characters.best_arcs(lattice)
+
+    def least_cost(is_allowed):
+        totals = {(0, 0): 0}
+        for at, (symbols, prices) in enumerate(zip(lattice.symbols.tolist(), lattice.costs.tolist())):
+            earlier, totals = totals, {}
+            for (state, to_skip), total in earlier.items():
+                for arc, price in [(SKIPPING_ARC, 0)] if to_skip else enumerate(prices):
+                    if price == CLOSED or not is_allowed(at, arc):
+                        continue
+                    gram, after = state * SYMBOLS + symbols[arc], state
+                    if symbols[arc] != NOTHING:
+                        price, after = price + costs[gram], gram % STATES * (symbols[arc] > 0)
+                    node = after, lattice.strokes[at] if arc == DRAWING_ARC else max(to_skip - 1, 0)
+                    totals[node] = min(total + price, totals.get(node, math.inf))
+        return min(totals.values())
+
+    assert max(lattice.sizes) > 900
+    assert least_cost(lambda at, arc: found[at] == arc) == least_cost(lambda *_: True)
+    monkeypatch.setattr(deobfuscation, "_LONGEST_ABREAST", 0)
+    assert (model.characters.best_arcs(lattice) == found).all()
+
+
+@pytest.mark.parametrize("padding", [0, 1000])
+def test_a_tie_goes_to_the_letter_that_comes_first(padding):
+    indifferent = CharacterModel(np.zeros(STATES * SYMBOLS, np.int16))
+    codes, lengths = indifferent.restore_codes(*code_points(pa.array(["=" * padding + "x1y6"])))
+    assert texts_of(codes, lengths)[0].as_py() == "=" * padding + "xiyb"
+
+
+def test_a_text_is_restored_and_scored_alike_in_blocks(model, monkeypatch):
+    dice = random.Random(5)
+    parts = ["l o s e r", "1d10t", "a", "t.r.a.s.h", "\n", "①①", "漢字。", *prose(1, 9).split()]
+    texts = pa.array(["", "loser", " ".join(dice.choices(parts, k=3000)), "on"])
+    whole = restored(model, *texts.to_pylist()), model._scores(texts)
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 20)
+    pieces = rewritten(texts, lambda some: pa.array(restored(model, *some.to_pylist())), SAFE_CUT)
+    assert (pieces.to_pylist(), model._scores(texts)) == whole
+
+
+@pytest.mark.side_by_side
+def test_scores_match_a_plain_count_of_cues(spark, model):
+    def score(text):
+        plain = "".join(c if c.isalpha() else " " for c in restored(model, text)[0].lower())
+        hazard, words = model.leak, plain.split()
+        for cue, weights in zip(model.cues.to_pylist(), model.weights.reshape(-1, 2)):
+            if count := sum(f"{word} ".startswith(cue) for word in words):
+                hazard += weights @ np.log1p([count, 100 * (count - 1) / len(words)])
+        return 1 - math.exp(-hazard)
+
+    texts = ["", "idiotic", "tra", "Loser, loser!", "stu stu stu", f"1d10t {prose(1, 99)} los"]
+    texts += [text for _, text, _ in labelled_rows()[:20]]
+    found = rows_of(documents(spark, enumerate(texts)).select("doc_id", model.score("text")))
+    assert [value for _, value in found] == pytest.approx(list(map(score, texts)), rel=1e-5)
+
+
 @pytest.mark.side_by_side
 def test_disguised_insults_count_anywhere_and_odd_rows_are_harmless(spark, model):
     long_text = dict(odd_rows())[906]
