@@ -11,6 +11,7 @@ rejection rule are taken over all labelled texts.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
 from functools import partial
@@ -23,7 +24,16 @@ from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import spread, top_k
-from readloom.llm.arrays import chunks, classify_codes, code_points, struct, sums_of, text_function
+from readloom.llm.arrays import (
+    add_tallies,
+    chunks,
+    classify_codes,
+    code_points,
+    in_blocks,
+    struct,
+    sums_of,
+    text_function,
+)
 from readloom.llm.model_files import load_arrays, save_arrays
 
 UNDETERMINED = "und"
@@ -35,6 +45,7 @@ _FEATURES = 1 << FEATURE_BITS
 _MULTIPLIERS = (0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D)
 _SIZE_CLASSES = 33
 _CLUSTERING_STEPS = 6
+_NO_LETTER = re.compile(r"[\W\d_]")
 _NEAREST = "centroid INT, similarity DOUBLE, size_class INT"
 
 
@@ -145,20 +156,29 @@ def ngram_counts(texts: pa.Array) -> tuple[Vectors, np.ndarray]:
 
     Any other character is a word's edge, which an n-gram may include.
     """
-    codes, lengths = code_points(texts)
-    symbols = classify_codes(codes, lambda c: ord(c.lower()[0]) if c.isalpha() else 0, np.uint32)
     key_type = np.uint32 if len(texts) < 1 << (32 - FEATURE_BITS) else np.uint64
     row_keys = np.arange(len(texts), dtype=key_type) << FEATURE_BITS
-    rows, hashes, keys = np.repeat(row_keys, lengths), np.zeros(len(symbols), np.uint32), []
-    is_letter = symbols > 0
-    for multiplier in _MULTIPLIERS:
-        # An edge cuts off what came before it, so no n-gram spans two words or two texts.
-        hashes = (np.roll(hashes * is_letter, 1) + symbols) * np.uint32(multiplier)
-        keys.append((rows | hashes >> (32 - FEATURE_BITS))[hashes > 0])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
+    letters = np.zeros(len(texts), np.int64)
+
+    def symbol(character: str) -> int:
+        return ord(character.lower()[0]) if character.isalpha() else 0
+
+    def tally(first: int, block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        codes, lengths = code_points(block)
+        symbols, own = classify_codes(codes, symbol, np.uint32), slice(first, first + len(block))
+        rows, hashes, keys = np.repeat(row_keys[own], lengths), np.zeros(len(codes), np.uint32), []
+        is_letter = symbols > 0
+        letters[own] += sums_of(is_letter, lengths)
+        for multiplier in _MULTIPLIERS:
+            # An edge cuts off what came before it, so no n-gram spans two words or two texts.
+            hashes = (np.roll(hashes * is_letter, 1) + symbols) * np.uint32(multiplier)
+            keys.append((rows | hashes >> (32 - FEATURE_BITS))[hashes > 0])
+        return np.unique(np.concatenate(keys), return_counts=True)
+
+    keys, counts = add_tallies(tally(*block) for block in in_blocks(texts, _NO_LETTER))
     sizes = np.diff(keys.searchsorted(row_keys), append=len(keys))
     features = (keys & (_FEATURES - 1)).astype(np.intp)
-    return Vectors(sizes, features, counts.astype(np.float32)), sums_of(is_letter, lengths)
+    return Vectors(sizes, features, counts.astype(np.float32)), letters
 
 
 def tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[Vectors, np.ndarray]:

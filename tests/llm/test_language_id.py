@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import math
+from collections import Counter, defaultdict
+from statistics import median
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from readloom.llm import jobs, language_id
+from readloom.llm import arrays, jobs, language_id
 from readloom.llm.language_id import fit_language_model, ngram_counts, spherical_kmeans, tf_idf
 from tests.llm.corpus import SYLLABLES, documents, odd_rows, prose, stored_rows
 from tests.support import rows_of
@@ -37,6 +41,65 @@ def test_counts_are_those_of_plain_substrings():
     assert (vectors.sizes.tolist(), letters.tolist()) == ([11, 0, 0], [6, 0, 0])
 
 
+def test_a_long_text_is_counted_alike_in_blocks(monkeypatch):
+    texts = pa.array(["ther", prose(1, 900, "bb") + "x" * 99, "", "漢字。9" * 80, "on"])
+    whole = ngram_counts(texts)
+    monkeypatch.setattr(arrays, "CHUNK_BYTES", 30)
+    np.testing.assert_equal(ngram_counts(texts), whole)
+
+
+def plain_features(text):
+    """The hashed n-grams that end at each letter and each word's end."""
+    found = Counter()
+    for word in "".join(c if c.isalpha() else " " for c in text.lower()).split():
+        codes = [0, 0, *map(ord, word), 0]
+        for stop, length in ((s, n) for s in range(3, len(codes) + 1) for n in (1, 2, 3)):
+            value = 0
+            for code, factor in zip(codes[stop - length : stop], language_id._MULTIPLIERS):
+                value = (value + code) * factor % 2**32
+            found.update([value >> 16] * (value > 0))
+    return found
+
+
+@pytest.mark.side_by_side
+def test_weights_cosines_and_rejections_match_plain_python(spark):
+    rows = [(n, prose(n, 3 + n, name), name) for n, name in enumerate(list(SYLLABLES) * 20)]
+    fitted = fit_language_model(documents(spark, rows), centroids_per_language=1, margin=0.2)
+    holders = Counter(feature for _, text, _ in rows for feature in plain_features(text))
+
+    def unit(weights):
+        return Counter({f: weight / math.hypot(*weights.values()) for f, weight in weights.items()})
+
+    def vector(text):
+        counts = plain_features(text)
+        idf = {f: 1 + math.log((1 + len(rows)) / (1 + holders[f])) for f in counts}
+        return unit({f: (1 + math.log(count)) * idf[f] for f, count in counts.items()})
+
+    centroids = {
+        name: unit(sum((vector(text) for _, text, own in rows if own == name), Counter()))
+        for name in SYLLABLES
+    }
+
+    def nearest(text):
+        own = vector(text)
+        cosine, name = max((sum(c[f] * own[f] for f in own), n) for n, c in centroids.items())
+        return name, cosine, sum(map(str.isalpha, text)).bit_length()
+
+    distances = defaultdict(lambda: defaultdict(list))
+    for _, text, own in rows:
+        name, cosine, size = nearest(text)
+        distances[own][size] += [round(1 - cosine, 3)] * (name == own)
+    texts = [f"{prose(n, 3 * n, name)} {'xyzzy wax kwy ' * (n % 9)}" for n, _, name in rows[1:]]
+    texts += [f"{prose(n, 20, 'aa')} {prose(n, n, 'bb')} {prose(n, n, 'cc')}" for n in range(20)]
+    expected = []
+    for name, cosine, size in map(nearest, texts):
+        sizes = sorted(distances[name])
+        typical = np.interp(size, sizes, [median(distances[name][s]) for s in sizes])
+        expected.append((name, pytest.approx(cosine, abs=1e-5), 1 - cosine > 0.8 * typical + 0.2))
+    assert identified(spark, fitted, texts) == expected
+    assert {rejected for *_, rejected in expected} == {False, True}
+
+
 def test_clustering_separates_two_scripts():
     texts = [prose(n, 50) for n in range(30)]
     texts += [text.translate(OTHER_SCRIPT) for text in texts[:9]]
