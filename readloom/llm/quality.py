@@ -30,7 +30,7 @@ from readloom.llm.arrays import (
     sums_of,
     text_function,
 )
-from readloom.llm.frames import pin_for_join
+from readloom.llm.frames import in_fold, pin_for_join
 from readloom.sources.scratch import pin, pin_measured
 
 SYMBOLS = "#*$%&|<>"
@@ -39,6 +39,9 @@ MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 MAX_TOLERANCE = 100
 
+# The labelled documents that help to say what is typical, and are therefore not held out.
+REFERENCE_FOLD = (8, 0)
+
 COUNTS = [
     "n_words",
     "word_chars",
@@ -96,14 +99,16 @@ def judge_quality(
     A text fails the base rules if it is too short or too repetitive, as null and empty ones do. Any
     other is kept unless its ``excess``, in steps of its worst rule, passes its stratum's tolerance.
 
-    ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1, and marks the holdout, which should be
-    a random sample. What is typical is the median of all other documents. Null labels and ids count
-    as unlabelled. A repeated id is one observation, good if any label says so and as bad as its
-    worst text. Null is a stratum like any other. One with no unlabelled document, or too few labels
-    for a guarantee, has a null tolerance and only the base rules. No rows give no rows.
+    ``labels`` has a ``doc_id`` and a ``quality`` of 0 or 1, and should be a random sample. The
+    labelled documents outside the ``REFERENCE_FOLD`` are the holdout, and what is typical is the
+    median of all others, so a fully labelled corpus works too. Null labels and ids count as
+    unlabelled. A repeated id is one observation, good if any label says so and as bad as its worst
+    text. Null is a stratum like any other. One with too few labels for a guarantee has a null
+    tolerance and only the base rules. No rows give no rows.
     """
     stratum = F.struct(*strata) if strata else F.lit(0)
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
+    labels = labels.filter(~in_fold(*REFERENCE_FOLD))
     verdicts = labels.groupBy("doc_id").agg(F.max(F.col("quality").cast("boolean")).alias("good"))
     counted = (
         docs.select("doc_id", stratum.alias("stratum"), text_counts("text").alias("counts"))

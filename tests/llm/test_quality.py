@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import random
+import zlib
 from collections import Counter
 from fractions import Fraction
-from math import comb
+from math import ceil, comb, floor
+from statistics import median
 
 import numpy as np
 import pytest
@@ -101,6 +103,45 @@ def test_without_labels_only_the_base_rules_apply(spark, rows):
     assert rows_of(found.select("kept", "tolerance")) == [(True, None)] * len(rows)
 
 
+def plain_verdicts(rows, labels):
+    """Whether each row of (doc_id, text, lang) is kept, with exact fractions for the tests."""
+    steps = {}
+    for doc_id, text, _ in rows:
+        words, chars, symbols, dup_lines, repeats, lines, capitals = plain_counts(text)
+        if words >= 10 and 5 * repeats <= words:
+            ratios = [symbols / chars / 0.005, capitals / chars / 0.02, dup_lines / lines / 0.04]
+            ratios += [repeats / words / 0.02, chars / words / 0.5, chars / words / -0.2]
+            steps[doc_id] = np.minimum(list(map(ceil, ratios)), 1000)
+    held_out = {n for n in labels if zlib.crc32(str(n).encode()) % 8}
+    strata = {lang for doc_id, _, lang in rows if doc_id in held_out and doc_id in steps}
+    kept = {doc_id: doc_id in steps for doc_id, *_ in rows}
+    for stratum in strata:
+        own = {doc_id for doc_id, _, lang in rows if lang == stratum and doc_id in steps}
+        typical = [floor(median(values)) for values in zip(*map(steps.get, own - held_out))]
+        excess = {doc_id: max(steps[doc_id] - typical) for doc_id in own}
+        good, bad = ([excess[n] for n in own & held_out if labels[n] == kind] for kind in (1, 0))
+        certified, n = [], len(good)
+        for tolerance in range(100, 0, -1):
+            wrong, right = (sum(e > tolerance for e in kind) for kind in (good, bad))
+            chance = Fraction(sum(comb(n, k) * 19 ** (n - k) for k in range(wrong + 1)), 20**n)
+            if chance > Fraction(1, 20 * len(strata)):
+                break
+            certified.append((right - wrong, tolerance))
+        kept |= {doc_id: excess[doc_id] <= max(certified)[1] for doc_id in own if certified}
+    return kept
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("only_labelled", [False, True])
+def test_verdicts_match_plain_python_even_if_all_is_labelled(spark, medium_data, only_labelled):
+    labels = dict(stored_rows(medium_data, "labels", "doc_id", "quality"))
+    rows = stored_rows(medium_data, "documents", "doc_id", "text", "lang")
+    rows = [row for row in rows if row[0] in labels or not only_labelled]
+    found = judge_quality(documents(spark, rows), label_frame(spark, labels.items())).collect()
+    assert {row.doc_id: row.kept for row in found} == plain_verdicts(rows, labels)
+    assert any(not row.kept and not row.base_failed for row in found)
+
+
 @pytest.mark.side_by_side
 def test_the_sample_corpus_loses_junk_and_keeps_the_good(spark, medium_data):
     truth = dict(stored_rows(medium_data, "labels", "doc_id", "quality"))
