@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Callable
 from pathlib import Path
@@ -100,11 +101,12 @@ class Encoder:
         cuts = np.zeros(len(data) + 1, bool)
         if self._by_word:
             cuts[: len(data)] = _word_starts(data, bounds)
-            # An added token is matched before words are split, so its text stays whole.
+            # An added token is matched before words are split, so it keeps its neighbouring bytes.
             for token in self._tokenizer.get_added_tokens_decoder().values():
-                holders = pc.match_substring_regex(texts, rf"\Q{token.content}\E")
-                for row in pc.indices_nonzero(holders).to_pylist():
-                    cuts[bounds[row] : bounds[row + 1]] = False
+                pattern, start = re.compile(re.escape(token.content.encode())), 0
+                while found := pattern.search(data, start):
+                    cuts[max(found.start() - 1, 0) : found.end() + 1] = False
+                    start = found.start() + 1
         cuts[bounds] = True
         cuts = np.flatnonzero(cuts)
         parts = cut_bytes(data, cuts, pa.string()).dictionary_encode()
@@ -143,6 +145,8 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Ca
     The file is read where the application starts. It defaults to ``DEFAULT_TOKENIZER`` in the
     folder that the environment variable ``TOKENIZER_DIR`` names.
     """
+    if not tokenizer_path and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a tokenizer_path, or a TOKENIZER_DIR that holds {DEFAULT_TOKENIZER}")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     shared = spark.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
 
@@ -167,7 +171,7 @@ def ids_crc32(id_lists: Column | str) -> Column:
 
 
 def _splits_at_words(tokenizer: Tokenizer) -> bool:
-    splitter = tokenizer.pre_tokenizer
+    splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
     return (
         isinstance(splitter, ByteLevel)
         and splitter.use_regex
@@ -176,7 +180,7 @@ def _splits_at_words(tokenizer: Tokenizer) -> bool:
         and isinstance(tokenizer.model, BPE)
         and not tokenizer.model.dropout
         and tokenizer.token_to_id(_SPACE) is not None
-        and not any(" " in token.content for token in tokenizer.get_added_tokens_decoder().values())
+        and not any(" " in token.content or token.rstrip for token in added)
     )
 
 

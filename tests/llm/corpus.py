@@ -13,6 +13,7 @@ from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -80,6 +81,8 @@ def words_of(text: str | None) -> list[str]:
 
 
 def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    if "TOKENIZER_DIR" not in os.environ:
+        pytest.exit(f"set TOKENIZER_DIR to the folder that holds {name}", returncode=4)
     return str(Path(os.environ["TOKENIZER_DIR"], name))
 
 

@@ -47,6 +47,25 @@ def test_the_encoder_agrees_with_the_library_on_whole_texts(name, monkeypatch):
     compare()
 
 
+def test_a_special_token_does_not_send_a_whole_text_to_the_library(monkeypatch):
+    encoder, sizes = Encoder(Path(tokenizer_path()).read_text(encoding="utf-8")), []
+    text, encode = f"{prose(1, 9000)}  <|endoftext|>\n\n{prose(2, 9000)}", encoder._from_library
+
+    def measuring(texts):
+        sizes.extend(map(len, texts.to_pylist()))
+        return encode(texts)
+
+    monkeypatch.setattr(encoder, "_from_library", measuring)
+    assert encoder.encode(pa.array([text]), 7).to_pylist() == [[*plain_ids(text), 7]]
+    assert max(sizes) < 1000
+
+
+def test_a_missing_tokenizer_folder_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="tokenizer_path"):
+        tokenizing.shared_encoder(spark)
+
+
 # Not side by side: Parquet's writers in one JVM share their choice of encodings.
 @pytest.mark.parametrize(
     ("encoding", "stored_as"), [("dictionary", "RLE_DICTIONARY"), ("delta", "DELTA_BINARY_PACKED")]
