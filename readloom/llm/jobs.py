@@ -27,7 +27,7 @@ from readloom.llm.line_dedup import cut_lines, repeated_lines
 from readloom.llm.minhash import minhash_groups
 from readloom.llm.packing import cut_pieces, pack_pieces
 from readloom.llm.quality import judge_quality
-from readloom.llm.reply_trees import best_paths, linear_threads
+from readloom.llm.reply_trees import linear_paths
 from readloom.llm.simhash import simhash_groups
 from readloom.llm.token_files import read_token_files, write_token_files
 from readloom.llm.tokenizing import ids_crc32
@@ -61,7 +61,7 @@ def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     alone the texts of a conversation of several parts meet in one task.
     """
     formatted = F.col("formatted")
-    read_back = format_conversations(best_paths(linear_threads(turns)), turns_per_part).select(
+    read_back = format_conversations(linear_paths(turns), turns_per_part).select(
         F.col("tree_id").alias("conv_id"),
         "part",
         parse_turns(formatted).alias("turns"),
@@ -85,6 +85,11 @@ def conversation_digests(turns: DataFrame, turns_per_part: int = TURNS_PER_PART)
     )
 
 
+def chat_formatting(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``conversation_digests`` of the folder's ``conversations``."""
+    return conversation_digests(read_table(spark, data_dir, "conversations"))
+
+
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's nearest language, its cosine to it, and whether that is too far to trust."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*LANGUAGE_FOLD)

@@ -7,39 +7,49 @@ tree of depth d takes log2(d) passes, and no row ever holds a whole path or tree
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.algorithms.numbering import number_rows
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach, top_k
-from readloom.sources.scratch import pin, pin_measured
+from readloom.sources.scratch import pin, pin_counted, pin_measured
 
 
-def linear_threads(turns: DataFrame) -> DataFrame:
-    """Rows of ``conv_id``, ``turn``, ``role`` and ``text`` as messages that each answer the last.
+def linear_paths(turns: DataFrame) -> DataFrame:
+    """The ``best_paths`` of rows of ``conv_id``, ``turn``, ``role`` and ``text`` that form chains.
 
-    Every row becomes a message, repeated ones included. Null turns come last, and rows of the
-    same turn are ordered by role and text. A null ``conv_id`` is a conversation like any other.
-    Only ids and turn numbers are sorted, in even slices, so no task gets a whole long conversation.
+    Every row answers the one before it, repeated ones included. Null turns come last, and rows of
+    the same turn are ordered by role and text. A null ``conv_id`` is a conversation like any other.
+
+    Rows are numbered in even slices and searched with only a pointer for their text, which is joined
+    in once at the end. Only the rows that share a turn carry their texts, which order them.
     """
     slot = ["tree", "slot"]
     keyed = turns.select(
         F.struct("conv_id").alias("tree"), F.struct("turn").alias("slot"), "role", "text"
     )
-    numbered = number_rows(keyed.select(*slot), "tree", [F.asc_nulls_last("slot.turn")], "number")
-    starts = numbered.groupBy(*slot).agg((F.min("number") - 1).alias("before"))
-    within_turn = Window.partitionBy(*slot).orderBy(*map(F.asc_nulls_last, ("role", "text")))
-    number = F.col("before") + F.row_number().over(within_turn)
-    messages = keyed.join(starts.hint("shuffle_hash"), slot).select(
+    shared, n_shared = pin_counted(keyed.groupBy(*slot).count().filter(F.col("count") > 1))
+    rows = keyed.withColumns({"text": F.lit(None).cast("string"), "copy": F.lit(None).cast("long")})
+    if n_shared:
+        tied = keyed.join(shared, slot, "left_semi")
+        tied = pin(tied.withColumn("copy", F.monotonically_increasing_id()))
+        rows = rows.join(shared, slot, "left_anti").unionByName(tied)
+    order = [F.asc_nulls_last(name) for name in ("slot.turn", "role", "text", "copy")]
+    messages = number_rows(rows, "tree", order, "message_id").select(
         F.col("tree.conv_id").alias("tree_id"),
-        number.alias("message_id"),
-        F.nullif(number - 1, F.lit(0)).alias("parent_id"),
+        "message_id",
+        F.nullif(F.col("message_id") - 1, F.lit(0)).alias("parent_id"),
         "role",
-        "text",
+        F.struct(*slot, "copy", "text").alias("text"),
         F.lit(0.0).alias("score"),
     )
-    return pin(messages)
+    paths = best_paths(pin(messages))
+    pointing = paths.select(*paths.columns[:-1], "text.*")
+    looked_up = pointing.filter(F.col("copy").isNull()).drop("text").join(keyed.drop("role"), slot)
+    if n_shared:
+        looked_up = looked_up.unionByName(pointing.filter(F.col("copy").isNotNull()))
+    return looked_up.select(*paths.columns)
 
 
 def best_paths(messages: DataFrame, branches: int | None = 1) -> DataFrame:

@@ -8,6 +8,7 @@ from hashlib import sha256
 import pytest
 from pyspark.sql import functions as F
 
+from readloom.llm import jobs, sql
 from readloom.llm.chat_template import (
     CONTROL_STRINGS,
     escape,
@@ -18,7 +19,7 @@ from readloom.llm.chat_template import (
 )
 from readloom.llm.jobs import conversation_digests
 from readloom.llm.reply_trees import best_paths
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_matches_sql, assert_same_rows, frame, rows_of
 
 pytestmark = pytest.mark.side_by_side
 
@@ -132,3 +133,8 @@ def test_odd_conversations_survive_the_round_trip(spark, turns_per_part):
 
 def test_no_turns_give_no_conversations(spark):
     assert rows_of(conversation_digests(frame(spark, TURNS, []))) == []
+
+
+def test_the_job_matches_its_statement(spark, medium_data):
+    found = jobs.chat_formatting(spark, medium_data)
+    assert_matches_sql(found, sql.statement("chat_formatting"), medium_data)
