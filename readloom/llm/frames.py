@@ -16,6 +16,9 @@ BLANKS = " \t\n\x0b\x0c\r"
 # A table is broadcast only if it was measured to hold at most this many small, fixed-size entries.
 MAX_BROADCAST_ENTRIES = 500_000
 
+# A hash table cannot spill, so a task builds one only of at most this many entries.
+MAX_HASHED_ENTRIES = 2_000_000
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet file or folder ``NAME.parquet`` of a data folder."""
@@ -53,6 +56,15 @@ def pin_for_join(frame: DataFrame, entries: Column | None = None) -> DataFrame:
     return F.broadcast(pinned) if (total or 0) <= MAX_BROADCAST_ENTRIES else pinned
 
 
+def hashed_if_small(frame: DataFrame, entries: int) -> DataFrame:
+    """A side of a join, marked to be hashed if its ``entries`` are few enough per partition.
+
+    That spares the sort of a wide other side. Its keys must be spread evenly.
+    """
+    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame.hint("shuffle_hash") if entries <= MAX_HASHED_ENTRIES * partitions else frame
+
+
 def lower_ascii(text: Column) -> Column:
     """A text with A to Z in lower case, and every other character as it is."""
     # The two agree on ASCII, where ``lower`` is many times faster.

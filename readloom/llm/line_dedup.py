@@ -16,10 +16,10 @@ from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach, union_all
-from readloom.llm.frames import BLANKS, keyed_rows, let, lower_ascii, row_key
+from readloom.llm.frames import BLANKS, hashed_if_small, keyed_rows, let, lower_ascii, row_key
 from readloom.session import apply_defaults
 from readloom.sources.files import Folder
-from readloom.sources.scratch import pin, scratch_path
+from readloom.sources.scratch import pin, pin_measured, scratch_path
 
 _HASH_BYTES = 16
 
@@ -160,6 +160,7 @@ def repeated_lines(
 def cut_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Per document: its ``row``, ``n_lines``, the ``n_dropped`` of ``lines``, and ``kept_text``."""
     numbers = lines.groupBy("row_key").agg(F.collect_set("line_no").alias("dropped"))
+    numbers, n_numbers = pin_measured(numbers, F.sum(F.size("dropped")))
     text, dropped = F.col("row.text"), F.col("dropped")
 
     def keep(all_lines: Column) -> Column:
@@ -167,10 +168,9 @@ def cut_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
         return F.array_join(F.transform(kept, lambda number: all_lines[number]), "\n")
 
     untouched = dropped.isNull()
-    # The line numbers are a small part of each partition, and hashing them spares a sort of texts.
     return (
         keyed_rows(docs)
-        .join(numbers.hint("shuffle_hash"), "row_key", "left")
+        .join(hashed_if_small(numbers, n_numbers or 0), "row_key", "left")
         .select(
             "row",
             F.size(_lines(text)).cast("long").alias("n_lines"),

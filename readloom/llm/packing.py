@@ -21,6 +21,7 @@ from readloom.algorithms.numbering import number_rows
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import spread, top_k, union_all
 from readloom.llm.arrays import bounds_of, chunks, owners, ranges
+from readloom.llm.frames import hashed_if_small
 from readloom.llm.genetic_packing import Island
 from readloom.llm.tokenizing import ID_LIST, checksums, shared_encoder
 from readloom.sources.scratch import pin, pin_measured
@@ -107,7 +108,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, evolution: Evolution = Evoluti
     # A full piece is a sequence by itself, and is never shuffled.
     alone = {"sequence_id": n_short + 1 + F.col("id"), "offset": F.lit(0)}
     full = rows.filter(length == capacity).withColumns(alone)
-    placed = union_all([short.join(places.hint("shuffle_hash"), "id"), full])
+    placed = union_all([short.join(hashed_if_small(places, n_short), "id"), full])
     kept = F.col("row").dropFields(*alone).alias("row")
     return placed.select(kept, *alone).select("row.*", *alone)
 

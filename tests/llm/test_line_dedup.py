@@ -5,16 +5,18 @@ from __future__ import annotations
 import random
 import re
 from collections import defaultdict
+from hashlib import sha256
 
 import pyarrow.parquet as pq
 import pytest
 
+from readloom.llm import jobs
 from readloom.llm.line_dedup import LineIndex, dedup_lines, hashed_lines
 from tests.llm.corpus import documents, lower, odd_rows, prose
 from tests.support import assert_same_rows, rows_of, work_done
 
 
-def plainly_deduplicated(rows, min_docs):
+def plainly_kept(rows, min_docs):
     def key(line):
         return lower(line.strip(" \t\n\x0b\x0c\r"))
 
@@ -27,10 +29,25 @@ def plainly_deduplicated(rows, min_docs):
         ids = holders[key(line)]
         return len(key(line)) < 20 or len(ids) < min_docs or doc_id == max(ids)[1]
 
-    return [
-        (doc_id, text and "\n".join(line for line in text.split("\n") if stays(doc_id, line)))
-        for doc_id, text in rows
-    ]
+    return [[line for line in (text or "").split("\n") if stays(n, line)] for n, text in rows]
+
+
+def plainly_deduplicated(rows, min_docs):
+    kept = plainly_kept(rows, min_docs)
+    return [(doc_id, text and "\n".join(lines)) for (doc_id, text), lines in zip(rows, kept)]
+
+
+@pytest.mark.side_by_side
+def test_the_job_counts_lines_as_plain_python_does(spark, tmp_path):
+    dice, lines = random.Random(2), [prose(n, 1 + n % 8) for n in range(60)] + [""]
+    rows = [(n, "\n".join(dice.choices(lines, k=n % 7))) for n in range(60)] + odd_rows()
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = []
+    for (doc_id, text), kept in zip(rows, plainly_kept(rows, 3)):
+        n_lines, digest = (text or "").count("\n") + 1, sha256("\n".join(kept).encode())
+        expected.append((doc_id, n_lines, n_lines - len(kept), digest.hexdigest()))
+    assert sum(row[2] for row in expected) > 20
+    assert_same_rows(rows_of(jobs.line_dedup(spark, str(tmp_path))), expected)
 
 
 @pytest.mark.side_by_side

@@ -7,11 +7,13 @@ from collections import defaultdict
 from itertools import accumulate
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from readloom.llm import jobs
+from readloom.llm import packing as packing_module
 from readloom.llm.genetic_packing import Island
 from readloom.llm.packing import Evolution, assemble_sequences, cut_pieces, pack_pieces
 from tests.llm.corpus import crc32, documents, odd_rows, plain_ids, prose
@@ -101,3 +103,18 @@ def test_no_rows_give_no_rows(spark):
 def test_the_job_wastes_little(spark, medium_data):
     placed = jobs.sequence_packing(spark, medium_data).collect()
     assert sequences_of(placed, 1024) < 1.01 * sum(row.length for row in placed) / 1024
+
+
+@pytest.mark.parametrize(("island", "neighbour"), [(0, 1), (2, 0)])
+def test_an_islands_best_packing_migrates_and_is_taken_up(island, neighbour):
+    lengths, evolution = [2, 3, 4, 6, 7, 8], Evolution(islands=3, population=2, children=0)
+    best, poor = [0, 1, 2, 2, 1, 0], [0, 1, 2, 3, 4, 5]
+
+    def epoch(number, packings):
+        rows = [dict(pool=0, island=number, lengths=lengths, packing=own) for own in packings]
+        return packing_module._epoch(1, 10, evolution)(pa.Table.from_pylist(rows)).to_pylist()
+
+    (migrant,) = [row for row in epoch(island, [poor, best]) if row["island"] != island]
+    assert (migrant["island"], migrant["packing"]) == (neighbour, best)
+    assert min(row["bins"] for row in epoch(neighbour, [poor])) == 6
+    assert min(row["bins"] for row in epoch(neighbour, [poor, migrant["packing"]])) == 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
@@ -53,6 +55,35 @@ def test_each_stage_removes_its_own_cases_and_no_others(spark, tmp_path):
     assert sorted(piece.token_ids for piece in pieces) == expected
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("name", "gone"),
+    [
+        ("language_id", [None, 901, 902, 903, 904, 905]),
+        ("line_dedup", []),
+        ("simhash_near_dedup", [901, 902, 903, 907]),
+        ("benchmark_decontamination", [907, 907]),
+    ],
+)
+def test_each_filtering_stage_takes_odd_rows_by_itself(spark, tmp_path, name, gone):
+    rows = [(n, prose(n, 1 + 4 * n), "aa") for n in range(40)] + odd_rows()
+    data = write_corpus(tmp_path, rows, [(1, prose(907, 40)), (2, None), (3, "")])
+    docs, stage = spark.read.parquet(f"{data}/documents.parquet"), dict(STAGES)[name]
+    kept = stage(spark, docs, data)
+    before, after = Counter(rows_of(docs.select("doc_id", "text"))), rows_of(kept)
+    assert kept.dtypes == docs.dtypes and len(after) == len(rows) - len(gone)
+    assert [doc_id for doc_id, _ in (before - Counter(row[:2] for row in after)).elements()] == gone
+    assert rows_of(stage(spark, docs.filter("doc_id = 12345"), data)) == []
+
+
+@pytest.mark.side_by_side
+def test_the_packing_stage_takes_odd_rows_by_itself(spark):
+    pieces = STAGES[-1][1](spark, documents(spark, odd_rows()), "").collect()
+    packed = Counter((piece.doc_id, token) for piece in pieces for token in piece.token_ids)
+    assert packed == Counter((n, token) for n, text in odd_rows() for token in [*plain_ids(text), 2])
+    assert max(piece.offset + piece.length for piece in pieces) == 1024
+
+
 @pytest.mark.side_by_side
 def test_without_any_label_all_texts_with_a_letter_stay(spark):
     docs = documents(spark, [(1, "é"), (2, "42"), (3, None)])
