@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All but
-the last return the documents' own columns, extra ones included. Null and empty texts, null and
-repeated ids, and empty tables are treated as each operator's docstring says.
+the last return the documents' own columns, extra ones included, whatever their names. Every stage
+reads a text whole, however long, and gives no rows for no rows.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from readloom.sources.scratch import scratch_path, scratch_scope
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the texts that have no letter or lie far from every language that ``lang`` teaches.
 
-    If no document teaches any, there is nothing to be far from, and all with a letter stay.
+    Null and empty texts have no letter. A null ``lang`` teaches nothing, and if no document teaches
+    any, all with a letter stay. Each row is judged by its text alone, also where ids are null or
+    rows repeat. Between equally near languages, the first in the alphabet decides.
     """
     apply_defaults(spark)
     model = fit_language_model(docs.filter(~in_fold(*LANGUAGE_FOLD)))
@@ -37,7 +39,11 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each long line that three documents share in only one, and recount ``n_chars``."""
+    """Leave each long line that three documents share in only one, and recount ``n_chars``.
+
+    The largest id keeps the line, and null is the smallest. Rows with one id count as one document.
+    Every row stays, and null and empty texts stay as they are.
+    """
     apply_defaults(spark)
     cleaned = dedup_lines(docs, min_docs=3, min_chars=20)
     if "n_chars" not in docs.columns:
@@ -47,18 +53,30 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose SimHash fingerprints are linked."""
+    """Keep the first document of each group whose SimHash fingerprints are linked.
+
+    That is the one with the smallest id, null first, and exactly one of a repeated row. Null, empty
+    and blank texts form one group. Between rows with one id, the hash of the text decides.
+    """
     apply_defaults(spark)
     return drop_near_duplicates(docs, shingle_words=3, radius=2)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents of which a twentieth or more is made of benchmark passages."""
+    """Drop the documents of which a twentieth or more is made of benchmark passages.
+
+    Exactly a twentieth is enough. Null and empty texts stay, and such items match nothing. Each row
+    is judged by its text alone, also where ids are null or rows repeat.
+    """
     return decontaminate(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Encode the documents, and give each piece of ids its place in a training sequence."""
+    """Encode the documents, and give each piece of ids its place in a training sequence.
+
+    A null or empty text is the end id alone, and a long one is cut into pieces. Every row is packed,
+    also where ids are null or rows repeat. Pieces of equal length are taken in a fixed order.
+    """
     apply_defaults(spark)
     return pack_pieces(cut_pieces(docs, SEQUENCE_TOKENS, PACKING_END_ID), SEQUENCE_TOKENS)
 
