@@ -22,12 +22,17 @@ def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return final_groups(nodes, merge_components(links))
 
 
-def merge_components(links: DataFrame) -> list[DataFrame]:
-    """The levels of merges after which each component is a single node."""
+def merge_components(links: DataFrame, ordered_passes: int = 0) -> list[DataFrame]:
+    """The levels of merges after which each component is a single node.
+
+    The first ``ordered_passes`` take the nodes in their own order. That merges a star around its
+    smallest node at once, where a random order would only halve it.
+    """
     levels = []
     links, remaining = _simplify(links)
     while remaining:
-        levels.append(_choose_leaders(links, seed=len(levels)))
+        seed = len(levels) if len(levels) >= ordered_passes else None
+        levels.append(_choose_leaders(links, seed))
         before = links
         links, remaining = _simplify(follow_merges(before, levels[-1], "a", "b"))
         release(before)
@@ -39,9 +44,9 @@ def _simplify(links: DataFrame) -> tuple[DataFrame, int]:
     return pin_counted(links.filter(F.col("a") != F.col("b")).select(*ends).distinct())
 
 
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
+def _choose_leaders(links: DataFrame, seed: int | None) -> DataFrame:
     """A merge table that points each linked node at the first of itself and its neighbours."""
-    draw_a, draw_b = (F.xxhash64(F.lit(seed), end) for end in ("a", "b"))
+    draw_a, draw_b = (F.col(end) if seed is None else F.xxhash64(F.lit(seed), end) for end in "ab")
     return pin(
         links.select(
             F.explode(F.array("a", "b")).alias("node"),
