@@ -8,10 +8,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readloom.operators.ledger import COMPLETIONS, NOTICES
+from readloom.operators.ledger import CHANGE_LOG, COMPLETIONS, NOTICES
 from readloom.sources.platform import DataDir, Platform
 from readloom.sources.store import TableStore
 from readloom.streaming import posts, shelves
+from readloom.streaming.batches import GAP_PATIENCE, batch_status
+from readloom.streaming.runner import WAITING
 
 
 def completions_stream(
@@ -20,15 +22,16 @@ def completions_stream(
     out: str | None = None,
     files_per_batch: int | None = None,
     end_of_feed: bool = False,
+    gap_patience: int = GAP_PATIENCE,
 ) -> DataFrame:
     """Keep shelves and challenge completions current as shelf changes arrive.
 
     The newest daily batch waits for the rest of its files, unless ``end_of_feed`` says that all
-    are there.
+    are there. Up to ``gap_patience`` batches wait for an earlier one that is missing.
     """
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("shelf_changes", files_per_batch)
-    shelves.maintain_completions(feed, platform, store, end_of_feed)
+    shelves.maintain_completions(feed, platform, store, end_of_feed, gap_patience=gap_patience)
     return store.read(COMPLETIONS)
 
 
@@ -38,13 +41,29 @@ def completion_notices_stream(
     out: str | None = None,
     files_per_batch: int | None = None,
     end_of_feed: bool = False,
+    gap_patience: int = GAP_PATIENCE,
 ) -> DataFrame:
     """Issue one notice when a user first completes a challenge, as ``completions_stream`` runs."""
     root = TableStore(spark, out).root
-    completions_stream(spark, data_dir, root, files_per_batch, end_of_feed)
+    completions_stream(spark, data_dir, root, files_per_batch, end_of_feed, gap_patience)
     return TableStore(spark, root).read(NOTICES)
 
 
+def feed_batch_status(
+    spark: SparkSession,
+    data_dir: DataDir,
+    out: str | None = None,
+    files_per_batch: int | None = None,
+    end_of_feed: bool = False,
+    gap_patience: int = GAP_PATIENCE,
+) -> DataFrame:
+    """Run ``completions_stream``, and show for each batch what took effect, waits or came late."""
+    root = TableStore(spark, out).root
+    completions_stream(spark, data_dir, root, files_per_batch, end_of_feed, gap_patience)
+    store = TableStore(spark, root)
+    return batch_status(store.read(CHANGE_LOG), store.read(WAITING))
+
+
 def shelf_activity_stream(
     spark: SparkSession,
     data_dir: DataDir,

@@ -11,6 +11,10 @@ RUNTIME_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Let a merge join stream a bucket that is one sorted file, instead of sorting it again.
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Keys that are too many to broadcast can still filter a large scan, as a Bloom filter of 8 MB.
+    "spark.sql.optimizer.runtime.bloomFilter.creationSideThreshold": "64m",
+    "spark.sql.optimizer.runtime.bloomFilter.expectedNumItems": "4000000",
+    "spark.sql.optimizer.runtime.bloomFilter.numBits": str(8 << 23),
     # A batch for Python is held several times over outside the heap, so it should be small.
     "spark.sql.execution.arrow.maxBytesPerBatch": "6m",
     # The streams accept rows however late, so their state belongs on disk, not on the heap.

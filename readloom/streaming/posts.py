@@ -23,7 +23,6 @@ from readloom.streaming.runner import (
     maintain,
     running_totals,
     stored_matches,
-    with_waiting,
 )
 
 BOOK_RATINGS = "book_ratings"
@@ -47,11 +46,10 @@ def maintain_book_ratings(
     )
 
     def step(changed: DataFrame) -> dict[str, Write]:
-        newest = top_k(with_waiting(store, changed), "isbn", [F.desc("total_reviews")], 1)
-        titles = platform.books.select("isbn", "title")
-        titled, held = hold_back(newest.drop("place"), titles, "isbn")
-        titled = titled.select("isbn", "title", *figures.columns[1:])
-        return {BOOK_RATINGS: Upsert(titled, ["isbn"]), **held}
+        titled, held = hold_back(store, changed, platform.books.select("isbn", "title"), "isbn")
+        newest = top_k(titled, "isbn", [F.desc("total_reviews")], 1)
+        newest = newest.select("isbn", "title", *figures.columns[1:])
+        return {BOOK_RATINGS: Upsert(newest, ["isbn"]), **held}
 
     return maintain(figures, store, step, every)
 
@@ -80,8 +78,8 @@ def maintain_posting_totals(
 
     def step(changed: DataFrame) -> dict[str, Write]:
         new_groups = (~overall & F.col("is_new")).cast("long").alias("groups_posted_in")
-        news = combined(with_waiting(store, changed.select(*key, *counts, new_groups)))
-        news, held = hold_back(news, platform.users.select(*key), "user_id")
+        news = combined(changed.select(*key, *counts, new_groups))
+        news, held = hold_back(store, news, platform.users.select(*key), "user_id")
         totals = combined(news.union(stored_matches(store, POSTING_TOTALS, news, key)))
         return {POSTING_TOTALS: Upsert(totals, key), **held}
 
@@ -113,7 +111,7 @@ def maintain_poll_turnout(
     def step(fresh: DataFrame) -> dict[str, Write]:
         increments = fresh.groupBy(*key).agg(F.count("*").alias("voters"))
         polls = facts.polls(platform.posts).select("post_id")
-        increments, held = hold_back(with_waiting(store, increments), polls, "post_id")
+        increments, held = hold_back(store, increments, polls, "post_id")
         tallies = pin(
             increments.union(stored_matches(store, POLL_TALLIES, increments, ["post_id"]))
             .groupBy(*key)

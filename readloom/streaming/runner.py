@@ -8,14 +8,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from readloom.sources.pruning import matching
 from readloom.sources.scratch import pin, scratch_scope
-from readloom.sources.store import MicroBatch, Replace, TableStore, Write
+from readloom.sources.store import REMOVED, MicroBatch, TableStore, Upsert, Write
 
 Step = Callable[[DataFrame], Mapping[str, Write]]
 
 # The table of the rows that have arrived but cannot take effect yet.
 WAITING = "waiting"
 
+# A waiting row is known by the commit that stored it, and its number within that.
+_TICKET = ["waiting_since", "waiting_no"]
+
 
 def running_totals(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """For the keys in each micro-batch, their ``totals`` so far and whether the key ``is_new``.
@@ -76,19 +80,29 @@ def maintain(
     return query
 
 
-def with_waiting(store: TableStore, rows: DataFrame) -> DataFrame:
-    """A micro-batch's rows and those still waiting from earlier ones."""
-    return rows.unionByName(store.read(WAITING)) if WAITING in store else rows
+def waiting_rows(store: TableStore, like: DataFrame) -> DataFrame:
+    """The rows that still wait from earlier micro-batches, which have the columns of ``like``."""
+    return store.read(WAITING) if WAITING in store else like.limit(0)
 
 
-def hold_back(rows: DataFrame, lookup: DataFrame, on: str) -> tuple[DataFrame, dict[str, Write]]:
-    """The ``rows`` joined to a ``lookup`` with the key ``on``, and the write that keeps the rest.
+def hold_back(
+    store: TableStore, rows: DataFrame, lookup: DataFrame, on: str
+) -> tuple[DataFrame, dict[str, Write]]:
+    """New and waiting rows joined to a ``lookup`` with the key ``on``, and the write for the rest.
 
-    Both come from one reading of the lookup table, which may be growing.
+    The lookup table, which may be growing, is read once and cut down to the keys at hand before
+    any shuffle. Only rows that begin or cease to wait are written. A null key matches nothing, ever,
+    so such rows are not kept.
     """
-    joined = pin(rows.join(lookup.withColumn("_known", F.lit(True)), on, "left"))
-    unknown = joined.filter(F.col("_known").isNull()).select(*rows.columns)
-    return joined.filter("_known").drop("_known"), {WAITING: Replace(unknown)}
+    ticket = [F.lit(store.version + 1).cast("long"), F.monotonically_increasing_id()]
+    rows, ticket = pin(rows.dropna(subset=on)), dict(zip(_TICKET, ticket))
+    waiting = waiting_rows(store, rows.withColumns(ticket))
+    known = pin(matching(lookup, rows.select(on).union(waiting.select(on)), on))
+    released = pin(matching(waiting, known, on)) if WAITING in store else waiting
+    held = rows.join(known, on, "left_anti").withColumns({**ticket, REMOVED: F.lit(False)})
+    changed = held.unionByName(released.withColumn(REMOVED, F.lit(True)))
+    ready = rows.unionByName(released.drop(*_TICKET)).join(known, on)
+    return ready, {WAITING: Upsert(changed, [on, *_TICKET])}
 
 
 def stored_matches(store: TableStore, name: str, rows: DataFrame, on: list[str]) -> DataFrame:

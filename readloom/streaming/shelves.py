@@ -15,6 +15,13 @@ from readloom.operators.ledger import CHANGE_LOG, completion_writes, replay_onto
 from readloom.sources.platform import Platform
 from readloom.sources.scratch import pin
 from readloom.sources.store import REMOVED, Append, Replace, TableStore, Upsert, Write
+from readloom.streaming.batches import (
+    BATCH_CLOSED,
+    GAP_PATIENCE,
+    NO_BATCH,
+    last_due,
+    newest_batches,
+)
 from readloom.streaming.runner import (
     WAITING,
     add_to_stored,
@@ -22,7 +29,7 @@ from readloom.streaming.runner import (
     hold_back,
     maintain,
     stored_matches,
-    with_waiting,
+    waiting_rows,
 )
 
 CLOSED_BATCH = "last_closed_batch"
@@ -31,8 +38,6 @@ TRENDING_COUNTS = "trending_counts"
 TRENDING_BOOKS = "trending_books"
 SESSIONS = "shelving_sessions"
 
-_NO_BATCH = -(2**32)
-
 
 def maintain_completions(
     changes: DataFrame,
@@ -40,28 +45,35 @@ def maintain_completions(
     store: TableStore,
     end_of_feed: bool = False,
     every: str | None = None,
+    gap_patience: int = GAP_PATIENCE,
 ) -> StreamingQuery:
     """Keep the shelves, completions and completion notices of a ledger current.
 
     ``changes`` streams the platform's feed. A completion is never withdrawn, so a daily batch is
-    applied only as a whole: it waits until a later batch has begun, or the caller declares the
-    ``end_of_feed``. What of it lies in files that the stream has not reached is then fetched too.
-    A new change for a batch that was applied is logged as ``batch_closed`` and does nothing.
+    applied only as a whole and in its turn: when the rules in ``batches`` allow it, or the caller
+    declares the ``end_of_feed``. What of it lies in files that the stream has not reached is then
+    fetched too. Only numbers up to the last applied batch are closed. A new change for one of those
+    is logged as ``batch_closed`` and does nothing.
     """
+    require_positive(gap_patience=gap_patience)
     if end_of_feed and every:
         raise ValueError("a feed that is still being watched has no end")
     batch = F.col("batch_no")
 
     def step(arrived: DataFrame) -> dict[str, Write]:
-        closed = store.read(CLOSED_BATCH).first()[0] if CLOSED_BATCH in store else _NO_BATCH
+        closed = store.read(CLOSED_BATCH).first()[0] if CLOSED_BATCH in store else NO_BATCH
         arrived = arrived.select(*CHANGE_COLUMNS)
-        rows = with_waiting(store, arrived)
-        newest = rows.agg(F.max(batch)).first()[0]
-        due = closed if newest is None else max(closed, newest if end_of_feed else newest - 1)
+        waiting = waiting_rows(store, arrived)
+        rows = arrived.union(waiting)
+        if end_of_feed:
+            due = rows.agg(F.greatest(F.max(batch), F.lit(closed))).first()[0]
+        else:
+            begun = newest_batches(arrived, waiting, closed, gap_patience + 2)
+            due = last_due(closed, begun, gap_patience)
         is_due = (batch > closed) & (batch <= due)
         whole = rows.union(platform.shelf_changes.select(*CHANGE_COLUMNS)).filter(is_due)
         fresh = unseen(store, whole.union(arrived.filter(batch <= closed)))
-        late = fresh.filter(~is_due).distinct().withColumn("outcome", F.lit("batch_closed"))
+        late = fresh.filter(~is_due).distinct().withColumn("outcome", F.lit(BATCH_CLOSED))
         if due == closed and CLOSED_BATCH in store:
             return {CHANGE_LOG: Append(late), WAITING: Append(arrived.filter(batch > due))}
         applied = replay_onto(platform, store, fresh.filter(is_due))
@@ -123,7 +135,7 @@ def maintain_trending_books(
     def step(fresh: DataFrame) -> dict[str, Write]:
         increments = fresh.groupBy(*key).agg(F.count("*").alias("total_bookcases"))
         books = platform.books.select("isbn")
-        known, held = hold_back(with_waiting(store, increments), books, "isbn")
+        known, held = hold_back(store, increments, books, "isbn")
         increments = known.groupBy(*key).agg(F.sum("total_bookcases").alias("total_bookcases"))
         counts = pin(add_to_stored(store, TRENDING_COUNTS, increments, key))
         contenders = (
@@ -190,7 +202,7 @@ def maintain_shelving_sessions(
 
     def step(fresh: DataFrame) -> dict[str, Write]:
         owners = platform.bookcases.dropna()
-        owned, held = hold_back(with_waiting(store, fresh), owners, "bookcase_id")
+        owned, held = hold_back(store, fresh, owners, "bookcase_id")
         spans = owned.select(
             "user_id",
             F.col("changed_at").alias("started_at"),

@@ -16,8 +16,9 @@ from readloom.plans import sql, streams
 from readloom.sources.files import Folder
 from readloom.sources.scratch import scratch_path
 from readloom.streaming import shelves
+from readloom.streaming.runner import WAITING
 from tests.awkward import BATCHES, awkward_tables
-from tests.support import assert_matches_sql, rows_of, write_tables
+from tests.support import assert_matches_sql, rows_of, settings, work_done, write_tables
 
 FEEDS = {
     "completions_stream": "shelf_changes",
@@ -91,6 +92,22 @@ def test_rows_that_come_before_their_key_count_once_it_is_known(spark, tmp_path,
     assert_matches_sql(job(spark, data, out), sql.statement(name), data)
 
 
+@pytest.mark.parametrize("n_lost", [5, 1500])
+def test_one_vote_moves_neither_the_polls_nor_the_waiting_votes(spark, tmp_path, n_lost):
+    polls = spark.range(200_000).selectExpr("id AS post_id", "'poll' AS kind")
+    votes = [(1, 1, 1), *((-number, -number, 1) for number in range(1, n_lost + 1))]
+    platform = Platform(spark, write_tables(tmp_path, poll_votes=votes), posts=polls)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        streams.poll_turnout_stream(spark, platform, tmp_path / "out")
+        write_tables(tmp_path, "next", poll_votes=[(1, 1, 2)])
+        with work_done(spark) as work:
+            turnout = streams.poll_turnout_stream(spark, platform, tmp_path / "out")
+    assert rows_of(turnout) == [(1, 2, 1, 1, False)] and 0 < work["shuffled"] < 100 + 4 * n_lost
+    store = TableStore(spark, tmp_path / "out")
+    written = [spark.read.parquet(folder).count() for folder in store.folders(WAITING)]
+    assert written == [2 * n_lost, 0]
+
+
 @pytest.mark.side_by_side
 def test_small_micro_batches_do_not_cut_through_daily_batches(spark, tmp_path):
     tables = awkward_tables()
