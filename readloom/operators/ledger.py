@@ -25,15 +25,8 @@ from readloom.operators.challenges import (
     stored_completions,
 )
 from readloom.operators.changes import CHANGE_COLUMNS, Replay, read_requests, replay
-from readloom.sources.excerpts import (
-    fetch,
-    fetch_after,
-    fetch_matching,
-    in_one_session,
-    in_session,
-    matching,
-)
 from readloom.sources.platform import Platform
+from readloom.sources.pruning import matching
 from readloom.sources.schemas import ENROLLMENT_KEY, ENTRY_KEY, TABLES
 from readloom.sources.scratch import pin, scratch_scope
 from readloom.sources.store import Append, TableStore, Upsert, Write
@@ -86,14 +79,14 @@ def replay_onto(platform: Platform, store: TableStore, changes: DataFrame) -> Re
     """
     entries, bookcases, books = platform.shelf_entries, platform.bookcases, platform.books
     if SHELF_ENTRIES in store:
-        changes = fetch(changes.select(*CHANGE_COLUMNS))
-        books = fetch_matching(books.select("isbn"), changes, "isbn")
-        targets = fetch_matching(bookcases, changes, "bookcase_id")
+        changes = pin(changes.select(*CHANGE_COLUMNS))
+        books = matching(books.select("isbn"), changes, "isbn")
+        targets = pin(matching(bookcases, changes, "bookcase_id"))
         ownerless = targets.filter(F.col("user_id").isNull())
-        bookcases = fetch_after(targets, matching(bookcases, targets, "user_id").union(ownerless))
-        wanted = bookcases.select("bookcase_id").union(changes.select("old_bookcase_id").dropna())
-        entries = fetch_after(bookcases, store.read_matching(SHELF_ENTRIES, wanted))
-    return replay(*in_one_session(platform.spark, entries, changes, bookcases, books))
+        bookcases = pin(matching(bookcases, targets, "user_id").union(ownerless))
+        wanted = bookcases.select("bookcase_id").union(changes.select("old_bookcase_id"))
+        entries = pin(store.read_matching(SHELF_ENTRIES, wanted))
+    return replay(entries, changes, bookcases, books)
 
 
 def shelf_writes(platform: Platform, applied: Replay) -> dict[str, Write]:
@@ -113,21 +106,21 @@ def shelve_as_read(platform: Platform, store: TableStore, books: DataFrame, day:
     number = F.monotonically_increasing_id()
     numbered = books.select(number.alias("change_id"), "bookcase_id", "isbn")
     inserts = numbered.withColumn("shelf", F.lit(READ_SHELF))
-    requests = fetch(read_requests(inserts.to(StructType.fromDDL(TABLES["shelf_changes"])), day))
+    requests = pin(read_requests(inserts.to(StructType.fromDDL(TABLES["shelf_changes"])), day))
     applied = replay_onto(platform, store, requests)
     if not applied.added_versions().isEmpty():
         with scratch_scope(platform.spark):
             writes = completion_writes(platform, store, applied)
             store.commit({name: write for name, write in writes.items() if name != CHANGE_LOG})
-    return in_session(platform.spark, applied.outcomes())
+    return applied.outcomes()
 
 
 def completion_writes(platform: Platform, store: TableStore, applied: Replay) -> dict[str, Write]:
     """The writes that bring a whole ledger up to a replay, to be committed together."""
     enrollments, challenges = platform.enrollments, platform.challenges
     if SHELF_ENTRIES in store:
-        enrollments = fetch_matching(enrollments, applied.bookcases, "user_id")
-        challenges = fetch_matching(challenges, enrollments, "challenge_id")
+        enrollments = pin(matching(enrollments, applied.bookcases, "user_id"))
+        challenges = pin(matching(challenges, enrollments, "challenge_id"))
     recounts = pin(
         qualifying_recounts(applied, applied.bookcases, enrollment_windows(enrollments, challenges))
         .groupBy(*ENROLLMENT_KEY)

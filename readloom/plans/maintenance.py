@@ -12,6 +12,7 @@ from readloom.functions.arguments import require_positive
 from readloom.operators import challenges, changes, facts, ledger
 from readloom.operators.ledger import CHANGE_LOG, COMPLETIONS, SHELF_ENTRIES
 from readloom.sources.platform import DataDir, Platform
+from readloom.sources.pruning import key_filter
 from readloom.sources.scratch import pin, scratch_scope
 from readloom.sources.store import Replace, TableStore
 
@@ -78,19 +79,21 @@ def mark_book_read(
     """
     require_positive(bookcase_id=bookcase_id)
     platform, before = Platform(spark, data_dir), TableStore(spark, out)
-    answer = add_read_books(spark, platform, before.root, added_on, [(bookcase_id, isbn)]).first()
-    if answer.outcome != changes.ADDED:
-        raise ValueError(f"cannot shelve {isbn!r} in bookcase {bookcase_id}: {answer.outcome}")
-    owner = platform.bookcases.filter(F.col("bookcase_id") == bookcase_id).first().user_id
+    added_on = added_on or date.today()
+    answers = add_read_books(spark, platform, before.root, added_on, [(bookcase_id, isbn)])
+    if (outcome := answers.select("outcome").first()[0]) != changes.ADDED:
+        raise ValueError(f"cannot shelve {isbn!r} in bookcase {bookcase_id}: {outcome}")
+    bookcase = platform.bookcases.filter(F.col("bookcase_id") == bookcase_id)
+    of_owner = key_filter(bookcase.select("user_id"))
     earlier, later = (
-        ledger.current_platform(platform, store).enrollments.filter(F.col("user_id") == owner)
+        of_owner(ledger.current_platform(platform, store).enrollments)
         for store in (before, TableStore(spark, before.root))
     )
     later = later.select("challenge_id", F.col("recorded_books").alias("books_read"))
     return earlier.join(later, "challenge_id").select(
         F.lit(bookcase_id).cast("long").alias("bookcase_id"),
         F.lit(isbn).alias("isbn"),
-        F.lit(answer.added_on).alias("added_on"),
+        F.lit(added_on).alias("added_on"),
         "challenge_id",
         "recorded_books",
         "books_read",

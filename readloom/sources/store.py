@@ -11,7 +11,7 @@ key, so that looking up some keys reads only their buckets, and in those only th
 from __future__ import annotations
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import partial
 from typing import NamedTuple
@@ -23,8 +23,8 @@ from pyspark.sql.types import StructType
 
 from readloom.functions.frames import row_counts, union_all
 from readloom.sources.concurrency import run_together
-from readloom.sources.excerpts import MAX_LISTED_KEYS
 from readloom.sources.files import Folder
+from readloom.sources.pruning import key_filter
 from readloom.sources.scratch import scratch_path
 
 REMOVED = "_removed"
@@ -120,12 +120,8 @@ class TableStore:
             raise ValueError(f"{name} is laid out by {layout.key[0]}, not {keys.columns[0]}")
         # A hash depends on the type of its input.
         as_stored = first.cast(StructType.fromJson(layout.schema)[keys.columns[0]].dataType)
-        wanted = keys.select(first, _bucket_of(as_stored, layout.buckets or 1)).distinct()
-        values, buckets = wanted.limit(MAX_LISTED_KEYS + 1).toArrow().to_pydict().values()
-        if len(values) > MAX_LISTED_KEYS:
-            buckets = [row[0] for row in wanted.select(_BUCKET).distinct().collect()]
-            return self._scan(layout, buckets).join(keys, keys.columns, "left_semi")
-        rows = self._scan(layout, buckets).filter(first.isin(values))
+        wanted = keys.select(first, _bucket_of(as_stored, layout.buckets or 1))
+        rows = self._scan(layout, key_filter(wanted if layout.buckets else wanted.drop(_BUCKET)))
         return rows if len(keys.columns) == 1 else rows.join(keys, keys.columns, "left_semi")
 
     def commit(self, writes: Mapping[str, Write], micro_batch: MicroBatch | None = None) -> None:
@@ -190,12 +186,12 @@ class TableStore:
     def _open(self, schema: StructType, folder: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
 
-    def _scan(self, layout: _Layout, buckets: list[int] | None = None) -> DataFrame:
+    def _scan(self, layout: _Layout, narrow: Callable = lambda rows: rows) -> DataFrame:
         base = self._open(StructType.fromJson(layout.schema).add(_BUCKET, "integer"), layout.base)
-        if layout.buckets and buckets is not None:
-            base = base.filter(F.col(_BUCKET).isin(sorted(set(buckets))))
-        base = base.drop(_BUCKET)
-        return _patched(base, self._merged_patches(layout), layout.key) if layout.patches else base
+        base = narrow(base).drop(_BUCKET)
+        if not layout.patches:
+            return base
+        return _patched(base, narrow(self._merged_patches(layout)), layout.key)
 
     def _merged_patches(self, layout: _Layout) -> DataFrame:
         """All of a table's patches as one, in which each key has its newest row."""

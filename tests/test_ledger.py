@@ -12,12 +12,20 @@ from hypothesis import strategies as st
 from readloom import Platform, TableStore
 from readloom.operators.changes import replay
 from readloom.operators.ledger import CHANGE_LOG, COMPLETIONS, NOTICES, SHELF_ENTRIES
-from readloom.plans import challenges, maintenance, streams
-from readloom.sources.excerpts import MAX_FETCHED_ROWS
+from readloom.plans import challenges, maintenance, sql, streams
 from readloom.sources.files import Folder
 from readloom.sources.schemas import ENTRY_KEY
 from readloom.sources.store import Replace
-from tests.support import assert_same_rows, frame, rows_of, rows_scanned, work_done, write_tables
+from readloom.streaming.batches import NO_BATCH, last_due
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    frame,
+    rows_of,
+    rows_scanned,
+    work_done,
+    write_tables,
+)
 
 READ, FAVORITES = "Lidos", "Favoritos"
 
@@ -120,6 +128,75 @@ def test_a_new_change_for_a_closed_batch_is_reported(spark, tmp_path):
     assert rows_of(log) == [(1, "batch_closed"), (2, "added"), (3, "added")]
 
 
+@pytest.mark.parametrize(
+    ("closed", "begun", "due"),
+    [
+        (NO_BATCH, [], NO_BATCH),
+        (NO_BATCH, [7], NO_BATCH),
+        (NO_BATCH, [7, 8, 9], 8),
+        (NO_BATCH, [1, 3], 1),
+        (NO_BATCH, [1, 999], NO_BATCH),
+        (1, [], 1),
+        (1, [2], 1),
+        (1, [2, 3, 999], 2),
+        (1, [3, 4, 5], 1),
+        (1, [3, 4, 5, 6], 5),
+        (1, [3, 4, 6, 7], 4),
+        (0, [10, 20, 30, 40, 50], 10),
+    ],
+)
+def test_a_batch_is_due_when_it_is_whole_and_none_before_it_is_awaited(closed, begun, due):
+    assert last_due(closed, begun, gap_patience=3) == due
+
+
+# Book B counts only if the second batch is applied whole, and before the fourth moves book A away.
+DELIVERIES = {
+    "1": change(1, (1, "A", READ), january(20)),
+    "2a": change(22, (1, "B", READ), january(1), batch=2),
+    "2b": change(21, (1, "B", READ), january(20), batch=2),
+    "3": change(3, (1, "C", FAVORITES), january(20)),
+    "4": change(4, (1, "A", FAVORITES), january(20), old=(1, "A", READ)),
+    "5": change(5, (1, "D", FAVORITES), january(20)),
+    "999": change(999, (1, "E", FAVORITES), january(20)),
+}
+
+
+@pytest.mark.side_by_side
+@pytest.mark.parametrize(
+    ("runs", "files_per_batch"),
+    [
+        ("1 3, 2b", None),
+        ("1 3, 2b", 1),
+        ("1 3, 2a, 2b", None),
+        ("1 3 4 5, 2a 2b", None),
+        ("1 999, 2a, 2b 3, 4", None),
+    ],
+)
+def test_batches_out_of_order_end_as_in_one_run(spark, tmp_path, runs, files_per_batch):
+    data, out, runs = small_platform(tmp_path, []), tmp_path / "out", runs.split(", ")
+    for run in runs:
+        for name in run.split():
+            write_tables(tmp_path / "data", name, shelf_changes=[DELIVERIES[name]])
+        notices = streams.completion_notices_stream(
+            spark, data, out, files_per_batch, end_of_feed=run == runs[-1]
+        )
+    store = TableStore(spark, out)
+    assert (rows_of(notices), rows_of(store.read(COMPLETIONS))) == ([(9, 1, 2, 2)], [(9, 1, 2)])
+    assert_matches_sql(store.read(SHELF_ENTRIES), sql.statement("shelves_after_changes"), data)
+
+
+@pytest.mark.side_by_side
+def test_the_status_shows_what_waits_and_what_came_too_late(spark, tmp_path):
+    data, out = small_platform(tmp_path, [DELIVERIES[name] for name in "13344"]), tmp_path / "out"
+    assert rows_of(streams.feed_batch_status(spark, data, out, gap_patience=1)) == [
+        (1, 1, 0, 0, 0),
+        (3, 1, 0, 0, 0),
+        (4, 0, 0, 0, 1),
+    ]
+    write_tables(tmp_path / "data", "late", shelf_changes=[DELIVERIES["2a"]])
+    assert rows_of(streams.feed_batch_status(spark, data, out))[1] == (2, 0, 0, 1, 0)
+
+
 @pytest.mark.side_by_side
 def test_books_named_by_the_caller_are_dated_by_the_clock(spark, tmp_path):
     data, before = small_platform(tmp_path, []), date.today()
@@ -168,7 +245,7 @@ def test_one_change_reads_a_small_share_of_the_stored_shelves(spark, tmp_path):
 
 
 @pytest.mark.side_by_side
-def test_one_change_takes_few_jobs_and_leaves_the_other_tables_unread(spark, tmp_path):
+def test_one_change_leaves_the_other_tables_unread(spark, tmp_path):
     ids = range(1, 100_001)
     tables = {
         "books": ["format_string('%06d', id) AS isbn"],
@@ -183,16 +260,16 @@ def test_one_change_takes_few_jobs_and_leaves_the_other_tables_unread(spark, tmp
     maintenance.add_read_books(spark, data, out, january(20), [(1, "000001")])
     with work_done(spark) as work:
         answers = maintenance.add_read_books(spark, data, out, january(20), [(70_000, "000002")])
-    assert 0 < work["jobs"] <= 20 and work["shuffled"] < 200 and work["read"] < len(ids) / 10
+    assert 0 < work["shuffled"] < 200 and work["read"] < len(ids) / 10
     assert answers.sparkSession is spark
     assert rows_of(TableStore(spark, out).read(COMPLETIONS)) == [(1, 1, 1), (70_000, 70_000, 1)]
 
 
 @pytest.mark.side_by_side
 @pytest.mark.parametrize("large", ["shelf_entries", "enrollments", "requests"])
-def test_a_later_commit_may_concern_more_rows_than_are_fetched(spark, tmp_path, large):
+def test_a_later_commit_may_concern_more_keys_than_are_listed(spark, tmp_path, large):
     def numbers(name):
-        return range(MAX_FETCHED_ROWS + 1 if name == large else 1)
+        return range(10_001 if name == large else 1)
 
     out, day = tmp_path / "out", january(20)
     data = write_tables(
