@@ -62,6 +62,11 @@ class Platform:
         present = Folder(self.spark, self.data_dir).names()
         return [name for name in TABLES if name in self.replaced or f"{name}.parquet" in present]
 
+    def require_absent(self, names: Iterable[str]) -> None:
+        """Raise ``FileExistsError`` if any of the tables exists."""
+        if taken := sorted(set(self.names()) & set(names)):
+            raise FileExistsError(f"{self.data_dir} already holds {', '.join(taken)}")
+
     def read(self, name: str) -> DataFrame:
         """A table with its declared schema. Nothing is inferred, so no job runs."""
         if name in self.replaced:
