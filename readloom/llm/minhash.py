@@ -29,6 +29,7 @@ from readloom.functions.frames import attach
 from readloom.llm.arrays import bounds_of, hash_words, lists_of, mix, struct, text_function
 from readloom.llm.frames import row_key
 from readloom.llm.set_links import ROWS_PER_BLOCK, families, similar_links
+from readloom.sources.pruning import matching
 from readloom.sources.scratch import freeing_shuffles, pin
 
 RING_CELLS = 1 << 21
@@ -142,7 +143,9 @@ def minhash_groups(
         )
         related = families(classes.select("node", F.explode("bands").alias("bucket")))
         wanted = pin(classes.join(related, "node").select("row_key", "node", "family"))
-        texts = docs.select(row_key(), "text").join(wanted, "row_key").dropDuplicates(["node"])
+        texts = docs.select(row_key(), "text").select("*", "row_key.text_hash")
+        texts = matching(texts, wanted.select("row_key.text_hash"), "text_hash")
+        texts = top_k(texts, "row_key", ["text_hash"], 1).join(wanted, "row_key")
         members = texts.select("node", "family", tokens.alias("tokens"))
         levels = merge_components(similar_links(members, percent, rows_per_block))
         led = final_leaders(classes.select("node", "digest", "component_id"), levels)
