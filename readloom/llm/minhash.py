@@ -22,13 +22,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from readloom.algorithms.components import merge_components
 from readloom.algorithms.contraction import final_leaders
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach
 from readloom.llm.arrays import bounds_of, hash_words, lists_of, mix, struct, text_function
 from readloom.llm.frames import row_key
-from readloom.llm.set_links import ROWS_PER_BLOCK, families, similar_links
+from readloom.llm.set_links import ROWS_PER_BLOCK, families, merge_stars, similar_links
 from readloom.sources.pruning import matching
 from readloom.sources.scratch import freeing_shuffles, pin
 
@@ -145,9 +144,9 @@ def minhash_groups(
         wanted = pin(classes.join(related, "node").select("row_key", "node", "family"))
         texts = docs.select(row_key(), "text").select("*", "row_key.text_hash")
         texts = matching(texts, wanted.select("row_key.text_hash"), "text_hash")
-        texts = top_k(texts, "row_key", ["text_hash"], 1).join(wanted, "row_key")
+        texts = texts.dropDuplicates(["row_key"]).join(wanted, "row_key")
         members = texts.select("node", "family", tokens.alias("tokens"))
-        levels = merge_components(similar_links(members, percent, rows_per_block))
+        levels = merge_stars(similar_links(members, percent, rows_per_block))
         led = final_leaders(classes.select("node", "digest", "component_id"), levels)
     components = led.groupBy("leader").agg(F.min("component_id").alias("component_id"))
     by_digest = attach(led.select("digest", "leader"), components, "leader")

@@ -5,13 +5,13 @@ compares the sets of a *tile* with each other and returns only a spanning forest
 one tile. A crowded one is first thinned out, which loses no connection:
 
 - Each set is replaced by its difference from the family's consensus. That changes no distance, and
-  removes whatever boilerplate the family shares. A token that only one difference holds is counted
-  as ``private`` and dropped.
+  removes whatever boilerplate the family shares.
 - A set's *excess* is its own term of the inequality, with the size of its difference for the
   distance. Two sets whose excesses add up to at most 0 are similar, and both are then similar to
   the set of least excess. One star links this whole *core*.
 - Any other similar pair shares one of the rarest tokens of both differences. Those tokens split the
-  family into new ones, which are treated in the same way as long as they keep halving.
+  family into new ones, which are treated in the same way as long as they keep halving. A token that
+  cannot be shared with a set outside the core is only counted, as ``private``.
 
 Only what stays together after that is cut into blocks, and each two blocks become a tile.
 """
@@ -29,6 +29,7 @@ from readloom.functions.arguments import require_positive
 from readloom.functions.columns import quotient
 from readloom.functions.frames import attach, spread, top_k, union_all
 from readloom.llm.arrays import owners, smallest_reachable
+from readloom.llm.frames import let, pin_for_join
 from readloom.sources.scratch import pin, pin_counted
 
 ROWS_PER_BLOCK = 1024
@@ -39,6 +40,9 @@ _TOKENS_PER_ROW = 1024
 # Any consensus gives exact results, so a few members may vote on it.
 _VOTERS = 15
 
+# Links form stars around their smallest nodes, and after this many passes only chains are left.
+_ORDERED_PASSES = 3
+
 # Tokens that more sets of a tile hold than this are counted by a matrix product.
 _FEW_HOLDERS = 8
 _COLUMNS_AT_ONCE = 2048
@@ -47,12 +51,17 @@ _SET = ["node", "size", "private", "tokens"]
 _GROUP = ["family", "token"]
 
 
+def merge_stars(links: DataFrame) -> list[DataFrame]:
+    """``merge_components`` for links that mostly lead to the smallest node of a dense group."""
+    return merge_components(links, _ORDERED_PASSES)
+
+
 def families(memberships: DataFrame) -> DataFrame:
     """Each ``node`` that shares a ``bucket``, with the ``family`` that such sharing puts it in."""
     first = F.min("node").alias("a")
     shared = memberships.groupBy("bucket").agg(first, (F.max("node") > first).alias("is_shared"))
     links = memberships.join(pin(shared.filter("is_shared")), "bucket")
-    levels = merge_components(links.select("a", F.col("node").alias("b")))
+    levels = merge_stars(links.select("a", F.col("node").alias("b")))
     linked = levels[0] if levels else memberships.limit(0)
     return final_leaders(linked.select("node"), levels).toDF("node", "family")
 
@@ -74,9 +83,11 @@ def similar_links(
         tiles.append(members.join(crowded, "family", "left_anti"))
         if not n_crowded:
             break
-        rebased = _rebase(members.join(crowded, "family", "left_semi"), percent)
-        stars.append(rebased.filter("is_core").select("hub", "node").toDF("a", "b"))
-        members, together = _split(rebased, rows_per_block)
+        differences = _differences(members.join(crowded, "family", "left_semi"), percent)
+        stars.append(differences.filter("is_core").select("hub", "node").toDF("a", "b"))
+        if differences.filter("is_open").isEmpty():
+            break
+        members, together = _split(_rank(differences.filter("is_open"), percent), rows_per_block)
         tiles.append(_deal_into_tiles(together, rows_per_block))
     tiled = union_all(tiles)
     key = [name for name in tiled.columns if name not in _SET]
@@ -113,74 +124,70 @@ def _load() -> Column:
     return 1 + quotient(F.size("tokens"), _TOKENS_PER_ROW)
 
 
-def _differences(members: DataFrame) -> DataFrame:
-    """The members with the tokens in which they depart from most voters of their family."""
-    voters = pin(top_k(members, "family", [F.xxhash64("node")], _VOTERS))
-    majority = voters.groupBy("family").agg((F.count("*") / 2).alias("half"))
+def _differences(members: DataFrame, percent: int) -> DataFrame:
+    """The members with the tokens in which they depart from most voters of their family.
+
+    ``shortfall`` adds a member's excess to that of its family's ``hub``. A family ``is_open`` if any
+    of its ``kin`` is outside the core.
+    """
+
+    def of_most(votes: Column) -> Column:
+        half = quotient(F.col("voters"), 2).cast("int")
+        return F.array_distinct(F.filter(votes, lambda vote, at: vote == F.get(votes, at + half)))
+
     consensus = (
-        voters.select("family", F.explode("tokens").alias("token"))
-        .groupBy(*_GROUP)
-        .count()
-        .join(majority, "family")
+        top_k(members, "family", [F.xxhash64("node")], _VOTERS)
         .groupBy("family")
-        .agg(F.collect_list(F.when(F.col("count") > F.col("half"), F.col("token"))).alias("usual"))
+        .agg(F.flatten(F.collect_list("tokens")).alias("votes"), F.count("*").alias("voters"))
+        .select("family", let(F.sort_array("votes"), of_most).alias("usual"))
+    )
+    departures = F.concat(F.array_except("tokens", "usual"), F.array_except("usual", "tokens"))
+    compared = members.join(pin_for_join(consensus, 1 + F.size("usual")), "family")
+    differences = pin(compared.withColumn("tokens", departures).drop("usual"))
+    differences = differences.withColumn("distance", F.col("private") + F.size("tokens"))
+    excess = (100 + percent) * F.col("distance") - (100 - percent) * F.col("size")
+    hubs = differences.groupBy("family").agg(
+        F.min_by("node", excess).alias("hub"),
+        F.min(excess).alias("least_excess"),
+        (F.min(excess) + F.max(excess) > 0).alias("is_open"),
+        F.count("*").alias("kin"),
     )
-    usual = F.coalesce("usual", F.array())
-    departures = F.concat(F.array_except("tokens", usual), F.array_except(usual, "tokens"))
-    compared = members.join(pin(consensus), "family", "left")
-    return pin(compared.withColumn("tokens", departures).drop("usual"))
+    shortfall = excess + F.col("least_excess")
+    judged = differences.join(pin_for_join(hubs), "family")
+    return judged.withColumns({"shortfall": shortfall, "is_core": shortfall <= 0})
 
 
-def _rebase(members: DataFrame, percent: int) -> DataFrame:
-    """The members as differences, rarest token first, with what follows from their family's ``hub``.
+def _rank(differences: DataFrame, percent: int) -> DataFrame:
+    """The differences without their private tokens, and with the rarest of the others first.
 
     A member that is not similar to another on the strength of its excess alone shares one of its
     first ``prefix`` tokens with it.
     """
-    differences = _differences(members)
-    held = differences.select("family", "node", F.explode("tokens").alias("token"))
-    shared = held.groupBy(*_GROUP).count().filter(F.col("count") > 1)
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token")))["token"]
-    ordered = attach(held, shared, _GROUP).groupBy("node").agg(rarest_first.alias("tokens"))
-
-    distance, size = F.col("distance"), F.col("size")
-    excess = (100 + percent) * distance - (100 - percent) * size
-    measured = differences.select(
-        "family", "node", "size", (F.col("private") + F.size("tokens")).alias("distance")
-    )
-    hubs = measured.groupBy("family").agg(
-        F.min(F.struct(excess.alias("excess"), "node")).alias("hub"), F.count("*").alias("kin")
-    )
-    shortfall = excess + F.col("hub.excess")
+    held = differences.select("family", "node", "is_core", F.explode("tokens").alias("token"))
+    counts = held.groupBy(*_GROUP).agg(F.count("*").alias("n"), F.min("is_core").alias("only_core"))
+    shared = counts.filter((F.col("n") > 1) & ~F.col("only_core"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("n", "token")))["token"]
+    ranked = attach(held, shared, _GROUP).groupBy("node").agg(rarest_first.alias("ranked"))
+    tokens, distance = F.coalesce("ranked", F.array()), F.col("distance")
     least_shared = F.greatest(
         F.lit(1),
-        quotient(shortfall, 2 * (100 + percent)),
-        distance - quotient((100 - percent) * size, percent),
-    )
-    tokens = F.coalesce("tokens", F.array())
-    return pin(
-        attach(measured.join(ordered, "node", "left"), hubs, "family").select(
-            "family",
-            "node",
-            "size",
-            (distance - F.size(tokens)).alias("private"),
-            tokens.alias("tokens"),
-            "kin",
-            F.col("hub.node").alias("hub"),
-            (shortfall <= 0).alias("is_core"),
-            F.greatest(F.size(tokens) - least_shared + 1, F.lit(0)).cast("int").alias("prefix"),
-        )
+        quotient(F.col("shortfall"), 2 * (100 + percent)),
+        distance - quotient((100 - percent) * F.col("size"), percent),
     )
+    prefix = F.greatest(F.size(tokens) - least_shared + 1, F.lit(0)).cast("int")
+    thinned = {"tokens": tokens, "private": distance - F.size(tokens), "prefix": prefix}
+    members = differences.drop("tokens").join(ranked, "node", "left").withColumns(thinned)
+    return pin(members.select("family", *_SET, "kin", "is_core", "prefix"))
 
 
-def _split(rebased: DataFrame, rows_per_block: int) -> tuple[DataFrame, DataFrame]:
+def _split(ranked: DataFrame, rows_per_block: int) -> tuple[DataFrame, DataFrame]:
     """The new families of at most half the old size, and the groups to compare for the others.
 
     Such a group is a whole family or the holders of one of its tokens, whichever copies fewer sets.
     """
     outside_core = F.count_if(~F.col("is_core"))
     copies = 1 + outside_core / rows_per_block
-    probes = rebased.withColumn("token", F.explode(F.slice("tokens", 1, F.col("prefix"))))
+    probes = ranked.withColumn("token", F.explode(F.slice("tokens", 1, F.col("prefix"))))
     probes = probes.select("node", "is_core", F.struct(*_GROUP).alias("bucket"))
     buckets = probes.groupBy("bucket").agg(
         copies.alias("copies"), ((outside_core > 0) & (F.count("*") > 1)).alias("is_open")
@@ -189,7 +196,7 @@ def _split(rebased: DataFrame, rows_per_block: int) -> tuple[DataFrame, DataFram
     probed = probes.groupBy("node").agg(
         F.collect_list("bucket.token").alias("probed"), F.sum("copies").alias("copies")
     )
-    members = pin(rebased.drop("family").join(probed, "node").join(families(probes), "node"))
+    members = pin(ranked.drop("family").join(probed, "node").join(families(probes), "node"))
     verdicts = members.groupBy("family").agg(
         (2 * F.count("*") <= F.max("kin")).alias("has_halved"),
         (F.avg("copies") < copies).alias("by_token"),
@@ -223,6 +230,7 @@ def _deal_into_tiles(rows: DataFrame, rows_per_block: int) -> DataFrame:
 
 def _forest(tile: pa.Table, percent: int) -> pa.Table:
     """At most one link per set: to the first set of the tile that similar pairs reach."""
+    tile = tile.sort_by("node")
     nodes, sizes, private = (tile[name].to_numpy() for name in ("node", "size", "private"))
     tokens = tile["tokens"].combine_chunks()
     listed = tokens.value_lengths().to_numpy()
