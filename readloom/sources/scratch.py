@@ -25,14 +25,16 @@ _pinned_paths: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _open_scope: ContextVar[str | None] = ContextVar("open_scope", default=None)
 
 
-def pin(frame: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def pin(frame: DataFrame, reader: SparkSession | None = None, **options: object) -> DataFrame:
     """Compute a frame once and read it back, in the session ``reader`` or else its own.
 
-    This cuts the lineage, and tells the optimizer the table's true size.
+    This cuts the lineage, and tells the optimizer the table's true size. ``options`` go to the
+    Parquet writer.
     """
     spark = reader or frame.sparkSession
     path = scratch_path(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(path)
+    writer = frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    writer.options(**options).parquet(path)
     pinned = spark.read.schema(frame.schema).parquet(path)
     _pinned_paths[pinned] = path
     return pinned
