@@ -5,78 +5,86 @@ Good-Turing estimates say. The mass that this frees goes to the words never seen
 in proportion to their probability after a history one word shorter. Its backoff weight makes the
 two parts sum to exactly 1. After the empty history, the freed mass is that of an unknown word.
 
-No n-gram is pruned. The table ``gramsN`` holds the counts of order N, and ``contextsN`` the
-denominator and backoff weight of their histories, both in hash-partitioned shards of bounded size.
-A word is known by a 62-bit hash. A bounded number of the most frequent get short numbers instead,
-and every task holds their own counts and weights. That keeps shuffles small and changes no result.
+No n-gram is pruned. A word is known by a 64-bit hash, and numbered by its rank in the ``vocabulary``.
+The table ``gramsN`` holds the counts of order N in shards of bounded size, placed by their history,
+and ``contextsN`` holds each history's denominator and weight beside them. One lookup therefore gives
+a token either its probability or the weight with which it backs off, and only in that case does it
+ask the next table. A *hot* history is spread over all shards instead, and its weight is broadcast.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass
-from itertools import repeat
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
+from readloom.algorithms.numbering import number_rows
 from readloom.functions.arguments import require_positive
-from readloom.llm.arrays import chunks, split_words, sums_of
+from readloom.functions.frames import union_all
+from readloom.llm.arrays import lists_of, mix, owners, sums_of
 from readloom.llm.packets import (
-    PACKETS,
+    BLOCK_FILES,
+    BLOCKS,
+    FAN_OUT,
+    Parts,
     Rows,
-    Tables,
-    consult,
-    each_row,
+    Shards,
+    Table,
+    each_block,
+    find,
+    map_blocks,
+    new_blocks,
     pack,
-    partial_sums,
-    resident_rows,
-    total_sums,
+    rows_of,
+    run_starts,
     unpack,
 )
+from readloom.llm.token_blocks import (
+    FIRST_WORD,
+    TOKENS_PER_BLOCK,
+    UNKNOWN,
+    count_tokens,
+    ngrams_of,
+    number_words,
+    tally_words,
+    text_blocks,
+    words_of,
+)
 from readloom.sources.files import Folder
-from readloom.sources.scratch import freeing_shuffles, pin, scratch_path, scratch_scope
+from readloom.sources.scratch import (
+    freeing_shuffles,
+    pin,
+    pin_counted,
+    release,
+    scratch_path,
+    scratch_scope,
+)
 
-BEGIN, END = 0, 1
 MAX_DISCOUNTED = 5
-MAX_NUMBERED_WORDS = 1 << 20
-BLOCK_BYTES = 8 << 20
+
+# At most so many histories are hot, which bounds what is broadcast.
+MAX_HOT_HISTORIES = 1 << 20
+
+# A history is hot if it takes a quarter of a shard, as judged by so many draws per shard.
+_DRAWS_PER_SHARD = 64
+
+# Scoring takes at most this many turns, each of which has only its share of the shuffles on disk.
+_TURNS = 3
 
 # Counts and probabilities are summed in fixed point, so that the order of a sum does not matter.
 _COUNT_UNIT = 1 << 20
 _PROBABILITY_UNIT = 1 << 56
 
-
-@dataclass(frozen=True)
-class Vocabulary:
-    """The ascending ``hashes`` of the most frequent words, and the ``numbers`` in their place."""
-
-    hashes: np.ndarray
-    numbers: np.ndarray
-
-    @classmethod
-    def of(cls, by_frequency: Sequence[int]) -> Vocabulary:
-        """Number the hashes in the given order, after the two markers."""
-        hashes = np.concatenate([[BEGIN, END], np.asarray(by_frequency, np.int64)])
-        order = np.argsort(hashes)
-        return cls(hashes[order], order.astype(np.int32))
-
-    def tokens(self, texts: pa.Array) -> np.ndarray:
-        """The texts' words with A to Z in lower case, each text followed by ``END``."""
-        words = split_words(pc.ascii_lower(texts))
-        spellings = words.spellings.cast(pa.binary()).to_numpy(zero_copy_only=False)
-        hashes = np.fromiter(map(xxh64_intdigest, spellings, repeat(0)), np.uint64, len(spellings))
-        hashes = (hashes >> 2 | 1 << 62).astype(np.int64)
-        order = np.argsort(hashes)
-        place = self.hashes.searchsorted(hashes[order], "right") - 1
-        numbered = self.hashes[place] == hashes[order]
-        hashes[order[numbered]] = self.numbers[place[numbered]]
-        return np.insert(hashes[words.ids], np.cumsum(words.counts), END)
+_VOCABULARY = "hash BIGINT, count BIGINT, number BIGINT"
+_HOT = "history BIGINT, total BIGINT, given_up BIGINT, lower BIGINT"
+_SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
 
 
 @dataclass(frozen=True)
@@ -88,6 +96,7 @@ class Estimates:
     """
 
     shards: int
+    fan_out: int
     n_tokens: int
     n_distinct: int
     denominator: int
@@ -96,186 +105,212 @@ class Estimates:
 
     def given_up(self, order: int, counts: np.ndarray) -> np.ndarray:
         """What n-grams of these counts give up, in ``_COUNT_UNIT``."""
-        return np.array([*self.withheld[order - 1], 0])[counts.clip(max=MAX_DISCOUNTED + 1)]
+        return np.array([*self.withheld[order - 1], 0]).take(counts.view(np.int64), mode="clip")
 
-    def probabilities(self, order: int, found: Mapping[str, Rows]) -> np.ndarray:
-        """Each token's probability after ``order - 1`` words, from what was ``found`` for it."""
-        if order == 1:
-            denominator, backed_off = self.denominator, self.unknown
-        else:
-            denominator, weight = found[f"contexts{order}"].T
-            backed_off = np.where(denominator > 0, weight.view(np.float64), 1)
-            backed_off *= self.probabilities(order - 1, found)
-        counts = found[f"grams{order}"][:, 0]
-        discounted = counts - self.given_up(order, counts) / _COUNT_UNIT
-        return np.where(counts > 0, discounted / np.maximum(denominator, 1), backed_off)
+    def seen(self, order: int, counts: np.ndarray, denominators: np.ndarray | int) -> np.ndarray:
+        """The probability of n-grams that were seen so often."""
+        return (counts - self.given_up(order, counts) / _COUNT_UNIT) / np.maximum(denominators, 1)
+
+    def of_words(self, counts: np.ndarray) -> np.ndarray:
+        """The probability of words after the empty history."""
+        return np.where(counts > 0, self.seen(1, counts, self.denominator), self.unknown)
+
+    def factors(self, order: int, found: Rows) -> np.ndarray:
+        """From what was looked up, an n-gram's probability, or else the weight of backing off."""
+        counts, denominators, weights = found
+        weights = np.where(weights > 0, weights.view(float), 1)
+        return np.where(counts > 0, self.seen(order, counts, denominators), weights)
 
 
 class KatzModel:
     """The model that ``fit_katz_model`` wrote to ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, estimates: Estimates | None = None):
         self.spark, self.path = spark, path
-        self.estimates = Estimates(**json.loads(Folder(spark, path).read_text("estimates.json")))
-        self.vocabulary = _read_vocabulary(spark, path)
+        stored = estimates or Estimates(**json.loads(Folder(spark, path).read_text("estimates.json")))
+        self.estimates, self.order = stored, len(stored.withheld)
+        self._shards = Shards(stored.shards, stored.fan_out)
+        self._count_of = partial(_word_counts, _count_steps(spark, path))
 
     def counts(self, order: int) -> DataFrame:
         """The n-grams of one order as plain rows: the words' numbers as ``gram``, and ``count``."""
 
-        def listed(shard: pa.Table) -> Iterator[pa.Table]:
-            rows = unpack(shard)
-            bounds = np.arange(len(rows) + 1, dtype=np.int32) * order
-            grams = pa.ListArray.from_arrays(bounds, rows[:, :-1].ravel())
-            yield pa.table({"gram": grams, "count": rows[:, -1]})
+        def listed(_: int, parts: Parts) -> pa.RecordBatch:
+            rows = unpack(parts[0]).view(np.int64)
+            grams = lists_of(rows[:-1].T.ravel(), np.full(rows.shape[1], order))
+            return pa.record_batch({"gram": grams, "count": rows[-1]})
 
-        packets = _read_tables(self.spark, self.path, f"grams{order}")
-        return each_row(packets, listed, "gram ARRAY<BIGINT>, count BIGINT")
+        if order == 1:
+            words = self._read("vocabulary", _VOCABULARY)
+            return words.select(F.array("number").alias("gram"), "count")
+        return each_block(self._read(f"grams{order}"), listed, "gram ARRAY<BIGINT>, count BIGINT")
 
-    def score(self, docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    def score(self, docs: DataFrame, tokens_per_block: int = TOKENS_PER_BLOCK) -> DataFrame:
         """Per row: doc_id, n_tokens, n_known, base_score and the log10 probability as ``score``.
 
         Tokens are the words between blanks, with A to Z in lower case, and one end marker; a null
         or empty text has only that. ``base_score`` is the log10 probability under add-one unigram
         counts. Rows with a null or repeated ``doc_id`` are each scored, and no rows give no rows.
         """
-        estimates, vocabulary, order = self.estimates, self.vocabulary, len(self.estimates.withheld)
-
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows, texts in chunks(batches, block_bytes):
-                tokens = vocabulary.tokens(texts)[:, None]
-                ids = pa.ListArray.from_arrays([0, len(rows)], rows["doc_id"])
-                block = pack("texts", 0, tokens, [0], [len(tokens)], is_sorted=False)
-                yield from block.append_column("doc_ids", ids).to_batches()
-
-        def ask(block: pa.Table) -> dict[str, Rows]:
-            return _keys(ngrams(unpack(block)[:, 0], order))
-
-        def add_up(block: pa.Table, found: Mapping[str, Rows]) -> pa.Table:
-            sizes = np.diff(np.flatnonzero(unpack(block)[:, 0] == END), prepend=-1)
-            counts = found["grams1"][:, 0]
-            add_one = (counts + 1) / (estimates.n_tokens + estimates.n_distinct + 1)
-            return pa.table(
-                {
-                    "doc_id": block["doc_ids"][0].values,
-                    "n_tokens": sizes,
-                    "n_known": sums_of(counts > 0, sizes),
-                    "base_score": sums_of(np.log10(add_one), sizes, float),
-                    "score": sums_of(np.log10(estimates.probabilities(order, found)), sizes, float),
-                }
-            )
-
-        texts = docs.select(F.col("doc_id").cast("long"), "text")
-        blocks = texts.mapInArrow(encode, f"{PACKETS}, doc_ids ARRAY<BIGINT>")
-        blocks = pin(blocks.withColumn("block", F.monotonically_increasing_id()))
-        schema = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
-        tables = _tables_up_to(self.spark, self.path, estimates, order)
-        return consult(blocks, tables, ask, add_up, schema)
+        require_positive(tokens_per_block=tokens_per_block)
+        estimates, count_of, order = self.estimates, self._count_of, self.order
+
+        def begin(parts: Parts, numbers: Rows) -> Parts:
+            documents, tokens = number_words(parts, numbers)
+            sizes, counts = unpack(documents)[-1].view(np.int64), count_of(unpack(tokens)[0])
+            add_one = np.log10((counts + 1) / (estimates.n_tokens + estimates.n_distinct + 1))
+            sums = sums_of(counts > 0, sizes), sums_of(add_one, sizes, float), np.zeros(len(sizes))
+            return [documents, tokens, pack(rows_of(*sums))]
+
+        def pending(n: int, parts: Parts) -> tuple[np.ndarray, Rows]:
+            """The tokens that have backed off to order n, as their document and n-gram."""
+            if n == order:
+                return owners(unpack(parts[0])[-1].view(np.int64)), ngrams_of(parts, n)
+            rows = unpack(parts[1])
+            return rows[0].view(np.int64), rows[1:]
+
+        def descend(n: int, parts: Parts, found: Rows) -> Parts:
+            (document, grams), sums, unseen = pending(n, parts), unpack(parts[2]), found[0] == 0
+            scores = sums[-1].view(float)
+            scores += np.bincount(document, np.log10(estimates.factors(n, found)), len(scores))
+            return [parts[0], pack(rows_of(document[unseen], grams[1:, unseen])), pack(sums)]
+
+        def end(_: int, parts: Parts) -> pa.RecordBatch:
+            (document, (words,)), (known, base, scores) = pending(1, parts), unpack(parts[2])
+            ids, is_null, sizes = unpack(parts[0]).view(np.int64)
+            rest = np.bincount(document, np.log10(estimates.of_words(count_of(words))), len(ids))
+            columns = [pa.array(ids, mask=is_null > 0), sizes, known.view(np.int64)]
+            columns += [base.view(float), scores.view(float) + rest]
+            return pa.record_batch(columns, [field.split()[0] for field in _SCORES.split(",")])
+
+        def asking(n: int) -> Callable[[Parts], Rows]:
+            return lambda parts: pending(n, parts)[1]
+
+        turns = min(_TURNS, -(-estimates.shards // self.spark.sparkContext.defaultParallelism))
+        steps = [(words_of, _word_table(self.spark, self.path), begin, turns)]
+        for n in range(order, 1, -1):
+            steps.append((asking(n), self._table(n), partial(descend, n), turns if n == order else 1))
+        with freeing_shuffles(self.spark):
+            held = [pin(text_blocks(docs, tokens_per_block), **BLOCK_FILES)]
+            for step in steps:
+                before, shares = held, self._shards.consult(union_all(held), *step)
+                held = [pin(share, **BLOCK_FILES) for share in shares]
+                release(*before)
+        return each_block(union_all(held), end, _SCORES)
+
+    def _table(self, order: int) -> Table:
+        sums = self._read(f"hot{order}", _HOT).toArrow()
+        sums = rows_of(*(column.to_numpy() for column in sums.columns))
+        sums = sums[:, np.argsort(sums[0])]
+        hot = self.spark.sparkContext.broadcast(rows_of(sums[0], _normalised(sums[1:])))
+        layers = [self._read(f"{name}{order}") for name in ("grams", "contexts")]
+        return Table(layers, partial(_placing_hash, hot), partial(_look_up, hot))
+
+    def _write_contexts(self, order: int, hot: Broadcast) -> None:
+        """Store the denominators and weights of one order, from the finished orders below it."""
+        estimates, count_of = self.estimates, self._count_of
+
+        def contexts(parts: Parts, found: Rows | None = None) -> Parts:
+            grams = unpack(parts[0])
+            if found is None:
+                lower = estimates.of_words(count_of(grams[1]))
+            else:
+                lower = estimates.factors(order - 1, found)
+            lower, starts = (lower * _PROBABILITY_UNIT).astype(np.uint64), run_starts(grams[:-2])
+            masses = rows_of(grams[-1], estimates.given_up(order, grams[-1]), lower)
+            sums, hashes = np.add.reduceat(masses, starts, axis=1), _hash(grams[:-2, starts])
+            is_hot = _places_among(hot.value[0], hashes) >= 0
+            return [pack(_normalised(sums)), pack(rows_of(hashes[is_hot], sums[:, is_hot]))]
+
+        def hot_sums(_: int, parts: Parts) -> pa.RecordBatch:
+            names = [field.split()[0] for field in _HOT.split(",")]
+            return pa.record_batch(list(unpack(parts[1]).view(np.int64)), names)
+
+        grams = self._read(f"grams{order}")
+        if order == 2:
+            weighted = map_blocks(grams, contexts)
+        else:
+            (weighted,) = self._shards.consult(grams, _suffixes, self._table(order - 1), contexts)
+        sums = each_block(_write(weighted, f"{self.path}/contexts{order}"), hot_sums, _HOT)
+        totals = sums.groupBy("history").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+        totals.write.parquet(f"{self.path}/hot{order}")
+
+    def _read(self, name: str, schema: str = BLOCKS) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self.path}/{name}")
 
 
 def fit_katz_model(
-    docs: DataFrame, order: int = 3, path: str | None = None, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    order: int = 3,
+    path: str | None = None,
+    tokens_per_block: int = TOKENS_PER_BLOCK,
+    fan_out: int = FAN_OUT,
 ) -> KatzModel:
     """Learn from every ``text``, and store the model in the new folder ``path`` or scratch space.
 
     A null or empty text counts as one end marker, and a repeated row counts each time. With no rows
-    every token is unknown and has probability 1. A task holds about ``block_bytes`` of text, or
-    one shard, at a time; there is a shard for each such amount of the corpus.
+    every token is unknown and has probability 1. A task holds one block or shard at a time, of about
+    ``tokens_per_block`` unless a single text is longer. No result depends on that or on ``fan_out``.
     """
-    require_positive(order=order, block_bytes=block_bytes)
-    spark, texts = docs.sparkSession, docs.select("text")
+    require_positive(order=order, tokens_per_block=tokens_per_block, fan_out=fan_out)
+    spark = docs.sparkSession
     path = path or scratch_path(spark)
-    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = size // block_bytes + spark.sparkContext.defaultParallelism
-    orders = range(1, order + 1)
-
-    def counted(vocabulary: Vocabulary, wanted: Sequence[int]) -> DataFrame:
-        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for _, some in chunks(batches, block_bytes):
-                grams = ngrams(vocabulary.tokens(some), max(wanted))
-                ones = np.ones((len(grams), 1), np.int64)
-                for n in wanted:
-                    yield from partial_sums(f"grams{n}", grams[:, -n:], ones, shards).to_batches()
-
-        return total_sums(texts.mapInArrow(count, PACKETS), n_values=1)
-
     with freeing_shuffles(spark), scratch_scope(spark):
-        _frequent_words(pin(counted(Vocabulary.of([]), [1]))).write.parquet(f"{path}/vocabulary")
-        _write_tables(counted(_read_vocabulary(spark, path), orders), path)
-        grams = _read_tables(spark, path, *(f"grams{n}" for n in orders))
-        estimates = _estimates(_count_classes(grams), order, shards)
-        for n in orders[1:]:
-            _write_tables(_contexts(spark, path, estimates, n), path)
-    Folder(spark, path).publish_text("estimates.json", json.dumps(asdict(estimates)))
-    return KatzModel(spark, path)
-
-
-def ngrams(tokens: np.ndarray, order: int) -> Rows:
-    """Per token, a row of the ``order - 1`` before it and itself. A text starts with BEGINs."""
-    columns = [tokens]
-    for _ in range(order - 1):
-        earlier = np.roll(columns[0], 1)
-        columns.insert(0, np.where((earlier == END) | (columns[0] == BEGIN), BEGIN, earlier))
-    return np.array(columns).T
+        texts = docs.select(F.lit(None).alias("doc_id"), "text")
+        worded = pin(text_blocks(texts, tokens_per_block), **BLOCK_FILES)
+        sizes = each_block(worded, count_tokens, "tokens BIGINT")
+        n_tokens = sizes.agg(F.sum("tokens")).first()[0] or 0
+        n_shards = max(n_tokens // tokens_per_block, spark.sparkContext.defaultParallelism)
+        shards = Shards(n_shards, max(fan_out, 2))
+        with scratch_scope(spark):
+            words = _write_vocabulary(worded, shards, path, tokens_per_block)
+        tallies = [dict(words.groupBy("count").agg(F.count("*")).collect())]
+
+        (numbered,) = shards.consult(worded, words_of, _word_table(spark, path), number_words)
+        source = numbered = pin(numbered, **BLOCK_FILES)
+        release(worded)
+        hot = _hot_histories(numbered, order, _DRAWS_PER_SHARD * shards.size / max(n_tokens, 1))
+        for n in range(order, 1, -1):
+            tally = partial(_tally_ngrams, n) if n == order else _tally_suffixes
+            grams = shards.add_up(source, tally, partial(_placing_hash, hot[n]))
+            source = _write(grams, f"{path}/grams{n}")
+            release(numbered)
+            tallies.insert(1, _small_counts(source))
+
+        model = KatzModel(spark, path, _estimates(tallies, n_tokens, shards))
+        for n in range(2, order + 1):
+            model._write_contexts(n, hot[n])
+    Folder(spark, path).publish_text("estimates.json", json.dumps(asdict(model.estimates)))
+    return model
 
 
 def good_turing_discounts(n_with_count: Mapping[int, int]) -> list[float]:
     """What an n-gram of each count from 0 to ``MAX_DISCOUNTED`` gives up.
 
-    Copies in a corpus can make the counts of counts so uneven that a Good-Turing estimate is no
-    discount at all. Such a count gives up one half.
+    Copies in a corpus can make the counts of counts so uneven that an estimate is no discount at
+    all. They are then smoothed by the power law that fits them best, as Gale and Sampson (1995) do.
+    Only where that falls too slowly, as it may for a few lines of text, does each give up one half.
     """
-    n = [n_with_count.get(count, 0) for count in range(MAX_DISCOUNTED + 2)]
-    withheld = [0.0]
-    for count in range(1, MAX_DISCOUNTED + 1):
-        ratio = 0.0
-        if n[count] and n[1] > (MAX_DISCOUNTED + 1) * n[-1]:
-            trusted = (MAX_DISCOUNTED + 1) * n[-1] / n[1]
-            ratio = ((count + 1) * n[count + 1] / (count * n[count]) - trusted) / (1 - trusted)
-        withheld.append(count * (1 - ratio) if 0 < ratio < 1 else 0.5)
-    return withheld
-
-
-def _keys(grams: Rows) -> dict[str, Rows]:
-    """By table, the keys that the probability of each n-gram's last word rests on."""
-    orders = range(1, grams.shape[1] + 1)
-    return {f"grams{n}": grams[:, -n:] for n in orders} | {
-        f"contexts{n}": grams[:, -n:-1] for n in orders[1:]
-    }
-
-
-def _tables_up_to(spark: SparkSession, path: str, estimates: Estimates, order: int) -> Tables:
-    orders = range(1, order + 1)
-    n_values = {f"grams{n}": 1 for n in orders} | {f"contexts{n}": 2 for n in orders[1:]}
-    numbers = min(estimates.n_distinct, MAX_NUMBERED_WORDS) + END + 1
-    resident = {
-        name: resident_rows(_read_tables(spark, path, name), n_values[name], numbers)
-        for name in n_values.keys() & {"grams1", "contexts2"}
-    }
-    return Tables(_read_tables(spark, path, *n_values), estimates.shards, n_values, resident)
-
-
-def _contexts(spark: SparkSession, path: str, estimates: Estimates, order: int) -> DataFrame:
-    """The denominators and backoff weights of one order, from the finished orders below it."""
-
-    def ask(shard: pa.Table) -> dict[str, Rows]:
-        return _keys(unpack(shard)[:, 1:order])
-
-    def masses(shard: pa.Table, found: Mapping[str, Rows]) -> pa.Table:
-        rows = unpack(shard)
-        counts = rows[:, -1]
-        lower = (estimates.probabilities(order - 1, found) * _PROBABILITY_UNIT).astype(np.int64)
-        values = np.column_stack([counts, estimates.given_up(order, counts), lower])
-        return partial_sums(f"contexts{order}", rows[:, : order - 1], values, estimates.shards)
-
-    def normalise(sums: Rows) -> Rows:
-        total, given_up, lower = sums[:, -3:].T
-        denominator, left_over = _left_over(total, given_up)
-        weight = left_over * _PROBABILITY_UNIT / np.maximum(_PROBABILITY_UNIT - lower, 1)
-        return np.column_stack([sums[:, :-3], denominator, weight.view(np.int64)])
-
-    grams = _read_tables(spark, path, f"grams{order}")
-    parts = consult(grams, _tables_up_to(spark, path, estimates, order - 1), ask, masses, PACKETS)
-    return total_sums(parts, n_values=3, finish=normalise)
+    counts = np.arange(1, MAX_DISCOUNTED + 2)
+    observed = np.array([n_with_count.get(count, 0) for count in counts.tolist()], float)
+    candidates, present = [observed] * bool(observed.all()), observed > 0
+    if present.sum() > 1:
+        slope, _ = np.polyfit(np.log(counts[present]), np.log(observed[present]), 1)
+        candidates.append(counts ** round(slope, 9))
+    for n in candidates:
+        mass = counts * n
+        if (trusted := mass[-1] / mass[0]) < 1:
+            ratios = (mass[1:] / mass[:-1] - trusted) / (1 - trusted)
+            if ((ratios > 0) & (ratios < 1)).all():
+                return [0.0, *(counts[:-1] * (1 - ratios)).tolist()]
+    return [0.0] + [0.5] * MAX_DISCOUNTED
+
+
+def _estimates(tallies: list[dict[int, int]], n_tokens: int, shards: Shards) -> Estimates:
+    withheld = [[int(part * _COUNT_UNIT) for part in good_turing_discounts(t)] for t in tallies]
+    given_up = sum(tallies[0].get(count, 0) * part for count, part in enumerate(withheld[0]))
+    unigrams = n_tokens, sum(tallies[0].values()), *_left_over(n_tokens, given_up)
+    return Estimates(shards.size, shards.fan_out, *unigrams, withheld)
 
 
 def _left_over(total: np.ndarray | int, given_up: np.ndarray | int) -> tuple:
@@ -284,59 +319,154 @@ def _left_over(total: np.ndarray | int, given_up: np.ndarray | int) -> tuple:
     return total + added, (given_up / _COUNT_UNIT + added) / (total + added)
 
 
-def _count_classes(grams: DataFrame) -> dict[str, dict[int, tuple[int, int]]]:
-    """By table and count, the keys and their occurrences. Counts above 64 go by powers of two."""
+def _normalised(sums: Rows) -> Rows:
+    """Denominators and weights, from histories' counts, freed mass and lower-order mass."""
+    total, given_up, lower = sums.astype(np.int64)
+    denominator, left_over = _left_over(total, given_up)
+    unseen = np.maximum(_PROBABILITY_UNIT - lower, 1) / _PROBABILITY_UNIT
+    return rows_of(denominator, left_over / unseen)
+
+
+def _look_up(hot: Broadcast, parts: Parts, keys: Rows) -> Rows:
+    """The count and denominator of each seen n-gram, and the weight of each other with a history."""
+    grams = unpack(parts[0]) if parts else np.empty((len(keys) + 1, 0), np.uint64)
+    local = unpack(parts[1]) if parts else np.empty((2, 0), np.uint64)
+    # The place -1, for what is missing, finds the zeros at the end.
+    contexts = np.hstack([local, hot.value[1:], np.zeros((2, 1), np.uint64)])
+    starts, gram = run_starts(grams[:-2]), find(grams[:-1], keys)
+    history = np.append(owners(np.diff(starts, append=grams.shape[1])), -1)[gram]
+    history[gram < 0] = find(grams[:-2, starts], keys[:-1, gram < 0])
+    among_hot = _places_among(hot.value[0], _hash(keys[:-1]))
+    history = np.where(among_hot < 0, history, len(starts) + among_hot)
+    denominators, weights = contexts.take(history, axis=1)
+    counts = np.append(grams[-1], np.uint64(0))[gram]
+    return rows_of(counts, denominators * (gram >= 0), weights * (gram < 0))
+
+
+def _hash(keys: Rows) -> np.ndarray:
+    hashes = np.uint64(1)
+    for column in keys:
+        hashes = mix(hashes + column)
+    return hashes
+
+
+def _placing_hash(hot: Broadcast, grams: Rows) -> np.ndarray:
+    hashes = _hash(grams[:-1])
+    spread = np.flatnonzero(_places_among(hot.value[0], hashes) >= 0)
+    hashes[spread] = _hash(grams[:, spread])
+    return hashes
+
+
+def _places_among(ascending: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Each hash's place, or -1. A table of the leading bits spares nearly all of them the search."""
+    shift, places = 58 - len(ascending).bit_length(), np.full(len(hashes), -1)
+    taken = np.zeros(1 << (64 - shift), bool)
+    taken[ascending >> shift] = True
+    likely = np.flatnonzero(taken[(hashes >> shift).view(np.int64)])
+    nearest = ascending.searchsorted(hashes[likely], "right") - 1
+    places[likely] = np.where(ascending[nearest] == hashes[likely], nearest, -1)
+    return places
+
+
+def _hot_histories(numbered: DataFrame, order: int, rate: float) -> dict[int, Broadcast]:
+    """By order, the hashes of the hot histories. A draw picks them, as they change no result."""
+
+    def draw(number: int, parts: Parts) -> pa.RecordBatch:
+        grams, dice = ngrams_of(parts, order), np.random.default_rng(number)
+        drawn = grams[:, dice.integers(grams.shape[1], size=dice.poisson(grams.shape[1] * rate))]
+        hashes = [_hash(drawn[-n:-1]).view(np.int64) for n in orders]
+        return pa.record_batch({"n": np.repeat(orders, drawn.shape[1]), "hash": np.ravel(hashes)})
+
+    if not (orders := range(2, order + 1)):
+        return {}
+    draws = each_block(numbered, draw, "n BIGINT, hash BIGINT").groupBy("n", "hash").count()
+    often, n_often = pin_counted(draws.filter(4 * F.col("count") >= _DRAWS_PER_SHARD))
+    hottest = often.orderBy(F.desc("count")).limit(min(n_often, MAX_HOT_HISTORIES)).toArrow()
+    lengths, hashes = (hottest[name].to_numpy() for name in ("n", "hash"))
+    share = numbered.sparkSession.sparkContext.broadcast
+    return {n: share(np.sort(rows_of(hashes[lengths == n]))) for n in orders}
+
+
+def _tally_ngrams(order: int, parts: Parts) -> tuple[Rows, np.ndarray]:
+    grams = ngrams_of(parts, order)
+    return grams, np.ones(grams.shape[1], np.uint64)
+
+
+def _tally_suffixes(parts: Parts) -> tuple[Rows, np.ndarray]:
+    grams = unpack(parts[0])
+    return grams[1:-1], grams[-1]
+
+
+def _suffixes(parts: Parts) -> Rows:
+    return _tally_suffixes(parts)[0]
+
+
+def _small_counts(grams: DataFrame) -> dict[int, int]:
+    """How many n-grams have each of the counts that discounts rest on."""
+
+    def histogram(_: int, parts: Parts) -> pa.RecordBatch:
+        counts = unpack(parts[0])[-1].view(np.int64)
+        keys = np.bincount(counts[counts <= MAX_DISCOUNTED + 1])
+        return pa.record_batch({"count": np.arange(len(keys)), "keys": keys})
+
+    rows = each_block(grams, histogram, "count BIGINT, keys BIGINT")
+    return dict(rows.groupBy("count").sum("keys").collect())
+
+
+def _write_vocabulary(worded: DataFrame, shards: Shards, path: str, block_size: int) -> DataFrame:
+    """Number the words by falling count, and store them as plain rows and in shards."""
 
-    def histogram(shard: pa.Table) -> Iterator[pa.Table]:
-        counts, keys = np.unique(unpack(shard)[:, -1], return_counts=True)
-        floor = np.where(counts > 64, 1 << np.frexp(counts)[1].astype(np.int64) - 1, counts)
-        table = pa.repeat(shard["table"][0], len(counts))
-        yield pa.table({"table": table, "floor": floor, "keys": keys, "total": counts * keys})
+    def listed(_: int, parts: Parts) -> pa.RecordBatch:
+        return pa.record_batch(list(unpack(parts[0]).view(np.int64)), ["hash", "count"])
 
-    classes: dict[str, dict[int, tuple[int, int]]] = {}
-    rows = each_row(grams, histogram, "table STRING, floor BIGINT, keys BIGINT, total BIGINT")
-    for table, floor, keys, total in rows.groupBy("table", "floor").sum("keys", "total").collect():
-        classes.setdefault(table, {})[floor] = keys, total
-    return classes
+    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Parts]:
+        held, size = [], 0
+        for batch in batches:
+            held.append(pack(rows_of(batch["hash"].to_numpy(), batch["number"].to_numpy())))
+            if (size := size + len(batch)) >= block_size:
+                yield held
+                held, size = [], 0
+        if held:
+            yield held
 
+    def entries(parts: Parts) -> tuple[Rows, np.ndarray]:
+        rows = unpack(*parts)
+        return rows[:1], rows[1]
 
-def _estimates(classes: Mapping[str, Mapping], order: int, shards: int) -> Estimates:
-    withheld = []
-    for n in range(1, order + 1):
-        n_with_count = {count: keys for count, (keys, _) in classes.get(f"grams{n}", {}).items()}
-        withheld.append([int(part * _COUNT_UNIT) for part in good_turing_discounts(n_with_count)])
-    words = classes.get("grams1", {})
-    n_tokens = sum(total for _, total in words.values())
-    given_up = sum(words.get(count, [0])[0] * part for count, part in enumerate(withheld[0]))
-    n_distinct = sum(keys for keys, _ in words.values())
-    return Estimates(shards, n_tokens, n_distinct, *_left_over(n_tokens, given_up), withheld)
+    totals = shards.add_up(worded, tally_words, _hash)
+    words = pin(each_block(totals, listed, "hash BIGINT, count BIGINT")).withColumn("all", F.lit(0))
+    ranked = number_rows(words, "all", [F.desc("count"), "hash"], "number").drop("all")
+    ranked = ranked.withColumn("number", F.col("number") + (FIRST_WORD - 1))
+    ranked.write.parquet(f"{path}/vocabulary")
+    stored = worded.sparkSession.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary")
+    blocks = stored.mapInArrow(lambda batches: new_blocks(gathered(batches)), BLOCKS)
+    _write(shards.add_up(blocks, entries, _hash), f"{path}/words")
+    return stored
 
 
-def _frequent_words(words: DataFrame) -> DataFrame:
-    """The ``hash`` and ``count`` of the most frequent words, at most ``MAX_NUMBERED_WORDS``."""
-    least, taken = np.inf, 0
-    for floor, (keys, _) in sorted(_count_classes(words).get("grams1", {}).items(), reverse=True):
-        if (taken := taken + keys) <= MAX_NUMBERED_WORDS:
-            least = floor
+def _word_table(spark: SparkSession, path: str) -> Table:
+    """From the hash of a word to its number."""
 
-    def frequent(shard: pa.Table) -> Iterator[pa.Table]:
-        hashes, counts = unpack(shard).T
-        wanted = (counts >= least) & (hashes != END)
-        yield pa.table({"hash": hashes[wanted], "count": counts[wanted]})
+    def look_up(parts: Parts, keys: Rows) -> Rows:
+        stored = unpack(parts[0]) if parts else np.empty((2, 0), np.uint64)
+        return rows_of(np.append(stored[1], np.uint64(UNKNOWN))[find(stored[:1], keys)])
 
-    return each_row(words, frequent, "hash BIGINT, count BIGINT")
+    return Table([spark.read.schema(BLOCKS).parquet(f"{path}/words")], _hash, look_up)
 
 
-def _read_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
-    words = spark.read.schema("hash BIGINT, count BIGINT").parquet(f"{path}/vocabulary").toArrow()
-    by_frequency = words.sort_by([("count", "descending"), ("hash", "ascending")])
-    return Vocabulary.of(by_frequency["hash"].to_numpy())
+def _count_steps(spark: SparkSession, path: str) -> Broadcast:
+    """The first number of each distinct count. N tokens have fewer than sqrt(2 N) such counts."""
+    words = spark.read.schema(_VOCABULARY).parquet(f"{path}/vocabulary")
+    steps = words.groupBy("count").agg(F.min("number").alias("first")).toArrow().sort_by("first")
+    firsts, counts = (np.append(0, steps[name].to_numpy()) for name in ("first", "count"))
+    return spark.sparkContext.broadcast((firsts, counts))
 
 
-def _write_tables(packets: DataFrame, path: str) -> None:
-    writer = packets.write.mode("append").partitionBy("table")
-    writer.parquet(f"{path}/tables", compression="zstd")
+def _word_counts(steps: Broadcast, numbers: np.ndarray) -> np.ndarray:
+    firsts, counts = steps.value
+    return counts[firsts.searchsorted(numbers.view(np.int64), "right") - 1]
 
 
-def _read_tables(spark: SparkSession, path: str, *names: str) -> DataFrame:
-    return spark.read.schema(PACKETS).parquet(f"{path}/tables").filter(F.col("table").isin(*names))
+def _write(blocks: DataFrame, path: str) -> DataFrame:
+    blocks.write.options(**BLOCK_FILES).parquet(path)
+    return blocks.sparkSession.read.schema(BLOCKS).parquet(path)

@@ -1,262 +1,302 @@
-"""Shuffling rows of whole numbers in bulk, for tables that have a row per word of the corpus.
+"""Counting and looking up keys of whole numbers, for tables with a row per word of the corpus.
 
-A *packet* is one Spark row that holds many such rows: those that one ``block`` of work sends to one
-``shard`` of a ``table``. Its columns are runs of variable-length integers, a few bytes a row where
-Spark's own rows take some tens. Packing is vectorised over all packets at once, so it costs no more
-per row when there are so many shards that each packet is tiny.
+As single Spark rows, such keys would take several times the corpus in every shuffle. So they travel
+in bulk: a *block* is one Spark row with about a million of them, and a *packet* is what a block sends
+to one shard. Both hold compressed byte planes, about two bytes a number. A block merges its repeats
+first, so even the most frequent key reaches its shard only once per block.
 
-Keys are dealt to shards by their hash, after each block has merged its repeats. So even the most
-frequent key reaches its shard only once per block.
+A block never makes more than ``fan_out`` packets. Where there are more shards, packets take several
+hops, as in a butterfly network, and are merged and cut anew at each. They therefore keep their size
+however many shards there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import zstandard
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
-from readloom.functions.frames import spread
-from readloom.llm.arrays import bounds_of, cut_bytes, raw_bytes, starts_of
+from readloom.functions.frames import spread, union_all
+from readloom.sources.scratch import pin, release
 
-PACKETS = (
-    "table STRING, shard BIGINT, block BIGINT, size BIGINT, sorted BOOLEAN, data ARRAY<BINARY>"
-)
+BLOCKS = "block BIGINT, parts ARRAY<BINARY>"
+FAN_OUT = 256
 
-Rows = np.ndarray
+# Blocks are compressed already, and so large that Parquet must look at its size after each.
+BLOCK_FILES = {
+    "compression": "none",
+    "parquet.enable.dictionary": False,
+    "parquet.block.size": 8 << 20,
+    "parquet.page.size.row.check.min": 1,
+}
 
-_SMALL = 1 << 30
-_WIDTH_LIMITS = 1 << np.arange(7, 64, 7, dtype=np.uint64)
+_PACKETS = "shard BIGINT, data BINARY"
 
+# A prime, so that the blocks of different tasks leave different remainders by any number of shards.
+_BLOCKS_PER_TASK = 2**31 - 1
 
-def pack(
-    table: str, block: int, rows: Rows, shards: np.ndarray, sizes: np.ndarray, is_sorted: bool
-) -> pa.Table:
-    """A packet for each of the ``shards``, with its share of the consecutive ``rows``.
+# Unsigned 64-bit numbers, with a line for each column of a table.
+Rows = np.ndarray
 
-    If the first column ascends within each packet, only its increments are stored.
-    """
-    bounds, columns = bounds_of(sizes), [np.ascontiguousarray(column) for column in rows.T]
-    if is_sorted:
-        columns[0] = np.diff(columns[0], prepend=0)
-        columns[0][bounds[:-1]] = rows[bounds[:-1], 0]
-    runs = pa.concat_arrays([_encode(column.view(np.uint64), bounds) for column in columns])
-    by_packet = runs.take(np.arange(len(runs)).reshape(len(columns), -1).T.ravel())
-    list_bounds = np.arange(len(sizes) + 1, dtype=np.int32) * len(columns)
-    return pa.table(
-        {
-            "table": pa.repeat(table, len(sizes)),
-            "shard": pa.array(shards, pa.int64()),
-            "block": pa.repeat(block, len(sizes)),
-            "size": pa.array(sizes, pa.int64()),
-            "sorted": pa.repeat(is_sorted, len(sizes)),
-            "data": pa.ListArray.from_arrays(list_bounds, by_packet),
-        }
-    )
-
-
-def unpack(packets: pa.Table) -> Rows:
-    """The rows of one or more packets of the same kind, end to end."""
-    data, sizes = packets["data"].combine_chunks(), packets["size"].to_numpy()
-    rows = np.empty((sizes.sum(), len(data[0])), np.int64, order="F")
-    for column in range(rows.shape[1]):
-        rows[:, column] = _decode(raw_bytes(pc.list_element(data, column))[0])
-    if packets["sorted"][0].as_py():
-        totals, firsts = np.cumsum(rows[:, 0]), starts_of(sizes)
-        rows[:, 0] = totals - np.repeat(totals[firsts] - rows[firsts, 0], sizes)
+# What a block holds: several ``Rows``, each packed.
+Parts = list[bytes]
+
+
+def pack(rows: Rows) -> bytes:
+    """The rows as the byte planes in which any column differs from its least value, compressed."""
+    lows = rows.min(axis=1, initial=2**64 - 1)
+    offsets = np.subtract(rows, lows[:, None], order="C")
+    widths = [(high.bit_length() + 7) // 8 for high in offsets.max(axis=1, initial=0).tolist()]
+    planes = [np.array([*rows.shape, *widths, *lows.tolist()], np.uint64)]
+    for column, width in zip(offsets.view(np.uint8), widths):
+        planes += [column[byte::8] for byte in range(width)]
+    # Ending a block after each plane gives it a code table of its own.
+    writer, end = zstandard.ZstdCompressor(1).compressobj(), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    written = [writer.compress(plane.tobytes()) + writer.flush(end) for plane in planes]
+    return b"".join([*written, writer.flush()])
+
+
+def unpack(*packed: bytes) -> Rows:
+    """The rows of one or more results of ``pack``, end to end."""
+    reader = zstandard.ZstdDecompressor()
+    contents = [reader.decompressobj().decompress(data) for data in packed]
+    shapes = [np.frombuffer(content, np.uint64, 2).tolist() for content in contents]
+    rows, stop = np.zeros((shapes[0][0], sum(size for _, size in shapes)), np.uint64), 0
+    for content, (n_columns, size) in zip(contents, shapes):
+        head = np.frombuffer(content, np.uint64, 2 + 2 * n_columns)
+        widths, lows = head[2:].reshape(2, -1)
+        planes = iter(np.frombuffer(content, np.uint8)[head.nbytes :].reshape(widths.sum(), size))
+        own, stop = rows[:, stop : stop + size], stop + size
+        for column, width in zip(own, widths):
+            for byte in range(width):
+                column.view(np.uint8)[byte::8] = next(planes)
+        own += lows[:, None]
     return rows
 
 
-def each_row(
-    frame: DataFrame, work: Callable[[pa.Table], Iterable[pa.Table]], schema: str
-) -> DataFrame:
-    """The tables that ``work`` makes of each single row, such as a packet."""
+def rows_of(*columns: np.ndarray) -> Rows:
+    """Columns, or whole ``Rows``, side by side. Doubles keep their bits."""
+    bits = [column.view(np.uint64) if column.dtype == float else column for column in columns]
+    return np.vstack(bits, dtype=np.uint64, casting="unsafe")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in range(batch.num_rows):
-                for result in work(pa.table(batch[row : row + 1])):
-                    yield from result.to_batches()
 
-    return frame.mapInArrow(run, schema)
+def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """The stable order of rows by their columns, the first deciding first.
 
+    Each pass sorts plain numbers that carry their place, which is many times faster than an argsort.
+    """
+    size = len(columns[0])
+    order, places, bits = np.arange(size), np.arange(size, dtype=np.uint64), size.bit_length()
+    for column in columns[::-1]:
+        for shift in range(0, int(column.max(initial=0)).bit_length(), 64 - bits):
+            keys = column.take(order)
+            keys >>= shift
+            keys <<= bits
+            keys |= places
+            keys.sort()
+            keys &= (1 << bits) - 1
+            order = order.take(keys.view(np.int64))
+    return order
+
+
+def run_starts(rows: Rows) -> np.ndarray:
+    """Where each run of equal rows begins."""
+    is_first = np.ones(rows.shape[1], bool)
+    is_first[1:] = (rows[:, 1:] != rows[:, :-1]).any(axis=0)
+    return np.flatnonzero(is_first)
+
+
+def distinct(keys: Rows) -> tuple[Rows, np.ndarray]:
+    """The distinct rows in ascending order, and each row's place among them."""
+    order = sort_order(keys)
+    ordered = keys.take(order, axis=1)
+    starts, places = run_starts(ordered), np.empty(len(order), np.int64)
+    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
+    return ordered.take(starts, axis=1), places
 
-def partial_sums(table: str, keys: Rows, values: Rows, shards: int) -> pa.Table:
-    """Packets with the sums of ``values`` for each distinct row of ``keys``."""
-    distinct, place, targets, sizes = _dealt(keys, shards)
-    return pack(table, 0, _with_sums(distinct, place, values), targets, sizes, is_sorted=True)
 
+def counted(keys: Rows, counts: np.ndarray) -> Rows:
+    """The distinct rows in ascending order, each followed by the sum of its ``counts``."""
+    order = sort_order(keys)
+    ordered = keys.take(order, axis=1)
+    starts = run_starts(ordered)
+    return rows_of(ordered.take(starts, axis=1), np.add.reduceat(counts.take(order), starts))
 
-def total_sums(
-    packets: DataFrame, n_values: int, finish: Callable[[Rows], Rows] | None = None
-) -> DataFrame:
-    """One packet per table and shard, with the ``partial_sums`` added up and then finished."""
 
-    def add_up(parts: pa.Table) -> pa.Table:
-        rows = unpack(parts)
-        totals = _with_sums(*_distinct(rows[:, :-n_values]), rows[:, -n_values:])
-        table, shard = parts["table"][0].as_py(), parts["shard"][0].as_py()
-        totals = finish(totals) if finish else totals
-        return pack(table, shard, totals, [shard], [len(totals)], is_sorted=True)
+def find(stored: Rows, keys: Rows) -> np.ndarray:
+    """Each key's place among some distinct ``stored`` ones, or -1 if it is missing."""
+    known, places = distinct(np.hstack([stored, keys]))
+    found = np.full(known.shape[1], -1)
+    found[places[: stored.shape[1]]] = np.arange(stored.shape[1])
+    return found[places[stored.shape[1] :]]
 
-    return _by_shard(packets).applyInArrow(add_up, PACKETS)
 
+def new_blocks(contents: Iterable[Parts]) -> Iterator[pa.RecordBatch]:
+    """A task's blocks, under numbers that no other task uses."""
+    for number, parts in enumerate(contents, TaskContext.get().partitionId() * _BLOCKS_PER_TASK):
+        yield _block(number, parts)
 
-@dataclass(frozen=True)
-class Tables:
-    """The ``packets`` of ``total_sums`` for several tables, whose keys have ``n_values`` values.
 
-    For a table with a one-column key, ``resident`` may hold the values of the keys from 0 up to
-    some bound. Every task has those at hand.
-    """
+def each_block(
+    blocks: DataFrame, work: Callable[[int, Parts], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """The rows that ``work`` makes of each block's number and parts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for number, parts in zip(batch["block"].to_pylist(), batch["parts"]):
+                yield work(number, parts.as_py())
 
-    packets: DataFrame
-    shards: int
-    n_values: Mapping[str, int]
-    resident: Mapping[str, Rows]
+    return blocks.mapInArrow(run, schema)
 
 
-def resident_rows(packets: DataFrame, n_values: int, bound: int) -> Rows:
-    """The values of a table's one-column keys from 0 up to ``bound``, which are 0 if missing."""
+def map_blocks(blocks: DataFrame, change: Callable[[Parts], Parts]) -> DataFrame:
+    """The blocks with changed parts."""
+    return each_block(blocks, lambda number, parts: _block(number, change(parts)), BLOCKS)
 
-    def low_keys(shard: pa.Table) -> Iterator[pa.Table]:
-        rows = unpack(shard)
-        if size := rows[:, 0].searchsorted(bound):
-            yield pack("low", 0, rows[:size], [0], [size], is_sorted=True)
 
-    values, found = np.zeros((bound, n_values), np.int64), each_row(packets, low_keys, PACKETS)
-    if (found := found.toArrow()).num_rows:
-        rows = unpack(found)
-        values[rows[:, 0]] = rows[:, 1:]
-    return values
+class Table(NamedTuple):
+    """A block per shard in each of its ``layers``, the ``hash_of`` keys that places them, and a way
+    to ``look_up`` the values of keys in the parts of one shard, of which an empty one has none.
+    """
 
+    layers: list[DataFrame]
+    hash_of: Callable[[Rows], np.ndarray]
+    look_up: Callable[[Parts, Rows], Rows]
 
-def consult(
-    blocks: DataFrame,
-    tables: Tables,
-    ask: Callable[[pa.Table], Mapping[str, Rows]],
-    finish: Callable[[pa.Table, Mapping[str, Rows]], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Let each row of ``blocks``, which has its own ``block`` number, look up keys in ``tables``.
 
-    ``ask`` gives a block's keys by table. ``finish`` gets the block and, by table, each key's
-    values, which are 0 where the key is missing. Distinct keys travel to their shards, and only
-    the values travel back.
-    """
-    shards, n_values = tables.shards, tables.n_values
-    resident = blocks.sparkSession.sparkContext.broadcast(tables.resident)
-    bounds = {table: len(tables.resident.get(table, ())) for table in n_values}
-
-    def request(block: pa.Table) -> Iterator[pa.Table]:
-        for table, keys in ask(block).items():
-            distinct, _, targets, sizes = _dealt(keys[keys[:, 0] >= bounds[table]], shards)
-            yield pack(table, block["block"][0].as_py(), distinct, targets, sizes, is_sorted=True)
-
-    def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
-        if not requests.num_rows:
-            return requests
-        table, keys = requests["table"][0].as_py(), unpack(requests)
-        width = keys.shape[1]
-        nothing = np.zeros((0, width + n_values[table]), np.int64)
-        stored = unpack(shard) if shard.num_rows else nothing
-        place = _ranks(np.concatenate([stored[:, :width], keys]))
-        values = np.zeros((place.max() + 1, n_values[table]), np.int64)
-        values[place[: len(stored)]] = stored[:, width:]
-        targets, sizes = requests["shard"].to_numpy(), requests["size"].to_numpy()
-        wanted = values.take(place[len(stored) :], axis=0)
-        replies = pack(table, 0, wanted, targets, sizes, is_sorted=False)
-        return replies.set_column(2, "block", requests["block"])
-
-    def conclude(block: pa.Table, replies: pa.Table) -> pa.Table:
-        replies, found = replies.sort_by("shard"), {}
-        for table, keys in ask(block).items():
-            at_hand = resident.value.get(table, np.zeros((1, n_values[table]), np.int64))
-            found[table] = at_hand.take(keys[:, 0], axis=0, mode="clip")
-            if (asked := keys[:, 0] >= bounds[table]).any():
-                values = unpack(replies.filter(pc.field("table") == table))
-                found[table][asked] = values.take(_dealt(keys[asked], shards)[1], axis=0)
-        return finish(block, found)
-
-    requests = _by_shard(each_row(blocks, request, PACKETS))
-    replies = requests.cogroup(_by_shard(tables.packets)).applyInArrow(reply, PACKETS)
-    by_block = [spread(side, "block").groupBy("block") for side in (blocks, replies)]
-    return by_block[0].cogroup(by_block[1]).applyInArrow(conclude, schema)
-
-
-def _by_shard(packets: DataFrame) -> GroupedData:
-    return spread(packets, "table", "shard").groupBy("table", "shard")
-
-
-def _ranks(keys: Rows) -> np.ndarray:
-    """Each row's place among the distinct rows in ascending order. No key may be negative."""
-    codes = np.zeros(len(keys), np.int64)
-    for column in keys.T:
-        codes = _narrowed(codes) << 32 | _narrowed(column)
-    return np.unique(codes, return_inverse=True)[1]
-
-
-def _narrowed(values: np.ndarray) -> np.ndarray:
-    """Numbers of 31 bits in the same order. Only the large ones have to be sorted for that."""
-    narrow, large = values.copy(), np.flatnonzero(values >= _SMALL)
-    narrow[large] = _SMALL + np.unique(values[large], return_inverse=True)[1]
-    return narrow
-
-
-def _distinct(keys: Rows) -> tuple[Rows, np.ndarray]:
-    """The distinct rows in ascending order, and each row's place among them."""
-    place = _ranks(keys)
-    example = np.empty(place.max(initial=-1) + 1, np.intp)
-    example[place] = np.arange(len(place))
-    return keys.take(example, axis=0), place
-
-
-def _dealt(keys: Rows, shards: int) -> tuple[Rows, np.ndarray, np.ndarray, np.ndarray]:
-    """As ``_distinct`` but ordered by shard first, then the shards in use and their sizes."""
-    distinct, place = _distinct(keys)
-    hashes = np.zeros(len(distinct), np.uint64)
-    for column in distinct.T:
-        hashes = (hashes ^ hashes >> 29 ^ column.astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
-    shard = ((hashes >> 32) * np.uint64(shards) >> 32).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    moved = np.empty(len(order), np.intp)
-    moved[order] = np.arange(len(order))
-    return distinct.take(order, axis=0), moved[place], *np.unique(shard, return_counts=True)
-
-
-def _with_sums(distinct: Rows, place: np.ndarray, values: Rows) -> Rows:
-    sums = np.zeros((values.shape[1], len(distinct)), np.int64)
-    for total, column in zip(sums, values.T):
-        np.add.at(total, place, column)
-    return np.vstack([distinct.T, sums]).T
-
-
-def _encode(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """Seven bits to a byte, lowest first, with the eighth set while more follow."""
-    widths = np.ones(len(values), np.uint8)
-    for limit in _WIDTH_LIMITS[_WIDTH_LIMITS <= values.max(initial=0)]:
-        widths += values >= limit
-    offsets = bounds_of(widths)
-    data, at = np.empty(offsets[-1], np.uint8), offsets[:-1]
-    while len(values):
-        more = values > 0x7F
-        data[at] = values.astype(np.uint8) | more.view(np.uint8) << 7
-        more = np.flatnonzero(more)
-        at, values = at[more] + 1, values[more] >> 7
-    return cut_bytes(data, offsets[bounds], pa.binary())
-
-
-def _decode(data: np.ndarray) -> np.ndarray:
-    at = np.flatnonzero(data < 0x80)
-    values = data[at].astype(np.int64)
-    # From a value's last byte back. Before the very first byte comes the very last, which is final.
-    longer = np.flatnonzero(data[at - 1] > 0x7F)
-    at = at[longer] - 1
-    while len(longer):
-        values[longer] = values[longer] << 7 | data[at] & 0x7F
-        more = np.flatnonzero(data[at - 1] > 0x7F)
-        longer, at = longer[more], at[more] - 1
-    return values
+@dataclass(frozen=True)
+class Shards:
+    """The ``size`` shards of some tables, and the way there and back."""
+
+    size: int
+    fan_out: int = FAN_OUT
+
+    def add_up(
+        self,
+        blocks: DataFrame,
+        tally: Callable[[Parts], tuple[Rows, np.ndarray]],
+        hash_of: Callable[[Rows], np.ndarray],
+    ) -> DataFrame:
+        """A block per shard, with the ``counted`` keys that ``tally`` finds in all ``blocks``."""
+
+        def send(number: int, parts: Parts) -> pa.RecordBatch:
+            keys, counts = tally(parts)
+            return self.packets(counted(rows_of(hash_of(keys) % self.size, keys), counts), number)
+
+        def total(packets: pa.Table) -> pa.Table:
+            rows = unpack(*packets["data"].to_pylist())
+            return pa.table(_block(int(rows[0, 0]), [pack(counted(rows[1:-1], rows[-1]))]))
+
+        return self._delivered(each_block(blocks, send, _PACKETS)).applyInArrow(total, BLOCKS)
+
+    def consult(
+        self,
+        blocks: DataFrame,
+        ask: Callable[[Parts], Rows],
+        table: Table,
+        finish: Callable[[Parts, Rows], Parts],
+        turns: int = 1,
+    ) -> Iterator[DataFrame]:
+        """The blocks as ``finish`` makes them, given the values of the keys that they ``ask`` for.
+
+        Distinct keys travel to their shards, and only the values travel back. The work is done in
+        ``turns``, each of which shuffles that share of it. Store each frame before taking the next.
+        """
+        layers, hash_of, look_up = table
+
+        def addressed(parts: Parts) -> Rows:
+            keys = ask(parts)
+            return rows_of(hash_of(keys) % self.size, keys)
+
+        def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
+            if not requests.num_rows:
+                return requests
+            rows = unpack(*requests["data"].to_pylist())
+            parts = sum(shard.sort_by("layer")["parts"].to_pylist(), [])
+            replies = rows_of(rows[1] % self.size, rows[1], rows[0], look_up(parts, rows[2:]))
+            return pa.table(self.packets(replies, int(rows[0, 0])))
+
+        def answered(turn: int) -> DataFrame:
+            def request(number: int, parts: Parts) -> pa.RecordBatch:
+                keys = addressed(parts)
+                keys, _ = distinct(keys.compress(keys[0] % turns == turn, axis=1))
+                return self.packets(np.insert(keys, 1, number, axis=0), number)
+
+            stored = union_all(layer.withColumn("layer", F.lit(n)) for n, layer in enumerate(layers))
+            requests = self._delivered(each_block(blocks, request, _PACKETS))
+            return requests.cogroup(self._at_home(stored, turn, turns)).applyInArrow(reply, _PACKETS)
+
+        def conclude(own: pa.Table, packets: pa.Table) -> pa.Table:
+            done, packed = [], packets["data"].to_pylist()
+            for number, parts in zip(own["block"].to_pylist(), own["parts"]):
+                keys, places = distinct(addressed(parts := parts.as_py()))
+                values = _replies_to(number, packed) if len(places) else look_up([], keys[1:])
+                done.append(_block(number, finish(parts, values.take(places, axis=1))))
+            return pa.Table.from_batches(done)
+
+        replies = [self._forwarded(answered(turn)) for turn in range(turns)]
+        replies = [pin(some, **BLOCK_FILES) for some in replies] if turns > 1 else replies
+        for turn in range(turns):
+            due = _by_shard(union_all(replies).filter(F.col("shard") % turns == turn))
+            yield self._at_home(blocks, turn, turns).cogroup(due).applyInArrow(conclude, BLOCKS)
+        release(*replies)
+
+    def packets(self, rows: Rows, sender: int, hop: int = 0) -> pa.RecordBatch:
+        """Rows, whose first column is their shard, cut up for one hop. Each keeps its order."""
+        span = self._spans[hop]
+        stops = rows[0] // span * span + sender % span
+        if (stops[1:] < stops[:-1]).any():
+            order = sort_order([stops])
+            rows, stops = rows.take(order, axis=1), stops.take(order)
+        starts = run_starts(stops[None])
+        data = pa.array(map(pack, np.split(rows, starts, axis=1)[1:]), pa.binary())
+        return pa.record_batch({"shard": stops[starts].astype(np.int64), "data": data})
+
+    @property
+    def _spans(self) -> list[int]:
+        """For each hop, the number of neighbouring shards among which it leaves a row."""
+        spans = [1]
+        while spans[0] * self.fan_out < self.size:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+    def _forwarded(self, packets: DataFrame, hop: int = 1) -> DataFrame:
+        """Packets of the first hop, after all others but the last."""
+
+        def forward(arrived: pa.Table) -> pa.Table:
+            rows = unpack(*arrived["data"].to_pylist())
+            return pa.table(self.packets(rows, arrived["shard"][0].as_py(), hop))
+
+        if hop == len(self._spans):
+            return packets
+        return self._forwarded(_by_shard(packets).applyInArrow(forward, _PACKETS), hop + 1)
+
+    def _delivered(self, packets: DataFrame) -> GroupedData:
+        return _by_shard(self._forwarded(packets))
+
+    def _at_home(self, blocks: DataFrame, turn: int, turns: int) -> GroupedData:
+        homed = blocks.withColumn("shard", F.col("block") % self.size)
+        return _by_shard(homed.filter(F.col("shard") % turns == turn))
+
+
+def _by_shard(rows: DataFrame) -> GroupedData:
+    # A cogroup needs the columns of its sides to be distinct, even if they stem from one table.
+    return spread(rows.toDF(*rows.columns), "shard").groupBy("shard")
+
+
+def _block(number: int, parts: Parts) -> pa.RecordBatch:
+    return pa.record_batch({"block": [number], "parts": [parts]})
+
+
+def _replies_to(number: int, packed: list[bytes]) -> Rows:
+    """The values sent to one block, in the order of its distinct keys."""
+    own = np.hstack([rows[2:].compress(rows[1] == number, axis=1) for rows in map(unpack, packed)])
+    return own[1:].take(sort_order(own[:1]), axis=1)

@@ -6,19 +6,21 @@ import math
 import random
 from collections import Counter, defaultdict
 from functools import cache
+from statistics import linear_regression
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from readloom.llm import jobs, katz
+from readloom.llm import jobs
 from readloom.llm.katz import KatzModel, fit_katz_model, good_turing_discounts
-from readloom.llm.packets import pack, unpack
+from readloom.llm.packets import Shards, find, pack, sort_order, unpack
 from tests.llm.corpus import documents, lower, odd_rows, words_of
 from tests.support import rows_of, sort_rows
 
-ANY_LONG = st.integers(-(2**63), 2**63 - 1)
+ANY_NUMBER = st.integers(0, 2**64 - 1) | st.integers(0, 3)
+PAIRS = st.lists(st.tuples(ANY_NUMBER, ANY_NUMBER))
 
 
 def grams_of(text, order):
@@ -26,6 +28,18 @@ def grams_of(text, order):
     return list(zip(*(tokens[lag:] for lag in range(order))))
 
 
+def plain_discounts(tally):
+    """Katz's formula on the counts of counts, or else on a straight line through their logarithms."""
+    points = [(math.log(r), math.log(tally[r])) for r in range(1, 7) if tally[r]]
+    slope = linear_regression(*zip(*points)).slope if len(points) > 1 else 0
+    for n in (tally, {r: r**slope for r in range(1, 7)}):
+        if all(n[r] for r in range(1, 7)) and (common := 6 * n[6] / n[1]) < 1:
+            kept = {r: ((r + 1) * n[r + 1] / n[r] - r * common) / (1 - common) for r in range(1, 6)}
+            if all(0 < count < r for r, count in kept.items()):
+                return {r: r - count for r, count in kept.items()}
+    return dict.fromkeys(range(1, 6), 0.5)
+
+
 class PlainModel:
     def __init__(self, texts, order):
         self.order, self.followers = order, defaultdict(Counter)
@@ -35,7 +49,7 @@ class PlainModel:
         tallies = [Counter() for _ in range(order)]
         for history, seen in self.followers.items():
             tallies[len(history)].update(seen.values())
-        self.withheld = [dict(enumerate(good_turing_discounts(tally))) for tally in tallies]
+        self.withheld = [plain_discounts(tally) for tally in tallies]
         self.seen, self.weight = cache(self._seen), cache(self._weight)
 
     def _seen(self, history):
@@ -69,13 +83,30 @@ def zipf_rows(seed, count):
     return [(n, " ".join(words)) for n, words in enumerate(texts)]
 
 
-@settings(max_examples=60, deadline=None, derandomize=True)
-@given(st.lists(st.lists(st.tuples(ANY_LONG, ANY_LONG), min_size=1), min_size=1))
-def test_packets_give_back_any_numbers(packets):
-    rows, sizes = np.array(sum(packets, [])), np.array([len(packet) for packet in packets])
-    for is_sorted in (False, True):
-        packed = pack("t", 0, rows, np.arange(len(sizes)), sizes, is_sorted)
-        assert (unpack(packed) == rows).all() and (unpack(packed[-1:]) == packets[-1]).all()
+def as_rows(pairs):
+    return np.array(pairs, np.uint64).reshape(-1, 2).T
+
+
+@settings(max_examples=100, deadline=None, derandomize=True)
+@given(PAIRS, PAIRS)
+def test_any_numbers_are_packed_sorted_and_found(first, second):
+    rows, known = as_rows(first + second), sorted(set(first))
+    assert unpack(pack(as_rows(first)), pack(as_rows(second))).tolist() == rows.tolist()
+    assert sort_order(rows).tolist() == np.lexsort(rows[::-1]).tolist()
+    places = [known.index(pair) if pair in known else -1 for pair in first + second]
+    assert find(as_rows(known), rows).tolist() == places
+
+
+def test_the_bytes_of_an_ngram_hardly_grow_with_the_shards():
+    def bytes_per_row(n_shards):
+        dice = np.random.default_rng(1)
+        words = np.minimum(dice.zipf(1.1, (3, 500_000)), 10**7)
+        rows = np.vstack([dice.integers(n_shards, size=500_000), words]).astype(np.uint64)
+        packets = Shards(n_shards).packets(rows, sender=5)
+        assert len(packets) <= 256
+        return packets.nbytes / 500_000
+
+    assert bytes_per_row(10_000_000) < bytes_per_row(20) + 3, "the shard's own number takes two"
 
 
 def test_good_turing_frees_the_mass_of_the_singletons():
@@ -84,17 +115,20 @@ def test_good_turing_frees_the_mass_of_the_singletons():
     assert withheld[1] == pytest.approx(1 - (0.6 - 0.24) / (1 - 0.24))
     freed = sum(n_with_count[count] * withheld[count] for count in range(1, 6))
     assert freed == pytest.approx(1000)
+    uneven = Counter({**n_with_count, 5: 95})
+    assert good_turing_discounts(uneven)[1:] == pytest.approx([*plain_discounts(uneven).values()])
+    assert 0.5 not in good_turing_discounts(uneven)
     assert good_turing_discounts({2: 9}) == [0, 0.5, 0.5, 0.5, 0.5, 0.5]
 
 
 @pytest.mark.side_by_side
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_match_the_plain_model(spark, tmp_path, order):
+@pytest.mark.parametrize(("order", "fan_out"), [(1, 256), (2, 256), (3, 256), (4, 3)])
+def test_scores_match_the_plain_model(spark, tmp_path, order, fan_out):
     training = zipf_rows(1, 300) + [(7, "always the same")] * 9 + odd_rows()[:5]
     scored = training[:20] + zipf_rows(2, 60) + [(8, "ALWAYS new the same")] + odd_rows()
-    fit_katz_model(documents(spark, training), order, str(tmp_path), block_bytes=4000)
+    fit_katz_model(documents(spark, training), order, str(tmp_path), 600, fan_out)
     reopened = KatzModel(spark, str(tmp_path))
-    found = rows_of(reopened.score(documents(spark, scored), block_bytes=900))
+    found = rows_of(reopened.score(documents(spark, scored), tokens_per_block=150))
     plain = PlainModel([text for _, text in training], order)
     expected = sort_rows((doc_id, *plain.row(text)) for doc_id, text in scored)
     assert [row[:3] for row in found] == [row[:3] for row in expected]
@@ -103,32 +137,29 @@ def test_scores_match_the_plain_model(spark, tmp_path, order):
 
 @pytest.mark.side_by_side
 def test_probabilities_after_every_history_sum_to_one(spark, tmp_path):
-    model = fit_katz_model(documents(spark, zipf_rows(3, 60) + [(0, "a b")] * 9), 3, str(tmp_path))
-    stored, tables = spark.read.parquet(str(tmp_path / "tables")).toArrow(), defaultdict(dict)
-    for at, name in enumerate(stored["table"].to_pylist()):
-        width = int(name[-1]) - name.startswith("contexts")
-        tables[name] |= {tuple(row[:width]): row[width:] for row in unpack(stored[at : at + 1])}
-    words = [word for (word,) in tables["grams1"]] + [-1]
-    for history in [*tables["contexts3"], (-1, words[0]), (-1, -1)]:
-        found = {}
-        for n in (1, 2, 3):
-            counts, context = tables[f"grams{n}"], history[3 - n :]
-            found[f"grams{n}"] = np.array([counts.get((*context, word), [0]) for word in words])
-            weights = tables[f"contexts{n}"].get(context, [0, 0])
-            found[f"contexts{n}"] = np.array([weights] * len(words))
-        probabilities = model.estimates.probabilities(3, found)
-        assert probabilities.min() > 0 and probabilities.sum() == pytest.approx(1, abs=1e-12)
-
-
-def test_numbering_frequent_words_changes_no_score(spark, monkeypatch):
-    monkeypatch.setattr(katz, "MAX_NUMBERED_WORDS", 6)
-    rows = zipf_rows(4, 50)
-    model, plain = fit_katz_model(documents(spark, rows), 2), PlainModel(dict(rows).values(), 2)
-    assert 2 < len(model.vocabulary.hashes) <= 8
-    pairs = Counter(gram for _, text in rows for gram in grams_of(text, 2))
-    assert sorted(count for _, count in model.counts(2).collect()) == sorted(pairs.values())
-    expected = [pytest.approx((doc_id, *plain.row(text)), rel=1e-5) for doc_id, text in rows]
-    assert rows_of(model.score(documents(spark, rows))) == expected
+    rows = zipf_rows(3, 60) + [(0, "a b")] * 9
+    model = fit_katz_model(documents(spark, rows), 3, str(tmp_path))
+    stored = {n: {tuple(gram): count for gram, count in model.counts(n).collect()} for n in (1, 2, 3)}
+    for n, counts in stored.items():
+        plain = Counter(gram for _, text in rows for gram in grams_of(text, n))
+        assert sorted(counts.values()) == sorted(plain.values())
+    assert spark.read.parquet(str(tmp_path / "hot3")).count() > 0
+
+    words = [word for (word,) in stored[1]] + [0]
+    histories = {gram[:2] for gram in stored[3]} | {(0, words[0]), (0, 0)}
+    grams = np.array([(*history, word) for history in histories for word in words], np.uint64).T
+    chances = model.estimates.of_words(np.array([*stored[1].values(), 0] * len(histories)))
+    for n in (2, 3):
+        layers, hash_of, look_up = model._table(n)
+        parts, found = defaultdict(list), np.empty((3, grams.shape[1]), np.uint64)
+        for row in (row for layer in layers for row in layer.collect()):
+            parts[row.block] += row.parts
+        homes = hash_of(grams[-n:]) % model.estimates.shards
+        for shard in set(homes.tolist()):
+            found[:, homes == shard] = look_up(parts[shard], grams[-n:, homes == shard])
+        chances = model.estimates.factors(n, found) * np.where(found[0] > 0, 1, chances)
+    assert chances.min() > 0
+    assert chances.reshape(len(histories), -1).sum(axis=1) == pytest.approx(1, abs=1e-12)
 
 
 @pytest.mark.side_by_side
