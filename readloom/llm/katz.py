@@ -82,6 +82,9 @@ _TURNS = 3
 _COUNT_UNIT = 1 << 20
 _PROBABILITY_UNIT = 1 << 56
 
+# Hashing makes several passes, over so few rows at a time that they stay in the cache.
+_CACHED_ROWS = 1 << 14
+
 _VOCABULARY = "hash BIGINT, count BIGINT, number BIGINT"
 _HOT = "history BIGINT, total BIGINT, given_up BIGINT, lower BIGINT"
 _SCORES = "doc_id BIGINT, n_tokens BIGINT, n_known BIGINT, base_score DOUBLE, score DOUBLE"
@@ -156,8 +159,8 @@ class KatzModel:
         estimates, count_of, order = self.estimates, self._count_of, self.order
 
         def begin(parts: Parts, numbers: Rows) -> Parts:
-            documents, tokens = number_words(parts, numbers)
-            sizes, counts = unpack(documents)[-1].view(np.int64), count_of(unpack(tokens)[0])
+            (documents, tokens), (places,) = number_words(parts, numbers), unpack(parts[1])
+            sizes, counts = unpack(documents)[-1].view(np.int64), count_of(numbers[0])[places]
             add_one = np.log10((counts + 1) / (estimates.n_tokens + estimates.n_distinct + 1))
             sums = sums_of(counts > 0, sizes), sums_of(add_one, sizes, float), np.zeros(len(sizes))
             return [documents, tokens, pack(rows_of(*sums))]
@@ -218,7 +221,7 @@ class KatzModel:
                 lower = estimates.factors(order - 1, found)
             lower, starts = (lower * _PROBABILITY_UNIT).astype(np.uint64), run_starts(grams[:-2])
             masses = rows_of(grams[-1], estimates.given_up(order, grams[-1]), lower)
-            sums, hashes = np.add.reduceat(masses, starts, axis=1), _hash(grams[:-2, starts])
+            sums, hashes = np.add.reduceat(masses, starts, axis=1), _hash(grams[:-2].take(starts, 1))
             is_hot = _places_among(hot.value[0], hashes) >= 0
             return [pack(_normalised(sums)), pack(rows_of(hashes[is_hot], sums[:, is_hot]))]
 
@@ -335,7 +338,8 @@ def _look_up(hot: Broadcast, parts: Parts, keys: Rows) -> Rows:
     contexts = np.hstack([local, hot.value[1:], np.zeros((2, 1), np.uint64)])
     starts, gram = run_starts(grams[:-2]), find(grams[:-1], keys)
     history = np.append(owners(np.diff(starts, append=grams.shape[1])), -1)[gram]
-    history[gram < 0] = find(grams[:-2, starts], keys[:-1, gram < 0])
+    if len(unseen := np.flatnonzero(gram < 0)):
+        history[unseen] = find(grams[:-2].take(starts, axis=1), keys[:-1].take(unseen, axis=1))
     among_hot = _places_among(hot.value[0], _hash(keys[:-1]))
     history = np.where(among_hot < 0, history, len(starts) + among_hot)
     denominators, weights = contexts.take(history, axis=1)
@@ -344,9 +348,11 @@ def _look_up(hot: Broadcast, parts: Parts, keys: Rows) -> Rows:
 
 
 def _hash(keys: Rows) -> np.ndarray:
-    hashes = np.uint64(1)
-    for column in keys:
-        hashes = mix(hashes + column)
+    hashes = np.ones(keys.shape[1], np.uint64)
+    for first in range(0, len(hashes), _CACHED_ROWS):
+        some = slice(first, first + _CACHED_ROWS)
+        for column in keys:
+            hashes[some] = mix(hashes[some] + column[some])
     return hashes
 
 
@@ -387,9 +393,8 @@ def _hot_histories(numbered: DataFrame, order: int, rate: float) -> dict[int, Br
     return {n: share(np.sort(rows_of(hashes[lengths == n]))) for n in orders}
 
 
-def _tally_ngrams(order: int, parts: Parts) -> tuple[Rows, np.ndarray]:
-    grams = ngrams_of(parts, order)
-    return grams, np.ones(grams.shape[1], np.uint64)
+def _tally_ngrams(order: int, parts: Parts) -> tuple[Rows, None]:
+    return ngrams_of(parts, order), None
 
 
 def _tally_suffixes(parts: Parts) -> tuple[Rows, np.ndarray]:

@@ -59,7 +59,7 @@ def pack(rows: Rows) -> bytes:
         planes += [column[byte::8] for byte in range(width)]
     # Ending a block after each plane gives it a code table of its own.
     writer, end = zstandard.ZstdCompressor(1).compressobj(), zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    written = [writer.compress(plane.tobytes()) + writer.flush(end) for plane in planes]
+    written = [writer.compress(plane.copy()) + writer.flush(end) for plane in planes]
     return b"".join([*written, writer.flush()])
 
 
@@ -87,23 +87,55 @@ def rows_of(*columns: np.ndarray) -> Rows:
     return np.vstack(bits, dtype=np.uint64, casting="unsafe")
 
 
-def sort_order(columns: Sequence[np.ndarray]) -> np.ndarray:
-    """The stable order of rows by their columns, the first deciding first.
+class _Sorted:
+    """Rows in stable ``order`` by their columns, and the ``starts`` of the runs of equal ones.
 
-    Each pass sorts plain numbers that carry their place, which is many times faster than an argsort.
+    Random reads cost far more than sorting plain numbers does. So the columns' bits are laid end to
+    end in as few words as hold them, and each pass sorts one word with the row's place inside it.
     """
-    size = len(columns[0])
-    order, places, bits = np.arange(size), np.arange(size, dtype=np.uint64), size.bit_length()
-    for column in columns[::-1]:
-        for shift in range(0, int(column.max(initial=0)).bit_length(), 64 - bits):
-            keys = column.take(order)
-            keys >>= shift
-            keys <<= bits
-            keys |= places
-            keys.sort()
-            keys &= (1 << bits) - 1
-            order = order.take(keys.view(np.int64))
-    return order
+
+    def __init__(self, columns: Sequence[np.ndarray]):
+        self._width, size = len(columns), len(columns[0])
+        bits, places = size.bit_length(), np.arange(size, dtype=np.uint64)
+        words, self._fields, used = [np.zeros(size, np.uint64)], [], bits
+        for number in reversed(range(self._width)):
+            done, needed = 0, int(columns[number].max(initial=0)).bit_length()
+            while done < needed:
+                if used == 64:
+                    words, used = [*words, np.zeros(size, np.uint64)], bits
+                taken = min(needed - done, 64 - used)
+                words[-1] |= (columns[number] >> done if done else columns[number]) << used
+                self._fields.append((number, done, len(words) - 1, used, taken))
+                done, used = done + taken, used + taken
+
+        self._words, place_mask = [], (1 << bits) - 1
+        for word in words:
+            word = word.take(self.order) if self._words else word
+            word |= places
+            word.sort()
+            moved = (word & place_mask).view(np.int64)
+            self._words = [*(earlier.take(moved) for earlier in self._words), word]
+            self.order = (self._words[0] & place_mask).view(np.int64)
+        self._is_first = np.arange(size) == 0
+        for word in self._words:
+            self._is_first[1:] |= (word[1:] ^ word[:-1]) > place_mask
+        self.starts = np.flatnonzero(self._is_first)
+
+    def distinct(self, spare_columns: int = 0) -> Rows:
+        """One row of each run, followed by some columns of zeros."""
+        rows = np.zeros((self._width + spare_columns, len(self.starts)), np.uint64)
+        words = [word.take(self.starts) for word in self._words]
+        for number, done, word, used, taken in self._fields:
+            field = words[word] >> used
+            field &= (1 << taken) - 1
+            rows[number] |= field << done if done else field
+        return rows
+
+    def places(self) -> np.ndarray:
+        """For each row as it was given, the number of its run."""
+        places = np.empty(len(self.order), np.int32)
+        places[self.order] = np.cumsum(self._is_first, dtype=np.int32) - 1
+        return places
 
 
 def run_starts(rows: Rows) -> np.ndarray:
@@ -113,29 +145,28 @@ def run_starts(rows: Rows) -> np.ndarray:
     return np.flatnonzero(is_first)
 
 
-def distinct(keys: Rows) -> tuple[Rows, np.ndarray]:
+def distinct(keys: Sequence[np.ndarray]) -> tuple[Rows, np.ndarray]:
     """The distinct rows in ascending order, and each row's place among them."""
-    order = sort_order(keys)
-    ordered = keys.take(order, axis=1)
-    starts, places = run_starts(ordered), np.empty(len(order), np.int64)
-    places[order] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(order)))
-    return ordered.take(starts, axis=1), places
-
-
-def counted(keys: Rows, counts: np.ndarray) -> Rows:
-    """The distinct rows in ascending order, each followed by the sum of its ``counts``."""
-    order = sort_order(keys)
-    ordered = keys.take(order, axis=1)
-    starts = run_starts(ordered)
-    return rows_of(ordered.take(starts, axis=1), np.add.reduceat(counts.take(order), starts))
+    runs = _Sorted(keys)
+    return runs.distinct(), runs.places()
+
+
+def counted(keys: Sequence[np.ndarray], counts: np.ndarray | None = None) -> Rows:
+    """The distinct rows in ascending order, each followed by the sum of its ``counts``, or ones."""
+    runs = _Sorted(keys)
+    rows = runs.distinct(spare_columns=1)
+    if counts is None:
+        rows[-1] = np.diff(runs.starts, append=len(runs.order))
+    else:
+        rows[-1] = np.add.reduceat(counts.take(runs.order), runs.starts)
+    return rows
 
 
 def find(stored: Rows, keys: Rows) -> np.ndarray:
     """Each key's place among some distinct ``stored`` ones, or -1 if it is missing."""
-    known, places = distinct(np.hstack([stored, keys]))
-    found = np.full(known.shape[1], -1)
-    found[places[: stored.shape[1]]] = np.arange(stored.shape[1])
-    return found[places[stored.shape[1] :]]
+    runs, size = _Sorted(np.hstack([stored, keys])), stored.shape[1]
+    firsts = runs.order.take(runs.starts).astype(np.int32)
+    return np.where(firsts < size, firsts, -1).take(runs.places()[size:])
 
 
 def new_blocks(contents: Iterable[Parts]) -> Iterator[pa.RecordBatch]:
@@ -179,17 +210,21 @@ class Shards:
     size: int
     fan_out: int = FAN_OUT
 
+    def of(self, numbers: np.ndarray) -> np.ndarray:
+        """The shard of each hash or block number."""
+        return _remainder(numbers, self.size)
+
     def add_up(
         self,
         blocks: DataFrame,
-        tally: Callable[[Parts], tuple[Rows, np.ndarray]],
+        tally: Callable[[Parts], tuple[Rows, np.ndarray | None]],
         hash_of: Callable[[Rows], np.ndarray],
     ) -> DataFrame:
         """A block per shard, with the ``counted`` keys that ``tally`` finds in all ``blocks``."""
 
         def send(number: int, parts: Parts) -> pa.RecordBatch:
             keys, counts = tally(parts)
-            return self.packets(counted(rows_of(hash_of(keys) % self.size, keys), counts), number)
+            return self.packets(counted([self.of(hash_of(keys)), *keys], counts), number)
 
         def total(packets: pa.Table) -> pa.Table:
             rows = unpack(*packets["data"].to_pylist())
@@ -212,23 +247,23 @@ class Shards:
         """
         layers, hash_of, look_up = table
 
-        def addressed(parts: Parts) -> Rows:
-            keys = ask(parts)
-            return rows_of(hash_of(keys) % self.size, keys)
-
         def reply(requests: pa.Table, shard: pa.Table) -> pa.Table:
             if not requests.num_rows:
                 return requests
             rows = unpack(*requests["data"].to_pylist())
             parts = sum(shard.sort_by("layer")["parts"].to_pylist(), [])
-            replies = rows_of(rows[1] % self.size, rows[1], rows[0], look_up(parts, rows[2:]))
+            replies = rows_of(self.of(rows[1]), rows[1], rows[0], look_up(parts, rows[2:]))
             return pa.table(self.packets(replies, int(rows[0, 0])))
 
         def answered(turn: int) -> DataFrame:
             def request(number: int, parts: Parts) -> pa.RecordBatch:
-                keys = addressed(parts)
-                keys, _ = distinct(keys.compress(keys[0] % turns == turn, axis=1))
-                return self.packets(np.insert(keys, 1, number, axis=0), number)
+                shards = self.of(hash_of(keys := ask(parts)))
+                due = np.flatnonzero(_remainder(shards, turns) == turn) if turns > 1 else slice(None)
+                shards, *keys = (column[due] for column in (shards, *keys))
+                sender = np.broadcast_to(np.uint64(0), len(shards))
+                rows = _Sorted([shards, sender, *keys]).distinct()
+                rows[1] = number
+                return self.packets(rows, number)
 
             stored = union_all(layer.withColumn("layer", F.lit(n)) for n, layer in enumerate(layers))
             requests = self._delivered(each_block(blocks, request, _PACKETS))
@@ -237,8 +272,9 @@ class Shards:
         def conclude(own: pa.Table, packets: pa.Table) -> pa.Table:
             done, packed = [], packets["data"].to_pylist()
             for number, parts in zip(own["block"].to_pylist(), own["parts"]):
-                keys, places = distinct(addressed(parts := parts.as_py()))
-                values = _replies_to(number, packed) if len(places) else look_up([], keys[1:])
+                keys = ask(parts := parts.as_py())
+                places = _Sorted([self.of(hash_of(keys)), *keys]).places()
+                values = _replies_to(number, packed) if len(places) else look_up([], keys)
                 done.append(_block(number, finish(parts, values.take(places, axis=1))))
             return pa.Table.from_batches(done)
 
@@ -254,7 +290,7 @@ class Shards:
         span = self._spans[hop]
         stops = rows[0] // span * span + sender % span
         if (stops[1:] < stops[:-1]).any():
-            order = sort_order([stops])
+            order = _Sorted([stops]).order
             rows, stops = rows.take(order, axis=1), stops.take(order)
         starts = run_starts(stops[None])
         data = pa.array(map(pack, np.split(rows, starts, axis=1)[1:]), pa.binary())
@@ -287,6 +323,11 @@ class Shards:
         return _by_shard(homed.filter(F.col("shard") % turns == turn))
 
 
+def _remainder(numbers: np.ndarray, divisor: int) -> np.ndarray:
+    """NumPy divides by a constant several times faster than it takes the remainder."""
+    return numbers - numbers // divisor * divisor
+
+
 def _by_shard(rows: DataFrame) -> GroupedData:
     # A cogroup needs the columns of its sides to be distinct, even if they stem from one table.
     return spread(rows.toDF(*rows.columns), "shard").groupBy("shard")
@@ -299,4 +340,4 @@ def _block(number: int, parts: Parts) -> pa.RecordBatch:
 def _replies_to(number: int, packed: list[bytes]) -> Rows:
     """The values sent to one block, in the order of its distinct keys."""
     own = np.hstack([rows[2:].compress(rows[1] == number, axis=1) for rows in map(unpack, packed)])
-    return own[1:].take(sort_order(own[:1]), axis=1)
+    return own[1:].take(_Sorted(own[:1]).order, axis=1)

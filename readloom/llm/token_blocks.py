@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from readloom.llm.arrays import CHUNK_BYTES, chunks, hash_words, starts_of
+from readloom.llm.arrays import chunks, hash_words, starts_of
 from readloom.llm.packets import BLOCKS, Parts, Rows, distinct, new_blocks, pack, rows_of, unpack
 
 TOKENS_PER_BLOCK = 1 << 20
@@ -24,13 +24,16 @@ UNKNOWN, BEGIN, FIRST_WORD = range(3)
 
 _END_HASH = 0
 
+# Texts are split so few at a time that the working arrays stay in the cache.
+_CACHED_BYTES = 1 << 17
+
 
 def text_blocks(docs: DataFrame, tokens_per_block: int) -> DataFrame:
     """Whole documents in blocks of about this size. Each text is followed by an end marker."""
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Parts]:
         documents, tokens = [], []
-        for rows, texts in chunks(batches, min(CHUNK_BYTES, tokens_per_block)):
+        for rows, texts in chunks(batches, min(_CACHED_BYTES, tokens_per_block)):
             (hashes, sizes), ids = hash_words(texts), rows["doc_id"]
             documents.append(rows_of(np.array(ids.fill_null(0)), np.array(ids.is_null()), sizes + 1))
             tokens.append(np.insert(hashes, np.cumsum(sizes), _END_HASH))

@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 
 from readloom.llm import jobs
 from readloom.llm.katz import KatzModel, fit_katz_model, good_turing_discounts
-from readloom.llm.packets import Shards, find, pack, sort_order, unpack
+from readloom.llm.packets import Shards, counted, find, pack, unpack
 from tests.llm.corpus import documents, lower, odd_rows, words_of
 from tests.support import rows_of, sort_rows
 
@@ -89,10 +89,11 @@ def as_rows(pairs):
 
 @settings(max_examples=100, deadline=None, derandomize=True)
 @given(PAIRS, PAIRS)
-def test_any_numbers_are_packed_sorted_and_found(first, second):
+def test_any_numbers_are_packed_counted_and_found(first, second):
     rows, known = as_rows(first + second), sorted(set(first))
     assert unpack(pack(as_rows(first)), pack(as_rows(second))).tolist() == rows.tolist()
-    assert sort_order(rows).tolist() == np.lexsort(rows[::-1]).tolist()
+    tally = sorted(Counter(first + second).items())
+    assert counted(rows).T.tolist() == [[*pair, count] for pair, count in tally]
     places = [known.index(pair) if pair in known else -1 for pair in first + second]
     assert find(as_rows(known), rows).tolist() == places
 
