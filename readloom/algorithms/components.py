@@ -14,12 +14,12 @@ from readloom.algorithms.contraction import final_groups, follow_merges
 from readloom.sources.scratch import pin, pin_counted, release
 
 
-def connected_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
+def connected_components(nodes: DataFrame, links: DataFrame, ordered_passes: int = 0) -> DataFrame:
     """Every ``node`` with the ``smallest`` node of its component and the component's ``size``.
 
     ``links`` joins the BIGINT nodes ``a`` and ``b``, in either direction.
     """
-    return final_groups(nodes, merge_components(links))
+    return final_groups(nodes, merge_components(links, ordered_passes))
 
 
 def merge_components(links: DataFrame, ordered_passes: int = 0) -> list[DataFrame]:

@@ -1,11 +1,13 @@
 """Finding connected users who together inflate one author's ratings.
 
 A *booster* rates an author's books, all of them taken together, well above the mean of everyone
-else. They are *persistent* if they did so repeatedly, be it on one book or on several. Two boosters
-of one author are linked if one follows the other and at least one is persistent, so that a
-bestseller's many one-time admirers stay apart. A ring is a connected group of boosters whose
-ratings stand out from the outsiders' by more than chance would give. Its persistent members are
-also judged by themselves, so that one-time raters linked to them cannot hide it.
+else. They are *persistent* if they did so repeatedly, be it on one book or on several. They are
+*close-knit* if they belong to a dense group of boosters who follow each other mutually, even if each
+rated only once. Two boosters of one author are linked if one follows the other and at least one is
+persistent or close-knit, so that a bestseller's many loosely linked admirers stay apart. A ring is a
+connected group of boosters whose ratings stand out from the outsiders' by more than chance would
+give. Its persistent and its close-knit members are also judged by themselves, so that one-time
+raters linked to them cannot hide it.
 """
 
 from __future__ import annotations
@@ -16,9 +18,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.algorithms.components import connected_components
+from readloom.algorithms.dense_groups import dense_groups
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import or_zero
-from readloom.functions.frames import attach
+from readloom.functions.frames import attach, union_all
 from readloom.labels import HIGHEST_RATING
 from readloom.operators import facts
 from readloom.operators.catalog import split_author_books
@@ -46,9 +49,9 @@ def review_rings(
     A group is reported if it has ``min_members``, of whom two are persistent, and averages
     ``PERSISTENT_RATINGS`` per member. Its mean must exceed the ``outside_rating`` by
     ``min_inflation``, and by ``min_deviations`` standard errors. It is enough that its persistent
-    members pass these tests alone. Either way the rows and the evidence cover the whole group, in
-    which one-time raters have 1 as ``member_ratings``. ``ring_id`` is its smallest user id, and
-    unique per author.
+    members pass these tests alone, or that its close-knit members do with a single rating each.
+    Either way the rows and the evidence cover the whole group, in which one-time raters have 1 as
+    ``member_ratings``. ``ring_id`` is its smallest user id, and unique per author.
     """
     require_positive(min_members=min_members)
     rating = F.col("rating")
@@ -65,22 +68,24 @@ def review_rings(
     mean = stars / count if count else 0
     deviation = math.sqrt(squares * count - stars**2) / count if count else 0
     per_book = rated.groupBy("isbn").agg(*_sums())
-    per_author = attach(facts.author_books(users), per_book, "isbn").groupBy("author_id").agg(
+    with_prior = [
         (F.sum("ratings") + PRIOR_RATINGS).alias("all_ratings"),
         (F.sum("stars") + PRIOR_RATINGS * mean).alias("all_stars"),
-    )
-    per_author = pin(per_author)
-    boosters, links = _linked_boosters(rated, per_author, follows, users, min_inflation)
-    groups = connected_components(boosters, links).filter(F.col("size") >= min_members)
-    members = pin(boosters.join(groups, "node"))
-
-    def stand_out(size: str, ratings: str, stars: str) -> Column:
+    ]
+    per_author = attach(facts.author_books(users), per_book, "isbn").groupBy("author_id")
+    per_author = pin(per_author.agg(*with_prior))
+    per_book = per_book.groupBy("isbn").agg(*with_prior)
+    boosters, links = _linked_boosters(rated, per_book, per_author, follows, users, min_inflation)
+    groups = connected_components(boosters, links, ordered_passes=2)
+    members = pin(boosters.join(groups.filter(F.col("size") >= min_members), "node"))
+
+    def stand_out(size: str, ratings: str, stars: str, each: int) -> Column:
         least = F.greatest(
             F.lit(min_inflation), F.try_divide(F.lit(min_deviations * deviation), F.sqrt(ratings))
         )
         return (
             (F.col(size) >= min_members)
-            & (F.col(ratings) >= PERSISTENT_RATINGS * F.col(size))
+            & (F.col(ratings) >= each * F.col(size))
             & (F.try_divide(stars, ratings) - F.col("outside_rating") >= least)
         )
 
@@ -90,18 +95,18 @@ def review_rings(
         .agg(
             F.min("user_id").alias("ring_id"),
             F.count("*").alias("ring_size"),
-            F.count_if(_is_persistent()).alias("persistent_members"),
-            F.sum(F.when(_is_persistent(), F.col("ratings"))).alias("persistent_ratings"),
-            F.sum(F.when(_is_persistent(), F.col("stars"))).alias("persistent_stars"),
+            *_sums_among("persistent", _is_persistent()),
+            *_sums_among("knit", F.col("is_knit")),
             *_sums(),
         )
-        .filter(F.col("persistent_members") >= 2)
         .transform(attach, per_author, "author_id")
         .withColumns({"ring_ratings": F.col("ratings"), "outside_rating": _outside_rating()})
         .withColumn("inflation", _excess())
         .filter(
-            stand_out("persistent_members", "persistent_ratings", "persistent_stars")
-            | stand_out("ring_size", "ratings", "stars")
+            stand_out("persistent_members", "persistent_ratings", "persistent_stars", 1)
+            | stand_out("knit_members", "knit_ratings", "knit_stars", 1)
+            | stand_out("ring_size", "ratings", "stars", PERSISTENT_RATINGS)
+            & (F.col("persistent_members") >= 2)
         )
         .select("smallest", "ring_id", *evidence)
     )
@@ -114,6 +119,11 @@ def _sums() -> list[Column]:
     return [F.sum("ratings").alias("ratings"), F.sum("stars").alias("stars")]
 
 
+def _sums_among(name: str, chosen: Column) -> list[Column]:
+    counts = {"members": F.lit(1), "ratings": F.col("ratings"), "stars": F.col("stars")}
+    return [F.sum(F.when(chosen, n).otherwise(0)).alias(f"{name}_{k}") for k, n in counts.items()]
+
+
 def _is_persistent() -> Column:
     return F.col("ratings") >= PERSISTENT_RATINGS
 
@@ -128,12 +138,18 @@ def _excess() -> Column:
 
 
 def _linked_boosters(
-    rated: DataFrame, per_author: DataFrame, follows: DataFrame, users: DataFrame, min_excess: float
+    rated: DataFrame,
+    per_book: DataFrame,
+    per_author: DataFrame,
+    follows: DataFrame,
+    users: DataFrame,
+    min_excess: float,
 ) -> tuple[DataFrame, DataFrame]:
-    """Boosters, each a ``node``, and their links, sought from the few persistent ones outwards.
+    """Boosters, each a ``node``, and their links, sought from the persistent and close-knit ones.
 
     Whoever is persistent has rated a book other than the author's most rated one, or that one
-    repeatedly. So its one-time raters are only looked up, however many authors it has.
+    repeatedly. So its one-time raters are only looked up, however many authors it has, and their
+    dense groups are sought once, for the book.
     """
     leading, others = split_author_books(users, rated)
     on_others = pin(others.join(rated, "isbn").groupBy(*_PAIR).agg(*_sums()))
@@ -161,15 +177,40 @@ def _linked_boosters(
     acquainted = follows.toDF("user_id", "other").unionByName(follows.toDF("other", "user_id"))
     acquainted = attach(acquainted, rated.select("user_id").distinct().toDF("other"), "other")
     repeaters = leading.join(rated.filter(_is_persistent()), "isbn")
+    known = pin(boosters_among(on_others.select(*_PAIR).union(repeaters.select(*_PAIR))))
+    admirers = attach(rated.join(leading, "isbn", "left_semi"), per_book, "isbn")
+    admirers = admirers.filter(_excess() >= enough).select("isbn", "user_id")
+    knit = _close_knit(union_all([known.select(*_PAIR), admirers]), follows)
+    by_book = leading.join(knit.drop("author_id"), "isbn")
+    knit = pin(union_all([knit, by_book]).select(*_PAIR).dropna().distinct())
     contacts = pin(
-        boosters_among(on_others.select(*_PAIR).union(repeaters.select(*_PAIR)))
-        .filter(_is_persistent())
+        known.filter(_is_persistent())
+        .select(*_PAIR)
+        .union(knit)
         .join(acquainted, "user_id")
         .select("author_id", F.col("user_id").alias("user_a"), F.col("other").alias("user_b"))
     )
     people = contacts.select("author_id", F.explode(F.array("user_a", "user_b")).alias("user_id"))
-    boosters = pin(boosters_among(people).withColumn("node", F.monotonically_increasing_id()))
+    boosters = boosters_among(people).join(knit.withColumn("is_knit", F.lit(True)), _PAIR, "left")
+    boosters = pin(boosters.withColumn("node", F.monotonically_increasing_id()))
     for end in ("a", "b"):
         nodes = boosters.select(*_PAIR, "node").toDF("author_id", f"user_{end}", end)
         contacts = contacts.join(nodes, ["author_id", f"user_{end}"])
     return boosters, contacts.select("a", "b")
+
+
+def _close_knit(boosters: DataFrame, follows: DataFrame) -> DataFrame:
+    """Those who form a dense group of mutual followers with others of their author or ``isbn``."""
+    subject = F.struct("author_id", "isbn").alias("subject")
+    nodes = pin(boosters.select(subject, "user_id", F.monotonically_increasing_id().alias("node")))
+    friends = follows.join(follows.toDF(*reversed(follows.columns)), follows.columns, "left_semi")
+    friends, counts = friends.distinct().toDF("user_a", "user_b"), nodes.groupBy("user_id").count()
+    for end in "ab":
+        friends = attach(friends, counts.toDF(f"user_{end}", f"count_{end}"), f"user_{end}")
+    # A friendship is followed once, from the side that boosts fewer subjects.
+    ties = (
+        friends.filter(F.array("count_a", "user_a") < F.array("count_b", "user_b"))
+        .join(nodes.toDF("subject", "user_a", "a"), "user_a")
+        .join(nodes.toDF("subject", "user_b", "b"), ["subject", "user_b"])
+    )
+    return nodes.join(dense_groups(ties.select("a", "b")), "node").select("subject.*", "user_id")
