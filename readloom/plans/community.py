@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from readloom.operators import groups, rings, social
+from readloom.operators import cascades, facts, groups, rings, social
 from readloom.sources.platform import DataDir, Platform
 
 
@@ -70,6 +70,13 @@ def reader_communities(spark: SparkSession, data_dir: DataDir) -> DataFrame:
     return social.reader_communities(platform.follows, platform.users)
 
 
+def reading_cascades(spark: SparkSession, data_dir: DataDir) -> DataFrame:
+    """Link each reading to the followed reader before it, and to the one who began the chain."""
+    platform = Platform(spark, data_dir)
+    readings = facts.readings(platform.shelf_entries, platform.bookcases)
+    return cascades.reading_cascades(readings, platform.follows)
+
+
 def review_ring_detection(
     spark: SparkSession, data_dir: DataDir, min_members: int = 3, min_inflation: float = 0.75
 ) -> DataFrame:
