@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from readloom.operators.ledger import current_platform
 from readloom.plans import (
+    accounts,
     catalog,
     challenges,
     community,
@@ -36,6 +37,7 @@ _JOB_MODULES = (
     reports,
     loading,
     maintenance,
+    accounts,
     challenges,
     reading,
     catalog,

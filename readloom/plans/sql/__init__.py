@@ -17,6 +17,7 @@ ARGUMENTS = {
     "challenge_pace": {"day": date(2025, 6, 30)},
     "completion_notices_stream": {"end_of_feed": True},
     "completions_stream": {"end_of_feed": True},
+    "erase_accounts": {"dormant_before": date(2022, 7, 1)},
     "feed_batch_status": {"end_of_feed": True},
 }
 

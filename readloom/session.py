@@ -28,6 +28,8 @@ RUNTIME_DEFAULTS = {
 STARTUP_DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Spark's default type for instants does not tell other readers that they are in UTC.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Iterative jobs and micro-batches repeat more generated classes than the default 100.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every column slows the building of long plans.

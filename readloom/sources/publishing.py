@@ -1,8 +1,8 @@
-"""Delivering results at fixed paths, as plain Parquet folders that any reader can open."""
+"""Delivering results at fixed paths, as plain folders that any reader can open."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 from uuid import uuid4
 
@@ -17,27 +17,34 @@ _MARKER = "_PUBLISHED"
 def publish(
     spark: SparkSession, root: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Put each table at ``root/NAME``, and return the tables as read from there.
+    """Put each table at ``root/NAME`` by ``publish_folders``, and return them as read from there."""
+    publish_folders(spark, root, {name: rows.write.parquet for name, rows in tables.items()})
+    return {
+        name: spark.read.schema(rows.schema).parquet(f"{root}/{name}")
+        for name, rows in tables.items()
+    }
+
+
+def publish_folders(
+    spark: SparkSession, root: str, writers: Mapping[str, Callable[[str], None]]
+) -> None:
+    """Put at ``root/NAME`` the folder that each writer makes at the path which it is given.
 
     All are written elsewhere first, so a failure leaves the earlier ones in place. Those are then
     kept under ``root/_earlier``, for going back. If a folder of the name was not published this
     way, ``FileExistsError`` is raised before anything is written.
     """
     folder, run = Folder(spark, root), uuid4().hex
-    earlier = set(folder.names()) & set(tables)
+    earlier = set(folder.names()) & set(writers)
     if foreign := sorted(name for name in earlier if not folder.has_file(f"{name}/{_MARKER}")):
         raise FileExistsError(f"{root} holds {', '.join(foreign)}, which something else wrote")
 
     def stage(name: str) -> None:
-        tables[name].write.parquet(f"{root}/_{run}-{name}")
+        writers[name](f"{root}/_{run}-{name}")
         Folder(spark, f"{root}/_{run}-{name}").publish_text(_MARKER, run)
 
-    run_together(spark, {name: partial(stage, name) for name in tables})
-    for name in tables:
+    run_together(spark, {name: partial(stage, name) for name in writers})
+    for name in writers:
         if name in earlier:
             folder.move(name, f"_earlier/{folder.read_text(f'{name}/{_MARKER}')}/{name}")
         folder.move(f"_{run}-{name}", name)
-    return {
-        name: spark.read.schema(rows.schema).parquet(f"{root}/{name}")
-        for name, rows in tables.items()
-    }
