@@ -2,7 +2,8 @@
 
 Sets x and y are similar if ``(100 + percent) * |x ^ y| <= (100 - percent) * (|x| + |y|)``. A task
 compares the sets of a *tile* with each other and returns only a spanning forest. A small family is
-one tile. A crowded one is first thinned out, which loses no connection:
+one tile. A larger one is cut into blocks, and each two blocks become a tile. Where that would copy
+every set many times, the family is first thinned out, which loses no connection:
 
 - Each set is replaced by its difference from the family's consensus. That changes no distance, and
   removes whatever boilerplate the family shares.
@@ -12,8 +13,6 @@ one tile. A crowded one is first thinned out, which loses no connection:
 - Any other similar pair shares one of the rarest tokens of both differences. Those tokens split the
   family into new ones, which are treated in the same way as long as they keep halving. A token that
   cannot be shared with a set outside the core is only counted, as ``private``.
-
-Only what stays together after that is cut into blocks, and each two blocks become a tile.
 """
 
 from __future__ import annotations
@@ -30,13 +29,16 @@ from readloom.functions.columns import quotient
 from readloom.functions.frames import attach, spread, top_k, union_all
 from readloom.llm.arrays import owners, smallest_reachable
 from readloom.llm.frames import let, pin_for_join
-from readloom.sources.scratch import pin, pin_counted
+from readloom.sources.scratch import pin, pin_measured
 
 ROWS_PER_BLOCK = 1024
 
 # A set takes the room of one more row in a block for each so many tokens.
 _TOKENS_PER_ROW = 1024
 
+# Thinning out moves each token as a row of its own, which costs about as much as so many copies.
+_MOST_COPIES = 8
+
 # Any consensus gives exact results, so a few members may vote on it.
 _VOTERS = 15
 
@@ -76,14 +78,21 @@ def similar_links(
     require_positive(rows_per_block=rows_per_block)
     counts = {"size": F.size("tokens").cast("long"), "private": F.lit(0).cast("long")}
     members, stars, tiles = members.withColumns(counts), [], []
+    whole_family = {"token": F.lit(0).cast("long"), "is_core": F.lit(False)}
+    crowded_load = _MOST_COPIES * rows_per_block
     while True:
         members = pin(members.select("family", *_SET))
         loads = members.groupBy("family").agg(F.sum(_load()).alias("load"))
-        crowded, n_crowded = pin_counted(loads.filter(F.col("load") > rows_per_block))
-        tiles.append(members.join(crowded, "family", "left_anti"))
-        if not n_crowded:
+        large, most = pin_measured(loads.filter(F.col("load") > rows_per_block), F.max("load"))
+        tiles.append(members.join(large, "family", "left_anti"))
+        if not most:
+            break
+        members, is_crowded = members.join(large, "family"), F.col("load") > crowded_load
+        as_they_are = members.filter(~is_crowded).withColumns(whole_family)
+        tiles.append(_deal_into_tiles(as_they_are, rows_per_block))
+        if most <= crowded_load:
             break
-        differences = _differences(members.join(crowded, "family", "left_semi"), percent)
+        differences = _differences(members.filter(is_crowded), percent)
         stars.append(differences.filter("is_core").select("hub", "node").toDF("a", "b"))
         if differences.filter("is_open").isEmpty():
             break
