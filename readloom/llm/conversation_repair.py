@@ -3,10 +3,10 @@
 Faults are found and edits chosen on narrow rows, in which a text is known by 128 bits of its
 SHA-256. The texts are joined in once, at the end.
 
-A conversation is cut into *parts* of bounded length. Each task compresses its parts with one grammar
-and solves them on it; see ``repair_grammar``. The matrices of a longer conversation's parts are
-multiplied up a tree of bounded fan-in, and the states between them handed back down. Its parts are
-then solved apart, with the result that the whole would give.
+A conversation is cut into *parts* of bounded length. Each task compresses its parts with one
+grammar and solves them on it; see ``repair_grammar``. The matrices of a longer conversation's parts
+are multiplied up a tree of bounded fan-in, and the states between them handed back down. Its parts
+are then solved apart, with the result that the whole would give.
 """
 
 from __future__ import annotations
@@ -127,8 +127,8 @@ def repair_conversations(
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; no other column is read. A row's
     first fault counts: it is *blank* if it has only blanks, a *duplicate* if its role and text came
-    earlier, and *truncated* if its last other character is none of ``.!?``. The first two kinds must
-    be deleted. Of equally cheap repairs, the one whose audit is first in ASCII order wins.
+    earlier, and *truncated* if its last other character is none of ``.!?``. The first two kinds
+    must be deleted. Of equally cheap repairs, the one whose audit is first in ASCII order wins.
 
     Rows are taken by ``turn``, nulls first, then by role and the hash of the text. A null role or
     text is empty, and null ids form one conversation. A repeated row is a duplicate. Texts of any
@@ -245,7 +245,8 @@ def _solve(costs: Costs) -> Callable[..., Column]:
     def solutions(symbols: pa.Array, before: pa.Array, after: pa.Array) -> list:
         found = []
         for bounds in chunk_bounds(symbols, _LETTERS_PER_GRAMMAR):
-            found += on_one_grammar(*(part[bounds].to_pylist() for part in (symbols, before, after)))
+            columns = [column[bounds].to_pylist() for column in (symbols, before, after)]
+            found += on_one_grammar(*columns)
         return found
 
     step = "STRUCT<edit: STRING, row: INT, role: STRING>"

@@ -33,7 +33,7 @@ _MATCHES = ["anchor_id", "window", "vec_id", "score"]
 
 
 def quantise(embeddings: DataFrame, scale: int = 256) -> DataFrame:
-    """``vec_id``, ``label`` and a whole-number ``vector`` of ``floor(scale * x)`` per ``embedding``.
+    """Per ``embedding``: its ``vec_id``, its ``label`` and a ``vector`` of ``floor(scale * x)``.
 
     No other column is read. A row takes no part if its id, label or embedding is null, or any
     component is null, NaN or infinite. Of rows with one id, the least by label and vector stays.
@@ -57,13 +57,14 @@ def mine_hard_negatives(
     max_ratio: Decimal = Decimal("0.9"),
     values_per_task: int = VALUES_PER_TASK,
 ) -> DataFrame:
-    """Triples of ``anchor_id``, ``positive_id`` and ``negative_id``, with a ``rank`` and two scores.
+    """Triples of ``anchor_id``, ``positive_id`` and ``negative_id``, with ``rank`` and two scores.
 
     ``vectors`` comes from ``quantise``, and ``is_anchor`` picks among them. A row's score is its
-    inner product with the anchor; higher scores come first, and the smaller id in a tie. An anchor's
-    positives are its first ``positives`` other rows of the same label. For each, its negatives are
-    the first ``negatives`` rows of other labels that score from ``min_ratio`` to ``max_ratio`` times
-    as much, both included. Where fewer exist, all are taken, and no rows give no rows.
+    inner product with the anchor; higher scores come first, and the smaller id in a tie. An
+    anchor's positives are its first ``positives`` other rows of the same label. For each, its
+    negatives are the first ``negatives`` rows of other labels that score from ``min_ratio`` to
+    ``max_ratio`` times as much, both included. Where fewer exist, all are taken, and no rows give
+    no rows.
 
     A shorter vector, even an empty one, is read as if filled up with zeros. A positive that scores
     below 0 has an empty range, and so no triple. Scores that could overflow a BIGINT are refused.

@@ -176,7 +176,8 @@ def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
     report = repair.report().withColumn("key", key).drop("conv_id")
     found = report.join(joined_sha256(lines, "\n").toDF("key", "repaired_sha256"), "key", "left")
     blanks = {"audit": F.lit(""), "repaired_sha256": F.sha2(F.lit(""), 256)}
-    filled = [F.coalesce(name, blanks.get(name, F.lit(0))).alias(name) for name in found.columns[1:]]
+    blanks = dict.fromkeys(found.columns[1:], F.lit(0)) | blanks
+    filled = [F.coalesce(name, blank).alias(name) for name, blank in blanks.items()]
     listed = conversations.select(key).distinct()
     return listed.join(found, "key", "left").select("key.conv_id", *filled)
 
@@ -188,7 +189,7 @@ def conversation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def minhash_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The first document that each reaches by steps between texts that share 85% of their triples."""
+    """Each document's group of texts that are linked by sharing 85% of their word triples."""
     return minhash_groups(read_table(spark, data_dir, "documents"), shingle_words=3, percent=85)
 
 

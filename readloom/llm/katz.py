@@ -5,11 +5,12 @@ Good-Turing estimates say. The mass that this frees goes to the words never seen
 in proportion to their probability after a history one word shorter. Its backoff weight makes the
 two parts sum to exactly 1. After the empty history, the freed mass is that of an unknown word.
 
-No n-gram is pruned. A word is known by a 64-bit hash, and numbered by its rank in the ``vocabulary``.
-The table ``gramsN`` holds the counts of order N in shards of bounded size, placed by their history,
-and ``contextsN`` holds each history's denominator and weight beside them. One lookup therefore gives
-a token either its probability or the weight with which it backs off, and only in that case does it
-ask the next table. A *hot* history is spread over all shards instead, and its weight is broadcast.
+No n-gram is pruned. A word is known by a 64-bit hash, and numbered by its rank in the
+``vocabulary``. The table ``gramsN`` holds the counts of order N in shards of bounded size, placed
+by their history, and ``contextsN`` holds each history's denominator and weight beside them. One
+lookup therefore gives a token either its probability or the weight with which it backs off, and
+only in that case does it ask the next table. A *hot* history is spread over all shards instead, and
+its weight is broadcast.
 """
 
 from __future__ import annotations
@@ -130,9 +131,10 @@ class KatzModel:
 
     def __init__(self, spark: SparkSession, path: str, estimates: Estimates | None = None):
         self.spark, self.path = spark, path
-        stored = estimates or Estimates(**json.loads(Folder(spark, path).read_text("estimates.json")))
-        self.estimates, self.order = stored, len(stored.withheld)
-        self._shards = Shards(stored.shards, stored.fan_out)
+        if estimates is None:
+            estimates = Estimates(**json.loads(Folder(spark, path).read_text("estimates.json")))
+        self.estimates, self.order = estimates, len(estimates.withheld)
+        self._shards = Shards(estimates.shards, estimates.fan_out)
         self._count_of = partial(_word_counts, _count_steps(spark, path))
 
     def counts(self, order: int) -> DataFrame:
@@ -192,7 +194,8 @@ class KatzModel:
         turns = min(_TURNS, -(-estimates.shards // self.spark.sparkContext.defaultParallelism))
         steps = [(words_of, _word_table(self.spark, self.path), begin, turns)]
         for n in range(order, 1, -1):
-            steps.append((asking(n), self._table(n), partial(descend, n), turns if n == order else 1))
+            own_turns = turns if n == order else 1
+            steps.append((asking(n), self._table(n), partial(descend, n), own_turns))
         with freeing_shuffles(self.spark):
             held = [pin(text_blocks(docs, tokens_per_block), **BLOCK_FILES)]
             for step in steps:
@@ -221,7 +224,8 @@ class KatzModel:
                 lower = estimates.factors(order - 1, found)
             lower, starts = (lower * _PROBABILITY_UNIT).astype(np.uint64), run_starts(grams[:-2])
             masses = rows_of(grams[-1], estimates.given_up(order, grams[-1]), lower)
-            sums, hashes = np.add.reduceat(masses, starts, axis=1), _hash(grams[:-2].take(starts, 1))
+            sums = np.add.reduceat(masses, starts, axis=1)
+            hashes = _hash(grams[:-2].take(starts, axis=1))
             is_hot = _places_among(hot.value[0], hashes) >= 0
             return [pack(_normalised(sums)), pack(rows_of(hashes[is_hot], sums[:, is_hot]))]
 
@@ -235,7 +239,7 @@ class KatzModel:
         else:
             (weighted,) = self._shards.consult(grams, _suffixes, self._table(order - 1), contexts)
         sums = each_block(_write(weighted, f"{self.path}/contexts{order}"), hot_sums, _HOT)
-        totals = sums.groupBy("history").agg(*(F.sum(name).alias(name) for name in sums.columns[1:]))
+        totals = sums.groupBy("history").sum(*sums.columns[1:]).toDF(*sums.columns)
         totals.write.parquet(f"{self.path}/hot{order}")
 
     def _read(self, name: str, schema: str = BLOCKS) -> DataFrame:
@@ -252,8 +256,9 @@ def fit_katz_model(
     """Learn from every ``text``, and store the model in the new folder ``path`` or scratch space.
 
     A null or empty text counts as one end marker, and a repeated row counts each time. With no rows
-    every token is unknown and has probability 1. A task holds one block or shard at a time, of about
-    ``tokens_per_block`` unless a single text is longer. No result depends on that or on ``fan_out``.
+    every token is unknown and has probability 1. A task holds one block or shard at a time, of
+    about ``tokens_per_block`` unless a single text is longer. No result depends on that or on
+    ``fan_out``.
     """
     require_positive(order=order, tokens_per_block=tokens_per_block, fan_out=fan_out)
     spark = docs.sparkSession
@@ -331,7 +336,7 @@ def _normalised(sums: Rows) -> Rows:
 
 
 def _look_up(hot: Broadcast, parts: Parts, keys: Rows) -> Rows:
-    """The count and denominator of each seen n-gram, and the weight of each other with a history."""
+    """The count and denominator of each seen n-gram, and the history's weight for any other."""
     grams = unpack(parts[0]) if parts else np.empty((len(keys) + 1, 0), np.uint64)
     local = unpack(parts[1]) if parts else np.empty((2, 0), np.uint64)
     # The place -1, for what is missing, finds the zeros at the end.
@@ -364,7 +369,7 @@ def _placing_hash(hot: Broadcast, grams: Rows) -> np.ndarray:
 
 
 def _places_among(ascending: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    """Each hash's place, or -1. A table of the leading bits spares nearly all of them the search."""
+    """Each hash's place, or -1. A table of the leading bits spares nearly all the search."""
     shift, places = 58 - len(ascending).bit_length(), np.full(len(hashes), -1)
     taken = np.zeros(1 << (64 - shift), bool)
     taken[ascending >> shift] = True

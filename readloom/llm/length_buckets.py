@@ -1,9 +1,9 @@
 """Exact inner-product search within one task, after LEMP (Teflioudi, Gemulla and Mykytiuk, 2015).
 
 Rows lie in buckets of similar length, which are visited longest first. The score that a query still
-needs gives, for each bucket, a least cosine. Above 1 the bucket is skipped. Otherwise it bounds what
-a row's direction can hold at the query's *focus* coordinates, its largest ones. Each bound is a
-range of one of the bucket's sorted coordinate lists, and only rows in all of them are verified.
+needs gives, for each bucket, a least cosine. Above 1 the bucket is skipped. Otherwise it bounds
+what a row's direction can hold at the query's *focus* coordinates, its largest ones. Each bound is
+a range of one of the bucket's sorted coordinate lists, and only rows in all of them are verified.
 """
 
 from __future__ import annotations

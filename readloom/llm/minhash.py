@@ -38,7 +38,7 @@ _SHINGLES_AT_ONCE = 512
 
 
 class CirculantMinHash:
-    """Signatures of ``length`` coordinates. The permutations are drawn where they are first used."""
+    """Signatures of ``length`` coordinates. The permutations are drawn at their first use."""
 
     def __init__(self, length: int, seed: int = 0, cells: int = RING_CELLS):
         self.length, self.seed, self.cells = length, seed, cells
@@ -96,15 +96,15 @@ def minhash_groups(
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, and whether it is the one ``kept``.
 
     A text's set holds its distinct runs of ``shingle_words`` words between blanks, with A to Z in
-    lower case; a shorter text is one shingle. Two texts are linked if the intersection of their sets
-    is at least ``percent`` of the union, and ``component_id`` is the smallest id that links reach.
-    Every link is confirmed on the whole sets, however long. There are enough bands that a link
-    right at the threshold escapes them with probability ``miss_rate``, and a closer one far less.
-    A low ``percent`` calls for fewer ``rows_per_band``, or the bands become very many.
+    lower case; a shorter text is one shingle. Two texts are linked if the intersection of their
+    sets is at least ``percent`` of the union, and ``component_id`` is the smallest id that links
+    reach. Every link is confirmed on the whole sets, however long. There are enough bands that a
+    link right at the threshold escapes them with probability ``miss_rate``, and a closer one far
+    less. A low ``percent`` calls for fewer ``rows_per_band``, or the bands become very many.
 
     A text without words, null included, is linked with nothing. Rows with a null or repeated
-    ``doc_id`` are each grouped by their own text, and the repeats of a kept row are all kept. A null
-    id names a component only if it has no other. No rows give no rows.
+    ``doc_id`` are each grouped by their own text, and the repeats of a kept row are all kept. A
+    null id names a component only if it has no other. No rows give no rows.
     """
     require_positive(shingle_words=shingle_words, rows_per_band=rows_per_band)
     if not (0 < percent <= 100 and 0 < miss_rate < 1):

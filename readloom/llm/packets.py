@@ -1,9 +1,9 @@
 """Counting and looking up keys of whole numbers, for tables with a row per word of the corpus.
 
 As single Spark rows, such keys would take several times the corpus in every shuffle. So they travel
-in bulk: a *block* is one Spark row with about a million of them, and a *packet* is what a block sends
-to one shard. Both hold compressed byte planes, about two bytes a number. A block merges its repeats
-first, so even the most frequent key reaches its shard only once per block.
+in bulk: a *block* is one Spark row with about a million of them, and a *packet* is what a block
+sends to one shard. Both hold compressed byte planes, about two bytes a number. A block merges its
+repeats first, so even the most frequent key reaches its shard only once per block.
 
 A block never makes more than ``fan_out`` packets. Where there are more shards, packets take several
 hops, as in a butterfly network, and are merged and cut anew at each. They therefore keep their size
@@ -258,16 +258,18 @@ class Shards:
         def answered(turn: int) -> DataFrame:
             def request(number: int, parts: Parts) -> pa.RecordBatch:
                 shards = self.of(hash_of(keys := ask(parts)))
-                due = np.flatnonzero(_remainder(shards, turns) == turn) if turns > 1 else slice(None)
-                shards, *keys = (column[due] for column in (shards, *keys))
+                if turns > 1:
+                    due = np.flatnonzero(_remainder(shards, turns) == turn)
+                    shards, keys = shards.take(due), keys.take(due, axis=1)
                 sender = np.broadcast_to(np.uint64(0), len(shards))
                 rows = _Sorted([shards, sender, *keys]).distinct()
                 rows[1] = number
                 return self.packets(rows, number)
 
-            stored = union_all(layer.withColumn("layer", F.lit(n)) for n, layer in enumerate(layers))
+            stored = union_all(own.withColumn("layer", F.lit(n)) for n, own in enumerate(layers))
             requests = self._delivered(each_block(blocks, request, _PACKETS))
-            return requests.cogroup(self._at_home(stored, turn, turns)).applyInArrow(reply, _PACKETS)
+            met = requests.cogroup(self._at_home(stored, turn, turns))
+            return met.applyInArrow(reply, _PACKETS)
 
         def conclude(own: pa.Table, packets: pa.Table) -> pa.Table:
             done, packed = [], packets["data"].to_pylist()

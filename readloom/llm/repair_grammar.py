@@ -50,7 +50,7 @@ class Costs(NamedTuple):
 
 
 def re_pair(sequences: Iterable[str]) -> tuple[list[tuple[Symbol, Symbol]], list[list[Symbol]]]:
-    """Replace the most frequent pair by a new rule until none repeats. Returns rules and remains."""
+    """The rules that replace the most frequent pair until none repeats, and what remains."""
     symbols: list[Symbol | None] = [None]
     firsts = []
     for sequence in sequences:

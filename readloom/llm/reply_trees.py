@@ -22,8 +22,8 @@ def linear_paths(turns: DataFrame) -> DataFrame:
     Every row answers the one before it, repeated ones included. Null turns come last, and rows of
     the same turn are ordered by role and text. A null ``conv_id`` is a conversation like any other.
 
-    Rows are numbered in even slices and searched with only a pointer for their text, which is joined
-    in once at the end. Only the rows that share a turn carry their texts, which order them.
+    Rows are numbered in even slices and searched with only a pointer for their text, which is
+    joined in once at the end. Only the rows that share a turn carry their texts, which order them.
     """
     slot = ["tree", "slot"]
     keyed = turns.select(

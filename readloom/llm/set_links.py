@@ -136,8 +136,8 @@ def _load() -> Column:
 def _differences(members: DataFrame, percent: int) -> DataFrame:
     """The members with the tokens in which they depart from most voters of their family.
 
-    ``shortfall`` adds a member's excess to that of its family's ``hub``. A family ``is_open`` if any
-    of its ``kin`` is outside the core.
+    ``shortfall`` adds a member's excess to that of its family's ``hub``. A family ``is_open`` if
+    any of its ``kin`` is outside the core.
     """
 
     def of_most(votes: Column) -> Column:
@@ -217,7 +217,7 @@ def _split(ranked: DataFrame, rows_per_block: int) -> tuple[DataFrame, DataFrame
 
 
 def _deal_into_tiles(rows: DataFrame, rows_per_block: int) -> DataFrame:
-    """Each set in a tile with every other block of its group, except core blocks with each other."""
+    """Each set in a tile with every other block of its group, unless both are of the core."""
     is_core, outer, inner = map(F.col, ("is_core", "outer_blocks", "core_blocks"))
 
     def blocks(among: Column) -> Column:

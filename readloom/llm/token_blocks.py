@@ -1,8 +1,8 @@
 """Texts as blocks of word tokens, for ``katz`` to count and score.
 
 A block's first part lists its documents: id, whether that is null, and number of tokens. The second
-has the tokens. At first each is a place in the third part, the hashes of the block's distinct words.
-Once those have been looked up, each is the number of its word.
+has the tokens. At first each is a place in the third part, the hashes of the block's distinct
+words. Once those have been looked up, each is the number of its word.
 """
 
 from __future__ import annotations
@@ -35,7 +35,7 @@ def text_blocks(docs: DataFrame, tokens_per_block: int) -> DataFrame:
         documents, tokens = [], []
         for rows, texts in chunks(batches, min(_CACHED_BYTES, tokens_per_block)):
             (hashes, sizes), ids = hash_words(texts), rows["doc_id"]
-            documents.append(rows_of(np.array(ids.fill_null(0)), np.array(ids.is_null()), sizes + 1))
+            documents.append(rows_of(*map(np.array, (ids.fill_null(0), ids.is_null())), sizes + 1))
             tokens.append(np.insert(hashes, np.cumsum(sizes), _END_HASH))
             if sum(map(len, tokens)) >= tokens_per_block:
                 yield _parts(documents, tokens)

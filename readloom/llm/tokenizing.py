@@ -146,7 +146,7 @@ def shared_encoder(spark: SparkSession, tokenizer_path: str | None = None) -> Ca
     folder that the environment variable ``TOKENIZER_DIR`` names.
     """
     if not tokenizer_path and "TOKENIZER_DIR" not in os.environ:
-        raise ValueError(f"give a tokenizer_path, or a TOKENIZER_DIR that holds {DEFAULT_TOKENIZER}")
+        raise ValueError(f"give a tokenizer_path, or a TOKENIZER_DIR with {DEFAULT_TOKENIZER}")
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
     shared = spark.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
 

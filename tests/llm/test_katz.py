@@ -29,7 +29,7 @@ def grams_of(text, order):
 
 
 def plain_discounts(tally):
-    """Katz's formula on the counts of counts, or else on a straight line through their logarithms."""
+    """Katz's formula on the counts of counts, or else on a line through their logarithms."""
     points = [(math.log(r), math.log(tally[r])) for r in range(1, 7) if tally[r]]
     slope = linear_regression(*zip(*points)).slope if len(points) > 1 else 0
     for n in (tally, {r: r**slope for r in range(1, 7)}):
@@ -140,7 +140,7 @@ def test_scores_match_the_plain_model(spark, tmp_path, order, fan_out):
 def test_probabilities_after_every_history_sum_to_one(spark, tmp_path):
     rows = zipf_rows(3, 60) + [(0, "a b")] * 9
     model = fit_katz_model(documents(spark, rows), 3, str(tmp_path))
-    stored = {n: {tuple(gram): count for gram, count in model.counts(n).collect()} for n in (1, 2, 3)}
+    stored = {n: {tuple(row[0]): row[1] for row in model.counts(n).collect()} for n in (1, 2, 3)}
     for n, counts in stored.items():
         plain = Counter(gram for _, text in rows for gram in grams_of(text, n))
         assert sorted(counts.values()) == sorted(plain.values())

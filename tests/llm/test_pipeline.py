@@ -80,7 +80,7 @@ def test_each_filtering_stage_takes_odd_rows_by_itself(spark, tmp_path, name, go
 def test_the_packing_stage_takes_odd_rows_by_itself(spark):
     pieces = STAGES[-1][1](spark, documents(spark, odd_rows()), "").collect()
     packed = Counter((piece.doc_id, token) for piece in pieces for token in piece.token_ids)
-    assert packed == Counter((n, token) for n, text in odd_rows() for token in [*plain_ids(text), 2])
+    assert packed == Counter((n, each) for n, text in odd_rows() for each in [*plain_ids(text), 2])
     assert max(piece.offset + piece.length for piece in pieces) == 1024
 
 

@@ -135,8 +135,8 @@ def test_long_stretches_get_the_cheapest_path_of_an_uncut_search(model, monkeypa
     found = model.characters.best_arcs(lattice)
 
     def least_cost(is_allowed):
-        totals = {(0, 0): 0}
-        for at, (symbols, prices) in enumerate(zip(lattice.symbols.tolist(), lattice.costs.tolist())):
+        totals, positions = {(0, 0): 0}, zip(lattice.symbols.tolist(), lattice.costs.tolist())
+        for at, (symbols, prices) in enumerate(positions):
             earlier, totals = totals, {}
             for (state, to_skip), total in earlier.items():
                 for arc, price in [(SKIPPING_ARC, 0)] if to_skip else enumerate(prices):
