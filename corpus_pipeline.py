@@ -74,8 +74,9 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Encode the documents, and give each piece of ids its place in a training sequence.
 
-    A null or empty text is the end id alone, and a long one is cut into pieces. Every row is packed,
-    also where ids are null or rows repeat. Pieces of equal length are taken in a fixed order.
+    A null or empty text is the end id alone, and a long one is cut into pieces. Every row is
+    packed, also where ids are null or rows repeat. Pieces of equal length are taken in a fixed
+    order.
     """
     apply_defaults(spark)
     return pack_pieces(cut_pieces(docs, SEQUENCE_TOKENS, PACKING_END_ID), SEQUENCE_TOKENS)

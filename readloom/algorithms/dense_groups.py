@@ -1,7 +1,8 @@
 """Finding the groups of a graph in which many of the possible ties exist, in linear work.
 
 The members of such a group have about equally many ties, so a tie whose ends differ much in degree
-leads out of it, to a hub or to a hanger-on. Without those ties, each component is tested as a whole.
+leads out of it, to a hub or to a hanger-on. Without those ties, each component is tested as a
+whole.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ MAX_DEGREE_RATIO = 2
 
 
 def dense_groups(ties: DataFrame, min_density: float = MIN_DENSITY) -> DataFrame:
-    """Each ``node`` of a group with a cycle and this share of all possible ties, and its ``smallest``.
+    """Each ``node`` and the ``smallest`` of a group with a cycle and this share of possible ties.
 
     ``ties`` has each undirected tie between the BIGINT nodes ``a`` and ``b`` once.
     """

@@ -2,9 +2,9 @@
 
     {"user": {...}, "bookcases": [{"bookcase": {...}, "entries": [...]}], "posts": [...], ...}
 
-No document is ever put together in memory. Every item is a *fragment* of text, and one shuffle sorts
-the fragments by owner. They are written one after another with a space between them, which JSON
-ignores, so an account of any size is streamed to its file.
+No document is ever put together in memory. Every item is a *fragment* of text, and one shuffle
+sorts the fragments by owner. They are written one after another with a space between them, which
+JSON ignores, so an account of any size is streamed to its file.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def archive_contents(archives: DataFrame) -> DataFrame:
-    """Per document, its owner, how many items of each kind it holds, and its latest entry's date."""
+    """Per document, its owner, its number of items of each kind, and its latest entry's date."""
 
     def size(items: Column | str) -> Column:
         return F.greatest(F.size(items), F.lit(0)).cast("long")
@@ -88,7 +88,7 @@ def archive_contents(archives: DataFrame) -> DataFrame:
 
 
 def _fragments(platform: Platform) -> DataFrame:
-    """Each ``text`` with its ``owner`` and its place. One that begins a list's item ``is_value``."""
+    """Each ``text`` with its ``owner`` and place. One that begins a list's item ``is_value``."""
     number = {name: place for place, name in enumerate(["user", *SECTIONS, "end"])}
 
     def as_json(*columns: str) -> Column:

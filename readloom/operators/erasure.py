@@ -16,7 +16,7 @@ from readloom.sources.scratch import pin
 
 
 class Trace(NamedTuple):
-    """A ``column`` that may hold an erased ``key``, and whether its row ``survives`` with a null."""
+    """A ``column`` that may hold an erased ``key``, and whether its row ``survives`` that."""
 
     column: str
     key: str
@@ -55,8 +55,8 @@ def erased_keys(platform: Platform, accounts: DataFrame) -> dict[str, DataFrame]
     """By key name, the ids of the ``accounts``, of their bookcases and of their posts."""
     users = pin(accounts.select(F.col("user_id").cast("long")).dropna().distinct())
     owned = {"bookcase_id": platform.bookcases, "post_id": platform.posts}
-    keys = {key: rows.join(users, "user_id", "left_semi").select(key) for key, rows in owned.items()}
-    return {"user_id": users, **{key: pin(ids) for key, ids in keys.items()}}
+    theirs = {key: rows.join(users, "user_id", "left_semi") for key, rows in owned.items()}
+    return {"user_id": users, **{key: pin(rows.select(key)) for key, rows in theirs.items()}}
 
 
 def erase(name: str, rows: DataFrame, erased: Mapping[str, DataFrame]) -> DataFrame:
@@ -77,12 +77,10 @@ def require_erased(platform: Platform, erased: Mapping[str, DataFrame]) -> None:
     mentions = []
     for name, traces in TRACES.items():
         rows = platform.read(name)
-        keys = {key: key for key in erased if key in rows.columns} | {c: key for c, key, _ in traces}
-        cells = [
-            F.struct(F.lit(key).alias("key"), F.col(c).alias("id"), F.lit(f"{name}.{c}").alias("at"))
-            for c, key in keys.items()
-        ]
-        mentions.append(rows.select(F.inline(F.array(*cells))))
+        keys = {key: key for key in erased if key in rows.columns}
+        keys |= {trace.column: trace.key for trace in traces}
+        cells = (f"named_struct('key', '{keys[c]}', 'id', {c}, 'at', '{name}.{c}')" for c in keys)
+        mentions.append(rows.select(F.inline(F.array(*map(F.expr, cells)))))
     gone = union_all(ids.select(F.lit(key), key).toDF("key", "id") for key, ids in erased.items())
     left = union_all(mentions).join(gone, ["key", "id"], "left_semi").select("at").distinct()
     if places := sorted(row.at for row in left.collect()):

@@ -2,12 +2,12 @@
 
 A *booster* rates an author's books, all of them taken together, well above the mean of everyone
 else. They are *persistent* if they did so repeatedly, be it on one book or on several. They are
-*close-knit* if they belong to a dense group of boosters who follow each other mutually, even if each
-rated only once. Two boosters of one author are linked if one follows the other and at least one is
-persistent or close-knit, so that a bestseller's many loosely linked admirers stay apart. A ring is a
-connected group of boosters whose ratings stand out from the outsiders' by more than chance would
-give. Its persistent and its close-knit members are also judged by themselves, so that one-time
-raters linked to them cannot hide it.
+*close-knit* if they belong to a dense group of boosters who follow each other mutually, even if
+each rated only once. Two boosters of one author are linked if one follows the other and at least
+one is persistent or close-knit, so that a bestseller's many loosely linked admirers stay apart. A
+ring is a connected group of boosters whose ratings stand out from the outsiders' by more than
+chance would give. Its persistent and its close-knit members are also judged by themselves, so that
+one-time raters linked to them cannot hide it.
 """
 
 from __future__ import annotations

@@ -1,11 +1,13 @@
 """Cutting a large table down to the rows of some keys, before anything is shuffled.
 
 Few keys are handed to the Parquet reader as a list, which skips partitions, row groups and pages by
-their statistics and Bloom filters. That list is all that ever leaves the executors as Python values.
+their statistics and Bloom filters. That list is all that ever leaves the executors as Python
+values.
 
 More keys are pinned and semi-joined. Their range still goes to the reader. If they were measured to
-be small, they are broadcast, and Spark prunes the table's partitions by them at run time. Beyond that
-size it filters the scan with a Bloom filter of the keys, within the limits that ``session`` sets.
+be small, they are broadcast, and Spark prunes the table's partitions by them at run time. Beyond
+that size it filters the scan with a Bloom filter of the keys, within the limits that ``session``
+sets.
 """
 
 from __future__ import annotations

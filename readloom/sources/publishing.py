@@ -17,7 +17,7 @@ _MARKER = "_PUBLISHED"
 def publish(
     spark: SparkSession, root: str, tables: Mapping[str, DataFrame]
 ) -> dict[str, DataFrame]:
-    """Put each table at ``root/NAME`` by ``publish_folders``, and return them as read from there."""
+    """Put each table at ``root/NAME`` by ``publish_folders``, and read them from there."""
     publish_folders(spark, root, {name: rows.write.parquet for name, rows in tables.items()})
     return {
         name: spark.read.schema(rows.schema).parquet(f"{root}/{name}")

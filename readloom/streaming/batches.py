@@ -49,7 +49,7 @@ def newest_batches(arrived: DataFrame, waiting: DataFrame, closed: int, most: in
 
 
 def batch_status(change_log: DataFrame, waiting: DataFrame) -> DataFrame:
-    """Per batch, its distinct changes that were ``added``, ``ignored``, ``too_late`` or still wait."""
+    """Per batch, how many distinct changes are ``added``, ``ignored``, ``too_late`` or waiting."""
     outcome = F.col("outcome")
     held = waiting.select("batch_no", "change_id").distinct()
     return (

@@ -90,9 +90,9 @@ def hold_back(
 ) -> tuple[DataFrame, dict[str, Write]]:
     """New and waiting rows joined to a ``lookup`` with the key ``on``, and the write for the rest.
 
-    The lookup table, which may be growing, is read once and cut down to the keys at hand before
-    any shuffle. Only rows that begin or cease to wait are written. A null key matches nothing, ever,
-    so such rows are not kept.
+    The lookup table, which may be growing, is read once and cut down to the keys at hand before any
+    shuffle. Only rows that begin or cease to wait are written. A null key matches nothing, ever, so
+    such rows are not kept.
     """
     ticket = [F.lit(store.version + 1).cast("long"), F.monotonically_increasing_id()]
     rows, ticket = pin(rows.dropna(subset=on)), dict(zip(_TICKET, ticket))

@@ -45,11 +45,11 @@ def test_each_line_gives_any_json_reader_an_accounts_rows_unchanged(spark, awkwa
         for name in ("posts", "purchases", "enrollments"):
             assert in_any_order(own[name]) == theirs[name]
         assert in_any_order(own["votes"]) == sorted(set(theirs["poll_votes"]))
-        followed = {row["followed_id"] for row in tables["follows"] if row["follower_id"] == user_id}
+        followed = {f["followed_id"] for f in tables["follows"] if f["follower_id"] == user_id}
         assert sorted(own["followed"]) == sorted(followed)
         assert in_any_order(case["bookcase"] for case in own["bookcases"]) == theirs["bookcases"]
         for case in own["bookcases"]:
-            inside = [row for row in entries if row["bookcase_id"] == case["bookcase"]["bookcase_id"]]
+            inside = [e for e in entries if e["bookcase_id"] == case["bookcase"]["bookcase_id"]]
             assert in_any_order(case["entries"]) == in_any_order(inside)
 
 
