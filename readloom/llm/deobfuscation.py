@@ -62,7 +62,7 @@ STRETCHING_COST = UNITS_PER_NAT // 4
 SIGNS_RARE_IN_WORDS = "0123456789@$"
 SIGN_IN_WORD_COST = 5 * UNITS_PER_NAT
 
-# No disguise reaches across a blank other than the space, or a space or full stop after two letters.
+# No disguise spans a blank other than the space, nor a space or full stop after two letters.
 SAFE_CUT = re.compile(r"[^\S ]|(?<=[^\W\d_\u2460-\u24ff]{2})[ 。]")
 
 # The model predicts a symbol from the three before it. Symbol 0 is a word's edge, 1 to 26 are a to
