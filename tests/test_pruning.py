@@ -25,6 +25,15 @@ def test_any_number_of_keys_finds_each_match_once(spark, n_keys):
     assert found.sparkSession is spark
 
 
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("key", ["timestamp_seconds(3600 * id - 99999)", "concat('😀', id)"])
+@pytest.mark.parametrize("n_keys", [3, MAX_LISTED_KEYS + 1])
+def test_keys_may_be_instants_or_texts(spark, key, n_keys):
+    table = spark.range(3 * n_keys).selectExpr("id", f"{key} AS key")
+    found = matching(table, table.filter("id % 3 = 1"), "key")
+    assert rows_of(found.select("id")) == [(n,) for n in range(1, 3 * n_keys, 3)]
+
+
 def test_unlisted_keys_prune_a_stores_buckets_at_run_time(spark, tmp_path):
     store = TableStore(spark, tmp_path)
     store.commit({"numbers": Replace(spark.range(80_000), ["id"])})
