@@ -5,8 +5,8 @@ value. Coordinate k of the signature is the least value over the document's cell
 permutation has been turned by k places. So two tables serve any number of coordinates, and all of
 one shingle's values lie side by side in memory.
 
-Equal sets are merged first. Sets that agree on a band of the signature form a *family*, together
-with those that agree with them, and only families are read again and verified; see ``set_links``.
+Equal sets are merged first. Sets that agree on a band of the signature share a *family*, and only
+the texts of families are read again and verified; see ``set_links``.
 """
 
 from __future__ import annotations
@@ -26,9 +26,8 @@ from readloom.algorithms.contraction import final_leaders
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach
 from readloom.llm.arrays import bounds_of, hash_words, lists_of, mix, struct, text_function
-from readloom.llm.frames import row_key
+from readloom.llm.frames import pin_for_join, row_key
 from readloom.llm.set_links import ROWS_PER_BLOCK, families, merge_stars, similar_links
-from readloom.sources.pruning import matching
 from readloom.sources.scratch import freeing_shuffles, pin
 
 RING_CELLS = 1 << 21
@@ -141,11 +140,11 @@ def minhash_groups(
             .withColumn("node", F.monotonically_increasing_id())
         )
         related = families(classes.select("node", F.explode("bands").alias("bucket")))
-        wanted = pin(classes.join(related, "node").select("row_key", "node", "family"))
-        texts = docs.select(row_key(), "text").select("*", "row_key.text_hash")
-        texts = matching(texts, wanted.select("row_key.text_hash"), "text_hash")
-        texts = texts.dropDuplicates(["row_key"]).join(wanted, "row_key")
-        members = texts.select("node", "family", tokens.alias("tokens"))
+        wanted = classes.join(related, "node").select("row_key", "node", "families")
+        wanted = pin_for_join(wanted, F.size("families"))
+        texts = docs.select(row_key(), "text").join(wanted, "row_key").dropDuplicates(["row_key"])
+        sets = texts.select("node", "families", tokens.alias("tokens"))
+        members = sets.withColumn("family", F.explode("families"))
         levels = merge_stars(similar_links(members, percent, rows_per_block))
         led = final_leaders(classes.select("node", "digest", "component_id"), levels)
     components = led.groupBy("leader").agg(F.min("component_id").alias("component_id"))

@@ -17,6 +17,8 @@ every set many times, the family is first thinned out, which loses no connection
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -49,7 +51,7 @@ _ORDERED_PASSES = 3
 _FEW_HOLDERS = 8
 _COLUMNS_AT_ONCE = 2048
 
-_SET = ["node", "size", "private", "tokens"]
+_SET = ["node", "member", "size", "private", "tokens"]
 _GROUP = ["family", "token"]
 
 
@@ -59,13 +61,17 @@ def merge_stars(links: DataFrame) -> list[DataFrame]:
 
 
 def families(memberships: DataFrame) -> DataFrame:
-    """Each ``node`` that shares a ``bucket``, with the ``family`` that such sharing puts it in."""
-    first = F.min("node").alias("a")
-    shared = memberships.groupBy("bucket").agg(first, (F.max("node") > first).alias("is_shared"))
-    links = memberships.join(pin(shared.filter("is_shared")), "bucket")
-    levels = merge_stars(links.select("a", F.col("node").alias("b")))
-    linked = levels[0] if levels else memberships.limit(0)
-    return final_leaders(linked.select("node"), levels).toDF("node", "family")
+    """Each ``node`` that shares a ``bucket``, with its ``families``. Each bucket lies within one.
+
+    A bucket joins the family of the smallest node that its own smallest node shares a bucket with.
+    So the many buckets of a group of near copies mostly become one family, while chance collisions
+    cannot chain a whole corpus together. No node has more families than buckets.
+    """
+    pivots = _bucket_links(memberships).groupBy("b").agg(F.collect_set("a").alias("pivots"))
+    pivots = pin(pivots.withColumnRenamed("b", "node"))
+    heads = pivots.select(F.col("node").alias("pivot"), F.array_min("pivots").alias("family"))
+    joined = pivots.select("node", F.explode("pivots").alias("pivot")).join(heads, "pivot")
+    return joined.groupBy("node").agg(F.collect_set("family").alias("families"))
 
 
 def similar_links(
@@ -73,23 +79,24 @@ def similar_links(
 ) -> DataFrame:
     """Links (``a``, ``b``) that connect just what all similar pairs within each family would.
 
-    ``members`` has a unique ``node``, its ``family``, and its distinct BIGINT ``tokens``.
+    ``members`` has a row for each ``node`` of a ``family``, with its distinct BIGINT ``tokens``.
     """
     require_positive(rows_per_block=rows_per_block)
     counts = {"size": F.size("tokens").cast("long"), "private": F.lit(0).cast("long")}
-    members, stars, tiles = members.withColumns(counts), [], []
+    members = members.withColumns({**counts, "member": F.monotonically_increasing_id()})
+    stars, tiles = [], []
     whole_family = {"token": F.lit(0).cast("long"), "is_core": F.lit(False)}
     crowded_load = _MOST_COPIES * rows_per_block
-    while True:
+    for level in map(F.lit, count()):
         members = pin(members.select("family", *_SET))
         loads = members.groupBy("family").agg(F.sum(_load()).alias("load"))
         large, most = pin_measured(loads.filter(F.col("load") > rows_per_block), F.max("load"))
-        tiles.append(members.join(large, "family", "left_anti"))
+        tiles.append(members.join(large, "family", "left_anti").withColumn("level", level))
         if not most:
             break
         members, is_crowded = members.join(large, "family"), F.col("load") > crowded_load
         as_they_are = members.filter(~is_crowded).withColumns(whole_family)
-        tiles.append(_deal_into_tiles(as_they_are, rows_per_block))
+        tiles.append(_deal_into_tiles(as_they_are, rows_per_block).withColumn("level", level))
         if most <= crowded_load:
             break
         differences = _differences(members.filter(is_crowded), percent)
@@ -97,7 +104,7 @@ def similar_links(
         if differences.filter("is_open").isEmpty():
             break
         members, together = _split(_rank(differences.filter("is_open"), percent), rows_per_block)
-        tiles.append(_deal_into_tiles(together, rows_per_block))
+        tiles.append(_deal_into_tiles(together, rows_per_block).withColumn("level", level + 1))
     tiled = union_all(tiles)
     key = [name for name in tiled.columns if name not in _SET]
     compared = spread(tiled, *key).groupBy(*key)
@@ -129,6 +136,14 @@ def overlaps(tokens: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.triu(shared, 1)
 
 
+def _bucket_links(memberships: DataFrame) -> DataFrame:
+    """A link from the smallest node ``a`` of each shared bucket to each of its nodes ``b``."""
+    first = F.min("node").alias("a")
+    shared = memberships.groupBy("bucket").agg(first, (F.max("node") > first).alias("is_shared"))
+    linked = memberships.join(pin(shared.filter("is_shared")), "bucket")
+    return linked.select("a", F.col("node").alias("b"))
+
+
 def _load() -> Column:
     return 1 + quotient(F.size("tokens"), _TOKENS_PER_ROW)
 
@@ -172,11 +187,11 @@ def _rank(differences: DataFrame, percent: int) -> DataFrame:
     A member that is not similar to another on the strength of its excess alone shares one of its
     first ``prefix`` tokens with it.
     """
-    held = differences.select("family", "node", "is_core", F.explode("tokens").alias("token"))
+    held = differences.select("family", "member", "is_core", F.explode("tokens").alias("token"))
     counts = held.groupBy(*_GROUP).agg(F.count("*").alias("n"), F.min("is_core").alias("only_core"))
     shared = counts.filter((F.col("n") > 1) & ~F.col("only_core"))
     rarest_first = F.sort_array(F.collect_list(F.struct("n", "token")))["token"]
-    ranked = attach(held, shared, _GROUP).groupBy("node").agg(rarest_first.alias("ranked"))
+    ranked = attach(held, shared, _GROUP).groupBy("member").agg(rarest_first.alias("ranked"))
     tokens, distance = F.coalesce("ranked", F.array()), F.col("distance")
     least_shared = F.greatest(
         F.lit(1),
@@ -185,7 +200,7 @@ def _rank(differences: DataFrame, percent: int) -> DataFrame:
     )
     prefix = F.greatest(F.size(tokens) - least_shared + 1, F.lit(0)).cast("int")
     thinned = {"tokens": tokens, "private": distance - F.size(tokens), "prefix": prefix}
-    members = differences.drop("tokens").join(ranked, "node", "left").withColumns(thinned)
+    members = differences.drop("tokens").join(ranked, "member", "left").withColumns(thinned)
     return pin(members.select("family", *_SET, "kin", "is_core", "prefix"))
 
 
@@ -197,7 +212,7 @@ def _split(ranked: DataFrame, rows_per_block: int) -> tuple[DataFrame, DataFrame
     outside_core = F.count_if(~F.col("is_core"))
     copies = 1 + outside_core / rows_per_block
     probes = ranked.withColumn("token", F.explode(F.slice("tokens", 1, F.col("prefix"))))
-    probes = probes.select("node", "is_core", F.struct(*_GROUP).alias("bucket"))
+    probes = probes.select("member", "is_core", F.struct(*_GROUP)).toDF("node", "is_core", "bucket")
     buckets = probes.groupBy("bucket").agg(
         copies.alias("copies"), ((outside_core > 0) & (F.count("*") > 1)).alias("is_open")
     )
@@ -205,7 +220,9 @@ def _split(ranked: DataFrame, rows_per_block: int) -> tuple[DataFrame, DataFrame
     probed = probes.groupBy("node").agg(
         F.collect_list("bucket.token").alias("probed"), F.sum("copies").alias("copies")
     )
-    members = pin(ranked.drop("family").join(probed, "node").join(families(probes), "node"))
+    probed = final_leaders(probed, merge_stars(_bucket_links(probes)))
+    probed = probed.withColumnsRenamed({"node": "member", "leader": "family"})
+    members = pin(ranked.drop("family").join(probed, "member"))
     verdicts = members.groupBy("family").agg(
         (2 * F.count("*") <= F.max("kin")).alias("has_halved"),
         (F.avg("copies") < copies).alias("by_token"),
