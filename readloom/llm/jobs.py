@@ -21,7 +21,7 @@ from readloom.llm.deobfuscation import fit_character_model
 from readloom.llm.digests import joined_sha256
 from readloom.llm.frames import in_fold, read_table
 from readloom.llm.hard_negatives import mine_hard_negatives, quantise
-from readloom.llm.katz import fit_katz_model
+from readloom.llm.katz import fit_and_score
 from readloom.llm.language_id import fit_language_model
 from readloom.llm.line_dedup import cut_lines, repeated_lines
 from readloom.llm.minhash import minhash_groups
@@ -143,8 +143,8 @@ def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
 def katz_scores(spark: SparkSession, data_dir: str, order: int = 3) -> DataFrame:
     """Each document's log10 probability under a backoff model, beside an add-one baseline."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(*NGRAM_FOLD)
-    model = fit_katz_model(docs.filter(~held_out), order)
-    return model.score(docs).select(
+    model, scores = fit_and_score(docs, ~held_out, order)
+    return scores.select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -23,7 +23,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from readloom.algorithms.numbering import number_rows
@@ -53,6 +53,7 @@ from readloom.llm.token_blocks import (
     UNKNOWN,
     count_tokens,
     ngrams_of,
+    ngrams_to_learn,
     number_words,
     tally_words,
     text_blocks,
@@ -158,15 +159,26 @@ class KatzModel:
         counts. Rows with a null or repeated ``doc_id`` are each scored, and no rows give no rows.
         """
         require_positive(tokens_per_block=tokens_per_block)
+        events = self.estimates.n_tokens + self.estimates.n_distinct + 1
+        words, begin = _word_table(self.spark, self.path), partial(_begin, self._count_of, events)
+        with freeing_shuffles(self.spark):
+            worded = pin(text_blocks(docs, F.lit(False), tokens_per_block), **BLOCK_FILES)
+            return self._scores(self._consult([worded], words_of, words, begin, _TURNS))
+
+    def _consult(
+        self, held: list[DataFrame], ask: Callable, table: Table, finish: Callable, turns: int
+    ) -> list[DataFrame]:
+        """The pinned blocks after one lookup. Those before it are released."""
+        turns = min(turns, -(-self._shards.size // self.spark.sparkContext.defaultParallelism))
+        shares = self._shards.consult(union_all(held), ask, table, finish, turns)
+        finished = [pin(share, **BLOCK_FILES) for share in shares]
+        release(*held)
+        return finished
+
+    def _scores(self, held: list[DataFrame]) -> DataFrame:
+        """Take the tokens of numbered blocks down the orders, each until it has been seen."""
         estimates, count_of, order = self.estimates, self._count_of, self.order
 
-        def begin(parts: Parts, numbers: Rows) -> Parts:
-            (documents, tokens), (places,) = number_words(parts, numbers), unpack(parts[1])
-            sizes, counts = unpack(documents)[-1].view(np.int64), count_of(numbers[0])[places]
-            add_one = np.log10((counts + 1) / (estimates.n_tokens + estimates.n_distinct + 1))
-            sums = sums_of(counts > 0, sizes), sums_of(add_one, sizes, float), np.zeros(len(sizes))
-            return [documents, tokens, pack(rows_of(*sums))]
-
         def pending(n: int, parts: Parts) -> tuple[np.ndarray, Rows]:
             """The tokens that have backed off to order n, as their document and n-gram."""
             if n == order:
@@ -182,7 +194,7 @@ class KatzModel:
 
         def end(_: int, parts: Parts) -> pa.RecordBatch:
             (document, (words,)), (known, base, scores) = pending(1, parts), unpack(parts[2])
-            ids, is_null, sizes = unpack(parts[0]).view(np.int64)
+            ids, is_null, _, sizes = unpack(parts[0]).view(np.int64)
             rest = np.bincount(document, np.log10(estimates.of_words(count_of(words))), len(ids))
             columns = [pa.array(ids, mask=is_null > 0), sizes, known.view(np.int64)]
             columns += [base.view(float), scores.view(float) + rest]
@@ -191,17 +203,9 @@ class KatzModel:
         def asking(n: int) -> Callable[[Parts], Rows]:
             return lambda parts: pending(n, parts)[1]
 
-        turns = min(_TURNS, -(-estimates.shards // self.spark.sparkContext.defaultParallelism))
-        steps = [(words_of, _word_table(self.spark, self.path), begin, turns)]
         for n in range(order, 1, -1):
-            own_turns = turns if n == order else 1
-            steps.append((asking(n), self._table(n), partial(descend, n), own_turns))
-        with freeing_shuffles(self.spark):
-            held = [pin(text_blocks(docs, tokens_per_block), **BLOCK_FILES)]
-            for step in steps:
-                before, shares = held, self._shards.consult(union_all(held), *step)
-                held = [pin(share, **BLOCK_FILES) for share in shares]
-                release(*before)
+            turns = _TURNS if n == order else 1
+            held = self._consult(held, asking(n), self._table(n), partial(descend, n), turns)
         return each_block(union_all(held), end, _SCORES)
 
     def _table(self, order: int) -> Table:
@@ -260,38 +264,29 @@ def fit_katz_model(
     about ``tokens_per_block`` unless a single text is longer. No result depends on that or on
     ``fan_out``.
     """
-    require_positive(order=order, tokens_per_block=tokens_per_block, fan_out=fan_out)
-    spark = docs.sparkSession
-    path = path or scratch_path(spark)
-    with freeing_shuffles(spark), scratch_scope(spark):
-        texts = docs.select(F.lit(None).alias("doc_id"), "text")
-        worded = pin(text_blocks(texts, tokens_per_block), **BLOCK_FILES)
-        sizes = each_block(worded, count_tokens, "tokens BIGINT")
-        n_tokens = sizes.agg(F.sum("tokens")).first()[0] or 0
-        n_shards = max(n_tokens // tokens_per_block, spark.sparkContext.defaultParallelism)
-        shards = Shards(n_shards, max(fan_out, 2))
-        with scratch_scope(spark):
-            words = _write_vocabulary(worded, shards, path, tokens_per_block)
-        tallies = [dict(words.groupBy("count").agg(F.count("*")).collect())]
-
-        (numbered,) = shards.consult(worded, words_of, _word_table(spark, path), number_words)
-        source = numbered = pin(numbered, **BLOCK_FILES)
-        release(worded)
-        hot = _hot_histories(numbered, order, _DRAWS_PER_SHARD * shards.size / max(n_tokens, 1))
-        for n in range(order, 1, -1):
-            tally = partial(_tally_ngrams, n) if n == order else _tally_suffixes
-            grams = shards.add_up(source, tally, partial(_placing_hash, hot[n]))
-            source = _write(grams, f"{path}/grams{n}")
-            release(numbered)
-            tallies.insert(1, _small_counts(source))
-
-        model = KatzModel(spark, path, _estimates(tallies, n_tokens, shards))
-        for n in range(2, order + 1):
-            model._write_contexts(n, hot[n])
-    Folder(spark, path).publish_text("estimates.json", json.dumps(asdict(model.estimates)))
+    texts = docs.select(F.lit(None).alias("doc_id"), "text")
+    with freeing_shuffles(docs.sparkSession):
+        model, numbered = _fit(texts, F.lit(True), order, path, tokens_per_block, fan_out)
+    release(numbered)
     return model
 
 
+def fit_and_score(
+    docs: DataFrame,
+    teaches: Column,
+    order: int = 3,
+    path: str | None = None,
+    tokens_per_block: int = TOKENS_PER_BLOCK,
+) -> tuple[KatzModel, DataFrame]:
+    """The model of the rows for which ``teaches`` is true, and its ``score`` of all rows.
+
+    The result is that of the two steps, but the texts are read, split and numbered only once.
+    """
+    with freeing_shuffles(docs.sparkSession):
+        model, numbered = _fit(docs, teaches, order, path, tokens_per_block, FAN_OUT)
+        return model, model._scores([numbered])
+
+
 def good_turing_discounts(n_with_count: Mapping[int, int]) -> list[float]:
     """What an n-gram of each count from 0 to ``MAX_DISCOUNTED`` gives up.
 
@@ -314,6 +309,51 @@ def good_turing_discounts(n_with_count: Mapping[int, int]) -> list[float]:
     return [0.0] + [0.5] * MAX_DISCOUNTED
 
 
+def _fit(
+    docs: DataFrame, teaches: Column, order: int, path: str | None, block_size: int, fan_out: int
+) -> tuple[KatzModel, DataFrame]:
+    """The stored model, and all of the documents as pinned, numbered blocks."""
+    require_positive(order=order, tokens_per_block=block_size, fan_out=fan_out)
+    spark = docs.sparkSession
+    path = path or scratch_path(spark)
+    worded = pin(text_blocks(docs, teaches, block_size), **BLOCK_FILES)
+    sizes = each_block(worded, count_tokens, "tokens BIGINT")
+    n_tokens = sizes.agg(F.sum("tokens")).first()[0] or 0
+    n_shards = max(n_tokens // block_size, spark.sparkContext.defaultParallelism)
+    shards = Shards(n_shards, max(fan_out, 2))
+    with scratch_scope(spark):
+        words = _write_vocabulary(worded, shards, path, block_size)
+    tallies = [dict(words.groupBy("count").agg(F.count("*")).collect())]
+
+    count_of = partial(_word_counts, _count_steps(spark, path))
+    begin = partial(_begin, count_of, n_tokens + sum(tallies[0].values()) + 1)
+    (numbered,) = shards.consult(worded, words_of, _word_table(spark, path), begin)
+    source = numbered = pin(numbered, **BLOCK_FILES)
+    release(worded)
+    with scratch_scope(spark):
+        hot = _hot_histories(numbered, order, _DRAWS_PER_SHARD * shards.size / max(n_tokens, 1))
+    for n in range(order, 1, -1):
+        tally = partial(_tally_ngrams, n) if n == order else _tally_suffixes
+        grams = shards.add_up(source, tally, partial(_placing_hash, hot[n]))
+        source = _write(grams, f"{path}/grams{n}")
+        tallies.insert(1, _small_counts(source))
+
+    model = KatzModel(spark, path, _estimates(tallies, n_tokens, shards))
+    for n in range(2, order + 1):
+        model._write_contexts(n, hot[n])
+    Folder(spark, path).publish_text("estimates.json", json.dumps(asdict(model.estimates)))
+    return model, numbered
+
+
+def _begin(count_of: Callable, events: int, parts: Parts, numbers: Rows) -> Parts:
+    """A numbered block, with each document's known tokens, add-one score and score so far."""
+    sizes, places = (unpack(part)[-1].view(np.int64) for part in parts[:2])
+    counts = count_of(numbers[0])
+    known, add_one = (counts > 0).take(places), np.log10((counts + 1) / events).take(places)
+    sums = sums_of(known, sizes), sums_of(add_one, sizes, float), np.zeros(len(sizes))
+    return [*number_words(parts, numbers), pack(rows_of(*sums))]
+
+
 def _estimates(tallies: list[dict[int, int]], n_tokens: int, shards: Shards) -> Estimates:
     withheld = [[int(part * _COUNT_UNIT) for part in good_turing_discounts(t)] for t in tallies]
     given_up = sum(tallies[0].get(count, 0) * part for count, part in enumerate(withheld[0]))
@@ -383,8 +423,9 @@ def _hot_histories(numbered: DataFrame, order: int, rate: float) -> dict[int, Br
     """By order, the hashes of the hot histories. A draw picks them, as they change no result."""
 
     def draw(number: int, parts: Parts) -> pa.RecordBatch:
-        grams, dice = ngrams_of(parts, order), np.random.default_rng(number)
-        drawn = grams[:, dice.integers(grams.shape[1], size=dice.poisson(grams.shape[1] * rate))]
+        grams, dice = ngrams_to_learn(parts, order), np.random.default_rng(number)
+        size = grams.shape[1]
+        drawn = grams[:, dice.integers(max(size, 1), size=dice.poisson(size * rate))]
         hashes = [_hash(drawn[-n:-1]).view(np.int64) for n in orders]
         return pa.record_batch({"n": np.repeat(orders, drawn.shape[1]), "hash": np.ravel(hashes)})
 
@@ -399,7 +440,7 @@ def _hot_histories(numbered: DataFrame, order: int, rate: float) -> dict[int, Br
 
 
 def _tally_ngrams(order: int, parts: Parts) -> tuple[Rows, None]:
-    return ngrams_of(parts, order), None
+    return ngrams_to_learn(parts, order), None
 
 
 def _tally_suffixes(parts: Parts) -> tuple[Rows, np.ndarray]:

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -49,7 +50,7 @@ Rows = np.ndarray
 Parts = list[bytes]
 
 
-def pack(rows: Rows) -> bytes:
+def pack(rows: Rows, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
     """The rows as the byte planes in which any column differs from its least value, compressed."""
     lows = rows.min(axis=1, initial=2**64 - 1)
     offsets = np.subtract(rows, lows[:, None], order="C")
@@ -58,7 +59,8 @@ def pack(rows: Rows) -> bytes:
     for column, width in zip(offsets.view(np.uint8), widths):
         planes += [column[byte::8] for byte in range(width)]
     # Ending a block after each plane gives it a code table of its own.
-    writer, end = zstandard.ZstdCompressor(1).compressobj(), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    size, end = sum(plane.nbytes for plane in planes), zstandard.COMPRESSOBJ_FLUSH_BLOCK
+    writer = (compressor or _compressor()).compressobj(size)
     written = [writer.compress(plane.copy()) + writer.flush(end) for plane in planes]
     return b"".join([*written, writer.flush()])
 
@@ -295,7 +297,8 @@ class Shards:
             order = _Sorted([stops]).order
             rows, stops = rows.take(order, axis=1), stops.take(order)
         starts = run_starts(stops[None])
-        data = pa.array(map(pack, np.split(rows, starts, axis=1)[1:]), pa.binary())
+        shares = np.split(rows, starts, axis=1)[1:]
+        data = pa.array(map(pack, shares, repeat(_compressor())), pa.binary())
         return pa.record_batch({"shard": stops[starts].astype(np.int64), "data": data})
 
     @property
@@ -325,6 +328,12 @@ class Shards:
         return _by_shard(homed.filter(F.col("shard") % turns == turn))
 
 
+def _compressor() -> zstandard.ZstdCompressor:
+    """Planes gain from entropy coding and from long runs, so short matches are not sought."""
+    settings = zstandard.ZstdCompressionParameters.from_level(1, hash_log=8, min_match=7)
+    return zstandard.ZstdCompressor(compression_params=settings)
+
+
 def _remainder(numbers: np.ndarray, divisor: int) -> np.ndarray:
     """NumPy divides by a constant several times faster than it takes the remainder."""
     return numbers - numbers // divisor * divisor
@@ -341,5 +350,7 @@ def _block(number: int, parts: Parts) -> pa.RecordBatch:
 
 def _replies_to(number: int, packed: list[bytes]) -> Rows:
     """The values sent to one block, in the order of its distinct keys."""
-    own = np.hstack([rows[2:].compress(rows[1] == number, axis=1) for rows in map(unpack, packed)])
-    return own[1:].take(_Sorted(own[:1]).order, axis=1)
+    shares = [rows[2:].compress(rows[1] == number, axis=1) for rows in map(unpack, packed)]
+    own = np.hstack(sorted(shares, key=lambda rows: rows[0, :1].tolist()))
+    is_in_order = (own[0, 1:] >= own[0, :-1]).all()
+    return own[1:] if is_in_order else own[1:].take(_Sorted(own[:1]).order, axis=1)

@@ -1,8 +1,8 @@
 """Texts as blocks of word tokens, for ``katz`` to count and score.
 
-A block's first part lists its documents: id, whether that is null, and number of tokens. The second
-has the tokens. At first each is a place in the third part, the hashes of the block's distinct
-words. Once those have been looked up, each is the number of its word.
+A block's first part lists its documents: id, whether that is null, whether a model learns from it,
+and its number of tokens. The second has the tokens. At first each is a place in the third part, the
+hashes of the block's distinct words. Once those are looked up, each is the number of its word.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.llm.arrays import chunks, hash_words, starts_of
@@ -28,14 +28,15 @@ _END_HASH = 0
 _CACHED_BYTES = 1 << 17
 
 
-def text_blocks(docs: DataFrame, tokens_per_block: int) -> DataFrame:
+def text_blocks(docs: DataFrame, teaches: Column, tokens_per_block: int) -> DataFrame:
     """Whole documents in blocks of about this size. Each text is followed by an end marker."""
 
     def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[Parts]:
         documents, tokens = [], []
         for rows, texts in chunks(batches, min(_CACHED_BYTES, tokens_per_block)):
             (hashes, sizes), ids = hash_words(texts), rows["doc_id"]
-            documents.append(rows_of(*map(np.array, (ids.fill_null(0), ids.is_null())), sizes + 1))
+            traits = ids.fill_null(0), ids.is_null(), rows["teaches"].fill_null(False)
+            documents.append(rows_of(*map(np.array, traits), sizes + 1))
             tokens.append(np.insert(hashes, np.cumsum(sizes), _END_HASH))
             if sum(map(len, tokens)) >= tokens_per_block:
                 yield _parts(documents, tokens)
@@ -43,13 +44,13 @@ def text_blocks(docs: DataFrame, tokens_per_block: int) -> DataFrame:
         if documents:
             yield _parts(documents, tokens)
 
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", teaches.alias("teaches"))
     return texts.mapInArrow(lambda batches: new_blocks(gathered(batches)), BLOCKS)
 
 
 def count_tokens(_: int, parts: Parts) -> pa.RecordBatch:
-    """A row with a block's number of ``tokens``."""
-    return pa.record_batch({"tokens": [int(unpack(parts[0])[-1].sum())]})
+    """A row with a block's number of ``tokens`` to learn from."""
+    return pa.record_batch({"tokens": [np.count_nonzero(_teaching(parts))]})
 
 
 def words_of(parts: Parts) -> Rows:
@@ -58,8 +59,10 @@ def words_of(parts: Parts) -> Rows:
 
 
 def tally_words(parts: Parts) -> tuple[Rows, np.ndarray]:
-    """The same, and how often each occurs."""
-    return words_of(parts), np.bincount(unpack(parts[1])[0].view(np.int64))
+    """Those of them that there are to learn, and how often each occurs."""
+    counts = np.bincount(unpack(parts[1])[0].view(np.int64)[_teaching(parts)])
+    present = np.flatnonzero(counts)
+    return words_of(parts).take(present, axis=1), counts.take(present)
 
 
 def number_words(parts: Parts, numbers: Rows) -> Parts:
@@ -78,6 +81,16 @@ def ngrams_of(parts: Parts, order: int) -> Rows:
     return grams
 
 
+def ngrams_to_learn(parts: Parts, order: int) -> Rows:
+    """The same for the documents that a model learns from."""
+    return ngrams_of(parts, order).compress(_teaching(parts), axis=1)
+
+
+def _teaching(parts: Parts) -> np.ndarray:
+    teaches, sizes = unpack(parts[0])[-2:].view(np.int64)
+    return np.repeat(teaches > 0, sizes)
+
+
 def _parts(documents: list[Rows], tokens: list[np.ndarray]) -> Parts:
     words, places = distinct(np.concatenate(tokens)[None])
     return [pack(np.hstack(documents)), pack(rows_of(places)), pack(words)]

@@ -12,9 +12,10 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from readloom.llm import jobs
-from readloom.llm.katz import KatzModel, fit_katz_model, good_turing_discounts
+from readloom.llm.katz import KatzModel, fit_and_score, fit_katz_model, good_turing_discounts
 from readloom.llm.packets import Shards, counted, find, pack, unpack
 from tests.llm.corpus import documents, lower, odd_rows, words_of
 from tests.support import rows_of, sort_rows
@@ -136,6 +137,17 @@ def test_scores_match_the_plain_model(spark, tmp_path, order, fan_out):
     assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=1e-5) for row in expected]
 
 
+@pytest.mark.side_by_side
+def test_fitting_and_scoring_at_once_learns_only_from_the_chosen_rows(spark):
+    rows = zipf_rows(5, 200) + odd_rows()[:5] + odd_rows()[6:]
+    _, scores = fit_and_score(documents(spark, rows), F.col("doc_id") % 3 == 1, 3, None, 100)
+    plain = PlainModel([text for n, text in rows if n and n > 0 and n % 3 == 1], 3)
+    expected = sort_rows((doc_id, *plain.row(text)) for doc_id, text in rows)
+    found = rows_of(scores)
+    assert [row[:3] for row in found] == [row[:3] for row in expected]
+    assert [row[3:] for row in found] == [pytest.approx(row[3:], rel=1e-5) for row in expected]
+
+
 @pytest.mark.side_by_side
 def test_probabilities_after_every_history_sum_to_one(spark, tmp_path):
     rows = zipf_rows(3, 60) + [(0, "a b")] * 9
