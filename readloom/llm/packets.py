@@ -1,7 +1,7 @@
 """Counting and looking up keys of whole numbers, for tables with a row per word of the corpus.
 
 As single Spark rows, such keys would take several times the corpus in every shuffle. So they travel
-in bulk: a *block* is one Spark row with about a million of them, and a *packet* is what a block
+in bulk: a *block* is one Spark row with half a million of them, and a *packet* is what a block
 sends to one shard. Both hold compressed byte planes, about two bytes a number. A block merges its
 repeats first, so even the most frequent key reaches its shard only once per block.
 
@@ -254,8 +254,9 @@ class Shards:
                 return requests
             rows = unpack(*requests["data"].to_pylist())
             parts = sum(shard.sort_by("layer")["parts"].to_pylist(), [])
-            replies = rows_of(self.of(rows[1]), rows[1], rows[0], look_up(parts, rows[2:]))
-            return pa.table(self.packets(replies, int(rows[0, 0])))
+            values, own = look_up(parts, rows[2:]), int(rows[0, 0])
+            rows = rows_of(self.of(rows[1]), rows[1], rows[0], values)
+            return pa.table(self.packets(rows, own))
 
         def answered(turn: int) -> DataFrame:
             def request(number: int, parts: Parts) -> pa.RecordBatch:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from readloom.llm.arrays import chunks, hash_words, starts_of
 from readloom.llm.packets import BLOCKS, Parts, Rows, distinct, new_blocks, pack, rows_of, unpack
 
-TOKENS_PER_BLOCK = 1 << 20
+TOKENS_PER_BLOCK = 1 << 19
 
 # The numbers of an unknown word, of what precedes a text, and of the most frequent word.
 UNKNOWN, BEGIN, FIRST_WORD = range(3)
