@@ -9,6 +9,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from readloom.functions.columns import or_zero
 from readloom.functions.frames import union_all
 from readloom.operators import facts
 from readloom.sources.platform import Platform
@@ -61,14 +62,11 @@ def erased_keys(platform: Platform, accounts: DataFrame) -> dict[str, DataFrame]
 
 def erase(name: str, rows: DataFrame, erased: Mapping[str, DataFrame]) -> DataFrame:
     """The rows of the named table once the ``erased_keys`` are gone. All else stays as it is."""
-    columns = rows.columns
+    rows, columns = _surviving(name, rows, erased), rows.columns
     for column, key, survives in TRACES[name]:
-        ids = erased[key].toDF(column)
         if survives:
-            rows = rows.join(ids.withColumn("_erased", F.lit(True)), column, "left")
-            rows = rows.withColumn(column, F.when(F.col("_erased").isNull(), F.col(column)))
-        else:
-            rows = rows.join(ids, column, "left_anti")
+            rows = rows.join(erased[key].toDF(column).withColumn("_gone", F.lit(1)), column, "left")
+            rows = rows.withColumn(column, F.when(F.col("_gone").isNull(), F.col(column)))
     return rows.select(*columns)
 
 
@@ -87,26 +85,31 @@ def require_erased(platform: Platform, erased: Mapping[str, DataFrame]) -> None:
         raise ValueError(f"erased accounts are still named in {', '.join(places)}")
 
 
-def erasure_counts(before: Platform, after: Platform) -> DataFrame:
+def erasure_counts(before: Platform, after: Platform, erased: Mapping[str, DataFrame]) -> DataFrame:
     """Per table, the rows that were ``removed``, ``anonymized`` and left ``unchanged``."""
-
-    def tally(name: str, platform: Platform) -> DataFrame:
-        nameless = [F.col(trace.column).isNull() for trace in TRACES[name] if trace.survives]
-        return platform.read(name).agg(
-            F.lit(name).alias("table_name"),
-            F.lit(platform is after).alias("is_after"),
-            F.count("*").alias("rows"),
-            F.count_if(nameless[0] if nameless else F.lit(False)).alias("nameless"),
-        )
-
-    sign = F.when(F.col("is_after"), 1).otherwise(-1)
-    anonymized = F.sum(sign * F.col("nameless"))
+    counts = []
+    for name, traces in TRACES.items():
+        kinds = [("given", before.read(name)), ("written", after.read(name))]
+        for column, key, survives in traces:
+            if survives:
+                kept, ids = _surviving(name, before.read(name), erased), erased[key].toDF(column)
+                kinds.append(("anonymized", kept.join(ids, column, "left_semi")))
+        for kind, rows in kinds:
+            counts.append(rows.agg(F.lit(name).alias("table_name"), F.count("*").alias(kind)))
+    given, written, anonymized = map(F.sum, map(or_zero, ["given", "written", "anonymized"]))
     return (
-        union_all(tally(name, platform) for name in TRACES for platform in (before, after))
+        union_all(counts)
         .groupBy("table_name")
         .agg(
-            F.sum(-sign * F.col("rows")).alias("removed"),
+            (given - written).alias("removed"),
             anonymized.alias("anonymized"),
-            (F.max_by("rows", "is_after") - anonymized).alias("unchanged"),
+            (written - anonymized).alias("unchanged"),
         )
     )
+
+
+def _surviving(name: str, rows: DataFrame, erased: Mapping[str, DataFrame]) -> DataFrame:
+    for column, key, survives in TRACES[name]:
+        if not survives:
+            rows = rows.join(erased[key].toDF(column), column, "left_anti")
+    return rows

@@ -12,7 +12,7 @@ from readloom.operators import archives, erasure
 from readloom.sources.concurrency import run_together
 from readloom.sources.platform import DataDir, Platform
 from readloom.sources.publishing import publish_folders
-from readloom.sources.scratch import scratch_path, scratch_scope
+from readloom.sources.scratch import scratch_path
 
 ARCHIVES = "account_archives"
 
@@ -52,12 +52,11 @@ def erase_accounts(
         accounts = erasure.dormant_accounts(source.users, *shelves, dormant_before)
     elif not isinstance(accounts, DataFrame):
         accounts = spark.createDataFrame([(user_id,) for user_id in accounts], "user_id BIGINT")
+    erased = erasure.erased_keys(source, accounts)
 
     def write(name: str) -> None:
         erasure.erase(name, source.read(name), erased).write.parquet(target.path(name))
 
-    with scratch_scope(spark):
-        erased = erasure.erased_keys(source, accounts)
-        run_together(spark, {name: partial(write, name) for name in erasure.TRACES})
-        erasure.require_erased(target, erased)
-    return erasure.erasure_counts(source, target)
+    run_together(spark, {name: partial(write, name) for name in erasure.TRACES})
+    erasure.require_erased(target, erased)
+    return erasure.erasure_counts(source, target, erased)

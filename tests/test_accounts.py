@@ -67,7 +67,8 @@ def test_erased_tables_hold_all_other_rows_and_erasing_again_changes_nothing(
     spark, awkward_data, tmp_path
 ):
     gone, before = {1, -7, 5, 999}, {name: stored(awkward_data, name) for name in erasure.TRACES}
-    accounts.erase_accounts(spark, awkward_data, tmp_path / "once", [*gone, 1, None])
+    counts = accounts.erase_accounts(spark, awkward_data, tmp_path / "once", [*gone, 1, None])
+    counts = {name: tuple(figures) for name, *figures in counts.collect()}
     bookcases = {row["bookcase_id"] for row in before["bookcases"] if row["user_id"] in gone}
     posts = {row["post_id"] for row in before["posts"] if row["user_id"] in gone}
     erased = dict.fromkeys(["user_id", "follower_id", "followed_id"], gone)
@@ -78,6 +79,8 @@ def test_erased_tables_hold_all_other_rows_and_erasing_again_changes_nothing(
             rows = [{**row, "user_id": None} if row["user_id"] in gone else row for row in rows]
         kept = [row for row in rows if not any(row.get(key) in ids for key, ids in erased.items())]
         assert in_any_order(stored(tmp_path / "once", name)) == in_any_order(kept), name
+        anonymized = sum(new != old and new in kept for old, new in zip(before[name], rows))
+        assert counts[name] == (len(rows) - len(kept), anonymized, len(kept) - anonymized), name
 
     again = accounts.erase_accounts(spark, tmp_path / "once", tmp_path / "twice", list(gone))
     assert [row[1:3] for row in rows_of(again)] == [(0, 0)] * 9
