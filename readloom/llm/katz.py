@@ -86,6 +86,7 @@ _PROBABILITY_UNIT = 1 << 56
 
 # Hashing makes several passes, over so few rows at a time that they stay in the cache.
 _CACHED_ROWS = 1 << 14
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 _VOCABULARY = "hash BIGINT, count BIGINT, number BIGINT"
 _HOT = "history BIGINT, total BIGINT, given_up BIGINT, lower BIGINT"
@@ -201,7 +202,7 @@ class KatzModel:
             return pa.record_batch(columns, [field.split()[0] for field in _SCORES.split(",")])
 
         def asking(n: int) -> Callable[[Parts], Rows]:
-            return lambda parts: pending(n, parts)[1]
+            return partial(ngrams_of, order=n) if n == order else lambda own: pending(n, own)[1]
 
         for n in range(order, 1, -1):
             turns = _TURNS if n == order else 1
@@ -381,10 +382,11 @@ def _look_up(hot: Broadcast, parts: Parts, keys: Rows) -> Rows:
     local = unpack(parts[1]) if parts else np.empty((2, 0), np.uint64)
     # The place -1, for what is missing, finds the zeros at the end.
     contexts = np.hstack([local, hot.value[1:], np.zeros((2, 1), np.uint64)])
-    starts, gram = run_starts(grams[:-2]), find(grams[:-1], keys)
-    history = np.append(owners(np.diff(starts, append=grams.shape[1])), -1)[gram]
-    if len(unseen := np.flatnonzero(gram < 0)):
-        history[unseen] = find(grams[:-2].take(starts, axis=1), keys[:-1].take(unseen, axis=1))
+    starts = run_starts(grams[:-2])
+    history = find(grams[:-2].take(starts, axis=1), keys[:-1])
+    stored_history = owners(np.diff(starts, append=grams.shape[1]))
+    stored, asked = ((places + 1).view(np.uint64) for places in (stored_history, history))
+    gram = find([stored, grams[-2]], [asked, keys[-1]])
     among_hot = _places_among(hot.value[0], _hash(keys[:-1]))
     history = np.where(among_hot < 0, history, len(starts) + among_hot)
     denominators, weights = contexts.take(history, axis=1)
@@ -393,11 +395,12 @@ def _look_up(hot: Broadcast, parts: Parts, keys: Rows) -> Rows:
 
 
 def _hash(keys: Rows) -> np.ndarray:
-    hashes = np.ones(keys.shape[1], np.uint64)
+    hashes = np.empty(keys.shape[1], np.uint64)
     for first in range(0, len(hashes), _CACHED_ROWS):
-        some = slice(first, first + _CACHED_ROWS)
-        for column in keys:
-            hashes[some] = mix(hashes[some] + column[some])
+        total, *others = keys[:, first : first + _CACHED_ROWS]
+        for column in others:
+            total = total * _GOLDEN_RATIO + column
+        hashes[first : first + _CACHED_ROWS] = mix(total)
     return hashes
 
 

@@ -5,7 +5,7 @@ in bulk: a *block* is one Spark row with half a million of them, and a *packet*
 sends to one shard. Both hold compressed byte planes, about two bytes a number. A block merges its
 repeats first, so even the most frequent key reaches its shard only once per block.
 
-A block never makes more than ``fan_out`` packets. Where there are more shards, packets take several
+A block sends to no more than ``fan_out`` places. Where there are more shards, packets take several
 hops, as in a butterfly network, and are merged and cut anew at each. They therefore keep their size
 however many shards there are.
 """
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import repeat
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -25,6 +25,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from readloom.functions.frames import spread, union_all
+from readloom.llm.arrays import bounds_of, ranges
 from readloom.sources.scratch import pin, release
 
 BLOCKS = "block BIGINT, parts ARRAY<BINARY>"
@@ -50,36 +51,34 @@ Rows = np.ndarray
 Parts = list[bytes]
 
 
-def pack(rows: Rows, compressor: zstandard.ZstdCompressor | None = None) -> bytes:
-    """The rows as the byte planes in which any column differs from its least value, compressed."""
-    lows = rows.min(axis=1, initial=2**64 - 1)
-    offsets = np.subtract(rows, lows[:, None], order="C")
-    widths = [(high.bit_length() + 7) // 8 for high in offsets.max(axis=1, initial=0).tolist()]
-    planes = [np.array([*rows.shape, *widths, *lows.tolist()], np.uint64)]
-    for column, width in zip(offsets.view(np.uint8), widths):
-        planes += [column[byte::8] for byte in range(width)]
-    # Ending a block after each plane gives it a code table of its own.
-    size, end = sum(plane.nbytes for plane in planes), zstandard.COMPRESSOBJ_FLUSH_BLOCK
-    writer = (compressor or _compressor()).compressobj(size)
-    written = [writer.compress(plane.copy()) + writer.flush(end) for plane in planes]
-    return b"".join([*written, writer.flush()])
+def pack(rows: Rows) -> bytes:
+    """The rows as the byte planes in which the values of a column differ, compressed."""
+    return _pack_shares(rows, [0, rows.shape[1]])[0]
 
 
 def unpack(*packed: bytes) -> Rows:
     """The rows of one or more results of ``pack``, end to end."""
-    reader = zstandard.ZstdDecompressor()
-    contents = [reader.decompressobj().decompress(data) for data in packed]
-    shapes = [np.frombuffer(content, np.uint64, 2).tolist() for content in contents]
-    rows, stop = np.zeros((shapes[0][0], sum(size for _, size in shapes)), np.uint64), 0
-    for content, (n_columns, size) in zip(contents, shapes):
-        head = np.frombuffer(content, np.uint64, 2 + 2 * n_columns)
-        widths, lows = head[2:].reshape(2, -1)
-        planes = iter(np.frombuffer(content, np.uint8)[head.nbytes :].reshape(widths.sum(), size))
-        own, stop = rows[:, stop : stop + size], stop + size
-        for column, width in zip(own, widths):
-            for byte in range(width):
-                column.view(np.uint8)[byte::8] = next(planes)
-        own += lows[:, None]
+    contents = list(map(zstandard.ZstdDecompressor().decompress, packed))
+    n_columns = int(np.frombuffer(contents[0], np.uint64, 1)[0])
+    head_bytes = 16 * (n_columns + 1)
+    heads = np.frombuffer(b"".join(content[:head_bytes] for content in contents), np.uint64)
+    heads = heads.reshape(len(contents), -1)
+    sizes, widths = heads[:, -1].astype(np.int64), heads[:, 1 : n_columns + 1].astype(np.int64)
+    widest, bounds = widths.max(axis=0), bounds_of(sizes).tolist()
+
+    column, byte = np.repeat(np.arange(n_columns), widest), ranges(0 * widest, widest)
+    planes = np.zeros((len(byte), bounds[-1]), np.uint8)
+    for content, held, (first, stop) in zip(contents, byte < widths[:, column], pairwise(bounds)):
+        if len(content) > head_bytes:
+            own = np.frombuffer(content, np.uint8, offset=head_bytes)
+            planes[held, first:stop] = own.reshape(-1, stop - first)
+
+    rows = np.zeros((n_columns, bounds[-1]), np.uint64)
+    for plane, number, place in zip(planes, column, byte):
+        rows[number].view(np.uint8)[place::8] = plane
+    for values, lows in zip(rows, heads[:, n_columns + 1 : -1].T):
+        if lows.any():
+            values += lows[0] if (lows == lows[0]).all() else np.repeat(lows, sizes)
     return rows
 
 
@@ -164,11 +163,21 @@ def counted(keys: Sequence[np.ndarray], counts: np.ndarray | None = None) -> Row
     return rows
 
 
-def find(stored: Rows, keys: Rows) -> np.ndarray:
-    """Each key's place among some distinct ``stored`` ones, or -1 if it is missing."""
-    runs, size = _Sorted(np.hstack([stored, keys])), stored.shape[1]
-    firsts = runs.order.take(runs.starts).astype(np.int32)
-    return np.where(firsts < size, firsts, -1).take(runs.places()[size:])
+def find(stored: Sequence[np.ndarray], keys: Sequence[np.ndarray]) -> np.ndarray:
+    """Each key's place among ascending, distinct ``stored`` ones, or -1 if it is missing."""
+    if not (size := len(stored[0])):
+        return np.full(len(keys[0]), -1)
+    widths = [int(max(a.max(), b.max(initial=0))).bit_length() for a, b in zip(stored, keys)]
+    if sum(widths) > 64:
+        codes = _Sorted(np.hstack([stored, keys])).places()
+        known, asked = codes[:size], codes[size:]
+    else:
+        known, asked = stored[0], keys[0]
+        for width, a, b in zip(widths[1:], stored[1:], keys[1:]):
+            known, asked = known << width | a, asked << width | b
+    places = known.searchsorted(asked, "right") - 1
+    places[known.take(places) != asked] = -1
+    return places
 
 
 def new_blocks(contents: Iterable[Parts]) -> Iterator[pa.RecordBatch]:
@@ -275,11 +284,11 @@ class Shards:
             return met.applyInArrow(reply, _PACKETS)
 
         def conclude(own: pa.Table, packets: pa.Table) -> pa.Table:
-            done, packed = [], packets["data"].to_pylist()
+            done, replies = [], packets.num_rows and unpack(*packets["data"].to_pylist())
             for number, parts in zip(own["block"].to_pylist(), own["parts"]):
                 keys = ask(parts := parts.as_py())
                 places = _Sorted([self.of(hash_of(keys)), *keys]).places()
-                values = _replies_to(number, packed) if len(places) else look_up([], keys)
+                values = _replies_to(number, replies) if len(places) else look_up([], keys)
                 done.append(_block(number, finish(parts, values.take(places, axis=1))))
             return pa.Table.from_batches(done)
 
@@ -293,13 +302,13 @@ class Shards:
     def packets(self, rows: Rows, sender: int, hop: int = 0) -> pa.RecordBatch:
         """Rows, whose first column is their shard, cut up for one hop. Each keeps its order."""
         span = self._spans[hop]
-        stops = rows[0] // span * span + sender % span
-        if (stops[1:] < stops[:-1]).any():
+        stops = rows[0] // span * span + sender % span if span > 1 else rows[0]
+        # Replies come in a run per packet that asked, and need sorting only if those are many.
+        if len(starts := run_starts(stops[None])) > 2 * self.fan_out:
             order = _Sorted([stops]).order
             rows, stops = rows.take(order, axis=1), stops.take(order)
-        starts = run_starts(stops[None])
-        shares = np.split(rows, starts, axis=1)[1:]
-        data = pa.array(map(pack, shares, repeat(_compressor())), pa.binary())
+            starts = run_starts(stops[None])
+        data = pa.array(_pack_shares(rows, [*starts.tolist(), len(stops)]), pa.binary())
         return pa.record_batch({"shard": stops[starts].astype(np.int64), "data": data})
 
     @property
@@ -329,10 +338,24 @@ class Shards:
         return _by_shard(homed.filter(F.col("shard") % turns == turn))
 
 
-def _compressor() -> zstandard.ZstdCompressor:
-    """Planes gain from entropy coding and from long runs, so short matches are not sought."""
+def _pack_shares(rows: Rows, bounds: list[int]) -> list[bytes]:
+    """``pack`` for the rows between each two bounds, with one pass over them all."""
+    lows, highs = rows.min(axis=1, initial=2**64 - 1).tolist(), rows.max(axis=1, initial=0).tolist()
+    # What all values of a column have in common above their last differing byte is stated once.
+    widths = [((low ^ high).bit_length() + 7) // 8 for low, high in zip(lows, highs)]
+    lows = [low >> 8 * width << 8 * width for low, width in zip(lows, widths)]
+    planes, octets = np.empty((sum(widths), rows.shape[1]), np.uint8), np.ascontiguousarray(rows)
+    wanted = ((column, byte) for column, width in zip(octets, widths) for byte in range(width))
+    for plane, (column, byte) in zip(planes, wanted):
+        plane[:] = column.view(np.uint8)[byte::8]
+    # Planes gain from entropy coding and from long runs, so short matches are not sought.
     settings = zstandard.ZstdCompressionParameters.from_level(1, hash_log=8, min_match=7)
-    return zstandard.ZstdCompressor(compression_params=settings)
+    compress = zstandard.ZstdCompressor(compression_params=settings).compress
+    head = np.array([len(rows), *widths, *lows], np.uint64).tobytes()
+    return [
+        compress(head + (stop - first).to_bytes(8, "little") + planes[:, first:stop].tobytes())
+        for first, stop in pairwise(bounds)
+    ]
 
 
 def _remainder(numbers: np.ndarray, divisor: int) -> np.ndarray:
@@ -349,9 +372,9 @@ def _block(number: int, parts: Parts) -> pa.RecordBatch:
     return pa.record_batch({"block": [number], "parts": [parts]})
 
 
-def _replies_to(number: int, packed: list[bytes]) -> Rows:
-    """The values sent to one block, in the order of its distinct keys."""
-    shares = [rows[2:].compress(rows[1] == number, axis=1) for rows in map(unpack, packed)]
-    own = np.hstack(sorted(shares, key=lambda rows: rows[0, :1].tolist()))
-    is_in_order = (own[0, 1:] >= own[0, :-1]).all()
-    return own[1:] if is_in_order else own[1:].take(_Sorted(own[:1]).order, axis=1)
+def _replies_to(number: int, replies: Rows) -> Rows:
+    """The values sent to one block, in the order of its distinct keys: shard by shard."""
+    starts = run_starts(replies[1:3])
+    sizes, own = np.diff(starts, append=replies.shape[1]), replies[1, starts] == number
+    order = np.argsort(replies[2, starts[own]])
+    return replies[3:].take(ranges(starts[own][order], sizes[own][order]), axis=1)
