@@ -26,6 +26,12 @@ from readloom.sources.scratch import pin, pin_measured
 from readloom.sources.store import REMOVED
 
 ADDED = "added"
+NOT_STORED = "not_stored"
+BATCH_CLOSED = "batch_closed"
+
+# The outcomes that do not depend on what the shelves hold.
+REFUSALS = ("no_shelf", "empty_isbn", "unknown_bookcase", "unknown_book", BATCH_CLOSED)
+
 CHANGE_COLUMNS = ["change_id", "batch_no", *ENTRY_KEY, "added_on", *OLD_ENTRY_KEY]
 
 # A term is named by its key and by the batch that ends it, or by _OPEN if none does.
@@ -126,7 +132,7 @@ def replay(
     refused = checked.filter(F.col("outcome").isNotNull())
     usable = checked.filter(F.col("outcome").isNull()).drop("outcome")
     counting, stranded = _follow_updates(_claim_terms(shelf_entries, usable))
-    stranded = stranded.withColumn("outcome", F.lit("not_stored"))
+    stranded = stranded.withColumn("outcome", F.lit(NOT_STORED))
     claims = pin(union_all([_award_terms(counting), stranded, refused]))
     return Replay(shelf_entries, bookcases, claims)
 

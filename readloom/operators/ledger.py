@@ -89,11 +89,21 @@ def replay_onto(platform: Platform, store: TableStore, changes: DataFrame) -> Re
     return replay(entries, changes, bookcases, books)
 
 
-def shelf_writes(platform: Platform, applied: Replay) -> dict[str, Write]:
+def additions(store: TableStore, name: str, rows: DataFrame, key: list[str]) -> Write:
+    """New rows for a log whose rows a revision may later replace by their ``key``."""
+    return Upsert(rows, key) if name in store else Append(rows)
+
+
+def log_write(store: TableStore, outcomes: DataFrame) -> Write:
+    """The write that adds the outcomes of new changes to the change log."""
+    return additions(store, CHANGE_LOG, outcomes, ["change_id"])
+
+
+def shelf_writes(platform: Platform, store: TableStore, applied: Replay) -> dict[str, Write]:
     """The writes that bring the stored shelves and the change log up to a replay."""
     return {
         SHELF_ENTRIES: Upsert(applied.net_effect(), ENTRY_KEY, platform.shelf_entries),
-        CHANGE_LOG: Append(applied.outcomes()),
+        CHANGE_LOG: log_write(store, applied.outcomes()),
     }
 
 
@@ -121,8 +131,24 @@ def completion_writes(platform: Platform, store: TableStore, applied: Replay) ->
     if SHELF_ENTRIES in store:
         enrollments = pin(matching(enrollments, applied.bookcases, "user_id"))
         challenges = pin(matching(challenges, enrollments, "challenge_id"))
-    recounts = pin(
-        qualifying_recounts(applied, applied.bookcases, enrollment_windows(enrollments, challenges))
+    windows = enrollment_windows(enrollments, challenges)
+    recounts = first_and_last_recounts(applied, applied.bookcases, windows)
+    latest = recounts.select(*ENROLLMENT_KEY, F.col("last_count").alias("books_read"))
+    completions = stored_completions(enrollments)
+    if COMPLETIONS in store:
+        completions = store.read_matching(COMPLETIONS, recounts.select("user_id"))
+    notices = first_completions(recounts, completions)
+    return {
+        **shelf_writes(platform, store, applied),
+        COMPLETIONS: Upsert(latest, COMPLETION_KEY, stored_completions(platform.enrollments)),
+        NOTICES: additions(store, NOTICES, notices, COMPLETION_KEY),
+    }
+
+
+def first_and_last_recounts(applied: Replay, bookcases: DataFrame, windows: DataFrame) -> DataFrame:
+    """Per enrollment that qualified: its first ``batch_no``, ``first_count`` and ``last_count``."""
+    return pin(
+        qualifying_recounts(applied, bookcases, windows)
         .groupBy(*ENROLLMENT_KEY)
         .agg(
             F.min("batch_no").alias("batch_no"),
@@ -130,18 +156,13 @@ def completion_writes(platform: Platform, store: TableStore, applied: Replay) ->
             F.max_by("books_read", "batch_no").alias("last_count"),
         )
     )
-    latest = recounts.select(*ENROLLMENT_KEY, F.col("last_count").alias("books_read"))
-    completions = stored_completions(enrollments)
-    if COMPLETIONS in store:
-        completions = store.read_matching(COMPLETIONS, recounts.select("user_id"))
-    notices = recounts.join(completions, ENROLLMENT_KEY, "left_anti").select(
+
+
+def first_completions(recounts: DataFrame, completions: DataFrame) -> DataFrame:
+    """A notice for each of the ``first_and_last_recounts`` that had no completion before."""
+    return recounts.join(completions, ENROLLMENT_KEY, "left_anti").select(
         *ENROLLMENT_KEY, "batch_no", F.col("first_count").alias("books_read")
     )
-    return {
-        **shelf_writes(platform, applied),
-        COMPLETIONS: Upsert(latest, COMPLETION_KEY, stored_completions(platform.enrollments)),
-        NOTICES: Append(notices),
-    }
 
 
 def qualifying_recounts(applied: Replay, bookcases: DataFrame, windows: DataFrame) -> DataFrame:

@@ -127,7 +127,7 @@ def shelves_after_changes(
         raise ValueError(f"{store.root} holds completions, which this job would leave behind")
     with scratch_scope(spark):
         applied = ledger.replay_onto(platform, store, ledger.unseen(store, platform.shelf_changes))
-        store.commit(ledger.shelf_writes(platform, applied))
+        store.commit(ledger.shelf_writes(platform, store, applied))
     return store.read(SHELF_ENTRIES)
 
 

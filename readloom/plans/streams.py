@@ -23,15 +23,19 @@ def completions_stream(
     files_per_batch: int | None = None,
     end_of_feed: bool = False,
     gap_patience: int = GAP_PATIENCE,
+    refuse_late: bool = False,
 ) -> DataFrame:
     """Keep shelves and challenge completions current as shelf changes arrive.
 
     The newest daily batch waits for the rest of its files, unless ``end_of_feed`` says that all
-    are there. Up to ``gap_patience`` batches wait for an earlier one that is missing.
+    are there. Up to ``gap_patience`` batches wait for an earlier one that is missing. A change that
+    comes later still is worked into its place in history, or with ``refuse_late`` only logged.
     """
     platform, store = Platform(spark, data_dir), TableStore(spark, out)
     feed = platform.stream("shelf_changes", files_per_batch)
-    shelves.maintain_completions(feed, platform, store, end_of_feed, gap_patience=gap_patience)
+    shelves.maintain_completions(
+        feed, platform, store, end_of_feed, gap_patience=gap_patience, refuse_late=refuse_late
+    )
     return store.read(COMPLETIONS)
 
 
@@ -42,10 +46,12 @@ def completion_notices_stream(
     files_per_batch: int | None = None,
     end_of_feed: bool = False,
     gap_patience: int = GAP_PATIENCE,
+    refuse_late: bool = False,
 ) -> DataFrame:
     """Issue one notice when a user first completes a challenge, as ``completions_stream`` runs."""
     root = TableStore(spark, out).root
-    completions_stream(spark, data_dir, root, files_per_batch, end_of_feed, gap_patience)
+    rules = end_of_feed, gap_patience, refuse_late
+    completions_stream(spark, data_dir, root, files_per_batch, *rules)
     return TableStore(spark, root).read(NOTICES)
 
 
@@ -56,10 +62,12 @@ def feed_batch_status(
     files_per_batch: int | None = None,
     end_of_feed: bool = False,
     gap_patience: int = GAP_PATIENCE,
+    refuse_late: bool = False,
 ) -> DataFrame:
     """Run ``completions_stream``, and show for each batch what took effect, waits or came late."""
     root = TableStore(spark, out).root
-    completions_stream(spark, data_dir, root, files_per_batch, end_of_feed, gap_patience)
+    rules = end_of_feed, gap_patience, refuse_late
+    completions_stream(spark, data_dir, root, files_per_batch, *rules)
     store = TableStore(spark, root)
     return batch_status(store.read(CHANGE_LOG), store.read(WAITING))
 

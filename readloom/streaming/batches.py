@@ -1,7 +1,7 @@
 """Deciding which of a feed's numbered batches can be applied.
 
-Batches must take effect whole and in ascending order, and nothing that they cause is withdrawn. So
-whatever is in doubt waits:
+Batches must take effect whole and in ascending order, and one that is applied too early can cause a
+notice that has to be corrected. So whatever is in doubt waits:
 
 - A batch is whole once a higher one has begun to arrive, with it or after it. A higher one that was
   there before says nothing about it, and neither does one whose number lies far ahead.
@@ -16,10 +16,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions.frames import union_all
-from readloom.operators.changes import ADDED
+from readloom.operators.changes import ADDED, BATCH_CLOSED
 
 NO_BATCH = -(2**32)
-BATCH_CLOSED = "batch_closed"
 GAP_PATIENCE = 3
 
 

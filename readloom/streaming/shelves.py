@@ -10,18 +10,13 @@ from readloom.functions.arguments import require_positive
 from readloom.functions.dates import HOUR, MINUTE, period_start, utc_date
 from readloom.functions.frames import top_k, union_all
 from readloom.labels import READ_SHELF
-from readloom.operators.changes import CHANGE_COLUMNS, is_insert
-from readloom.operators.ledger import CHANGE_LOG, completion_writes, replay_onto, unseen
+from readloom.operators.changes import BATCH_CLOSED, CHANGE_COLUMNS, is_insert
+from readloom.operators.ledger import CHANGE_LOG, completion_writes, log_write, replay_onto, unseen
+from readloom.operators.revisions import revision_writes
 from readloom.sources.platform import Platform
 from readloom.sources.scratch import pin
 from readloom.sources.store import REMOVED, Append, Replace, TableStore, Upsert, Write
-from readloom.streaming.batches import (
-    BATCH_CLOSED,
-    GAP_PATIENCE,
-    NO_BATCH,
-    last_due,
-    newest_batches,
-)
+from readloom.streaming.batches import GAP_PATIENCE, NO_BATCH, last_due, newest_batches
 from readloom.streaming.runner import (
     WAITING,
     add_to_stored,
@@ -46,14 +41,18 @@ def maintain_completions(
     end_of_feed: bool = False,
     every: str | None = None,
     gap_patience: int = GAP_PATIENCE,
+    refuse_late: bool = False,
 ) -> StreamingQuery:
     """Keep the shelves, completions and completion notices of a ledger current.
 
-    ``changes`` streams the platform's feed. A completion is never withdrawn, so a daily batch is
-    applied only as a whole and in its turn: when the rules in ``batches`` allow it, or the caller
-    declares the ``end_of_feed``. What of it lies in files that the stream has not reached is then
-    fetched too. Only numbers up to the last applied batch are closed. A new change for one of those
-    is logged as ``batch_closed`` and does nothing.
+    ``changes`` streams the platform's feed. A daily batch is applied as a whole and in its turn:
+    when the rules in ``batches`` allow it, or the caller declares the ``end_of_feed``. What of it
+    lies in files that the stream has not reached is then fetched too.
+
+    A new change for a number up to the last applied batch is worked into its place in history, as
+    ``revisions`` describes, so the ledger ends the same in any order of delivery. That can amend or
+    withdraw a notice. Where none may ever be, ``refuse_late`` logs such a change as
+    ``batch_closed`` instead, and it does nothing.
     """
     require_positive(gap_patience=gap_patience)
     if end_of_feed and every:
@@ -73,13 +72,19 @@ def maintain_completions(
         is_due = (batch > closed) & (batch <= due)
         whole = rows.union(platform.shelf_changes.select(*CHANGE_COLUMNS)).filter(is_due)
         fresh = unseen(store, whole.union(arrived.filter(batch <= closed)))
-        late = fresh.filter(~is_due).distinct().withColumn("outcome", F.lit(BATCH_CLOSED))
+        late = fresh.filter(batch <= closed)
+        if not refuse_late and closed != NO_BATCH and not late.isEmpty():
+            # Should the stream stop after this commit, the repeated micro-batch finds them logged.
+            store.commit(revision_writes(platform, store, late))
+        refused = late.filter(F.lit(refuse_late)).distinct()
+        refused = refused.withColumn("outcome", F.lit(BATCH_CLOSED))
         if due == closed and CLOSED_BATCH in store:
-            return {CHANGE_LOG: Append(late), WAITING: Append(arrived.filter(batch > due))}
+            held = Append(arrived.filter(batch > due))
+            return {CHANGE_LOG: log_write(store, refused), WAITING: held}
         applied = replay_onto(platform, store, fresh.filter(is_due))
         return {
             **completion_writes(platform, store, applied),
-            CHANGE_LOG: Append(late.unionByName(applied.outcomes())),
+            CHANGE_LOG: log_write(store, refused.unionByName(applied.outcomes())),
             WAITING: Replace(rows.filter(batch > due)),
             CLOSED_BATCH: Replace(platform.spark.range(due, due + 1, 1, 1).toDF("batch_no")),
         }

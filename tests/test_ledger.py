@@ -119,11 +119,11 @@ def test_a_stop_inside_a_batch_makes_no_false_completion(spark, tmp_path, files_
 
 
 @pytest.mark.side_by_side
-def test_a_new_change_for_a_closed_batch_is_reported(spark, tmp_path):
+def test_a_new_change_for_a_closed_batch_can_be_refused(spark, tmp_path):
     (data, rest), out = split_batch(tmp_path), tmp_path / "out"
     streams.completions_stream(spark, data, out, end_of_feed=True)
     write_tables(tmp_path / "data", "rest", shelf_changes=rest + rest)
-    assert rows_of(streams.completions_stream(spark, data, out)) == [(9, 1, 2)]
+    assert rows_of(streams.completions_stream(spark, data, out, refuse_late=True)) == [(9, 1, 2)]
     log = TableStore(spark, out).read(CHANGE_LOG).select("change_id", "outcome")
     assert rows_of(log) == [(1, "batch_closed"), (2, "added"), (3, "added")]
 
@@ -194,7 +194,8 @@ def test_the_status_shows_what_waits_and_what_came_too_late(spark, tmp_path):
         (4, 0, 0, 0, 1),
     ]
     write_tables(tmp_path / "data", "late", shelf_changes=[DELIVERIES["2a"]])
-    assert rows_of(streams.feed_batch_status(spark, data, out))[1] == (2, 0, 0, 1, 0)
+    status = streams.feed_batch_status(spark, data, out, refuse_late=True)
+    assert rows_of(status)[1] == (2, 0, 0, 1, 0)
 
 
 @pytest.mark.side_by_side
