@@ -26,7 +26,7 @@ from readloom.algorithms.contraction import final_leaders
 from readloom.functions.arguments import require_positive
 from readloom.functions.frames import attach
 from readloom.llm.arrays import bounds_of, hash_words, lists_of, mix, struct, text_function
-from readloom.llm.frames import pin_for_join, row_key
+from readloom.llm.frames import pin_for_join, row_key, without_rows
 from readloom.llm.set_links import ROWS_PER_BLOCK, families, merge_stars, similar_links
 from readloom.sources.scratch import freeing_shuffles, pin
 
@@ -91,6 +91,7 @@ def minhash_groups(
     rows_per_band: int = 8,
     miss_rate: float = 1e-6,
     rows_per_block: int = ROWS_PER_BLOCK,
+    with_row_key: bool = False,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, ``component_id``, and whether it is the one ``kept``.
 
@@ -103,7 +104,8 @@ def minhash_groups(
 
     A text without words, null included, is linked with nothing. Rows with a null or repeated
     ``doc_id`` are each grouped by their own text, and the repeats of a kept row are all kept. A
-    null id names a component only if it has no other. No rows give no rows.
+    null id names a component only if it has no other. No rows give no rows. ``with_row_key`` adds
+    the column by which rows of one id can be told apart.
     """
     require_positive(shingle_words=shingle_words, rows_per_band=rows_per_band)
     if not (0 < percent <= 100 and 0 < miss_rate < 1):
@@ -156,4 +158,15 @@ def minhash_groups(
         "n_shingles",
         component_id.alias("component_id"),
         doc_id.eqNullSafe(component_id).alias("kept"),
+        *(["row_key"] if with_row_key else []),
     )
+
+
+def drop_near_duplicates(docs: DataFrame, **settings: float) -> DataFrame:
+    """The documents that ``minhash_groups`` keeps under these ``settings``, with all their columns.
+
+    Unlike a join on ``doc_id``, this judges a row with a null or repeated id by its own text. Texts
+    without words all stay, as do the repeats of a kept row. No rows give no rows.
+    """
+    groups = minhash_groups(docs, **settings, with_row_key=True)
+    return without_rows(docs, groups.filter(~F.col("kept")))

@@ -14,7 +14,13 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from readloom.llm import jobs
-from readloom.llm.minhash import CirculantMinHash, bands_needed, minhash_groups, shingle_sets
+from readloom.llm.minhash import (
+    CirculantMinHash,
+    bands_needed,
+    drop_near_duplicates,
+    minhash_groups,
+    shingle_sets,
+)
 from readloom.llm.set_links import overlaps, similar_links
 from tests.llm.corpus import documents, lower, odd_rows, prose, stored_rows, words_of
 from tests.support import frame, rows_of, sort_rows, work_done
@@ -185,3 +191,18 @@ def test_no_rows_give_no_rows(spark):
 def test_the_job_on_the_sample_documents(spark, medium_data):
     rows = stored_rows(medium_data, "documents", "doc_id", "text")
     assert rows_of(jobs.minhash_near_duplicates(spark, medium_data)) == plain_groups(rows, 3, 85)
+
+
+@pytest.mark.side_by_side
+def test_dropping_judges_each_row_by_its_own_text(spark):
+    text, near_copy = prose(1, 200), f"{prose(1, 200)} more"
+    staying = [(1, text), (1, text), (2, prose(2, 50)), *odd_rows()]
+    docs = documents(spark, [*staying, (2, near_copy), (3, text), (None, near_copy)])
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes
+    assert rows_of(kept.select("doc_id", "text")) == sort_rows(staying)
+
+
+@pytest.mark.side_by_side
+def test_dropping_from_no_rows_gives_no_rows(spark):
+    assert drop_near_duplicates(documents(spark, [])).isEmpty()
