@@ -3,6 +3,10 @@
 Nodes without outgoing edges share their value equally among all nodes, exactly as the random
 jump does. Letting their value leak away instead changes the solution by a constant factor only,
 so the iteration needs no global sum and the result is rescaled once at the end.
+
+A node's ``rank`` is always the jump plus its shares of what others have ``passed`` on. Only what a
+node has not passed on yet travels, and only while it is large enough to matter, so the parts of the
+graph that have settled cost nothing while the slowest catch up.
 """
 
 from __future__ import annotations
@@ -10,21 +14,21 @@ from __future__ import annotations
 import math
 from itertools import count
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from readloom.functions.frames import attach, union_all
-from readloom.sources.scratch import pin_measured, release
+from readloom.functions.columns import quotient_up
+from readloom.functions.frames import attach
+from readloom.sources.scratch import freeing_shuffles, pin, pin_counted, pin_measured, release
 
 DAMPING = 0.85
 
 _JUMP = 1 - DAMPING
 _STEPS_PER_PASS = 4
+_TARGETS_PER_ROW = 1024
 
-# The slowest errors shrink by DAMPING per step, so comparing the two ends of a pass cancels them
-# (Haveliwala and others, "Computing PageRank using power extrapolation", 2003). That magnifies
-# other errors at most 4.2 times, and three passes shrink them 7 times.
-_PASSES_PER_EXTRAPOLATION = 3
+# After these first passes, most of what is missing is one factor common to all nodes.
+_RESCALED_PASSES = 2
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.01) -> DataFrame:
@@ -34,64 +38,99 @@ def pagerank(nodes: DataFrame, edges: DataFrame, tolerance: float = 0.01) -> Dat
     """
     if not 1e-9 <= tolerance < 1:
         raise ValueError(f"tolerance must be at least 1e-9 and below 1, not {tolerance}")
-    shares = edges.groupBy("src").agg((DAMPING / F.count("*")).alias("share"))
-    # A loop without a share gives every node a row, and brings its own earlier values along.
-    loops = nodes.select(F.col("node").alias("src"), F.col("node").alias("dst"))
-    links, total = pin_measured(
-        union_all([attach(edges, shares, "src"), loops]), F.count_if(F.col("share").isNull())
-    )
-    ranks = nodes.select("node", F.lit(1.0).alias("rank"))
+    degrees = edges.groupBy(F.col("src").alias("node")).agg(F.count("*").alias("degree"))
+    nodes = nodes.select("node").dropna().distinct().join(degrees, "node", "left")
+    stored, total = pin_counted(nodes)
+    ranks = stored.withColumns({"rank": F.lit(_JUMP), "passed": F.lit(0.0)})
     if not total:
-        return ranks
-    stored = ranks
-    for passes in count(1):
-        ranks, mean, error = _pin_with_error(_run_pass(links, ranks), total)
-        release(stored)
-        stored = ranks
-        if error <= tolerance:
-            break
-        if passes % _PASSES_PER_EXTRAPOLATION == 0:
-            decay = DAMPING**_STEPS_PER_PASS
-            ahead = (F.col("rank") - decay * F.col("initial")) / (1 - decay)
-            ranks = ranks.withColumn("rank", ahead)
+        return ranks.select("node", "rank")
+    row = F.pmod(F.xxhash64("dst"), quotient_up(F.col("degree"), _TARGETS_PER_ROW))
+    links = pin(
+        edges.select(F.col("src").alias("node"), "dst")
+        .join(stored, "node")
+        .groupBy("node", "degree", row.alias("row"))
+        .agg(F.collect_list("dst").alias("targets"))
+        .drop("row")
+    )
+    # If every node holds back this much, the bound of ``_pin_with_error`` is still met.
+    least = _JUMP * min(tolerance, 0.1) / 10
+    with freeing_shuffles(edges.sparkSession):
+        for passes in count(1):
+            ranks, mean, unpassed, error = _pin_with_error(_run_pass(links, ranks, least), total)
+            release(stored)
+            stored = ranks
+            if error <= tolerance:
+                break
+            if passes <= _RESCALED_PASSES:
+                ranks = _rescaled(ranks, unpassed)
     release(links)
     return ranks.select("node", (F.col("rank") / mean).alias("rank"))
 
 
-def _run_pass(links: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Advance the ranks, keeping the ``initial`` ones and those of the ``previous`` step."""
-    own = F.col("share").isNull()
-    # Spark infers this filter for only some steps. With it, all share one shuffle of the links.
-    links = links.filter(F.col("dst").isNotNull())
-    ranks = ranks.withColumn("initial", F.col("rank"))
-    for _ in range(_STEPS_PER_PASS):
-        ranks = (
-            attach(links, ranks.withColumnRenamed("node", "src"), "src")
-            .groupBy(F.col("dst").alias("node"))
-            .agg(
-                (_JUMP + F.sum(F.col("rank") * F.coalesce("share", F.lit(0.0)))).alias("rank"),
-                F.max(F.when(own, F.col("rank"))).alias("previous"),
-                F.max(F.when(own, F.col("initial"))).alias("initial"),
-            )
+def _run_pass(links: DataFrame, ranks: DataFrame, least: float) -> DataFrame:
+    """Pass on every amount above ``least`` for some steps, and then book what came and went."""
+
+    def passed_on(amount: Column) -> Column:
+        sent = F.coalesce(_share(amount) * F.col("degree") / DAMPING, amount)
+        return F.when(F.abs(amount) > least, sent).otherwise(0.0)
+
+    amount, rank, passed = F.col("amount"), F.col("rank"), F.col("passed")
+    in_hand = rank - passed
+    moving = ranks.select("node", in_hand.alias("amount"))
+    for step in range(_STEPS_PER_PASS):
+        moving = (
+            attach(links, moving.filter(F.abs(amount) > least), "node")
+            .select(F.explode("targets").alias("node"), _share(amount).alias("amount"))
+            # Spark infers this filter for only some uses of a step. With it, all share one shuffle.
+            .filter(F.col("node").isNotNull())
+            .groupBy("node")
+            .agg(F.sum(amount).alias("amount"))
         )
-    return ranks
+        received = f"received_{step}"
+        ranks = ranks.join(moving.toDF("node", received), "node", "left")
+        passed += passed_on(in_hand)
+        in_hand = F.coalesce(received, F.lit(0.0))
+        rank += in_hand
+    return ranks.select("node", "degree", rank.alias("rank"), passed.alias("passed"))
+
+
+def _share(amount: Column) -> Column:
+    """What each target gets, rounded to 12 bits by Veltkamp's splitting.
+
+    Such numbers compress well and add up exactly. What is rounded off stays to be passed on later.
+    """
+    exact = amount * DAMPING / F.col("degree")
+    stretched = exact * float(2**41 + 1)
+    return stretched - (stretched - exact)
+
+
+def _rescaled(ranks: DataFrame, mean_unpassed: float) -> DataFrame:
+    """As if all had passed on so many times more that, on average, nothing is left."""
+    factor = _JUMP / (_JUMP - mean_unpassed)
+    rank = _JUMP + factor * (F.col("rank") - _JUMP)
+    return ranks.withColumns({"rank": rank, "passed": factor * F.col("passed")})
 
 
-def _pin_with_error(ranks: DataFrame, total: int) -> tuple[DataFrame, float, float]:
-    """The ranks, their mean, and a bound on any node's relative error once divided by it.
+def _pin_with_error(ranks: DataFrame, total: int) -> tuple[DataFrame, float, float, float]:
+    """The ranks, their mean, the mean not passed on, and a bound on any scaled rank's error.
 
-    What is still to come is the last step's change, passed on along paths of every length. A
+    What is still to come is the change not passed on yet, along paths of every length. A
     change of ``e * _JUMP`` at every node adds up to ``e`` times each true rank. A change of
     ``e * rank`` adds up to at most ``e * reach`` times it, since paths longer than ``reach`` carry
     next to nothing. Allowing each node both keeps the largest hubs from delaying the stop.
     """
     reach = math.log(total / _JUMP) / -math.log(DAMPING) + 1 / _JUMP + 1
-    change = F.abs(F.col("rank") - F.col("previous"))
-    ranks, mean, worst, mean_change = pin_measured(
-        ranks, F.avg("rank"), F.max(change / (_JUMP + F.abs("rank") / reach)), F.avg(change)
+    unpassed = F.col("rank") - F.col("passed")
+    change = F.abs(unpassed)
+    ranks, mean, mean_unpassed, worst, mean_change = pin_measured(
+        ranks,
+        F.avg("rank"),
+        F.avg(unpassed),
+        F.max(change / (_JUMP + F.abs("rank") / reach)),
+        F.avg(change),
     )
     mean_error = mean_change / _JUMP
     if worst >= 1 or mean <= mean_error:
-        return ranks, mean, math.inf
+        return ranks, mean, mean_unpassed, math.inf
     rank_error = 2 * worst / (1 - worst)
-    return ranks, mean, (1 + rank_error) * (1 + mean_error / mean) - 1
+    return ranks, mean, mean_unpassed, (1 + rank_error) * (1 + mean_error / mean) - 1
