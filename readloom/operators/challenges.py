@@ -16,13 +16,18 @@ from pyspark.sql import functions as F
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import or_zero, quotient, quotient_up
 from readloom.functions.frames import spread, top_k, union_all
+from readloom.functions.sieves import sparse_join
 from readloom.sources.schemas import ENROLLMENT_KEY
-from readloom.sources.scratch import pin_counted
+from readloom.sources.scratch import pin, pin_measured
 
 # No reading is compared with more windows than this.
 MAX_DIRECT_WINDOWS = 64
 
 _WINDOWS_PER_TASK = 512
+_COMPARISONS_PER_TASK = 1_000_000
+
+# A reader with more readings than this may have to be split over several tasks.
+_MOST_ORDINARY_READINGS = 10_000
 
 
 def stored_completions(enrollments: DataFrame) -> DataFrame:
@@ -49,14 +54,39 @@ def first_reads(
     ``reader`` names the columns on which windows and readings are matched. Most readers have few
     windows, which are compared with their readings directly. For a reader with many, that would
     cost windows times readings, so their readings are summed up by day first.
+
+    The comparisons are counted beforehand, and ordinary readers are dealt over as many tasks as
+    they call for. Spark cannot split such a task, so avid readers are joined apart, where it can.
     """
-    keys = list(reader)
-    per_reader = windows.groupBy(*keys).agg(F.count("*").alias("windows"))
-    busy, any_busy = pin_counted(per_reader.filter(F.col("windows") > MAX_DIRECT_WINDOWS))
-    if not any_busy:
-        return _first_reads_by_book(windows, readings, keys)
-    by_book = _first_reads_by_book(windows.join(busy, keys, "left_anti"), readings, keys)
-    return by_book.unionByName(_first_reads_by_day(windows, readings, busy, keys))
+    keys, n_windows, n_readings = list(reader), F.col("windows"), F.col("readings")
+    sides = [windows.select(*keys, F.lit(1).alias("window")), readings.select(*keys)]
+    counts = [F.count("window").alias("windows"), F.count_if(F.isnull("window")).alias("readings")]
+    is_busy = n_windows > MAX_DIRECT_WINDOWS
+    is_avid = ~is_busy & (n_readings > _MOST_ORDINARY_READINGS)
+    work = F.greatest(n_windows * n_readings, n_windows, n_readings)
+    readers, any_busy, any_avid, comparisons = pin_measured(
+        union_all(sides).groupBy(*keys).agg(*counts),
+        F.count_if(is_busy),
+        F.count_if(is_avid),
+        F.sum(F.when(~is_busy & ~is_avid, work)),
+    )
+
+    def of_readers(condition: Column, how: str) -> list[DataFrame]:
+        chosen = readers.filter(condition).select(*keys)
+        return [sparse_join(side, chosen, keys, how) for side in (windows, readings)]
+
+    ordinary = [windows, readings]
+    if any_busy or any_avid:
+        ordinary = of_readers(is_busy | is_avid, "left_anti")
+    if tasks := (comparisons or 0) // _COMPARISONS_PER_TASK:
+        ordinary = [spread(side, *keys, tasks=tasks) for side in ordinary]
+    found = [_first_reads_by_book(*ordinary, keys)]
+    if any_avid:
+        found.append(_first_reads_by_book(*of_readers(is_avid, "left_semi"), keys))
+    if any_busy:
+        busy = pin(readers.filter(is_busy).drop("readings"))
+        found.append(_first_reads_by_day(windows, readings, busy, keys))
+    return union_all(found)
 
 
 def _in_window() -> Column:

@@ -122,7 +122,10 @@ def rows_scanned(collected: DataFrame) -> int:
 
 @contextmanager
 def work_done(spark: SparkSession) -> Iterator[Counter]:
-    """Count a block's ``jobs``, and the rows that they ``read``, ``shuffled`` and ``wrote``."""
+    """Count a block's ``jobs``, and the rows that they ``read``, ``shuffled`` and ``wrote``.
+
+    ``most_tasks`` is the number of tasks in the widest stage.
+    """
     context, tag, work = spark.sparkContext, uuid4().hex, Counter()
     context.addJobTag(tag)
     try:
@@ -139,6 +142,7 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
             work["read"] += totals.inputRecords()
             work["shuffled"] += totals.shuffleWriteRecords()
             work["wrote"] += totals.outputRecords()
+            work["most_tasks"] = max(work["most_tasks"], totals.numTasks())
 
 
 @contextmanager
