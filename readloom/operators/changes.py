@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from readloom.functions.frames import attach, union_all
+from readloom.functions.sieves import sparse_join
 from readloom.operators import facts
 from readloom.sources.schemas import ENTRY_KEY, OLD_ENTRY_KEY
 from readloom.sources.scratch import pin, pin_measured
@@ -95,7 +96,7 @@ class Replay:
         """Add ``from_batch`` and ``to_batch`` to any selection of the original entries."""
         versions = self.touched_versions()
         ended = versions.filter(F.col("from_batch").isNull() & F.col("to_batch").isNotNull())
-        return entries.join(ended.drop("added_on"), ENTRY_KEY, "left")
+        return sparse_join(entries, ended.drop("added_on"), ENTRY_KEY, "left")
 
     def touched_versions(self) -> DataFrame:
         """The part of ``history`` whose keys the feed names."""
@@ -168,7 +169,7 @@ def _claim_terms(shelf_entries: DataFrame, changes: DataFrame) -> DataFrame:
     arrival = F.col("batch_no")
     next_end = F.array_min(F.filter("ends", lambda end: arrival.isNull() | (end > arrival)))
     return (
-        attach(union_all([changes, shelf_entries]), keys, ENTRY_KEY)
+        sparse_join(union_all([changes, shelf_entries]), pin(keys), ENTRY_KEY, "inner")
         .withColumn("term_end", F.coalesce(next_end, F.lit(_OPEN)))
         .drop("ends")
     )
@@ -200,10 +201,14 @@ def _follow_updates(claims: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def _award_terms(claims: DataFrame) -> DataFrame:
     """Give each term to its earliest claim. A stored entry has no batch, which sorts first."""
-    holders = claims.groupBy(*_TERM).agg(F.min(F.struct("batch_no", "change_id")).alias("holder"))
+    earliest = F.min(F.struct("batch_no", "change_id")).alias("holder")
+    holders = claims.groupBy(*_TERM).agg(earliest, F.count("*").alias("claims"))
+    contested = pin(holders.filter(F.col("claims") > 1).drop("claims"))
     outcome = (
-        F.when(F.col("holder.change_id").eqNullSafe(F.col("change_id")), ADDED)
+        F.when(F.col("holder").isNull(), ADDED)
+        .when(F.col("holder.change_id").eqNullSafe(F.col("change_id")), ADDED)
         .when(F.col("holder.batch_no") == F.col("batch_no"), "repeated")
         .otherwise("already_shelved")
     )
-    return attach(claims, holders, _TERM).withColumn("outcome", outcome).drop("holder")
+    awarded = sparse_join(claims, contested, _TERM, "left")
+    return awarded.withColumn("outcome", outcome).drop("holder")

@@ -16,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from readloom.functions.frames import attach
+from readloom.functions.sieves import likely_matches
 from readloom.labels import READ_SHELF
 from readloom.operators import facts
 from readloom.operators.challenges import (
@@ -170,25 +172,29 @@ def qualifying_recounts(applied: Replay, bookcases: DataFrame, windows: DataFram
 
     Each sees the owner's shelves as they stood right after its batch.
     """
+    span = [F.min("start_date").alias("first_day"), F.max("end_date").alias("last_day")]
     # A user is due in each batch at most once, which bounds the list.
-    due = pin(
+    due = (
         facts.with_owner(facts.on_shelf(applied.added_versions()), bookcases)
         .groupBy("user_id")
         .agg(F.collect_set("from_batch").alias("batches"))
     )
+    windows = pin(attach(windows.drop("recorded_books"), due, "user_id"))
+    due_bookcases = pin(bookcases.join(windows.groupBy("user_id", "batches").agg(*span), "user_id"))
+    versions = likely_matches(applied.history(), due_bookcases, ["bookcase_id"])
+    versions = pin(
+        facts.readings(versions, due_bookcases)
+        .filter(F.col("added_on").between(F.col("first_day"), F.col("last_day")))
+        .select("user_id", "isbn", "added_on", "from_batch", "to_batch", "batches")
+    )
     batch = F.col("batch_no")
     added_by_then = F.col("from_batch").isNull() | (F.col("from_batch") <= batch)
     not_yet_removed = F.col("to_batch").isNull() | (F.col("to_batch") > batch)
-    due_bookcases = pin(bookcases.join(due, "user_id"))
-    readings = (
-        applied.original_versions(facts.readings(applied.shelf_entries, due_bookcases))
-        .unionByName(facts.readings(applied.added_versions(), due_bookcases))
-        .withColumn("batch_no", F.explode("batches"))
-        .filter(added_by_then & not_yet_removed)
-    )
-    windows = windows.join(due, "user_id").withColumn("batch_no", F.explode("batches"))
+    readings = versions.withColumn("batch_no", F.explode("batches"))
+    readings = readings.filter(added_by_then & not_yet_removed)
+    windows = windows.withColumn("batch_no", F.explode("batches"))
     return (
-        count_books(windows.drop("batches", "recorded_books"), readings, ["user_id", "batch_no"])
+        count_books(windows.drop("batches"), readings, ["user_id", "batch_no"])
         .filter(reaches_goal())
         .select(*ENROLLMENT_KEY, "batch_no", "books_read")
     )

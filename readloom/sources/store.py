@@ -22,10 +22,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from readloom.functions.frames import row_counts, union_all
+from readloom.functions.sieves import sparse_join
 from readloom.sources.concurrency import run_together
 from readloom.sources.files import Folder
 from readloom.sources.pruning import key_filter
-from readloom.sources.scratch import scratch_path
+from readloom.sources.scratch import pin, release, scratch_path
 
 REMOVED = "_removed"
 
@@ -154,13 +155,25 @@ class TableStore:
         if REMOVED not in patch.columns:
             patch = patch.withColumn(REMOVED, F.lit(False))
         if name not in self:
-            return self._create(name, _patched(initial, patch, key), key)
+            return self._start(name, initial, patch, key)
         stored = self._layouts[name]
         if stored.key and stored.key != key:
             raise ValueError(f"{name} is kept by key, so it takes only upserts on {stored.key}")
         layout = replace(stored, key=key, patches=[*stored.patches, self._save(name, patch)])
         return self._compact(name, layout) if len(layout.patches) > MAX_PATCHES else layout
 
+    def _start(
+        self, name: str, initial: DataFrame | None, patch: DataFrame, key: list[str]
+    ) -> _Layout:
+        """A new table, whose ``initial`` rows are shuffled only once: into their buckets."""
+        if initial is None or not key:
+            return self._create(name, _patched(initial, patch, key), key)
+        patch = pin(patch)
+        untouched = sparse_join(initial, patch, key, "left_anti").select(*initial.columns)
+        layout = self._create(name, untouched.unionByName(_patched(None, patch, key)), key)
+        release(patch)
+        return layout
+
     def _compact(self, name: str, layout: _Layout) -> _Layout:
         size_of = Folder(self.spark, self.root).size_of
         if sum(map(size_of, layout.patches)) >= REWRITE_SHARE * size_of(layout.base):
