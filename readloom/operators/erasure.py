@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from readloom.functions.columns import or_zero
 from readloom.functions.frames import union_all
+from readloom.functions.sieves import sparse_join
 from readloom.operators import facts
 from readloom.sources.platform import Platform
 from readloom.sources.scratch import pin
@@ -72,15 +73,17 @@ def erase(name: str, rows: DataFrame, erased: Mapping[str, DataFrame]) -> DataFr
 
 def require_erased(platform: Platform, erased: Mapping[str, DataFrame]) -> None:
     """Raise ``ValueError`` if any column that can hold one of the ``erased_keys`` still does."""
-    mentions = []
+    mentions = {key: [] for key in erased}
     for name, traces in TRACES.items():
         rows = platform.read(name)
         keys = {key: key for key in erased if key in rows.columns}
         keys |= {trace.column: trace.key for trace in traces}
-        cells = (f"named_struct('key', '{keys[c]}', 'id', {c}, 'at', '{name}.{c}')" for c in keys)
-        mentions.append(rows.select(F.inline(F.array(*map(F.expr, cells)))))
-    gone = union_all(ids.select(F.lit(key), key).toDF("key", "id") for key, ids in erased.items())
-    left = union_all(mentions).join(gone, ["key", "id"], "left_semi").select("at").distinct()
+        for column, key in keys.items():
+            mentions[key].append(rows.select(column, F.lit(f"{name}.{column}")).toDF(key, "at"))
+    left = union_all(
+        sparse_join(union_all(mentions[key]), ids, [key], "left_semi").select("at")
+        for key, ids in erased.items()
+    ).distinct()
     if places := sorted(row.at for row in left.collect()):
         raise ValueError(f"erased accounts are still named in {', '.join(places)}")
 
@@ -111,5 +114,5 @@ def erasure_counts(before: Platform, after: Platform, erased: Mapping[str, DataF
 def _surviving(name: str, rows: DataFrame, erased: Mapping[str, DataFrame]) -> DataFrame:
     for column, key, survives in TRACES[name]:
         if not survives:
-            rows = rows.join(erased[key].toDF(column), column, "left_anti")
+            rows = sparse_join(rows, erased[key].toDF(column), [column], "left_anti")
     return rows
