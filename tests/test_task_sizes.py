@@ -37,3 +37,19 @@ def test_an_avid_reader_is_counted_once_beside_ordinary_ones(spark):
     windows = spark.range(4).toDF("user_id").withColumns({"start_date": day, "end_date": day})
     counts = challenges.count_books(windows, readings.withColumn("added_on", day))
     assert rows_of(counts.select("user_id", "books_read")) == [(0, 11_000), (1, 5), (2, 5)]
+
+
+FORECASTS = {
+    "challenge_success_forecast": (challenges, "_COMPARISONS_PER_TASK"),
+}
+
+
+@pytest.mark.parametrize("name", FORECASTS)
+def test_forecasts_come_out_the_same_from_many_small_tasks(spark, small_data, monkeypatch, name):
+    cutoff = date(2024, 12, 31)
+    expected = rows_of(JOBS[name](spark, small_data, cutoff))
+    monkeypatch.setattr(*FORECASTS[name], 50, raising=False)
+    with work_done(spark) as work:
+        found = rows_of(JOBS[name](spark, small_data, cutoff))
+    assert found and found == [pytest.approx(row, abs=1e-6) for row in expected]
+    assert work["most_tasks"] > MANY_TASKS
