@@ -19,6 +19,7 @@ MANY_TASKS = 30
 
 CHALLENGE_JOBS = [
     "challenge_finish_dates",
+    "completion_drift",
 ]
 
 
