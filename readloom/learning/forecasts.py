@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 
 from readloom.functions.arguments import require_positive
 from readloom.functions.columns import reproducible
-from readloom.functions.frames import attach, union_all
+from readloom.functions.frames import attach, spread, union_all
 from readloom.operators.challenges import first_reads
 from readloom.sources.schemas import ENROLLMENT_KEY
-from readloom.sources.scratch import pin
+from readloom.sources.scratch import pin, pin_counted, release
 
 # With fewer examples than this of either outcome, only the base rate is learned.
 _MIN_EXAMPLES = 5
@@ -31,6 +31,8 @@ _RECENT_DAYS = (30, 91, 182, 365, 730)
 # How many months before the cut-off the training days of the challenge forecast lie.
 _CHALLENGE_LOOK_BACKS = (3, 6, 9, 12, 18, 24)
 
+_ENTRIES_PER_TASK = 500_000
+
 
 def learned_probability(cases: DataFrame, features: Sequence[Column]) -> Column:
     """A logistic regression, fitted to the cases that have a ``label``, as an expression."""
@@ -120,10 +122,16 @@ def reader_lapse_forecast(entries: DataFrame, cutoff: date, months: int = 6) ->
     in_horizon = (day > as_of) & (day < F.add_months(following, months))
     # One bit for each of the last twelve spans of 31 days that has an entry.
     span_bit = F.when(in_last_year, F.call_function("shiftleft", F.lit(1), (age / 31).cast("int")))
-    cases = pin(
-        entries.filter(day <= cutoff)
+    entries, count = pin_counted(entries.filter(day <= cutoff).select("user_id", "added_on"))
+    tasks = count // _ENTRIES_PER_TASK
+    daily = (
+        spread(entries, "user_id", "added_on", tasks=tasks)
         .groupBy("user_id", "added_on")
         .agg(F.count("*").alias("entries"))
+    )
+    # The calendar bounds a user's days. Left scattered, each task would keep totals for every user.
+    cases = pin(
+        spread(daily, "user_id", tasks=tasks)
         .withColumn("as_of", _as_of_days(cutoff, (months, 2 * months)))
         .groupBy("user_id", "as_of")
         .agg(
@@ -137,6 +145,7 @@ def reader_lapse_forecast(entries: DataFrame, cutoff: date, months: int = 6) ->
         .filter(F.col("recent_entries") > 0)
         .withColumn("label", F.when(as_of < cutoff, F.col("next_entries") == 0))
     )
+    release(entries)
     features = [
         F.log1p("days_idle"),
         F.col("days_idle") / 365,

@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from readloom.cli import all_jobs
+from readloom.learning import forecasts
 from readloom.operators import challenges
 from readloom.plans import sql
 from tests.support import assert_matches_sql, rows_of, work_done
@@ -42,6 +43,7 @@ def test_an_avid_reader_is_counted_once_beside_ordinary_ones(spark):
 
 FORECASTS = {
     "challenge_success_forecast": (challenges, "_COMPARISONS_PER_TASK"),
+    "reader_lapse_forecast": (forecasts, "_ENTRIES_PER_TASK"),
 }
 
 
