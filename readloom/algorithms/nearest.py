@@ -39,20 +39,21 @@ def nearest_items(
         .agg(set_fingerprint("basket").alias("kind"), F.count("*").alias("baskets"))
         .filter(F.col("baskets") >= min_shared)
     )
-    # One more than there are places, since an item does not count in its own list.
-    firsts = pin(top_k(twins, "kind", ["item"], places + 1))
-    leaders = firsts.filter(F.col("place") == 1)
-    led = members.join(leaders.select("item", "baskets"), "item")
+    # A lot goes by its first item from here on, which is shorter than its fingerprint.
+    lots = twins.groupBy("kind").agg(F.min("item").alias("item_a"))
+    twins = pin(attach(twins, lots, "kind").drop("kind"))
+    leaders = twins.filter(F.col("item") == F.col("item_a"))
+    led = pin(members.join(leaders.select("item", "baskets"), "item"))
     with_itself = leaders.select("item", "item", "baskets", "baskets", "baskets")
     scored = _promising_pairs(led, min_shared, places, tile_size).union(with_itself)
     scored = scored.withColumn("similarity", _similarity("shared"))
+    # One more than there are places, since an item does not count in its own list.
     close = top_k(scored, "item_a", [F.desc("similarity"), "item_b"], places + 1)
-    for side, kind in (("item_a", "kind"), ("item_b", "other_kind")):
-        close = close.join(leaders.select("item", "kind").toDF(side, kind), side)
-    others = close.join(firsts.select("item", "kind").toDF("other", "other_kind"), "other_kind")
+    firsts = top_k(twins, "item_a", ["item"], places + 1).select("item", "item_a")
+    others = close.join(firsts.toDF("other", "item_b"), "item_b")
     order = [F.desc("similarity"), "other"]
-    lists = top_k(others, "kind", order, places + 1)
-    nearest = top_k(attach(twins, lists, "kind").filter("item != other"), "item", order, places)
+    lists = top_k(others, "item_a", order, places + 1)
+    nearest = top_k(attach(twins, lists, "item_a").filter("item != other"), "item", order, places)
     return nearest.select("item", "place", "other", "shared", "similarity")
 
 

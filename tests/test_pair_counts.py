@@ -8,6 +8,7 @@ from itertools import combinations
 
 import pytest
 
+from readloom.algorithms.nearest import nearest_items
 from readloom.algorithms.overlap import shared_baskets
 from readloom.learning.recommendations import recommend_books
 from tests.support import frame, rows_of, work_done
@@ -37,3 +38,9 @@ def test_recommendations_shuffle_far_fewer_rows_than_there_are_pairs(spark):
     with work_done(spark) as work:
         found = rows_of(recommend_books(varied_shelves(spark, "user_id BIGINT, isbn STRING")))
     assert len(found) == 1000 and work["shuffled"] < PAIRS / 2
+
+
+def test_nearest_books_shuffle_far_fewer_rows_than_there_are_pairs(spark):
+    with work_done(spark) as work:
+        found = rows_of(nearest_items(varied_shelves(spark, "basket BIGINT, item STRING"), 3, 10))
+    assert found and work["shuffled"] < PAIRS / 2
