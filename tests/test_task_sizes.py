@@ -21,6 +21,7 @@ MANY_TASKS = 30
 CHALLENGE_JOBS = [
     "challenge_finish_dates",
     "completion_drift",
+    "challenge_funnel",
 ]
 
 
