@@ -22,6 +22,7 @@ CHALLENGE_JOBS = [
     "challenge_finish_dates",
     "completion_drift",
     "challenge_funnel",
+    "challenge_leaderboards",
 ]
 
 
