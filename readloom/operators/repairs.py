@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from readloom.functions.columns import distinct_elements, or_zero
 from readloom.functions.frames import attach, union_all
 from readloom.functions.isbn import has_thirteen_digits, without_separators
+from readloom.functions.sieves import sparse_join
 from readloom.operators import facts
 from readloom.sources.concurrency import run_together
 from readloom.sources.platform import Platform
@@ -27,7 +28,8 @@ def quarantine(relations: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
 
     The others are under ``NAME_quarantine``. Their list ``missing`` names the references whose
     target never existed, and ``removed`` those whose target is itself in quarantine. Relations are
-    judged after their targets, so each is read once.
+    judged after their targets. Only a reference's distinct values are looked up there, so the rows
+    that break none, which are most, stay where they are.
     """
     spark = relations["users"].sparkSession
     judged: dict[str, DataFrame] = {}
@@ -64,21 +66,27 @@ def _is_kept() -> Column:
 
 
 def _judge(name: str, rows: DataFrame, judged: Mapping[str, DataFrame]) -> DataFrame:
-    columns, none = rows.columns, F.array().cast("array<string>")
+    given, none = rows, F.array().cast("array<string>")
     rows = rows.withColumns({"missing": none, "removed": none})
     if name not in REFERENCES:
         return rows
     for own, target, theirs in REFERENCES[name]:
-        keys = judged[target].groupBy(*theirs).agg(F.bool_or(_is_kept())).toDF(*own, "found")
-        label, found = f"{', '.join(own)} -> {target}", F.col("found")
-        is_given = ~F.array_contains(F.array(*map(F.isnull, own)), True)
-        broken = {"missing": is_given & found.isNull(), "removed": ~found}
+        keys = judged[target].select(*theirs, _is_kept()).toDF(*own, "is_kept")
+        faults = pin(
+            union_all([keys, given.select(*own, F.lit(True).alias("is_named")).dropna()])
+            .groupBy(*own)
+            .agg(F.bool_or("is_kept").alias("is_kept"), F.bool_or("is_named").alias("is_named"))
+            .filter(F.col("is_named") & ~F.col("is_kept").eqNullSafe(True))
+            .select(*own, F.col("is_kept").isNotNull().alias("existed"))
+        )
+        label, existed = f"{', '.join(own)} -> {target}", F.col("existed")
+        broken = {"missing": ~existed, "removed": existed}
         noted = {
             kind: F.when(applies, F.array_append(kind, label)).otherwise(F.col(kind))
             for kind, applies in broken.items()
         }
-        rows = attach(rows, keys, own, "left").withColumns(noted).drop("found")
-    return pin(rows.select(*columns, "missing", "removed"))
+        rows = sparse_join(rows, faults, own, "left").withColumns(noted).drop("existed")
+    return pin(rows.select(*given.columns, "missing", "removed"))
 
 
 def merge_books(platform: Platform) -> dict[str, DataFrame]:
