@@ -13,6 +13,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -138,7 +139,13 @@ def work_done(spark: SparkSession) -> Iterator[Counter]:
     work["jobs"] = len(jobs)
     for stage in {s for job in jobs for s in context.statusTracker().getJobInfo(job).stageIds}:
         if context.statusTracker().getStageInfo(stage):
-            totals = core.statusStore().lastStageAttempt(stage)
+            try:
+                totals = core.statusStore().lastStageAttempt(stage)
+            except Py4JJavaError:
+                # Spark forgets skipped and old stages in the background, even between two calls.
+                if context.statusTracker().getStageInfo(stage):
+                    raise
+                continue
             work["read"] += totals.inputRecords()
             work["shuffled"] += totals.shuffleWriteRecords()
             work["wrote"] += totals.outputRecords()
