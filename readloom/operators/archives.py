@@ -2,9 +2,9 @@
 
     {"user": {...}, "bookcases": [{"bookcase": {...}, "entries": [...]}], "posts": [...], ...}
 
-No document is ever put together in memory. Every item is a *fragment* of text, and one shuffle
-sorts the fragments by owner. They are written one after another with a space between them, which
-JSON ignores, so an account of any size is streamed to its file.
+No document is ever put together in memory. One shuffle gathers the rows by owner, and only then
+does each become a *fragment* of text. The fragments are sorted and written one after another with a
+space between them, which JSON ignores, so an account of any size is streamed to its file.
 """
 
 from __future__ import annotations
@@ -12,10 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from readloom.functions.frames import union_all
+from readloom.functions.frames import row_counts, spread, union_all
 from readloom.operators import facts
 from readloom.sources.platform import Platform
+from readloom.sources.pruning import MAX_BROADCAST_BYTES
 from readloom.sources.schemas import TABLES
+from readloom.sources.scratch import pin_measured, scratch_scope
 
 _ENTRY = f"STRUCT<{TABLES['shelf_entries']}, title STRING>"
 
@@ -29,32 +31,40 @@ SECTIONS = {
     "followed": "BIGINT",
 }
 
+# More rows than this make over 100 MB of text, which is compressed unless the caller declines.
+MOST_UNCOMPRESSED_ROWS = 1_000_000
+
+# The tables whose rows are shuffled as one struct each, and all that are exported.
+_NESTED = ("users", "posts", "purchases", "enrollments", "poll_votes")
+_SOURCES = ("shelf_entries", "bookcases", "follows", *_NESTED)
+
+_SECTION_NO = {name: place for place, name in enumerate(["user", *SECTIONS, "end"])}
 _OPENING, _ITEM, _CLOSING = range(3)
 
+_ROWS_PER_TASK = 2_000_000
+_POPULAR_BOOKS = 200_000
+_ENTRIES_FOR_POPULARITY = 4_000_000
+
 # Spark's increasing ids hold a row's place within its partition in this many bits.
 _PLACE_BITS = 33
 
 
-def write_archives(platform: Platform, path: str) -> None:
+def write_archives(platform: Platform, path: str, compress: bool | None = None) -> None:
     """Write a line of JSON for every user into the new folder ``path``.
 
     Rows keep every column, null and list element. Repeated votes and follows count once, and rows
-    of unknown users are left out.
+    of unknown users are left out. ``compress`` says whether the files are gzipped; by default those
+    of more than ``MOST_UNCOMPRESSED_ROWS`` rows in all are.
     """
-    in_order = Window.partitionBy("owner").orderBy("section", "bookcase", "kind", "text")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    follows_a_value = F.col("is_value") & ~F.lag(F.col("text").endswith("[")).over(in_order)
-    placed = _fragments(platform).select(
-        "section",
-        F.concat(F.when(follows_a_value, ",").otherwise(""), "text").alias("text"),
-        (F.min("section").over(so_far) == 0).alias("is_known"),
-    )
-    is_later = F.monotonically_increasing_id() % (1 << _PLACE_BITS) > 0
-    line_break = F.when((F.col("section") == 0) & F.col("is_later"), "\n").otherwise("")
-    known = placed.filter("is_known").withColumn("is_later", is_later)
-    known.select(F.concat(line_break, "text")).write.option("maxRecordsPerFile", 0).text(
-        path, lineSep=" "
-    )
+    sizes = dict(row_counts({name: platform.read(name) for name in _SOURCES}, "table").collect())
+    total = sum(sizes.values())
+    if compress is None:
+        compress = total > MOST_UNCOMPRESSED_ROWS
+    with scratch_scope(platform.spark):
+        popular = _popular_titles(platform, sizes["shelf_entries"])
+        rows = _rows_by_owner(platform, popular, tasks=-(-total // _ROWS_PER_TASK))
+        writer = _punctuated(_fragments(platform, rows)).write.option("maxRecordsPerFile", 0)
+        writer.text(path, compression="gzip" if compress else None, lineSep=" ")
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
@@ -87,53 +97,115 @@ def archive_contents(archives: DataFrame) -> DataFrame:
     )
 
 
-def _fragments(platform: Platform) -> DataFrame:
-    """Each ``text`` with its ``owner`` and place. One that begins a list's item ``is_value``."""
-    number = {name: place for place, name in enumerate(["user", *SECTIONS, "end"])}
-
-    def as_json(*columns: str) -> Column:
-        return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
-
-    def made_of(rows: DataFrame, *parts: tuple, bookcase: Column | None = None) -> DataFrame:
-        fields = [
-            F.struct(F.lit(number[section]), F.lit(kind), F.lit(is_value), text).cast(
-                "STRUCT<section INT, kind INT, is_value BOOLEAN, text STRING>"
-            )
-            for section, kind, is_value, text in parts
-        ]
-        within = F.lit(bookcase).cast("long").alias("bookcase")
-        return rows.select(F.col("user_id").alias("owner"), within, F.inline(F.array(*fields)))
-
-    frame = made_of(
-        platform.users,
-        ("user", _OPENING, False, F.format_string('{"user":%s', as_json("*"))),
-        *(
-            (name, _OPENING, False, F.lit("]" * (number[name] > 1) + f',"{name}":['))
-            for name in SECTIONS
-        ),
-        ("end", _CLOSING, False, F.lit("]}")),
+def _popular_titles(platform: Platform, entries: int) -> DataFrame:
+    """The ``isbn`` and ``popular_title`` of much-shelved books, or none if too long to broadcast.
+
+    An estimate of popularity will do, as it only decides by which join an entry gets its title.
+    """
+    share = min(1.0, _ENTRIES_FOR_POPULARITY / max(entries, 1))
+    counts = platform.shelf_entries.select("isbn").sample(share, seed=0).groupBy("isbn").count()
+    leading = counts.orderBy(F.desc("count"), "isbn").limit(_POPULAR_BOOKS).select("isbn")
+    books = platform.books.select("isbn", F.col("title").alias("popular_title"))
+    length = F.octet_length(F.concat_ws("", *books.columns))
+    popular, size = pin_measured(books.join(F.broadcast(leading), "isbn"), F.sum(length))
+    return popular if (size or 0) <= MAX_BROADCAST_BYTES else popular.limit(0)
+
+
+def _rows_by_owner(platform: Platform, popular: DataFrame, tasks: int) -> DataFrame:
+    """The exported rows of all tables, each with the number of its ``source``, dealt by user.
+
+    Entries of ``popular`` books are spared the shuffle by ISBN, and get their titles on arrival.
+    """
+    listed = F.broadcast(popular.select("isbn"))
+    common, rare = (
+        facts.with_owner(platform.shelf_entries.join(listed, "isbn", how), platform.bookcases)
+        for how in ("left_semi", "left_anti")
     )
-    bookcases = made_of(
-        platform.bookcases,
-        ("bookcases", _OPENING, True, F.format_string('{"bookcase":%s,"entries":[', as_json("*"))),
-        ("bookcases", _CLOSING, False, F.lit("]}")),
-        bookcase=F.col("bookcase_id"),
+    rare = rare.join(platform.books.select("isbn", "title"), "isbn", "left")
+    tables = {
+        "shelf_entries": union_all([rare, common]),
+        "bookcases": platform.bookcases,
+        "follows": platform.follows.select(F.col("follower_id").alias("user_id"), "followed_id"),
+    }
+    for name in _NESTED:
+        rows = platform.read(name)
+        tables[name] = rows.select("user_id", F.struct(*rows.drop("user_id").columns).alias(name))
+    rows = union_all(
+        tables[name].withColumn("source", F.lit(number)) for number, name in enumerate(_SOURCES)
     )
-    owned = facts.with_owner(platform.shelf_entries, platform.bookcases)
-    entries = made_of(
-        owned.join(platform.books.select("isbn", "title"), "isbn", "left"),
-        ("bookcases", _ITEM, True, as_json(*platform.shelf_entries.columns, "title")),
-        bookcase=F.col("bookcase_id"),
+    return (
+        spread(rows.dropna(subset="user_id"), "user_id", tasks=tasks)
+        .join(F.broadcast(popular), "isbn", "left")
+        .withColumn("title", F.coalesce("title", "popular_title"))
     )
-    whole_rows = {
-        "posts": platform.posts,
-        "purchases": platform.purchases,
-        "enrollments": platform.enrollments,
-        "votes": platform.poll_votes.distinct(),
+
+
+def _as_json(platform: Platform, name: str) -> Column:
+    """The JSON of one of the ``_rows_by_owner`` that came from the table ``name``."""
+    if name == "follows":
+        return F.col("followed_id").cast("string")
+    columns = platform.read(name).columns
+    if name == "shelf_entries":
+        columns = [*columns, "title"]
+    elif name in _NESTED:
+        columns = [column if column == "user_id" else f"{name}.{column}" for column in columns]
+    return F.to_json(F.struct(*columns), {"ignoreNullFields": "false"})
+
+
+def _fragments(platform: Platform, rows: DataFrame) -> DataFrame:
+    """Each ``text`` with its ``user_id`` and place. One that begins a list's item ``is_value``."""
+
+    def part(section: str, kind: int, before: str, after: str | None = None) -> Column:
+        """A row's JSON between two texts, or without ``after`` just the first of them."""
+        is_value = section in SECTIONS and after is not None
+        return F.struct(*map(F.lit, (_SECTION_NO[section], kind, is_value, before, after))).cast(
+            "STRUCT<section INT, kind INT, is_value BOOLEAN, before STRING, after STRING>"
+        )
+
+    headings = {name: "]" * (_SECTION_NO[name] > 1) + f',"{name}":[' for name in SECTIONS}
+    parts = {
+        "users": [
+            part("user", _OPENING, '{"user":', ""),
+            *(part(name, _OPENING, heading) for name, heading in headings.items()),
+            part("end", _CLOSING, "]}"),
+        ],
+        "bookcases": [
+            part("bookcases", _OPENING, '{"bookcase":', ',"entries":['),
+            part("bookcases", _CLOSING, "]}"),
+        ],
+        "shelf_entries": [part("bookcases", _ITEM, "", "")],
+        "posts": [part("posts", _ITEM, "", "")],
+        "purchases": [part("purchases", _ITEM, "", "")],
+        "enrollments": [part("enrollments", _ITEM, "", "")],
+        "poll_votes": [part("votes", _ITEM, "", "")],
+        "follows": [part("followed", _ITEM, "", "")],
     }
-    items = [made_of(rows, (name, _ITEM, True, as_json("*"))) for name, rows in whole_rows.items()]
-    followed = made_of(
-        platform.follows.distinct().withColumnRenamed("follower_id", "user_id"),
-        ("followed", _ITEM, True, F.col("followed_id").cast("string")),
+    source = F.col("source")
+    rendered = (F.when(source == at, _as_json(platform, name)) for at, name in enumerate(_SOURCES))
+    own_parts = F.array(*(F.array(*parts[name]) for name in _SOURCES))[source]
+    text = F.when(F.isnull("after"), F.col("before")).otherwise(F.concat("before", "json", "after"))
+    return (
+        rows.select("user_id", "bookcase_id", source, F.coalesce(*rendered).alias("json"))
+        .select("*", F.inline(own_parts))
+        .select("user_id", "section", "bookcase_id", "kind", "is_value", text.alias("text"))
     )
-    return union_all([frame, bookcases, entries, *items, followed]).dropna(subset="owner")
+
+
+def _punctuated(fragments: DataFrame) -> DataFrame:
+    """The texts of known users in their order, with commas between items and one line per user."""
+    section, text = F.col("section"), F.col("text")
+    in_order = Window.partitionBy("user_id").orderBy(section, "bookcase_id", "kind", text)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous = F.lag(text).over(in_order)
+    follows_a_value = F.col("is_value") & ~previous.endswith("[")
+    counts_once = F.col("is_value") & section.isin(_SECTION_NO["votes"], _SECTION_NO["followed"])
+    is_repeat = counts_once & text.eqNullSafe(previous)
+    placed = fragments.select(
+        section,
+        F.concat(F.when(follows_a_value, ",").otherwise(""), text).alias("text"),
+        ((F.min(section).over(so_far) == 0) & ~is_repeat).alias("is_kept"),
+    )
+    is_later = F.monotonically_increasing_id() % (1 << _PLACE_BITS) > 0
+    line_break = F.when((section == 0) & F.col("is_later"), "\n").otherwise("")
+    kept = placed.filter("is_kept").withColumn("is_later", is_later)
+    return kept.select(F.concat(line_break, text))

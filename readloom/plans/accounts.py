@@ -18,14 +18,16 @@ ARCHIVES = "account_archives"
 
 
 def export_account_archives(
-    spark: SparkSession, data_dir: DataDir, out: str | None = None
+    spark: SparkSession, data_dir: DataDir, out: str | None = None, compress: bool | None = None
 ) -> DataFrame:
     """Write all of each account's data as one line of JSON, and list what the lines hold.
 
     The files lie in ``OUT/account_archives``. A new export takes their place once it is complete.
+    Those of an export of over a million rows are gzipped, unless ``compress`` decides otherwise.
     """
     root, platform = str(out or scratch_path(spark)).rstrip("/"), Platform(spark, data_dir)
-    publish_folders(spark, root, {ARCHIVES: partial(archives.write_archives, platform)})
+    write = partial(archives.write_archives, platform, compress=compress)
+    publish_folders(spark, root, {ARCHIVES: write})
     return archives.archive_contents(archives.read_archives(spark, f"{root}/{ARCHIVES}"))
 
 
